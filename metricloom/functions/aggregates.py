@@ -1,0 +1,39 @@
+"""Aggregate and window expressions with the conventions that the reports share."""
+
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import ColumnOrName
+
+
+def total(column: ColumnOrName) -> Column:
+    """Sum that is 0, not null, when there is nothing to add."""
+    return F.coalesce(F.sum(column), F.lit(0))
+
+
+def steady_mean(column: ColumnOrName) -> Column:
+    """Mean that returns a constant sample's value exactly, free of rounding error."""
+    lowest = F.min(column)
+    return F.when(lowest == F.max(column), lowest).otherwise(F.avg(column))
+
+
+def sample_variance(column: ColumnOrName) -> Column:
+    """Sample variance: null below two values, and exactly 0 for a constant sample.
+
+    Merging partial results can leave a constant sample with a variance around 1e-32, which a
+    test statistic would then divide by.
+    """
+    return F.var_samp(column) * (F.min(column) < F.max(column)).cast("int")
+
+
+def sample_std(column: ColumnOrName) -> Column:
+    """Square root of :func:`sample_variance`."""
+    return F.sqrt(sample_variance(column))
+
+
+def share_within(measure: ColumnOrName, *within: str) -> Column:
+    """Each row's part of the sum over the rows that agree in ``within``; null if that sum is 0.
+
+    A window, so meant for aggregated rows such as the levels of a dimension, not for detail rows.
+    """
+    return F.try_divide(measure, F.sum(measure).over(Window.partitionBy(*within)))

@@ -1,0 +1,30 @@
+"""Turn numbers into labelled bands."""
+
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import ColumnOrName, as_column
+
+
+def score_band(
+    score: ColumnOrName, edges: Sequence[float], labels: Sequence[str], default: str | None = None
+) -> Column:
+    """Band a score between rising ``edges``.
+
+    A band holds its lower edge, and the last one its upper edge too. A missing or out-of-range
+    score gets ``default``.
+    """
+    highest_first = reversed(list(zip(labels, pairwise(edges), strict=True)))
+    return size_band(score, dict(highest_first), default)
+
+
+def size_band(
+    size: ColumnOrName, ranges: Mapping[str, tuple[float, float]], default: str | None = None
+) -> Column:
+    """The label of the first range that holds ``size``, ends included, or else ``default``."""
+    size = as_column(size)
+    labels = [F.when(size.between(low, high), label) for label, (low, high) in ranges.items()]
+    return F.coalesce(*labels, F.lit(default))

@@ -1,0 +1,36 @@
+"""Calendar labels. A missing date gives a missing label."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import ColumnOrName, as_column, record
+
+SEASONS = ("winter", "spring", "summer", "autumn")
+GRAINS = ("day", "week", "month")
+
+
+def season(date: ColumnOrName, labels: Sequence[str] = SEASONS) -> Column:
+    """Meteorological season; the first label covers December to February."""
+    return F.get(F.lit(list(labels)), (F.month(date) % 12 / 3).cast("int"))
+
+
+def day_type(date: ColumnOrName, weekday: str = "weekday", weekend: str = "weekend") -> Column:
+    """Tell Monday to Friday from Saturday and Sunday."""
+    is_weekend = F.weekday(date) >= 5
+    return F.when(is_weekend, weekend).when(~is_weekend, weekday)
+
+
+def period_start(date: ColumnOrName, grain: str) -> Column:
+    """First date of the day, week (from Monday), month, quarter or year that holds ``date``."""
+    if grain not in (*GRAINS, "quarter", "year"):
+        raise ValueError(f"unknown grain {grain!r}")
+    day = as_column(date).cast("date")
+    return day if grain == "day" else F.trunc(day, grain)
+
+
+def periods(date: ColumnOrName, grains: Sequence[str] = GRAINS) -> Column:
+    """Generator that repeats a row for each grain, adding ``grain`` and ``period_start``."""
+    starts = [record(grain=F.lit(g), period_start=period_start(date, g)) for g in grains]
+    return F.inline(F.array(*starts))

@@ -1,0 +1,30 @@
+"""Flags that are 1 or 0 and never null, so that their mean is a rate over all rows."""
+
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import ColumnOrName, as_column
+
+
+def threshold_flag(column: ColumnOrName, at_least: float) -> Column:
+    """1 where the value reaches the threshold."""
+    return F.when(as_column(column) >= at_least, 1).otherwise(0)
+
+
+def equals_flag(column: ColumnOrName, value: object) -> Column:
+    """1 where the whole value equals ``value``."""
+    return as_column(column).eqNullSafe(value).cast("int")
+
+
+def any_present(columns: Sequence[ColumnOrName]) -> Column:
+    """Condition: at least one of the columns has a value."""
+    return reduce(or_, (as_column(column).isNotNull() for column in columns))
+
+
+def all_missing_flag(columns: Sequence[ColumnOrName]) -> Column:
+    """1 where none of the columns has a value."""
+    return (~any_present(columns)).cast("int")

@@ -1,0 +1,36 @@
+"""Expressions that carry an order: composite sort keys and cells of the number line."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import ColumnOrName, as_column, quoted
+
+# Cells per doubling of a value. The number line has about four million coarse cells, a coarse
+# cell two million fine ones, and a fine cell at most three million doubles. So no step down this
+# ladder has more than a few million rows to put in order, whatever the data.
+COARSE_CELLS = 2**10
+FINE_CELLS = 2**31
+
+# Lifts the binary logarithm of the smallest double, -1074, above zero.
+_LOG_OFFSET = 1100
+
+
+def sort_key(*columns: ColumnOrName) -> Column:
+    """One never-null value that orders rows by the columns in turn, ascending with nulls last."""
+    fields = []
+    for place, column in enumerate(map(as_column, columns)):
+        fields += [column.isNull().alias(f"missing_{place}"), column.alias(f"value_{place}")]
+    return F.struct(*fields)
+
+
+def magnitude_cell(name: str, cells_per_doubling: int) -> Column:
+    """Number of the logarithmic cell that holds the value; it never falls as the value rises.
+
+    The cells do not depend on the data, so they need no sampling pass and come out the same when
+    a lost task runs again.
+    """
+    value = quoted(name)
+    return F.expr(
+        f"if({value} = 0, 0L, bigint(signum({value}))"
+        f" * floor((log2(abs({value})) + {_LOG_OFFSET}) * {cells_per_doubling}))"
+    )

@@ -1,0 +1,55 @@
+"""Find and apply the narrowest numeric type that holds each column."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from metricloom.functions.columns import as_measure, record
+
+# For each integer type, the width in bits of the next narrower one.
+_NARROWER_BITS = {"bigint": 32, "int": 16, "smallint": 8}
+
+FLOAT_TOLERANCE = 0.0005
+
+
+def narrowest_types(
+    df: DataFrame, columns: Sequence[str], tolerance: float = FLOAT_TOLERANCE
+) -> DataFrame:
+    """Per column: ``n_values``, its extremes and its ``target_type``, all from one scan.
+
+    A fractional column fits 'float' if 32 bits move no value by more than ``tolerance``.
+    """
+    findings = []
+    for name in columns:
+        whole = isinstance(df.schema[name].dataType, IntegralType)
+        value = F.col(name) if whole else as_measure(name)
+        findings.append(
+            record(
+                column_name=F.lit(name),
+                n_values=F.count(value),
+                minimum=F.min(value).cast("double"),
+                maximum=F.max(value).cast("double"),
+                target_type=_integer_type(value) if whole else _fraction_type(value, tolerance),
+            )
+        )
+    return df.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def downcast(df: DataFrame, types: DataFrame) -> DataFrame:
+    """Cast columns as found by :func:`narrowest_types`, which has one row per column."""
+    targets = types.select("column_name", "target_type").collect()
+    return df.withColumns({name: F.col(name).cast(target) for name, target in targets})
+
+
+def _integer_type(value: Column) -> Column:
+    # The complement maps -128 to 127, so one comparison covers both ends of a signed range.
+    magnitude = F.greatest(F.max(value), F.bitwise_not(F.min(value)))
+    needed = [F.when(magnitude >= 2 ** (bits - 1), name) for name, bits in _NARROWER_BITS.items()]
+    return F.coalesce(*needed, F.lit("tinyint"))
+
+
+def _fraction_type(value: Column, tolerance: float) -> Column:
+    worst_shift = F.max(F.abs(value.cast("float").cast("double") - value))
+    return F.when(worst_shift > tolerance, "double").otherwise("float")

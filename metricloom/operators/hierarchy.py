@@ -1,0 +1,47 @@
+"""Follow parent links to their end."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import named
+from metricloom.operators.reshape import union_all
+from metricloom.sources.scratch import materialize
+
+
+def find_roots(links: DataFrame, child: str, parent: str) -> DataFrame:
+    """For links with one non-null parent per child, add each child's ``root`` and ``depth``.
+
+    Both are null, and ``reaches_cycle`` is true, where the chain never ends.
+
+    Every pass jumps to the ancestor's own furthest known ancestor, so a chain of a million links
+    takes twenty passes. A pass finishes all chains up to twice the length of those before. Chain
+    lengths have no gaps, so once a pass finishes none, all that remain run into cycles.
+    """
+    start = named(node=child, parent=parent, ancestor=parent, depth=F.lit(1).cast("bigint"))
+    climbing = materialize(links.select(*start, F.lit(False).alias("done")))
+    finished = []
+    while True:
+        stepped = materialize(_jump(climbing, union_all([climbing, *finished])))
+        arrived, climbing = stepped.where("done"), stepped.where("NOT done")
+        if arrived.isEmpty():
+            break
+        finished.append(arrived)
+    return union_all([climbing, *finished]).select(
+        *named(**{child: "node", parent: "parent"}),
+        F.expr("if(done, ancestor, NULL) AS root"),
+        F.expr("int(if(done, depth, NULL)) AS depth"),
+        F.expr("NOT done AS reaches_cycle"),
+    )
+
+
+def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
+    onward = known.selectExpr(
+        "node AS ancestor", "ancestor AS further", "depth AS extra", "done AS at_root"
+    )
+    return climbing.join(onward, "ancestor", "left").selectExpr(
+        "node",
+        "parent",
+        "coalesce(further, ancestor) AS ancestor",
+        "depth + coalesce(extra, 0) AS depth",
+        "coalesce(at_root, true) AS done",
+    )

@@ -1,0 +1,38 @@
+"""Exact overlaps between a few sets of keys."""
+
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import quoted
+from metricloom.operators.reshape import where_present
+
+
+def intersection_sizes(members: DataFrame, key: str, label: str, sets: Sequence[str]) -> DataFrame:
+    """One row with the number of distinct non-null keys in every combination of ``sets``.
+
+    A row of ``members`` puts its ``key`` into the set named by its ``label``. The columns are
+    named 'a', 'b', 'a&b' and so on. One shuffle by key answers all of them, without a join.
+    """
+    bits = {name: 1 << place for place, name in enumerate(sets)}
+    bit = F.coalesce(*(F.when(F.col(label) == name, value) for name, value in bits.items()))
+    listed = where_present(members, [key]).where(F.col(label).isin(*sets))
+    memberships = listed.groupBy(key).agg(F.bit_or(bit).alias("_sets"))
+    masks = {
+        "&".join(chosen): sum(bits[name] for name in chosen)
+        for size in range(1, len(sets) + 1)
+        for chosen in combinations(sets, size)
+    }
+    return memberships.selectExpr(
+        *(f"count_if(_sets & {mask} = {mask}) AS {quoted(name)}" for name, mask in masks.items())
+    )
+
+
+def key_overlap(members: DataFrame, key: str, label: str, sets: Sequence[str]) -> DataFrame:
+    """:func:`intersection_sizes` as rows, each also as a share of the first set."""
+    sizes = intersection_sizes(members, key, label, sets)
+    with_base = sizes.withColumn("_base", F.col(quoted(sets[0])))
+    rows = with_base.unpivot("_base", [quoted(c) for c in sizes.columns], "set_name", "n_keys")
+    return rows.selectExpr("set_name", "n_keys", "try_divide(n_keys, _base) AS share_of_base")

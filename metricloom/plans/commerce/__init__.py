@@ -1,0 +1 @@
+"""Everyday business reports: purchases, sales, listings, talks, finances and customer bases."""

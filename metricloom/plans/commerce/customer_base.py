@@ -1,0 +1,121 @@
+"""The data behind a dashboard of each city's customer base.
+
+An order has a ``city``, a ``customer``, a ``day``, a ``device``, a ``venue``, the ``amount`` paid
+and the ``revenue`` that the service keeps. The last two are null where they are not known in the
+reporting currency. Someone who orders in two cities is a customer of each.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from metricloom.functions.aggregates import share_within, total
+from metricloom.functions.bands import size_band
+from metricloom.functions.columns import named
+from metricloom.functions.dates import period_start
+from metricloom.operators.metrics import kpi_table, retention_cohorts
+from metricloom.operators.ranking import top_k
+from metricloom.operators.reshape import union_labelled, where_present
+from metricloom.sources.scratch import materialize
+
+# Customers by their number of orders, and by the days since their last one; ends included.
+FREQUENCY_BANDS = {"one_time": (1, 1), "occasional": (2, 4)}
+RECENCY_BANDS = {"active": (0, 30), "cooling": (31, 90)}
+TOP_VENUES = 3
+
+
+def dashboard(orders: DataFrame) -> DataFrame:
+    """All panels as one long table of ``panel, city, period, item, metric, value``.
+
+    ``period`` and ``item`` are null in panels that have no such axis. One table lets a dashboard
+    filter every chart by city at once.
+    """
+    orders = materialize(orders)
+    per_month = named(
+        n_orders=F.count("*"),
+        n_days=F.expr("bit_count(bit_or(shiftleft(1L, dayofmonth(day))))"),
+        last_day=F.max("day"),
+        n_priced=F.count("amount"),
+        amount=total("amount"),
+        revenue=total("revenue"),
+    )
+    month = period_start("day", "month").alias("month")
+    customer_months = materialize(orders.groupBy("city", "customer", month).agg(*per_month))
+    panels = {
+        "daily_activity": daily_activity(orders),
+        "monthly_base": monthly_base(customer_months),
+        "retention": retention(customer_months),
+        "segments": segments(customer_months),
+        "devices": devices(orders),
+        "top_venues": top_venues(orders),
+    }
+    return union_labelled({name: _long(panel) for name, panel in panels.items()}, "panel")
+
+
+def daily_activity(orders: DataFrame) -> DataFrame:
+    """Orders and active customers per day."""
+    return kpi_table(orders.withColumnRenamed("day", "period"), ["city", "period"], "customer")
+
+
+def monthly_base(customer_months: DataFrame) -> DataFrame:
+    """Each month's customers: new, kept from the month before or won back, and what they spend."""
+    previous = F.lag("month").over(Window.partitionBy("city", "customer").orderBy("month"))
+    gaps = customer_months.withColumn("gap", F.months_between("month", previous))
+    figures = named(
+        n_customers=F.count("*"),
+        n_new=F.count_if(F.col("gap").isNull()),
+        n_retained=F.count_if(F.col("gap") == 1),
+        n_won_back=F.count_if(F.col("gap") > 1),
+        orders_per_customer=F.avg("n_orders"),
+        active_days_per_customer=F.avg("n_days"),
+        mean_check=F.try_divide(F.sum("amount"), F.sum("n_priced")),
+        revenue_per_customer=F.avg("revenue"),
+    )
+    return gaps.groupBy("city", F.col("month").alias("period")).agg(*figures)
+
+
+def retention(customer_months: DataFrame) -> DataFrame:
+    """The part of each month's new customers who order again, by months since."""
+    cohorts = retention_cohorts(customer_months, "customer", "month", by=["city"])
+    return cohorts.withColumnsRenamed({"cohort_month": "period", "months_since": "item"})
+
+
+def segments(customer_months: DataFrame) -> DataFrame:
+    """Customers by how often and how lately they ordered, as of the last day in the data."""
+    customers = customer_months.groupBy("city", "customer").agg(
+        *named(n_orders=F.sum("n_orders"), last_day=F.max("last_day"), revenue=F.sum("revenue"))
+    )
+    today = customer_months.agg(F.max("last_day")).scalar()
+    idle = customers.withColumn("idle_days", F.datediff(today, "last_day"))
+    segment = F.concat_ws(
+        "/",
+        size_band("n_orders", FREQUENCY_BANDS, default="regular"),
+        size_band("idle_days", RECENCY_BANDS, default="lapsed"),
+    )
+    sizes = idle.groupBy("city", segment.alias("item")).agg(
+        *named(n_customers=F.count("*"), lifetime_value=F.avg("revenue"))
+    )
+    return sizes.withColumn("customer_share", share_within("n_customers", "city"))
+
+
+def devices(orders: DataFrame) -> DataFrame:
+    """Orders and customers on each device."""
+    used = kpi_table(orders.withColumnRenamed("device", "item"), ["city", "item"], "customer")
+    return used.withColumn("order_share", share_within("n_orders", "city"))
+
+
+def top_venues(orders: DataFrame, k: int = TOP_VENUES) -> DataFrame:
+    """The ``k`` venues that bring each city the most revenue."""
+    # Decimal sums are exact, so venues with equal takings tie in every run.
+    takings = named(revenue=total(F.col("revenue").cast("decimal(24, 4)")), n_orders=F.count("*"))
+    venues = where_present(orders, ["venue"]).groupBy("city", F.col("venue").alias("item"))
+    return top_k(venues.agg(*takings), [F.desc("revenue"), "item"], k, by=["city"])
+
+
+def _long(panel: DataFrame) -> DataFrame:
+    axes = {"city": "string", "period": "date", "item": "string"}
+    metrics = [name for name in panel.columns if name not in axes]
+    typed = panel.selectExpr(
+        *(f"{kind}({n if n in panel.columns else 'NULL'}) AS {n}" for n, kind in axes.items()),
+        *(f"double({name}) AS {name}" for name in metrics),
+    )
+    return typed.unpivot(list(axes), metrics, "metric", "value")

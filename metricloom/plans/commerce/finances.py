@@ -1,0 +1,37 @@
+"""Where a business's money comes from and where it goes."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import as_measure, named
+from metricloom.functions.dates import period_start
+from metricloom.operators.reshape import where_present
+
+INCOME, EXPENSE = "income", "expense"
+
+
+def income_expense(ledger: DataFrame, grain: str = "month") -> DataFrame:
+    """Each item's amount and share of its side per period, beside the period's totals and profit.
+
+    A ledger entry has a ``date``, a ``side`` ('income' or 'expense'), an ``item`` and an
+    ``amount``. Entries without a date or an amount are left out; those without an item are
+    listed as 'unknown'.
+    """
+    period = f"{grain}_start"
+    entries = where_present(ledger.withColumn("amount", as_measure("amount")), ["date", "amount"])
+    items = (
+        entries.fillna({"item": "unknown"})
+        .groupBy(period_start("date", grain).alias(period), "side", "item")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    income, expense = (
+        F.expr(f"sum(if(side = '{side}', amount, 0))").over(Window.partitionBy(period))
+        for side in (INCOME, EXPENSE)
+    )
+    own_side = F.when(F.col("side") == INCOME, income).otherwise(expense)
+    totals = {
+        f"{grain}_income": income,
+        f"{grain}_expense": expense,
+        f"{grain}_profit": income - expense,
+    }
+    return items.select("*", *named(share=F.try_divide("amount", own_side), **totals))

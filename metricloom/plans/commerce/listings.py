@@ -1,0 +1,70 @@
+"""Reports on property listings.
+
+A listing has a ``locality``, a ``price``, the date it was ``opened_on`` and the date it was
+``closed_on``, which is null while it is still on the market. A closed listing counts as sold.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.aggregates import share_within
+from metricloom.functions.bands import size_band
+from metricloom.functions.columns import named
+from metricloom.operators.distributions import describe
+from metricloom.operators.ordered import with_position
+from metricloom.operators.reshape import where_present
+from metricloom.sources.scratch import materialize
+
+# Time on the market in days, ends included.
+DURATION_BANDS = {"month": (0, 30), "quarter": (31, 90), "half_year": (91, 180)}
+
+
+def listing_segments(listings: DataFrame) -> DataFrame:
+    """Count, share and price of each locality's listings by how long they stayed on the market."""
+    closed_band = size_band(_days_on_market(), DURATION_BANDS, default="longer")
+    band = F.when(F.col("closed_on").isNull(), "open").otherwise(closed_band)
+    banded = materialize(listings.select("locality", band.alias("band"), "price"))
+    figures = named(
+        n_listings="n_rows",
+        share=share_within("n_rows", "locality"),
+        mean_price="mean",
+        median_price="median",
+    )
+    prices = describe(banded, ["price"], ["locality", "band"], {"median": 0.5})
+    return prices.select("locality", "band", *figures)
+
+
+def listing_seasonality(listings: DataFrame) -> DataFrame:
+    """Listings opened and closed in each of the twelve months; tied months share a rank."""
+
+    def per_month(date: str) -> str:
+        return f"array({', '.join(f'count_if(month({date}) = {m})' for m in range(1, 13))})"
+
+    year = listings.selectExpr(
+        f"{per_month('opened_on')} AS opened", f"{per_month('closed_on')} AS closed"
+    )
+    return year.selectExpr("*", "explode(sequence(1, 12)) AS month").selectExpr(
+        "month",
+        "opened[month - 1] AS n_opened",
+        "closed[month - 1] AS n_closed",
+        "1 + size(filter(opened, n -> n > opened[month - 1])) AS opened_rank",
+        "1 + size(filter(closed, n -> n > closed[month - 1])) AS closed_rank",
+    )
+
+
+def sell_through(listings: DataFrame) -> DataFrame:
+    """Rank localities by the share of their listings that sold, with the mean days it took."""
+    n_listings, n_sold = F.count("*"), F.count("closed_on")
+    figures = named(
+        n_listings=n_listings,
+        n_sold=n_sold,
+        sold_share=n_sold / n_listings,
+        mean_days=F.avg(_days_on_market()),
+    )
+    localities = where_present(listings, ["locality"]).groupBy("locality").agg(*figures)
+    ranked = with_position(localities, [F.desc("sold_share"), "locality"])
+    return ranked.withColumn("position", F.col("position").cast("int"))
+
+
+def _days_on_market() -> Column:
+    return F.datediff("closed_on", "opened_on")

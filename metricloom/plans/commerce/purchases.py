@@ -1,0 +1,70 @@
+"""Who pays, how much, and how sales move over time."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.aggregates import sample_std, total
+from metricloom.functions.columns import as_measure, named
+from metricloom.functions.dates import GRAINS, periods
+from metricloom.operators.metrics import kpi_table
+from metricloom.operators.quantiles import medians
+from metricloom.operators.reshape import where_present, with_segments
+
+
+def payer_share(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The share of players with any purchase, for segment 'all' and for each character race.
+
+    ``players`` has ``player_id`` and ``race``; ``purchases`` has ``player_id``.
+    """
+    payers = purchases.select("player_id").distinct().withColumn("pays", F.lit(True))
+    segments = with_segments(players.join(payers, "player_id", "left"), race="race")
+    # A row without a player counts for nothing, but makes 'all' appear even with no players.
+    nobody = players.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("segment"))
+    n_players, n_payers = F.count("player_id"), F.count("pays")
+    figures = named(
+        n_players=n_players, n_payers=n_payers, payer_share=F.try_divide(n_payers, n_players)
+    )
+    return segments.unionByName(nobody, allowMissingColumns=True).groupBy("segment").agg(*figures)
+
+
+def purchase_profile(purchases: DataFrame, amount: str, buyer: str, **segments: str) -> DataFrame:
+    """Anomalous purchases and the spread of the others, overall and by each keyword's column.
+
+    A purchase is anomalous if its amount is missing, zero or negative.
+    """
+    sound = as_measure(amount) > 0
+    rows = with_segments(purchases, **segments).select(
+        "segment", *named(amount=F.when(sound, F.col(amount)), buyer=F.when(sound, F.col(buyer)))
+    )
+    n_purchases, n_sound, n_buyers = F.count("*"), F.count("amount"), F.count_distinct("buyer")
+    leading = {
+        "n_purchases": n_purchases,
+        "n_anomalous": n_purchases - n_sound,
+        "anomalous_share": (n_purchases - n_sound) / n_purchases,
+        "mean_amount": F.avg("amount"),
+    }
+    trailing = {
+        "std_amount": sample_std("amount"),
+        "n_buyers": n_buyers,
+        "purchases_per_buyer": F.try_divide(n_sound, n_buyers),
+    }
+    profile = rows.groupBy("segment").agg(*named(**leading, **trailing))
+    typical = medians(rows, "amount", ["segment"], "median_amount")
+    return profile.join(typical, "segment", "left").select(
+        "segment", *leading, "median_amount", *trailing
+    )
+
+
+def sales_dynamics(
+    orders: DataFrame, date: str, customer: str, amount: str, grains: Sequence[str] = GRAINS
+) -> DataFrame:
+    """Orders, active customers and revenue in every day, week and month that has orders."""
+    in_periods = where_present(orders, [date]).select(
+        customer, as_measure(amount).alias("amount"), periods(date, grains)
+    )
+    money = {"revenue": total("amount"), "mean_order": F.avg("amount")}
+    return kpi_table(in_periods, ["grain", "period_start"], customer, **money).withColumnsRenamed(
+        {"n_users": "n_customers", "orders_per_user": "orders_per_customer"}
+    )

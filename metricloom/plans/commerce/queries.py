@@ -1,0 +1,57 @@
+"""Business reports over a data folder with the ticket tables and a shop's ``orders``."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import named
+from metricloom.operators.metrics import popularity, retention_cohorts
+from metricloom.plans.commerce import customer_base, purchases
+from metricloom.plans.tickets.cleaning import BASE_CURRENCY, first_bookings, with_events
+from metricloom.sources.schemas import SHOP_ORDERS, TICKET_EVENTS, TICKET_ORDERS
+from metricloom.sources.tables import read_table
+
+
+def purchase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomalous rouble purchases, the spread of amounts and purchases per buyer, by device."""
+    orders = _ticket_orders(spark, data_dir).where(F.col("currency_code") == BASE_CURRENCY)
+    return purchases.purchase_profile(orders, "total", "user_id", device="device_type_canonical")
+
+
+def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All events ranked by their share of paid orders, with the share of buyers they reach."""
+    return popularity(_ticket_orders(spark, data_dir).where("total > 0"), "event_id", "user_id")
+
+
+def sales_dynamics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shop's orders, revenue and active customers for each day, week and month."""
+    orders = read_table(spark, data_dir, SHOP_ORDERS)
+    return purchases.sales_dynamics(orders, "o_orderdate", "o_custkey", "o_totalprice")
+
+
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new buyers order again in later months."""
+    return retention_cohorts(_ticket_orders(spark, data_dir), "user_id", "created_dt_msk")
+
+
+def customer_base_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's ticket buyers from six sides: activity, base, retention, segments and more.
+
+    Double bookings count once, and money is counted for rouble orders only.
+    """
+    events = read_table(spark, data_dir, TICKET_EVENTS)
+    bookings = with_events(first_bookings(_ticket_orders(spark, data_dir)), events)
+    in_roubles = F.col("currency_code") == BASE_CURRENCY
+    roles = named(
+        city=F.coalesce("city_name", F.lit("unknown")),
+        customer="user_id",
+        day="created_dt_msk",
+        device="device_type_canonical",
+        venue="venue_name",
+        amount=F.when(in_roubles, F.col("total")),
+        revenue=F.when(in_roubles, F.col("revenue")),
+    )
+    return customer_base.dashboard(bookings.select(*roles))
+
+
+def _ticket_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, TICKET_ORDERS)

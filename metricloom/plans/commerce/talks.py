@@ -1,0 +1,52 @@
+"""What a conference series is made of."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.aggregates import total
+from metricloom.functions.columns import as_measure, named
+from metricloom.operators.ranking import most_frequent
+from metricloom.operators.reshape import union_labelled
+
+TOP_MEMBERS = 5
+
+
+def talk_summary(talks: DataFrame, topics: DataFrame, k: int = TOP_MEMBERS) -> DataFrame:
+    """The ``k`` most frequent topics and speakers, and the same figures for all talks.
+
+    ``talks`` has ``conference``, ``speaker``, ``minutes`` and ``topic_id``; ``topics`` names the
+    ``topic`` of each ``topic_id``. The leaders are found by plain counts first, so the costlier
+    distinct counts are made only for them.
+    """
+    overall = _line_up(talks, []).selectExpr("1 AS position", "'all' AS member", "*")
+    sections = {
+        "topic": _leaders(talks.join(topics, "topic_id"), "topic", k),
+        "speaker": _leaders(talks, "speaker", k),
+        "overall": overall,
+    }
+    return union_labelled(sections, "section")
+
+
+def _leaders(talks: DataFrame, key: str, k: int) -> DataFrame:
+    at_most_k_rows = most_frequent(talks, key, k).select(key, "position")
+    theirs = talks.join(F.broadcast(at_most_k_rows), key)
+    return _line_up(theirs.withColumn("member", F.col(key).cast("string")), ["position", "member"])
+
+
+def _line_up(talks: DataFrame, by: Sequence[str]) -> DataFrame:
+    minutes = as_measure("minutes")
+    per_conference = named(
+        talks=F.count("*"),
+        timed=F.count(minutes),
+        minutes=F.sum(minutes),
+        speakers=F.count_distinct("speaker"),
+    )
+    overall = named(
+        n_talks=total("talks"),
+        n_conferences=F.count("conference"),
+        mean_minutes=F.try_divide(F.sum("minutes"), F.sum("timed")),
+        speakers_per_conference=F.avg("speakers"),
+    )
+    return talks.groupBy(*by, "conference").agg(*per_conference).groupBy(*by).agg(*overall)

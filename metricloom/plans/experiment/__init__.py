@@ -1,0 +1 @@
+"""An A/B test on app sessions: baseline, plan, checks of the split, and readout."""

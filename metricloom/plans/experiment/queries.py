@@ -1,0 +1,88 @@
+"""The experiment reports over a data folder that holds ``app_sessions``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.operators.ranking import rows_of_most_frequent
+from metricloom.operators.resampling import bootstrap_lift
+from metricloom.operators.significance import t_tests
+from metricloom.plans.experiment import reports
+from metricloom.plans.experiment.reports import ARMS
+from metricloom.plans.experiment.study import run_study
+from metricloom.sources.schemas import APP_SESSIONS
+from metricloom.sources.scratch import scratch_path
+from metricloom.sources.tables import read_table, table_path
+
+
+def experiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole A/B study and return its conclusions."""
+    sessions = table_path(data_dir, APP_SESSIONS)
+    return run_study(spark, sessions, sessions, scratch_path(spark, "experiment_study"))
+
+
+def daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily users, registered users and the share of good sessions before the experiment."""
+    return reports.daily_engagement(_history(spark, data_dir))
+
+
+def page_depth_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historical sessions by the number of pages viewed."""
+    return reports.page_depth_distribution(_history(spark, data_dir))
+
+
+def most_active_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every historical session of the user who has the most, to see how sessions are logged."""
+    return rows_of_most_frequent(_history(spark, data_dir), "user_id", 1)
+
+
+def session_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions, numbered in the order in which they started."""
+    return reports.session_numbers(_sessions(spark, data_dir))
+
+
+def experiment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per arm and days of traffic for each segment and candidate effect."""
+    return reports.plan(_history(spark, data_dir))
+
+
+def experiment_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the arms are equally large and share no users."""
+    return reports.split_check(_sessions(spark, data_dir))
+
+
+def experiment_covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The device and region mix of each arm."""
+    return reports.covariate_balance(_sessions(spark, data_dir))
+
+
+def experiment_traffic_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the arms get the same daily traffic."""
+    return reports.traffic_check(_sessions(spark, data_dir))
+
+
+def experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether arm B changed the share of good sessions."""
+    return reports.readout(_sessions(spark, data_dir))
+
+
+def experiment_segment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readout for every combination of region and device."""
+    return reports.segment_readout(_sessions(spark, data_dir))
+
+
+def experiment_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% interval for the lift that allows for one user's sessions being alike."""
+    return bootstrap_lift(_sessions(spark, data_dir), ARMS, reports.good_session(), "user_id")
+
+
+def page_depth_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student and Welch tests of pages per session between the arms, in every region."""
+    sessions = _sessions(spark, data_dir)
+    return t_tests(sessions, ARMS.column, "page_counter", ARMS.labels, by=["region"])
+
+
+def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, APP_SESSIONS)
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.history_of(_sessions(spark, data_dir))

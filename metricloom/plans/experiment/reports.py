@@ -1,0 +1,124 @@
+"""Reports on app sessions before and during an experiment.
+
+A session is good if it reaches four pages; the experiment tries to raise the share of those.
+Sessions without a test group are the history from before it began.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import named
+from metricloom.functions.flags import threshold_flag
+from metricloom.operators import experiments
+from metricloom.operators.joins import earliest
+from metricloom.operators.metrics import share_of_total
+from metricloom.operators.ordered import with_sequence
+from metricloom.operators.reshape import complete_rows, where_present, with_segments
+
+GOOD_SESSION_PAGES = 4
+ARMS = experiments.Arms("test_group", "A", "B")
+EFFECTS_PCT = (1, 3, 5)
+COVARIATES = ("device", "region")
+FIRST_DAY, WHOLE_TEST = "first_day", "whole_test"
+
+
+def good_session() -> Column:
+    """1 for a good session, otherwise 0."""
+    return threshold_flag("page_counter", GOOD_SESSION_PAGES)
+
+
+def history_of(sessions: DataFrame) -> DataFrame:
+    """The sessions from before the experiment."""
+    return sessions.where(F.col(ARMS.column).isNull()).drop(ARMS.column)
+
+
+def daily_engagement(sessions: DataFrame) -> DataFrame:
+    """Per day: users, registered users, their ratio and the share of good sessions.
+
+    The ratio is null on a day without registered users: that points to a gap in the tracking
+    rather than to a true zero.
+    """
+    per_user = named(
+        rows=F.count("*"),
+        good=F.sum(good_session()),
+        registered=F.bool_or(F.col("registration_flag") == 1),
+    )
+    users = sessions.groupBy("session_date", "user_id").agg(*per_user)
+    n_users, n_registered = F.count("*"), F.count_if("registered")
+    per_day = named(
+        n_rows=F.sum("rows"),
+        n_users=n_users,
+        n_registered=n_registered,
+        registered_share=F.when(n_registered > 0, n_registered / n_users),
+        good_rate=F.sum("good") / F.sum("rows"),
+    )
+    return users.groupBy("session_date").agg(*per_day)
+
+
+def page_depth_distribution(sessions: DataFrame) -> DataFrame:
+    """Sessions by the number of pages viewed, as counts and shares."""
+    depths = where_present(sessions, ["page_counter"]).groupBy("page_counter")
+    return share_of_total(depths.agg(F.count("*").alias("n_sessions")), "n_sessions")
+
+
+def session_numbers(sessions: DataFrame) -> DataFrame:
+    """Each user's distinct sessions, numbered from 1 in the order in which they started."""
+    started = F.min("session_start_ts").alias("session_start_ts")
+    distinct = sessions.groupBy("user_id", "session_id").agg(started)
+    walked = with_sequence(distinct, ["user_id"], ["session_start_ts", "session_id"])
+    return walked.select(*distinct.columns, F.col("sequence_no").alias("session_number"))
+
+
+def plan(history: DataFrame, effects_pct: Sequence[float] = EFFECTS_PCT) -> DataFrame:
+    """Users per arm and days of traffic for each candidate effect, overall and per region."""
+    segments = with_segments(history, region="region")
+    return experiments.plan_experiment(
+        segments, good_session(), "user_id", "session_date", effects_pct, by=["segment"]
+    )
+
+
+def split_check(sessions: DataFrame) -> DataFrame:
+    """Arm sizes and users seen in both arms, on the first day and over the whole test."""
+    split = experiments.arm_split(_with_scopes(sessions), ARMS, "user_id", by=["scope"])
+    counts = ["users_a", "users_b", "users_in_both"]
+    return complete_rows(split, "scope", [FIRST_DAY, WHOLE_TEST], zeros=counts).select(
+        "scope", _first_date(sessions).alias("first_date"), *counts, "imbalance_pct"
+    )
+
+
+def covariate_balance(sessions: DataFrame) -> DataFrame:
+    """Each arm's mix of devices and regions, on the first day and over the whole test."""
+    scoped = _with_scopes(sessions)
+    return experiments.covariate_balance(scoped, ARMS, COVARIATES, "user_id", by=["scope"])
+
+
+def traffic_check(sessions: DataFrame) -> DataFrame:
+    """Test whether the arms get the same number of sessions a day."""
+    return experiments.traffic_check(sessions, ARMS, "session_date", "session_id")
+
+
+def readout(sessions: DataFrame) -> DataFrame:
+    """Did arm B change the share of good sessions? One row of rates, lift, z-test and verdict."""
+    arm_figures = ["n_a", "good_a", "rate_a", "n_b", "good_b", "rate_b"]
+    test = experiments.proportion_test(sessions, ARMS, good_session())
+    return test.select(*arm_figures, "lift", "leader", "z", "p_value", "reject")
+
+
+def segment_readout(sessions: DataFrame, by: Sequence[str] = ("region", "device")) -> DataFrame:
+    """The readout within each segment. The p-values are not adjusted for multiple tests."""
+    tests = experiments.proportion_test(sessions, ARMS, good_session(), by)
+    return tests.drop("good_a", "good_b", "leader")
+
+
+def _first_date(sessions: DataFrame) -> Column:
+    return earliest(ARMS.enrolled(sessions), "session_date")
+
+
+def _with_scopes(sessions: DataFrame) -> DataFrame:
+    """Enrolled sessions under ``scope`` 'whole_test', and the first day's again as 'first_day'."""
+    on_first_day = F.col("session_date") == _first_date(sessions)
+    scopes = F.when(on_first_day, F.lit([FIRST_DAY, WHOLE_TEST])).otherwise(F.lit([WHOLE_TEST]))
+    listed = ARMS.enrolled(sessions).withColumn("scope", scopes)
+    return listed.withColumn("scope", F.explode("scope"))

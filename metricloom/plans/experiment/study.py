@@ -1,0 +1,45 @@
+"""The whole A/B study, from session exports to a verdict."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.plans.experiment import reports
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import APP_SESSIONS
+from metricloom.sources.tables import read_export
+
+# The plan that the conclusions quote: all users, and a standardized effect of 0.03.
+PLANNED_CASE = "segment = 'all' AND kind = 'standardized' AND effect_pct = 3"
+
+
+def run_study(spark: SparkSession, history_path: str, test_path: str, output_dir: str) -> DataFrame:
+    """Write the baseline, the plan, the checks of the split and the readout of an A/B test.
+
+    A failed check shows in its report and in the returned conclusions; it does not stop the
+    readout. Both paths may name one table that holds the history and the test together.
+    """
+    history = reports.history_of(read_export(spark, history_path, APP_SESSIONS))
+    test = read_export(spark, test_path, APP_SESSIONS)
+
+    folder = ReportFolder(spark, output_dir)
+    written = folder.write_all(
+        {
+            "daily_engagement": lambda: reports.daily_engagement(history),
+            "page_depth": lambda: reports.page_depth_distribution(history),
+            "plan": lambda: reports.plan(history),
+            "split_check": lambda: reports.split_check(test),
+            "covariate_balance": lambda: reports.covariate_balance(test),
+            "traffic_check": lambda: reports.traffic_check(test),
+            "readout": lambda: reports.readout(test),
+        }
+    )
+    split = written["split_check"]
+    return folder.write_conclusions(
+        written["plan"].where(PLANNED_CASE).select("users_per_arm", "days_both_arms"),
+        split.where(F.col("scope") == reports.FIRST_DAY).select("imbalance_pct"),
+        split.where(F.col("scope") == reports.WHOLE_TEST).select("users_in_both"),
+        written["traffic_check"].selectExpr("p_value AS traffic_p"),
+        written["readout"].selectExpr(
+            "rate_a", "rate_b", "lift", "p_value", "if(reject, leader, 'none') AS verdict"
+        ),
+    )

@@ -1,0 +1 @@
+"""A catalogue of video game sales: cleaning the export, score bands and leading platforms."""

@@ -1,0 +1,56 @@
+"""Clean the game sales export."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.operators.cleaning import impute_group_mean, to_numbers
+from metricloom.operators.profiling import row_loss
+from metricloom.operators.reshape import where_present
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import DOUBLE, GAMES, INT
+
+# The export mixes placeholders such as 'unknown' and 'tbd' into these numbers.
+NUMBERS_AS_TEXT = ("eu_sales", "jp_sales", "user_score")
+TYPED_GAMES = GAMES.retyped(year_of_release=INT, **dict.fromkeys(NUMBERS_AS_TEXT, DOUBLE))
+
+
+@dataclass(frozen=True)
+class CleanedGames:
+    """The cleaned games, and the rows that were left after each earlier filter."""
+
+    raw: DataFrame
+    dated: DataFrame
+    named: DataFrame
+    games: DataFrame
+
+    def row_loss(self) -> DataFrame:
+        """What each step removes."""
+        return row_loss(
+            {"raw": self.raw, "dated": self.dated, "named": self.named, "distinct": self.games}
+        )
+
+
+def clean_games(export: DataFrame) -> CleanedGames:
+    """Read numbers, fill missing sales from similar games, unify case and drop duplicates.
+
+    Games of one platform and year count as similar. Rows without a name or genre still inform
+    those means, and are dropped only afterwards.
+    """
+    dated = where_present(to_numbers(export, NUMBERS_AS_TEXT), ["year_of_release"]).withColumn(
+        "year_of_release", F.col("year_of_release").try_cast("int")
+    )
+    filled = impute_group_mean(dated, ["eu_sales", "jp_sales"], ["platform", "year_of_release"])
+    identity = ["name", "genre"]
+    one_case = {"name": F.lower("name"), "genre": F.lower("genre"), "rating": F.upper("rating")}
+    games = where_present(filled, identity).withColumns(one_case).distinct()
+    return CleanedGames(export, dated, where_present(dated, identity), games)
+
+
+def write_clean_games(export: DataFrame, folder: ReportFolder) -> DataFrame:
+    """Write the cleaned games and the row counts before and after; return the games."""
+    cleaned = clean_games(export)
+    stored = replace(cleaned, games=folder.write("clean_games", cleaned.games))
+    folder.write("row_loss", stored.row_loss())
+    return stored.games

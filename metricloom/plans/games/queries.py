@@ -1,0 +1,49 @@
+"""The game catalogue reports over a data folder that holds ``games``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.operators.resampling import sample_rows
+from metricloom.plans.games import cleaning, reports
+from metricloom.plans.games.study import run_study
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import GAMES
+from metricloom.sources.scratch import scratch_path
+from metricloom.sources.tables import read_table, table_path
+
+SAMPLE_SIZE = 5
+
+
+def game_catalog_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole catalogue job and return games per score band and the leading platforms."""
+    return run_study(spark, table_path(data_dir, GAMES), scratch_path(spark, "game_catalog_study"))
+
+
+def games_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games with numbers read, missing sales filled, case unified and duplicates removed."""
+    folder = ReportFolder.scratch(spark, "games_clean")
+    return cleaning.write_clean_games(_export(spark, data_dir), folder)
+
+
+def games_cleaning_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that each cleaning step removes."""
+    return cleaning.clean_games(_export(spark, data_dir)).row_loss()
+
+
+def games_score_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned games of 2000 to 2013, each with its user and critic score band."""
+    return reports.banded_games(cleaning.clean_games(_export(spark, data_dir)).games)
+
+
+def games_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole export in one total order, written as files that follow that order by name."""
+    folder = ReportFolder.scratch(spark, "games_sorted_export")
+    return folder.write("sorted_games", reports.sorted_export(_export(spark, data_dir)))
+
+
+def games_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random sample of five rows of the export."""
+    return sample_rows(_export(spark, data_dir), SAMPLE_SIZE)
+
+
+def _export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, GAMES)

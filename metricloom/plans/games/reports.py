@@ -1,0 +1,45 @@
+"""Reports on the game catalogue."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.bands import score_band
+from metricloom.functions.columns import quoted
+from metricloom.operators.ordered import with_position
+from metricloom.operators.ranking import most_frequent
+from metricloom.operators.reshape import stack_levels
+
+STUDY_YEARS = (2000, 2013)
+TOP_PLATFORMS = 7
+
+# Where low, middle and high scores begin and end: users score out of 10, critics out of 100.
+BANDS = ("low", "middle", "high")
+USER_EDGES = (0, 3, 8, 10)
+CRITIC_EDGES = (0, 30, 80, 100)
+UNRATED = "unrated"
+
+
+def banded_games(games: DataFrame, years: tuple[int, int] = STUDY_YEARS) -> DataFrame:
+    """Cleaned games released within ``years``, ends included, with a band for each score."""
+    return games.where(F.col("year_of_release").between(*years)).withColumns(
+        {
+            "user_band": score_band("user_score", USER_EDGES, BANDS, UNRATED),
+            "critic_band": score_band("critic_score", CRITIC_EDGES, BANDS, UNRATED),
+        }
+    )
+
+
+def catalog_summary(banded: DataFrame, k: int = TOP_PLATFORMS) -> DataFrame:
+    """Games per score band, and the ``k`` platforms with the most games."""
+    bands = stack_levels(banded, ["user_band", "critic_band"], [], "report", "item")
+    platforms = most_frequent(banded, "platform", k, "n_games").selectExpr(
+        "'top_platform' AS report", "platform AS item", "n_games", "position"
+    )
+    band_sizes = bands.groupBy("report", "item").agg(F.count("*").alias("n_games"))
+    return band_sizes.unionByName(platforms, allowMissingColumns=True)
+
+
+def sorted_export(export: DataFrame) -> DataFrame:
+    """Every row, numbered in the order of all columns, so that repeated rows lie side by side."""
+    order = [F.asc_nulls_last(quoted(name)) for name in export.columns]
+    return with_position(export, order).select("position", *map(quoted, export.columns))

@@ -1,0 +1,25 @@
+"""The whole game catalogue job, from the raw export to its summary."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.operators.profiling import profile_columns
+from metricloom.plans.games import reports
+from metricloom.plans.games.cleaning import write_clean_games
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import GAMES
+from metricloom.sources.tables import read_export
+
+
+def run_study(spark: SparkSession, games_path: str, output_dir: str) -> DataFrame:
+    """Clean the game export, band the scores of 2000 to 2013, and return the summary."""
+    export = read_export(spark, games_path, GAMES)
+    folder = ReportFolder(spark, output_dir)
+    banded = reports.banded_games(write_clean_games(export, folder))
+    written = folder.write_all(
+        {
+            "missing_values": lambda: profile_columns({GAMES.name: export}),
+            "banded_games": lambda: banded,
+            "summary": lambda: reports.catalog_summary(banded),
+        }
+    )
+    return written["summary"]

@@ -1,0 +1 @@
+"""Data quality across all inputs: gaps, duplicates, join keys and column types."""

@@ -1,0 +1,101 @@
+"""Data quality reports over a data folder that holds the inputs of all studies."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.operators.dedup import duplicate_counts
+from metricloom.operators.joins import audit_join_keys
+from metricloom.operators.profiling import profile_columns, value_counts
+from metricloom.operators.ranking import head_and_tail
+from metricloom.operators.reshape import union_labelled
+from metricloom.plans.quality.reports import write_narrowed
+from metricloom.plans.tickets.cleaning import BOOKING_KEY
+from metricloom.plans.venues.cleaning import PLACE_KEY
+from metricloom.sources import schemas
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.tables import read_table
+
+PREVIEW_ROWS = 5
+PREVIEW_COLUMNS = 5
+
+GAME_TEXT_COLUMNS = ("platform", "genre", "rating", "eu_sales", "jp_sales", "user_score")
+ORDER_CATEGORIES = (
+    "cinema_circuit",
+    "age_limit",
+    "currency_code",
+    "device_type_canonical",
+    "service_name",
+)
+ORDER_NUMBERS = ("order_id", "event_id", "age_limit", "tickets_count", "revenue", "total")
+
+# The joins that the studies make: left table and key, then right table and key.
+PLANNED_JOINS = {
+    "orders_events": (schemas.TICKET_ORDERS, "event_id", schemas.TICKET_EVENTS, "event_id"),
+    "venues_prices": (schemas.VENUES, "id", schemas.VENUE_PRICES, "id"),
+    "people_education": (schemas.PEOPLE, "id", schemas.EDUCATION, "person_id"),
+    "deals_companies": (
+        schemas.ACQUISITIONS,
+        "acquired_company_id",
+        schemas.COMPANY_ROUNDS,
+        "company_id",
+    ),
+}
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type and missing values of every column of every input."""
+    return profile_columns({t.name: read_table(spark, data_dir, t) for t in schemas.STUDY_INPUTS})
+
+
+def column_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the game export's text columns, to expose placeholders and case variants."""
+    return value_counts(read_table(spark, data_dir, schemas.GAMES), GAME_TEXT_COLUMNS)
+
+
+def order_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of the orders' categorical columns, to expose stray currencies and devices."""
+    return value_counts(read_table(spark, data_dir, schemas.TICKET_ORDERS), ORDER_CATEGORIES)
+
+
+def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full and hidden duplicates in the inputs, under the key that matters for each."""
+    all_but_id = [name for name in schemas.TICKET_ORDERS.columns if name != "order_id"]
+    checks = {
+        "games_rows": (schemas.GAMES, None),
+        "company_rounds_rows": (schemas.COMPANY_ROUNDS, None),
+        "orders_without_id": (schemas.TICKET_ORDERS, all_but_id),
+        "orders_same_booking": (schemas.TICKET_ORDERS, BOOKING_KEY),
+        "people_names": (schemas.PEOPLE, ["first_name", "last_name"]),
+        "venues_name_address": (schemas.VENUES, [F.lower(key) for key in PLACE_KEY]),
+        "readers_puid": (schemas.READERS, ["puid"]),
+    }
+    findings = {
+        name: duplicate_counts(read_table(spark, data_dir, table), keys)
+        for name, (table, keys) in checks.items()
+    }
+    return union_labelled(findings, "check_name")
+
+
+def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each planned join: missing keys, unmatched rows and row multiplication."""
+    findings = {
+        name: audit_join_keys(
+            read_table(spark, data_dir, left), read_table(spark, data_dir, right), left_on, right_on
+        )
+        for name, (left, left_on, right, right_on) in PLANNED_JOINS.items()
+    }
+    return union_labelled(findings, "join_name")
+
+
+def numeric_downcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The narrowest type for each numeric order column; writes the orders in those types."""
+    orders = read_table(spark, data_dir, schemas.TICKET_ORDERS)
+    folder = ReportFolder.scratch(spark, "numeric_downcast")
+    return write_narrowed(orders, ORDER_NUMBERS, "narrow_orders", folder)
+
+
+def orders_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading columns of the five earliest and the five latest orders."""
+    orders = read_table(spark, data_dir, schemas.TICKET_ORDERS)
+    shown = orders.select(*orders.columns[:PREVIEW_COLUMNS])
+    return head_and_tail(shown, ["created_ts_msk", "order_id"], PREVIEW_ROWS)

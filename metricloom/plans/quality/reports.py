@@ -1,0 +1,33 @@
+"""Checks that the studies run on their inputs before trusting them."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from metricloom.operators.dedup import duplicate_counts
+from metricloom.operators.downcast import downcast, narrowest_types
+from metricloom.operators.profiling import profile_columns
+from metricloom.operators.reshape import union_labelled
+from metricloom.sources.reports import ReportBuilders, ReportFolder
+
+
+def repeated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each table, how many rows repeat in every column."""
+    return union_labelled({name: duplicate_counts(df) for name, df in tables.items()}, "table_name")
+
+
+def input_checks(tables: Mapping[str, DataFrame]) -> ReportBuilders:
+    """The reports on missing values and duplicates, ready for ``ReportFolder.write_all``."""
+    return {
+        "missing_values": lambda: profile_columns(tables),
+        "duplicates": lambda: repeated_rows(tables),
+    }
+
+
+def write_narrowed(
+    df: DataFrame, columns: Sequence[str], name: str, folder: ReportFolder
+) -> DataFrame:
+    """Write the table with ``columns`` in their narrowest types, and return the types chosen."""
+    types = folder.write(f"{name}_types", narrowest_types(df, columns))
+    folder.write(name, downcast(df, types))
+    return types

@@ -1,0 +1,85 @@
+"""What the data quality queries return, as DuckDB statements."""
+
+from metricloom.plans.tickets.sql import BOOKING
+from metricloom.sources.schemas import STUDY_INPUTS
+
+
+def _value_counts(table: str, columns: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS column_name, {name}::VARCHAR AS column_value, count(*) AS n_rows,
+                nullif(count({name}), 0) / sum(count({name})) OVER () AS share
+            FROM {table} GROUP BY {name}"""
+        for name in columns.split()
+    )
+
+
+def _duplicates(check: str, table: str, key: str) -> str:
+    return f"""
+        SELECT '{check}' AS check_name, (SELECT count(*) FROM {table}) AS n_rows,
+            count(*) AS n_keys, count(*) FILTER (copies > 1) AS n_repeated_keys,
+            (SELECT count(*) FROM {table}) - count(*) AS n_surplus
+        FROM (SELECT {key}, count(*) AS copies FROM {table} GROUP BY ALL)"""
+
+
+def _join_keys(join: str, left: str, left_key: str, right: str, right_key: str) -> str:
+    return f"""(
+        WITH l AS (SELECT {left_key} AS k FROM {left}), r AS (SELECT {right_key} AS k FROM {right})
+        SELECT '{join}' AS join_name, count(*) AS left_rows, count(*) - count(k) AS left_null,
+            (SELECT count(*) FROM l ANTI JOIN r USING (k)) AS left_unmatched,
+            count(DISTINCT k) AS left_keys, (SELECT count(DISTINCT k) FROM r) AS right_keys,
+            (SELECT count(DISTINCT k) FROM l SEMI JOIN r USING (k)) AS shared_keys,
+            (SELECT count(*) FROM l LEFT JOIN r USING (k)) AS joined_rows
+        FROM l)"""
+
+
+_FILLED = " UNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, unnest({table.columns}) AS column_name,
+            unnest(range(1, {len(table.columns) + 1}))::INT AS "position",
+            unnest({[field.dataType.simpleString() for field in table.schema]}) AS data_type,
+            count(*) AS n_rows,
+            unnest([{", ".join(f"count({name})" for name in table.columns)}]) AS n_filled
+        FROM {table.name}"""
+    for table in STUDY_INPUTS
+)
+
+COLUMN_PROFILE = f"""
+    SELECT *, n_rows - n_filled AS n_null, n_null / nullif(n_rows, 0) AS null_share,
+        row_number() OVER (PARTITION BY table_name ORDER BY n_filled, "position")::INT AS null_rank
+    FROM ({_FILLED})"""
+
+COLUMN_VALUE_COUNTS = _value_counts("games", "platform genre rating eu_sales jp_sales user_score")
+
+ORDER_CATEGORY_COUNTS = _value_counts(
+    "ticket_orders", "cinema_circuit age_limit currency_code device_type_canonical service_name"
+)
+
+DUPLICATE_AUDIT = " UNION ALL ".join(
+    [
+        _duplicates("games_rows", "games", "*"),
+        _duplicates("company_rounds_rows", "company_rounds", "*"),
+        _duplicates("orders_without_id", "ticket_orders", "* EXCLUDE (order_id)"),
+        _duplicates("orders_same_booking", "ticket_orders", BOOKING),
+        _duplicates("people_names", "people", "first_name, last_name"),
+        _duplicates("venues_name_address", "venues", "lower(name), lower(address)"),
+        _duplicates("readers_puid", "readers", "puid"),
+    ]
+)
+
+JOIN_KEY_AUDIT = " UNION ALL ".join(
+    [
+        _join_keys("orders_events", "ticket_orders", "event_id", "ticket_events", "event_id"),
+        _join_keys("venues_prices", "venues", "id", "venue_prices", "id"),
+        _join_keys("people_education", "people", "id", "education", "person_id"),
+        _join_keys(
+            "deals_companies", "acquisitions", "acquired_company_id", "company_rounds", "company_id"
+        ),
+    ]
+)
+
+ORDERS_HEAD_TAIL = " UNION ALL ".join(
+    f"""SELECT '{edge}' AS edge,
+            row_number() OVER (ORDER BY created_ts_msk {way}, order_id {way})::INT AS "position",
+            order_id, user_id, created_dt_msk, created_ts_msk, event_id
+        FROM ticket_orders QUALIFY "position" <= 5"""
+    for edge, way in (("head", "ASC"), ("tail", "DESC"))
+)

@@ -1,0 +1 @@
+"""Reading time in two cities: summaries, density curves and a rank test."""

@@ -1,0 +1,29 @@
+"""The reading reports over a data folder that holds ``readers``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.operators.resampling import resampled_means
+from metricloom.plans.readers import reports
+from metricloom.plans.readers.study import run_study
+from metricloom.sources.schemas import READERS
+from metricloom.sources.scratch import materialize, scratch_path
+from metricloom.sources.tables import read_table, table_path
+
+
+def reader_city_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole reading study and return both cities' summaries and rank tests."""
+    return run_study(spark, table_path(data_dir, READERS), scratch_path(spark, "reader_city_study"))
+
+
+def reader_hours_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Density curves of reading hours in the two cities, between 0 and 50 hours."""
+    return reports.density_curves(materialize(reports.in_cities(_readers(spark, data_dir))))
+
+
+def reader_resampled_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hours in 100 random samples of one percent, beside the mean of all readers."""
+    return resampled_means(_readers(spark, data_dir), "hours", "puid")
+
+
+def _readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.distinct_readers(read_table(spark, data_dir, READERS))

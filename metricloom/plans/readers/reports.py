@@ -1,0 +1,56 @@
+"""Reports on the hours that readers spend in a book service."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import record
+from metricloom.operators import distributions
+from metricloom.operators.dedup import keep_first
+from metricloom.operators.reshape import MEASURE, complete_rows
+from metricloom.operators.significance import ALPHA, mann_whitney
+
+# The two cities compared, as the export spells them: Moscow and Saint Petersburg.
+CITIES = ("Москва", "Санкт-Петербург")
+
+# Nearly all readers fall within these hours; the long tail would flatten a chart.
+CHART_HOURS = (0, 50)
+
+
+def distinct_readers(export: DataFrame) -> DataFrame:
+    """Each reader's first line in the export, so that the samples hold nobody twice."""
+    return keep_first(export, ["puid"], "row_no")
+
+
+def in_cities(readers: DataFrame, cities: tuple[str, str] = CITIES) -> DataFrame:
+    """City and hours of the readers in the compared cities."""
+    return readers.where(F.col("city").isin(*cities)).select("city", "hours")
+
+
+def density_curves(readers: DataFrame) -> DataFrame:
+    """A smooth density curve of reading hours for each city present."""
+    curves = distributions.density_curves(readers, ["hours"], ["city"], clip=CHART_HOURS)
+    return curves.drop(MEASURE).withColumnRenamed("x", "hours")
+
+
+def compare_cities(
+    readers: DataFrame, cities: tuple[str, str] = CITIES, alpha: float = ALPHA
+) -> DataFrame:
+    """Per city, a summary of its hours and a one-sided test that they exceed the other city's.
+
+    Hours are far too skewed for a t-test, so ranks are compared.
+    """
+    compared = in_cities(readers, cities)
+    summaries = distributions.describe(compared, ["hours"], ["city"]).drop(MEASURE)
+    other_u = F.expr("double(n_a) * n_b - u")
+    directions = F.array(
+        record(city=F.lit(cities[0]), u="u", z="z_greater", p_value="p_greater"),
+        record(city=F.lit(cities[1]), u=other_u, z="z_less", p_value="p_less"),
+    )
+    tests = mann_whitney(compared, "city", ["hours"], cities).select(F.inline(directions))
+    return (
+        complete_rows(summaries, "city", cities)
+        .join(tests, "city", "left")
+        .fillna(0, ["n_rows", "n_values", "u"])
+        .withColumnRenamed("n_rows", "n_readers")
+        .withColumn("reject", F.col("p_value") < alpha)
+    )

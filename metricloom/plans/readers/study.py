@@ -1,0 +1,24 @@
+"""The whole reading study, from the export to a test of the two cities."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.operators.dedup import duplicate_counts, require_unique
+from metricloom.plans.readers import reports
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import READERS
+from metricloom.sources.tables import read_export
+
+
+def run_study(spark: SparkSession, readers_path: str, output_dir: str) -> DataFrame:
+    """Keep one record per reader, write both cities' curves, and return their comparison."""
+    export = read_export(spark, readers_path, READERS)
+    folder = ReportFolder(spark, output_dir)
+    readers = require_unique(folder.write("readers", reports.distinct_readers(export)), ["puid"])
+    written = folder.write_all(
+        {
+            "city_comparison": lambda: reports.compare_cities(readers),
+            "density_curves": lambda: reports.density_curves(reports.in_cities(readers)),
+            "repeated_readers": lambda: duplicate_counts(export, ["puid"]),
+        }
+    )
+    return written["city_comparison"]

@@ -1,0 +1 @@
+"""Start-up funding: normalising a pre-joined dump, checking its data, and funding reports."""

@@ -1,0 +1,58 @@
+"""Recover companies and funding rounds from the dump that delivers them joined."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.operators.cleaning import Entities, entity_side, split_entities, to_dates
+from metricloom.operators.dedup import duplicate_counts
+from metricloom.operators.profiling import row_loss
+from metricloom.sources.csv import unreadable_values
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import COMPANY_ROUNDS, DATE
+
+_FIRST_FUNDING_COLUMN = COMPANY_ROUNDS.columns.index("funding_round_id")
+COMPANY_COLUMNS = COMPANY_ROUNDS.columns[:_FIRST_FUNDING_COLUMN]
+FUNDING_ROUND_COLUMNS = COMPANY_ROUNDS.columns[_FIRST_FUNDING_COLUMN:]
+
+DATE_COLUMNS = ("founded_at", "closed_at", "funded_at")
+DATED_DUMP = COMPANY_ROUNDS.retyped(**dict.fromkeys(DATE_COLUMNS, DATE))
+
+
+def companies(dump: DataFrame) -> DataFrame:
+    """Each distinct company record. A company that the dump describes in two ways keeps both."""
+    return _split(dump).parents
+
+
+def funding_rounds(dump: DataFrame) -> DataFrame:
+    """Every funding round in the dump, repeated ones included."""
+    return _split(dump).children
+
+
+def active_companies(all_companies: DataFrame) -> DataFrame:
+    """Companies that raised money, invested or were bought: those the funding reports cover."""
+    took_part = (F.col("funding_rounds") > 0) | (F.col("investment_rounds") > 0)
+    return all_companies.where(took_part | (F.col("status") == "acquired"))
+
+
+def write_companies(dump: DataFrame, folder: ReportFolder) -> DataFrame:
+    """Write the company table, the share of duplicates dropped and the unreadable dates."""
+    table = folder.write("companies", companies(dump))
+    sides = entity_side(to_dates(dump, DATE_COLUMNS), COMPANY_COLUMNS)
+    folder.write_all(
+        {
+            "company_duplicates": lambda: row_loss({"company_sides": sides, "distinct": table}),
+            "unreadable_dates": lambda: unreadable_values(dump, DATED_DUMP),
+        }
+    )
+    return table
+
+
+def write_funding_rounds(dump: DataFrame, folder: ReportFolder) -> DataFrame:
+    """Write the table of funding rounds and the number of its rows that repeat."""
+    table = folder.write("funding_rounds", funding_rounds(dump))
+    folder.write("funding_round_duplicates", duplicate_counts(table))
+    return table
+
+
+def _split(dump: DataFrame) -> Entities:
+    return split_entities(to_dates(dump, DATE_COLUMNS), COMPANY_COLUMNS, FUNDING_ROUND_COLUMNS)

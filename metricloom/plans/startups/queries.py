@@ -1,0 +1,112 @@
+"""The start-up reports over a folder with the dump, acquisitions, people and education."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.plans.startups import cleaning, reports, staff
+from metricloom.plans.startups.study import run_study
+from metricloom.sources.csv import unreadable_values
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import ACQUISITIONS, COMPANY_ROUNDS, EDUCATION, PEOPLE
+from metricloom.sources.scratch import materialize, scratch_path
+from metricloom.sources.tables import read_table, table_path
+
+
+def startup_funding_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole start-up study and return its conclusions."""
+    inputs = (table_path(data_dir, t) for t in (COMPANY_ROUNDS, ACQUISITIONS, PEOPLE, EDUCATION))
+    return run_study(spark, *inputs, scratch_path(spark, "startup_funding_study"))
+
+
+def startup_companies_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company table, recovered from the dump."""
+    folder = ReportFolder.scratch(spark, "startup_companies_split")
+    return cleaning.write_companies(_dump(spark, data_dir), folder)
+
+
+def startup_rounds_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of funding rounds, recovered from the dump."""
+    folder = ReportFolder.scratch(spark, "startup_rounds_split")
+    return cleaning.write_funding_rounds(_dump(spark, data_dir), folder)
+
+
+def startup_unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each date column of the dump, the number of values that are not real dates."""
+    return unreadable_values(_dump(spark, data_dir), cleaning.DATED_DUMP)
+
+
+def funding_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and median size of funding rounds in each year with more than 50."""
+    return reports.funding_by_year(cleaning.funding_rounds(_dump(spark, data_dir)))
+
+
+def funding_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme total funding of companies that raised money, invested or were bought."""
+    return reports.funding_profile(materialize(_active(spark, data_dir).select("funding_total")))
+
+
+def token_price_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlier fences for the funding of companies that were sold for a price of 0 or 1."""
+    acquisitions = read_table(spark, data_dir, ACQUISITIONS)
+    return reports.token_price_deals(_active(spark, data_dir), acquisitions)
+
+
+def category_funding_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business categories ranked by typical total funding and by its spread."""
+    funding = _active(spark, data_dir).select("category_code", "funding_total")
+    return reports.category_spread(materialize(funding))
+
+
+def funding_rounds_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many funding rounds companies go through, overall and by status."""
+    return reports.funding_rounds_by_status(_active(spark, data_dir))
+
+
+def acquisition_ultimate_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final owner of every company that was sold, however long the chain of sales."""
+    return reports.ultimate_owners(read_table(spark, data_dir, ACQUISITIONS))
+
+
+def startup_acquisition_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each operating company's chance to end in a sale rather than close; saves the weights."""
+    needed = ["company_id", "category_code", "status", *reports.SALE_FEATURES]
+    companies = materialize(cleaning.companies(_dump(spark, data_dir)).select(*needed))
+    model, scores = reports.sale_outlook(companies)
+    ReportFolder.scratch(spark, "startup_acquisition_model").write("weights", model.to_frame(spark))
+    return scores
+
+
+def people_education_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People with all their education records, and flags for what is missing."""
+    return staff.people_with_education(*_people_and_education(spark, data_dir))
+
+
+def company_staff_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the number of staff per company."""
+    return staff.staff_count_profile(read_table(spark, data_dir, PEOPLE))
+
+
+def education_completeness_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the share of staff without education data varies with company size."""
+    return staff.completeness_by_size(*_people_and_education(spark, data_dir))
+
+
+def degree_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether joining degrees through their text key adds education data for more people."""
+    return staff.degree_coverage(*_people_and_education(spark, data_dir))
+
+
+def username_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the network username can join companies to people."""
+    return staff.username_overlap(_dump(spark, data_dir), read_table(spark, data_dir, PEOPLE))
+
+
+def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, COMPANY_ROUNDS)
+
+
+def _active(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.active_companies(cleaning.companies(_dump(spark, data_dir)))
+
+
+def _people_and_education(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, PEOPLE), read_table(spark, data_dir, EDUCATION)

@@ -1,0 +1,134 @@
+"""Reports on start-up funding and on how companies end."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from metricloom.functions.aggregates import share_within
+from metricloom.functions.columns import named
+from metricloom.functions.parsing import parse_date
+from metricloom.operators.distributions import box_stats, describe, iqr_fences
+from metricloom.operators.hierarchy import find_roots
+from metricloom.operators.quantiles import medians, percentiles
+from metricloom.operators.regression import Model, fit_logistic
+from metricloom.operators.reshape import MEASURE, exactly_one_row, stack_levels, where_present
+from metricloom.sources.scratch import materialize
+
+# A year or category needs more rows than this for its median to be worth quoting.
+MIN_ROUNDS_PER_YEAR = 50
+MIN_COMPANIES_PER_CATEGORY = 1000
+
+# Prices that record a sale without money changing hands.
+TOKEN_PRICES = (0, 1)
+
+SALE_FEATURES = ("funding_total", "funding_rounds", "milestones")
+
+
+class SaleOutlook(NamedTuple):
+    """A fitted model of sale against closure, and its scores for the operating companies."""
+
+    model: Model
+    scores: DataFrame
+
+
+def funding_by_year(funding_rounds: DataFrame, more_than: int = MIN_ROUNDS_PER_YEAR) -> DataFrame:
+    """The number of funding rounds and their median amount in each year that has enough."""
+    dated = funding_rounds.withColumn("funding_year", F.year("funded_at"))
+    years = medians(dated, "raised_amount", ["funding_year"], "median_amount")
+    return years.where(F.col("n_values") > more_than).withColumnRenamed("n_values", "n_rounds")
+
+
+def funding_profile(companies: DataFrame) -> DataFrame:
+    """Typical and extreme total funding: summary statistics, whiskers and outliers in one row."""
+    levels = percentiles(25, 50, 75, 95, 99)
+    summary = describe(companies, ["funding_total"], levels=levels)
+    profile = (
+        box_stats(companies, ["funding_total"], summary=summary)
+        .withColumnRenamed("n_rows", "n_companies")
+        .withColumn("n_outliers", F.col("n_below") + F.col("n_above"))
+        .drop(MEASURE, "n_below", "n_above")
+    )
+    return exactly_one_row(profile, zeros=["n_companies", "n_values", "n_outliers"])
+
+
+def token_price_deals(companies: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Outlier fences for the funding of companies that raised money and were sold for 0 or 1.
+
+    A company sold twice counts twice. Its sales enter as a weight, so an id that repeats in both
+    tables never multiplies rows.
+    """
+    sales = (
+        acquisitions.where(F.col("price_amount").isin(*TOKEN_PRICES))
+        .groupBy(F.col("acquired_company_id").alias("company_id"))
+        .agg(F.count("*").alias("n_sales"))
+    )
+    funded = companies.where("funding_total > 0").select("company_id", "funding_total")
+    deals = materialize(funded.join(materialize(sales), "company_id").drop("company_id"))
+    fences = iqr_fences(deals, ["funding_total"], levels=percentiles(95), weight="n_sales")
+    report = fences.drop(MEASURE).withColumnRenamed("n_values", "n_deals")
+    return exactly_one_row(report, zeros=["n_deals"])
+
+
+def category_spread(companies: DataFrame, more_than: int = MIN_COMPANIES_PER_CATEGORY) -> DataFrame:
+    """Rank categories by median total funding and by its spread, large and small ones apart."""
+    funded = where_present(companies, ["funding_total"])
+    categories = describe(funded, ["funding_total"], ["category_code"], {"median": 0.5}).select(
+        "category_code",
+        *named(n_companies="n_values", median_funding="median", std_funding="std"),
+        (F.col("n_values") > more_than).alias("is_large"),
+    )
+    peers = Window.partitionBy("is_large")
+    ranks = {
+        f"{figure}_rank": F.row_number().over(
+            peers.orderBy(F.desc_nulls_last(f"{figure}_funding"), "category_code")
+        )
+        for figure in ("median", "std")
+    }
+    return categories.withColumns(ranks)
+
+
+def funding_rounds_by_status(companies: DataFrame) -> DataFrame:
+    """The distribution of funding rounds per company, and the mean per status of those with any."""
+    items = {
+        "distribution": F.col("funding_rounds"),
+        "mean_by_status": F.when(F.col("funding_rounds") != 0, F.col("status")),
+    }
+    counted = where_present(companies, ["funding_rounds"]).withColumns(items)
+    listed = stack_levels(counted, list(items), ["funding_rounds"], "report", "item")
+    figures = named(n_companies=F.count("*"), figure=F.avg("funding_rounds"))
+    groups = where_present(listed, ["item"]).groupBy("report", "item").agg(*figures)
+    share = F.when(F.col("report") == "distribution", share_within("n_companies", "report"))
+    return groups.withColumn("figure", share.otherwise(F.col("figure")))
+
+
+def ultimate_owners(acquisitions: DataFrame) -> DataFrame:
+    """Who finally owns each sold company, following every company's latest sale.
+
+    A deal without a readable date counts as the earliest; deals of one day go by id.
+    """
+    deals = acquisitions.where("acquiring_company_id <> acquired_company_id")
+    latest_buyer = F.max_by("acquiring_company_id", F.struct(parse_date("acquired_at"), "id"))
+    links = deals.groupBy(F.col("acquired_company_id").alias("company_id")).agg(
+        latest_buyer.alias("direct_owner_id")
+    )
+    owners = find_roots(links, "company_id", "direct_owner_id")
+    return owners.withColumnRenamed("root", "ultimate_owner_id")
+
+
+def sale_outlook(companies: DataFrame) -> SaleOutlook:
+    """Learn from acquired and closed companies how likely each operating one is to end in a sale.
+
+    Amounts and counts enter as logarithms, since they span orders of magnitude; a missing or
+    negative one counts as 0.
+    """
+    logs = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in SALE_FEATURES}
+    described = companies.withColumns(logs)
+    status = F.col("status")
+    ended = described.where(status.isin("acquired", "closed"))
+    labelled = ended.withColumn("sold", (status == "acquired").cast("int"))
+    model = fit_logistic(labelled, "sold", ["category_code"], list(logs))
+    scores = described.where(status == "operating").select(
+        "company_id", "category_code", model.prediction().alias("sale_probability")
+    )
+    return SaleOutlook(model, scores)

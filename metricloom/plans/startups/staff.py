@@ -1,0 +1,102 @@
+"""How complete the data on people is, and which keys can join it to other tables."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.bands import size_band
+from metricloom.functions.columns import ColumnOrName, named
+from metricloom.functions.flags import all_missing_flag, any_present
+from metricloom.functions.parsing import prefixed_id
+from metricloom.operators.dedup import keep_first
+from metricloom.operators.distributions import describe
+from metricloom.operators.joins import left_join_many
+from metricloom.operators.profiling import coverage
+from metricloom.operators.quantiles import percentiles
+from metricloom.operators.reshape import MEASURE, exactly_one_row, union_labelled, where_present
+from metricloom.operators.sets import intersection_sizes
+from metricloom.sources.scratch import materialize
+
+SCHOOL_COLUMNS = ("instituition", "graduated_at")
+DEGREE_COLUMNS = ("degree_type", "subject")
+
+# Company sizes by number of staff, ends included. Larger companies are not start-ups.
+SIZE_BANDS = {"micro": (1, 15), "small": (16, 100), "medium": (101, 250)}
+
+
+def people_with_education(people: DataFrame, education: DataFrame) -> DataFrame:
+    """Each person with every one of their education records, and flags for what is missing."""
+    joined = left_join_many(
+        people.select("id", "first_name", "last_name", "company_id"),
+        education.select("id", "person_id", *SCHOOL_COLUMNS),
+        left_on="id",
+        right_on="person_id",
+        suffixes=("_peop", "_edu"),
+    )
+    return joined.withColumns(
+        {
+            "inst_isna": F.col("instituition").isNull(),
+            "grad_isna": F.col("graduated_at").isNull(),
+            "not_education": all_missing_flag(SCHOOL_COLUMNS),
+        }
+    )
+
+
+def staff_count_profile(people: DataFrame) -> DataFrame:
+    """The distribution of staff per company, from which the size bands are chosen."""
+    counts = where_present(people, ["company_id"]).groupBy("company_id").count()
+    levels = percentiles(25, 50, 75, 95, 99)
+    summary = describe(materialize(counts.select("count")), ["count"], levels=levels)
+    profile = summary.drop(MEASURE, "n_values").withColumnRenamed("n_rows", "n_companies")
+    return exactly_one_row(profile, zeros=["n_companies"])
+
+
+def completeness_by_size(people: DataFrame, education: DataFrame) -> DataFrame:
+    """Per company size, the mean share of staff whose first education record is absent or empty.
+
+    Each company weighs the same in its band, whatever its number of staff.
+    """
+    schooled = _informative(education, "person_id", SCHOOL_COLUMNS, "school")
+    staff = where_present(people, ["company_id"]).join(schooled, "id", "left")
+    per_company = named(n_staff=F.count("*"), missing=F.avg(all_missing_flag(["school"])))
+    banded = (
+        staff.groupBy("company_id")
+        .agg(*per_company)
+        .withColumn("size_band", size_band("n_staff", SIZE_BANDS))
+    )
+    per_band = named(
+        n_companies=F.count("*"), n_staff=F.sum("n_staff"), mean_missing_share=F.avg("missing")
+    )
+    return where_present(banded, ["size_band"]).groupBy("size_band").agg(*per_band)
+
+
+def degree_coverage(people: DataFrame, education: DataFrame) -> DataFrame:
+    """The share of people with school data, and with school or degree data.
+
+    The gap between the two is what joining the degrees through their 'p:<id>' key would gain.
+    """
+    schooled = _informative(education, "person_id", SCHOOL_COLUMNS, "school")
+    graduated = _informative(education, prefixed_id("object_id", "p:"), DEGREE_COLUMNS, "degree")
+    known = people.join(schooled, "id", "left").join(graduated, "id", "left")
+    shares = coverage(known, {"education": ["school"], "any": ["school", "degree"]})
+    return shares.withColumnRenamed("n_rows", "n_people")
+
+
+def username_overlap(dump: DataFrame, people: DataFrame) -> DataFrame:
+    """How many network usernames companies and people share; few means it is no join key."""
+    owners = {"companies": dump, "people": people}
+    names = union_labelled({k: df.select("network_username") for k, df in owners.items()}, "owner")
+    return intersection_sizes(names, "network_username", "owner", list(owners)).selectExpr(
+        "companies AS n_company_names",
+        "people AS n_people_names",
+        "`companies&people` AS n_shared",
+        "try_divide(n_shared, companies) AS share_of_companies",
+        "try_divide(n_shared, people) AS share_of_people",
+    )
+
+
+def _informative(
+    education: DataFrame, person: ColumnOrName, columns: tuple[str, ...], flag: str
+) -> DataFrame:
+    """The ``id`` of each person whose first record has any of ``columns``, with ``flag`` true."""
+    records = education.select(*named(id=person, record="id"), any_present(columns).alias(flag))
+    return keep_first(where_present(records, ["id"]), ["id"], "record").where(flag).drop("record")

@@ -1,0 +1,77 @@
+"""The whole start-up study, from the raw dump to data checks and funding reports."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.plans.quality.reports import input_checks
+from metricloom.plans.startups import cleaning, reports, staff
+from metricloom.sources.reports import ReportFolder, side_by_side
+from metricloom.sources.schemas import ACQUISITIONS, COMPANY_ROUNDS, EDUCATION, PEOPLE
+from metricloom.sources.tables import load_exports
+
+
+def run_study(
+    spark: SparkSession,
+    dump_path: str,
+    acquisitions_path: str,
+    people_path: str,
+    education_path: str,
+    output_dir: str,
+) -> DataFrame:
+    """Normalise the start-up dump, write the checks and funding reports, return the conclusions.
+
+    An absent input is noted in ``load_report`` and treated as empty, so the reports that do not
+    need it still come out.
+    """
+    paths = (dump_path, acquisitions_path, people_path, education_path)
+    loaded = load_exports(spark, zip((COMPANY_ROUNDS, ACQUISITIONS, PEOPLE, EDUCATION), paths))
+    dump, acquisitions, people, education = loaded.tables.values()
+
+    folder = ReportFolder(spark, output_dir)
+    data_checks = {
+        "load_report": lambda: loaded.report,
+        "staff_count_profile": lambda: staff.staff_count_profile(people),
+        "education_completeness": lambda: staff.completeness_by_size(people, education),
+        "degree_coverage": lambda: staff.degree_coverage(people, education),
+        "username_overlap": lambda: staff.username_overlap(dump, people),
+        **input_checks(loaded.tables),
+    }
+    checks, (companies, funding), (funding_rounds, years) = side_by_side(
+        spark,
+        lambda: folder.write_all(data_checks),
+        lambda: _write_company_reports(dump, acquisitions, folder),
+        lambda: _write_yearly_funding(dump, folder),
+    )
+
+    peak = years.orderBy(F.desc("median_amount"), "funding_year").limit(1)
+    best_funded = funding["category_spread"].where("is_large AND median_rank = 1")
+    return folder.write_conclusions(
+        companies.selectExpr("count(*) AS n_companies"),
+        funding_rounds.selectExpr("count(*) AS n_rounds"),
+        peak.selectExpr("funding_year AS peak_year"),
+        checks["degree_coverage"].select("education_share"),
+        checks["username_overlap"].selectExpr("share_of_companies AS username_share"),
+        funding["funding_profile"].selectExpr("p50 AS median_funding"),
+        funding["token_price_deals"].selectExpr("n_deals AS n_token_deals", "upper_fence"),
+        best_funded.selectExpr("category_code AS top_category"),
+    )
+
+
+def _write_company_reports(
+    dump: DataFrame, acquisitions: DataFrame, folder: ReportFolder
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    companies = cleaning.write_companies(dump, folder)
+    active = cleaning.active_companies(companies)
+    return companies, folder.write_all(
+        {
+            "funding_profile": lambda: reports.funding_profile(active),
+            "token_price_deals": lambda: reports.token_price_deals(active, acquisitions),
+            "category_spread": lambda: reports.category_spread(active),
+            "funding_rounds_by_status": lambda: reports.funding_rounds_by_status(active),
+        }
+    )
+
+
+def _write_yearly_funding(dump: DataFrame, folder: ReportFolder) -> tuple[DataFrame, DataFrame]:
+    funding_rounds = cleaning.write_funding_rounds(dump, folder)
+    return funding_rounds, folder.write("funding_by_year", reports.funding_by_year(funding_rounds))

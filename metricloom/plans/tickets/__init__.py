@@ -1,0 +1 @@
+"""Demand for event tickets: cleaning two-currency orders, seasonality, partners and devices."""

@@ -1,0 +1,117 @@
+"""From raw ticket orders to the table that the demand reports read."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import named
+from metricloom.functions.dates import season
+from metricloom.operators.cleaning import trim_percentile
+from metricloom.operators.dedup import dedup_ignoring, keep_first
+from metricloom.operators.joins import convert_currency
+from metricloom.operators.profiling import row_loss
+from metricloom.sources.reports import ReportFolder
+
+BASE_CURRENCY = "rub"
+CURRENCIES = (BASE_CURRENCY, "kzt")
+TRIM_LEVEL = 0.99
+
+# Orders that agree in these columns are one booking, even if placed through different partners.
+BOOKING_KEY = (
+    "user_id",
+    "created_ts_msk",
+    "event_id",
+    "device_type_canonical",
+    "revenue",
+    "tickets_count",
+)
+
+
+@dataclass(frozen=True)
+class ScreenedOrders:
+    """The orders after each step that removes rows, and the percentile bounds applied."""
+
+    raw: DataFrame
+    usual_revenue: DataFrame
+    usual_tickets: DataFrame
+    bookings: DataFrame
+    bounds: DataFrame
+
+    def row_loss(self) -> DataFrame:
+        """What each step removes, with exact copies counted apart from other double bookings."""
+        return row_loss(
+            {
+                "raw": self.raw,
+                "revenue": self.usual_revenue,
+                "tickets": self.usual_tickets,
+                "copies": dedup_ignoring(self.usual_tickets, "order_id"),
+                "rebookings": self.bookings,
+            }
+        )
+
+
+def screen_orders(orders: DataFrame, level: float = TRIM_LEVEL) -> ScreenedOrders:
+    """Remove refunds, outliers, stray currencies and double bookings.
+
+    Revenue is trimmed within each currency, since their amounts are not comparable. The ticket
+    bound is then taken from the orders that remain.
+    """
+    known = orders.where(F.col("currency_code").isin(*CURRENCIES))
+    revenue = trim_percentile(known, "revenue", level, floor=0, by=["currency_code"])
+    tickets = trim_percentile(revenue.rows, "tickets_count", level)
+    return ScreenedOrders(
+        raw=orders,
+        usual_revenue=revenue.rows,
+        usual_tickets=tickets.rows,
+        bookings=first_bookings(tickets.rows),
+        bounds=revenue.bounds.unionByName(tickets.bounds, allowMissingColumns=True),
+    )
+
+
+def first_bookings(orders: DataFrame) -> DataFrame:
+    """Each booking once, under its earliest order id."""
+    return keep_first(orders, BOOKING_KEY, "order_id")
+
+
+def with_events(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the event's columns, null where the catalogue does not list it."""
+    details = [name for name in events.columns if name != "event_id"]
+    return orders.join(events, "event_id", "left").select(*orders.columns, *details)
+
+
+def with_rouble_revenue(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """Add revenue in roubles at the rate of the order's day, in total and per ticket."""
+    quotes = rates.where(F.col("cdx").isin(*CURRENCIES)).select(
+        *named(date="data", currency="cdx", price="curs", units="nominal")
+    )
+    converted = convert_currency(
+        orders, quotes, "revenue", "currency_code", "created_dt_msk", BASE_CURRENCY, "revenue_rub"
+    )
+    per_ticket = F.try_divide("revenue_rub", "tickets_count")
+    return converted.withColumn("one_ticket_revenue_rub", per_ticket)
+
+
+def with_calendar(orders: DataFrame) -> DataFrame:
+    """Add the month number and the season of the order's date."""
+    return orders.withColumns(
+        {"month": F.month("created_dt_msk"), "season": season("created_dt_msk")}
+    )
+
+
+def enrich(bookings: DataFrame, events: DataFrame, rates: DataFrame) -> DataFrame:
+    """Screened orders with everything that the reports need."""
+    return with_calendar(with_rouble_revenue(with_events(bookings, events), rates))
+
+
+def write_clean_orders(
+    screened: ScreenedOrders, events: DataFrame, rates: DataFrame, folder: ReportFolder
+) -> DataFrame:
+    """Write the cleaned orders and the bounds that trimmed them; return the orders."""
+    written = folder.write_all(
+        {
+            "clean_orders": lambda: enrich(screened.bookings, events, rates),
+            "trim_bounds": lambda: screened.bounds,
+        }
+    )
+    return written["clean_orders"]

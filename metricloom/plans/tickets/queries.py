@@ -1,0 +1,167 @@
+"""The ticket reports over a folder with ``ticket_orders``, ``ticket_events`` and their rates."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.operators import sketches
+from metricloom.operators.distributions import box_stats, describe
+from metricloom.operators.joins import clip_to_span
+from metricloom.operators.quantiles import percentiles
+from metricloom.operators.significance import mann_whitney
+from metricloom.plans.tickets import cleaning, reports
+from metricloom.plans.tickets.study import run_study
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import EXCHANGE_RATES, TICKET_EVENTS, TICKET_ORDERS
+from metricloom.sources.scratch import materialize, scratch_path
+from metricloom.sources.tables import read_table, table_path
+
+PERCENTILE_NUMBERS = (25, 50, 75, 95, 99)
+
+# Amounts are whole kopecks, so a value this close to a fence is on it but for rounding.
+FENCE_SLACK = 1e-6
+
+
+def ticket_demand_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole ticket study and return its conclusions."""
+    inputs = (table_path(data_dir, t) for t in (TICKET_ORDERS, TICKET_EVENTS, EXCHANGE_RATES))
+    return run_study(spark, *inputs, scratch_path(spark, "ticket_demand_study"))
+
+
+def ticket_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders without outliers and double bookings, with event data and revenue in roubles."""
+    return cleaning.write_clean_orders(
+        _screened(spark, data_dir),
+        _events(spark, data_dir),
+        _rates(spark, data_dir),
+        ReportFolder.scratch(spark, "ticket_orders_clean"),
+    )
+
+
+def ticket_trim_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue bound of each currency and the ticket bound at which cleaning drops orders."""
+    return _screened(spark, data_dir).bounds
+
+
+def ticket_cleaning_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that each cleaning stage removes."""
+    return _screened(spark, data_dir).row_loss()
+
+
+def ticket_seasonal_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per month, and each season's mix of event types, devices and age limits."""
+    orders = cleaning.with_events(_bookings(spark, data_dir), _events(spark, data_dir))
+    return reports.seasonal_demand(orders)
+
+
+def ticket_price_season_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change in mean revenue per ticket from summer to autumn, for each event type."""
+    return reports.price_change(_clean(spark, data_dir))
+
+
+def ticket_autumn_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Autumn orders, users and revenue per ticket, by day and by weekday or weekend."""
+    autumn = reports.in_season(_bookings(spark, data_dir))
+    return reports.activity(cleaning.with_rouble_revenue(autumn, _rates(spark, data_dir)))
+
+
+def ticket_contribution_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Autumn events, orders and revenue of every region and partner, with their shares."""
+    return reports.contribution_shares(reports.in_season(_clean(spark, data_dir)))
+
+
+def ticket_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five leading regions and partners of autumn under each metric."""
+    return reports.leaderboards(ticket_contribution_shares(spark, data_dir))
+
+
+def ticket_device_hypotheses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether autumn's mobile buyers order more often, and wait longer, than desktop buyers."""
+    autumn = reports.in_season(_bookings(spark, data_dir))
+    visits = materialize(autumn.select("order_id", "user_id", reports.DEVICE))
+    return reports.device_hypotheses(visits, _orders(spark, data_dir))
+
+
+def days_since_previous_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every order, the days since the same buyer's previous one."""
+    return reports.days_since_previous(_orders(spark, data_dir))
+
+
+def order_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary statistics of revenue, total and ticket count in each currency."""
+    measures, levels = ["revenue", "total", "tickets_count"], percentiles(*PERCENTILE_NUMBERS)
+    return describe(_orders(spark, data_dir), measures, ["currency_code"], levels).drop("n_rows")
+
+
+def order_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of revenue and ticket count in each currency."""
+    measures = ["revenue", "tickets_count"]
+    return box_stats(_orders(spark, data_dir), measures, ["currency_code"], slack=FENCE_SLACK)
+
+
+def rates_within_order_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exchange rates from the first to the last day with orders, each also per unit."""
+    rates = _rates(spark, data_dir).withColumn("unit_rate", F.try_divide("curs", "nominal"))
+    return clip_to_span(rates, "data", _orders(spark, data_dir), "created_dt_msk")
+
+
+def buyer_device_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per buyer with their orders from mobile and from desktop."""
+    return reports.buyer_device_pivot(_orders(spark, data_dir))
+
+
+def buyer_three_way_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the buyers of concerts, theatre and sport are the same people."""
+    return reports.audience_overlap(_orders(spark, data_dir), _events(spark, data_dir))
+
+
+def partner_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank tests of rouble revenue between mobile and desktop orders, for every partner."""
+    orders = _orders(spark, data_dir).where(F.col("currency_code") == cleaning.BASE_CURRENCY)
+    tests = mann_whitney(orders, reports.DEVICE, ["revenue"], reports.DEVICES, ["service_name"])
+    outcome = ["u", "p_greater", "p_less", "p_two_sided", "reject"]
+    return tests.selectExpr("service_name", "n_a AS n_mobile", "n_b AS n_desktop", *outcome)
+
+
+def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly, monthly and total buyers, estimated from one stored sketch per day."""
+    daily = sketches.daily_user_sketches(_orders(spark, data_dir), "created_dt_msk", "user_id")
+    stored = ReportFolder.scratch(spark, "approx_active_users").write("daily_sketches", daily)
+    return sketches.active_users(stored).withColumnRenamed("n_rows", "n_orders")
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue percentiles per currency and partner from one scan, with a bounded rank error."""
+    by = ["currency_code", "service_name"]
+    return sketches.approx_percentiles(_orders(spark, data_dir), "revenue", PERCENTILE_NUMBERS, by)
+
+
+def approx_partner_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimate of the buyers that each two ticket partners have in common."""
+    overlaps = sketches.approx_overlaps(_orders(spark, data_dir), "service_name", "user_id")
+    return overlaps.toDF("partner_a", "partner_b", "buyers_a", "buyers_b", "shared_buyers")
+
+
+def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, TICKET_ORDERS)
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, TICKET_EVENTS)
+
+
+def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, EXCHANGE_RATES)
+
+
+def _screened(spark: SparkSession, data_dir: str) -> cleaning.ScreenedOrders:
+    return cleaning.screen_orders(_orders(spark, data_dir))
+
+
+def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned orders before any join, for reports that need only one of the two."""
+    return cleaning.with_calendar(_screened(spark, data_dir).bookings)
+
+
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    bookings = _screened(spark, data_dir).bookings
+    return cleaning.enrich(bookings, _events(spark, data_dir), _rates(spark, data_dir))

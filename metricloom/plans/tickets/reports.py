@@ -1,0 +1,149 @@
+"""Demand reports on cleaned ticket orders, and the views of buyers that need every raw order."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.aggregates import share_within, total
+from metricloom.functions.columns import named
+from metricloom.functions.dates import day_type
+from metricloom.operators import ranking
+from metricloom.operators.distributions import describe
+from metricloom.operators.metrics import kpi_table, period_change
+from metricloom.operators.ordered import with_sequence
+from metricloom.operators.reshape import (
+    complete_rows,
+    pivot_wide,
+    stack_levels,
+    union_labelled,
+    where_present,
+)
+from metricloom.operators.sets import key_overlap
+from metricloom.operators.significance import mann_whitney
+from metricloom.sources.scratch import materialize
+
+DEVICE = "device_type_canonical"
+DEVICES = ("mobile", "desktop")
+DEMAND_DIMENSIONS = ("month", "event_type_main", DEVICE, "age_limit")
+CONTRIBUTION_METRICS = ("n_events", "n_orders", "revenue_rub")
+LEADERBOARD_SIZE = 5
+
+# The audiences whose overlap is studied, by the event type as the catalogue spells it.
+AUDIENCES = {"концерты": "concert", "театр": "theatre", "спорт": "sport"}
+
+
+def in_season(orders: DataFrame, season: str = "autumn") -> DataFrame:
+    """The cleaned orders of one season; autumn is the busiest."""
+    return orders.where(F.col("season") == season)
+
+
+def seasonal_demand(orders: DataFrame) -> DataFrame:
+    """Orders per month, and each season's mix of event types, devices and age limits.
+
+    Orders with an unknown level are not listed but count in their season's total.
+    """
+    levels = stack_levels(orders, DEMAND_DIMENSIONS, ["season"], "dimension", "level")
+    counts = levels.groupBy("season", "dimension", "level").agg(F.count("*").alias("n_orders"))
+    shares = counts.withColumn("share", share_within("n_orders", "season", "dimension"))
+    return where_present(shares, ["level"])
+
+
+def price_change(orders: DataFrame, base: str = "summer", other: str = "autumn") -> DataFrame:
+    """How the mean revenue per ticket changes between two seasons, for each event type."""
+    return period_change(
+        orders, ["event_type_main"], "season", "one_ticket_revenue_rub", base, other
+    )
+
+
+def activity(orders: DataFrame) -> DataFrame:
+    """Orders, users and revenue per ticket for each day, and for weekdays against weekends."""
+    grains = {"day": F.col("created_dt_msk"), "day_type": day_type("created_dt_msk")}
+    carried = ["user_id", "one_ticket_revenue_rub"]
+    periods = stack_levels(orders.withColumns(grains), list(grains), carried, "grain", "period")
+    ticket_revenue = F.avg("one_ticket_revenue_rub")
+    return kpi_table(periods, ["grain", "period"], "user_id", mean_ticket_revenue=ticket_revenue)
+
+
+def contribution_shares(orders: DataFrame) -> DataFrame:
+    """Events, orders and rouble revenue of every region and partner, with their shares.
+
+    A share divides by the sum over the listed members, so an event that two partners sell counts
+    for each of them.
+    """
+    renamed = orders.withColumnsRenamed({"region_name": "region", "service_name": "partner"})
+    members = stack_levels(
+        renamed, ["region", "partner"], ["event_id", "revenue_rub"], "dimension", "member"
+    )
+    figures = named(
+        n_events=F.count_distinct("event_id"),
+        n_orders=F.count("*"),
+        revenue_rub=total("revenue_rub"),
+    )
+    shares = named(
+        event_share=share_within("n_events", "dimension"),
+        order_share=share_within("n_orders", "dimension"),
+        revenue_share=share_within("revenue_rub", "dimension"),
+    )
+    totals = where_present(members, ["member"]).groupBy("dimension", "member").agg(*figures)
+    return totals.select("*", *shares)
+
+
+def leaderboards(contributions: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The leading regions and partners of :func:`contribution_shares` under each metric."""
+    return ranking.leaderboards(contributions, "member", CONTRIBUTION_METRICS, k, by=["dimension"])
+
+
+def days_since_previous(raw_orders: DataFrame) -> DataFrame:
+    """Every order with the same buyer's previous one and the calendar days between them."""
+    timeline = raw_orders.select("order_id", "user_id", "created_ts_msk", "created_dt_msk")
+    walked = with_sequence(timeline, ["user_id"], ["created_ts_msk", "order_id"])
+    return walked.select(
+        "order_id",
+        "user_id",
+        F.col("previous_row.order_id").alias("previous_order_id"),
+        F.datediff("created_dt_msk", "previous_row.created_dt_msk").alias("days_since_prev"),
+    )
+
+
+def device_hypotheses(orders: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Test whether mobile buyers order more often, and wait longer between orders, than desktop.
+
+    Waits are measured on the raw orders, since a trimmed order still was a visit. A user of both
+    devices is in both samples, which the rank test takes for independent.
+    """
+    on_device = orders.where(F.col(DEVICE).isin(*DEVICES))
+    waits = where_present(days_since_previous(raw_orders), ["days_since_prev"])
+    observations = {
+        "orders_per_user": on_device.groupBy(DEVICE, "user_id").count().select(DEVICE, "count"),
+        "days_since_prev": on_device.join(waits, "order_id").select(DEVICE, "days_since_prev"),
+    }
+    aligned = {name: rows.toDF("device", "value") for name, rows in observations.items()}
+    samples = materialize(union_labelled(aligned, "hypothesis"))
+
+    summaries = describe(samples, ["value"], ["hypothesis", "device"], {"median": 0.5})
+    per_device = {
+        f"{figure}_{device}": F.max(F.when(F.col("device") == device, F.col(source)))
+        for figure, source in {"n": "n_values", "mean": "mean", "median": "median"}.items()
+        for device in DEVICES
+    }
+    tests = mann_whitney(samples, "device", ["value"], DEVICES, ["hypothesis"], "greater")
+    outcomes = tests.selectExpr("hypothesis", "u", "z_greater AS z", "p_value", "reject")
+    found = summaries.groupBy("hypothesis").agg(*named(**per_device)).join(outcomes, "hypothesis")
+    return complete_rows(found, "hypothesis", list(observations), ["n_mobile", "n_desktop", "u"])
+
+
+def buyer_device_pivot(raw_orders: DataFrame) -> DataFrame:
+    """Each buyer's orders from mobile and from desktop; null for a device they never used."""
+    on_device = raw_orders.where(F.col(DEVICE).isin(*DEVICES))
+    return pivot_wide(on_device, ["user_id"], DEVICE, DEVICES, F.count("order_id"))
+
+
+def audience_overlap(raw_orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Buyers of concerts, theatre and sport and of every combination, against concert buyers."""
+    audiences = (
+        events.select("event_id", F.col("event_type_main").alias("audience"))
+        .where(F.col("audience").isin(*AUDIENCES))
+        .replace(AUDIENCES, subset="audience")
+    )
+    buyers = raw_orders.join(audiences, "event_id")
+    overlap = key_overlap(buyers, "user_id", "audience", list(AUDIENCES.values()))
+    return overlap.withColumnRenamed("n_keys", "n_buyers")

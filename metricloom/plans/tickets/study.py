@@ -1,0 +1,63 @@
+"""The whole ticket study, from raw orders to demand reports and device tests."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.operators.ranking import most_frequent
+from metricloom.plans.quality.reports import input_checks
+from metricloom.plans.tickets import reports
+from metricloom.plans.tickets.cleaning import screen_orders, write_clean_orders
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import EXCHANGE_RATES, TICKET_EVENTS, TICKET_ORDERS
+from metricloom.sources.tables import read_export
+
+
+def run_study(
+    spark: SparkSession, orders_path: str, events_path: str, rates_path: str, output_dir: str
+) -> DataFrame:
+    """Clean ticket orders, write the demand reports and device tests, return the conclusions."""
+    orders = read_export(spark, orders_path, TICKET_ORDERS)
+    events = read_export(spark, events_path, TICKET_EVENTS)
+    rates = read_export(spark, rates_path, EXCHANGE_RATES)
+
+    folder = ReportFolder(spark, output_dir)
+    screened = screen_orders(orders)
+    clean = write_clean_orders(screened, events, rates, folder)
+    autumn = reports.in_season(clean)
+    written = folder.write_all(
+        {
+            "device_hypotheses": lambda: reports.device_hypotheses(autumn, orders),
+            "row_loss": screened.row_loss,
+            "seasonal_demand": lambda: reports.seasonal_demand(clean),
+            "price_change": lambda: reports.price_change(clean),
+            "autumn_activity": lambda: reports.activity(autumn),
+            "contribution_shares": lambda: reports.contribution_shares(autumn),
+            **input_checks({"orders": orders, "events": events, "rates": rates}),
+        }
+    )
+    boards = folder.write("leaderboards", reports.leaderboards(written["contribution_shares"]))
+
+    def leader(dimension: str, metric: str) -> DataFrame:
+        winner = boards.where(f"dimension = '{dimension}' AND metric = '{metric}' AND position = 1")
+        return winner.selectExpr(f"member AS top_{dimension}")
+
+    def p_value(hypothesis: str) -> DataFrame:
+        test = written["device_hypotheses"].where(f"hypothesis = '{hypothesis}'")
+        return test.selectExpr(f"p_value AS p_{hypothesis}")
+
+    return folder.write_conclusions(
+        written["row_loss"].where("stage = 'raw'").selectExpr("n_rows AS n_raw"),
+        clean.selectExpr(
+            "count(*) AS n_clean",
+            "coalesce(sum(revenue_rub), 0) AS revenue_rub",
+            "count_if(revenue_rub IS NULL) AS n_unconverted",
+        ),
+        most_frequent(clean, "month", 1).selectExpr("month AS peak_month"),
+        clean.selectExpr(
+            "count_if(season = 'summer') AS summer_orders",
+            "count_if(season = 'autumn') AS autumn_orders",
+        ),
+        leader("region", "n_orders"),
+        leader("partner", "revenue_rub"),
+        p_value("orders_per_user"),
+        p_value("days_since_prev"),
+    )

@@ -1,0 +1 @@
+"""The restaurant market of a city: structure, benchmarks, chains and what goes with rating."""

@@ -1,0 +1,60 @@
+"""From a directory of places to eat and their price texts to one row per venue."""
+
+from pyspark.sql import Column, DataFrame
+
+from metricloom.functions.flags import equals_flag
+from metricloom.functions.parsing import labelled_amount, without_sentinels
+from metricloom.operators.dedup import dedup_normalized, require_unique
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import VENUES
+
+# Entries that agree in these columns, ignoring case, list the same place.
+PLACE_KEY = ("name", "address")
+UNKNOWN_SEATS = -1
+
+# The directory's wording for 'daily, around the clock', 'average bill' and 'price of a cappuccino'.
+ALWAYS_OPEN = "ежедневно, круглосуточно"
+BILL_LABELS = ("Средний счёт",)
+COFFEE_LABELS = ("Цена чашки капучино", "Цена одной чашки капучино")
+
+
+def distinct_venues(venues: DataFrame) -> DataFrame:
+    """Each place once, under its smallest id, with unknown seats marked and an always-open flag."""
+    kept = dedup_normalized(venues, PLACE_KEY, "id").fillna({"seats": UNKNOWN_SEATS})
+    return kept.withColumn("is_24_7", equals_flag("hours", ALWAYS_OPEN))
+
+
+def clean_venues(venues: DataFrame, prices: DataFrame) -> DataFrame:
+    """:func:`distinct_venues` with the price level and price text, empty where unknown."""
+    texts = ["price", "avg_bill"]
+    priced = distinct_venues(venues).join(prices, "id", "left").fillna("", texts)
+    return priced.select(*VENUES.columns, *texts, "is_24_7")
+
+
+def write_clean_venues(venues: DataFrame, prices: DataFrame, folder: ReportFolder) -> DataFrame:
+    """Write the cleaned venues and confirm that no place remains twice."""
+    return require_unique(folder.write("clean_venues", clean_venues(venues, prices)), PLACE_KEY)
+
+
+def known_seats() -> Column:
+    """The seats of a cleaned venue, null where unknown."""
+    return without_sentinels("seats", [UNKNOWN_SEATS])
+
+
+def typical_bill() -> Column:
+    """The middle of the average bill in the price text, if that is what the text gives."""
+    return labelled_amount("avg_bill", BILL_LABELS)
+
+
+def typical_coffee_price() -> Column:
+    """The middle of the cappuccino price in the price text, if that is what the text gives."""
+    return labelled_amount("avg_bill", COFFEE_LABELS)
+
+
+def extract_prices(prices: DataFrame) -> DataFrame:
+    """Each venue's price text as a typical bill or a typical price for a cup of coffee."""
+    return prices.select(
+        "id",
+        typical_bill().alias("middle_avg_bill"),
+        typical_coffee_price().alias("middle_coffee_cup"),
+    )

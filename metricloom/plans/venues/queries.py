@@ -1,0 +1,106 @@
+"""The restaurant market reports over a data folder that holds ``venues`` and ``venue_prices``."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.operators.association import phik_matrix
+from metricloom.operators.dedup import surplus_rows
+from metricloom.plans.venues import cleaning, ratings, reports
+from metricloom.plans.venues.study import run_study
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import VENUE_PRICES, VENUES
+from metricloom.sources.scratch import materialize, scratch_path
+from metricloom.sources.tables import read_table, table_path
+
+
+def venue_market_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole restaurant market study and return its conclusions."""
+    inputs = (table_path(data_dir, table) for table in (VENUES, VENUE_PRICES))
+    return run_study(spark, *inputs, scratch_path(spark, "venue_market_study"))
+
+
+def venues_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each venue once, with its prices, marked gaps and a flag for never closing."""
+    folder = ReportFolder.scratch(spark, "venues_clean")
+    return cleaning.write_clean_venues(_venues(spark, data_dir), _prices(spark, data_dir), folder)
+
+
+def venue_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surplus entries of venues listed more than once, each with the entry that is kept."""
+    entries = _venues(spark, data_dir).select("id", *cleaning.PLACE_KEY)
+    return surplus_rows(entries, [F.lower(key) for key in cleaning.PLACE_KEY], "id")
+
+
+def venue_price_text_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price texts as a typical bill or a typical price for a cup of coffee."""
+    return cleaning.extract_prices(_prices(spark, data_dir))
+
+
+def venue_market_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market by category, district and chain flag, with chain and always-open shares."""
+    return reports.market_structure(_distinct(spark, data_dir))
+
+
+def venue_chain_share_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares of independent and chain venues in each category."""
+    return reports.chain_share_pivot(_distinct(spark, data_dir))
+
+
+def venue_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics and box plots of seats, rating, bill and coffee price."""
+    return reports.measure_summary(materialize(reports.measures(_clean(spark, data_dir))))
+
+
+def venue_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical seats and rating for each category, and the mean bill in each district."""
+    return reports.benchmarks(materialize(reports.measures(_clean(spark, data_dir))))
+
+
+def venue_seats_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of seating capacity in 70 bins."""
+    return reports.seats_histogram(materialize(_distinct(spark, data_dir).select("seats")))
+
+
+def venue_top_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 most widespread venue names, with their mean rating and their categories."""
+    return reports.top_chains(_distinct(spark, data_dir))
+
+
+def venue_phik_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phi-k association between every two venue features."""
+    return phik_matrix(ratings.feature_levels(_clean(spark, data_dir)))
+
+
+def venue_rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by their association with rating, with the mean rating at each level."""
+    return ratings.rating_drivers(ratings.feature_levels(_clean(spark, data_dir)))
+
+
+def rating_variance_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In every district, whether ratings vary equally across categories."""
+    return ratings.rating_variance_tests(_venues(spark, data_dir))
+
+
+def venue_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each venue's rating beside the one its features suggest; saves the model's weights."""
+    venues = materialize(_clean(spark, data_dir).select("id", "rating", *ratings.MODEL_FEATURES))
+    model = ratings.fit_rating_model(venues)
+    ReportFolder.scratch(spark, "venue_rating_model").write("weights", model.to_frame(spark))
+    return ratings.expected_ratings(venues, model)
+
+
+def _venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, VENUES)
+
+
+def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, VENUE_PRICES)
+
+
+def _distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned venues without prices, which spares a join where no report column needs them."""
+    return cleaning.distinct_venues(_venues(spark, data_dir))
+
+
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_venues(_venues(spark, data_dir), _prices(spark, data_dir))

@@ -1,0 +1,56 @@
+"""What goes with a venue's rating: pairwise associations, its spread, and a joint model."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import named
+from metricloom.operators.association import WEIGHT, level_counts, rank_associations
+from metricloom.operators.regression import Model, fit_linear
+from metricloom.operators.reshape import stack_levels, where_present
+from metricloom.operators.significance import levene_test
+from metricloom.plans.venues.cleaning import known_seats
+
+FEATURES = ("category", "chain", "district", "is_24_7", "price", "seats")
+MODEL_FEATURES = ("category", "district", "price", "chain", "is_24_7")
+
+# 'Administrative district', and its usual abbreviation for chart labels.
+DISTRICT_SUFFIX, DISTRICT_ABBREVIATION = "административный округ", "АО"
+
+
+def feature_levels(venues: DataFrame) -> DataFrame:
+    """Cleaned venues with known seats and price, counted by their features and rating."""
+    described = venues.where(known_seats().isNotNull() & (F.col("price") != ""))
+    return level_counts(described, [*FEATURES, "rating"], interval_columns=["rating", "seats"])
+
+
+def rating_drivers(counts: DataFrame) -> DataFrame:
+    """Rank the :func:`feature_levels` by phi-k with rating, with the mean rating at each level."""
+    rated = where_present(counts, ["rating"]).select(
+        "rating", WEIGHT, *(f"levels.{name}" for name in FEATURES)
+    )
+    short_district = F.replace("district", F.lit(DISTRICT_SUFFIX), F.lit(DISTRICT_ABBREVIATION))
+    labelled = rated.withColumn("district", short_district)
+    levels = stack_levels(labelled, FEATURES, ["rating", WEIGHT], "feature", "level")
+    mean_rating = F.sum(F.col("rating") * F.col(WEIGHT)) / F.sum(WEIGHT)
+    figures = named(n_venues=F.sum(WEIGHT), mean_rating=mean_rating)
+    means = where_present(levels, ["level"]).groupBy("feature", "level").agg(*figures)
+    overall = rated.agg(mean_rating).scalar().alias("overall_mean")
+    return means.join(rank_associations(counts, "rating"), "feature").select(
+        "feature", "level", "feature_rank", "phik", "n_venues", "mean_rating", overall
+    )
+
+
+def rating_variance_tests(venues: DataFrame) -> DataFrame:
+    """Test in each district whether ratings vary equally in all categories."""
+    tests = levene_test(venues, "category", "rating", by=["district"])
+    return tests.withColumnRenamed("n_values", "n_venues")
+
+
+def fit_rating_model(venues: DataFrame) -> Model:
+    """Fit the rating that a venue's category, district, price, chain flag and hours suggest."""
+    return fit_linear(venues, "rating", categorical=MODEL_FEATURES)
+
+
+def expected_ratings(venues: DataFrame, model: Model) -> DataFrame:
+    """Each venue's rating beside the one that the model expects of such a place."""
+    return venues.select("id", "rating", model.prediction().alias("expected_rating"))

@@ -1,0 +1,127 @@
+"""Market reports on cleaned venues."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.aggregates import share_within
+from metricloom.functions.columns import named, record
+from metricloom.functions.flags import equals_flag
+from metricloom.operators.distributions import box_stats, describe, histogram
+from metricloom.operators.quantiles import medians
+from metricloom.operators.ranking import top_k
+from metricloom.operators.reshape import MEASURE, union_labelled, where_present
+from metricloom.plans.venues.cleaning import known_seats, typical_bill, typical_coffee_price
+from metricloom.sources.scratch import materialize, pin
+
+# The city centre, as the directory names it.
+CENTRAL_DISTRICT = "Центральный административный округ"
+
+# From this many seats on, an entry is a food court or a banquet hall rather than one venue.
+USUAL_SEATS_LIMIT = 300
+SEAT_BINS = 70
+TOP_CHAINS = 15
+
+
+def market_structure(venues: DataFrame, centre: str = CENTRAL_DISTRICT) -> DataFrame:
+    """Venues by category, district and chain flag, with the shares of chains and always-open ones.
+
+    In a report that names a property, ``share`` is the part of the item's venues that have it. In
+    the others it is the item's part of the report's venues.
+    """
+    kinds = venues.groupBy("category", "district", "chain", "is_24_7").count()
+    category, district, chain = F.col("category"), F.col("district"), F.col("chain")
+    mixes = {
+        "category": category,
+        "district": district,
+        "chain": chain.cast("string"),
+        "central_category": F.when(district == centre, category),
+    }
+    rates = {
+        "chain_by_category": (category, chain == 1),
+        "always_open_by_district": (district, F.col("is_24_7") == 1),
+    }
+    views = {name: (item, F.lit(True)) for name, item in mixes.items()} | rates
+    lines = [record(report=F.lit(name), item=item, has=has) for name, (item, has) in views.items()]
+    listed = where_present(kinds.select("count", F.inline(F.array(*lines))), ["item"])
+    items = listed.groupBy("report", "item").agg(
+        F.expr("sum(if(has IS NULL, 0, count)) AS n_venues"),
+        F.expr("sum(if(has, count, 0)) AS n_having"),
+    )
+    share = F.when(F.col("report").isin(*mixes), share_within("n_venues", "report")).otherwise(
+        F.try_divide("n_having", "n_venues")
+    )
+    return items.withColumn("share", share).drop("n_having")
+
+
+def chain_share_pivot(venues: DataFrame) -> DataFrame:
+    """The shares of independent and of chain venues in each category."""
+    figures = named(
+        n_venues=F.count("*"),
+        independent_share=F.avg(equals_flag("chain", 0)),
+        chain_share=F.avg(equals_flag("chain", 1)),
+    )
+    return where_present(venues, ["category"]).groupBy("category").agg(*figures)
+
+
+def measures(venues: DataFrame) -> DataFrame:
+    """Each venue's category and district with its numbers, null where unknown."""
+    numbers = named(
+        seats=known_seats(),
+        rating="rating",
+        middle_avg_bill=typical_bill(),
+        middle_coffee_cup=typical_coffee_price(),
+    )
+    return venues.select("category", "district", *numbers)
+
+
+def measure_summary(venue_measures: DataFrame) -> DataFrame:
+    """Summary statistics, whiskers and outliers of each of the :func:`measures`."""
+    numbers = venue_measures.drop("category", "district")
+    return box_stats(numbers, numbers.columns, summary=describe(numbers, numbers.columns))
+
+
+def benchmarks(venue_measures: DataFrame) -> DataFrame:
+    """Median seats and mean rating per category, and the mean bill per district."""
+
+    def mean_by(item: str, measure: str) -> DataFrame:
+        known = where_present(venue_measures, [item, measure])
+        return known.groupBy(item).agg(F.count("*"), F.avg(measure))
+
+    usual = venue_measures.where(F.col("seats") < USUAL_SEATS_LIMIT)
+    parts = {
+        "median_seats": medians(usual, "seats", ["category"]),
+        "mean_rating": mean_by("category", "rating"),
+        "mean_bill": mean_by("district", "middle_avg_bill"),
+    }
+    aligned = {name: part.toDF("item", "n_values", "figure") for name, part in parts.items()}
+    return union_labelled(aligned, "benchmark")
+
+
+def seats_histogram(venues: DataFrame, bins: int = SEAT_BINS) -> DataFrame:
+    """The distribution of known seating capacities in bins of equal width."""
+    counts = histogram(venues.select(known_seats().alias("seats")), ["seats"], bins)
+    return counts.drop(MEASURE).withColumnRenamed("n_values", "n_venues")
+
+
+def top_chains(venues: DataFrame, k: int = TOP_CHAINS) -> DataFrame:
+    """The ``k`` most widespread names, with their mean rating and a row for each category.
+
+    The directory's chain flag is often wrong, so names decide; filter on it first to rely on it.
+    """
+    per_category = named(
+        n_in_category=F.count("*"), rating_sum=F.sum("rating"), n_rated=F.count("rating")
+    )
+    outlets = materialize(
+        where_present(venues, ["name"]).groupBy("name", "category").agg(*per_category)
+    )
+    per_name = named(
+        n_venues=F.sum("n_in_category"),
+        mean_rating=F.try_divide(F.sum("rating_sum"), F.sum("n_rated")),
+    )
+    top = pin(top_k(outlets.groupBy("name").agg(*per_name), [F.desc("n_venues"), "name"], k))
+    return (
+        where_present(outlets, ["category"])
+        .join(top, "name")
+        .select("position", "name", "category", "n_in_category", "n_venues", "mean_rating")
+        .withColumn("top_mean_rating", top.agg(F.avg("mean_rating")).scalar())
+    )

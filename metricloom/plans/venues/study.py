@@ -1,0 +1,79 @@
+"""The whole restaurant market study, from the directory to market reports."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.operators.association import phik_matrix
+from metricloom.operators.dedup import duplicate_counts
+from metricloom.operators.profiling import profile_columns
+from metricloom.operators.ranking import most_frequent
+from metricloom.operators.reshape import union_labelled
+from metricloom.plans.venues import ratings, reports
+from metricloom.plans.venues.cleaning import PLACE_KEY, write_clean_venues
+from metricloom.sources.reports import ReportFolder, side_by_side
+from metricloom.sources.schemas import VENUE_PRICES, VENUES
+from metricloom.sources.tables import read_export
+
+
+def run_study(
+    spark: SparkSession, venues_path: str, prices_path: str, output_dir: str
+) -> DataFrame:
+    """Clean the venue directory, write the market and rating reports, return the conclusions."""
+    venues = read_export(spark, venues_path, VENUES)
+    prices = read_export(spark, prices_path, VENUE_PRICES)
+
+    folder = ReportFolder(spark, output_dir)
+    input_checks = {
+        "missing_values": lambda: profile_columns({"venues": venues, "prices": prices}),
+        "duplicates": lambda: _duplicates(venues),
+    }
+    clean, _ = side_by_side(
+        spark,
+        lambda: write_clean_venues(venues, prices, folder),
+        lambda: folder.write_all(input_checks),
+    )
+    measures = reports.measures(clean)
+    market_reports = {
+        "measure_summary": lambda: reports.measure_summary(measures),
+        "benchmarks": lambda: reports.benchmarks(measures),
+        "top_chains": lambda: reports.top_chains(clean),
+        "market_structure": lambda: reports.market_structure(clean),
+        "chain_shares": lambda: reports.chain_share_pivot(clean),
+        "seats_histogram": lambda: reports.seats_histogram(clean),
+    }
+    market, ranked_features = side_by_side(
+        spark, lambda: folder.write_all(market_reports), lambda: _write_associations(clean, folder)
+    )
+
+    bills = market["benchmarks"].where("benchmark = 'mean_bill'")
+    return folder.write_conclusions(
+        venues.selectExpr("count(*) AS n_raw"),
+        clean.selectExpr("count(*) AS n_clean"),
+        *(
+            most_frequent(clean, column, 1).selectExpr(f"{column} AS top_{column}")
+            for column in ("category", "district", "name")
+        ),
+        clean.selectExpr("avg(int(chain = 1)) AS chain_share", "avg(is_24_7) AS always_open_share"),
+        bills.orderBy(F.desc("figure"), "item").limit(1).selectExpr("item AS dearest_district"),
+        ranked_features.where("feature_rank = 1").selectExpr("min(feature) AS strongest_driver"),
+    )
+
+
+def _duplicates(venues: DataFrame) -> DataFrame:
+    checks = {
+        "whole_row": duplicate_counts(venues),
+        "id": duplicate_counts(venues, ["id"]),
+        "name_and_address": duplicate_counts(venues, [F.lower(key) for key in PLACE_KEY]),
+    }
+    return union_labelled(checks, "check_name")
+
+
+def _write_associations(clean: DataFrame, folder: ReportFolder) -> DataFrame:
+    counts = ratings.feature_levels(clean)
+    written = folder.write_all(
+        {
+            "phik_matrix": lambda: phik_matrix(counts),
+            "rating_drivers": lambda: ratings.rating_drivers(counts),
+        }
+    )
+    return written["rating_drivers"]

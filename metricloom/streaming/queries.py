@@ -1,0 +1,40 @@
+"""The streaming jobs, run over everything in a data folder until they have caught up."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.sources.schemas import APP_SESSIONS, EXCHANGE_RATES, TICKET_EVENTS, TICKET_ORDERS
+from metricloom.sources.scratch import scratch_path
+from metricloom.sources.tables import table_path
+from metricloom.streaming.orders import track_bookings, track_region_revenue
+from metricloom.streaming.sessions import alert_on_arm_overlap, monitor_experiment, track_engagement
+
+
+def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily users, registered users and good sessions, with late and repeated rows allowed for."""
+    output_dir = scratch_path(spark, "stream_daily_engagement")
+    return track_engagement(spark, table_path(data_dir, APP_SESSIONS), output_dir).finish()
+
+
+def stream_experiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative arm sizes, rates, lift and z for every day of the experiment so far."""
+    output_dir = scratch_path(spark, "stream_experiment_monitor")
+    return monitor_experiment(spark, table_path(data_dir, APP_SESSIONS), output_dir).finish()
+
+
+def stream_arm_overlap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every user who has turned up in both arms."""
+    output_dir = scratch_path(spark, "stream_arm_overlap_alerts")
+    return alert_on_arm_overlap(spark, table_path(data_dir, APP_SESSIONS), output_dir).finish()
+
+
+def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking once, however far apart its copies arrive."""
+    output_dir = scratch_path(spark, "stream_order_dedup")
+    return track_bookings(spark, table_path(data_dir, TICKET_ORDERS), output_dir).finish()
+
+
+def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders and rouble revenue of each region."""
+    inputs = (table_path(data_dir, t) for t in (TICKET_ORDERS, TICKET_EVENTS, EXCHANGE_RATES))
+    output_dir = scratch_path(spark, "stream_region_revenue")
+    return track_region_revenue(spark, *inputs, output_dir).finish()
