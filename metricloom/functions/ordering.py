@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import ColumnOrName, as_column, quoted
+from metricloom.functions.columns import quoted
 
 # Cells per doubling of a value. The number line has about four million coarse cells, a coarse
 # cell two million fine ones, and a fine cell at most three million doubles. So no step down this
@@ -15,12 +15,13 @@ FINE_CELLS = 2**31
 _LOG_OFFSET = 1100
 
 
-def sort_key(*columns: ColumnOrName) -> Column:
-    """One never-null value that orders rows by the columns in turn, ascending with nulls last."""
-    fields = []
-    for place, column in enumerate(map(as_column, columns)):
-        fields += [column.isNull().alias(f"missing_{place}"), column.alias(f"value_{place}")]
-    return F.struct(*fields)
+def sort_key(*columns: str) -> Column:
+    """One never-null value that orders rows by the columns in turn, ascending with nulls last.
+
+    It is a struct that holds each column under its own name.
+    """
+    fields = (f"{quoted(c)} IS NULL AS {quoted(f'_no_{c}')}, {quoted(c)}" for c in columns)
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def magnitude_cell(name: str, cells_per_doubling: int) -> Column:

@@ -25,7 +25,7 @@ _BLOCK_VALUES = 2**22
 
 
 def phik(chi2: ColumnOrName, n: ColumnOrName, rows: ColumnOrName, cols: ColumnOrName) -> Column:
-    """Phi-k of a ``rows`` by ``cols`` contingency table of ``n`` observations; null without chi2."""
+    """Phi-k of a ``rows`` by ``cols`` cross-table of ``n`` observations; null without chi2."""
     return F.pandas_udf(_solve_batch, "double")(chi2, n, rows, cols)
 
 

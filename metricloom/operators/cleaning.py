@@ -10,10 +10,10 @@ from metricloom.functions.aggregates import steady_mean
 from metricloom.functions.columns import as_measure, quoted
 from metricloom.functions.flags import any_present
 from metricloom.functions.parsing import parse_date, parse_number
+from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import quantiles
 from metricloom.operators.reshape import where_present
 from metricloom.sources.csv import snake_case_names
-from metricloom.sources.scratch import pin
 
 
 class Trimmed(NamedTuple):
@@ -53,7 +53,7 @@ def impute_group_mean(df: DataFrame, columns: Sequence[str], by: Sequence[str])
     means = [steady_mean(as_measure(name)).alias(f"_mean_{name}") for name in columns]
     group_means = pin(where_present(df, by).groupBy(*by).agg(*means))
     filled = {name: F.coalesce(as_measure(name), f"_mean_{name}") for name in columns}
-    joined = df.join(group_means, list(by), "left")
+    joined = group_means.join_to(df, by, "left")
     return joined.withColumns(filled).selectExpr(*map(quoted, df.columns))
 
 
@@ -71,12 +71,14 @@ def trim_percentile(
     bounds = pin(quantiles(df, [column], {"bound": level}, by))
     value = F.col(column)
     rows = df if floor is None else df.where(value >= floor)
-    if not by:
-        overall = bounds.first()
-        return Trimmed(rows.where(value < F.lit(overall["bound"] if overall else None)), bounds)
-    limits = bounds.select(*by, F.col("bound").alias("_bound"))
-    kept = rows.join(limits, list(by)).where(value < F.col("_bound"))
-    return Trimmed(kept.selectExpr(*map(quoted, df.columns)), bounds)
+    if by:
+        limits = bounds.select(*map(quoted, by), "bound AS _bound")
+        kept = limits.join_to(rows, by).where(value < F.col("_bound"))
+    else:
+        # As a literal, the one bound can be pushed down to the file scan.
+        overall = bounds.rows.first()
+        kept = rows.where(value < F.lit(overall["bound"] if overall else None))
+    return Trimmed(kept.selectExpr(*map(quoted, df.columns)), bounds.rows)
 
 
 def entity_side(dump: DataFrame, columns: Sequence[str]) -> DataFrame:

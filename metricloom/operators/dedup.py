@@ -27,8 +27,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: ColumnOrName) -> Da
     if not others:
         return df.distinct()
     firsts = [F.expr(f"min_by({name}, _order) AS {name}") for name in others]
+    grouping = [quoted(key) for key in keys]
+    if len(keys) > 1:
+        # Spark sorts to aggregate text, and sorts fastest when the first key tells rows apart.
+        grouping.insert(0, F.xxhash64(*grouping))
     ranked = df.withColumn("_order", as_column(order_by))
-    return ranked.groupBy(*map(quoted, keys)).agg(*firsts).selectExpr(*map(quoted, df.columns))
+    return ranked.groupBy(*grouping).agg(*firsts).selectExpr(*map(quoted, df.columns))
 
 
 def dedup_ignoring(df: DataFrame, row_id: str) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.aggregates import sample_std
 from metricloom.functions.columns import named
+from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import QUARTILES, Levels, quantiles
 from metricloom.operators.reshape import COPIES, MEASURE, VALUE, stack_measures, where_present
-from metricloom.sources.scratch import pin
 
 # Density sums are expanded around boxes a quarter of a bandwidth wide. Twelve terms then leave an
 # error below 1e-15 of the kernel's peak, and beyond twelve bandwidths the kernel is below 1e-31.
@@ -109,8 +109,8 @@ def histogram(
     spans = pin(values.groupBy(*keys).agg(*extremes))
 
     own_bin = f"int(least({bins - 1}, floor({bins} * ({VALUE} - _low) / (_high - _low))))"
-    filled = values.join(spans, keys).selectExpr("*", f"{own_bin} AS bin_no")
-    empty = spans.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no", f"0 AS {COPIES}")
+    filled = spans.join_to(values, keys).selectExpr("*", f"{own_bin} AS bin_no")
+    empty = _numbered(spans.rows, "bin_no", bins).withColumn(COPIES, F.lit(0))
     counts = filled.drop(VALUE).unionByName(empty).groupBy(*keys, "_low", "_high", "bin_no")
     return counts.agg(
         F.expr(f"_low + bin_no * (_high - _low) / {bins} AS lower_edge"),
@@ -147,9 +147,9 @@ def density_curves(
     )
     grids = pin(values.groupBy(*keys).agg(*shape).where("bandwidth > 0 AND _step > 0"))
 
-    masses = _kernel_masses(values.join(grids, keys), grids.columns, points)
-    empty = grids.selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no", "0D AS _mass")
-    curves = masses.unionByName(empty).groupBy(*grids.columns, "point_no")
+    masses = _kernel_masses(grids.join_to(values, keys), grids.rows.columns, points)
+    empty = _numbered(grids.rows, "point_no", points).withColumn("_mass", F.lit(0.0))
+    curves = masses.unionByName(empty).groupBy(*grids.rows.columns, "point_no")
     return curves.agg(
         F.expr("_start + point_no * _step AS x"),
         F.expr("sum(_mass) / (_n * bandwidth * sqrt(2 * pi())) AS density"),
@@ -183,10 +183,15 @@ def _kernel_masses(values: DataFrame, grid: Sequence[str], points: int) -> DataF
     )
 
 
+def _numbered(groups: DataFrame, name: str, count: int) -> DataFrame:
+    """Repeat each group for all its bins or points, so that those without data still appear."""
+    return groups.withColumn(name, F.expr(f"explode(sequence(0, {count - 1}))"))
+
+
 def _extend(
     summary: DataFrame, values: DataFrame, by: Sequence[str], figures: Sequence[Column]
 ) -> DataFrame:
     """Add aggregates to a summary that compare each value with the summary's own columns."""
     keys = [*by, MEASURE]
     carried = [F.first(name).alias(name) for name in summary.columns if name not in keys]
-    return values.join(pin(summary), keys).groupBy(*keys).agg(*carried, *figures)
+    return pin(summary).join_to(values, keys).groupBy(*keys).agg(*carried, *figures)

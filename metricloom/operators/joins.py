@@ -41,7 +41,9 @@ def convert_currency(
     ``rates`` has at most one row per ``date`` and ``currency``, on which ``units`` of that
     currency cost ``price``. A foreign amount without a rate gives null; no rate is carried forward.
     """
-    quotes = rates.select(*named(_date="date", _currency="currency", _price="price", _units="units"))
+    quotes = rates.select(
+        *named(_date="date", _currency="currency", _price="price", _units="units")
+    )
     quoted_then = (F.col(date) == F.col("_date")) & (F.col(currency) == F.col("_currency"))
     foreign = F.try_divide(F.col(amount) * F.col("_price"), "_units")
     converted = F.when(F.col(currency) == base, F.col(amount)).otherwise(foreign)

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricloom.functions.aggregates import share_within
 from metricloom.functions.columns import as_measure, named
 from metricloom.functions.dates import period_start
 from metricloom.operators.ordered import with_position
+from metricloom.operators.pinned import pin
 from metricloom.operators.reshape import where_present
 
 
@@ -38,6 +40,29 @@ def share_of_total(summary: DataFrame, measure: str, name: str = "share") -> Dat
     return summary.withColumn(name, F.try_divide(measure, summary.agg(F.sum(measure)).scalar()))
 
 
+def subgroup_shares(df: DataFrame, by: Sequence[str], subgroup: str) -> DataFrame:
+    """Rows per subgroup and their ``share`` of the group, which also counts rows without one."""
+    counts = where_present(df, by).groupBy(*by, subgroup).agg(F.count("*").alias("n_rows"))
+    return where_present(counts.withColumn("share", share_within("n_rows", *by)), [subgroup])
+
+
+def mean_vs_overall(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
+    """Each group's mean beside two benchmarks.
+
+    ``overall_mean`` weighs every value alike, in a group or not; ``mean_of_groups`` every group.
+    """
+    value = as_measure(measure)
+    means = df.groupBy(*by).agg(*named(n_values=F.count(value), mean=F.avg(value)))
+    everything = pin(means.where("n_values > 0")).rows
+    groups = where_present(everything, by)
+    return groups.withColumns(
+        {
+            "overall_mean": everything.selectExpr("sum(n_values * mean) / sum(n_values)").scalar(),
+            "mean_of_groups": groups.selectExpr("avg(mean)").scalar(),
+        }
+    )
+
+
 def popularity(purchases: DataFrame, item: str, buyer: str) -> DataFrame:
     """Rank all items by purchases, with their share of all purchases and of all buyers."""
     purchases = where_present(purchases, [item])

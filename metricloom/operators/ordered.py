@@ -34,7 +34,9 @@ def with_position(
     return sliced.withColumn(name, F.get(starts, "_slice") + F.col("_row")).drop("_slice", "_row")
 
 
-def with_sequence(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
+def with_sequence(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]
+) -> DataFrame:
     """Walk the rows of each key in order; null keys are equal.
 
     Adds ``sequence_no``, counting from 1, and two structs of the other columns: ``first_row`` of
@@ -59,7 +61,9 @@ def with_sequence(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnO
         first_row=F.coalesce("_first_before", "_first"),
         previous_row=F.coalesce("_previous", "_last_before"),
     )
-    joined = sliced.select("*", *local).join(carried, continues, "left")
+    # Hashing could send several slices of one key to the same task; this gives each its own.
+    spread = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    joined = spread.select("*", *local).join(carried, continues, "left")
     return joined.select(*df.columns, *corrected)
 
 

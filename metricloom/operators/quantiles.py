@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.columns import quoted
 from metricloom.functions.ordering import COARSE_CELLS, FINE_CELLS, magnitude_cell
+from metricloom.operators.pinned import Pinned, pin
 from metricloom.operators.reshape import COPIES, MEASURE, VALUE, stack_measures, where_present
-from metricloom.sources.scratch import pin
 
 Levels = Mapping[str, float]
 
@@ -58,10 +58,11 @@ def quantiles(
     if _any_mixed(cells, more_rows_than=CELL_ROWS):
         parent, cell = cell, magnitude_cell(VALUE, FINE_CELLS)
         cells = pin(_split_cells(values, cells, keys, parent, cell).where(holds_wanted_rank))
+    runs = cells.rows
     if _any_mixed(cells):
-        cells = _split_cells(values, cells, keys, cell, F.col(VALUE))
+        runs = _split_cells(values, cells, keys, cell, F.col(VALUE))
     interpolated = [_interpolate(at).alias(name) for name, at in positions.items()]
-    return cells.groupBy(*keys, "n_values").agg(*interpolated)
+    return runs.groupBy(*keys, "n_values").agg(*interpolated)
 
 
 def medians(df: DataFrame, measure: str, by: Sequence[str], name: str = "median") -> DataFrame:
@@ -85,20 +86,20 @@ def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFr
 
 
 def _split_cells(
-    values: DataFrame, cells: DataFrame, keys: Sequence[str], parent: Column, child: Column
+    values: DataFrame, cells: Pinned, keys: Sequence[str], parent: Column, child: Column
 ) -> DataFrame:
     """Replace ``cells``, which were cut by ``parent``, with their parts as cut by ``child``."""
     names = [quoted(key) for key in keys]
-    parents = cells.selectExpr(*names, "n_values", "_cell AS _parent", "_below AS _before")
-    inside = values.withColumn("_parent", parent).join(parents, [*keys, "_parent"])
+    parents = cells.select(*names, "n_values", "_cell AS _parent", "_below AS _before")
+    inside = parents.join_to(values.withColumn("_parent", parent), [*keys, "_parent"])
     parts = _tally(inside, [*keys, "n_values", "_parent", "_before"], child)
     running = f"sum(_rows) OVER (PARTITION BY {', '.join(names)}, _parent ORDER BY _cell)"
     # One shuffle by group serves both this window and the closing aggregate.
     return parts.repartition(*keys).selectExpr("*", f"_before + {running} - _rows AS _below")
 
 
-def _any_mixed(cells: DataFrame, more_rows_than: int = 0) -> bool:
-    return not cells.where(f"_low < _high AND _rows > {more_rows_than}").isEmpty()
+def _any_mixed(cells: Pinned, more_rows_than: int = 0) -> bool:
+    return not cells.rows.where(f"_low < _high AND _rows > {more_rows_than}").isEmpty()
 
 
 def _interpolate(position: str) -> Column:

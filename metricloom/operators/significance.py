@@ -13,9 +13,9 @@ from metricloom.functions.aggregates import sample_variance
 from metricloom.functions.columns import as_measure, named, quoted, record
 from metricloom.functions.ordering import COARSE_CELLS, FINE_CELLS, magnitude_cell
 from metricloom.functions.tails import f_tail, normal_tail, t_two_sided
+from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import medians
 from metricloom.operators.reshape import MEASURE, VALUE, stack_measures, where_present
-from metricloom.sources.scratch import pin
 
 ALPHA = 0.05
 
@@ -89,7 +89,7 @@ def levene_test(
     """
     keys = [*by, group]
     rows = where_present(df.select(*keys, as_measure(value).alias("_x")), [*keys, "_x"])
-    centred = rows.join(pin(medians(rows, "_x", keys, "_median")), keys)
+    centred = pin(medians(rows, "_x", keys, "_median")).join_to(rows, keys)
     distance = F.expr("abs(_x - _median)")
     groups = centred.groupBy(*keys).agg(
         *named(_n=F.count("*"), _mean=F.avg(distance), _variance=sample_variance(distance))

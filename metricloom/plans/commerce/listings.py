@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.aggregates import share_within
 from metricloom.functions.bands import size_band
-from metricloom.functions.columns import named
+from metricloom.functions.columns import as_measure, named
 from metricloom.operators.distributions import describe
 from metricloom.operators.ordered import with_position
-from metricloom.operators.reshape import where_present
+from metricloom.operators.reshape import pivot_wide, where_present
 from metricloom.sources.scratch import materialize
 
 # Time on the market in days, ends included.
@@ -52,6 +52,16 @@ def listing_seasonality(listings: DataFrame) -> DataFrame:
     )
 
 
+def price_seasonality(listings: DataFrame) -> DataFrame:
+    """The mean price of the listings opened, and of those closed, in each calendar month."""
+    months = listings.select(
+        *named(price=as_measure("price"), opened=F.month("opened_on"), closed=F.month("closed_on"))
+    )
+    events = months.unpivot("price", ["opened", "closed"], "event", "month")
+    means = pivot_wide(events, ["month"], "event", ["opened", "closed"], F.avg("price"))
+    return means.toDF("month", "opened_mean_price", "closed_mean_price")
+
+
 def sell_through(listings: DataFrame) -> DataFrame:
     """Rank localities by the share of their listings that sold, with the mean days it took."""
     n_listings, n_sold = F.count("*"), F.count("closed_on")

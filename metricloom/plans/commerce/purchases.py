@@ -29,6 +29,24 @@ def payer_share(players: DataFrame, purchases: DataFrame) -> DataFrame:
     return segments.unionByName(nobody, allowMissingColumns=True).groupBy("segment").agg(*figures)
 
 
+def spending_by_race(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """How often and for how much the buyers of each character race buy.
+
+    Takes the inputs of :func:`payer_share`; a purchase also needs a positive ``amount``.
+    """
+    sound = purchases.where(as_measure("amount") > 0)
+    buyers = sound.groupBy("player_id").agg(*named(bought=F.count("*"), spent=F.sum("amount")))
+    figures = named(
+        n_players=F.count("*"),
+        n_buyers=F.count("bought"),
+        purchases_per_buyer=F.avg("bought"),
+        mean_purchase=F.sum("spent") / F.sum("bought"),
+        spend_per_buyer=F.avg("spent"),
+    )
+    known = where_present(players, ["race"]).join(buyers, "player_id", "left")
+    return known.groupBy("race").agg(*figures)
+
+
 def purchase_profile(purchases: DataFrame, amount: str, buyer: str, **segments: str) -> DataFrame:
     """Anomalous purchases and the spread of the others, overall and by each keyword's column.
 

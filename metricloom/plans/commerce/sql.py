@@ -41,7 +41,8 @@ CUSTOMER_RETENTION_COHORTS = """
     GROUP BY cohort_month, months_since, cohort_size"""
 
 _ORDER_KPIS = """
-    count(*) AS n_orders, count(DISTINCT user_id) AS n_users, n_orders / n_users AS orders_per_user"""
+    count(*) AS n_orders, count(DISTINCT user_id) AS n_users,
+    n_orders / n_users AS orders_per_user"""
 
 _PANELS = {
     "daily_activity": f"""

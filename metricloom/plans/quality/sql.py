@@ -76,6 +76,24 @@ JOIN_KEY_AUDIT = " UNION ALL ".join(
     ]
 )
 
+_INTEGER_TYPE = """CASE count(x) WHEN count(try_cast(x AS TINYINT)) THEN 'tinyint'
+    WHEN count(try_cast(x AS SMALLINT)) THEN 'smallint'
+    WHEN count(try_cast(x AS INTEGER)) THEN 'int' ELSE 'bigint' END"""
+_FRACTION_TYPE = """CASE count(x)
+    WHEN count(*) FILTER (abs(try_cast(x AS FLOAT)::DOUBLE - x) <= 0.0005) THEN 'float'
+    ELSE 'double' END"""
+
+NUMERIC_DOWNCAST = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(x) AS n_values, min(x)::DOUBLE AS minimum,
+            max(x)::DOUBLE AS maximum, {target} AS target_type
+        FROM (SELECT {name} AS x FROM ticket_orders)"""
+    for target, names in (
+        (_INTEGER_TYPE, ("order_id", "event_id", "age_limit", "tickets_count")),
+        (_FRACTION_TYPE, ("revenue", "total")),
+    )
+    for name in names
+)
+
 ORDERS_HEAD_TAIL = " UNION ALL ".join(
     f"""SELECT '{edge}' AS edge,
             row_number() OVER (ORDER BY created_ts_msk {way}, order_id {way})::INT AS "position",

@@ -39,6 +39,13 @@ def funding_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.funding_by_year(cleaning.funding_rounds(_dump(spark, data_dir)))
 
 
+def acquisitions_per_funding_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acquisitions and funding rounds in each year, and their ratio."""
+    funding_rounds = cleaning.funding_rounds(_dump(spark, data_dir))
+    acquisitions = read_table(spark, data_dir, ACQUISITIONS)
+    return reports.deals_per_funding_round(funding_rounds, acquisitions)
+
+
 def funding_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme total funding of companies that raised money, invested or were bought."""
     return reports.funding_profile(materialize(_active(spark, data_dir).select("funding_total")))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.aggregates import share_within
-from metricloom.functions.columns import named
+from metricloom.functions.columns import ColumnOrName, named
 from metricloom.functions.parsing import parse_date
 from metricloom.operators.distributions import box_stats, describe, iqr_fences
 from metricloom.operators.hierarchy import find_roots
+from metricloom.operators.joins import aligned_ratio
+from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import medians, percentiles
 from metricloom.operators.regression import Model, fit_logistic
 from metricloom.operators.reshape import MEASURE, exactly_one_row, stack_levels, where_present
@@ -39,6 +41,21 @@ def funding_by_year(funding_rounds: DataFrame, more_than: int = MIN_ROUNDS_PER_Y
     return years.where(F.col("n_values") > more_than).withColumnRenamed("n_values", "n_rounds")
 
 
+def deals_per_funding_round(funding_rounds: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """Each year's acquisitions against its funding rounds: how exits keep up with investment.
+
+    A year that only one of the tables covers has a null ratio rather than a misleading zero.
+    """
+
+    def per_year(events: DataFrame, date: ColumnOrName, count: str) -> DataFrame:
+        years = where_present(events.select(F.year(date).alias("year")), ["year"])
+        return years.groupBy("year").agg(F.count("*").alias(count))
+
+    deals = per_year(acquisitions, parse_date("acquired_at"), "n_deals")
+    funded = per_year(funding_rounds, "funded_at", "n_rounds")
+    return aligned_ratio(deals, funded, ["year"], "n_deals", "n_rounds", "deals_per_round")
+
+
 def funding_profile(companies: DataFrame) -> DataFrame:
     """Typical and extreme total funding: summary statistics, whiskers and outliers in one row."""
     levels = percentiles(25, 50, 75, 95, 99)
@@ -64,7 +81,7 @@ def token_price_deals(companies: DataFrame, acquisitions: DataFrame) -> DataFram
         .agg(F.count("*").alias("n_sales"))
     )
     funded = companies.where("funding_total > 0").select("company_id", "funding_total")
-    deals = materialize(funded.join(materialize(sales), "company_id").drop("company_id"))
+    deals = materialize(pin(sales).join_to(funded, ["company_id"]).drop("company_id"))
     fences = iqr_fences(deals, ["funding_total"], levels=percentiles(95), weight="n_sales")
     report = fences.drop(MEASURE).withColumnRenamed("n_values", "n_deals")
     return exactly_one_row(report, zeros=["n_deals"])

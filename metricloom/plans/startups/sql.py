@@ -38,6 +38,14 @@ FUNDING_BY_YEAR = f"""
     FROM ({STARTUP_ROUNDS_SPLIT}) WHERE funded_at NOTNULL AND raised_amount NOTNULL
     GROUP BY funding_year HAVING count(*) > 50"""
 
+ACQUISITIONS_PER_FUNDING_ROUND = f"""
+    SELECT year(happened)::INT AS "year", sum(deal)::BIGINT AS n_deals,
+        sum(funding)::BIGINT AS n_rounds, n_deals / n_rounds AS deals_per_round
+    FROM (SELECT {strict_date("acquired_at")} AS happened, 1 AS deal FROM acquisitions
+          UNION ALL BY NAME
+          SELECT funded_at AS happened, 1 AS funding FROM ({STARTUP_ROUNDS_SPLIT}))
+    WHERE happened NOTNULL GROUP BY 1"""
+
 FUNDING_PROFILE = f"""
     WITH active AS {_ACTIVE},
     summary AS (

@@ -47,6 +47,11 @@ def ticket_cleaning_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return _screened(spark, data_dir).row_loss()
 
 
+def ticket_trimmed_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots of revenue and ticket count once trimmed, to compare with those of raw orders."""
+    return _boxes(_screened(spark, data_dir).usual_tickets)
+
+
 def ticket_seasonal_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per month, and each season's mix of event types, devices and age limits."""
     orders = cleaning.with_events(_bookings(spark, data_dir), _events(spark, data_dir))
@@ -74,6 +79,12 @@ def ticket_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.leaderboards(ticket_contribution_shares(spark, data_dir))
 
 
+def ticket_device_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of autumn orders per buyer on each device, which show their skew."""
+    counts = materialize(reports.orders_per_user(reports.in_season(_bookings(spark, data_dir))))
+    return describe(counts, ["n_orders"], [reports.DEVICE]).drop("n_rows")
+
+
 def ticket_device_hypotheses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether autumn's mobile buyers order more often, and wait longer, than desktop buyers."""
     autumn = reports.in_season(_bookings(spark, data_dir))
@@ -94,8 +105,7 @@ def order_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of revenue and ticket count in each currency."""
-    measures = ["revenue", "tickets_count"]
-    return box_stats(_orders(spark, data_dir), measures, ["currency_code"], slack=FENCE_SLACK)
+    return _boxes(_orders(spark, data_dir))
 
 
 def rates_within_order_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +151,10 @@ def approx_partner_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFram
     return overlaps.toDF("partner_a", "partner_b", "buyers_a", "buyers_b", "shared_buyers")
 
 
+def _boxes(orders: DataFrame) -> DataFrame:
+    return box_stats(orders, ["revenue", "tickets_count"], ["currency_code"], slack=FENCE_SLACK)
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TICKET_ORDERS)
 

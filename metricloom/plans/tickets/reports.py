@@ -104,17 +104,22 @@ def days_since_previous(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def orders_per_user(orders: DataFrame) -> DataFrame:
+    """For each buyer and each of the two main devices that they used, the ``n_orders`` from it."""
+    buyers = _on_main_devices(orders).groupBy(DEVICE, "user_id")
+    return buyers.agg(F.count("*").alias("n_orders")).drop("user_id")
+
+
 def device_hypotheses(orders: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Test whether mobile buyers order more often, and wait longer between orders, than desktop.
 
     Waits are measured on the raw orders, since a trimmed order still was a visit. A user of both
     devices is in both samples, which the rank test takes for independent.
     """
-    on_device = orders.where(F.col(DEVICE).isin(*DEVICES))
-    waits = where_present(days_since_previous(raw_orders), ["days_since_prev"])
+    waits = _on_main_devices(orders).join(days_since_previous(raw_orders), "order_id")
     observations = {
-        "orders_per_user": on_device.groupBy(DEVICE, "user_id").count().select(DEVICE, "count"),
-        "days_since_prev": on_device.join(waits, "order_id").select(DEVICE, "days_since_prev"),
+        "orders_per_user": orders_per_user(orders),
+        "days_since_prev": waits.select(DEVICE, "days_since_prev"),
     }
     aligned = {name: rows.toDF("device", "value") for name, rows in observations.items()}
     samples = materialize(union_labelled(aligned, "hypothesis"))
@@ -133,8 +138,8 @@ def device_hypotheses(orders: DataFrame, raw_orders: DataFrame) -> DataFrame:
 
 def buyer_device_pivot(raw_orders: DataFrame) -> DataFrame:
     """Each buyer's orders from mobile and from desktop; null for a device they never used."""
-    on_device = raw_orders.where(F.col(DEVICE).isin(*DEVICES))
-    return pivot_wide(on_device, ["user_id"], DEVICE, DEVICES, F.count("order_id"))
+    orders = _on_main_devices(raw_orders)
+    return pivot_wide(orders, ["user_id"], DEVICE, DEVICES, F.count("order_id"))
 
 
 def audience_overlap(raw_orders: DataFrame, events: DataFrame) -> DataFrame:
@@ -147,3 +152,7 @@ def audience_overlap(raw_orders: DataFrame, events: DataFrame) -> DataFrame:
     buyers = raw_orders.join(audiences, "event_id")
     overlap = key_overlap(buyers, "user_id", "audience", list(AUDIENCES.values()))
     return overlap.withColumnRenamed("n_keys", "n_buyers")
+
+
+def _on_main_devices(orders: DataFrame) -> DataFrame:
+    return orders.where(F.col(DEVICE).isin(*DEVICES))

@@ -149,25 +149,39 @@ TICKET_DEMAND_STUDY = f"""
         (SELECT p_value FROM tests WHERE hypothesis = 'days_since_prev') AS p_days_since_prev
     FROM clean"""
 
-_MEASURES = """(
-    SELECT currency_code, unnest(['revenue', 'total', 'tickets_count']) AS measure,
-        unnest([revenue, total, tickets_count]) AS x
-    FROM ticket_orders WHERE currency_code IS NOT NULL)"""
+TICKET_DEVICE_ORDER_COUNTS = f"""
+    SELECT device_type_canonical, 'n_orders' AS measure, {summary_columns("x", 25, 50, 75)}
+    FROM (SELECT device_type_canonical, count(*)::DOUBLE AS x FROM {_AUTUMN} GROUP BY 1, user_id)
+    WHERE device_type_canonical IN ('mobile', 'desktop') GROUP BY device_type_canonical"""
+
+
+def _measures(orders: str) -> str:
+    return f"""(
+        SELECT currency_code, unnest(['revenue', 'total', 'tickets_count']) AS measure,
+            unnest([revenue, total, tickets_count]) AS x
+        FROM {orders} WHERE currency_code IS NOT NULL)"""
+
+
+def _boxes(orders: str) -> str:
+    return f"""
+        WITH observed AS (FROM {_measures(orders)} WHERE measure <> 'total' AND x IS NOT NULL),
+        boxes AS (
+            SELECT currency_code, measure, {percentile_columns("x", 25, 50, 75)},
+                p25 - 1.5 * (p75 - p25) - 1e-6 AS low, p75 + 1.5 * (p75 - p25) + 1e-6 AS high
+            FROM observed GROUP BY currency_code, measure)
+        SELECT currency_code, measure, count(*) AS n_values, p25, p50, p75,
+            min(x) FILTER (x >= low) AS whisker_low, max(x) FILTER (x <= high) AS whisker_high,
+            count(*) FILTER (x < low) AS n_below, count(*) FILTER (x > high) AS n_above
+        FROM observed JOIN boxes USING (currency_code, measure) GROUP BY ALL"""
+
 
 ORDER_SUMMARY_STATISTICS = f"""
     SELECT currency_code, measure, {summary_columns("x", 25, 50, 75, 95, 99)}
-    FROM {_MEASURES} GROUP BY currency_code, measure"""
-
-ORDER_BOX_STATS = f"""
-    WITH observed AS (FROM {_MEASURES} WHERE measure <> 'total' AND x IS NOT NULL),
-    boxes AS (
-        SELECT currency_code, measure, {percentile_columns("x", 25, 50, 75)},
-            p25 - 1.5 * (p75 - p25) - 1e-6 AS low, p75 + 1.5 * (p75 - p25) + 1e-6 AS high
-        FROM observed GROUP BY currency_code, measure)
-    SELECT currency_code, measure, count(*) AS n_values, p25, p50, p75,
-        min(x) FILTER (x >= low) AS whisker_low, max(x) FILTER (x <= high) AS whisker_high,
-        count(*) FILTER (x < low) AS n_below, count(*) FILTER (x > high) AS n_above
-    FROM observed JOIN boxes USING (currency_code, measure) GROUP BY ALL"""
+    FROM {_measures("ticket_orders")} GROUP BY currency_code, measure"""
+
+ORDER_BOX_STATS = _boxes("ticket_orders")
+
+TICKET_TRIMMED_BOX_STATS = _boxes(_USUAL_TICKETS)
 
 RATES_WITHIN_ORDER_SPAN = """
     SELECT *, curs / nullif(nominal, 0) AS unit_rate FROM exchange_rates

@@ -46,6 +46,16 @@ def venue_chain_share_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.chain_share_pivot(_distinct(spark, data_dir))
 
 
+def venue_always_open_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares of venues that close and that never do, in each district."""
+    return reports.always_open_pivot(_distinct(spark, data_dir))
+
+
+def venue_district_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean bill in each district, against the whole city and against a typical district."""
+    return reports.district_bills(reports.measures(_clean(spark, data_dir)))
+
+
 def venue_measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics and box plots of seats, rating, bill and coffee price."""
     return reports.measure_summary(materialize(reports.measures(_clean(spark, data_dir))))

@@ -7,11 +7,13 @@ from metricloom.functions.aggregates import share_within
 from metricloom.functions.columns import named, record
 from metricloom.functions.flags import equals_flag
 from metricloom.operators.distributions import box_stats, describe, histogram
+from metricloom.operators.metrics import mean_vs_overall, subgroup_shares
+from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import medians
 from metricloom.operators.ranking import top_k
-from metricloom.operators.reshape import MEASURE, union_labelled, where_present
+from metricloom.operators.reshape import MEASURE, pivot_wide, union_labelled, where_present
 from metricloom.plans.venues.cleaning import known_seats, typical_bill, typical_coffee_price
-from metricloom.sources.scratch import materialize, pin
+from metricloom.sources.scratch import materialize
 
 # The city centre, as the directory names it.
 CENTRAL_DISTRICT = "Центральный административный округ"
@@ -63,6 +65,14 @@ def chain_share_pivot(venues: DataFrame) -> DataFrame:
     return where_present(venues, ["category"]).groupBy("category").agg(*figures)
 
 
+def always_open_pivot(venues: DataFrame) -> DataFrame:
+    """Each district's shares of venues that close at night and of those that never do."""
+    hours = F.when(F.col("is_24_7") == 1, "always_open_share").otherwise("closing_share")
+    shares = subgroup_shares(venues.withColumn("hours", hours), ["district"], "hours")
+    columns = ["closing_share", "always_open_share"]
+    return pivot_wide(shares, ["district"], "hours", columns, F.sum("share"), fill=0)
+
+
 def measures(venues: DataFrame) -> DataFrame:
     """Each venue's category and district with its numbers, null where unknown."""
     numbers = named(
@@ -97,6 +107,11 @@ def benchmarks(venue_measures: DataFrame) -> DataFrame:
     return union_labelled(aligned, "benchmark")
 
 
+def district_bills(venue_measures: DataFrame) -> DataFrame:
+    """Each district's mean bill beside that of the whole city and that of a typical district."""
+    return mean_vs_overall(venue_measures, ["district"], "middle_avg_bill")
+
+
 def seats_histogram(venues: DataFrame, bins: int = SEAT_BINS) -> DataFrame:
     """The distribution of known seating capacities in bins of equal width."""
     counts = histogram(venues.select(known_seats().alias("seats")), ["seats"], bins)
@@ -120,8 +135,7 @@ def top_chains(venues: DataFrame, k: int = TOP_CHAINS) -> DataFrame:
     )
     top = pin(top_k(outlets.groupBy("name").agg(*per_name), [F.desc("n_venues"), "name"], k))
     return (
-        where_present(outlets, ["category"])
-        .join(top, "name")
+        top.join_to(where_present(outlets, ["category"]), ["name"])
         .select("position", "name", "category", "n_in_category", "n_venues", "mean_rating")
-        .withColumn("top_mean_rating", top.agg(F.avg("mean_rating")).scalar())
+        .withColumn("top_mean_rating", top.rows.agg(F.avg("mean_rating")).scalar())
     )

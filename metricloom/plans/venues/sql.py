@@ -46,6 +46,16 @@ VENUE_CHAIN_SHARE_PIVOT = f"""
         count(*) FILTER (chain = 1) / n_venues AS chain_share
     FROM ({VENUES_CLEAN}) WHERE category NOTNULL GROUP BY category"""
 
+VENUE_ALWAYS_OPEN_PIVOT = f"""
+    SELECT district, avg(1 - is_24_7) AS closing_share, avg(is_24_7) AS always_open_share
+    FROM ({VENUES_CLEAN}) WHERE district NOTNULL GROUP BY district"""
+
+VENUE_DISTRICT_BILLS = f"""
+    WITH bills AS (SELECT district, middle_avg_bill AS bill FROM {_MEASURED} WHERE bill NOTNULL)
+    SELECT district, count(*) AS n_values, avg(bill) AS mean,
+        (SELECT avg(bill) FROM bills) AS overall_mean, avg(avg(bill)) OVER () AS mean_of_groups
+    FROM bills WHERE district NOTNULL GROUP BY district"""
+
 VENUE_MEASURE_SUMMARY = f"""
     WITH observed AS (
         SELECT unnest(['seats', 'rating', 'middle_avg_bill', 'middle_coffee_cup']) AS measure,

@@ -17,6 +17,12 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 # A quote inside a quoted field is doubled; backslashes and outer spaces are ordinary text.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# By default Spark writes only milliseconds.
+_FULL_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
+
 
 def snake_case_names(
     headers: Sequence[str], overrides: Mapping[str, str] | None = None
@@ -37,7 +43,7 @@ def snake_case_names(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files in the dialect that :func:`read_csv` reads."""
-    df.write.mode("errorifexists").options(header=True, **_DIALECT).csv(path)
+    df.write.mode("errorifexists").options(header=True, **_DIALECT, **_FULL_TIMES).csv(path)
 
 
 def read_csv(

@@ -4,13 +4,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-BROADCAST_ROWS = 50_000
-BROADCAST_BYTES = 32 * 2**20
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -51,15 +47,3 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, keeping its partitions and the order of rows within them."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
-
-
-def pin(summary: DataFrame) -> DataFrame:
-    """Compute a summary that detail rows will be joined to, and broadcast it if it proves small.
-
-    A summary over the row or byte limit becomes a scratch table instead. Joining that is an
-    ordinary shuffle join, in which adaptive execution splits hot keys.
-    """
-    head = summary.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return materialize(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))

@@ -35,11 +35,10 @@ class SessionStore:
         columns = APP_SESSIONS.columns
         stored = self._table.read_versions().select(*columns, F.lit(False).alias("arriving"))
         candidates = stored.union(extract.select(*columns, F.lit(True)))
-        # The complement reverses the order of pages. On a full tie the stored row wins, so that
-        # merging the same rows again changes nothing.
-        precedence = sort_key(F.bitwise_not("page_counter"), *columns, "arriving")
-        sessions = candidates.groupBy("session_id").agg(
-            F.min_by(F.struct(*columns, "arriving"), precedence).alias("best"),
+        reversed_pages = candidates.withColumn("fewer_pages", F.expr("-bigint(page_counter)"))
+        # On a full tie the stored row wins, so that merging the same rows again changes nothing.
+        sessions = reversed_pages.groupBy("session_id").agg(
+            F.min(sort_key("fewer_pages", *columns, "arriving")).alias("best"),
             F.when(F.bool_and("arriving"), "inserted").otherwise("replaced").alias("action"),
         )
         changes = sessions.where("best.arriving").select("best.*", "action")

@@ -1,17 +1,74 @@
-"""Compare Spark results with DuckDB statements and with plain Python rows."""
+"""Build small inputs, and compare results with DuckDB statements or plain Python rows."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from functools import partial
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from metricloom.sources.reports import side_by_side
+
+Expression = Callable[[Column], Column]
 
 TOLERANCE = 1e-9
 
+# Plan nodes that pair all rows, run Python row by row, or merge a group's values in one buffer.
+UNSCALABLE_NODES = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "partial_percentile(")
+
+# Keeps tiny inputs in several partitions, as large ones would be.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def frame(spark: SparkSession, layout: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of the given rows, with a schema such as ``'id int, name string'``."""
+    schema = StructType.fromDDL(layout)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def evaluate(spark: SparkSession, kind: str, function: Expression, values: Iterable) -> list:
+    """The result of a column function for each of the values, which have the type ``kind``."""
+    rows = frame(spark, f"x {kind}", zip(values))
+    return [result for (result,) in rows.select(function(rows.x)).collect()]
+
+
+def assert_maps(spark: SparkSession, kind: str, function: Expression, cases: Mapping) -> None:
+    """The column function turns each key of ``cases`` into its value."""
+    assert dict(zip(cases, evaluate(spark, kind, function, cases))) == cases
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; after ``df.collect()``, the one that actually ran."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode=mode)
+    return printed.getvalue()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
@@ -27,6 +84,21 @@ def select(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def check_query(
+    spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], sql: str, *folders: str
+) -> None:
+    """On each data folder the query matches the statement, with a plan that scales."""
+
+    def checked(folder: str) -> DataFrame:
+        result = query(spark, folder)
+        assert_matches_sql(result, folder, sql)
+        return result
+
+    for result in side_by_side(spark, *(partial(checked, folder) for folder in folders)):
+        plan = plan_of(result)
+        assert not [node for node in UNSCALABLE_NODES if node in plan], plan
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the statement's column names, types and rows, in any row order."""
     with connect(data_dir) as connection:
