@@ -1,5 +1,7 @@
 """Expressions that carry an order: composite sort keys and cells of the number line."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from metricloom.functions.columns import quoted
 COARSE_CELLS = 2**10
 FINE_CELLS = 2**31
 
-# Lifts the binary logarithm of the smallest double, -1074, above zero.
-_LOG_OFFSET = 1100
+# Lifts the logarithm of the smallest double, about -744, above zero.
+_LOG_OFFSET = 750
 
 
 def sort_key(*columns: str) -> Column:
@@ -33,5 +35,5 @@ def magnitude_cell(name: str, cells_per_doubling: int) -> Column:
     value = quoted(name)
     return F.expr(
         f"if({value} = 0, 0L, bigint(signum({value}))"
-        f" * floor((log2(abs({value})) + {_LOG_OFFSET}) * {cells_per_doubling}))"
+        f" * floor((ln(abs({value})) + {_LOG_OFFSET}) * {cells_per_doubling / math.log(2)!r}D))"
     )

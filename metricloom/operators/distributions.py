@@ -95,21 +95,26 @@ def iqr_fences(
 
 
 def histogram(
-    df: DataFrame, measures: Sequence[str], bins: int, by: Sequence[str] = ()
+    df: DataFrame,
+    measures: Sequence[str],
+    bins: int,
+    by: Sequence[str] = (),
+    span: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Count values in ``bins`` bins of equal width between the extremes, empty bins included.
 
     A bin holds its lower edge, and the last one the maximum too. A constant sample is centred in
-    a range of width 1.
+    a range of width 1. With a ``span``, all groups share its bins and other values are left out.
     """
     keys = [*by, MEASURE]
     values = where_present(stack_measures(df, measures, by), [VALUE])
     padding = F.when(F.min(VALUE) == F.max(VALUE), 0.5).otherwise(0.0)
-    extremes = named(_low=F.min(VALUE) - padding, _high=F.max(VALUE) + padding)
-    spans = pin(values.groupBy(*keys).agg(*extremes))
+    low, high = map(F.lit, span) if span else (F.min(VALUE) - padding, F.max(VALUE) + padding)
+    spans = pin(values.groupBy(*keys).agg(*named(_low=low, _high=high)))
 
     own_bin = f"int(least({bins - 1}, floor({bins} * ({VALUE} - _low) / (_high - _low))))"
-    filled = spans.join_to(values, keys).selectExpr("*", f"{own_bin} AS bin_no")
+    inside = spans.join_to(values, keys).where(f"{VALUE} BETWEEN _low AND _high")
+    filled = inside.selectExpr("*", f"{own_bin} AS bin_no")
     empty = _numbered(spans.rows, "bin_no", bins).withColumn(COPIES, F.lit(0))
     counts = filled.drop(VALUE).unionByName(empty).groupBy(*keys, "_low", "_high", "bin_no")
     return counts.agg(

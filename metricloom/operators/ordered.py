@@ -62,7 +62,8 @@ def with_sequence(
         previous_row=F.coalesce("_previous", "_last_before"),
     )
     # Hashing could send several slices of one key to the same task; this gives each its own.
-    spread = sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+    tasks = max(len(sliced.inputFiles()), df.sparkSession.sparkContext.defaultParallelism)
+    spread = sliced.repartitionById(tasks, "_slice")
     joined = spread.select("*", *local).join(carried, continues, "left")
     return joined.select(*df.columns, *corrected)
 

@@ -31,8 +31,9 @@ def most_frequent(df: DataFrame, key: str, k: int, count: str = "n_rows") -> Dat
 
 
 def rows_of_most_frequent(df: DataFrame, key: str, k: int) -> DataFrame:
-    """All rows that belong to the ``k`` most frequent values of ``key``."""
-    return df.join(most_frequent(df, key, k).select(key), key, "left_semi").select(*df.columns)
+    """All rows of the ``k`` most frequent values of ``key``, with that value's ``position``."""
+    at_most_k_rows = most_frequent(df, key, k).select(key, "position")
+    return df.join(F.broadcast(at_most_k_rows), key).select(*df.columns, "position")
 
 
 def head_and_tail(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.aggregates import total
 from metricloom.functions.columns import as_measure, named
-from metricloom.operators.ranking import most_frequent
+from metricloom.operators.ranking import rows_of_most_frequent
 from metricloom.operators.reshape import union_labelled
 
 TOP_MEMBERS = 5
@@ -30,8 +30,7 @@ def talk_summary(talks: DataFrame, topics: DataFrame, k: int = TOP_MEMBERS) -> D
 
 
 def _leaders(talks: DataFrame, key: str, k: int) -> DataFrame:
-    at_most_k_rows = most_frequent(talks, key, k).select(key, "position")
-    theirs = talks.join(F.broadcast(at_most_k_rows), key)
+    theirs = rows_of_most_frequent(talks, key, k)
     return _line_up(theirs.withColumn("member", F.col(key).cast("string")), ["position", "member"])
 
 

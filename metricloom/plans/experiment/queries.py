@@ -31,7 +31,7 @@ def page_depth_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_active_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every historical session of the user who has the most, to see how sessions are logged."""
-    return rows_of_most_frequent(_history(spark, data_dir), "user_id", 1)
+    return rows_of_most_frequent(_history(spark, data_dir), "user_id", 1).drop("position")
 
 
 def session_sequence_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

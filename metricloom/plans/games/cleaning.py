@@ -13,7 +13,7 @@ from metricloom.sources.schemas import DOUBLE, GAMES, INT
 
 # The export mixes placeholders such as 'unknown' and 'tbd' into these numbers.
 NUMBERS_AS_TEXT = ("eu_sales", "jp_sales", "user_score")
-TYPED_GAMES = GAMES.retyped(year_of_release=INT, **dict.fromkeys(NUMBERS_AS_TEXT, DOUBLE))
+TYPED_GAMES = GAMES.with_columns(year_of_release=INT, **dict.fromkeys(NUMBERS_AS_TEXT, DOUBLE))
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ COMPANY_COLUMNS = COMPANY_ROUNDS.columns[:_FIRST_FUNDING_COLUMN]
 FUNDING_ROUND_COLUMNS = COMPANY_ROUNDS.columns[_FIRST_FUNDING_COLUMN:]
 
 DATE_COLUMNS = ("founded_at", "closed_at", "funded_at")
-DATED_DUMP = COMPANY_ROUNDS.retyped(**dict.fromkeys(DATE_COLUMNS, DATE))
+DATED_DUMP = COMPANY_ROUNDS.with_columns(**dict.fromkeys(DATE_COLUMNS, DATE))
 
 
 def companies(dump: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def education_completeness_by_size(spark: SparkSession, data_dir: str) -> DataFr
 
 def degree_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether joining degrees through their text key adds education data for more people."""
-    return staff.degree_coverage(*_people_and_education(spark, data_dir))
+    people, education = _people_and_education(spark, data_dir)
+    return staff.degree_coverage(people, education, degrees=education)
 
 
 def username_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

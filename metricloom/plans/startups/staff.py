@@ -13,11 +13,12 @@ from metricloom.operators.joins import left_join_many
 from metricloom.operators.profiling import coverage
 from metricloom.operators.quantiles import percentiles
 from metricloom.operators.reshape import MEASURE, exactly_one_row, union_labelled, where_present
-from metricloom.operators.sets import intersection_sizes
+from metricloom.operators.sets import intersection_sizes, key_overlap
 from metricloom.sources.scratch import materialize
 
 SCHOOL_COLUMNS = ("instituition", "graduated_at")
 DEGREE_COLUMNS = ("degree_type", "subject")
+USERNAME = "network_username"
 
 # Company sizes by number of staff, ends included. Larger companies are not start-ups.
 SIZE_BANDS = {"micro": (1, 15), "small": (16, 100), "medium": (101, 250)}
@@ -69,13 +70,13 @@ def completeness_by_size(people: DataFrame, education: DataFrame) -> DataFrame:
     return where_present(banded, ["size_band"]).groupBy("size_band").agg(*per_band)
 
 
-def degree_coverage(people: DataFrame, education: DataFrame) -> DataFrame:
+def degree_coverage(people: DataFrame, education: DataFrame, degrees: DataFrame) -> DataFrame:
     """The share of people with school data, and with school or degree data.
 
     The gap between the two is what joining the degrees through their 'p:<id>' key would gain.
     """
     schooled = _informative(education, "person_id", SCHOOL_COLUMNS, "school")
-    graduated = _informative(education, prefixed_id("object_id", "p:"), DEGREE_COLUMNS, "degree")
+    graduated = _informative(degrees, prefixed_id("object_id", "p:"), DEGREE_COLUMNS, "degree")
     known = people.join(schooled, "id", "left").join(graduated, "id", "left")
     shares = coverage(known, {"education": ["school"], "any": ["school", "degree"]})
     return shares.withColumnRenamed("n_rows", "n_people")
@@ -84,8 +85,7 @@ def degree_coverage(people: DataFrame, education: DataFrame) -> DataFrame:
 def username_overlap(dump: DataFrame, people: DataFrame) -> DataFrame:
     """How many network usernames companies and people share; few means it is no join key."""
     owners = {"companies": dump, "people": people}
-    names = union_labelled({k: df.select("network_username") for k, df in owners.items()}, "owner")
-    return intersection_sizes(names, "network_username", "owner", list(owners)).selectExpr(
+    return intersection_sizes(_usernames(owners), USERNAME, "owner", list(owners)).selectExpr(
         "companies AS n_company_names",
         "people AS n_people_names",
         "`companies&people` AS n_shared",
@@ -94,6 +94,16 @@ def username_overlap(dump: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
+def username_overlap_with_funds(dump: DataFrame, people: DataFrame, funds: DataFrame) -> DataFrame:
+    """Usernames in every combination of companies, people and funds, against the companies'."""
+    owners = {"companies": dump, "people": people, "funds": funds}
+    return key_overlap(_usernames(owners), USERNAME, "owner", list(owners))
+
+
+def _usernames(owners: dict[str, DataFrame]) -> DataFrame:
+    return union_labelled({name: df.select(USERNAME) for name, df in owners.items()}, "owner")
+
+
 def _informative(
     education: DataFrame, person: ColumnOrName, columns: tuple[str, ...], flag: str
 ) -> DataFrame:

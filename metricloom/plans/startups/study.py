@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from metricloom.plans.quality.reports import input_checks
 from metricloom.plans.startups import cleaning, reports, staff
+from metricloom.sources import schemas
 from metricloom.sources.reports import ReportFolder, side_by_side
-from metricloom.sources.schemas import ACQUISITIONS, COMPANY_ROUNDS, EDUCATION, PEOPLE
-from metricloom.sources.tables import load_exports
+from metricloom.sources.tables import LoadedExports, load_exports
 
 
 def run_study(
@@ -17,28 +17,30 @@ def run_study(
     people_path: str,
     education_path: str,
     output_dir: str,
+    degrees_path: str | None = None,
+    funds_path: str | None = None,
 ) -> DataFrame:
     """Normalise the start-up dump, write the checks and funding reports, return the conclusions.
 
     An absent input is noted in ``load_report`` and treated as empty, so the reports that do not
-    need it still come out.
+    need it still come out. Degrees are taken from the education export unless they have their own.
+    With funds, their usernames are checked for overlap too.
     """
-    paths = (dump_path, acquisitions_path, people_path, education_path)
-    loaded = load_exports(spark, zip((COMPANY_ROUNDS, ACQUISITIONS, PEOPLE, EDUCATION), paths))
-    dump, acquisitions, people, education = loaded.tables.values()
+    exports = [
+        (schemas.COMPANY_ROUNDS, dump_path),
+        (schemas.ACQUISITIONS, acquisitions_path),
+        (schemas.PEOPLE, people_path),
+        (schemas.EDUCATION, education_path),
+        (schemas.DEGREES, degrees_path),
+        (schemas.FUNDS, funds_path),
+    ]
+    loaded = load_exports(spark, [(table, path) for table, path in exports if path])
+    dump, acquisitions = loaded.tables["company_rounds"], loaded.tables["acquisitions"]
 
     folder = ReportFolder(spark, output_dir)
-    data_checks = {
-        "load_report": lambda: loaded.report,
-        "staff_count_profile": lambda: staff.staff_count_profile(people),
-        "education_completeness": lambda: staff.completeness_by_size(people, education),
-        "degree_coverage": lambda: staff.degree_coverage(people, education),
-        "username_overlap": lambda: staff.username_overlap(dump, people),
-        **input_checks(loaded.tables),
-    }
     checks, (companies, funding), (funding_rounds, years) = side_by_side(
         spark,
-        lambda: folder.write_all(data_checks),
+        lambda: _write_data_checks(loaded, folder),
         lambda: _write_company_reports(dump, acquisitions, folder),
         lambda: _write_yearly_funding(dump, folder),
     )
@@ -57,6 +59,23 @@ def run_study(
     )
 
 
+def _write_data_checks(loaded: LoadedExports, folder: ReportFolder) -> dict[str, DataFrame]:
+    tables = loaded.tables
+    dump, people, education = tables["company_rounds"], tables["people"], tables["education"]
+    degrees, funds = tables.get("degrees", education), tables.get("funds")
+    checks = {
+        "load_report": lambda: loaded.report,
+        "staff_count_profile": lambda: staff.staff_count_profile(people),
+        "education_completeness": lambda: staff.completeness_by_size(people, education),
+        "degree_coverage": lambda: staff.degree_coverage(people, education, degrees),
+        "username_overlap": lambda: staff.username_overlap(dump, people),
+        **input_checks(tables),
+    }
+    if funds is not None:
+        checks["fund_overlap"] = lambda: staff.username_overlap_with_funds(dump, people, funds)
+    return folder.write_all(checks)
+
+
 def _write_company_reports(
     dump: DataFrame, acquisitions: DataFrame, folder: ReportFolder
 ) -> tuple[DataFrame, dict[str, DataFrame]]:

@@ -1,5 +1,7 @@
 """The whole ticket study, from raw orders to demand reports and device tests."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.operators.ranking import most_frequent
@@ -26,7 +28,7 @@ def run_study(
     written = folder.write_all(
         {
             "device_hypotheses": lambda: reports.device_hypotheses(autumn, orders),
-            "row_loss": screened.row_loss,
+            "row_loss": replace(screened, bookings=clean).row_loss,
             "seasonal_demand": lambda: reports.seasonal_demand(clean),
             "price_change": lambda: reports.price_change(clean),
             "autumn_activity": lambda: reports.activity(autumn),

@@ -2,17 +2,18 @@
 
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from metricloom.functions.columns import quoted, record
+from metricloom.functions.columns import quoted
 from metricloom.functions.parsing import parse_as
 from metricloom.sources.reports import ReportFolder
 from metricloom.sources.schemas import TEXT, Table, schema_of
 
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
+UNREADABLE = "unreadable"
 
 # A quote inside a quoted field is doubled; backslashes and outer spaces are ordinary text.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -59,7 +60,7 @@ def read_csv(
     ignored. Spark cannot split a file whose fields may hold line breaks, so deliver a large export
     as many files, or pass ``multiline=False`` if it has no such fields.
     """
-    return _typed(_read_text(spark, path, table, missing_tokens, multiline), table)
+    return _typed(_read_text(spark, path, table, missing_tokens, multiline), table).drop(UNREADABLE)
 
 
 def ingest_csv(
@@ -70,30 +71,42 @@ def ingest_csv(
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     multiline: bool = True,
 ) -> DataFrame:
-    """Convert a CSV export to a typed table, reporting the values that could not be read."""
+    """Convert a CSV export to a typed table, reporting the values that could not be read.
+
+    The stored table also says which fields of each row those were, in its ``unreadable`` column.
+    """
     text = _read_text(spark, path, table, missing_tokens, multiline)
-    written = ReportFolder(spark, output_dir).write_all(
-        {
-            table.name: lambda: _typed(text, table),
-            "unreadable_values": lambda: unreadable_values(text, table),
-        }
-    )
-    return written[table.name]
+    folder = ReportFolder(spark, output_dir)
+    stored = folder.write(table.name, _typed(text, table))
+    folder.write("unreadable_values", _count_unreadable(stored, _to_parse(text, table)))
+    return stored.drop(UNREADABLE)
 
 
 def unreadable_values(df: DataFrame, table: Table) -> DataFrame:
     """For each text column of ``df`` that ``table`` types, count values that do not parse."""
-    counts = []
-    for field in table.schema:
-        if field.dataType != TEXT and df.schema[field.name].dataType == TEXT:
-            lost = F.count(field.name) - F.count(parse_as(field.name, field.dataType))
-            counts.append(record(column_name=F.lit(field.name), n_unreadable=lost))
-    report = F.array(*counts).cast("array<struct<column_name string, n_unreadable bigint>>")
-    return df.agg(report.alias("report")).select(F.inline("report"))
+    return _count_unreadable(_typed(df, table), _to_parse(df, table))
+
+
+def _to_parse(df: DataFrame, table: Table) -> dict[str, DataType]:
+    texts = {field.name for field in df.schema if field.dataType == TEXT}
+    return {f.name: f.dataType for f in table.schema if f.name in texts and f.dataType != TEXT}
+
+
+def _typed(df: DataFrame, table: Table) -> DataFrame:
+    """Parse the text columns, and list for each row those that had a value and lost it."""
+    types = _to_parse(df, table)
+    parsed = df.withColumns({f"_{name}": parse_as(name, kind) for name, kind in types.items()})
+    lost = [f"if(`{name}` IS NOT NULL AND `_{name}` IS NULL, '{name}', NULL)" for name in types]
+    return parsed.selectExpr(
+        *(f"`_{name}` AS `{name}`" if name in types else quoted(name) for name in table.columns),
+        f"array_compact(CAST(array({', '.join(lost)}) AS array<string>)) AS {UNREADABLE}",
+    )
 
 
-def _typed(text: DataFrame, table: Table) -> DataFrame:
-    return text.select(*(parse_as(f.name, f.dataType).alias(f.name) for f in table.schema))
+def _count_unreadable(typed: DataFrame, names: Iterable[str]) -> DataFrame:
+    counts = ", ".join(f"('{n}', count_if(array_contains({UNREADABLE}, '{n}')))" for n in names)
+    layout = "array<struct<column_name string, n_unreadable bigint>>"
+    return typed.selectExpr(f"inline(CAST(array({counts}) AS {layout}))")
 
 
 def _read_text(

@@ -1,7 +1,7 @@
 """Declared schemas of the exports that the studies read."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -30,10 +30,9 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
-    def retyped(self, **types: T.DataType) -> "Table":
-        """The same export with some columns declared in other types."""
-        schema = schema_of(**{f.name: f.dataType for f in self.schema} | types)
-        return Table(self.name, schema, self.optional, self.header_overrides)
+    def with_columns(self, **types: T.DataType) -> "Table":
+        """The same export with some columns added, or declared in other types."""
+        return replace(self, schema=schema_of(**{f.name: f.dataType for f in self.schema} | types))
 
 
 def schema_of(**types: T.DataType) -> T.StructType:
@@ -154,8 +153,12 @@ EDUCATION = Table(
         degree_type=TEXT,
         subject=TEXT,
     ),
+    # The degree columns may come as an export of their own.
+    optional=("object_id", "degree_type", "subject"),
 )
 
+DEGREES = Table("degrees", schema_of(id=LONG, object_id=TEXT, degree_type=TEXT, subject=TEXT))
+
 FUNDS = Table(
     "funds",
     schema_of(

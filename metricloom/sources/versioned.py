@@ -17,74 +17,87 @@ from pyspark.sql.types import LongType, StructField, StructType
 from metricloom.sources.tables import empty_table
 
 _VERSION = "_version"
-_CHANGE, _SNAPSHOT = "change", "snapshot"
+_IS_KEY = "is_key"
 
 
 class _Commit(NamedTuple):
     folder: str
-    kind: str
+    is_snapshot: bool
     label: str
 
 
+class _CommitLog:
+    """The marker files of one table. Each is named after its folder, its kind and its label."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path.rstrip("/")
+        self._to_hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._markers = self._to_hadoop(f"{self._path}/_commits")
+        self._files = self._markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
+        self.commits = sorted(self._parse(marker.getPath().getName()) for marker in found)
+
+    def write(self, rows: DataFrame, label: str, is_snapshot: bool) -> None:
+        version = len(self.commits)
+        kind = "snapshot" if is_snapshot else "change"
+        marker = f"{version:010d}-{uuid.uuid4().hex}.{kind}.{quote(label, safe='')}"
+        commit = self._parse(marker)
+        rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(commit.folder)
+        self._files.create(self._to_hadoop(self._markers, marker), False).close()
+        self.commits.append(commit)
+
+    def size(self, commits: Sequence[_Commit]) -> int:
+        summaries = (self._files.getContentSummary(self._to_hadoop(c.folder)) for c in commits)
+        return sum(summary.getLength() for summary in summaries)
+
+    def _parse(self, marker: str) -> _Commit:
+        folder, kind, label = marker.split(".", 2)
+        return _Commit(f"{self._path}/{folder}", kind == "snapshot", unquote(label))
+
+
 class AppendTable:
     """A table that grows by labelled batches. A label that is already in it is not added again."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.schema = schema
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._markers = self._hadoop_path(f"{self.path}/_commits")
-        self._files = self._markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._commits = self._list_commits()
+        self._log = _CommitLog(spark, path)
 
     @property
     def labels(self) -> list[str]:
         """Labels of the committed batches, oldest first."""
-        return [commit.label for commit in self._commits]
+        return [commit.label for commit in self._log.commits if commit.label]
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add a batch, unless one with this label is already committed."""
-        self._commit(rows, label, _CHANGE)
+        self._commit(rows, label)
 
     def read(self) -> DataFrame:
         """All rows committed when the table was opened or through this object since."""
-        return self._scan(self._commits).drop(_VERSION)
+        return self._scan(self._log.commits).drop(_VERSION)
 
     def read_batches(self, *labels: str) -> DataFrame:
         """The rows committed under the given labels."""
-        return self._scan([c for c in self._commits if c.label in labels]).drop(_VERSION)
-
-    def _list_commits(self) -> list[_Commit]:
-        if not self._files.exists(self._markers):
-            return []
-        names = sorted(entry.getPath().getName() for entry in self._files.listStatus(self._markers))
-        parts = (name.split(".", 2) for name in names)
-        return [_Commit(folder, kind, unquote(label)) for folder, kind, label in parts]
-
-    def _commit(self, rows: DataFrame, label: str, kind: str) -> None:
-        if label in self.labels:
-            return
-        version = len(self._commits)
-        folder = f"{version:010d}-{uuid.uuid4().hex}"
-        stamped = rows.to(self.schema).withColumn(_VERSION, F.lit(version).cast("bigint"))
-        stamped.write.parquet(f"{self.path}/{folder}")
-        marker = self._hadoop_path(self._markers, f"{folder}.{kind}.{quote(label, safe='')}")
-        self._files.create(marker, False).close()
-        self._commits.append(_Commit(folder, kind, label))
+        wanted = set(labels)
+        return self._scan([c for c in self._log.commits if c.label in wanted]).drop(_VERSION)
+
+    def _commit(self, rows: DataFrame, label: str, is_snapshot: bool = False) -> None:
+        if label not in self.labels:
+            self._log.write(rows.to(self.schema), label, is_snapshot)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_VERSION, LongType())])
         if not commits:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{c.folder}" for c in commits))
+        return self.spark.read.schema(schema).parquet(*(commit.folder for commit in commits))
 
 
 class KeyedTable(AppendTable):
     """A table with one current row per key: an appended row supersedes the earlier ones.
 
-    A batch costs only its own rows. Reading merges the batches, so after every ``compact_every``
-    of them the current rows are written out as a snapshot from which later reads start.
+    A batch costs only its own rows, and reading merges the batches. Every ``compact_every``
+    batches, if they together outweigh what they were added to, the current rows are written as a
+    snapshot from which later reads start. So a large table is rewritten only as it doubles.
     """
 
     def __init__(
@@ -95,23 +108,23 @@ class KeyedTable(AppendTable):
         key: Sequence[str],
         compact_every: int = 20,
     ):
-        super().__init__(spark, path, schema)
+        # Parquet keeps column metadata, which lets read_current find the key again.
+        fields = [StructField(f.name, f.dataType, True, {_IS_KEY: f.name in key}) for f in schema]
+        super().__init__(spark, path, StructType(fields))
         self.key = list(key)
         self.compact_every = compact_every
 
-    @property
-    def labels(self) -> list[str]:
-        return [label for label in super().labels if label]
-
     def append(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key once, and leave other keys alone."""
         super().append(rows, label)
-        if len(self._live_commits()) > self.compact_every:
+        base, *changes = self._live_commits()
+        is_due = changes and len(changes) % self.compact_every == 0
+        if is_due and self._log.size(changes) >= self._log.size([base]):
             self.replace(self.read(), label="")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole content, unless this label is already committed."""
-        self._commit(rows, label, _SNAPSHOT)
+        self._commit(rows, label, is_snapshot=True)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -127,5 +140,14 @@ class KeyedTable(AppendTable):
         return self._scan(self._live_commits()).drop(_VERSION)
 
     def _live_commits(self) -> list[_Commit]:
-        snapshots = [i for i, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT]
-        return self._commits[max(snapshots, default=0) :]
+        snapshots = [place for place, c in enumerate(self._log.commits) if c.is_snapshot]
+        return self._log.commits[max(snapshots, default=0) :]
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the :class:`KeyedTable` at ``path``; safe while a job is updating it."""
+    commits = _CommitLog(spark, path).commits
+    if not commits:
+        raise FileNotFoundError(f"nothing has been committed to {path}")
+    schema = spark.read.parquet(commits[-1].folder).drop(_VERSION).schema
+    return KeyedTable(spark, path, schema, [f.name for f in schema if f.metadata[_IS_KEY]]).read()

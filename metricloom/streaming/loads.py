@@ -26,7 +26,7 @@ class SessionStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        with_origin = APP_SESSIONS.retyped(extract=TEXT, action=TEXT).schema
+        with_origin = APP_SESSIONS.with_columns(extract=TEXT, action=TEXT).schema
         self._table = KeyedTable(spark, f"{path}/sessions", with_origin, ["session_id"])
         self._log = AppendTable(spark, f"{path}/merge_log", MERGE_LOG)
 

@@ -74,7 +74,7 @@ def start_upserts(
 ) -> StreamJob:
     """Mirror a streaming aggregate in the table ``name``, writing only the rows that change."""
     spark = aggregate.sparkSession
-    table = KeyedTable(spark, f"{output_dir}/{name}", aggregate.schema.toNullable(), key)
+    table = KeyedTable(spark, f"{output_dir}/{name}", aggregate.schema, key)
     with _state_on_disk(spark):
         return start_stream(aggregate, table.append, table, output_dir, interval, "update")
 

@@ -1,13 +1,14 @@
 """Stored tables of counts and sums that grow batch by batch."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.functions.aggregates import total
-from metricloom.functions.columns import named
+from metricloom.functions.columns import named, quoted
 from metricloom.operators.reshape import stack_levels, where_present
 from metricloom.sources.schemas import DATE, TEXT, schema_of
 from metricloom.sources.versioned import AppendTable, KeyedTable
@@ -47,7 +48,8 @@ class DailyMembers:
     """Remembers who has been counted on each day, which makes distinct counts additive.
 
     The members live in a table rather than in stream state, so there is no limit on how late a row
-    may be, and a batch reads back only the days that it touches.
+    may be. Each batch is filed under its span of days, and a new batch reads back only the days
+    that it touches, from the batches that can hold them.
     """
 
     def __init__(self, spark: SparkSession, path: str, day: str):
@@ -58,20 +60,25 @@ class DailyMembers:
         """Remember the batch's members; return increments for those not seen that day before.
 
         ``members`` maps each figure to the id that it counts, null where a row does not count.
-        Calling this again with the same label returns the same increments.
+        Calling this again with the same batch and label returns the same increments.
         """
-        if label not in self._seen.labels:
-            ids = batch.select(self.day, *named(**members))
+        ids = where_present(batch, [self.day]).select(self.day, *named(**members))
+        days = sorted(day for (day,) in ids.select(self.day).distinct().collect())
+        entry = f"{days[0]}_{days[-1]}_{label}" if days else label
+        if days:
             listed = stack_levels(ids, list(members), [self.day], "figure", "member")
-            new = self._unseen(where_present(listed, ["member"]).distinct(), batch)
+            arriving = where_present(listed, ["member"]).distinct()
+            new = arriving.join(self._seen_on(days), arriving.columns, "left_anti")
             # Sorted files let later batches skip the days they do not need.
-            self._seen.append(new.sortWithinPartitions(self.day), label)
+            self._seen.append(new.sortWithinPartitions(self.day), entry)
         ones = {name: (F.col("figure") == name).cast("bigint") for name in members}
-        return self._seen.read_batches(label).select(self.day, *named(**ones))
-
-    def _unseen(self, members: DataFrame, batch: DataFrame) -> DataFrame:
-        if not self._seen.labels:
-            return members
-        days = [day for (day,) in batch.select(self.day).distinct().collect()]
-        earlier = self._seen.read().where(F.col(self.day).isin(days))
-        return members.join(earlier, members.columns, "left_anti")
+        return self._seen.read_batches(entry).select(self.day, *named(**ones))
+
+    def _seen_on(self, days: list[date]) -> DataFrame:
+        def holds_any(entry: str) -> bool:
+            first, last = map(date.fromisoformat, entry.split("_")[:2])
+            return any(first <= day <= last for day in days)
+
+        candidates = self._seen.read_batches(*filter(holds_any, self._seen.labels))
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return candidates.where(f"{quoted(self.day)} IN ({listed})")

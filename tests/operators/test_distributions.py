@@ -83,6 +83,13 @@ def test_histogram_matches_numpy(spark):
     assert_same_rows(found, expected)
 
 
+def test_histogram_over_a_given_span_leaves_out_other_values(spark):
+    rows = frame(spark, "g string, x int", [*(("in", x) for x in (-1, 0, 5, 10, 11)), ("out", 99)])
+    found = distributions.histogram(rows, ["x"], 2, ["g"], span=(0, 10)).drop("measure", "bin_no")
+    expected = [("in", 0, 5, 1), ("in", 5, 10, 2), ("out", 0, 5, 0), ("out", 5, 10, 0)]
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("clip", [(-math.inf, math.inf), (0, 2)])
 def test_density_equals_the_direct_kernel_sum(samples, clip):
     expected = []

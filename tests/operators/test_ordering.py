@@ -63,7 +63,7 @@ def test_top_k_is_cut_before_the_shuffle(spark):
 
 def test_the_most_frequent_value_is_the_smallest_on_a_tie_and_never_null(spark):
     rows = frame(spark, "k string, n int", zip(["b", "b", "a", "a", None, None, None], range(7)))
-    assert_same_rows(ranking.rows_of_most_frequent(rows, "k", 1), [("a", 2), ("a", 3)])
+    assert_same_rows(ranking.rows_of_most_frequent(rows, "k", 1), [("a", 2, 1), ("a", 3, 1)])
 
 
 def test_head_and_tail_of_a_short_table_overlap(spark):

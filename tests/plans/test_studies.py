@@ -11,7 +11,11 @@ from metricloom.plans.games.queries import games_sorted_export
 from metricloom.plans.games.sql import GAME_CATALOG_STUDY
 from metricloom.plans.readers.sql import READER_CITY_STUDY
 from metricloom.plans.startups import study as startups
-from metricloom.plans.startups.sql import DEGREE_JOIN_COVERAGE, STARTUP_FUNDING_STUDY
+from metricloom.plans.startups.sql import (
+    DEGREE_JOIN_COVERAGE,
+    STARTUP_FUNDING_STUDY,
+    USERNAME_KEY_OVERLAP,
+)
 from metricloom.plans.tickets.sql import BUYER_DEVICE_PIVOT, TICKET_DEMAND_STUDY
 from metricloom.plans.venues.sql import MARKET_CONCLUSIONS
 from metricloom.streaming.sql import DAILY_ORDER_KPIS, MERGED_SESSIONS
@@ -86,14 +90,26 @@ def test_study_runs_from_csv_exports(spark, sample_dir, tmp_path, command):
     assert_matches_sql(written.drop("strongest_driver"), sample_dir, statement)
 
 
-def test_the_startup_study_goes_on_without_an_absent_input(spark, sample_dir, tmp_path):
-    present = [f"{sample_dir}/{name}.parquet" for name in ("acquisitions", "people", "education")]
-    conclusions = startups.run_study(spark, str(tmp_path / "absent.csv"), *present, str(tmp_path))
+def test_the_startup_study_takes_whichever_exports_arrive(spark, sample_dir, tmp_path):
+    relations = {
+        "education": "(SELECT id, person_id, instituition, graduated_at FROM education)",
+        "degrees": "(SELECT id, object_id, degree_type, subject FROM education)",
+        "funds": "(SELECT *, company_id AS id, 0 AS invested_companies FROM company_rounds)",
+    }
+    paths = {f"{n}_path": export_csv(sample_dir, r, tmp_path / n) for n, r in relations.items()}
+    paths |= {f"{n}_path": f"{sample_dir}/{n}.parquet" for n in ("acquisitions", "people")}
+    output = tmp_path / "out"
+    absent = str(tmp_path / "absent.csv")
+    conclusions = startups.run_study(spark, dump_path=absent, output_dir=str(output), **paths)
+
     assert conclusions.select("n_companies", "median_funding").collect() == [(0, None)]
-    missing = spark.read.parquet(str(tmp_path / "load_report")).where("NOT loaded")
+    missing = spark.read.parquet(str(output / "load_report")).where("NOT loaded")
     assert [row.table_name for row in missing.collect()] == ["company_rounds"]
-    coverage = spark.read.parquet(str(tmp_path / "degree_coverage"))
+    coverage = spark.read.parquet(str(output / "degree_coverage"))
     assert_matches_sql(coverage, sample_dir, DEGREE_JOIN_COVERAGE)
+    shared = spark.read.parquet(str(output / "fund_overlap")).where("set_name = 'people&funds'")
+    statement = f"SELECT n_shared AS n_keys FROM ({USERNAME_KEY_OVERLAP})"
+    assert_matches_sql(shared.select("n_keys"), sample_dir, statement)
 
 
 def test_loads_are_accepted_as_csv(spark, sample_dir, tmp_path):

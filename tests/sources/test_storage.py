@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from metricloom.sources import scratch
 from metricloom.sources.reports import ReportFolder, side_by_side
 from metricloom.sources.schemas import INT, TEXT, schema_of
-from metricloom.sources.versioned import AppendTable, KeyedTable
+from metricloom.sources.versioned import AppendTable, KeyedTable, read_current
 from tests.support import assert_same_rows, frame
 
 SCHEMA = schema_of(k=TEXT, v=INT)
@@ -79,6 +79,18 @@ def test_later_rows_supersede_earlier_ones_across_compactions(spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], compact_every=2)
         table.append(frame(spark, LAYOUT, changes.items()), f"load {number}")
         current |= changes
-        assert_same_rows(table.read(), current.items())
+        assert_same_rows(read_current(spark, str(tmp_path)), current.items())
     assert table.labels == [f"load {number}" for number in range(5)]
     assert table.read_versions().count() == len(current)
+
+
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], compact_every=1)
+    table.append(spark.range(5000).selectExpr("string(id) AS k", "0 AS v"), "base")
+    table.append(frame(spark, LAYOUT, [("7", 1)]), "change")
+    assert (table.read_versions().count(), table.read().count()) == (5001, 5000)
+
+
+def test_a_table_without_commits_cannot_be_read_by_path(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, str(tmp_path))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from metricloom.sources.versioned import KeyedTable
+from metricloom.sources.versioned import KeyedTable, read_current
 from metricloom.streaming import loads, orders, runner, sessions, sql
 from tests.support import assert_matches_sql, assert_same_rows, configured, select
 
@@ -36,9 +36,9 @@ def crash_at_commit(patch: pytest.MonkeyPatch, after_writing: bool) -> None:
     """Make the job die just before, or just after, it commits to its result table."""
     commit = KeyedTable._commit
 
-    def crashing(table, *arguments):
+    def crashing(*arguments, **options):
         if after_writing:
-            commit(table, *arguments)
+            commit(*arguments, **options)
         raise RuntimeError("simulated crash")
 
     patch.setattr(KeyedTable, "_commit", crashing)
@@ -79,7 +79,8 @@ def test_a_running_stream_takes_a_backlog_in_bounded_batches(spark, hostile_dir,
     finally:
         job.query.stop()
     assert job.table.labels == ["batch-0", "batch-1", "batch-2"]
-    assert_matches_sql(job.table.read(), hostile_dir, sql.STREAM_ORDER_DEDUP)
+    bookings = read_current(spark, str(tmp_path / "bookings"))
+    assert_matches_sql(bookings, hostile_dir, sql.STREAM_ORDER_DEDUP)
     assert spark.conf.getAll == settings_before
 
 
