@@ -48,6 +48,11 @@ def strict_number(text: str) -> str:
     return f"CASE WHEN {written} THEN {number} END"
 
 
+def without_nan(number: str) -> str:
+    """Null in place of NaN. Compared as text, since Parquet statistics deny that NaN occurs."""
+    return f"if({number}::VARCHAR LIKE '%nan', NULL, {number})"
+
+
 def percentile_columns(value: str, *numbers: int) -> str:
     """Aggregates ``p25``, ``p50`` and so on."""
     return ", ".join(f"quantile_cont({value}, {n / 100}::DOUBLE) AS p{n}" for n in numbers)

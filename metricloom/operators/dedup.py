@@ -6,7 +6,7 @@ however many there are.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName, as_column, quoted
@@ -17,6 +17,15 @@ class DuplicateKeyError(ValueError):
     """A key that must be unique is not."""
 
 
+def group_copies(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by ``keys``, preceded by their hash if there are several.
+
+    Spark sorts in order to aggregate text, and sorts fastest when the first key tells rows apart.
+    """
+    names = [quoted(key) for key in keys]
+    return df.groupBy(F.xxhash64(*names).alias("_hash"), *names) if keys[1:] else df.groupBy(*names)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: ColumnOrName) -> DataFrame:
     """Per key, keep the row with the smallest ``order_by``.
 
@@ -27,12 +36,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: ColumnOrName) -> Da
     if not others:
         return df.distinct()
     firsts = [F.expr(f"min_by({name}, _order) AS {name}") for name in others]
-    grouping = [quoted(key) for key in keys]
-    if len(keys) > 1:
-        # Spark sorts to aggregate text, and sorts fastest when the first key tells rows apart.
-        grouping.insert(0, F.xxhash64(*grouping))
     ranked = df.withColumn("_order", as_column(order_by))
-    return ranked.groupBy(*grouping).agg(*firsts).selectExpr(*map(quoted, df.columns))
+    return group_copies(ranked, keys).agg(*firsts).selectExpr(*map(quoted, df.columns))
 
 
 def dedup_ignoring(df: DataFrame, row_id: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins and checks of join keys.
 
-No side is forced into a broadcast. Spark broadcasts one when its measured size allows, and
-otherwise shuffles both and splits the partitions of hot keys.
+A side is broadcast only if its measured size allows. Otherwise both are shuffled, and adaptive
+execution splits the partitions of hot keys.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import named
+from metricloom.operators.pinned import pin
 
 
 def left_join_many(
@@ -41,13 +42,11 @@ def convert_currency(
     ``rates`` has at most one row per ``date`` and ``currency``, on which ``units`` of that
     currency cost ``price``. A foreign amount without a rate gives null; no rate is carried forward.
     """
-    quotes = rates.select(
-        *named(_date="date", _currency="currency", _price="price", _units="units")
-    )
-    quoted_then = (F.col(date) == F.col("_date")) & (F.col(currency) == F.col("_currency"))
+    names = {"date": date, "currency": currency, "price": "_price", "units": "_units"}
+    quotes = pin(rates.select(*names).toDF(*names.values()))
     foreign = F.try_divide(F.col(amount) * F.col("_price"), "_units")
     converted = F.when(F.col(currency) == base, F.col(amount)).otherwise(foreign)
-    return df.join(quotes, quoted_then, "left").withColumn(into, converted).drop(*quotes.columns)
+    return quotes.join_to(df, [date, currency], "left").select(*df.columns, converted.alias(into))
 
 
 def earliest(df: DataFrame, column: str) -> Column:

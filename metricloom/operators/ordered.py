@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName, named, record
@@ -62,12 +62,21 @@ def with_sequence(
         previous_row=F.coalesce("_previous", "_last_before"),
     )
     # Hashing could send several slices of one key to the same task; this gives each its own.
-    tasks = max(len(sliced.inputFiles()), df.sparkSession.sparkContext.defaultParallelism)
-    spread = sliced.repartitionById(tasks, "_slice")
+    spread = sliced.repartitionById(_slice_count(df.sparkSession), "_slice")
     joined = spread.select("*", *local).join(carried, continues, "left")
     return joined.select(*df.columns, *corrected)
 
 
+def _slice_count(spark: SparkSession) -> int:
+    """The session's shuffle partitions if it sets them, or else one slice per core.
+
+    Left to itself, Spark would merge slices by compressed size, and the rows of a hot key compress
+    so well that they would end up together again.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or spark.sparkContext.defaultParallelism)
+
+
 def _sorted_slices(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Add each row's ``_slice`` of the sort order and its ``_row`` number there, from 0.
 
@@ -76,7 +85,7 @@ def _sorted_slices(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame
     """
     return (
         df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
+        .repartitionByRange(_slice_count(df.sparkSession), *order_by, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order_by)
         .selectExpr(

@@ -1,5 +1,6 @@
 """What the business queries return, as DuckDB statements."""
 
+from metricloom.functions.sql import without_nan
 from metricloom.plans.tickets.sql import BOOKING
 
 PURCHASE_PROFILE = """
@@ -21,12 +22,13 @@ ITEM_POPULARITY = """
         row_number() OVER (ORDER BY count(*) DESC, event_id) AS "position"
     FROM purchases GROUP BY event_id"""
 
-SALES_DYNAMICS = """
+SALES_DYNAMICS = f"""
     SELECT grain, date_trunc(grain, o_orderdate)::DATE AS period_start, count(*) AS n_orders,
         count(DISTINCT o_custkey) AS n_customers,
         n_orders / nullif(n_customers, 0) AS orders_per_customer,
         coalesce(sum(price), 0) AS revenue, avg(price) AS mean_order
-    FROM (SELECT *, nullif(o_totalprice, 'NaN') AS price, unnest(['day', 'week', 'month']) AS grain
+    FROM (SELECT *, {without_nan("o_totalprice")} AS price,
+              unnest(['day', 'week', 'month']) AS grain
           FROM orders WHERE o_orderdate NOTNULL)
     GROUP BY grain, period_start"""
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.aggregates import total
 from metricloom.functions.columns import as_measure, named
-from metricloom.operators.ranking import rows_of_most_frequent
-from metricloom.operators.reshape import union_labelled
+from metricloom.operators.ranking import rows_of_most_frequent, top_k
+from metricloom.operators.reshape import union_labelled, where_present
 
 TOP_MEMBERS = 5
 
@@ -20,18 +20,24 @@ def talk_summary(talks: DataFrame, topics: DataFrame, k: int = TOP_MEMBERS) -> D
     ``topic`` of each ``topic_id``. The leaders are found by plain counts first, so the costlier
     distinct counts are made only for them.
     """
-    overall = _line_up(talks, []).selectExpr("1 AS position", "'all' AS member", "*")
     sections = {
-        "topic": _leaders(talks.join(topics, "topic_id"), "topic", k),
-        "speaker": _leaders(talks, "speaker", k),
-        "overall": overall,
+        "topic": _members(talks.join(_leading_topics(talks, topics, k), "topic_id"), "topic"),
+        "speaker": _members(rows_of_most_frequent(talks, "speaker", k), "speaker"),
+        "overall": _line_up(talks, []).selectExpr("1 AS position", "'all' AS member", "*"),
     }
     return union_labelled(sections, "section")
 
 
-def _leaders(talks: DataFrame, key: str, k: int) -> DataFrame:
-    theirs = rows_of_most_frequent(talks, key, k)
-    return _line_up(theirs.withColumn("member", F.col(key).cast("string")), ["position", "member"])
+def _leading_topics(talks: DataFrame, topics: DataFrame, k: int) -> DataFrame:
+    """The rows of ``topics`` for the ``k`` topics with the most talks, with their ``position``."""
+    per_id = talks.groupBy("topic_id").count().join(topics, "topic_id")
+    per_topic = where_present(per_id, ["topic"]).groupBy("topic").agg(F.sum("count").alias("n"))
+    at_most_k_rows = top_k(per_topic, [F.desc("n"), "topic"], k).drop("n")
+    return topics.join(F.broadcast(at_most_k_rows), "topic")
+
+
+def _members(talks: DataFrame, key: str) -> DataFrame:
+    return _line_up(talks.withColumn("member", F.col(key).cast("string")), ["position", "member"])
 
 
 def _line_up(talks: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -15,8 +15,13 @@ from metricloom.sources.schemas import TEXT, Table, schema_of
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
 UNREADABLE = "unreadable"
 
-# A quote inside a quoted field is doubled; backslashes and outer spaces are ordinary text.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A quote inside a quoted field is doubled. Backslashes, NULs and outer spaces are ordinary text.
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # By default Spark writes only milliseconds.
 _FULL_TIMES = {
@@ -73,7 +78,7 @@ def ingest_csv(
 ) -> DataFrame:
     """Convert a CSV export to a typed table, reporting the values that could not be read.
 
-    The stored table also says which fields of each row those were, in its ``unreadable`` column.
+    The stored table also names those fields in each row, in its ``unreadable`` column.
     """
     text = _read_text(spark, path, table, missing_tokens, multiline)
     folder = ReportFolder(spark, output_dir)
@@ -99,12 +104,12 @@ def _typed(df: DataFrame, table: Table) -> DataFrame:
     lost = [f"if(`{name}` IS NOT NULL AND `_{name}` IS NULL, '{name}', NULL)" for name in types]
     return parsed.selectExpr(
         *(f"`_{name}` AS `{name}`" if name in types else quoted(name) for name in table.columns),
-        f"array_compact(CAST(array({', '.join(lost)}) AS array<string>)) AS {UNREADABLE}",
+        f"concat_ws(',', {', '.join(lost) or 'NULL'}) AS {UNREADABLE}",
     )
 
 
 def _count_unreadable(typed: DataFrame, names: Iterable[str]) -> DataFrame:
-    counts = ", ".join(f"('{n}', count_if(array_contains({UNREADABLE}, '{n}')))" for n in names)
+    counts = ", ".join(f"('{n}', count_if(find_in_set('{n}', {UNREADABLE}) > 0))" for n in names)
     layout = "array<struct<column_name string, n_unreadable bigint>>"
     return typed.selectExpr(f"inline(CAST(array({counts}) AS {layout}))")
 

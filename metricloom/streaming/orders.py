@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import named
+from metricloom.operators.dedup import group_copies
 from metricloom.plans.tickets.cleaning import BOOKING_KEY, with_events, with_rouble_revenue
 from metricloom.sources import schemas
 from metricloom.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
@@ -32,7 +33,7 @@ def track_bookings(
         n_copies=F.count("*"),
     )
     orders = read_arrivals(spark, orders_path, schemas.TICKET_ORDERS)
-    bookings = orders.groupBy(*BOOKING_KEY).agg(*kept)
+    bookings = group_copies(orders, BOOKING_KEY).agg(*kept)
     rows = bookings.select("order_id", *BOOKING_KEY, "service_name", "n_copies")
     return start_upserts(rows, BOOKING_KEY, output_dir, "bookings", interval)
 

@@ -14,8 +14,15 @@ from metricloom.sources.versioned import KeyedTable
 BATCH_BYTES_SETTING = "spark.metricloom.streaming.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is never evicted would outgrow the default store, which lives in the heap. With these
+# settings it lives in RocksDB, and a batch saves only its own changes without counting the keys.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _SETTINGS_LOCK = Lock()
 
 
@@ -81,16 +88,16 @@ def start_upserts(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB, unless the session has chosen a state store itself.
+    """Apply those state store settings that the session has not chosen itself.
 
-    State that is never evicted would outgrow the default store, which lives in the heap. A query
-    copies the settings when it starts, so the session is then put back as it was.
+    A query copies the settings when it starts, so the session is then put back as it was.
     """
     with _SETTINGS_LOCK:
-        chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-        spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_ON_DISK[name])
         try:
             yield
         finally:
-            if not chosen:
-                spark.conf.unset(_STATE_STORE_SETTING)
+            for name in unset:
+                spark.conf.unset(name)

@@ -1,5 +1,6 @@
 """A Spark session, and three data folders: the sample tables, a hostile copy and an empty one."""
 
+import math
 import os
 import random
 from pathlib import Path
@@ -35,6 +36,7 @@ GUARANTEES = {
 # Corrupted text, made up for the tests.
 AWKWARD_TEXTS = ("", " ", "NA", "null", "all", 'a "b", c\\', "two\nlines\r\n", "1e2", "1\n", "Ёж 🦔")
 AWKWARD_NUMBERS = (0, -1, 1, 30_000)
+MAY_BE_NAN = ("o_totalprice", "l_quantity", "l_extendedprice", "value")
 
 
 @pytest.fixture(scope="session")
@@ -96,6 +98,8 @@ def _spoil(table: pa.Table, unique: bool, filled: list[str], rng: random.Random)
                 row[field.name] = hot[field.name]
             elif chance < 0.17 and field.name not in filled:
                 row[field.name] = None
+            elif chance > 0.98 and field.name in MAY_BE_NAN:
+                row[field.name] = math.nan
             elif chance > 0.96 and pa.types.is_string(field.type):
                 row[field.name] = rng.choice(AWKWARD_TEXTS)
             elif chance > 0.96 and not pa.types.is_temporal(field.type):

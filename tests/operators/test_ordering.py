@@ -3,38 +3,31 @@
 import random
 from itertools import groupby
 
-import pytest
 from pyspark.sql import functions as F
 
 from metricloom.operators import ranking
 from metricloom.operators.ordered import with_position, with_sequence
-from tests.support import MANY_PARTITIONS, assert_same_rows, configured, frame, plan_of
-
-
-@pytest.fixture
-def sliced(spark):
-    with configured(spark, MANY_PARTITIONS):
-        yield spark
+from tests.support import assert_same_rows, frame, plan_of
 
 
 def largest_partition(df):
     return max(row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect())
 
 
-def test_positions_continue_across_slices(sliced):
+def test_positions_continue_across_slices(spark):
     rng = random.Random(1)
     values = [rng.choice([None, 5, 5, rng.randrange(100)]) for _ in range(400)]
     in_order = sorted(values, key=lambda x: (x is None, -(x or 0)))
-    numbered = with_position(frame(sliced, "x int", zip(values)), [F.desc_nulls_last("x")])
+    numbered = with_position(frame(spark, "x int", zip(values)), [F.desc_nulls_last("x")])
     assert numbered.collect() == [(x, place) for place, x in enumerate(in_order, 1)]
 
 
-def test_identical_rows_spread_over_slices(sliced):
-    copies = sliced.range(8000, numPartitions=16).select((F.col("id") * 0).alias("x"))
+def test_identical_rows_spread_over_slices(spark):
+    copies = spark.range(8000, numPartitions=16).select((F.col("id") * 0).alias("x"))
     assert largest_partition(with_position(copies, ["x"])) <= 2000
 
 
-def test_a_key_is_followed_through_all_its_slices(sliced):
+def test_a_key_is_followed_through_all_its_slices(spark):
     rng = random.Random(2)
     rows = [(rng.choice(["hot", "hot", None, f"k{rng.randrange(40)}"]), t) for t in range(900)]
     expected = []
@@ -43,11 +36,11 @@ def test_a_key_is_followed_through_all_its_slices(sliced):
         earlier = [None, *((t,) for t in times)]
         expected += [(key, t, no + 1, (times[0],), earlier[no]) for no, t in enumerate(times)]
     rng.shuffle(rows)
-    assert_same_rows(with_sequence(frame(sliced, "k string, t int", rows), ["k"], ["t"]), expected)
+    assert_same_rows(with_sequence(frame(spark, "k string, t int", rows), ["k"], ["t"]), expected)
 
 
-def test_a_hot_key_is_not_walked_by_one_task(sliced):
-    rows = sliced.range(8000).selectExpr("if(id % 4 > 0, 0, id) AS k", "id AS t")
+def test_a_hot_key_is_not_walked_by_one_task(spark):
+    rows = spark.range(8000).selectExpr("if(id % 4 > 0, 0, id) AS k", "id AS t")
     walked = with_sequence(rows, ["k"], ["t"]).withColumn("task", F.spark_partition_id()).toPandas()
     assert walked["sequence_no"].max() == 6001
     assert walked["task"].value_counts().max() <= 2000

@@ -19,7 +19,7 @@ from metricloom.plans.startups.sql import (
 from metricloom.plans.tickets.sql import BUYER_DEVICE_PIVOT, TICKET_DEMAND_STUDY
 from metricloom.plans.venues.sql import MARKET_CONCLUSIONS
 from metricloom.streaming.sql import DAILY_ORDER_KPIS, MERGED_SESSIONS
-from tests.support import MANY_PARTITIONS, assert_matches_sql, configured, connect
+from tests.support import assert_matches_sql, connect
 
 # Per command: the export for each input, the table with the outcome, and the statement for it.
 STUDIES = {
@@ -134,8 +134,7 @@ def test_a_single_report_is_listed_and_written(spark, sample_dir, tmp_path, caps
 
 
 def test_sorted_export_files_follow_the_order_by_name(spark, sample_dir):
-    with configured(spark, MANY_PARTITIONS):
-        files = sorted(games_sorted_export(spark, sample_dir).inputFiles())
+    files = sorted(games_sorted_export(spark, sample_dir).inputFiles())
     positions = [n for file in files for n in pq.read_table(file)["position"].to_pylist()]
     assert len(files) > 1
     assert positions == list(range(1, len(positions) + 1))

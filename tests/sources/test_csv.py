@@ -76,8 +76,8 @@ def test_a_line_number_without_a_header_is_read(spark, export):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@example(['""', '"', "\\", '\\"', "#a", " x ", "\r", "a\r\nb", '"\n"', "я" * 50_000])
-@given(st.lists(st.text(' ,"\\\n\r\t#aЯ🦔', max_size=6), min_size=60, max_size=200))
+@example(['""', '"', "\\", '\\"', "#a", " x ", "\r", "a\r\nb", '"\n"', '\0"', "я" * 50_000])
+@given(st.lists(st.text(' ,"\\\n\r\t\0#aЯ🦔', max_size=6), min_size=60, max_size=200))
 def test_any_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     table = Table("texts", schema_of(first=TEXT, at=TIMESTAMP, last=TEXT))
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)
