@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from metricloom.functions.columns import ColumnOrName, as_column, named
 from metricloom.functions.tails import normal_tail, t_two_sided
 from metricloom.operators.reshape import stack_levels, where_present
-from metricloom.operators.significance import ALPHA, t_statistic, two_sample_moments, with_verdict
+from metricloom.operators.significance import (
+    ALPHA,
+    NO_VARIATION,
+    t_statistic,
+    two_sample_moments,
+    with_verdict,
+)
 
 
 @dataclass(frozen=True)
@@ -170,12 +176,44 @@ def proportion_test(
     """Two-sided z-test of equal success rates, with the columns of :func:`compare_rates`.
 
     It takes every row for an independent trial. Where users have many rows, confirm the result
-    with :func:`metricloom.operators.resampling.bootstrap_lift`.
+    with :func:`user_level_test`.
     """
     counts = arms.enrolled(df, by).groupBy(*by).agg(*arm_counts(arms, success))
     return with_verdict(compare_rates(counts), 2 * normal_tail(F.abs("z")), alpha)
 
 
+def user_level_test(
+    df: DataFrame,
+    arms: Arms,
+    success: ColumnOrName,
+    user: str,
+    by: Sequence[str] = (),
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """Test equal success rates with users, who were what was randomised, as the independent units.
+
+    Users seen in both arms are left out. The variance of each rate comes from the spread between
+    users by the delta method (Deng, Knoblich and Lu, 2018).
+    """
+    users = arms.enrolled(df, [*by, user]).groupBy(*by, user).agg(*arm_counts(arms, success))
+    figures = []
+    for side in arms.sides():
+        rows, good, in_arm = f"n_{side}", f"good_{side}", f"FILTER (WHERE n_{side} > 0)"
+        rate, count = f"try_divide(sum({good}), sum({rows}))", f"count(*) {in_arm}"
+        spread = (
+            f"var_samp({good}) {in_arm} - 2 * {rate} * covar_samp({good}, {rows}) {in_arm}"
+            f" + pow({rate}, 2) * var_samp({rows}) {in_arm}"
+        )
+        variance = f"if({spread} < {NO_VARIATION}D, 0, {spread}) * {count} / pow(sum({rows}), 2)"
+        figures += [f"{count} AS users_{side}", f"{rate} AS rate_{side}"]
+        figures += [f"if({count} > 1, {variance}, NULL) AS _variance_{side}"]
+    summary = users.where("n_a = 0 OR n_b = 0").groupBy(*by).agg(*map(F.expr, figures))
+    lift, error = F.expr("rate_b - rate_a"), F.expr("sqrt(_variance_a + _variance_b)")
+    outcome = named(lift=lift, std_error=error, z=F.try_divide(-lift, error))
+    tests = summary.select(*by, "users_a", "users_b", "rate_a", "rate_b", *outcome)
+    return with_verdict(tests, 2 * normal_tail(F.abs("z")), alpha)
+
+
 def _cohen_h(target: str) -> str:
     shift = f"2 * asin(sqrt({target})) - 2 * asin(sqrt(baseline))"
     return f"if({target} >= 0 AND {target} <= 1, {shift}, NULL)"

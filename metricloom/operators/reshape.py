@@ -1,6 +1,7 @@
 """Move between wide and long layouts, and complete results that must have fixed rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,17 @@ def where_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.where(" AND ".join(f"{quoted(c)} IS NOT NULL" for c in columns)) if columns else df
 
 
+def where_on_days(df: DataFrame, column: str, days: Sequence[date]) -> DataFrame:
+    """Keep the rows of the listed days, with a filter that reaches the file scan."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return df.where(f"{quoted(column)} IN ({listed})" if days else "false")
+
+
+def days_of(df: DataFrame, column: str) -> list[date]:
+    """The distinct dates in a column, in order. The calendar keeps this list short."""
+    return sorted(day for (day,) in where_present(df, [column]).select(column).distinct().collect())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping repeated rows."""
     return reduce(DataFrame.unionByName, frames)

@@ -13,6 +13,7 @@ from metricloom.functions.aggregates import sample_variance
 from metricloom.functions.columns import as_measure, named, quoted, record
 from metricloom.functions.ordering import COARSE_CELLS, FINE_CELLS, magnitude_cell
 from metricloom.functions.tails import f_tail, normal_tail, t_two_sided
+from metricloom.operators.ordered import with_position
 from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import medians
 from metricloom.operators.reshape import MEASURE, VALUE, stack_measures, where_present
@@ -22,7 +23,7 @@ ALPHA = 0.05
 Alternative = Literal["two_sided", "greater", "less"]
 
 # A sum of squares this small is rounding error: the values behind it are equal.
-_NO_VARIATION = 1e-12
+NO_VARIATION = 1e-12
 
 
 def with_verdict(tests: DataFrame, p_value: Column, alpha: float) -> DataFrame:
@@ -30,6 +31,19 @@ def with_verdict(tests: DataFrame, p_value: Column, alpha: float) -> DataFrame:
     return tests.withColumn("p_value", p_value).withColumn("reject", F.col("p_value") < alpha)
 
 
+def control_false_discoveries(tests: DataFrame, rate: float = ALPHA) -> DataFrame:
+    """Add ``discovery``: whether a ``p_value`` still counts, given how many tests were made.
+
+    On average at most ``rate`` of the discoveries are false (Benjamini and Hochberg, 1995).
+    Undefined tests do not count as made.
+    """
+    ranked = with_position(tests, [F.asc_nulls_last("p_value")], "_rank")
+    n_tests = ranked.agg(F.count("p_value")).scalar()
+    passing = ranked.where(F.col("p_value") * n_tests <= F.col("_rank") * rate)
+    threshold = passing.agg(F.coalesce(F.max("p_value"), F.lit(-1))).scalar()
+    return ranked.withColumn("discovery", F.col("p_value") <= threshold).drop("_rank")
+
+
 def two_sample_moments(group: str, value: str, samples: tuple[object, object]) -> Column:
     """Aggregate to a struct of both samples' sizes, means and variances: ``n_a`` to ``var_b``."""
     fields = {}
@@ -103,7 +117,7 @@ def levene_test(
         F.expr("sum((_n - 1) * _variance) AS _within"),
     )
     statistic = F.expr(
-        f"if(n_groups > 1 AND _within >= {_NO_VARIATION}D,"
+        f"if(n_groups > 1 AND _within >= {NO_VARIATION}D,"
         " _between / (n_groups - 1) / (_within / (n_values - n_groups)), NULL) AS levene_w"
     )
     p_value = f_tail("levene_w", F.expr("n_groups - 1"), F.expr("n_values - n_groups"))

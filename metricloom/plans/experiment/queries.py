@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.operators.ranking import rows_of_most_frequent
 from metricloom.operators.resampling import bootstrap_lift
-from metricloom.operators.significance import t_tests
+from metricloom.operators.significance import control_false_discoveries, t_tests
 from metricloom.plans.experiment import reports
 from metricloom.plans.experiment.reports import ARMS
 from metricloom.plans.experiment.study import run_study
@@ -69,6 +69,16 @@ def experiment_segment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.segment_readout(_sessions(spark, data_dir))
 
 
+def experiment_segment_discoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment readout, marking the effects that hold up among so many tests."""
+    return control_false_discoveries(experiment_segment_readout(spark, data_dir))
+
+
+def experiment_user_level_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the verdict survives counting users, not session rows, as independent."""
+    return reports.user_level_readout(_sessions(spark, data_dir))
+
+
 def experiment_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval for the lift that allows for one user's sessions being alike."""
     return bootstrap_lift(_sessions(spark, data_dir), ARMS, reports.good_session(), "user_id")

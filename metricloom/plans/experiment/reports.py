@@ -112,6 +112,17 @@ def segment_readout(sessions: DataFrame, by: Sequence[str] = ("region", "device"
     return tests.drop("good_a", "good_b", "leader")
 
 
+def user_level_readout(sessions: DataFrame) -> DataFrame:
+    """The readout without its optimistic assumptions, to see whether the verdict survives.
+
+    A session delivered twice counts once, users who saw both arms are left out, and the sessions
+    of one user are not taken for independent.
+    """
+    distinct = sessions.groupBy(ARMS.column, "user_id", "session_id")
+    outcomes = distinct.agg(F.max(good_session()).alias("good"))
+    return experiments.user_level_test(outcomes, ARMS, "good", "user_id")
+
+
 def _first_date(sessions: DataFrame) -> Column:
     return earliest(ARMS.enrolled(sessions), "session_date")
 

@@ -123,6 +123,33 @@ EXPERIMENT_SEGMENT_READOUT = f"""
         SELECT region, device, {RATE_COLUMNS} FROM {ENROLLED}
         WHERE region IS NOT NULL AND device IS NOT NULL GROUP BY region, device)"""
 
+EXPERIMENT_SEGMENT_DISCOVERIES = f"""
+    SELECT * EXCLUDE (scaled),
+        CASE WHEN p_value NOTNULL THEN min(scaled) OVER (ORDER BY p_value DESC) <= 0.05 END
+            AS discovery
+    FROM (
+        SELECT *, p_value * count(p_value) OVER () / row_number() OVER (ORDER BY p_value) AS scaled
+        FROM ({EXPERIMENT_SEGMENT_READOUT}))"""
+
+EXPERIMENT_USER_LEVEL_READOUT = f"""
+    WITH users AS (
+        SELECT min(test_group) AS arm, count(DISTINCT session_id) AS n,
+            count(DISTINCT session_id) FILTER (page_counter >= 4) AS good
+        FROM {ENROLLED} GROUP BY user_id HAVING count(DISTINCT test_group) = 1),
+    residuals AS (
+        SELECT arm, sum(good) OVER peers / sum(n) OVER peers AS rate,
+            pow((good - rate * n) / sum(n) OVER peers, 2)
+                * count(*) OVER peers / nullif(count(*) OVER peers - 1, 0) AS part
+        FROM users WINDOW peers AS (PARTITION BY arm)),
+    scores AS (
+        SELECT count(*) FILTER (arm = 'A') AS users_a, count(*) FILTER (arm = 'B') AS users_b,
+            min(rate) FILTER (arm = 'A') AS rate_a, min(rate) FILTER (arm = 'B') AS rate_b,
+            rate_b - rate_a AS lift,
+            sqrt(sum(part) FILTER (arm = 'A') + sum(part) FILTER (arm = 'B')) AS std_error,
+            -lift / nullif(std_error, 0) AS z
+        FROM residuals)
+    SELECT *, {_Z_VERDICT} FROM scores"""
+
 PAGE_DEPTH_T_TESTS = f"""
     WITH regions AS (
         SELECT region, {_MOMENTS} FROM (SELECT *, page_counter AS x FROM {ENROLLED})

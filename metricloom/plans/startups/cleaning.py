@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from metricloom.operators.cleaning import Entities, entity_side, split_entities, to_dates
 from metricloom.operators.dedup import duplicate_counts
 from metricloom.operators.profiling import row_loss
+from metricloom.operators.reshape import union_labelled, where_present
 from metricloom.sources.csv import unreadable_values
 from metricloom.sources.reports import ReportFolder
 from metricloom.sources.schemas import COMPANY_ROUNDS, DATE
@@ -48,9 +49,14 @@ def write_companies(dump: DataFrame, folder: ReportFolder) -> DataFrame:
 
 
 def write_funding_rounds(dump: DataFrame, folder: ReportFolder) -> DataFrame:
-    """Write the table of funding rounds and the number of its rows that repeat."""
+    """Write the table of funding rounds and how many repeat, as whole rows and by id."""
     table = folder.write("funding_rounds", funding_rounds(dump))
-    folder.write("funding_round_duplicates", duplicate_counts(table))
+    key = ["funding_round_id"]
+    checks = {
+        "whole_row": duplicate_counts(table),
+        "id": duplicate_counts(where_present(table, key), key),
+    }
+    folder.write("funding_round_duplicates", union_labelled(checks, "check_name"))
     return table
 
 

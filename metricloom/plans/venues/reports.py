@@ -18,7 +18,7 @@ from metricloom.sources.scratch import materialize
 # The city centre, as the directory names it.
 CENTRAL_DISTRICT = "Центральный административный округ"
 
-# From this many seats on, an entry is a food court or a banquet hall rather than one venue.
+# Capacities from this many seats on are outliers, and say nothing about a typical venue.
 USUAL_SEATS_LIMIT = 300
 SEAT_BINS = 70
 TOP_CHAINS = 15
@@ -121,7 +121,7 @@ def seats_histogram(venues: DataFrame, bins: int = SEAT_BINS) -> DataFrame:
 def top_chains(venues: DataFrame, k: int = TOP_CHAINS) -> DataFrame:
     """The ``k`` most widespread names, with their mean rating and a row for each category.
 
-    The directory's chain flag is often wrong, so names decide; filter on it first to rely on it.
+    The directory's chain flag can be wrong, so names decide; filter on it first to rely on it.
     """
     per_category = named(
         n_in_category=F.count("*"), rating_sum=F.sum("rating"), n_rated=F.count("rating")

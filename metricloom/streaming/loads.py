@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.columns import named
 from metricloom.functions.ordering import sort_key
-from metricloom.operators.reshape import complete_rows
+from metricloom.operators.reshape import complete_rows, days_of, where_on_days
 from metricloom.sources.schemas import APP_SESSIONS, DATE, DOUBLE, LONG, TEXT, schema_of
 from metricloom.sources.versioned import AppendTable, KeyedTable
 from metricloom.streaming.totals import DailyMembers, RunningTotals
@@ -32,8 +32,10 @@ class SessionStore:
 
     def merge(self, extract: DataFrame, label: str) -> None:
         """Insert the extract's new sessions and replace those that it has a better row for."""
+        if label in self._table.labels:
+            return
         columns = APP_SESSIONS.columns
-        stored = self._table.read_versions().select(*columns, F.lit(False).alias("arriving"))
+        stored = self._rivals_of(extract).select(*columns, F.lit(False).alias("arriving"))
         candidates = stored.union(extract.select(*columns, F.lit(True)))
         reversed_pages = candidates.withColumn("fewer_pages", F.expr("-bigint(page_counter)"))
         # On a full tie the stored row wins, so that merging the same rows again changes nothing.
@@ -42,7 +44,8 @@ class SessionStore:
             F.when(F.bool_and("arriving"), "inserted").otherwise("replaced").alias("action"),
         )
         changes = sessions.where("best.arriving").select("best.*", "action")
-        self._table.append(changes.withColumn("extract", F.lit(label)), label)
+        by_day = changes.withColumn("extract", F.lit(label)).sortWithinPartitions("session_date")
+        self._table.append(by_day, label)
 
     def read(self) -> DataFrame:
         """The current row of every session."""
@@ -65,6 +68,15 @@ class SessionStore:
         """For each logged extract, the number of sessions that it inserted and replaced."""
         return self._log.read()
 
+    def _rivals_of(self, extract: DataFrame) -> DataFrame:
+        """The stored rows of those days on which any session of the extract is stored.
+
+        Comparing ids first spares moving the whole history for an extract of a few days.
+        """
+        stored = self._table.read_versions()
+        again = stored.join(extract.select("session_id").distinct(), "session_id", "left_semi")
+        return where_on_days(stored, "session_date", days_of(again, "session_date"))
+
 
 class DailyOrderKpis:
     """Orders, exact distinct buyers and tickets per day, corrected when late orders come in."""

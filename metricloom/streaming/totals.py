@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.functions.aggregates import total
-from metricloom.functions.columns import named, quoted
-from metricloom.operators.reshape import stack_levels, where_present
+from metricloom.functions.columns import named
+from metricloom.operators.reshape import days_of, stack_levels, where_on_days, where_present
 from metricloom.sources.schemas import DATE, TEXT, schema_of
 from metricloom.sources.versioned import AppendTable, KeyedTable
 
@@ -63,7 +63,7 @@ class DailyMembers:
         Calling this again with the same batch and label returns the same increments.
         """
         ids = where_present(batch, [self.day]).select(self.day, *named(**members))
-        days = sorted(day for (day,) in ids.select(self.day).distinct().collect())
+        days = days_of(ids, self.day)
         entry = f"{days[0]}_{days[-1]}_{label}" if days else label
         if days:
             listed = stack_levels(ids, list(members), [self.day], "figure", "member")
@@ -80,5 +80,4 @@ class DailyMembers:
             return any(first <= day <= last for day in days)
 
         candidates = self._seen.read_batches(*filter(holds_any, self._seen.labels))
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        return candidates.where(f"{quoted(self.day)} IN ({listed})")
+        return where_on_days(candidates, self.day, days)

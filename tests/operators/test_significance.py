@@ -106,3 +106,20 @@ def test_swapping_the_arms_flips_lift_and_z(spark):
     for arms, sign in ((ARMS, 1), (experiments.Arms("arm", "B", "A"), -1)):
         test = experiments.proportion_test(rows, arms, "good").select("lift", "z", "p_value")
         assert test.first() == pytest.approx((sign * 0.6, -sign * z, math.erfc(z / math.sqrt(2))))
+
+
+def test_repeating_each_users_sessions_adds_no_evidence_at_user_level(spark):
+    users = [("A" if n < 20 else "B", n, int(n % 20 < (8 if n < 20 else 12))) for n in range(40)]
+    in_both_arms = [("A", 99, 0), ("B", 99, 1)]
+    rows = frame(spark, "arm string, user int, good int", users * 25 + in_both_arms)
+    assert experiments.proportion_test(rows, ARMS, "good").first().reject
+    test = experiments.user_level_test(rows, ARMS, "good", "user").drop("z", "p_value")
+    assert_same_rows(test, [(20, 20, 0.4, 0.6, 0.2, math.sqrt(2 * 0.24 / 19), False)])
+
+
+def test_a_passing_p_value_carries_all_smaller_ones(spark):
+    expected = [(0.02, True), (0.03, True), (0.035, True), (0.9, False), (None, None)]
+    tests = frame(spark, "p_value double", [row[:1] for row in expected])
+    assert_same_rows(significance.control_false_discoveries(tests), expected)
+    lone = frame(spark, "p_value double", zip([0.04, 0.9]))
+    assert_same_rows(significance.control_false_discoveries(lone), [(0.04, False), (0.9, False)])
