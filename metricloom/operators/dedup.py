@@ -23,7 +23,8 @@ def group_copies(df: DataFrame, keys: Sequence[str]) -> GroupedData:
     Spark sorts in order to aggregate text, and sorts fastest when the first key tells rows apart.
     """
     names = [quoted(key) for key in keys]
-    return df.groupBy(F.xxhash64(*names).alias("_hash"), *names) if keys[1:] else df.groupBy(*names)
+    leading = [F.xxhash64(*names).alias("_hash")] if len(keys) > 1 else []
+    return df.groupBy(*leading, *names)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: ColumnOrName) -> DataFrame:

@@ -9,7 +9,6 @@ record per slice.
 from collections.abc import Sequence
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +29,8 @@ def with_position(
     sliced = checkpoint(_sorted_slices(df, order_by))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    starts = F.lit(np.fromiter(accumulate(in_order, initial=1), np.int64))
-    return sliced.withColumn(name, F.get(starts, "_slice") + F.col("_row")).drop("_slice", "_row")
+    starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=1))
+    return sliced.withColumn(name, F.expr(f"array({starts})[_slice] + _row")).drop("_slice", "_row")
 
 
 def with_sequence(
@@ -97,18 +96,22 @@ def _sorted_slices(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame
 
 
 def _carried_in(sliced: DataFrame, keys: Sequence[str], row: Column) -> DataFrame:
-    """For each slice that starts in the middle of a key, what earlier slices hold of that key."""
+    """For each slice that starts in the middle of a key, what earlier slices hold of that key.
+
+    Only the key that closes a slice can go on in the next. So each slice reports the key that it
+    opens with, and the length, first row and last row of the run that it closes with.
+    """
     key = F.struct(*keys)
     ends = sliced.groupBy("_slice").agg(
         F.min(key).alias("opening_key"),
-        F.max(record(key=key, lead=-F.col("_row"), row=row)).alias("closing_run"),
+        F.max(record(key=key, minus_place=-F.col("_row"), row=row)).alias("closing_run"),
         F.max(record(place="_row", row=row)).alias("closing_row"),
     )
     edges = ends.selectExpr(
         "_slice AS _into",
         """stack(2,
             false, opening_key, NULL, NULL, NULL,
-            true, closing_run.key, closing_row.place + closing_run.lead + 1,
+            true, closing_run.key, closing_row.place + closing_run.minus_place + 1,
                 closing_run.row, closing_row.row
         ) AS (closes, _key, n_rows, first_row, last_row)""",
     )

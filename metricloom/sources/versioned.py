@@ -60,6 +60,7 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
+        self.path = path
         self.schema = schema
         self._log = _CommitLog(spark, path)
 

@@ -35,7 +35,7 @@ def track_bookings(
     orders = read_arrivals(spark, orders_path, schemas.TICKET_ORDERS)
     bookings = group_copies(orders, BOOKING_KEY).agg(*kept)
     rows = bookings.select("order_id", *BOOKING_KEY, "service_name", "n_copies")
-    return start_upserts(rows, BOOKING_KEY, output_dir, "bookings", interval)
+    return start_upserts(rows, BOOKING_KEY, f"{output_dir}/bookings", interval)
 
 
 def track_region_revenue(
@@ -64,4 +64,4 @@ def track_region_revenue(
 
     orders = read_arrivals(spark, orders_path, schemas.TICKET_ORDERS)
     needed = orders.select(DAY, "event_id", "currency_code", "revenue", "tickets_count")
-    return start_stream(needed, commit, totals.table, output_dir, interval)
+    return start_stream(needed, commit, totals.table, interval)

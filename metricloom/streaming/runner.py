@@ -52,7 +52,6 @@ def start_stream(
     stream: DataFrame,
     commit: Callable[[DataFrame, str], None],
     table: KeyedTable,
-    output_dir: str,
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamJob:
@@ -64,26 +63,28 @@ def start_stream(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
-        if label in table.labels:
+        committed = len(table.labels)
+        if number == committed:
+            commit(batch, f"batch-{number}")
+        elif number == committed - 1:
             # The table already has this batch, but stream state is saved only by computing it.
             batch.write.format("noop").mode("append").save()
         else:
-            commit(batch, label)
+            raise RuntimeError(f"{table.path} has {committed} batches but was sent batch {number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
-    return StreamJob(writer.start(checkpointLocation=f"{output_dir}/checkpoint"), table)
+    return StreamJob(writer.start(checkpointLocation=f"{table.path}/_checkpoint"), table)
 
 
 def start_upserts(
-    aggregate: DataFrame, key: Sequence[str], output_dir: str, name: str, interval: str | None
+    aggregate: DataFrame, key: Sequence[str], path: str, interval: str | None = None
 ) -> StreamJob:
-    """Mirror a streaming aggregate in the table ``name``, writing only the rows that change."""
+    """Mirror a streaming aggregate in the table at ``path``, writing only the rows that change."""
     spark = aggregate.sparkSession
-    table = KeyedTable(spark, f"{output_dir}/{name}", aggregate.schema, key)
+    table = KeyedTable(spark, path, aggregate.schema, key)
     with _state_on_disk(spark):
-        return start_stream(aggregate, table.append, table, output_dir, interval, "update")
+        return start_stream(aggregate, table.append, table, interval, "update")
 
 
 @contextmanager

@@ -49,7 +49,7 @@ def track_engagement(
 
     sessions = read_arrivals(spark, sessions_path, APP_SESSIONS)
     needed = sessions.select(DAY, "user_id", "session_id", "registration_flag", "page_counter")
-    return start_stream(needed, commit, totals.table, output_dir, interval)
+    return start_stream(needed, commit, totals.table, interval)
 
 
 def monitor_experiment(
@@ -69,7 +69,7 @@ def monitor_experiment(
     def commit(all_days: DataFrame, label: str) -> None:
         monitor.replace(compare_rates(all_days.withColumns(so_far)), label)
 
-    return start_stream(daily, commit, monitor, output_dir, interval, "complete")
+    return start_stream(daily, commit, monitor, interval, "complete")
 
 
 def alert_on_arm_overlap(
@@ -83,4 +83,4 @@ def alert_on_arm_overlap(
     sessions = ARMS.enrolled(read_arrivals(spark, sessions_path, APP_SESSIONS))
     users = sessions.groupBy("user_id").agg(*named(**firsts))
     alerts = where_present(users, list(firsts)).withColumn("crossed_ts", F.greatest(*firsts))
-    return start_upserts(alerts, ["user_id"], output_dir, "alerts", interval)
+    return start_upserts(alerts, ["user_id"], f"{output_dir}/alerts", interval)

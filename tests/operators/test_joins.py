@@ -7,14 +7,7 @@ import pytest
 from metricloom.operators import joins, pinned
 from metricloom.operators.hierarchy import find_roots
 from metricloom.operators.sets import key_overlap
-from tests.support import assert_same_rows, configured, frame, plan_of
-
-# Makes a few thousand rows count as too large to broadcast or to leave in one partition.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+from tests.support import AS_IF_HUGE, assert_same_rows, configured, frame, plan_of
 
 
 @pytest.fixture

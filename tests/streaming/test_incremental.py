@@ -84,6 +84,15 @@ def test_a_running_stream_takes_a_backlog_in_bounded_batches(spark, hostile_dir,
     assert spark.conf.getAll == settings_before
 
 
+def test_a_stream_refuses_a_table_that_is_ahead_of_its_checkpoint(spark, hostile_dir, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "monitor"), sessions.MONITOR, ["session_date"])
+    for label in ("batch-0", "batch-1"):
+        table.append(table.read(), label)
+    job = sessions.monitor_experiment(spark, f"{hostile_dir}/app_sessions.parquet", str(tmp_path))
+    with pytest.raises(StreamingQueryException, match="has 2 batches but was sent batch 0"):
+        job.finish()
+
+
 def test_kpis_resume_at_the_first_load_not_done(spark, hostile_dir, tmp_path):
     parts = read_parts(spark, hostile_dir, "ticket_orders")
     loads.refresh_daily_kpis(spark, {"part-0": parts["part-0"]}, str(tmp_path))
