@@ -10,8 +10,10 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, Stri
 from metricloom.functions.columns import ColumnOrName, as_column
 
 # Spark's own casts are too forgiving: they read '1d' and 'NaN' as numbers and '2009' as a date.
-_DECIMAL = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
-_INTEGER = r"^ *[+-]?[0-9]+ *\z"
+_DIGITS = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)"
+_DECIMAL = _DIGITS + r"([eE][+-]?[0-9]++)? *\z"
+# Exact decimal arithmetic would take minutes over an exponent in the millions.
+_SHORT_DECIMAL = _DIGITS + r"([eE][+-]?[0-9]{1,3})? *\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -22,11 +24,10 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
-def parse_integer(text: ColumnOrName) -> Column:
+def parse_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """A number truncated to a whole one. Long ids keep digits that a double would lose."""
     text = as_column(text)
-    truncated = parse_number(text).try_cast("bigint")
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).otherwise(truncated)
+    return F.when(text.rlike(_SHORT_DECIMAL), text.try_cast("decimal(38, 19)").try_cast(data_type))
 
 
 def parse_date(text: ColumnOrName) -> Column:
@@ -40,7 +41,7 @@ def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return as_column(text)
     if isinstance(data_type, IntegralType):
-        return parse_integer(text).try_cast(data_type.simpleString())
+        return parse_integer(text, data_type.simpleString())
     if isinstance(data_type, DoubleType):
         return parse_number(text)
     if isinstance(data_type, DateType):

@@ -4,7 +4,8 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from metricloom.functions.columns import quoted
@@ -12,7 +13,8 @@ from metricloom.functions.parsing import parse_as
 from metricloom.sources.reports import ReportFolder
 from metricloom.sources.schemas import TEXT, Table, schema_of
 
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "null")
+# Fields that mean a missing value, as an empty field always does.
+MISSING_TOKENS = ("NA", "N/A", "NaN", "null")
 UNREADABLE = "unreadable"
 
 # A quote inside a quoted field is doubled. Backslashes, NULs and outer spaces are ordinary text.
@@ -98,20 +100,33 @@ def _to_parse(df: DataFrame, table: Table) -> dict[str, DataType]:
 
 
 def _typed(df: DataFrame, table: Table) -> DataFrame:
-    """Parse the text columns, and list for each row those that had a value and lost it."""
+    """Parse the text columns, and list for each row those that had a value and lost it.
+
+    The columns of one type are parsed as one array. With a parser per column, a wide table would
+    turn into a method too long for the JVM to compile.
+    """
     types = _to_parse(df, table)
-    parsed = df.withColumns({f"_{name}": parse_as(name, kind) for name, kind in types.items()})
-    lost = [f"if(`{name}` IS NOT NULL AND `_{name}` IS NULL, '{name}', NULL)" for name in types]
-    return parsed.selectExpr(
-        *(f"`_{name}` AS `{name}`" if name in types else quoted(name) for name in table.columns),
+    arrays, values = {}, {name: quoted(name) for name in table.columns}
+    for number, data_type in enumerate(dict.fromkeys(types.values())):
+        names = [name for name in types if types[name] == data_type]
+        arrays[f"_parsed{number}"] = _parse_all(names, data_type)
+        values |= {name: f"_parsed{number}[{place}]" for place, name in enumerate(names)}
+    lost = [f"if({quoted(n)} IS NOT NULL AND {values[n]} IS NULL, '{n}', NULL)" for n in types]
+    return df.withColumns(arrays).selectExpr(
+        *(f"{value} AS {quoted(name)}" for name, value in values.items()),
         f"concat_ws(',', {', '.join(lost) or 'NULL'}) AS {UNREADABLE}",
     )
 
 
+def _parse_all(names: Sequence[str], data_type: DataType) -> Column:
+    return F.transform(F.array(*names), lambda text: parse_as(text, data_type))
+
+
 def _count_unreadable(typed: DataFrame, names: Iterable[str]) -> DataFrame:
     counts = ", ".join(f"('{n}', count_if(find_in_set('{n}', {UNREADABLE}) > 0))" for n in names)
     layout = "array<struct<column_name string, n_unreadable bigint>>"
-    return typed.selectExpr(f"inline(CAST(array({counts}) AS {layout}))")
+    affected = typed.where(F.col(UNREADABLE) != "")
+    return affected.selectExpr(f"inline(CAST(array({counts}) AS {layout}))")
 
 
 def _read_text(
@@ -132,6 +147,7 @@ def _read_text(
     checkable = all(headers) and len({header.lower() for header in headers}) == len(headers)
     layout = schema_of(**dict.fromkeys(headers if checkable else names, TEXT))
     reader = spark.read.schema(layout).options(header=True, enforceSchema=not checkable, **options)
-    text = reader.csv(path).toDF(*names)
-    declared = [f"string(NULL) AS {quoted(n)}" if n in absent else quoted(n) for n in table.columns]
-    return text.selectExpr(*declared).replace(list(missing_tokens), None)
+    text = reader.csv(path).toDF(*names).withColumn("_tokens", F.lit(["", *missing_tokens]))
+    values = {n: f"if(array_contains(_tokens, {quoted(n)}), NULL, {quoted(n)})" for n in names}
+    values |= dict.fromkeys(absent, "string(NULL)")
+    return text.selectExpr(*(f"{values[name]} AS {quoted(name)}" for name in table.columns))

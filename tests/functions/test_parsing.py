@@ -14,7 +14,10 @@ def test_only_plain_decimals_are_numbers(spark):
 
 def test_integers_are_truncated_and_long_ones_stay_exact(spark):
     cases = {"2006.0": 2006, "-2.9": -2, " 12 ": 12, "9007199254740993": 9007199254740993}
-    assert_maps(spark, "string", parsing.parse_integer, cases | dict.fromkeys(["1e30", "9" * 20]))
+    cases |= {"1.5E3": 1500, "+7.": 7, str(-(2**63)): -(2**63)}
+    others = ["1e30", str(2**63), "1e-999999999", "1d", None]
+    assert_maps(spark, "string", parsing.parse_integer, cases | dict.fromkeys(others))
+    assert_maps(spark, "string", lambda x: parsing.parse_integer(x, "int"), {"5": 5, "3e9": None})
 
 
 def test_only_real_dates_in_iso_form_are_dates(spark):

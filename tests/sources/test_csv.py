@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from metricloom.plans.startups.cleaning import DATED_DUMP
-from metricloom.sources.csv import MISSING_TOKENS, ingest_csv, read_csv, write_csv
+from metricloom.sources.csv import ingest_csv, read_csv, write_csv
 from metricloom.sources.schemas import (
     DATE,
     DOUBLE,
@@ -46,6 +46,13 @@ def test_unreadable_values_become_null_and_are_counted(spark, export, tmp_path):
     assert_same_rows(report, [("units", 1), ("price", 2), ("sold_on", 1)])
 
 
+def test_a_table_of_text_takes_its_own_missing_tokens(spark, export, tmp_path):
+    codes = Table("codes", schema_of(code=TEXT, name=TEXT))
+    loaded = ingest_csv(spark, export('code,name\nNA,?\n"",x\n'), codes, str(tmp_path), ["?"])
+    assert_same_rows(loaded, [("NA", None), (None, "x")])
+    assert spark.read.parquet(str(tmp_path / "unreadable_values")).isEmpty()
+
+
 def test_columns_are_matched_by_header_in_a_file_from_windows(spark, export):
     path = export("﻿Price,Extra,Item Name,Units\r\n2,ignored,чай,3\r\n")
     table = replace(SALES, optional=("sold_on",))
@@ -81,7 +88,7 @@ def test_a_line_number_without_a_header_is_read(spark, export):
 def test_any_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     table = Table("texts", schema_of(first=TEXT, at=TIMESTAMP, last=TEXT))
     moment = datetime(2024, 3, 31, 2, 30, 0, 123456)
-    rows = [(text, moment, text) for text in texts if text not in MISSING_TOKENS] + [(None,) * 3]
+    rows = [(text, moment, text) for text in texts if text] + [(None,) * 3]
     path = str(tmp_path_factory.mktemp("trip") / "texts")
     write_csv(frame(spark, table.schema.toDDL(), rows), path)
     assert_same_rows(read_csv(spark, path, table), rows)
