@@ -23,7 +23,7 @@ def group_copies(df: DataFrame, keys: Sequence[str]) -> GroupedData:
     Spark sorts in order to aggregate text, and sorts fastest when the first key tells rows apart.
     """
     names = [quoted(key) for key in keys]
-    leading = [F.xxhash64(*names).alias("_hash")] if len(keys) > 1 else []
+    leading = [F.hash(*names).alias("_hash")] if len(keys) > 1 else []
     return df.groupBy(*leading, *names)
 
 

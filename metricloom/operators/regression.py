@@ -5,7 +5,6 @@ loss, and a Newton step on those sums gives the next weights. A linear model tak
 logistic one about seven, where a quasi-Newton solver would scan unscaled features a hundred times.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -126,7 +125,9 @@ def _examples(df: DataFrame, label: str, model: Model) -> DataFrame:
 
 
 def _weight_map(weights: Mapping[str, float]) -> Column:
-    return F.from_json(F.lit(json.dumps(dict(weights))), "map<string, double>")
+    """A constant map. Its keys come from the data, so they go in as bytes rather than as SQL."""
+    entries = ", ".join(f"X'{term.encode().hex()}', {w!r}D" for term, w in weights.items())
+    return F.expr(f"CAST(map({entries}) AS map<string, double>)")
 
 
 def _score(terms: Sequence[tuple[Column, Column]], weights: Column) -> Column:
@@ -158,11 +159,13 @@ class _Derivatives:
                 "_rows * s - _labels AS slope",
                 "double(_rows) AS bend",
             ]
-        entries = ["NULL, NULL, loss", *(f"t{i}, NULL, slope * x{i}" for i in places)]
-        entries += [
-            f"t{i}, t{j}, bend * x{i} * x{j}" for i, j in combinations_with_replacement(places, 2)
-        ]
-        self._entries = f"stack({len(entries)}, {', '.join(entries)}) AS (a, b, amount)"
+        # Rows with the same terms are summed first, and only those sums are dealt out by term.
+        entries = {"NULL, NULL": "loss"} | {f"t{i}, NULL": f"slope * x{i}" for i in places}
+        for i, j in combinations_with_replacement(places, 2):
+            entries[f"t{i}, t{j}"] = f"bend * x{i} * x{j}"
+        listed = ", ".join(f"{names}, sum({amount})" for names, amount in entries.items())
+        self._names = [f"t{i}" for i in places]
+        self._entries = F.expr(f"stack({len(entries)}, {listed}) AS (a, b, amount)")
 
     def at(self, weights: Mapping[str, float]) -> pd.DataFrame:
         """Sums by terms ``a, b``: the loss has neither, the gradient one, the curvature both."""
@@ -170,7 +173,8 @@ class _Derivatives:
             self._rows.withColumn("weights", _weight_map(weights))
             .selectExpr("*", f"{self._score} AS s")
             .selectExpr("*", *self._loss)
-            .selectExpr(self._entries)
+            .groupBy(*self._names)
+            .agg(self._entries)
             .groupBy("a", "b")
             .agg(F.expr("sum(amount) AS amount"))
             .limit(MAX_TERM_PAIRS + 1)
