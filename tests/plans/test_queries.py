@@ -1,5 +1,6 @@
 """Every query that has a DuckDB statement returns what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -14,9 +15,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, hostile_dir, empty_dir):
+    """Start the checks of the selected queries a few at a time, as one leaves most cores idle."""
+    tests = [t for t in request.session.items if t.function is test_query_matches_its_statement]
+    folders = (sample_dir, hostile_dir, empty_dir)
+    with ThreadPoolExecutor(3) as pool:
+        yield {
+            name: pool.submit(check_query, spark, REPORTS[name], STATEMENTS[name], *folders)
+            for name in (test.callspec.params["name"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
-def test_query_matches_its_statement(spark, sample_dir, hostile_dir, empty_dir, name):
-    check_query(spark, REPORTS[name], STATEMENTS[name], sample_dir, hostile_dir, empty_dir)
+def test_query_matches_its_statement(checks, name):
+    checks[name].result()
 
 
 def test_every_other_query_has_a_test_of_its_own():

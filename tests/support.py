@@ -1,9 +1,8 @@
 """Build small inputs, and compare results with DuckDB statements or plain Python rows."""
 
-import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -71,9 +70,8 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
     """The physical plan as text; after ``df.collect()``, the one that actually ran."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode=mode)
-    return printed.getvalue()
+    # explain() only prints this, and standard output cannot be captured per thread.
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -96,15 +94,14 @@ def check_query(
 ) -> None:
     """On each data folder the query matches the statement, with a plan that scales."""
 
-    def checked(folder: str) -> DataFrame:
+    def check(folder: str) -> None:
         result = query(spark, folder)
         assert_matches_sql(result, folder, sql)
-        return result
-
-    for result in side_by_side(spark, *(partial(checked, folder) for folder in folders)):
         plan = plan_of(result)
         assert not [node for node in UNSCALABLE_NODES if node in plan], plan
 
+    side_by_side(spark, *(partial(check, folder) for folder in folders))
+
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the statement's column names, types and rows, in any row order."""
