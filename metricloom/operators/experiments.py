@@ -7,7 +7,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import ColumnOrName, as_column, named
+from metricloom.functions.columns import ColumnOrName, as_column, named, record
 from metricloom.functions.tails import normal_tail, t_two_sided
 from metricloom.operators.reshape import stack_levels, where_present
 from metricloom.operators.significance import (
@@ -190,28 +190,27 @@ def user_level_test(
     by: Sequence[str] = (),
     alpha: float = ALPHA,
 ) -> DataFrame:
-    """Test equal success rates with users, who were what was randomised, as the independent units.
+    """Test equal success rates with users rather than rows as the independent units.
 
     Users seen in both arms are left out. The variance of each rate comes from the spread between
     users by the delta method (Deng, Knoblich and Lu, 2018).
     """
     users = arms.enrolled(df, [*by, user]).groupBy(*by, user).agg(*arm_counts(arms, success))
-    figures = []
-    for side in arms.sides():
-        rows, good, in_arm = f"n_{side}", f"good_{side}", f"FILTER (WHERE n_{side} > 0)"
-        rate, count = f"try_divide(sum({good}), sum({rows}))", f"count(*) {in_arm}"
-        spread = (
-            f"var_samp({good}) {in_arm} - 2 * {rate} * covar_samp({good}, {rows}) {in_arm}"
-            f" + pow({rate}, 2) * var_samp({rows}) {in_arm}"
-        )
-        variance = f"if({spread} < {NO_VARIATION}D, 0, {spread}) * {count} / pow(sum({rows}), 2)"
-        figures += [f"{count} AS users_{side}", f"{rate} AS rate_{side}"]
-        figures += [f"if({count} > 1, {variance}, NULL) AS _variance_{side}"]
-    summary = users.where("n_a = 0 OR n_b = 0").groupBy(*by).agg(*map(F.expr, figures))
-    lift, error = F.expr("rate_b - rate_a"), F.expr("sqrt(_variance_a + _variance_b)")
+    per_arm = {f"_{side}": _rate_over_users(f"n_{side}", f"good_{side}") for side in arms.sides()}
+    summary = users.where("n_a = 0 OR n_b = 0").groupBy(*by).agg(*named(**per_arm))
+    lift, error = F.expr("_b.rate - _a.rate"), F.expr("sqrt(_a.variance + _b.variance)")
+    sizes = named(users_a="_a.users", users_b="_b.users", rate_a="_a.rate", rate_b="_b.rate")
     outcome = named(lift=lift, std_error=error, z=F.try_divide(-lift, error))
-    tests = summary.select(*by, "users_a", "users_b", "rate_a", "rate_b", *outcome)
-    return with_verdict(tests, 2 * normal_tail(F.abs("z")), alpha)
+    return with_verdict(summary.select(*by, *sizes, *outcome), 2 * normal_tail(F.abs("z")), alpha)
+
+
+def _rate_over_users(rows_column: str, good_column: str) -> Column:
+    """Aggregate the users of one arm to their number, their pooled rate and its variance."""
+    rows, good = (F.when(F.col(rows_column) > 0, F.col(c)) for c in (rows_column, good_column))
+    users, rate = F.count(rows), F.sum(good) / F.sum(rows)
+    spread = F.var_samp(good) - 2 * rate * F.covar_samp(good, rows) + rate**2 * F.var_samp(rows)
+    variance = F.when(spread < NO_VARIATION, 0).otherwise(spread) * users / F.sum(rows) ** 2
+    return record(users=users, rate=rate, variance=variance)
 
 
 def _cohen_h(target: str) -> str:

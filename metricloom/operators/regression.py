@@ -135,7 +135,11 @@ def _score(terms: Sequence[tuple[Column, Column]], weights: Column) -> Column:
 
 
 class _Derivatives:
-    """The aggregate behind one pass, prepared once and run for each set of weights."""
+    """The aggregate behind one pass, prepared once and run for each set of weights.
+
+    An example's terms have the names ``t0, t1, ...`` and the values ``x0, x1, ...``. At its score
+    ``s``, ``slope`` and ``bend`` are the first and second derivative of its ``loss``.
+    """
 
     def __init__(self, model: Model, examples: DataFrame):
         terms = model.terms()

@@ -137,10 +137,7 @@ def _read_text(
     first_record = spark.read.options(**options).csv(path).first()
     headers = [header or "" for header in first_record or table.columns]
     names = snake_case_names(headers, table.header_overrides)
-    absent = [name for name in table.columns if name not in names]
-    required = [name for name in absent if name not in table.optional]
-    if required:
-        raise ValueError(f"{path} lacks the {table.name} columns {required}")
+    table.require_columns(names, path)
 
     # Given the raw headers as its schema, Spark checks that every file has those same headers.
     # It only accepts them if they are non-empty and differ in more than case.
@@ -149,5 +146,5 @@ def _read_text(
     reader = spark.read.schema(layout).options(header=True, enforceSchema=not checkable, **options)
     text = reader.csv(path).toDF(*names).withColumn("_tokens", F.lit(["", *missing_tokens]))
     values = {n: f"if(array_contains(_tokens, {quoted(n)}), NULL, {quoted(n)})" for n in names}
-    values |= dict.fromkeys(absent, "string(NULL)")
+    values = dict.fromkeys(table.optional, "string(NULL)") | values
     return text.selectExpr(*(f"{values[name]} AS {quoted(name)}" for name in table.columns))

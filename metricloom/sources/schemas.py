@@ -1,6 +1,6 @@
 """Declared schemas of the exports that the studies read."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
@@ -30,6 +30,12 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def require_columns(self, found: Collection[str], path: str) -> None:
+        """Refuse an export that lacks a column, which Spark would silently read as all null."""
+        absent = [name for name in self.columns if name not in found and name not in self.optional]
+        if absent:
+            raise ValueError(f"{path} lacks the {self.name} columns {absent}")
+
     def with_columns(self, **types: T.DataType) -> "Table":
         """The same export with some columns added, or declared in other types."""
         return replace(self, schema=schema_of(**{f.name: f.dataType for f in self.schema} | types))

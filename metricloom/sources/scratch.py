@@ -39,8 +39,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table, for rows that several passes will read.
 
     Later passes read only the columns they need, and Spark plans joins from the table's true size.
+    The table's folder, which this call creates, is removed when the application ends.
     """
-    return write_table(df, scratch_path(df.sparkSession, "stage"))
+    context = df.sparkSession.sparkContext
+    path = scratch_path(df.sparkSession, "stage")
+    table = write_table(df, path)
+    own_folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    own_folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(own_folder)
+    return table
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ def table_path(data_dir: str, table: Table) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table from a data folder."""
-    return read_export(spark, table_path(data_dir, table), table)
+    """Read a table from a data folder, trusting it to have the declared columns."""
+    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
 def read_export(spark: SparkSession, path: str, table: Table, stage: bool = True) -> DataFrame:
@@ -43,6 +43,7 @@ def read_export(spark: SparkSession, path: str, table: Table, stage: bool = True
     ``stage=False`` when one scan is all that follows.
     """
     if path.rstrip("/").endswith(".parquet"):
+        table.require_columns(spark.read.parquet(path).columns, path)
         return spark.read.schema(table.schema).parquet(path)
     rows = read_csv(spark, path, table)
     return materialize(rows) if stage else rows

@@ -112,3 +112,8 @@ def test_loading_goes_on_past_an_absent_export(spark, export, tmp_path):
 def test_any_other_failure_stops_the_load(spark, export):
     with pytest.raises(ValueError, match="lacks the sales columns"):
         load_exports(spark, [(SALES, export("something,else\n1,2\n"))])
+
+
+def test_the_wrong_parquet_table_is_refused_too(spark, sample_dir):
+    with pytest.raises(ValueError, match="lacks the readers columns"):
+        load_exports(spark, [(READERS, f"{sample_dir}/games.parquet")])
