@@ -50,10 +50,10 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     values = stack_levels(df, columns, [], "column_name", "column_value")
     counts = values.groupBy("column_name", "column_value").agg(F.count("*").alias("n_rows"))
-    sizes = [part for name in columns for part in (F.lit(name), F.count(quoted(name)))]
-    filled = df.agg(F.create_map(*sizes)).scalar()[F.col("column_name")]
-    share = F.when(F.col("column_value").isNotNull(), F.try_divide("n_rows", filled))
-    return counts.withColumn("share", share)
+    filled = F.when(F.col("column_value").isNotNull(), F.col("n_rows"))
+    one_row_per_column = counts.groupBy("column_name").agg(F.sum(filled).alias("_filled"))
+    shares = counts.join(F.broadcast(one_row_per_column), "column_name")
+    return shares.withColumn("share", filled / F.col("_filled")).drop("_filled")
 
 
 def coverage(

@@ -46,6 +46,13 @@ def test_cleaning_carries_only_the_columns_that_a_report_uses(spark, sample_dir)
     assert not re.search("cinema_circuit|service_name|event_name|venue_address", plan)
 
 
+def test_value_counts_take_their_totals_from_the_same_scan(spark, sample_dir):
+    counts = REPORTS["column_value_counts"](spark, sample_dir)
+    counts.collect()
+    final_plan = plan_of(counts).split("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
+
+
 def test_the_orders_of_a_best_selling_event_are_joined_by_several_tasks(spark):
     orders = spark.range(90_000).selectExpr(
         "if(id % 3 = 0, 7, id % 5000) AS event_id", "'p' AS service_name", "id / 7 AS revenue_rub"
