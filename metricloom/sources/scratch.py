@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricloom.sources.files import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,11 +43,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Later passes read only the columns they need, and Spark plans joins from the table's true size.
     The table's folder, which this call creates, is removed when the application ends.
     """
-    context = df.sparkSession.sparkContext
     path = scratch_path(df.sparkSession, "stage")
     table = write_table(df, path)
-    own_folder = context._jvm.org.apache.hadoop.fs.Path(path)
-    own_folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(own_folder)
+    SharedPath(df.sparkSession, path).remove_at_exit()
     return table
 
 

@@ -33,7 +33,7 @@ def table_path(data_dir: str, table: Table) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table from a data folder, trusting it to have the declared columns."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    return _read_parquet(spark, table_path(data_dir, table), table)
 
 
 def read_export(spark: SparkSession, path: str, table: Table, stage: bool = True) -> DataFrame:
@@ -44,11 +44,16 @@ def read_export(spark: SparkSession, path: str, table: Table, stage: bool = True
     """
     if path.rstrip("/").endswith(".parquet"):
         table.require_columns(spark.read.parquet(path).columns, path)
-        return spark.read.schema(table.schema).parquet(path)
+        return _read_parquet(spark, path, table)
     rows = read_csv(spark, path, table)
     return materialize(rows) if stage else rows
 
 
+def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    # Spark moves the columns that a table is partitioned by to the end; this puts them back.
+    return spark.read.schema(table.schema).parquet(path).selectExpr(*map(quoted, table.columns))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer can remove from any plan."""
     nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from metricloom.sources.files import SharedPath
 from metricloom.sources.tables import empty_table
 
 _VERSION = "_version"
@@ -30,12 +31,9 @@ class _CommitLog:
     """The marker files of one table. Each is named after its folder, its kind and its label."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = path.rstrip("/")
-        self._to_hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._markers = self._to_hadoop(f"{self._path}/_commits")
-        self._files = self._markers.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        found = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
-        self.commits = sorted(self._parse(marker.getPath().getName()) for marker in found)
+        self.commits = sorted(map(self._parse, SharedPath(spark, f"{self._path}/_commits").names()))
 
     def write(self, rows: DataFrame, label: str, is_snapshot: bool) -> None:
         version = len(self.commits)
@@ -43,12 +41,11 @@ class _CommitLog:
         marker = f"{version:010d}-{uuid.uuid4().hex}.{kind}.{quote(label, safe='')}"
         commit = self._parse(marker)
         rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(commit.folder)
-        self._files.create(self._to_hadoop(self._markers, marker), False).close()
+        SharedPath(self._spark, f"{self._path}/_commits/{marker}").create_empty()
         self.commits.append(commit)
 
     def size(self, commits: Sequence[_Commit]) -> int:
-        summaries = (self._files.getContentSummary(self._to_hadoop(c.folder)) for c in commits)
-        return sum(summary.getLength() for summary in summaries)
+        return sum(SharedPath(self._spark, commit.folder).size() for commit in commits)
 
     def _parse(self, marker: str) -> _Commit:
         folder, kind, label = marker.split(".", 2)

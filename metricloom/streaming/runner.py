@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from metricloom.sources.files import SharedPath
 from metricloom.sources.schemas import Table
 from metricloom.sources.versioned import KeyedTable
 
@@ -43,9 +44,11 @@ def read_arrivals(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Stream the Parquet files at ``path``, taking a backlog in batches of bounded size."""
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
-    # Spark streams from folders and patterns only; as a pattern, the path may also be one file.
-    folder, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{folder}{slash}{{{name}}}")
+    if SharedPath(spark, path).is_file():
+        # Spark streams only from folders and patterns, so name the file by a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return reader.parquet(path)
 
 
 def start_stream(
