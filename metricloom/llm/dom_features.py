@@ -1,0 +1,147 @@
+"""The trees of many pages as arrays, with the features of every node."""
+
+from collections.abc import Iterable
+from functools import cached_property
+
+import numpy as np
+
+from metricloom.llm.arrays import expand, offsets_of, runs_of
+from metricloom.llm.dom import N_WORD_BITS, TEXT, parse
+
+_TAG_GROUPS = (
+    (TEXT,),
+    ("p", "blockquote", "pre"),
+    ("h1", "h2", "h3", "h4", "h5", "h6"),
+    ("ul", "ol", "li", "dl", "dt", "dd"),
+    ("table", "thead", "tbody", "tr", "td", "th"),
+)
+_GROUP_OF = {tag: number for number, tags in enumerate(_TAG_GROUPS) for tag in tags}
+_HEADINGS = 2
+# A marked container is the article only if it holds this share of the prose of the fullest one.
+_DOMINANT_SHARE = 0.6
+
+
+class Forest:
+    """Nodes of all pages in page order. Passes over the trees handle one depth at a time."""
+
+    def __init__(self, pages: Iterable[str]):
+        trees = [parse(html) for html in pages]
+        parents, depths, markups, self.texts, link_chars = zip(*(n for t in trees for n in t))
+        tags, says_content, says_furniture, word_bits = zip(*markups)
+        sizes = [len(tree) for tree in trees]
+        self.page, self.roots = expand(sizes)[0], offsets_of(sizes)[:-1]
+        self.parent = np.maximum(parents, 0) + self.roots[self.page]
+        self.depth = np.array(depths)
+        self.chars = np.array(list(map(len, self.texts)))
+        self._link_chars = np.array(link_chars)
+        self._tags = np.array(tags, object)
+        self._group = np.array([_GROUP_OF.get(tag, -1) for tag in tags])
+        self._says_content, self._says_furniture = np.array([says_content, says_furniture])
+        self._word_bits = np.array(word_bits)
+        by_depth = np.argsort(self.depth, kind="stable")
+        self.levels = np.split(by_depth, runs_of(self.depth[by_depth])[0])[2:]
+
+    def below(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the sum over its subtree."""
+        sums = values.astype(float)
+        for nodes in reversed(self.levels):
+            np.add.at(sums, self.parent[nodes], sums[nodes])
+        return sums
+
+    def above(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the sum over itself and its ancestors."""
+        sums = values.astype(float)
+        for nodes in self.levels:
+            sums[nodes] += sums[self.parent[nodes]]
+        return sums
+
+    def markup_labels(self) -> np.ndarray:
+        """Whether a node holds main text, as far as the page's own markup tells."""
+        in_links = self._link_chars > self.chars / 2
+        is_prose = (self._group[self.parent] == _HEADINGS) | self._on_page(self._article) | ~in_links
+        in_article = np.where(self._on_page(self._article), self._in_article, self._in_densest)
+        return self.below(self.chars * (in_article & ~self._in_furniture & is_prose)) > 0
+
+    def shape_features(self) -> np.ndarray:
+        """Density, depth, sibling and tag features, which do not rely on telling markup."""
+        parent, root = self.parent, self.roots[self.page]
+        chars, n_nodes = self.below(self.chars), self.below(np.ones(len(parent)))
+        link_share = self.below(self._link_chars) / np.maximum(chars, 1)
+        sentences = self.below(np.array([text.count(". ") for text in self.texts]))
+        is_child = self.depth > 0
+        siblings = np.bincount(parent, is_child, len(parent))[parent]
+        by_parent = np.lexsort((is_child, parent))
+        place = np.empty(len(parent))
+        place[by_parent] = expand(runs_of(parent[by_parent], is_child[by_parent])[1])[1]
+        chars_before = np.cumsum(self.chars) - self.chars
+        own = [
+            chars,
+            chars / n_nodes,
+            chars / np.maximum(chars[root], 1),
+            link_share,
+            sentences,
+            siblings,
+            place / np.maximum(siblings - 1, 1),
+            chars * siblings / np.maximum(chars[parent], 1),
+            *(self._group == number for number in range(len(_TAG_GROUPS))),
+        ]
+        offset = (chars_before - chars_before[root]) / np.maximum(chars[root], 1)
+        context = [self.depth, offset, self._in_densest, self.below(self._in_densest) > 0]
+        return np.array([*own, *(values[parent] for values in own), *context], np.float32)
+
+    def markup_features(self) -> np.ndarray:
+        """What tags and attribute words say about the node, its ancestors and its subtree."""
+        clean = self.chars * ~self._in_furniture
+        features = [
+            self._says_content,
+            self._says_furniture,
+            self._in_furniture,
+            self._in_article,
+            self._on_page(self._article),
+            self.below(clean * self._in_article),
+            1 - self.below(clean) / np.maximum(self.below(self.chars), 1),
+            *(self._word_bits >> bit & 1 for bit in range(N_WORD_BITS)),
+        ]
+        return np.array(features, np.float32)
+
+    @cached_property
+    def _in_furniture(self) -> np.ndarray:
+        """Inside a menu, a footer or the like. A wrapper of the page's article does not count."""
+        has_title = self.below(self._tags == "h1") > 0
+        is_landmark = (self._tags == "main") | (self._tags == "article") & has_title
+        is_title_block = has_title & (self.above(is_landmark) > 0)
+        is_exempt = (self.below(is_landmark) > 0) | is_title_block
+        return self.above(self._says_furniture & ~is_exempt) > 0
+
+    @cached_property
+    def _prose(self) -> np.ndarray:
+        return (self.chars - self._link_chars) * ~self._in_furniture
+
+    @cached_property
+    def _article(self) -> np.ndarray:
+        """Of the containers marked as content, an article tag or else the deepest dominant one."""
+        prose = self.below(self._prose)
+        marked = self._says_content & ~self._in_furniture
+        for tag in ("main", "article"):
+            tagged = marked & (self._tags == tag)
+            marked &= (self.above(tagged) > 0) | ~self._on_page(tagged)
+        marked = np.where(self._on_page(tagged), tagged, marked)
+        dominant = marked & (prose >= _DOMINANT_SHARE * self._on_page(prose * marked))
+        titled = dominant & (self.below(self._tags == "h1") > 0)
+        dominant = np.where(self._on_page(titled), titled, dominant)
+        return dominant & (self.below(dominant) == 1)
+
+    @cached_property
+    def _in_article(self) -> np.ndarray:
+        return self.above(self._article) > 0
+
+    @cached_property
+    def _in_densest(self) -> np.ndarray:
+        """Inside the element whose children and grandchildren are the most prose of the page."""
+        direct = np.bincount(self.parent, self._prose, len(self.parent))
+        score = direct + np.bincount(self.parent, direct * (self.depth > 0), len(self.parent))
+        return self.above((score == self._on_page(score)) & (score > 0)) > 0
+
+    def _on_page(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the greatest value on its page."""
+        return np.maximum.reduceat(values, self.roots)[self.page]

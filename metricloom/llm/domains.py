@@ -1,0 +1,73 @@
+"""A softmax classifier that gives each text a posterior over domains."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.llm.arrays import from_rows, to_rows
+from metricloom.llm.frames import bounded_sample
+from metricloom.llm.linear import fit_softmax, softmax
+from metricloom.llm.tasks import map_texts
+from metricloom.llm.words import Words, spaced_words
+from metricloom.sources.scratch import materialize
+
+_WORD_BUCKETS = 512
+_N_FEATURES = _WORD_BUCKETS + 256 + 1
+_WEIGHT_SPREAD = 3.0
+
+
+@dataclass(frozen=True)
+class DomainModel:
+    """One column of weights for each of the sorted domains."""
+
+    domains: tuple[str, ...]
+    weights: np.ndarray
+
+    def describe(self, text: str = "text") -> Column:
+        """A struct of the text's ``n_words`` and its ``posteriors``. A null text is empty."""
+
+        def describe_all(texts: pa.Array) -> pa.Array:
+            words = spaced_words(texts)
+            # einsum adds in one fixed order, so a text scores the same in every batch.
+            margins = np.einsum("tf,df->td", _features(words, len(texts)), self.weights.T.copy())
+            fields = [np.bincount(words.texts, minlength=len(texts)), to_rows(softmax(margins))]
+            return pa.StructArray.from_arrays(fields, ["n_words", "posteriors"])
+
+        return map_texts(text, describe_all, "struct<n_words long, posteriors array<double>>")
+
+
+def fit_domain_model(
+    examples: DataFrame,
+    domain: str = "domain",
+    max_rows: int = 4_000,
+    seed: int = 0,
+    text: str = "text",
+) -> DomainModel:
+    """Fit on at most ``max_rows`` labelled texts. Rows with a null domain are left out."""
+    features = map_texts(
+        text, lambda texts: to_rows(_features(spaced_words(texts), len(texts))), "array<double>"
+    )
+    described = examples.dropna(subset=domain).select(
+        F.xxhash64(text).alias("key"),
+        F.col(domain).cast("string").alias("domain"),
+        features.cast("array<float>").alias("features"),
+    )
+    sample = bounded_sample(materialize(described), "key", max_rows, seed).toArrow()
+    domains, classes = np.unique(sample["domain"].to_numpy(), return_inverse=True)
+    matrix = from_rows(sample["features"], _N_FEATURES).astype(np.float64)
+    return DomainModel(tuple(domains), fit_softmax(matrix, classes, len(domains), _WEIGHT_SPREAD))
+
+
+def _features(words: Words, n_texts: int) -> np.ndarray:
+    """Roots of the shares of hashed words and of the bytes that end words, and a constant."""
+    buckets = (words.hashes() % _WORD_BUCKETS).astype(np.int64)
+    endings = words.data[words.starts + words.lengths - 1].astype(np.int64) + _WORD_BUCKETS
+    rows = words.texts * _N_FEATURES
+    cells = np.concatenate([rows + buckets, rows + endings])
+    counts = np.bincount(cells, minlength=n_texts * _N_FEATURES).reshape(n_texts, _N_FEATURES)
+    features = np.sqrt(2 * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    features[:, -1] = 1
+    return features

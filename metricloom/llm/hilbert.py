@@ -1,0 +1,55 @@
+"""Hilbert curves through random projections of a vector space."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+# How far a grid may be shifted along an axis, as a share of the data's range.
+_MAX_SHIFT = 0.25
+
+
+def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
+    """The place of each row of grid coordinates on the curve, by Skilling's (2004) transform."""
+    axes = cells.T.astype(np.int64, order="C")
+    for level in range(bits - 1, 0, -1):
+        lower = (1 << level) - 1
+        for axis in axes:
+            is_set = axis >> level & 1
+            exchanged = (axes[0] ^ axis) & lower * (1 - is_set)
+            axes[0] ^= lower * is_set | exchanged
+            axis ^= exchanged
+    index = np.zeros(len(cells), np.int64)
+    for level in range(bits - 1, -1, -1):
+        for axis in axes:
+            # The interleaved bits are a Gray code, so each is combined with the one before it.
+            index = index << 1 | (index ^ axis >> level) & 1
+    return index
+
+
+@dataclass(frozen=True)
+class ShiftedCurves:
+    """Per curve, a projection to a few standardised axes and a shift of the grid along each."""
+
+    centre: np.ndarray
+    projections: np.ndarray
+    shifts: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_curves: int, n_axes: int, seed: int) -> "ShiftedCurves":
+        """Draw orthogonal directions, and scale them by the typical spread of the sample."""
+        random, centre = np.random.default_rng(seed), np.median(sample, axis=0)
+        n_axes = min(n_axes, sample.shape[1])
+        directions = np.linalg.qr(random.normal(size=(n_curves, sample.shape[1], n_axes))).Q
+        spread = np.quantile(np.abs((sample - centre) @ directions), 0.75, axis=1, keepdims=True)
+        shifts = random.uniform(0, _MAX_SHIFT, (n_curves, n_axes))
+        return cls(centre, directions / np.where(spread > 0, spread, 1), shifts)
+
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        """One row per vector and one column per curve."""
+        bits = min(62 // self.shifts.shape[1], 30)
+        keys = []
+        for projection, shift in zip(self.projections, self.shifts):
+            # The squashing fills the grid about evenly and keeps every outlier inside it.
+            unit = 0.5 + 0.5 * np.tanh(np.nan_to_num((vectors - self.centre) @ projection))
+            keys.append(hilbert_index((unit + shift) / (1 + _MAX_SHIFT) * 2**bits, bits))
+        return np.column_stack(keys)

@@ -1,0 +1,76 @@
+"""Logistic and softmax regression for the bounded training samples of the classifiers."""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from metricloom.functions.optimize import minimize
+
+
+@dataclass(frozen=True)
+class Presence:
+    """A sparse matrix of zeros and ones, given by the row and the column of each one."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    n_rows: int
+    n_columns: int
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """For each row, the total weight of its columns."""
+        return np.bincount(self.rows, weights[self.columns], self.n_rows)
+
+    def column_sums(self, weights: np.ndarray) -> np.ndarray:
+        """For each column, the total weight of its rows."""
+        return np.bincount(self.columns, weights[self.rows], self.n_columns)
+
+    def with_columns(self, kept: np.ndarray) -> "Presence":
+        """The matrix of the columns that the mask keeps."""
+        ones, numbers = kept[self.columns], np.cumsum(kept) - 1
+        return Presence(self.rows[ones], numbers[self.columns[ones]], self.n_rows, int(kept.sum()))
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The probabilities that have these log odds."""
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Row by row, probabilities in proportion to the exponentials of the margins."""
+    odds = np.exp(margins - margins.max(axis=1, keepdims=True, initial=-np.inf))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def fit_logistic(
+    sparse: Presence, dense: np.ndarray, truth: np.ndarray, used: np.ndarray, spread: np.ndarray
+) -> np.ndarray:
+    """Weights for the sparse and then the dense columns, fitted on the rows that are ``used``.
+
+    ``spread`` is the standard deviation of each weight's normal prior.
+    """
+    split = sparse.n_columns
+
+    def loss_and_slope(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = scaled * spread
+        margins = sparse.times(weights[:split]) + dense @ weights[split:]
+        errors = used * (sigmoid(margins) - truth)
+        slope = np.concatenate([sparse.column_sums(errors), errors @ dense])
+        loss = (used * (np.logaddexp(0, margins) - truth * margins)).sum()
+        return loss + scaled @ scaled / 2, slope * spread + scaled
+
+    return minimize(loss_and_slope, np.zeros(len(spread)), tolerance=1e-5, max_steps=200) * spread
+
+
+def fit_softmax(features: np.ndarray, classes: np.ndarray, n_classes: int, spread: float):
+    """A column of weights per class, each weight with a normal prior of this standard deviation."""
+    truth = np.eye(n_classes)[classes]
+    shape = (features.shape[1], n_classes)
+
+    def loss_and_slope(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        chances = softmax(features @ flat.reshape(shape))
+        loss = -np.log((chances * truth).sum(axis=1) + np.finfo(float).tiny).sum()
+        slope = ((chances - truth).T @ features).T.ravel()
+        return loss + flat @ flat / (2 * spread**2), slope + flat / spread**2
+
+    start = np.zeros(shape).ravel()
+    return minimize(loss_and_slope, start, tolerance=1e-5, max_steps=100).reshape(shape)

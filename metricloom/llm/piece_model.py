@@ -1,0 +1,69 @@
+"""Read the parts of a SentencePiece BPE model file that decide how text is cut into tokens."""
+
+import struct
+from collections.abc import Iterator
+from dataclasses import dataclass
+from pathlib import Path
+
+# How the format writes a space.
+SPACE = "▁"
+
+# Field numbers and enumeration values of the format's protocol buffer.
+_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_TEXT, _SCORE, _KIND = 1, 2, 3
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
+_CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
+_NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
+_BPE = 2
+
+
+@dataclass(frozen=True)
+class PieceModel:
+    """Pieces with their scores, of which higher ones merge first."""
+
+    scores: dict[str, float]
+    adds_leading_space: bool = True
+
+
+def read_piece_model(path: str) -> PieceModel:
+    """Load a local BPE model with byte fallback. Models that rewrite their input are refused."""
+    fields = list(_fields(Path(path).read_bytes()))
+    pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
+    trainer, normalizer = (dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALIZER))
+    unsupported = {
+        "a model type other than BPE": trainer.get(_MODEL_TYPE) != _BPE,
+        "no byte fallback": not trainer.get(_BYTE_FALLBACK),
+        "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
+        "normalization rules": normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZE_SPACES, 1),
+        "unescaped spaces": not normalizer.get(_ESCAPE_SPACES, 1),
+        "reserved pieces": any(piece.get(_KIND) in (_USER_DEFINED, _UNUSED) for piece in pieces),
+    }
+    if found := [feature for feature, is_present in unsupported.items() if is_present]:
+        raise ValueError(f"{path} is not supported, as it has {' and '.join(found)}")
+    scores = {
+        piece[_TEXT].decode(): struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0]
+        for piece in pieces
+        if piece.get(_KIND, _NORMAL) == _NORMAL
+    }
+    return PieceModel(scores, bool(normalizer.get(_DUMMY_PREFIX, 1)))
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and the value of each field: an integer for a varint, otherwise its bytes."""
+    place = 0
+    while place < len(message):
+        tag, place = _varint(message, place)
+        number, wire_type = divmod(tag, 8)
+        if wire_type == 0:
+            value, place = _varint(message, place)
+        else:
+            size = {1: 8, 5: 4}.get(wire_type)
+            if size is None:
+                size, place = _varint(message, place)
+            value, place = message[place : place + size], place + size
+        yield number, value
+
+
+def _varint(message: bytes, place: int) -> tuple[int, int]:
+    end = next(i for i in range(place, len(message)) if message[i] < 128) + 1
+    return sum((byte & 127) << 7 * n for n, byte in enumerate(message[place:end])), end

@@ -1,0 +1,93 @@
+"""Each corpus operator applied, with its production settings, to a whole table of a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import named
+from metricloom.llm import recipe
+from metricloom.llm.boilerplate import drop_boilerplate
+from metricloom.llm.hamming import nearest_codes, sign_code
+from metricloom.llm.main_text import extract_main_text, fit_extractor
+from metricloom.llm.mixing import with_rates
+from metricloom.llm.near_duplicates import duplicate_groups
+from metricloom.llm.neighbours import nearest_vectors
+from metricloom.llm.sharding import assign_shards
+from metricloom.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES, read_corpus_table
+from metricloom.llm.token_counts import count_tokens
+from metricloom.llm.toxicity import fit_from_labels, score_toxicity
+from metricloom.sources.scratch import materialize
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of each kind of toxicity, and whether it is rejected."""
+    docs = read_corpus_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    chain = fit_from_labels(docs, read_corpus_table(spark, data_dir, LABELS))
+    return score_toxicity(docs, chain).drop("text")
+
+
+def nearest_sign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the ten others whose sign bits differ least, found exactly."""
+    embeddings = read_corpus_table(spark, data_dir, EMBEDDINGS)
+    codes = materialize(embeddings.select("vec_id", sign_code("embedding").alias("code")))
+    nearest = nearest_codes(codes, queries=codes.where("vec_id % 50 = 0"))
+    return nearest.withColumnRenamed("neighbour_id", "vec_id")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot after a reproducible shuffle into shards of equal length."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    digests = named(size=F.length(data).cast("long") + 1, text_crc32=F.crc32(data))
+    docs = materialize(read_corpus_table(spark, data_dir, DOCUMENTS).select("doc_id", *digests))
+    return assign_shards(docs, recipe.N_SHARDS).selectExpr(
+        *docs.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that its source, standing for its site, keeps repeating."""
+    docs = read_corpus_table(spark, data_dir, DOCUMENTS)
+    return drop_boilerplate(docs.select("doc_id", "source", "text"), site="source")
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of what they decode to."""
+    tokenizer = recipe.byte_pair_tokenizer(spark)
+    docs = read_corpus_table(spark, data_dir, DOCUMENTS)
+    encoded = docs.select("doc_id", tokenizer.encode("text", packed=True).alias("ids"))
+    digests = named(
+        n_tokens=F.expr("length(ids) DIV 4"),
+        ids_sha256=F.sha2("ids", 256),
+        decoded_sha256=F.sha2(tokenizer.decode("ids", packed=True), 256),
+    )
+    return encoded.select("doc_id", *digests)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 100th embedding, the ten nearest others that windows on Hilbert curves find."""
+    embeddings = read_corpus_table(spark, data_dir, EMBEDDINGS)
+    nearest = nearest_vectors(embeddings, is_query=F.col("vec_id") % 100 == 0).rows
+    return nearest.withColumnsRenamed({"neighbour_id": "vec_id", "distance": "score"})
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of five-word shingles, and its group of near duplicates."""
+    return duplicate_groups(read_corpus_table(spark, data_dir, DOCUMENTS).select("doc_id", "text"))
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's domain posteriors, and the rate and copies that give the target mix."""
+    docs = read_corpus_table(spark, data_dir, DOCUMENTS)
+    mixture = recipe.target_mixture(docs, read_corpus_table(spark, data_dir, LABELS))
+    return with_rates(docs.select("doc_id", "source", "text"), mixture).drop("text")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it overflows a model's context."""
+    docs = read_corpus_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    return count_tokens(docs, recipe.piece_model(), recipe.CONTEXT_TOKENS).drop("text")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its menus, adverts, footers and markup."""
+    pages = read_corpus_table(spark, data_dir, PAGES).select("page_id", "url", "html")
+    return extract_main_text(pages, fit_extractor(pages)).drop("html")

@@ -1,0 +1,45 @@
+"""The production settings and models that the corpus queries and the pipeline share."""
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.llm.byte_pairs import BytePairTokenizer, read_ranks
+from metricloom.llm.domains import fit_domain_model
+from metricloom.llm.frames import labelled_sample
+from metricloom.llm.mixing import Mixture, fit_mixture
+from metricloom.llm.piece_model import PieceModel, read_piece_model
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+N_SHARDS = 8
+DOMAIN_EXAMPLES = 4_000
+
+# Good prose is a domain per language. The mix favours the smaller languages and thins out junk.
+LOW_QUALITY = "low_quality"
+TARGET_WEIGHTS = {"en": 0.45, "de": 0.19, "fr": 0.19, "es": 0.14, LOW_QUALITY: 0.03}
+
+
+def byte_pair_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairTokenizer:
+    """The training tokenizer, from the given local folder or the one that TOKENIZER_DIR names."""
+    return BytePairTokenizer(spark, read_ranks(_tokenizer_path(tokenizer_dir, RANK_FILE)))
+
+
+def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    """The model that lengths are measured by, from that same folder."""
+    return read_piece_model(_tokenizer_path(tokenizer_dir, PIECE_MODEL_FILE))
+
+
+def target_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
+    """Learn the domains from documents with a quality label, and fit rates to the target weights."""
+    known = labels.select("doc_id", "quality").dropna().join(docs.select("doc_id", "lang"), "doc_id")
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang")).alias("domain")
+    domains = known.select("doc_id", domain).dropna()
+    examples = labelled_sample(docs, domains, DOMAIN_EXAMPLES)
+    return fit_mixture(docs, fit_domain_model(examples, max_rows=DOMAIN_EXAMPLES), TARGET_WEIGHTS)
+
+
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

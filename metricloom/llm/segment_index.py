@@ -1,0 +1,275 @@
+"""Candidates for the Jaccard join from an inverted index of segments (Deng et al., 2015).
+
+A set may spend up to two probes on a segment. The first finds every set with the same subset
+there. The second finds those that differ in one shingle, through the one-deletion neighbourhoods of
+both sides. A set that escapes all probes differs in at least as many shingles as there were probes,
+so it is enough to spend one more than a partner can differ in. Each set spends them greedily where
+the inverted lists are shortest. If all its probes are free, it has no partner and leaves the index.
+
+The index is never stored. Postings are dealt by signature to buckets of a bounded size, which
+answer with the lengths of their lists. They travel as arrays, one row per batch and bucket.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.draws import uniform_draw
+from metricloom.llm.arrays import (
+    expand,
+    from_lists,
+    from_rows,
+    offsets_of,
+    runs_of,
+    scramble,
+    to_lists,
+    to_rows,
+)
+from metricloom.llm.shingles import DIVISIBLE, FLAG_BITS, GUEST, SHORTENED, Similarity
+from metricloom.llm.tasks import text_portions
+
+_SUMMARY = (
+    "id long, size long, fingerprint binary, spread long,"
+    " bands array<long>, needed array<long>, firsts array<long>, seconds array<long>"
+)
+_POSTINGS = "bucket long, id array<long>, tag array<int>, key array<int>"
+_SHARED = "bucket long, id array<long>, tag array<int>"
+_HITS = f"{_SHARED}, n_whole array<int>, n_short array<int>, leader array<long>"
+_MEMBERS = "id long, size long, home long, leader long, grade long, probes boolean"
+
+_BATCH_BYTES = 2**22
+_SAMPLED_PER_LIST = 16
+_MAX_CROWDED_LISTS = 2**19
+# A text's home is the first leader who heads at least one in so many of its lists.
+_HOME_SHARE = 8
+_WHOLE_BAND = -1
+
+
+def summarize(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per text, the size and a digest of its set; and per band, the probes needed and on offer."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in text_portions(batch["text"])):
+            sets = similarity.sets(rows["text"])
+            owners, tags, _ = similarity.postings(sets, with_deletions=False)
+            entries = 2 * owners + (tags & GUEST > 0)
+            own_hashes = np.split(sets.hashes, offsets_of(sets.sizes)[1:])[:-1]
+            on_offer = (
+                np.bincount(some, minlength=2 * len(rows)).reshape(-1, 2)
+                for some in (entries, entries[tags & DIVISIBLE > 0])
+            )
+            yield pa.record_batch(
+                {
+                    "id": rows["id"],
+                    "size": sets.sizes,
+                    "fingerprint": [blake2b(own, digest_size=16).digest() for own in own_hashes],
+                    "spread": _spread(rows["id"].to_numpy()),
+                    "bands": to_rows(similarity.bands(sets.sizes)),
+                    "needed": to_rows(similarity.probes_needed(sets.sizes)),
+                    **dict(zip(("firsts", "seconds"), map(to_rows, on_offer))),
+                }
+            )
+
+    return texts.mapInArrow(describe, _SUMMARY)
+
+
+@dataclass(frozen=True)
+class SegmentIndex:
+    """The index's layout. ``crowded`` has the signature, length and leader of overlong lists."""
+
+    similarity: Similarity
+    bucket_postings: int
+    crowded: pa.Table
+
+    @classmethod
+    def plan(cls, texts: DataFrame, similarity: Similarity, bucket_postings: int) -> "SegmentIndex":
+        """Find, from a sample, the lists that would fill a sixteenth of a bucket or more.
+
+        Their postings are spread over all buckets and answered from this table. That changes
+        where postings go and which probes look cheap, but never the result.
+        """
+        fraction = min(1.0, 16 * _SAMPLED_PER_LIST / bucket_postings)
+
+        def list_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, _, signatures in _postings(batches, similarity, with_deletions=True):
+                yield pa.record_batch({"id": ids, "signature": signatures})
+
+        sample = texts.where(uniform_draw("id") < fraction)
+        lists = sample.mapInArrow(list_postings, "id long, signature long").groupBy("signature")
+        sized = lists.agg((F.count("*") / fraction).alias("length"), F.min("id").alias("leader"))
+        long = sized.where(F.col("length") * fraction >= _SAMPLED_PER_LIST / 2)
+        crowded = long.orderBy(F.desc("length"), "signature").limit(_MAX_CROWDED_LISTS).toArrow()
+        return cls(similarity, bucket_postings, crowded.sort_by("signature"))
+
+    def screen(self, texts: DataFrame, summaries: DataFrame) -> DataFrame:
+        """The ids of the texts that first probes alone cannot show to be without a partner."""
+        return self._consult(texts, summaries, False, _undecided, "id long")
+
+    def canopies(self, texts: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Groups such that every linked pair is in one of them, where one of the two ``probes``.
+
+        A canopy unites the lists with the same ``leader``, their smallest id, and the same ``grade``
+        of length. Texts with the same ``home`` are likely to link.
+        """
+        entries = summaries.selectExpr("inline(arrays_zip(bands, needed, firsts, seconds))")
+        short_of_probes = entries.where("needed > firsts + seconds").select("bands").distinct()
+        open_bands = [band for (band,) in short_of_probes.collect()]
+
+        def allocate(hits: pa.Table, known: pa.Table) -> pa.Table:
+            return _allocate(_unpack(hits), known.sort_by("id"), open_bands)
+
+        return self._consult(texts, summaries, True, allocate, _MEMBERS)
+
+    def _consult(
+        self, texts: DataFrame, summaries: DataFrame, in_full: bool, decide: Callable, layout: str
+    ) -> DataFrame:
+        """Look up all postings, and let ``decide`` see the hits beside their texts' summaries."""
+        per_text = "firsts[0] + firsts[1]" + (" + size * (1 + sign(needed[1]))" * in_full)
+        (n_postings,) = summaries.selectExpr(f"coalesce(sum({per_text}), 0)").first()
+        n_cores = texts.sparkSession.sparkContext.defaultParallelism
+        n_buckets = max(math.ceil(n_postings / self.bucket_postings), 4 * n_cores)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, tags, signatures in _postings(batches, self.similarity, in_full):
+                yield self._deal(ids, tags if in_full else tags & GUEST, signatures, n_buckets)
+
+        def answer(bucket: pa.Table) -> pa.Table:
+            hits = self._hits(**_unpack(bucket))
+            sent = hits if in_full else {name: hits[name] for name in ("id", "tag")}
+            return pa.table(_pack(_spread(hits["id"]) % n_buckets, **sent))
+
+        buckets = texts.mapInArrow(deal, _POSTINGS).groupBy("bucket")
+        hits = buckets.applyInArrow(answer, _HITS if in_full else _SHARED)
+        owners = summaries.withColumn("bucket", F.col("spread") % n_buckets).drop("fingerprint")
+        return hits.groupBy("bucket").cogroup(owners.groupBy("bucket")).applyInArrow(decide, layout)
+
+    def _deal(self, ids: np.ndarray, tags: np.ndarray, signatures: np.ndarray, n_buckets: int):
+        """Half of a signature picks the bucket and half is its key; a clash only adds candidates.
+
+        A posting of a crowded list goes by its id instead, with the list's number and a negated tag.
+        """
+        buckets, keys = (signatures >> 32) % n_buckets, signatures.astype(np.int32)
+        if len(known := self.crowded["signature"].to_numpy()):
+            numbers = np.searchsorted(known[:-1], signatures)
+            moved = np.flatnonzero(known[numbers] == signatures)
+            buckets[moved], keys[moved] = _spread(ids[moved]) % n_buckets, numbers[moved]
+            tags[moved] = ~tags[moved]
+        return _pack(buckets, id=ids, tag=tags, key=keys)
+
+    def _hits(self, **postings: np.ndarray) -> dict[str, np.ndarray]:
+        """The postings of a bucket that meet another, with their list's make-up and leader."""
+        ids, tags, keys = (postings[name] for name in ("id", "tag", "key"))
+        crowded, plain = np.flatnonzero(tags < 0), np.flatnonzero(tags >= 0)
+        by_key = np.sort(keys[plain].astype(np.int64) << 32 | plain) & 0xFFFFFFFF
+        lengths = runs_of(keys[by_key])[1]
+        by_key, lengths = by_key[np.repeat(lengths > 1, lengths)], lengths[lengths > 1]
+        starts, own_list = offsets_of(lengths)[:-1], expand(lengths)[0]
+        n_short = np.add.reduceat(tags[by_key] & SHORTENED, starts)
+        leaders = np.minimum.reduceat(ids[by_key], starts)
+        meets = (n_short < lengths)[own_list]
+        found, own_list = by_key[meets], own_list[meets]
+
+        listed = self.crowded.take(keys[crowded])
+        estimate = np.minimum(listed["length"].to_numpy(), 2**30 - 1)
+        return {
+            "id": np.append(ids[found], ids[crowded]),
+            "tag": np.append(tags[found], ~tags[crowded]),
+            "n_whole": np.append((lengths - n_short)[own_list], estimate).astype(np.int32),
+            "n_short": np.append(n_short[own_list], estimate).astype(np.int32),
+            "leader": np.append(leaders[own_list], listed["leader"].to_numpy()),
+        }
+
+
+def _postings(batches: Iterator[pa.RecordBatch], similarity: Similarity, with_deletions: bool):
+    """The ids, tags and signatures of the postings of a few megabytes of text at a time."""
+    for rows in (b[part] for b in batches for part in text_portions(b["text"], _BATCH_BYTES)):
+        parts = []
+        for few in (rows[part] for part in text_portions(rows["text"])):
+            owners, *rest = similarity.postings(similarity.sets(few["text"]), with_deletions)
+            parts.append((few["id"].to_numpy()[owners], *rest))
+        yield tuple(map(np.concatenate, zip(*parts)))
+
+
+def _undecided(hits: pa.Table, summaries: pa.Table) -> pa.Table:
+    known = summaries.sort_by("id")
+    n_shared = np.bincount(_entries(_unpack(hits), known), minlength=2 * len(known))
+    is_open = _per_entry(known, "firsts") - n_shared < _per_entry(known, "needed")
+    return known.select(["id"]).filter(is_open.reshape(-1, 2).any(axis=1))
+
+
+def _allocate(hits: dict[str, np.ndarray], known: pa.Table, open_bands: list[int]) -> pa.Table:
+    """The canopies of the texts whose probes are not all free, and which of them they probe.
+
+    Empty subsets are not indexed. If a tiny set falls into so few segments that it cannot place its
+    probes, it probes a canopy of its whole band instead.
+    """
+    entries, needed, bands = _entries(hits, known), *(_per_entry(known, n) for n in ("needed", "bands"))
+    surplus = _per_entry(known, "firsts") + _per_entry(known, "seconds") - needed
+    probes, is_open = _cheapest_probes(entries, hits, surplus)
+    grades = np.frexp(hits["n_whole"] + hits["n_short"])[1] // 2
+    listed = np.array([entries // 2, hits["leader"], grades, probes])[:, is_open[entries]]
+    rest = np.flatnonzero(is_open & np.isin(bands, open_bands))
+    banded = np.array([rest // 2, bands[rest], np.full(len(rest), _WHOLE_BAND), surplus[rest] < 0])
+
+    rows = np.concatenate([listed, banded], axis=1)
+    texts, leaders, grades, probes = rows[:, np.lexsort(rows[2::-1])]
+    starts, n_lists = runs_of(texts, leaders, grades)
+    owners, leaders = texts[starts], leaders[starts]
+    homes = known["id"].to_numpy().copy()
+    is_major = _HOME_SHARE * n_lists >= np.bincount(texts)[owners]
+    np.minimum.at(homes, owners[is_major], leaders[is_major])
+    own = known.select(["id", "size"]).take(owners)
+    added = [homes[owners], leaders, grades[starts], np.add.reduceat(probes, starts) > 0]
+    return pa.table([*own.columns, *added], ["id", "size", "home", "leader", "grade", "probes"])
+
+
+def _cheapest_probes(entries: np.ndarray, hits: dict[str, np.ndarray], surplus: np.ndarray):
+    """Which hits are probed, and which entries need any. Each may skip its dearest ``surplus``."""
+    tags, n_whole = hits["tag"], hits["n_whole"]
+    is_whole = tags & SHORTENED == 0
+    first_cost = np.where(is_whole, n_whole - 1, 0)
+    second_cost = np.where(is_whole, hits["n_short"], n_whole)
+    slots, slot_of = np.unique(entries << 32 | tags >> FLAG_BITS, return_inverse=True)
+    costs = np.array([np.bincount(slot_of, cost, len(slots)) for cost in (first_cost, second_cost)])
+    # A second probe comes after the first, and only where the subset has a shingle to spare.
+    costs[1] = costs.max(axis=0) * (np.bincount(slot_of, tags & DIVISIBLE, len(slots)) > 0)
+
+    steps, priced = np.nonzero(costs)
+    order = np.lexsort((steps, costs[steps, priced], slots[priced] >> 32))
+    n_priced = np.bincount(slots[priced] >> 32, minlength=len(surplus))
+    entry, rank = expand(n_priced)
+    taken = np.zeros(costs.shape, bool)
+    taken[steps[order], priced[order]] = rank < (n_priced - surplus)[entry]
+    probes = taken[0, slot_of] & (first_cost > 0) | taken[1, slot_of] & (second_cost > 0)
+    return probes, n_priced > surplus
+
+
+def _entries(hits: dict[str, np.ndarray], known: pa.Table) -> np.ndarray:
+    """For each hit, the number of its entry. A text has two: at home and as a guest."""
+    return 2 * np.searchsorted(known["id"].to_numpy(), hits["id"]) + (hits["tag"] & GUEST > 0)
+
+
+def _per_entry(known: pa.Table, name: str) -> np.ndarray:
+    return from_rows(known[name], 2).ravel()
+
+
+def _spread(ids: np.ndarray) -> np.ndarray:
+    return (scramble(ids) >> 1).view(np.int64)
+
+
+def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with a list of its values for each column."""
+    order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
+    starts, lengths = runs_of(buckets[order])
+    lists = {name: to_lists(values[order], lengths) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[starts]], **lists})
+
+
+def _unpack(rows: pa.Table) -> dict[str, np.ndarray]:
+    return {name: from_lists(rows[name])[0] for name in rows.column_names if name != "bucket"}

@@ -1,0 +1,113 @@
+"""Sets of word shingles, and their partition into segments by the pigeonhole principle.
+
+Sizes fall into bands that double in width, and a pair of sets is looked for in the band of the
+smaller one. So a set has its home band and, if it is near the lower end, is a guest in the band
+below. Each band cuts the universe of shingle hashes into its own number of equal segments.
+"""
+
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from metricloom.llm.arrays import GOLDEN, expand, offsets_of, runs_of, scramble
+from metricloom.llm.words import spaced_words
+
+# Segments per shingle in which two similar sets may differ. The surplus leaves probes a choice.
+_SEGMENT_SURPLUS = 1.25
+_MIN_SEGMENTS = 32
+
+# The flags of a posting, which lie below its segment number in its tag.
+SHORTENED, DIVISIBLE, GUEST = 1, 2, 4
+FLAG_BITS = 3
+
+
+class ShingleSets(NamedTuple):
+    """The distinct 64-bit shingle hashes of some texts, ascending within each text."""
+
+    hashes: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def owners(self) -> np.ndarray:
+        """For each hash, the number of its text."""
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+
+class Postings(NamedTuple):
+    """Signatures of the non-empty subsets that texts have in segments, whole or one short."""
+
+    owners: np.ndarray
+    tags: np.ndarray
+    signatures: np.ndarray
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Texts link if their sets of ``n_words``-word shingles have this Jaccard ``percent`` or more."""
+
+    n_words: int = 5
+    percent: int = 75
+
+    def __post_init__(self):
+        if self.n_words < 1 or not 60 <= self.percent <= 100:
+            raise ValueError("n_words must be at least 1, and percent from 60 to 100")
+
+    def sets(self, texts: pa.Array) -> ShingleSets:
+        """A text with fewer words than a shingle is one shingle, and one without words has none."""
+        words = spaced_words(texts)
+        counts = np.bincount(words.texts, minlength=len(texts))
+        # Zeros after each text keep shingles from reaching into the next.
+        spaced = np.zeros(len(words.texts) + self.n_words * (len(texts) + 1), np.uint64)
+        spaced[np.arange(len(words.texts)) + self.n_words * words.texts] = words.hashes()
+        rolling = np.zeros(len(spaced) - self.n_words, np.uint64)
+        for place in range(self.n_words):
+            rolling *= GOLDEN
+            rolling += spaced[place : place + len(rolling)]
+        n_shingles = np.maximum(counts - self.n_words + 1, counts > 0)
+        owners, places = expand(n_shingles)
+        hashes = scramble(rolling[offsets_of(counts + self.n_words)[owners] + places])
+        for own in np.split(hashes, offsets_of(n_shingles)[1:]):
+            own.sort()
+        distinct = runs_of(owners, hashes)[0]
+        return ShingleSets(hashes[distinct], np.bincount(owners[distinct], minlength=len(texts)))
+
+    def holds(self, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes, with so many shingles in common, link."""
+        return 100 * shared >= self.percent * (sizes + other_sizes - shared)
+
+    def bands(self, sizes: np.ndarray) -> np.ndarray:
+        """For each size, its home band and the band below."""
+        return np.frexp(np.maximum(sizes - 1, 0))[1].astype(np.int64)[:, None] - [0, 1]
+
+    def probes_needed(self, sizes: np.ndarray) -> np.ndarray:
+        """In both bands, one more than the shingles in which a partner can differ; 0 if none can."""
+        top_below = (1 << self.bands(sizes)[:, 0]) // 2
+        partners = np.column_stack([100 * sizes // self.percent, top_below])
+        differing = (100 - self.percent) * (sizes[:, None] + partners) // (100 + self.percent)
+        takes_part = (partners > 0) & (100 * partners >= self.percent * sizes[:, None])
+        return np.where(takes_part, differing + 1, 0)
+
+    def postings(self, sets: ShingleSets, with_deletions: bool) -> Postings:
+        """A subset's signature is the sum of its hashes, so a deletion is one subtraction."""
+        bands, takes_part = self.bands(sets.sizes), self.probes_needed(sets.sizes) > 0
+        per_shingle = _SEGMENT_SURPLUS * (100 - self.percent) / self.percent
+        n_segments = (per_shingle * 2.0**bands).astype(np.uint64) + _MIN_SEGMENTS
+        all_owners, parts = sets.owners, []
+        for role in (0, 1):
+            present = takes_part[:, role][all_owners]
+            owners, hashes = all_owners[present], sets.hashes[present]
+            segments = (hashes >> 32) * n_segments[:, role][owners] >> 32
+            starts, lengths = runs_of(owners, segments)
+            tags = segments[starts].astype(np.int64) << FLAG_BITS | GUEST * role
+            tags |= DIVISIBLE * (lengths > 1)
+            sums = np.add.reduceat(hashes, starts) + scramble(bands[:, role])[owners[starts]]
+            parts.append((owners[starts], tags, sums))
+            if with_deletions:
+                subset = expand(lengths)[0]
+                gone = np.flatnonzero(lengths[subset] > 1)
+                rest = sums[subset[gone]] - hashes[gone]
+                parts.append((owners[gone], tags[subset[gone]] | SHORTENED, rest))
+        owners, tags, sums = map(np.concatenate, zip(*parts))
+        return Postings(owners, tags.astype(np.int32), scramble(sums).view(np.int64))

@@ -1,0 +1,10 @@
+"""The tables that the corpus queries read."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+DOCUMENTS, LABELS, EMBEDDINGS, PAGES = "documents", "labels", "embeddings", "pages"
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<name>.parquet`` from a data folder, with whatever further columns it has."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

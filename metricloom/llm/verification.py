@@ -1,0 +1,158 @@
+"""Verify the candidates of the Jaccard join exactly, in tiles, without ever listing pairs.
+
+Texts are put into tiles of a bounded size. A task intersects the sets of one or two tiles and
+returns only enough links to connect what is linked. The first pass visits each tile once, joined to
+one other of the same home, which connects even a huge group of near copies in linear time. The
+second pass takes whatever candidates are still in different components, so no link is lost.
+"""
+
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.llm.arrays import expand, runs_of
+from metricloom.llm.components import smallest_reachable
+from metricloom.llm.shingles import ShingleSets, Similarity
+from metricloom.sources.scratch import materialize
+
+_CANOPY = ["leader", "grade"]
+# A text takes one place in a tile for every so many shingles.
+_SHINGLES_PER_PLACE = 512
+# Shingles in more than one in so many texts are counted by a matrix product.
+_DENSE_FROM = 32
+_DENSE_CELLS = 2**22
+
+
+def verified_components(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int
+) -> DataFrame:
+    """Each ``id`` that verified links connect to a smaller one, with the smallest as ``root``."""
+    homes = materialize(members.selectExpr("id", "size", "home AS group").distinct())
+    tiles = _tiled(homes, tile_texts)
+    # Task n holds tile n and its parent in a binary tree.
+    own_and_children = "filter(array(part, 2 * part + 1, 2 * part + 2), n -> n < parts)"
+    visits = tiles.selectExpr("id", "group", f"explode({own_and_children}) AS number")
+    tasks = visits.select("id", F.xxhash64("group", "number").alias("task"))
+    roots = smallest_reachable(_links(tasks, texts, similarity))
+
+    unsettled = materialize(_unsettled(members, tiles, roots))
+    if unsettled.isEmpty():
+        return roots
+    tasks = _meetings(unsettled, _tiled(_regrouped(unsettled, tile_texts), tile_texts))
+    return smallest_reachable(roots.union(_links(tasks, texts, similarity)))
+
+
+def _places(tile_texts: int) -> str:
+    return f"least(ceil(size / {_SHINGLES_PER_PLACE}), {tile_texts})"
+
+
+def _tiled(texts: DataFrame, tile_texts: int) -> DataFrame:
+    """Cut each ``group`` into as many ``parts`` as it fills tiles, and give each text its part."""
+    parts = F.expr(f"ceil(sum({_places(tile_texts)}) / {tile_texts})").alias("parts")
+    sized = texts.join(texts.groupBy("group").agg(parts), "group")
+    return materialize(sized.selectExpr("id", "group", "parts", "pmod(xxhash64(id), parts) AS part"))
+
+
+def _unsettled(members: DataFrame, tiles: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the probed canopies that span several tiles and several components."""
+    states = tiles.join(roots, "id", "left").selectExpr(
+        "id", "group", "part", "coalesce(root, id) AS component"
+    )
+    placed = members.join(states, "id")
+    canopies = placed.groupBy(_CANOPY).agg(
+        F.count("*").alias("n_members"),
+        F.expr(
+            "bool_or(probes) AND min(component) < max(component)"
+            " AND (min(group) < max(group) OR min(part) < max(part))"
+        ).alias("is_open"),
+    )
+    kept = placed.join(canopies.where("is_open"), _CANOPY)
+    return kept.select(*_CANOPY, "n_members", "id", "size", "probes", "component")
+
+
+def _regrouped(unsettled: DataFrame, tile_texts: int) -> DataFrame:
+    """Group texts by their largest canopy. A large component in it is a ``whole`` group itself."""
+    texts = unsettled.groupBy("id", "size", "component").agg(
+        F.expr("max(struct(n_members, leader)).leader").alias("home")
+    )
+    is_large = F.expr(f"2 * sum({_places(tile_texts)}) > {tile_texts}").alias("is_large")
+    sized = texts.join(texts.groupBy("home", "component").agg(is_large), ["home", "component"])
+    group = "struct(home, if(is_large, component, NULL) AS whole) AS group"
+    return materialize(sized.selectExpr("id", "size", group))
+
+
+def _meetings(unsettled: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Send each text to every tile that may hold a candidate of it from another component."""
+    placed = unsettled.join(tiles, "id")
+    present = placed.groupBy(*_CANOPY, "group", "parts").agg(F.bool_or("probes"))
+    others = present.toDF(*_CANOPY, "other", "other_parts", "other_probes")
+    apart = "coalesce(group.whole != other.whole, true)"
+    wanted = placed.join(others, _CANOPY).where(f"(probes OR other_probes) AND {apart}")
+    visits = (
+        wanted.select("id", "group", "part", "other", "other_parts")
+        .distinct()
+        .selectExpr("*", "explode(sequence(0L, other_parts - 1)) AS other_part")
+    )
+    both_tiles = F.array(F.xxhash64("group", "part"), F.xxhash64("other", "other_part"))
+    return visits.select("id", F.xxhash64(F.sort_array(both_tiles)).alias("task"))
+
+
+def _links(tasks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect the same texts as all true links within each ``task`` would."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        links = [np.empty((2, 0), np.int64)]
+        for _, task in groupby(rows, itemgetter(0)):
+            _, ids, own_texts = zip(*task)
+            if len(ids) > 1:
+                firsts = _first_connected(similarity.sets(pa.array(own_texts)), similarity)
+                links.append(np.array([ids, np.take(ids, firsts)]))
+        yield pa.record_batch(list(np.concatenate(links, axis=1)), ["id", "root"])
+
+    loaded = tasks.join(texts, "id").select("task", "id", "text")
+    in_order = loaded.repartition("task").sortWithinPartitions("task")
+    return in_order.mapInArrow(verify, "id long, root long")
+
+
+def _first_connected(sets: ShingleSets, similarity: Similarity) -> np.ndarray:
+    """For each set, the number of the first one that links connect it with."""
+    shared, firsts = _intersection_sizes(sets), np.full(len(sets.sizes), -1)
+    for start in range(len(firsts)):
+        if firsts[start] < 0:
+            firsts[start], reached = start, [start]
+            for one in reached:
+                linked = similarity.holds(shared[one].astype(np.int64), sets.sizes[one], sets.sizes)
+                new = np.flatnonzero(linked & (firsts < 0))
+                firsts[new] = start
+                reached.extend(new.tolist())
+    return firsts
+
+
+def _intersection_sizes(sets: ShingleSets) -> np.ndarray:
+    """How many shingles every two different sets share."""
+    n_sets, order = len(sets.sizes), np.argsort(sets.hashes)
+    owners, n_holders = sets.owners[order], runs_of(sets.hashes[order])[1]
+    shingle, place = expand(n_holders)
+    is_common = n_holders > max(1, n_sets // _DENSE_FROM)
+
+    shared = np.zeros((n_sets, n_sets), np.int32)
+    later, distance = np.flatnonzero(~is_common[shingle]), 1
+    while len(later := later[place[later] >= distance]):
+        np.add.at(shared.ravel(), owners[later] * n_sets + owners[later - distance], np.int32(1))
+        distance += 1
+    shared += shared.T
+
+    rows, columns = owners[is_common[shingle]], expand(n_holders[is_common])[0]
+    n_columns, width = int(is_common.sum()), max(_DENSE_CELLS // n_sets, 1)
+    for first in range(0, n_columns, width):
+        span = slice(*np.searchsorted(columns, [first, first + width]))
+        holds = np.zeros((n_sets, min(width, n_columns - first)), np.float32)
+        holds[rows[span], columns[span] - first] = 1
+        shared += (holds @ holds.T).astype(np.int32)
+    return shared

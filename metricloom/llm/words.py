@@ -1,0 +1,70 @@
+"""Find and hash the words of many texts at once, without a Python object per word."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from metricloom.llm.arrays import GOLDEN, expand, offsets_of, scramble
+
+_NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_LETTER_OR_DIGIT = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
+_WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
+
+@dataclass(frozen=True)
+class Words:
+    """Words in order, as ranges of ``data``, each with the number of the text that holds it."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    texts: np.ndarray
+
+    def stems(self, n_bytes: int) -> "Words":
+        """The first ``n_bytes`` bytes of each word that has more."""
+        longer = np.flatnonzero(self.lengths > n_bytes)
+        lengths = np.full(len(longer), n_bytes)
+        return Words(self.data, self.starts[longer], lengths, self.texts[longer])
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole word, which is read eight bytes at a time."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+
+        def read(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return scramble(eight_bytes[starts] & _LOW_BYTES[np.minimum(left, 8)])
+
+        hashes = read(self.starts, self.lengths) + self.lengths.astype(np.uint64) * GOLDEN
+        long = np.flatnonzero(self.lengths > 8)
+        n_parts = (self.lengths[long] - 1) // 8
+        word, place = expand(n_parts)
+        skip = 8 * (place + 1)
+        parts = read(self.starts[long][word] + skip, self.lengths[long][word] - skip)
+        placed = scramble(parts + skip.astype(np.uint64))
+        hashes[long] += np.add.reduceat(placed, offsets_of(n_parts)[:-1])
+        return hashes
+
+
+def spaced_words(texts: pa.Array) -> Words:
+    """The runs between ASCII white space, with A-Z lower-cased. Texts must not be null."""
+    return _split(pc.ascii_lower(texts), _NOT_SPACE)
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The lower-cased runs of letters and digits, in any script. Texts must not be null."""
+    spaced = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+    return _split(pc.utf8_lower(spaced), _LETTER_OR_DIGIT)
+
+
+def _split(texts: pa.Array, in_word: np.ndarray) -> Words:
+    nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
+    closed = pc.binary_join_element_wise(texts, nothing, space)
+    bounds = offsets_of(pc.binary_length(closed).to_numpy())
+    data = np.frombuffer(closed.buffers()[2] or b"", np.uint8, bounds[-1])
+    edges = np.flatnonzero(np.diff(in_word.take(data), prepend=False))
+    starts, ends = edges[0::2].copy(), edges[1::2]
+    counts = np.diff(np.searchsorted(starts, bounds))
+    return Words(data, starts, ends - starts, np.repeat(np.arange(len(texts)), counts))
