@@ -1,6 +1,8 @@
 """The Spark session used by the command line and the tests."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +22,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or reuse a session. The library works in any session; these defaults only add speed."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+def share_package() -> None:
+    """Let Python workers on this machine import the package from where the application did.
+
+    Workers on other machines need it installed, or submitted with ``--py-files``.
+    """
+    environment = SparkSession.active().sparkContext.environment
+    home = str(Path(__file__).resolve().parent.parent)
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])

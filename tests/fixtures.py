@@ -26,6 +26,9 @@ GUARANTEES = {
     "venue_prices": (True, "id"),
     "games": (False, ""),
     "readers": (True, "row_no puid"),
+    "funds": (True, "id"),
+    "listings": (True, "listing_id"),
+    "talks": (True, "talk_id"),
     "customer": (True, "c_custkey"),
     "part": (True, "p_partkey"),
     "orders": (True, "o_orderkey"),
@@ -56,7 +59,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(_samples() / "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,7 +67,7 @@ def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables in several files, with gaps, odd values, hot keys and a third of copies."""
     folder = tmp_path_factory.mktemp("hostile")
     for name, (unique, filled) in GUARANTEES.items():
-        table = _smallest_table(name)
+        table = smallest_table(name)
         rows = _spoil(table, unique, filled.split(), random.Random(name))
         (folder / f"{name}.parquet").mkdir()
         for part in range(3):
@@ -77,13 +80,19 @@ def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     for name in GUARANTEES:
-        pq.write_table(_smallest_table(name).slice(0, 0), folder / f"{name}.parquet")
+        pq.write_table(smallest_table(name).slice(0, 0), folder / f"{name}.parquet")
     return str(folder)
 
 
-def _smallest_table(name: str) -> pa.Table:
-    path = Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet")
-    return pq.read_table(path).replace_schema_metadata()
+def smallest_table(name: str) -> pa.Table:
+    """A table of the smallest sample folder."""
+    return pq.read_table(_samples() / "sf0.001" / f"{name}.parquet").replace_schema_metadata()
+
+
+def _samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 def _spoil(table: pa.Table, unique: bool, filled: list[str], rng: random.Random) -> list[dict]:
