@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName
 from metricloom.llm.arrays import expand, from_lists, offsets_of, to_lists
-from metricloom.llm.tasks import map_texts, portions, share_package
+from metricloom.llm.tasks import map_texts, portions
+from metricloom.session import share_package
 
 # Splits text into contractions, words, numbers, punctuation and white space before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -43,6 +43,7 @@ _FURNITURE_WORDS = _names(
     " sponsor sponsored subscribe toolbar widget"
 )
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 N_WORD_BITS = 8
@@ -75,8 +76,10 @@ def parse(html: str) -> list[Node]:
     or line breaks becomes one space.
     """
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
-    builder.close()
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    # What is left over is either text or, on a truncated page, an unfinished tag.
+    if not _TAG_START.match(builder.rawdata):
+        builder.close()
     builder.end_block()
     return builder.nodes
 
@@ -163,8 +166,9 @@ class _TreeBuilder(HTMLParser):
         if tag in _ENDED_BY:
             ended, shields = (max(map(self._place_of, tags)) for tags in _ENDED_BY[tag])
             places.append(ended if ended > shields else 0)
+        stack = self._stack
         for place in places:
-            if 0 < place < len(self._stack) and self._stack[place].is_hidden == self._stack[-1].is_hidden:
+            if 0 < place < len(stack) and stack[place].is_hidden == stack[-1].is_hidden:
                 self._close_from(place)
 
     def _close_from(self, place: int) -> None:

@@ -1,6 +1,7 @@
 """The trees of many pages as arrays, with the features of every node."""
 
 from collections.abc import Iterable
+from copy import copy
 from functools import cached_property
 
 import numpy as np
@@ -19,6 +20,8 @@ _GROUP_OF = {tag: number for number, tags in enumerate(_TAG_GROUPS) for tag in t
 _HEADINGS = 2
 # A marked container is the article only if it holds this share of the prose of the fullest one.
 _DOMINANT_SHARE = 0.6
+# With a title and this share of the page, it outweighs what the markup of its wrappers says.
+_LANDMARK_SHARE = 0.2
 
 
 class Forest:
@@ -36,11 +39,22 @@ class Forest:
         self._link_chars = np.array(link_chars)
         self._tags = np.array(tags, object)
         self._group = np.array([_GROUP_OF.get(tag, -1) for tag in tags])
-        self._says_content, self._says_furniture = np.array([says_content, says_furniture])
+        self.says_content, self.says_furniture = np.array([says_content, says_furniture])
         self._word_bits = np.array(word_bits)
         by_depth = np.argsort(self.depth, kind="stable")
         self.levels = np.split(by_depth, runs_of(self.depth[by_depth])[0])[2:]
 
+    def with_marks(self, says_content: np.ndarray, says_furniture: np.ndarray) -> "Forest":
+        """The same trees, as if their authors had marked these nodes instead."""
+        other = copy(self)
+        for name, member in vars(Forest).items():
+            if isinstance(member, cached_property):
+                vars(other).pop(name, None)
+        other.says_content, other.says_furniture = says_content, says_furniture
+        is_unchanged = (says_content == self.says_content) & (says_furniture == self.says_furniture)
+        other._word_bits = self._word_bits * is_unchanged
+        return other
+
     def below(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum over its subtree."""
         sums = values.astype(float)
@@ -93,8 +107,8 @@ class Forest:
         """What tags and attribute words say about the node, its ancestors and its subtree."""
         clean = self.chars * ~self._in_furniture
         features = [
-            self._says_content,
-            self._says_furniture,
+            self.says_content,
+            self.says_furniture,
             self._in_furniture,
             self._in_article,
             self._on_page(self._article),
@@ -108,10 +122,13 @@ class Forest:
     def _in_furniture(self) -> np.ndarray:
         """Inside a menu, a footer or the like. A wrapper of the page's article does not count."""
         has_title = self.below(self._tags == "h1") > 0
-        is_landmark = (self._tags == "main") | (self._tags == "article") & has_title
+        unlinked = self.below(self.chars - self._link_chars)
+        is_large = ~self.says_furniture & (unlinked >= _LANDMARK_SHARE * self._on_page(unlinked))
+        is_story = has_title & ((self._tags == "article") | is_large)
+        is_landmark = self.says_content & ((self._tags == "main") | is_story)
         is_title_block = has_title & (self.above(is_landmark) > 0)
         is_exempt = (self.below(is_landmark) > 0) | is_title_block
-        return self.above(self._says_furniture & ~is_exempt) > 0
+        return self.above(self.says_furniture & ~is_exempt) > 0
 
     @cached_property
     def _prose(self) -> np.ndarray:
@@ -121,7 +138,7 @@ class Forest:
     def _article(self) -> np.ndarray:
         """Of the containers marked as content, an article tag or else the deepest dominant one."""
         prose = self.below(self._prose)
-        marked = self._says_content & ~self._in_furniture
+        marked = self.says_content & ~self._in_furniture
         for tag in ("main", "article"):
             tagged = marked & (self._tags == tag)
             marked &= (self.above(tagged) > 0) | ~self._on_page(tagged)

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from metricloom.functions.columns import ColumnOrName
 from metricloom.llm.arrays import expand, from_lists, offsets_of
 from metricloom.llm.frames import nearest_per_query, ranked_neighbours
-from metricloom.llm.tasks import portions, share_package
+from metricloom.llm.tasks import portions
+from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
 _CELL = ["segment", "prefix"]

@@ -5,9 +5,9 @@ choice in which no node is kept without its parent, so a stray paragraph in a dr
 with it, and a doubtful wrapper stays for the sake of the article inside.
 
 Training needs no hand-made labels: many pages mark their article, menus and comments, and that
-markup is the teacher. Some examples are shown with their markup features blanked, so the trees
-also learn what an article looks like on a page that does not say. Where the true main text of
-pages is known, it can be given instead.
+markup is the teacher. Some pages are shown with their marks hidden, so the trees learn what an
+article looks like on a page that does not say. Others get marks in new places, so they do not just
+learn the layouts of the sample. Where the true main text of pages is known, it can teach instead.
 """
 
 from collections.abc import Iterator
@@ -22,11 +22,16 @@ from metricloom.llm.arrays import from_rows, scramble, to_rows
 from metricloom.llm.boosting import BoostedTrees, fit_boosted_trees
 from metricloom.llm.dom_features import Forest
 from metricloom.llm.frames import bounded_sample
-from metricloom.llm.tasks import map_texts, share_package, text_portions, whole_text
+from metricloom.llm.tasks import map_texts, text_portions, whole_text
+from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
 BLOCK_SEPARATOR = "\n\n"
-_BLANKED_EVERY = 4
+
+# The ways in which a training page is shown, and one in how many elements gets an invented mark.
+_N_LESSONS = 5
+_AS_IT_IS, _MOVED_ARTICLE, _MORE_FURNITURE, _HIDDEN_ARTICLE, _HIDDEN_MARKS = range(_N_LESSONS)
+_MARKED_EVERY = 6
 
 
 def fit_extractor(
@@ -89,19 +94,29 @@ def decode(forest: Forest, margins: np.ndarray) -> np.ndarray:
     return forest.above(gain <= 0) == 0
 
 
-def _features(forest: Forest, shows_markup: np.ndarray | bool = True) -> np.ndarray:
-    return np.concatenate([forest.markup_features() * shows_markup, forest.shape_features()])
+def _features(forest: Forest) -> np.ndarray:
+    return np.concatenate([forest.markup_features(), forest.shape_features()])
 
 
 def _examples(pages: pa.RecordBatch, has_truth: bool) -> pa.RecordBatch:
     forest = Forest(pages["html"].to_pylist())
+    page_keys = pages["key"].to_numpy()[forest.page]
+    keys = scramble(page_keys + np.arange(len(page_keys)) - forest.roots[forest.page]).view(np.int64)
     if has_truth:
         blocks = [set(text.split(BLOCK_SEPARATOR)) - {""} for text in pages["known"].to_pylist()]
         is_main = [text in blocks[page] for text, page in zip(forest.texts, forest.page)]
         labels = forest.below(np.array(is_main)) > 0
     else:
-        labels = forest.markup_labels()
-    place = np.arange(len(labels)) - forest.roots[forest.page]
-    keys = scramble(pages["key"].to_numpy()[forest.page] + place).view(np.int64)
-    features = to_rows(_features(forest, shows_markup=keys % _BLANKED_EVERY > 0).T)
-    return pa.record_batch([keys, labels, features], ["key", "label", "features"])
+        forest, labels = _lesson(forest, kinds=page_keys % _N_LESSONS, draws=keys % _MARKED_EVERY)
+    return pa.record_batch({"key": keys, "label": labels, "features": to_rows(_features(forest).T)})
+
+
+def _lesson(forest: Forest, kinds: np.ndarray, draws: np.ndarray) -> tuple[Forest, np.ndarray]:
+    """The pages as the trees get to see them, and the labels that the teacher gives."""
+    is_element = (forest.chars == 0) & (forest.depth > 0)
+    content = np.where(kinds == _MOVED_ARTICLE, is_element & (draws == 0), forest.says_content)
+    added = is_element & (draws == 1) & np.isin(kinds, [_MORE_FURNITURE, _HIDDEN_ARTICLE])
+    furniture = forest.says_furniture & (kinds != _MOVED_ARTICLE) | added
+    labels = forest.with_marks(content, furniture).markup_labels()
+    shows_article = ~np.isin(kinds, [_HIDDEN_ARTICLE, _HIDDEN_MARKS])
+    return forest.with_marks(content & shows_article, furniture & (kinds != _HIDDEN_MARKS)), labels

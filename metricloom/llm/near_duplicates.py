@@ -14,8 +14,9 @@ from metricloom.functions.columns import quoted
 from metricloom.llm.frames import filter_by_ids
 from metricloom.llm.segment_index import SegmentIndex, summarize
 from metricloom.llm.shingles import Similarity
-from metricloom.llm.tasks import share_package, whole_text
+from metricloom.llm.tasks import whole_text
 from metricloom.llm.verification import verified_components
+from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from metricloom.llm.arrays import from_rows, to_rows
 from metricloom.llm.frames import bounded_sample, nearest_per_query, ranked_neighbours
 from metricloom.llm.hilbert import ShiftedCurves
-from metricloom.llm.tasks import share_package
 from metricloom.operators.ordered import with_position
+from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)

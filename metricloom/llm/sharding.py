@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from metricloom.functions.columns import quoted
 from metricloom.llm.arrays import scramble
 from metricloom.llm.frames import unused_name
-from metricloom.llm.tasks import share_package
 from metricloom.operators.ordered import with_position
+from metricloom.session import share_package
 
 
 @dataclass(frozen=True)

@@ -1,36 +1,22 @@
 """Run array code inside Spark tasks, in portions that keep a worker's memory small."""
 
-import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-import metricloom
 from metricloom.functions.columns import ColumnOrName, as_column
 from metricloom.llm.arrays import offsets_of, runs_of
+from metricloom.session import share_package
 
 PORTION_BYTES = 2**19
 PORTION_ROWS = 2**11
 
 
-def share_package() -> None:
-    """Let Python workers on this machine import the package from where the application did.
-
-    Workers on other machines need it installed, or submitted with ``--py-files``.
-    """
-    environment = SparkSession.active().sparkContext.environment
-    home = str(Path(metricloom.__file__).resolve().parent.parent)
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if home not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
-
-
 def whole_text(text: ColumnOrName) -> Column:
     """The text with null read as empty, and bytes that are not UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(as_column(text)), F.lit(""))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.arrays import offsets_of
 from metricloom.llm.piece_model import PieceModel
-from metricloom.llm.tasks import map_texts, share_package
+from metricloom.llm.tasks import map_texts
 from metricloom.llm.transducer import END, START, CountingTransducer
+from metricloom.session import share_package
 
 _PORTION_BYTES = 2**21
 # The characters before a chunk from which its entry state is guessed. Wrong guesses only cost time.
