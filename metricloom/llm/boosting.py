@@ -25,17 +25,17 @@ class BoostedTrees:
         """The log odds of each example."""
         n_leaves, examples = self.leaves.shape[1], np.arange(features.shape[1])
         total = np.zeros(len(examples))
-        for split_features, thresholds, leaves in zip(self.split_features, self.thresholds, self.leaves):
+        for splits, thresholds, leaves in zip(self.split_features, self.thresholds, self.leaves):
             node = np.ones(len(examples), np.int64)
             for _ in range(n_leaves.bit_length() - 1):
-                values = features.take(split_features[node] * len(examples) + examples)
+                values = features.take(splits[node] * len(examples) + examples)
                 node = 2 * node + (values > thresholds[node])
             total += leaves[node - n_leaves]
         return total
 
 
 def fit_boosted_trees(
-    features: np.ndarray, truth: np.ndarray, n_trees: int = 24, depth: int = 4, rate: float = 0.4
+    features: np.ndarray, truth: np.ndarray, n_trees: int = 24, depth: int = 6, rate: float = 0.4
 ) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps, choosing splits from histograms."""
     n_leaves, examples = 2**depth, np.arange(len(truth))

@@ -101,6 +101,7 @@ class Forest:
         ]
         offset = (chars_before - chars_before[root]) / np.maximum(chars[root], 1)
         context = [self.depth, offset, self._in_densest, self.below(self._in_densest) > 0]
+        context += [self._has_title | (self.above(self._tags == "h1") > 0), self._has_title[parent]]
         return np.array([*own, *(values[parent] for values in own), *context], np.float32)
 
     def markup_features(self) -> np.ndarray:
@@ -118,15 +119,18 @@ class Forest:
         ]
         return np.array(features, np.float32)
 
+    @cached_property
+    def _has_title(self) -> np.ndarray:
+        return self.below(self._tags == "h1") > 0
+
     @cached_property
     def _in_furniture(self) -> np.ndarray:
         """Inside a menu, a footer or the like. A wrapper of the page's article does not count."""
-        has_title = self.below(self._tags == "h1") > 0
         unlinked = self.below(self.chars - self._link_chars)
         is_large = ~self.says_furniture & (unlinked >= _LANDMARK_SHARE * self._on_page(unlinked))
-        is_story = has_title & ((self._tags == "article") | is_large)
+        is_story = self._has_title & ((self._tags == "article") | is_large)
         is_landmark = self.says_content & ((self._tags == "main") | is_story)
-        is_title_block = has_title & (self.above(is_landmark) > 0)
+        is_title_block = self._has_title & (self.above(is_landmark) > 0)
         is_exempt = (self.below(is_landmark) > 0) | is_title_block
         return self.above(self.says_furniture & ~is_exempt) > 0
 
@@ -144,7 +148,7 @@ class Forest:
             marked &= (self.above(tagged) > 0) | ~self._on_page(tagged)
         marked = np.where(self._on_page(tagged), tagged, marked)
         dominant = marked & (prose >= _DOMINANT_SHARE * self._on_page(prose * marked))
-        titled = dominant & (self.below(self._tags == "h1") > 0)
+        titled = dominant & self._has_title
         dominant = np.where(self._on_page(titled), titled, dominant)
         return dominant & (self.below(dominant) == 1)
 
