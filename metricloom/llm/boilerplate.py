@@ -42,8 +42,8 @@ def boilerplate_lines(
     # Blank lines hash to null. Giving each page one null makes that count the site's page total.
     marked = F.array_union(hashes, F.array(F.lit(None).cast("long")))
     uses = pages.select(as_column(site).alias("site"), F.explode(marked).alias("line_hash"))
-    counted = uses.dropna(subset="site").groupBy("site", "line_hash").count()
-    repeated = materialize(counted.toDF("site", "line_hash", "n_pages").where(f"n_pages >= {min_pages:d}"))
+    counted = uses.groupBy("site", "line_hash").agg(F.count("*").alias("n_pages"))
+    repeated = materialize(counted.where(f"site IS NOT NULL AND n_pages >= {min_pages:d}"))
     totals = repeated.where("line_hash IS NULL").selectExpr("site", "n_pages AS site_pages")
     lines = repeated.where("line_hash IS NOT NULL").join(totals, "site")
     ratios = lines.selectExpr("site", "line_hash", "n_pages", "n_pages / site_pages AS ratio")
@@ -74,15 +74,14 @@ def drop_boilerplate(
         return ~F.coalesce(F.array_contains(listed, _line_hash(line)), F.lit(False))
 
     kept, total = unused_name(pages, "kept_lines"), unused_name(pages, "all_lines")
-    filtered = lists.join_to(split, ["site"], "left").select(
-        "page.*", F.filter("lines", is_content).alias(kept), F.array_size("lines").alias(total)
-    )
+    judged = [F.filter("lines", is_content).alias(kept), F.array_size("lines").alias(total)]
+    filtered = lists.join_to(split, ["site"], "left").select("page", *judged)
     counts = {
         "n_lines": F.coalesce(total, F.lit(0)),
         "n_lines_dropped": F.coalesce(F.col(total) - F.array_size(kept), F.lit(0)),
     }
     results = {text: F.array_join(kept, "\n")} | (counts if with_counts else {})
-    return filtered.withColumns(results).drop(kept, total)
+    return filtered.select("page.*", kept, total).withColumns(results).drop(kept, total)
 
 
 def _lines(text: Column) -> Column:
