@@ -1,8 +1,8 @@
 """Toxicity scores from a classifier chain.
 
-Each category has a logistic model that sees a text's terms (words and word stems) and the
-probabilities of the categories before it. In training those probabilities come from models that
-never saw the row, so a later link learns how far to trust an earlier one on new text.
+Each category has a logistic model that sees a text's terms (words and word stems, used once or
+repeatedly) and the probabilities of the categories before it. In training those probabilities come
+from models that never saw the row, so a later link learns how far to trust an earlier one.
 
 Spark draws the training sample, counts its terms and chooses the vocabulary. Only the sample's
 vocabulary terms are fetched to fit the weights. Scoring is one pass over whole texts, without a
@@ -37,7 +37,7 @@ CATEGORY_SEEDS = {
 _SHORTLIST_EVIDENCE = 6.0
 _MODEL_EVIDENCE = 10.83
 _DENSE_SPREAD = 10.0
-_FILTER_BITS = 22
+_FILTER_SIZE = 2**20
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class ClassifierChain:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per category."""
-        terms = _presence(*_terms(texts), len(texts), self.vocabulary)
+        terms = _presence(*_terms(texts, self.vocabulary), len(texts), self.vocabulary)
         inputs = np.ones((len(texts), 1))
         for weights in self.links:
             inputs = np.column_stack([inputs, _predict(weights, terms, inputs)])
@@ -155,31 +155,35 @@ def _scores(chain: ClassifierChain, text: str) -> Column:
     return map_texts(text, lambda texts: to_rows(chain.probabilities(texts)), "array<double>")
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the 32-bit hash of every word and of its shorter stems."""
+def _terms(texts: pa.Array, vocabulary: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The text number and the 32-bit hash of each distinct term, of all or of a vocabulary's.
+
+    A word or stem has an even hash. If a text repeats it, the next odd hash is a term as well.
+    """
     words = plain_words(texts)
     kinds = [words, *(words.stems(size) for size in STEM_BYTES)]
-    hashes = np.concatenate([kind.hashes().astype(np.int32) for kind in kinds])
-    return np.concatenate([kind.texts for kind in kinds]), hashes
+    pairs = np.concatenate([k.texts << 32 | k.hashes().view(np.int64) & 0xFFFFFFFE for k in kinds])
+    if vocabulary is not None:
+        # A filter on the low bits lets few other terms through, and spares the rest the sorting.
+        possible = np.zeros(_FILTER_SIZE, bool)
+        possible[vocabulary & _FILTER_SIZE - 2] = True
+        pairs = pairs[possible[pairs & _FILTER_SIZE - 1]]
+    pairs.sort()
+    starts, n_uses = runs_of(pairs)
+    terms = np.sort(np.append(pairs[starts], pairs[starts[n_uses > 1]] + 1))
+    return terms >> 32, terms.astype(np.int32)
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
     rows, hashes = _terms(texts)
-    pairs = np.sort(rows << 32 | hashes.view(np.uint32))
-    pairs = pairs[runs_of(pairs)[0]]
-    return to_lists(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(texts)))
-
-
-def _presence(rows: np.ndarray, hashes: np.ndarray, n_rows: int, vocabulary: np.ndarray):
-    """Which terms of the vocabulary each row has. A bit filter spares most hashes the search."""
-    low_bits = 2**_FILTER_BITS - 1
-    possible = np.zeros(low_bits + 1, bool)
-    possible[vocabulary & low_bits] = True
-    likely = np.flatnonzero(possible[hashes & low_bits])
-    columns = np.searchsorted(vocabulary[:-1], hashes[likely])
-    pairs = np.unique((rows[likely] << 32 | columns)[vocabulary[columns] == hashes[likely]])
-    pairs.sort()
-    return Presence(pairs >> 32, pairs & 0xFFFFFFFF, n_rows, len(vocabulary))
+    return to_lists(hashes, np.bincount(rows, minlength=len(texts)))
+
+
+def _presence(rows: np.ndarray, hashes: np.ndarray, n_rows: int, known: np.ndarray) -> Presence:
+    """Which terms of the sorted vocabulary ``known`` each row has."""
+    columns = np.searchsorted(known, hashes)
+    found = np.append(known, 2**32)[columns] == hashes
+    return Presence(rows[found], columns[found], n_rows, len(known))
 
 
 def _shortlist(examples: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
