@@ -5,9 +5,12 @@ from collections.abc import Callable
 
 import numpy as np
 
+Scaling = Callable[[np.ndarray], np.ndarray]
+
 _REMEMBERED_STEPS = 30
 _SUFFICIENT_DECREASE = 1e-4
-_MAX_HALVINGS = 40
+_ROUNDING = 1e-12
+_MAX_HALVINGS = 50
 
 
 def minimize(
@@ -15,37 +18,48 @@ def minimize(
     start: np.ndarray,
     tolerance: float,
     max_steps: int,
+    rescale: Scaling | None = None,
+    strict: bool = False,
 ) -> np.ndarray:
-    """Descend until the next step promises less than ``tolerance`` times the loss."""
+    """Descend until the next step promises less than ``tolerance`` times the loss.
+
+    ``rescale`` divides a slope by an estimate of the curvature. After ``max_steps`` the point that
+    was reached is returned or, if ``strict``, an error is raised.
+    """
     point, (loss, slope) = start, loss_and_slope(start)
     history = deque(maxlen=_REMEMBERED_STEPS)
     for _ in range(max_steps):
-        step = -_newton_estimate(slope, history)
-        if -(slope @ step) <= (tolerance * loss if history else 0):
-            break
+        step = -_newton_estimate(slope, history, rescale)
+        if -(slope @ step) <= tolerance * max(loss, 1.0):
+            return point + step
         for _ in range(_MAX_HALVINGS):
             new_loss, new_slope = loss_and_slope(point + step)
-            if new_loss <= loss + _SUFFICIENT_DECREASE * (slope @ step):
+            if new_loss <= loss * (1 + _ROUNDING) + _SUFFICIENT_DECREASE * (slope @ step):
                 break
             step /= 2
         else:
-            break
+            raise ArithmeticError("no step lowers the loss; are all inputs finite?")
         if step @ (new_slope - slope) > 0:
             history.append((step, new_slope - slope))
         point, loss, slope = point + step, new_loss, new_slope
+    if strict:
+        raise ArithmeticError(f"the fit did not converge in {max_steps} steps")
     return point
 
 
-def _newton_estimate(slope: np.ndarray, history: deque) -> np.ndarray:
-    """The slope times the inverse of the curvature that the remembered steps revealed."""
-    if not history:
-        return slope / max(np.linalg.norm(slope), 1.0)
+def _newton_estimate(slope: np.ndarray, history: deque, rescale: Scaling | None) -> np.ndarray:
+    """The slope divided by the curvature, as far as the remembered steps have revealed it."""
     direction, shares = slope.copy(), []
     for step, change in reversed(history):
         shares.append(step @ direction / (step @ change))
         direction -= shares[-1] * change
-    step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    if rescale:
+        direction = rescale(direction)
+    elif history:
+        step, change = history[-1]
+        direction *= step @ change / (change @ change)
+    else:
+        direction /= max(np.linalg.norm(slope), 1.0)
     for (step, change), share in zip(history, reversed(shares)):
         direction += (share - change @ direction / (step @ change)) * step
     return direction

@@ -1,67 +1,65 @@
 """Ridge-penalised linear and logistic regression on numeric and categorical columns.
 
-Each pass over the data is one Spark aggregate that sums the gradient and the curvature of the
-loss, and a Newton step on those sums gives the next weights. A linear model takes one pass and a
-logistic one about seven, where a quasi-Newton solver would scan unscaled features a hundred times.
+Each pass over the data is one Spark aggregate that sums the loss and its slope, and a quasi-Newton
+step gives the next weights. The full curvature matrix is never formed, so a model may have any
+number of levels. Steps are scaled by the exact curvature among the commonest terms and by its
+diagonal for the rest. That leaves about two passes for a linear model and ten for a logistic one.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import as_measure, named, quoted
+from metricloom.functions.optimize import minimize
+from metricloom.operators.ordered import with_position
+from metricloom.operators.pinned import Pinned, pin
 from metricloom.operators.reshape import where_present
+from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
 INTERCEPT = "(intercept)"
 
-# The size of the model, not of the data: sums for this many pairs of terms are held in memory.
-MAX_TERM_PAIRS = 5_000_000
-
-_MAX_PASSES = 100
-# Newton's method squares its error with each step, so one this short leaves about 1e-10.
-_FINAL_STEP = 1e-5
+_COMMON_TERMS = 256
+_MAX_PASSES = 500
+_TOLERANCE = 1e-21
 
 
 @dataclass(frozen=True)
 class Model:
-    """An intercept, a weight per numeric column and a weight per level of each categorical one.
+    """An intercept, a weight per numeric column and a table with a weight per categorical level.
 
-    Null is a level of its own, and a level that was not seen in fitting has weight 0. ``weights``
+    Null is a level of its own, and a level that was not seen in fitting has weight 0. ``levels``
     is None if the data could not determine a model; its predictions are then null.
     """
 
     categorical: Sequence[str]
     numeric: Sequence[str]
     logistic: bool
-    weights: Mapping[str, float] | None = None
-
-    def terms(self) -> list[tuple[Column, Column]]:
-        """For a row, the name and the value of each term that applies to it."""
-        one = F.lit(1.0)
-        terms = [(F.lit(INTERCEPT), one)] + [(F.lit(c), as_measure(c)) for c in self.numeric]
-        for name in self.categorical:
-            level = F.concat(F.lit(f"{name}="), F.col(name).cast("string"))
-            terms.append((F.coalesce(level, F.lit(f"{name} is null")), one))
-        return terms
-
-    def prediction(self) -> Column:
-        """The expected label of a row: for a logistic model, the probability of 1."""
-        if self.weights is None:
-            return F.lit(None).cast("double")
-        score = _score(self.terms(), _weight_map(self.weights))
-        return 1 / (1 + F.exp(-score)) if self.logistic else score
+    intercept_and_slopes: Sequence[float] = ()
+    levels: Pinned | None = None
+
+    def predict(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the expected label of each row: for a logistic model, the probability of 1."""
+        if self.levels is None:
+            return df.withColumn(name, F.lit(None).cast("double"))
+        joined, weights = _look_up(df, self.categorical, self.levels, "weight")
+        score = sum(w * value for w, value in zip(self.intercept_and_slopes, _values(self)))
+        score += sum(F.coalesce(weight, F.lit(0.0)) for weight in weights)
+        expected = 1 / (1 + F.exp(-score)) if self.logistic else score
+        return joined.withColumn(name, expected).drop(*weights)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The intercept and the weights as rows of ``term, weight``, ready to be saved."""
-        entries = F.explode(_weight_map(self.weights or {})).alias("term", "weight")
-        return spark.range(1, numPartitions=1).select(entries)
+        terms = pa.array([INTERCEPT, *self.numeric] if self.levels else [], pa.string())
+        weights = pa.array(self.intercept_and_slopes, pa.float64())
+        plain = spark.createDataFrame(pa.table({"term": terms, "weight": weights}))
+        return plain.unionByName(self.levels.rows) if self.levels else plain
 
 
 def fit_linear(
@@ -76,9 +74,7 @@ def fit_linear(
     The intercept is not penalised and nothing is rescaled. Rows that lack the label or a numeric
     feature are left out.
     """
-    model = Model(categorical, numeric, logistic=False)
-    sums = _Derivatives(model, _examples(df, label, model)).at({})
-    return model if sums.empty else replace(model, weights=_newton_step(sums, {}, penalty))
+    return _fit(Model(categorical, numeric, logistic=False), df, label, penalty)
 
 
 def fit_logistic(
@@ -92,27 +88,37 @@ def fit_logistic(
 
     Otherwise as :func:`fit_linear`. Both labels must occur, or no model is determined.
     """
-    model = Model(categorical, numeric, logistic=True)
+    return _fit(Model(categorical, numeric, logistic=True), df, label, penalty)
+
+
+def _fit(model: Model, df: DataFrame, label: str, penalty: float) -> Model:
     examples = materialize(_examples(df, label, model))
-    rows, ones = examples.selectExpr("sum(_rows)", "sum(_labels)").first()
-    if not rows or not 0 < ones < rows:
+    (mean,) = examples.selectExpr("sum(_labels) / sum(_rows)").first()
+    if mean is None or model.logistic and not 0 < mean < 1:
         return model
 
-    derivatives = _Derivatives(model, examples)
-    accepted = weights = {INTERCEPT: math.log(ones / (rows - ones))}
-    best_loss = math.inf
-    for _ in range(_MAX_PASSES):
-        sums = derivatives.at(weights)
-        shrinkage = sum(w * w for term, w in weights.items() if term != INTERCEPT)
-        loss = sums.loc[sums["a"].isna(), "amount"].item() + penalty * shrinkage / 2
-        if loss > best_loss and not math.isclose(loss, best_loss):
-            # The step overshot: try half of it.
-            weights = {term: (w + accepted.get(term, 0.0)) / 2 for term, w in weights.items()}
-            continue
-        accepted, best_loss, weights = weights, loss, _newton_step(sums, weights, penalty)
-        if all(abs(w - accepted.get(term, 0.0)) < _FINAL_STEP for term, w in weights.items()):
-            return replace(model, weights=weights)
-    raise RuntimeError(f"logistic regression did not converge in {_MAX_PASSES} passes")
+    # Terms are numbered from 0: the intercept, the numeric columns, then levels by frequency.
+    n_plain = 1 + len(model.numeric)
+    terms = F.explode(F.array(*map(_level, model.categorical)).cast("array<string>"))
+    uses = examples.select(terms.alias("term"), "_rows").groupBy("term").sum("_rows")
+    ranked = with_position(uses.toDF("term", "n"), [F.desc("n"), "term"])
+    numbers = pin(ranked.selectExpr("term", f"position + {n_plain - 1} AS number"))
+    joined, levels = _look_up(examples, model.categorical, numbers, "number")
+    encoded = joined.select(
+        F.array(*map(F.lit, range(n_plain)), *levels).cast("array<long>").alias("terms"),
+        F.array(*_values(model), *[F.lit(1.0)] * len(levels)).alias("values"),
+        "_rows",
+        "_labels",
+    )
+
+    start = np.zeros(n_plain + numbers.rows.count())
+    start[0] = math.log(mean / (1 - mean)) if model.logistic else mean
+    loss = _Loss(materialize(encoded), model.logistic, penalty)
+    weights = minimize(loss.with_slope, start, _TOLERANCE, _MAX_PASSES, loss.rescale, strict=True)
+    fitted = pa.table({"number": np.arange(len(weights)), "weight": weights})
+    per_level = numbers.join_to(df.sparkSession.createDataFrame(fitted), ["number"])
+    plain = weights[:n_plain].tolist()
+    return replace(model, intercept_and_slopes=plain, levels=pin(per_level.drop("number")))
 
 
 def _examples(df: DataFrame, label: str, model: Model) -> DataFrame:
@@ -124,110 +130,77 @@ def _examples(df: DataFrame, label: str, model: Model) -> DataFrame:
     return examples.where("_rows > 0")
 
 
-def _weight_map(weights: Mapping[str, float]) -> Column:
-    """A constant map. Its keys come from the data, so they go in as bytes rather than as SQL."""
-    entries = ", ".join(f"X'{term.encode().hex()}', {w!r}D" for term, w in weights.items())
-    return F.expr(f"CAST(map({entries}) AS map<string, double>)")
-
-
-def _score(terms: Sequence[tuple[Column, Column]], weights: Column) -> Column:
-    return sum(F.coalesce(weights[name], F.lit(0.0)) * value for name, value in terms)
-
-
-class _Derivatives:
-    """The aggregate behind one pass, prepared once and run for each set of weights.
-
-    An example's terms have the names ``t0, t1, ...`` and the values ``x0, x1, ...``. At its score
-    ``s``, ``slope`` and ``bend`` are the first and second derivative of its ``loss``.
-    """
-
-    def __init__(self, model: Model, examples: DataFrame):
-        terms = model.terms()
-        places = range(len(terms))
-        self._rows = examples.select(
-            "_rows",
-            "_labels",
-            *(name.alias(f"t{i}") for i, (name, _) in enumerate(terms)),
-            *(value.alias(f"x{i}") for i, (_, value) in enumerate(terms)),
-        )
-        self._score = " + ".join(f"coalesce(weights[t{i}], 0) * x{i}" for i in places)
-        if model.logistic:
-            self._loss = [
-                "_rows * (greatest(s, 0) + log1p(exp(-abs(s)))) - _labels * s AS loss",
-                "_rows / (1 + exp(-s)) - _labels AS slope",
-                "_rows / (2 + 2 * cosh(s)) AS bend",
-            ]
-        else:
-            self._loss = [
-                "_rows * s * s / 2 - _labels * s AS loss",
-                "_rows * s - _labels AS slope",
-                "double(_rows) AS bend",
-            ]
-        # Rows with the same terms are summed first, and only those sums are dealt out by term.
-        entries = {"NULL, NULL": "loss"} | {f"t{i}, NULL": f"slope * x{i}" for i in places}
-        for i, j in combinations_with_replacement(places, 2):
-            entries[f"t{i}, t{j}"] = f"bend * x{i} * x{j}"
-        listed = ", ".join(f"{names}, sum({amount})" for names, amount in entries.items())
-        self._names = [f"t{i}" for i in places]
-        self._entries = F.expr(f"stack({len(entries)}, {listed}) AS (a, b, amount)")
-
-    def at(self, weights: Mapping[str, float]) -> pd.DataFrame:
-        """Sums by terms ``a, b``: the loss has neither, the gradient one, the curvature both."""
-        sums = (
-            self._rows.withColumn("weights", _weight_map(weights))
-            .selectExpr("*", f"{self._score} AS s")
-            .selectExpr("*", *self._loss)
-            .groupBy(*self._names)
-            .agg(self._entries)
-            .groupBy("a", "b")
-            .agg(F.expr("sum(amount) AS amount"))
-            .limit(MAX_TERM_PAIRS + 1)
-            .toArrow()
-        )
-        if sums.num_rows > MAX_TERM_PAIRS:
-            raise ValueError("the model has too many levels; is a categorical column an id?")
-        return sums.to_pandas()
-
-
-def _newton_step(
-    sums: pd.DataFrame, weights: Mapping[str, float], penalty: float
-) -> dict[str, float]:
-    slopes = sums[sums["a"].notna() & sums["b"].isna()].sort_values("a")
-    bends = sums[sums["b"].notna()]
-    terms = pd.Index(slopes["a"])
-    current = np.array([weights.get(term, 0.0) for term in terms])
-    ridge = np.where(terms == INTERCEPT, 0.0, penalty)
-
-    a, b = terms.get_indexer(bends["a"]), terms.get_indexer(bends["b"])
-    amounts = bends["amount"].to_numpy()
-    diagonal = ridge + np.bincount(a, amounts * (a == b), len(terms))
-    gradient = slopes["amount"].to_numpy() + ridge * current
-    step = _solve_symmetric(diagonal, a, b, amounts * (a != b), gradient)
-    return dict(zip(terms, (current - step).tolist()))
-
-
-def _solve_symmetric(
-    diagonal: np.ndarray, a: np.ndarray, b: np.ndarray, amounts: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    """Solve a sparse positive definite system by diagonally preconditioned conjugate gradients.
-
-    The matrix has ``amounts`` at ``(a, b)`` and at ``(b, a)``. Levels of one column never meet, so
-    a dense matrix would be mostly zeros and would limit the model to a few thousand levels.
-    """
-    size = len(target)
-    solution, residual = np.zeros(size), target.copy()
-    direction = residual / diagonal
-    energy = residual @ direction
-    negligible = energy * 1e-30
-    for _ in range(20 * size):
-        if energy <= negligible:
-            break
-        moved = diagonal * direction
-        moved += np.bincount(a, amounts * direction[b], size)
-        moved += np.bincount(b, amounts * direction[a], size)
-        length = energy / (direction @ moved)
-        solution += length * direction
-        residual -= length * moved
-        previous, energy = energy, residual @ (residual / diagonal)
-        direction = residual / diagonal + energy / previous * direction
-    return solution
+def _values(model: Model) -> list[Column]:
+    return [F.lit(1.0), *map(as_measure, model.numeric)]
+
+
+def _level(name: str) -> Column:
+    level = F.concat(F.lit(f"{name}="), F.col(name).cast("string"))
+    return F.coalesce(level, F.lit(f"{name} is null"))
+
+
+def _look_up(
+    df: DataFrame, categorical: Sequence[str], levels: Pinned, column: str
+) -> tuple[DataFrame, list[str]]:
+    """Join one ``column`` of ``levels`` for each categorical column; also return the new names."""
+    added = [f"_{column}{place}" for place in range(len(categorical))]
+    for name, alias in zip(categorical, added):
+        table = levels.select("term AS _term", f"{column} AS {alias}")
+        df = table.join_to(df.withColumn("_term", _level(name)), ["_term"], "left").drop("_term")
+    return df, added
+
+
+class _Loss:
+    """The penalised loss over stored examples. Each evaluation also renews the step scaling."""
+
+    def __init__(self, examples: DataFrame, logistic: bool, penalty: float):
+        share_package()
+        self._examples, self._logistic, self._penalty = examples, logistic, penalty
+        self._diagonal = self._block = np.empty(0)
+
+    def with_slope(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        logistic, n_terms = self._logistic, len(weights)
+        n_common = min(n_terms, _COMMON_TERMS)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.atleast_1d(sum(_sums(b, weights, logistic, n_common) for b in batches) + 0.0)
+            slots = np.flatnonzero(sums)
+            yield pa.record_batch({"slot": slots, "amount": sums[slots]})
+
+        per_task = self._examples.mapInArrow(add_up, "slot long, amount double")
+        slots, amounts = per_task.groupBy("slot").sum("amount").toArrow().columns
+        totals = np.bincount(slots.to_numpy(), amounts.to_numpy(), 1 + 2 * n_terms + n_common**2)
+        (loss,), slope, diagonal, block = np.split(totals, [1, 1 + n_terms, 1 + 2 * n_terms])
+        ridge = self._penalty * (np.arange(n_terms) > 0)
+        self._diagonal = diagonal + ridge
+        self._block = block.reshape(n_common, n_common) + np.diag(ridge[:n_common])
+        return loss + ridge @ weights**2 / 2, slope + ridge * weights
+
+    def rescale(self, slope: np.ndarray) -> np.ndarray:
+        split = len(self._block)
+        common = np.linalg.lstsq(self._block, slope[:split], rcond=1e-15)[0]
+        return np.append(common, slope[split:] / self._diagonal[split:])
+
+
+def _sums(batch: pa.RecordBatch, weights: np.ndarray, logistic: bool, n_common: int) -> np.ndarray:
+    """End to end: the loss, its slope, the curvature's diagonal and its block of common terms."""
+    terms, values = (
+        batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("terms", "values")
+    )
+    rows, labels = batch["_rows"].to_numpy(), batch["_labels"].to_numpy()
+    scores = (weights[terms] * values).sum(axis=1)
+    if logistic:
+        chances = np.exp(-np.logaddexp(0, -scores))
+        losses = rows * np.logaddexp(0, scores) - labels * scores
+        slopes, bends = rows * chances - labels, rows * chances * (1 - chances)
+    else:
+        slopes, bends = rows * scores - labels, rows
+        losses = slopes**2 / rows / 2
+    common = np.zeros((len(batch), n_common + 1))
+    np.put_along_axis(common, np.minimum(terms, n_common), values, axis=1)
+    per_term = (
+        np.bincount(terms.ravel(), amounts.ravel(), len(weights))
+        for amounts in (slopes[:, None] * values, bends[:, None] * values**2)
+    )
+    block = (common.T * bends @ common)[:n_common, :n_common]
+    return np.concatenate([[losses.sum()], *per_term, block.ravel()])

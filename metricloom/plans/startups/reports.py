@@ -144,7 +144,5 @@ def sale_outlook(companies: DataFrame) -> SaleOutlook:
     ended = described.where(status.isin("acquired", "closed"))
     labelled = ended.withColumn("sold", (status == "acquired").cast("int"))
     model = fit_logistic(labelled, "sold", ["category_code"], list(logs))
-    scores = described.where(status == "operating").select(
-        "company_id", "category_code", model.prediction().alias("sale_probability")
-    )
-    return SaleOutlook(model, scores)
+    scored = model.predict(described.where(status == "operating"), "sale_probability")
+    return SaleOutlook(model, scored.select("company_id", "category_code", "sale_probability"))

@@ -53,4 +53,4 @@ def fit_rating_model(venues: DataFrame) -> Model:
 
 def expected_ratings(venues: DataFrame, model: Model) -> DataFrame:
     """Each venue's rating beside the one that the model expects of such a place."""
-    return venues.select("id", "rating", model.prediction().alias("expected_rating"))
+    return model.predict(venues, "expected_rating").select("id", "rating", "expected_rating")

@@ -9,7 +9,7 @@ import pytest
 from metricloom.operators import regression
 from metricloom.operators.association import level_counts, rank_associations
 from tests import brute_force
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 
 def test_phik_recovers_a_correlation_and_its_extremes(spark):
@@ -30,14 +30,14 @@ def test_a_linear_model_predicts_held_out_rows(spark):
         "5 + 2 * x + coalesce(kind, -4) + pmod(hash(id), 101) / 100 - 0.5 AS y",
     )
     model = regression.fit_linear(rows.where("id < 15000"), "y", ["kind"], ["x"])
-    held_out = rows.where("id >= 15000").withColumn("expected", model.prediction())
+    held_out = model.predict(rows.where("id >= 15000"), "expected")
     assert held_out.selectExpr("sqrt(avg(pow(y - expected, 2)))").first()[0] < 0.3
     assert dict(model.to_frame(spark).collect())["x"] == pytest.approx(2, abs=0.01)
 
 
 def test_an_unseen_level_has_no_weight(spark):
     model = regression.fit_linear(frame(spark, "g string, y int", [("a", 1), ("", 3)]), "y", ["g"])
-    scored = frame(spark, "g string", zip(["a", "", "new", None])).select("g", model.prediction())
+    scored = model.predict(frame(spark, "g string", zip(["a", "", "new", None])), "expected")
     assert_same_rows(scored, [("a", 1.5), ("", 2.5), ("new", 2.0), (None, 2.0)])
 
 
@@ -47,18 +47,25 @@ def test_logistic_regression_reaches_the_optimum_when_a_rare_level_decides(spark
     chances = brute_force.logistic(x @ brute_force.logistic_weights(x, rows["y"].to_numpy()))
     examples = spark.createDataFrame(rows)
     model = regression.fit_logistic(examples, "y", ["g"])
-    found = examples.select("g", model.prediction()).distinct()
+    found = model.predict(examples.select("g"), "chance").distinct()
     assert_same_rows(found, [("rare", chances[0]), ("usual", chances[-1])])
 
 
 def test_one_label_determines_no_model(spark):
     rows = frame(spark, "x double, y int", [(1.0, 1), (2.0, 1), (3.0, None)])
     model = regression.fit_logistic(rows, "y", numeric=["x"])
-    assert rows.select(model.prediction()).collect() == [(None,)] * 3
+    assert model.predict(rows, "chance").select("chance").collect() == [(None,)] * 3
     assert model.to_frame(spark).isEmpty()
 
 
-def test_an_id_is_refused_as_a_category(spark, monkeypatch):
-    monkeypatch.setattr(regression, "MAX_TERM_PAIRS", 100)
-    with pytest.raises(ValueError, match="too many levels"):
-        regression.fit_linear(spark.range(100).selectExpr("id", "1 AS y"), "y", ["id"])
+def test_fifty_thousand_levels_reach_the_optimum_and_are_scored_by_a_join(spark):
+    rows = spark.range(120_000).selectExpr(
+        "if(id % 6 = 0, 0, id % 50003) AS shop", "id % 7 AS day", "shop % 10 + day + sin(id) AS y"
+    )
+    model = regression.fit_linear(rows, "y", ["shop", "day"])
+    scored = model.predict(rows, "expected")
+    # At the optimum, a level's errors add up to its weight.
+    errors = scored.selectExpr("'shop=' || shop AS term", "y - expected AS error").groupBy("term")
+    balance = errors.sum("error").join(model.to_frame(spark), "term").toPandas()
+    assert len(balance) > 50_000 and "Join" in plan_of(scored)
+    assert (balance["sum(error)"] - balance["weight"]).abs().max() < 1e-6
