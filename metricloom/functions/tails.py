@@ -12,11 +12,10 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import ColumnOrName, as_column
+from metricloom.functions.columns import ColumnOrName, as_column, record
 
-# Beyond this many residual degrees of freedom, the chi-square limit of the F distribution is
-# closer to the truth than the beta function evaluated in doubles.
-_LIMIT_DEGREES = 1e8
+# Terms of the continued fraction, besides some for the root of the smaller degrees of freedom.
+_FRACTION_TERMS = 200
 
 
 def normal_tail(z: ColumnOrName) -> Column:
@@ -25,14 +24,27 @@ def normal_tail(z: ColumnOrName) -> Column:
 
 
 def f_tail(f: ColumnOrName, df_between: ColumnOrName, df_within: ColumnOrName) -> Column:
-    """Chance that an F-distributed value exceeds ``f``."""
-    a, b = as_column(df_between) / 2.0, as_column(df_within) / 2.0
-    signal = as_column(f) * a
-    return (
-        F.when(b > _LIMIT_DEGREES / 2, _special("Gamma", "regularizedGammaQ", a, signal))
-        .when(signal < a, 1 - _special("Beta", "regularizedBeta", signal / (signal + b), a, b))
-        .otherwise(_special("Beta", "regularizedBeta", b / (signal + b), b, a))
-    )
+    """Chance that an F-distributed value exceeds ``f``, equally precise for any degrees of freedom.
+
+    It is an incomplete beta function of x. With many observations x is so near 1 that a double
+    loses their difference, so x and 1 - x are both taken from the odds and never from each other.
+    """
+    a, b = as_column(df_between).cast("double") / 2, as_column(df_within).cast("double") / 2
+    odds = F.try_divide(as_column(f) * a, b)
+
+    def tail(given: Column) -> Column:
+        a, b, odds = given["a"], given["b"], given["odds"]
+        x, y = 1 / (1 + odds), 1 / (1 + 1 / odds)
+        density = F.exp(-b * F.log1p(odds) - a * F.log1p(1 / odds) - given["log_beta"])
+        return (
+            F.when(odds == 0, 1.0)
+            .when(odds < (a + 1) / (b + 1), 1 - density / _beta_fraction(a, b, y, x))
+            .otherwise(density / _beta_fraction(b, a, x, y))
+        )
+
+    # As the element of an array, each argument is computed once however often it is used.
+    arguments = record(a=a, b=b, odds=odds, log_beta=_special("Beta", "logBeta", a, b))
+    return F.when(odds >= 0, F.transform(F.array(arguments), tail)[0])
 
 
 def t_two_sided(t: ColumnOrName, df: ColumnOrName) -> Column:
@@ -40,6 +52,21 @@ def t_two_sided(t: ColumnOrName, df: ColumnOrName) -> Column:
     return f_tail(F.pow(t, 2), F.lit(1), df)
 
 
+def _beta_fraction(a: Column, b: Column, x: Column, y: Column) -> Column:
+    """The continued fraction of DiDonato and Morris (1992), in which ``y`` stands for 1 - x."""
+
+    def denominator(m: Column | int) -> Column:
+        return (a + m) * (a * y - b * x + 1 + m * (1 + y)) / (a + 2 * m + 1)
+
+    def with_term(rest: Column, m: Column) -> Column:
+        shared = m * (b - m) * x / (a + 2 * m - 1)
+        numerator = shared * x * (a + m - 1) * (a + b + m - 1) / (a + 2 * m - 1)
+        return numerator / (m + shared + denominator(m) + rest)
+
+    n_terms = _FRACTION_TERMS + F.ceil(4 * F.sqrt(F.least(a, b)))
+    return denominator(0) + F.aggregate(F.sequence(n_terms, F.lit(1)), F.lit(0.0), with_term)
+
+
 def _special(family: str, function: str, *arguments: Column) -> Column:
     java_class = F.lit(f"org.apache.commons.math3.special.{family}")
     known = reduce(and_, (argument.isNotNull() for argument in arguments))

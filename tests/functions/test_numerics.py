@@ -34,11 +34,29 @@ def test_t_tails_match_closed_forms(spark, df, closed_form):
     assert found == pytest.approx([closed_form(t) for t in STATISTICS], rel=1e-10)
 
 
-@pytest.mark.parametrize("df", [3, 500, 9 * 10**7, 10**12])
+@pytest.mark.parametrize("df", [1, 3, 500, 9 * 10**7, 10**8 + 10, 2 * 10**8, 10**12])
 def test_f_tail_matches_its_closed_form_for_two_degrees(spark, df):
     found = evaluate(spark, "double", lambda f: tails.f_tail(f, F.lit(2), F.lit(df)), STATISTICS)
     expected = [math.exp(-df / 2 * math.log1p(2 * f / df)) for f in STATISTICS]
-    assert found == pytest.approx(expected, rel=1e-7)
+    assert found == pytest.approx(expected, rel=1e-11, abs=0)
+
+
+@pytest.mark.parametrize("df", [9 * 10**7, 10**8 + 10, 2 * 10**8, 10**12])
+def test_t_tails_keep_their_distance_from_the_normal_limit(spark, df):
+    def expansion(t):
+        density = math.exp(-t * t / 2) / math.sqrt(2 * math.pi)
+        return math.erfc(t / math.sqrt(2)) + density * (t + t**3) / (2 * df)
+
+    scores = [*STATISTICS, 1.5, 1.75]
+    found = evaluate(spark, "double", lambda t: tails.t_two_sided(t, F.lit(df)), scores)
+    assert found == pytest.approx([expansion(t) for t in scores], rel=1e-11)
+
+
+def test_f_tail_with_equal_degrees_is_a_half_at_one_and_zero_at_infinity(spark):
+    degrees = [1, 7, 1000, 10**7, None]
+    *found, missing = evaluate(spark, "long", lambda df: tails.f_tail(F.lit(1.0), df, df), degrees)
+    assert found == pytest.approx([0.5] * 4, rel=1e-8) and missing is None
+    assert evaluate(spark, "double", lambda t: tails.t_two_sided(t, F.lit(5)), [math.inf]) == [0]
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
