@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName, as_column, quoted
 from metricloom.operators.ordered import with_sequence
+from metricloom.sources.scratch import materialize
 
 
 class DuplicateKeyError(ValueError):
@@ -63,9 +64,15 @@ def duplicate_counts(df: DataFrame, keys: Sequence[ColumnOrName] | None = None)
 
 
 def surplus_rows(df: DataFrame, keys: Sequence[ColumnOrName], row_id: str) -> DataFrame:
-    """The rows beyond the first of each key, with ``kept_id`` and their ``copy_no`` from 2."""
+    """The rows beyond the first of each key, with ``kept_id`` and their ``copy_no`` from 2.
+
+    An aggregate of hashes finds the keys that may repeat, and only their rows are numbered.
+    """
     key_columns = {f"_key{place}": as_column(key) for place, key in enumerate(keys)}
-    walked = with_sequence(df.withColumns(key_columns), list(key_columns), [row_id])
+    keyed = df.withColumns(key_columns).withColumn("_hash", F.xxhash64(*key_columns))
+    repeated = keyed.groupBy("_hash").count().where("count > 1")
+    suspects = materialize(keyed.join(repeated, "_hash", "left_semi").drop("_hash"))
+    walked = with_sequence(suspects, list(key_columns), [row_id])
     return walked.where("sequence_no > 1").select(
         *df.columns,
         F.col("first_row")[row_id].alias("kept_id"),

@@ -1,22 +1,30 @@
-"""Row numbers and previous rows, for tables and groups too large for one task.
+"""Row numbers, ranks and previous rows, for tables and groups too large for one task.
 
 A window sends each group to one task, and a window without groups the whole table. Here the rows
-are cut into evenly sized ranges of the full sort order instead, so a large group spreads over many
-slices. Each slice is handled alone and then corrected by what precedes it, which takes one small
-record per slice.
+are cut into evenly sized ranges of their order instead, so a large group spreads over many slices.
+Each slice is handled alone and then corrected by what precedes it, which takes one small record
+per slice. The rows are shuffled once.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import ColumnOrName, named, record
-from metricloom.sources.scratch import checkpoint, materialize
+from metricloom.functions.columns import ColumnOrName, named, quoted
+from metricloom.functions.draws import uniform_draw
+from metricloom.operators.pinned import pin
+from metricloom.sources.scratch import checkpoint
+
+# The stored bytes of input that one slice takes at most.
+SLICE_BYTES = 64 * 2**20
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROWS_PER_SLICE = 2**33
+_PARTS_PER_SLICE = 4
+_SAMPLED_PER_PART = 16
 
 
 def with_position(
@@ -26,102 +34,106 @@ def with_position(
 
     The result's partitions are in that order, so writing it gives files that are too.
     """
-    sliced = checkpoint(_sorted_slices(df, order_by))
+    # Spark samples the ranges anew for every action, so they are stored before they are used.
+    # Sorting last by input partition lets even identical rows spread over slices.
+    sliced = checkpoint(
+        df.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(slice_count(df), *order_by, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order_by)
+        .selectExpr(
+            "*",
+            "spark_partition_id() AS _slice",
+            f"monotonically_increasing_id() % {_ROWS_PER_SLICE} AS _row",
+        )
+    )
     sizes = dict(sliced.groupBy("_slice").count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=1))
-    return sliced.withColumn(name, F.expr(f"array({starts})[_slice] + _row")).drop("_slice", "_row")
+    starts = F.from_json(F.lit(str(list(accumulate(in_order, initial=1)))), "array<bigint>")
+    return sliced.withColumn(name, F.get(starts, "_slice") + F.col("_row")).drop("_slice", "_row")
 
 
-def with_sequence(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]
-) -> DataFrame:
-    """Walk the rows of each key in order; null keys are equal.
+def with_rank(df: DataFrame, measure: str, by: Sequence[str], name: str = "rank") -> DataFrame:
+    """Add 1 plus the number of rows of the group with a greater ``measure``. None may be null."""
+    numbered = with_position(df, [*by, F.desc(measure)], "_place")
+    ties = pin(numbered.groupBy(*by, measure).agg(F.min("_place").alias("_tie")))
+    groups = pin(ties.rows.groupBy(*by).agg(F.min("_tie").alias("_top")))
+    placed = groups.join_to(ties.join_to(numbered, [*by, measure]), by)
+    return placed.selectExpr(*map(quoted, df.columns), f"_tie - _top + 1 AS {quoted(name)}")
+
+
+def with_sequence(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Walk the rows of each key in ascending order; null keys are equal.
 
     Adds ``sequence_no``, counting from 1, and two structs of the other columns: ``first_row`` of
-    the key, and ``previous_row``, which is null for the first. Whatever the caller does not select
-    is pruned from the plan, but all of ``df`` is shuffled, so pass only the columns needed.
+    the key, and ``previous_row``, which is null for the first. ``order_by`` should tell a key's
+    rows apart. ``df`` is scanned more than once, so materialize it first if it is costly.
     """
-    sliced = materialize(_sorted_slices(df, [*keys, *order_by]))
+    n_slices = slice_count(df)
     row = F.struct(*(name for name in df.columns if name not in keys))
-    # At most one record per slice, so the size is bounded by the number of partitions.
-    carried = F.broadcast(_carried_in(sliced, keys, row))
+    keyed = df.withColumns({"_key": F.struct(*keys), "_order": F.struct(*order_by)})
+    parted = _in_parts(keyed, n_slices * _PARTS_PER_SLICE)
 
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy("_row")
+    # One record per part of a key that was cut, so the size is bounded by the number of slices.
+    ends = named(n=F.count("*"), first=F.min_by(row, "_order"), last=F.max_by(row, "_order"))
+    earlier = "OVER (PARTITION BY _key ORDER BY _part)"
+    carried = parted.where("_cuts IS NOT NULL").groupBy("_key", "_part").agg(*ends).selectExpr(
+        "_key",
+        "_part",
+        f"sum(n) {earlier} - n AS _rows_before",
+        f"first(first) {earlier} AS _first_before",
+        f"lag(last) {earlier} AS _last_before",
+    )
+
+    # The parts of a key are dealt to the slices in turn, where hashing could pile them up.
+    own_slice = F.pmod(F.pmod(F.hash(*keys), n_slices) + F.col("_part"), n_slices)
+    dealt = parted.select(*df.columns, "_part", own_slice.alias("_slice"))
+    in_part = Window.partitionBy(*keys, "_part", "_slice").orderBy(*order_by)
     local = named(
-        _number=F.row_number().over(in_slice),
-        _first=F.first(row).over(in_slice),
-        _previous=F.lag(row).over(in_slice),
+        _key=F.struct(*keys),
+        _number=F.row_number().over(in_part),
+        _first=F.first(row).over(in_part.rowsBetween(Window.unboundedPreceding, 0)),
+        _previous=F.lag(row).over(in_part),
     )
-    continues = [F.col("_slice") == F.col("_into")]
-    continues += [F.col(key).eqNullSafe(F.col("_key")[key]) for key in keys]
-    corrected = named(
-        sequence_no=F.expr("_number + coalesce(_rows_before, 0L)"),
-        first_row=F.coalesce("_first_before", "_first"),
-        previous_row=F.coalesce("_previous", "_last_before"),
+    walked = dealt.repartitionById(n_slices, "_slice").select("*", *local)
+    return walked.join(F.broadcast(carried), ["_key", "_part"], "left").selectExpr(
+        *map(quoted, df.columns),
+        "_number + coalesce(_rows_before, 0L) AS sequence_no",
+        "coalesce(_first_before, _first) AS first_row",
+        "coalesce(_previous, _last_before) AS previous_row",
     )
-    # Hashing could send several slices of one key to the same task; this gives each its own.
-    spread = sliced.repartitionById(_slice_count(df.sparkSession), "_slice")
-    joined = spread.select("*", *local).join(carried, continues, "left")
-    return joined.select(*df.columns, *corrected)
 
 
-def _slice_count(spark: SparkSession) -> int:
-    """The session's shuffle partitions if it sets them, or else one slice per core.
+def slice_count(df: DataFrame) -> int:
+    """Enough slices for the bytes that ``df`` reads; at least the session's partitions or cores.
 
     Left to itself, Spark would merge slices by compressed size, and the rows of a hot key compress
     so well that they would end up together again.
     """
+    spark, plan = df.sparkSession, df._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    inputs = (int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    # Spark takes an input of unknown size for the largest long, and a join for a product.
+    n_bytes = min(sum(size for size in inputs if size < 2**62), int(plan.stats().sizeInBytes()))
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    at_least = int(configured or spark.sparkContext.defaultParallelism)
+    return max(math.ceil(n_bytes / SLICE_BYTES), at_least)
 
 
-def _sorted_slices(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's ``_slice`` of the sort order and its ``_row`` number there, from 0.
+def _in_parts(keyed: DataFrame, n_parts: int) -> DataFrame:
+    """Cut each key that holds over one in ``n_parts`` of the rows into ranges of about that size.
 
-    Spark samples the slice boundaries anew for every action, so the result must be stored before
-    it is used. Sorting last by input partition lets even identical rows spread over slices.
+    Adds the key's ``_cuts``, null for a smaller key, and the row's ``_part``. The cuts come from a
+    sample that a hash picks, so every scan and every retry agrees on them.
     """
-    return (
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(_slice_count(df.sparkSession), *order_by, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order_by)
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _slice",
-            f"monotonically_increasing_id() % {_ROWS_PER_SLICE} AS _row",
-        )
-    )
-
-
-def _carried_in(sliced: DataFrame, keys: Sequence[str], row: Column) -> DataFrame:
-    """For each slice that starts in the middle of a key, what earlier slices hold of that key.
-
-    Only the key that closes a slice can go on in the next. So each slice reports the key that it
-    opens with, and the length, first row and last row of the run that it closes with.
-    """
-    key = F.struct(*keys)
-    ends = sliced.groupBy("_slice").agg(
-        F.min(key).alias("opening_key"),
-        F.max(record(key=key, minus_place=-F.col("_row"), row=row)).alias("closing_run"),
-        F.max(record(place="_row", row=row)).alias("closing_row"),
-    )
-    edges = ends.selectExpr(
-        "_slice AS _into",
-        """stack(2,
-            false, opening_key, NULL, NULL, NULL,
-            true, closing_run.key, closing_row.place + closing_run.minus_place + 1,
-                closing_run.row, closing_row.row
-        ) AS (closes, _key, n_rows, first_row, last_row)""",
-    )
-    so_far = "OVER (PARTITION BY _key ORDER BY _into, closes)"
-    running = edges.selectExpr(
-        "_into",
-        "_key",
-        "closes",
-        f"sum(n_rows) {so_far} AS _rows_before",
-        f"first(first_row, true) {so_far} AS _first_before",
-        f"last(last_row, true) {so_far} AS _last_before",
-    )
-    return running.where("NOT closes AND _rows_before > 0").drop("closes")
+    fraction = n_parts * _SAMPLED_PER_PART / max(keyed.count(), 1)
+    sample = keyed.where(uniform_draw("_key", "_order") < fraction)
+    number = F.row_number().over(Window.partitionBy("_key").orderBy("_order"))
+    picked = sample.select("_key", "_order").distinct().withColumn("_no", number)
+    about_n_parts = picked.where(F.col("_no") % _SAMPLED_PER_PART == 0).groupBy("_key")
+    cuts = about_n_parts.agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
+    parted = keyed.join(F.broadcast(cuts), "_key", "left").withColumn("_part", F.lit(0))
+    for step in (2**power for power in range(n_parts.bit_length(), -1, -1)):
+        is_beyond = f"get(_cuts, _part + {step - 1}) < _order"
+        parted = parted.withColumn("_part", F.expr(f"_part + if({is_beyond}, {step}, 0)"))
+    return parted

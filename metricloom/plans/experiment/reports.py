@@ -16,6 +16,7 @@ from metricloom.operators.joins import earliest
 from metricloom.operators.metrics import share_of_total
 from metricloom.operators.ordered import with_sequence
 from metricloom.operators.reshape import complete_rows, where_present, with_segments
+from metricloom.sources.scratch import materialize
 
 GOOD_SESSION_PAGES = 4
 ARMS = experiments.Arms("test_group", "A", "B")
@@ -66,7 +67,7 @@ def page_depth_distribution(sessions: DataFrame) -> DataFrame:
 def session_numbers(sessions: DataFrame) -> DataFrame:
     """Each user's distinct sessions, numbered from 1 in the order in which they started."""
     started = F.min("session_start_ts").alias("session_start_ts")
-    distinct = sessions.groupBy("user_id", "session_id").agg(started)
+    distinct = materialize(sessions.groupBy("user_id", "session_id").agg(started))
     walked = with_sequence(distinct, ["user_id"], ["session_start_ts", "session_id"])
     return walked.select(*distinct.columns, F.col("sequence_no").alias("session_number"))
 

@@ -1,12 +1,13 @@
 """Row numbers across slices, and top-k reports."""
 
 import random
+import re
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from metricloom.operators import ranking
-from metricloom.operators.ordered import with_position, with_sequence
+from metricloom.operators import dedup, ordered, ranking
+from metricloom.operators.ordered import with_position, with_rank, with_sequence
 from tests.support import assert_same_rows, frame, plan_of
 
 
@@ -46,6 +47,42 @@ def test_a_hot_key_is_not_walked_by_one_task(spark):
     assert walked["task"].value_counts().max() <= 2000
 
 
+def test_the_walked_rows_are_shuffled_once_and_never_stored(spark):
+    rows = spark.range(8000).selectExpr("id % 3 AS k", "id AS t", "string(id) AS payload")
+    walked = with_sequence(rows, ["k"], ["t"]).select("payload", "sequence_no")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", plan_of(walked, "formatted"))
+    assert sum("payload" in columns for columns in shuffles) == 1
+    assert walked.inputFiles() == []
+
+
+def test_the_number_of_slices_grows_with_the_input(spark, sample_dir, monkeypatch):
+    orders = spark.read.parquet(f"{sample_dir}/ticket_orders.parquet")
+    assert ordered.slice_count(orders) == ordered.slice_count(orders.join(orders, "user_id")) == 8
+    monkeypatch.setattr(ordered, "SLICE_BYTES", 10_000)
+    n_slices = ordered.slice_count(orders)
+    assert n_slices > 20 and ordered.slice_count(orders.union(orders)) >= 2 * n_slices - 1
+    assert with_position(orders, ["order_id"]).rdd.getNumPartitions() == n_slices
+
+
+def test_ties_share_a_rank_across_slices(spark):
+    rows = [(n % 2, n % 5 if n < 200 else 0) for n in range(600)]
+    expected = [(g, x, 1 + sum(h == g and y > x for h, y in rows)) for g, x in rows]
+    assert_same_rows(with_rank(frame(spark, "g int, x int", rows), "x", ["g"]), expected)
+
+
+def test_only_the_rows_of_repeated_keys_are_numbered(spark, monkeypatch):
+    numbered = []
+
+    def counting(df, *others):
+        numbered.append(df.count())
+        return with_sequence(df, *others)
+
+    monkeypatch.setattr(dedup, "with_sequence", counting)
+    surplus = dedup.surplus_rows(spark.range(5000), [F.expr("greatest(id, 2)")], "id")
+    assert_same_rows(surplus, [(1, 0, 2), (2, 0, 3)])
+    assert numbered == [3]
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS g", "id AS x")
     top = ranking.top_k(rows, [F.desc("x")], 2, by=["g"])
