@@ -1,5 +1,8 @@
 """The few file operations that Spark has no Python API for, on any Hadoop file system."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,9 +27,25 @@ class SharedPath:
         """The bytes stored under the path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def create_empty(self) -> None:
-        """Create an empty file, failing if one is already there."""
-        self._files.create(self._path, False).close()
+    def first_data_file(self) -> str:
+        """The name of some file under the path that Spark would read; empty if there is none."""
+        files = self._files.listFiles(self._path, True) if self._files.exists(self._path) else None
+        while files is not None and files.hasNext():
+            if not (name := files.next().getPath().getName()).startswith(("_", ".")):
+                return name
+        return ""
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def publish(self, text: str) -> bool:
+        """Make the file appear with its whole content at once. False if it is already there."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        return not self._files.exists(self._path) and self._files.rename(draft, self._path)
 
     def remove_at_exit(self) -> None:
         """Delete the path when the application ends. Only for a folder that this run created."""

@@ -1,14 +1,15 @@
 """Parquet tables that incremental jobs can update safely.
 
-Each change is written to a folder of its own, and counts only once an empty marker file names it.
-So a reader never sees half a change, an interrupted change can simply run again, and nothing is
-ever overwritten or deleted. A table has one writer at a time.
+Each change is written to a folder of its own, and counts only once a marker file names it. So a
+reader never sees half a change, an interrupted change can simply run again, and nothing is ever
+overwritten or deleted. A marker is named by its version alone, so of two writers that start from
+the same state only one can commit.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ _VERSION = "_version"
 _IS_KEY = "is_key"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer has changed the table since it was opened. Open it again and retry."""
+
+
 class _Commit(NamedTuple):
     folder: str
     is_snapshot: bool
@@ -28,28 +33,32 @@ class _Commit(NamedTuple):
 
 
 class _CommitLog:
-    """The marker files of one table. Each is named after its folder, its kind and its label."""
+    """The marker files of one table. Each holds the folder, the kind and the label of a change."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path.rstrip("/")
-        self.commits = sorted(map(self._parse, SharedPath(spark, f"{self._path}/_commits").names()))
+        n_versions = sum(map(str.isdigit, SharedPath(spark, f"{self._path}/_commits").names()))
+        self.commits = [self._parse(self._marker(no).read_text()) for no in range(n_versions)]
 
     def write(self, rows: DataFrame, label: str, is_snapshot: bool) -> None:
         version = len(self.commits)
-        kind = "snapshot" if is_snapshot else "change"
-        marker = f"{version:010d}-{uuid.uuid4().hex}.{kind}.{quote(label, safe='')}"
-        commit = self._parse(marker)
+        entry = json.dumps([f"{version:010d}-{uuid.uuid4().hex}", is_snapshot, label])
+        commit = self._parse(entry)
         rows.withColumn(_VERSION, F.lit(version).cast("bigint")).write.parquet(commit.folder)
-        SharedPath(self._spark, f"{self._path}/_commits/{marker}").create_empty()
+        if not self._marker(version).publish(entry):
+            raise ConcurrentWriteError(f"another writer made version {version} of {self._path}")
         self.commits.append(commit)
 
     def size(self, commits: Sequence[_Commit]) -> int:
         return sum(SharedPath(self._spark, commit.folder).size() for commit in commits)
 
-    def _parse(self, marker: str) -> _Commit:
-        folder, kind, label = marker.split(".", 2)
-        return _Commit(f"{self._path}/{folder}", kind == "snapshot", unquote(label))
+    def _marker(self, version: int) -> SharedPath:
+        return SharedPath(self._spark, f"{self._path}/_commits/{version:010d}")
+
+    def _parse(self, entry: str) -> _Commit:
+        folder, is_snapshot, label = json.loads(entry)
+        return _Commit(f"{self._path}/{folder}", is_snapshot, label)
 
 
 class AppendTable:
@@ -125,13 +134,16 @@ class KeyedTable(AppendTable):
         self._commit(rows, label, is_snapshot=True)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
+        """The current row of every key. Only the changes are merged; the base is just filtered."""
         live = self._live_commits()
-        rows = self._scan(live)
-        if len(live) > 1:
-            latest = F.max_by(F.struct(*self.schema.names), _VERSION)
-            return rows.groupBy(*self.key).agg(latest.alias("latest")).select("latest.*")
-        return rows.drop(_VERSION)
+        base = self._scan(live[:1]).drop(_VERSION)
+        if len(live) <= 1:
+            return base
+        changes = self._scan(live[1:])
+        latest = F.max_by(F.struct(*self.schema.names), _VERSION).alias("latest")
+        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
+        unchanged = base.join(changes, same_key, "left_anti")
+        return unchanged.union(changes.groupBy(*self.key).agg(latest).select("latest.*"))
 
     def read_versions(self) -> DataFrame:
         """The current rows together with those superseded since the last snapshot, unmerged."""

@@ -9,7 +9,7 @@ from metricloom.sources import scratch
 from metricloom.sources.reports import ReportFolder, side_by_side
 from metricloom.sources.schemas import INT, TEXT, schema_of
 from metricloom.sources.versioned import AppendTable, KeyedTable, read_current
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 SCHEMA = schema_of(k=TEXT, v=INT)
 LAYOUT = "k string, v int"
@@ -91,6 +91,15 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     assert (table.read_versions().count(), table.read().count()) == (5001, 5000)
 
 
+def test_reading_shuffles_the_changes_but_not_the_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"])
+    for label in ("base", "change"):
+        table.append(frame(spark, LAYOUT, [(label, 1)]), label)
+    base_branch, _, changes_branch = plan_of(table.read()).partition("BroadcastExchange")
+    assert "LeftAnti" in base_branch and "Exchange" not in base_branch
+    assert changes_branch.count("Exchange") == 1
+
+
 def test_a_table_without_commits_cannot_be_read_by_path(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_current(spark, str(tmp_path))

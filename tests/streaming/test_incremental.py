@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from metricloom.sources.versioned import KeyedTable, read_current
+from metricloom.sources.versioned import ConcurrentWriteError, KeyedTable, read_current
 from metricloom.streaming import loads, orders, runner, sessions, sql
 from tests.support import assert_matches_sql, assert_same_rows, configured, select
 
@@ -105,6 +105,17 @@ def test_kpis_resume_at_the_first_load_not_done(spark, hostile_dir, tmp_path):
     assert_matches_sql(kpis, hostile_dir, sql.DAILY_ORDER_KPIS)
 
 
+def test_of_two_overlapping_loads_one_fails_and_its_retry_adds_up(spark, hostile_dir, tmp_path):
+    everything = spark.read.parquet(f"{hostile_dir}/ticket_orders.parquet")
+    halves = {f"half {n}": everything.where(f"order_id % 2 = {n}") for n in (0, 1)}
+    first, second = (loads.DailyOrderKpis(spark, str(tmp_path)) for _ in halves)
+    first.apply(halves["half 0"], "half 0")
+    with pytest.raises(ConcurrentWriteError):
+        second.apply(halves["half 1"], "half 1")
+    kpis = loads.refresh_daily_kpis(spark, halves, str(tmp_path))
+    assert_matches_sql(kpis, hostile_dir, sql.DAILY_ORDER_KPIS)
+
+
 def test_a_late_load_rewrites_only_its_own_day(spark, hostile_dir, tmp_path):
     everything = spark.read.parquet(f"{hostile_dir}/ticket_orders.parquet")
     late = everything.first()
