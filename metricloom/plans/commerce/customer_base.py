@@ -2,13 +2,15 @@
 
 An order has a ``city``, a ``customer``, a ``day``, a ``device``, a ``venue``, the ``amount`` paid
 and the ``revenue`` that the service keeps. The last two are null where they are not known in the
-reporting currency. Someone who orders in two cities is a customer of each.
+reporting currency. Unknown money is never taken for 0: customers without any known revenue are
+left out of the means and counted as ``n_without_revenue``. Someone who orders in two cities is a
+customer of each.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.aggregates import share_within, total
+from metricloom.functions.aggregates import share_within
 from metricloom.functions.bands import size_band
 from metricloom.functions.columns import named
 from metricloom.functions.dates import period_start
@@ -35,8 +37,8 @@ def dashboard(orders: DataFrame) -> DataFrame:
         n_days=F.expr("bit_count(bit_or(shiftleft(1L, dayofmonth(day))))"),
         last_day=F.max("day"),
         n_priced=F.count("amount"),
-        amount=total("amount"),
-        revenue=total("revenue"),
+        amount=F.sum("amount"),
+        revenue=F.sum("revenue"),
     )
     month = period_start("day", "month").alias("month")
     customer_months = materialize(orders.groupBy("city", "customer", month).agg(*per_month))
@@ -69,6 +71,7 @@ def monthly_base(customer_months: DataFrame) -> DataFrame:
         active_days_per_customer=F.avg("n_days"),
         mean_check=F.try_divide(F.sum("amount"), F.sum("n_priced")),
         revenue_per_customer=F.avg("revenue"),
+        n_without_revenue=F.count_if(F.col("revenue").isNull()),
     )
     return gaps.groupBy("city", F.col("month").alias("period")).agg(*figures)
 
@@ -91,9 +94,12 @@ def segments(customer_months: DataFrame) -> DataFrame:
         size_band("n_orders", FREQUENCY_BANDS, default="regular"),
         size_band("idle_days", RECENCY_BANDS, default="lapsed"),
     )
-    sizes = idle.groupBy("city", segment.alias("item")).agg(
-        *named(n_customers=F.count("*"), lifetime_value=F.avg("revenue"))
+    figures = named(
+        n_customers=F.count("*"),
+        lifetime_value=F.avg("revenue"),
+        n_without_revenue=F.count_if(F.col("revenue").isNull()),
     )
+    sizes = idle.groupBy("city", segment.alias("item")).agg(*figures)
     return sizes.withColumn("customer_share", share_within("n_customers", "city"))
 
 
@@ -104,9 +110,9 @@ def devices(orders: DataFrame) -> DataFrame:
 
 
 def top_venues(orders: DataFrame, k: int = TOP_VENUES) -> DataFrame:
-    """The ``k`` venues that bring each city the most revenue."""
+    """The ``k`` venues that bring each city the most revenue; unknown revenue comes last."""
     # Decimal sums are exact, so venues with equal takings tie in every run.
-    takings = named(revenue=total(F.col("revenue").cast("decimal(24, 4)")), n_orders=F.count("*"))
+    takings = named(revenue=F.sum(F.col("revenue").cast("decimal(24, 4)")), n_orders=F.count("*"))
     venues = where_present(orders, ["venue"]).groupBy("city", F.col("venue").alias("item"))
     return top_k(venues.agg(*takings), [F.desc("revenue"), "item"], k, by=["city"])
 

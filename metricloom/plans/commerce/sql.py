@@ -58,7 +58,9 @@ _PANELS = {
             n_customers - n_new - n_retained AS n_won_back,
             count(*) / n_customers AS orders_per_customer,
             count(DISTINCT (user_id, created_dt_msk)) / n_customers AS active_days_per_customer,
-            avg(paid) AS mean_check, coalesce(sum(kept), 0) / n_customers AS revenue_per_customer
+            avg(paid) AS mean_check,
+            sum(kept) / count(DISTINCT user_id) FILTER (kept NOTNULL) AS revenue_per_customer,
+            n_customers - count(DISTINCT user_id) FILTER (kept NOTNULL) AS n_without_revenue
         FROM placed LEFT JOIN (
             SELECT DISTINCT city, user_id, (in_month + INTERVAL 1 MONTH)::DATE AS in_month,
                 true AS stayed
@@ -77,8 +79,9 @@ _PANELS = {
             || CASE WHEN idle <= 30 THEN 'active' WHEN idle <= 90 THEN 'cooling' ELSE 'lapsed' END
                 AS item,
             count(*) AS n_customers, avg(worth) AS lifetime_value,
+            count(*) - count(worth) AS n_without_revenue,
             count(*) / sum(count(*)) OVER (PARTITION BY city) AS customer_share
-        FROM (SELECT city, count(*) AS n, coalesce(sum(kept), 0) AS worth,
+        FROM (SELECT city, count(*) AS n, sum(kept) AS worth,
                   max(max(created_dt_msk)) OVER () - max(created_dt_msk) AS idle
               FROM placed GROUP BY city, user_id)
         GROUP BY city, item""",
@@ -89,7 +92,7 @@ _PANELS = {
     "top_venues": """
         SELECT city, NULL::DATE AS period, item, takings::DOUBLE AS revenue, n_orders,
             row_number() OVER (PARTITION BY city ORDER BY takings DESC, item) AS "position"
-        FROM (SELECT city, venue_name AS item, coalesce(sum(kept::DECIMAL(24, 4)), 0) AS takings,
+        FROM (SELECT city, venue_name AS item, sum(kept::DECIMAL(24, 4)) AS takings,
                   count(*) AS n_orders
               FROM placed WHERE item NOTNULL GROUP BY city, item)
         QUALIFY "position" <= 3""",
