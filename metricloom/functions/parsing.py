@@ -16,6 +16,28 @@ _DECIMAL = _DIGITS + r"([eE][+-]?[0-9]++)? *\z"
 _SHORT_DECIMAL = _DIGITS + r"([eE][+-]?[0-9]{1,3})? *\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# What each field of a spelling may hold.
+_MOMENT_FIELDS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "dd": "[0-9]{2}",
+    "HH": "[0-9]{2}",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+ISO_SPELLINGS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-ddTHH:mm:ss", "yyyy-MM-dd")
+
+
+def is_number(text: ColumnOrName) -> Column:
+    """Whether the text is written as a plain decimal number."""
+    return as_column(text).rlike(_DECIMAL)
+
+
+def is_whole_number(text: ColumnOrName) -> Column:
+    """Whether the text is a number without point and exponent that fits a ``bigint``."""
+    text = as_column(text)
+    return text.rlike(r"^ *[+-]?[0-9]++ *\z") & text.try_cast("bigint").isNotNull()
+
 
 def parse_number(text: ColumnOrName) -> Column:
     """A plain, finite decimal number, with optional sign, point, exponent and outer spaces."""
@@ -36,6 +58,25 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
+def parse_moment(text: ColumnOrName, spellings: Sequence[str] = ISO_SPELLINGS) -> Column:
+    """A real moment without a zone, if the whole text has one of the spellings; the first wins.
+
+    A spelling such as 'dd.MM.yyyy HH:mm' has the fields yyyy, MM and dd and any of HH, mm and ss,
+    which are 0 if left out. All its other characters stand for themselves.
+    """
+    readings = []
+    for spelling in spellings:
+        parts = re.split(f"({'|'.join(_MOMENT_FIELDS)})", spelling)
+        if not {"yyyy", "MM", "dd"} <= set(parts):
+            raise ValueError(f"the spelling {spelling!r} lacks yyyy, MM or dd")
+        groups = {name: f"(?<{name}>{digits})" for name, digits in _MOMENT_FIELDS.items()}
+        shape = rf"^{''.join(groups.get(part) or re.escape(part) for part in parts)}\z"
+        fields = (f"${{{name}}}" if name in parts else "00" for name in _MOMENT_FIELDS)
+        iso = F.regexp_replace(text, shape, "{}-{}-{} {}:{}:{}".format(*fields))
+        readings.append(F.when(as_column(text).rlike(shape), iso.try_cast("timestamp_ntz")))
+    return F.coalesce(*readings)
+
+
 def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
     """Read text as ``data_type`` with the strictest reader available for that type."""
     if isinstance(data_type, StringType):

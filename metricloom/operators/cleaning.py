@@ -1,6 +1,6 @@
 """Repair names, types, gaps and outliers in raw tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 from metricloom.functions.aggregates import steady_mean
 from metricloom.functions.columns import as_measure, quoted
 from metricloom.functions.flags import any_present
-from metricloom.functions.parsing import parse_date, parse_number
+from metricloom.functions.parsing import ISO_SPELLINGS, parse_date, parse_moment, parse_number
 from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import quantiles
 from metricloom.operators.reshape import where_present
 from metricloom.sources.csv import snake_case_names
+from metricloom.sources.reports import ReportFolder
 
 
 class Trimmed(NamedTuple):
-    """Rows that survive a trim, and the ``bound`` that was applied to each group."""
+    """Rows that survive a trim, and the ``bound`` that was applied to each group.
+
+    ``mark(df, name)`` adds a flag for the rows that these bounds would keep, without dropping any.
+    """
 
     rows: DataFrame
     bounds: DataFrame
+    mark: Callable[[DataFrame, str], DataFrame]
 
 
 class Entities(NamedTuple):
@@ -45,6 +50,34 @@ def to_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({name: parse_date(name) for name in columns})
 
 
+def parse_moments(
+    df: DataFrame, column: str, spellings: Sequence[str] = ISO_SPELLINGS, strict: bool = False
+) -> DataFrame:
+    """Add ``status`` ('parsed', 'missing' or 'malformed'), ``parsed_ts`` and ``parsed_date``.
+
+    If ``strict``, malformed text raises an error at once. Missing values always pass.
+    """
+    moment = parse_moment(column, spellings)
+    status = F.when(F.isnull(column), "missing").when(F.isnull("parsed_ts"), "malformed")
+    parsed = df.withColumn("parsed_ts", moment).select(
+        *map(quoted, df.columns),
+        status.otherwise("parsed").alias("status"),
+        "parsed_ts",
+        F.col("parsed_ts").cast("date").alias("parsed_date"),
+    )
+    if strict and (bad := parsed.where("status = 'malformed'").select(column).first()):
+        raise ValueError(f"{column} holds {bad[0]!r}, which is not spelled as {list(spellings)}")
+    return parsed
+
+
+def write_parsed_moments(parsed: DataFrame, folder: ReportFolder) -> DataFrame:
+    """Write the result of :func:`parse_moments`, its malformed rows and their number."""
+    stored = folder.write("parsed", parsed)
+    malformed = folder.write("malformed_rows", stored.where("status = 'malformed'"))
+    folder.write("malformed_count", malformed.selectExpr("count(*) AS n_malformed"))
+    return stored
+
+
 def impute_group_mean(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Fill each column's gaps with its own mean in the row's group.
 
@@ -70,15 +103,20 @@ def trim_percentile(
     """
     bounds = pin(quantiles(df, [column], {"bound": level}, by))
     value = F.col(column)
-    rows = df if floor is None else df.where(value >= floor)
     if by:
-        limits = bounds.select(*map(quoted, by), "bound AS _bound")
-        kept = limits.join_to(rows, by).where(value < F.col("_bound"))
+        limits, bound = bounds.select(*map(quoted, by), "bound AS _bound"), F.col("_bound")
     else:
         # As a literal, the one bound can be pushed down to the file scan.
         overall = bounds.rows.first()
-        kept = rows.where(value < F.lit(overall["bound"] if overall else None))
-    return Trimmed(kept.selectExpr(*map(quoted, df.columns)), bounds.rows)
+        limits, bound = None, F.lit(overall["bound"] if overall else None)
+    is_usual = value < bound if floor is None else (value >= floor) & (value < bound)
+
+    def mark(rows: DataFrame, name: str) -> DataFrame:
+        bounded = limits.join_to(rows, by, "left") if limits else rows
+        return bounded.withColumn(name, F.coalesce(is_usual, F.lit(False))).drop("_bound")
+
+    kept = (limits.join_to(df, by) if limits else df).where(is_usual)
+    return Trimmed(kept.selectExpr(*map(quoted, df.columns)), bounds.rows, mark)
 
 
 def entity_side(dump: DataFrame, columns: Sequence[str]) -> DataFrame:

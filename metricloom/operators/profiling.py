@@ -70,12 +70,20 @@ def coverage(
 
 
 def row_loss(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows left after each successive stage, rows it removed, and the percentage lost so far."""
+    """The :func:`loss_report` of successive tables, each of which is counted on its own."""
     tagged = union_all(df.selectExpr(f"{no} AS stage_no") for no, df in enumerate(stages.values()))
-    sizes = ", ".join(f"count_if(stage_no = {no})" for no in range(len(stages)))
-    counted = tagged.selectExpr(f"array({sizes}) AS sizes")
+    sizes = (f"count_if(stage_no = {no}) AS {quoted(name)}" for no, name in enumerate(stages))
+    return loss_report(tagged.selectExpr(*sizes))
+
+
+def loss_report(counts: DataFrame) -> DataFrame:
+    """Rows left after each stage, rows it removed, and the percentage lost so far.
+
+    ``counts`` is one row with a column for each successive stage, so one scan can count them all.
+    """
+    counted = counts.select(F.array(*map(quoted, counts.columns)).alias("sizes"))
     figures = named(
-        stage=F.get(F.lit(list(stages)), "stage_no"),
+        stage=F.get(F.lit(counts.columns), "stage_no"),
         n_rows="n_rows",
         n_removed=F.expr("sizes[greatest(stage_no - 1, 0)] - n_rows"),
         lost_pct=F.expr("bround(try_divide(100 * (sizes[0] - n_rows), sizes[0]), 2)"),

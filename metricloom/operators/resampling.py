@@ -25,21 +25,21 @@ def sample_rows(df: DataFrame, n: int, seed: int = SEED) -> DataFrame:
 
     The table needs no key. Every row waits an exponential time and the earliest are drawn. For a
     row with many copies only the first ``n`` arrivals are generated, from the gaps between them.
+    Only a hash of each row is shuffled; a second scan fetches the rows that were drawn.
     """
-    columns = [quoted(name) for name in df.columns]
-    distinct = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    candidates = distinct.select(
-        "*",
-        row_hash(df.columns, seed).alias("_hash"),
-        F.expr(f"explode(sequence(1L, least(_copies, {n:d}))) AS _copy"),
-    )
+    hashed = df.withColumn("_hash", row_hash(df.columns, seed))
+    distinct = hashed.groupBy("_hash").agg(F.count("*").alias("_copies"))
+    candidates = distinct.selectExpr("*", f"explode(sequence(1L, least(_copies, {n:d}))) AS _copy")
 
     def after_next_gap(waited: Column, copy: Column) -> Column:
         return waited - F.log(uniform_draw("_hash", copy)) / (F.col("_copies") - copy + 1)
 
     arrival = F.aggregate(F.expr("sequence(1L, _copy)"), F.lit(0.0), after_next_gap)
     drawn = top_k(candidates.withColumn("_arrival", arrival), ["_arrival", "_hash"], n)
-    return drawn.selectExpr("position AS draw_no", *columns)
+    at_most_n_rows = F.broadcast(drawn.selectExpr("_hash", "position AS draw_no"))
+    row = F.min(F.struct(*map(quoted, df.columns))).alias("row")
+    copies = hashed.join(at_most_n_rows, "_hash")
+    return copies.groupBy("draw_no").agg(row).select("draw_no", "row.*")
 
 
 def resampled_means(

@@ -14,6 +14,7 @@ from metricloom.operators.reshape import where_present
 HLL_BITS = 14
 # 2^15 retained hashes estimate an intersection to about 0.55% of the union, in 256 KB.
 THETA_BITS = 15
+BLOCK_SKETCHES = 32
 RANK_ERROR = 0.0001
 
 
@@ -56,24 +57,19 @@ def approx_percentiles(
 def approx_overlaps(members: DataFrame, label: str, key: str) -> DataFrame:
     """Estimate the keys that every two sets share: ``set_a, set_b, size_a, size_b, shared``.
 
-    Rows are never paired with rows. Each set shrinks to one Theta sketch, and each sketch looks up
-    the earlier ones by number, so beyond one scan the work is proportional to the output.
+    Rows are never paired with rows. Each set shrinks to one Theta sketch, and sketches are packed
+    into blocks. A task intersects two blocks, so a sketch travels once per block, not per pair.
     """
     sketch = F.theta_sketch_agg(F.xxhash64(key), THETA_BITS).alias("sketch")
     sets = where_present(members, [label, key]).groupBy(F.col(label).alias("name")).agg(sketch)
-    numbered = with_position(sets, ["name"])
-    first, second = (
-        numbered.selectExpr(
-            f"position AS no_{side}",
-            f"name AS set_{side}",
-            f"sketch AS sketch_{side}",
-            f"theta_sketch_estimate(sketch) AS size_{side}",
-        )
-        for side in "ab"
-    )
-    wanted = second.where("no_b > 1").selectExpr("*", "explode(sequence(1L, no_b - 1)) AS no_a")
-    shared = "theta_sketch_estimate(theta_intersection(sketch_a, sketch_b))"
+    packed = "collect_list(struct(position, name, sketch, theta_sketch_estimate(sketch) AS size))"
+    block = F.expr(f"(position - 1) DIV {BLOCK_SKETCHES}")
+    blocks = with_position(sets, ["name"]).groupBy(block).agg(F.expr(packed))
+    wanted = blocks.toDF("no_b", "later").selectExpr("later", "explode(sequence(0L, no_b)) AS no_a")
+    shared = "theta_sketch_estimate(theta_intersection(a.sketch, b.sketch))"
+    pair = f"""struct(a.name AS set_a, b.name AS set_b, a.size AS size_a, b.size AS size_b,
+        least({shared}, a.size, b.size) AS shared)"""
+    with_earlier = f"transform(filter(earlier, a -> a.position < b.position), a -> {pair})"
     # Spark takes a sketch for 100 bytes and would broadcast any number of them unless told not to.
-    return wanted.join(first.hint("shuffle_hash"), "no_a").selectExpr(
-        "set_a", "set_b", "size_a", "size_b", f"least({shared}, size_a, size_b) AS shared"
-    )
+    meetings = wanted.join(blocks.toDF("no_a", "earlier").hint("shuffle_hash"), "no_a")
+    return meetings.selectExpr(f"inline(flatten(transform(later, b -> {with_earlier})))")

@@ -1,57 +1,58 @@
 """What a conference series is made of."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.aggregates import total
-from metricloom.functions.columns import as_measure, named
-from metricloom.operators.ranking import rows_of_most_frequent, top_k
-from metricloom.operators.reshape import union_labelled, where_present
+from metricloom.functions.columns import as_measure, named, record
+from metricloom.operators.ranking import top_k
+from metricloom.operators.reshape import where_present
+from metricloom.sources.scratch import materialize
 
 TOP_MEMBERS = 5
 
+_LINE = ["section", "position", "member"]
+
 
 def talk_summary(talks: DataFrame, topics: DataFrame, k: int = TOP_MEMBERS) -> DataFrame:
     """The ``k`` most frequent topics and speakers, and the same figures for all talks.
 
     ``talks`` has ``conference``, ``speaker``, ``minutes`` and ``topic_id``; ``topics`` names the
-    ``topic`` of each ``topic_id``. The leaders are found by plain counts first, so the costlier
-    distinct counts are made only for them.
+    ``topic`` of each ``topic_id``. One scan finds both kinds of leader by plain counts. A second
+    tags each talk with the lines that it belongs to, and makes the costlier distinct counts.
     """
-    sections = {
-        "topic": _members(talks.join(_leading_topics(talks, topics, k), "topic_id"), "topic"),
-        "speaker": _members(rows_of_most_frequent(talks, "speaker", k), "speaker"),
-        "overall": _line_up(talks, []).selectExpr("1 AS position", "'all' AS member", "*"),
-    }
-    return union_labelled(sections, "section")
-
+    both = talks.groupingSets([["topic_id"], ["speaker"]], "topic_id", "speaker")
+    counts = materialize(both.agg(F.count("*").alias("n")))
+    leading_topics = topics.join(_leaders(counts.join(topics, "topic_id"), "topic", k), "topic")
+    tagged = talks.join(leading_topics, "topic_id", "left")
+    tagged = tagged.join(_leaders(counts, "speaker", k), "speaker", "left")
 
-def _leading_topics(talks: DataFrame, topics: DataFrame, k: int) -> DataFrame:
-    """The rows of ``topics`` for the ``k`` topics with the most talks, with their ``position``."""
-    per_id = talks.groupBy("topic_id").count().join(topics, "topic_id")
-    per_topic = where_present(per_id, ["topic"]).groupBy("topic").agg(F.sum("count").alias("n"))
-    at_most_k_rows = top_k(per_topic, [F.desc("n"), "topic"], k).drop("n")
-    return topics.join(F.broadcast(at_most_k_rows), "topic")
+    overall = record(section=F.lit("overall"), position=F.lit(1), member=F.lit("all"))
+    own_lines = F.inline(F.array_compact(F.array(overall, "topic_line", "speaker_line")))
+    given = named(minutes=as_measure("minutes"), is_talk=F.lit(True))
+    # A row that is no talk counts for nothing, but makes 'overall' appear even without talks.
+    no_talk = talks.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(overall)))
+    lines = tagged.select(own_lines, "conference", "speaker", *given)
+    return _line_up(lines.unionByName(no_talk, allowMissingColumns=True))
 
 
-def _members(talks: DataFrame, key: str) -> DataFrame:
-    return _line_up(talks.withColumn("member", F.col(key).cast("string")), ["position", "member"])
+def _leaders(counts: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` values of ``key`` with the most talks, each with its line of the report."""
+    totals = where_present(counts, [key]).groupBy(key).agg(F.sum("n").alias("n"))
+    line = record(section=F.lit(key), position="position", member=F.col(key).cast("string"))
+    return F.broadcast(top_k(totals, [F.desc("n"), key], k).select(key, line.alias(f"{key}_line")))
 
 
-def _line_up(talks: DataFrame, by: Sequence[str]) -> DataFrame:
-    minutes = as_measure("minutes")
+def _line_up(lines: DataFrame) -> DataFrame:
     per_conference = named(
-        talks=F.count("*"),
-        timed=F.count(minutes),
-        minutes=F.sum(minutes),
+        talks=F.count("is_talk"),
+        timed=F.count("minutes"),
+        minutes=F.sum("minutes"),
         speakers=F.count_distinct("speaker"),
     )
     overall = named(
-        n_talks=total("talks"),
+        n_talks=F.sum("talks"),
         n_conferences=F.count("conference"),
         mean_minutes=F.try_divide(F.sum("minutes"), F.sum("timed")),
-        speakers_per_conference=F.avg("speakers"),
+        speakers_per_conference=F.avg(F.expr("if(talks > 0, speakers, NULL)")),
     )
-    return talks.groupBy(*by, "conference").agg(*per_conference).groupBy(*by).agg(*overall)
+    return lines.groupBy(*_LINE, "conference").agg(*per_conference).groupBy(_LINE).agg(*overall)

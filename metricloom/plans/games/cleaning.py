@@ -6,30 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.operators.cleaning import impute_group_mean, to_numbers
-from metricloom.operators.profiling import row_loss
+from metricloom.operators.profiling import loss_report
 from metricloom.operators.reshape import where_present
 from metricloom.sources.reports import ReportFolder
 from metricloom.sources.schemas import DOUBLE, GAMES, INT
 
 # The export mixes placeholders such as 'unknown' and 'tbd' into these numbers.
 NUMBERS_AS_TEXT = ("eu_sales", "jp_sales", "user_score")
+IDENTITY = ("name", "genre")
 TYPED_GAMES = GAMES.with_columns(year_of_release=INT, **dict.fromkeys(NUMBERS_AS_TEXT, DOUBLE))
 
 
 @dataclass(frozen=True)
 class CleanedGames:
-    """The cleaned games, and the rows that were left after each earlier filter."""
+    """The export and the cleaned games."""
 
     raw: DataFrame
-    dated: DataFrame
-    named: DataFrame
     games: DataFrame
 
     def row_loss(self) -> DataFrame:
-        """What each step removes."""
-        return row_loss(
-            {"raw": self.raw, "dated": self.dated, "named": self.named, "distinct": self.games}
+        """What each step removes. The filters are all counted in one scan."""
+        filtered = self.raw.selectExpr(
+            "count(*) AS raw",
+            "count(year_of_release) AS dated",
+            f"count(year_of_release, {', '.join(IDENTITY)}) AS named",
         )
+        n_games = self.games.agg(F.count("*")).scalar()
+        return loss_report(filtered.withColumn("distinct", n_games))
 
 
 def clean_games(export: DataFrame) -> CleanedGames:
@@ -42,10 +45,9 @@ def clean_games(export: DataFrame) -> CleanedGames:
         "year_of_release", F.col("year_of_release").try_cast("int")
     )
     filled = impute_group_mean(dated, ["eu_sales", "jp_sales"], ["platform", "year_of_release"])
-    identity = ["name", "genre"]
     one_case = {"name": F.lower("name"), "genre": F.lower("genre"), "rating": F.upper("rating")}
-    games = where_present(filled, identity).withColumns(one_case).distinct()
-    return CleanedGames(export, dated, where_present(dated, identity), games)
+    games = where_present(filled, IDENTITY).withColumns(one_case).distinct()
+    return CleanedGames(export, games)
 
 
 def write_clean_games(export: DataFrame, folder: ReportFolder) -> DataFrame:

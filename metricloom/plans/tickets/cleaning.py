@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.aggregates import total
 from metricloom.functions.columns import named
 from metricloom.functions.dates import season
 from metricloom.operators.cleaning import trim_percentile
-from metricloom.operators.dedup import dedup_ignoring, keep_first
+from metricloom.operators.dedup import keep_first
 from metricloom.operators.joins import convert_currency
-from metricloom.operators.profiling import row_loss
+from metricloom.operators.profiling import loss_report
 from metricloom.sources.reports import ReportFolder
 
 BASE_CURRENCY = "rub"
@@ -30,25 +31,36 @@ BOOKING_KEY = (
 
 @dataclass(frozen=True)
 class ScreenedOrders:
-    """The orders after each step that removes rows, and the percentile bounds applied."""
+    """The trimmed orders, their bookings, the bounds, and all orders with a flag per trim."""
 
-    raw: DataFrame
-    usual_revenue: DataFrame
     usual_tickets: DataFrame
     bookings: DataFrame
     bounds: DataFrame
+    flagged: DataFrame
 
     def row_loss(self) -> DataFrame:
-        """What each step removes, with exact copies counted apart from other double bookings."""
-        return row_loss(
-            {
-                "raw": self.raw,
-                "revenue": self.usual_revenue,
-                "tickets": self.usual_tickets,
-                "copies": dedup_ignoring(self.usual_tickets, "order_id"),
-                "rebookings": self.bookings,
-            }
+        """What each step removes, with exact copies counted apart from other double bookings.
+
+        One scan serves all stages. Orders that a trim removes are blanked, so that they collapse
+        before the shuffle, and the bookings are counted from the aggregated copies.
+        """
+        flags = ["usual_revenue", "usual_tickets"]
+        details = [name for name in self.flagged.columns if name not in ("order_id", *flags)]
+        is_kept = F.col("usual_revenue") & F.col("usual_tickets")
+        blanked = {name: F.when(is_kept, F.col(name)) for name in details}
+        orders = self.flagged.withColumns(blanked | {"usual_tickets": is_kept})
+        copies = orders.groupBy(*flags, *details).count()
+        bookings = copies.groupBy(*flags, *BOOKING_KEY).agg(
+            *named(n_orders=F.sum("count"), n_variants=F.count("*"))
         )
+        counts = named(
+            raw=total("n_orders"),
+            revenue=total(F.expr("if(usual_revenue, n_orders, 0)")),
+            tickets=total(F.expr("if(usual_tickets, n_orders, 0)")),
+            copies=total(F.expr("if(usual_tickets, n_variants, 0)")),
+            rebookings=F.count_if("usual_tickets"),
+        )
+        return loss_report(bookings.agg(*counts))
 
 
 def screen_orders(orders: DataFrame, level: float = TRIM_LEVEL) -> ScreenedOrders:
@@ -61,11 +73,10 @@ def screen_orders(orders: DataFrame, level: float = TRIM_LEVEL) -> ScreenedOrder
     revenue = trim_percentile(known, "revenue", level, floor=0, by=["currency_code"])
     tickets = trim_percentile(revenue.rows, "tickets_count", level)
     return ScreenedOrders(
-        raw=orders,
-        usual_revenue=revenue.rows,
         usual_tickets=tickets.rows,
         bookings=first_bookings(tickets.rows),
         bounds=revenue.bounds.unionByName(tickets.bounds, allowMissingColumns=True),
+        flagged=tickets.mark(revenue.mark(orders, "usual_revenue"), "usual_tickets"),
     )
 
 

@@ -1,14 +1,16 @@
 """Resampling and sketches, on inputs large enough for their guarantees to be at stake."""
 
 import math
+import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from metricloom.operators import resampling, sketches
 from metricloom.operators.experiments import Arms
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def test_copies_of_a_row_are_each_as_likely_as_any_other_row(spark):
@@ -18,6 +20,12 @@ def test_copies_of_a_row_are_each_as_likely_as_any_other_row(spark):
     assert set(drawn.values()) == {1}
 
 
+def test_only_hashes_are_shuffled_to_choose_a_sample(spark):
+    rows = spark.range(9000).selectExpr("string(id) AS payload")
+    plan = plan_of(resampling.sample_rows(rows, 5), "formatted")
+    assert "payload" not in "".join(re.findall(r"\) Exchange\nInput .*", plan))
+
+
 def test_a_sample_larger_than_the_table_is_the_table(spark):
     rows = spark.range(4).selectExpr("id DIV 2 AS x")
     assert_same_rows(resampling.sample_rows(rows, 5).drop("draw_no"), rows.collect())
@@ -65,6 +73,13 @@ def test_overlaps_of_sets_larger_than_their_sketches(spark):
     assert [row.size_a for row in found] == pytest.approx([200_000] * 3, rel=0.05)
 
 
+def test_every_pair_of_sets_meets_once_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "BLOCK_SKETCHES", 3)
+    members = spark.range(1, 9).selectExpr("id AS s", "explode(sequence(1, id)) AS k")
+    expected = [(a, b, a, b, a) for a, b in combinations(range(1, 9), 2)]
+    assert_same_rows(sketches.approx_overlaps(members, "s", "k"), expected)
+
+
 def test_estimated_percentiles_keep_their_rank_error(spark):
     shuffled = spark.range(500_000).selectExpr("id * 7919 % 500000 AS x")
     found = sketches.approx_percentiles(shuffled, "x", [1, 50, 99]).collect()

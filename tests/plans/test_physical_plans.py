@@ -5,8 +5,9 @@ import re
 import pytest
 
 from metricloom.cli import available_reports
+from metricloom.plans.commerce import talks
 from metricloom.plans.tickets import cleaning, reports
-from tests.support import AS_IF_HUGE, configured, plan_of
+from tests.support import AS_IF_HUGE, configured, frame, plan_of
 
 REPORTS = available_reports()
 
@@ -62,3 +63,15 @@ def test_the_orders_of_a_best_selling_event_are_joined_by_several_tasks(spark):
         shares = reports.contribution_shares(cleaning.with_events(orders, events))
         assert sum(row.n_orders for row in shares.collect()) == 2 * 90_000
     assert "skew=true" in plan_of(shares)
+
+
+def test_all_cleaning_stages_are_counted_in_one_scan(spark, sample_dir):
+    assert plan_of(REPORTS["ticket_cleaning_row_loss"](spark, sample_dir)).count("FileScan") == 1
+
+
+def test_a_talk_summary_needs_one_more_scan_once_its_leaders_are_counted(spark, sample_dir):
+    given = spark.read.parquet(f"{sample_dir}/talks.parquet").selectExpr(
+        "conference_id conference", "speaker_id speaker", "views minutes", "topic topic_id"
+    )
+    summary = talks.talk_summary(given, frame(spark, "topic_id string, topic string", [("a", "b")]))
+    assert len(re.findall(r"Location: .*talks\.parquet", plan_of(summary, "formatted"))) == 1
