@@ -1,13 +1,13 @@
 """Exact overlaps between a few sets of keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import quoted
-from metricloom.operators.reshape import where_present
+from metricloom.operators.reshape import union_labelled, where_present
 
 
 def intersection_sizes(members: DataFrame, key: str, label: str, sets: Sequence[str]) -> DataFrame:
@@ -36,3 +36,18 @@ def key_overlap(members: DataFrame, key: str, label: str, sets: Sequence[str]) -
     with_base = sizes.withColumn("_base", F.col(quoted(sets[0])))
     rows = with_base.unpivot("_base", [quoted(c) for c in sizes.columns], "set_name", "n_keys")
     return rows.selectExpr("set_name", "n_keys", "try_divide(n_keys, _base) AS share_of_base")
+
+
+def shared_keys(sets: Mapping[str, DataFrame], key: str, holder: str, at_least: int) -> DataFrame:
+    """The non-null keys that occur in ``at_least`` of the named tables.
+
+    ``in_<name>`` says whether a table has the key, and ``n_<name>`` counts its distinct non-null
+    ``holder`` values there. Asking for all the tables gives their intersection.
+    """
+    members = union_labelled({name: df.select(key, holder) for name, df in sets.items()}, "_set")
+    listed = where_present(members, [key]).distinct()
+    is_in = {name: F.col("_set") == name for name in sets}
+    flags = [F.bool_or(is_in[name]).alias(f"in_{name}") for name in sets]
+    counts = [F.count(F.when(is_in[name], F.col(holder))).alias(f"n_{name}") for name in sets]
+    n_sets = sum(F.col(quoted(f"in_{name}")).cast("int") for name in sets)
+    return listed.groupBy(key).agg(*flags, *counts).where(n_sets >= at_least)

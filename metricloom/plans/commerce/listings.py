@@ -21,9 +21,7 @@ DURATION_BANDS = {"month": (0, 30), "quarter": (31, 90), "half_year": (91, 180)}
 
 def listing_segments(listings: DataFrame) -> DataFrame:
     """Count, share and price of each locality's listings by how long they stayed on the market."""
-    closed_band = size_band(_days_on_market(), DURATION_BANDS, default="longer")
-    band = F.when(F.col("closed_on").isNull(), "open").otherwise(closed_band)
-    banded = materialize(listings.select("locality", band.alias("band"), "price"))
+    banded = materialize(listings.select("locality", duration_band().alias("band"), "price"))
     figures = named(
         n_listings="n_rows",
         share=share_within("n_rows", "locality"),
@@ -69,12 +67,19 @@ def sell_through(listings: DataFrame) -> DataFrame:
         n_listings=n_listings,
         n_sold=n_sold,
         sold_share=n_sold / n_listings,
-        mean_days=F.avg(_days_on_market()),
+        mean_days=F.avg(days_on_market()),
     )
     localities = where_present(listings, ["locality"]).groupBy("locality").agg(*figures)
     ranked = with_position(localities, [F.desc("sold_share"), "locality"])
     return ranked.withColumn("position", F.col("position").cast("int"))
 
 
-def _days_on_market() -> Column:
+def days_on_market() -> Column:
+    """The days from opening to closing; null while the listing is open."""
     return F.datediff("closed_on", "opened_on")
+
+
+def duration_band() -> Column:
+    """The listing's band of time on the market: one of the named ones, 'longer' or 'open'."""
+    closed_band = size_band(days_on_market(), DURATION_BANDS, default="longer")
+    return F.when(F.col("closed_on").isNull(), "open").otherwise(closed_band)

@@ -11,6 +11,7 @@ from metricloom.functions.dates import GRAINS, periods
 from metricloom.operators.metrics import kpi_table
 from metricloom.operators.quantiles import medians
 from metricloom.operators.reshape import where_present, with_segments
+from metricloom.sources.scratch import materialize
 
 
 def payer_share(players: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -47,6 +48,37 @@ def spending_by_race(players: DataFrame, purchases: DataFrame) -> DataFrame:
     return known.groupBy("race").agg(*figures)
 
 
+def payer_activity(players: DataFrame, payments: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Compare the in-game buying of players with and without ``payments``, overall and per race.
+
+    All three tables have ``player_id``. Only purchases with a positive ``amount`` count. Every
+    segment of :func:`payer_share` gets a row for each group, even for an empty one.
+    """
+    payers = payments.select("player_id").distinct().withColumn("player_group", F.lit("payer"))
+    sound = purchases.where(as_measure("amount") > 0)
+    buyers = sound.groupBy("player_id").agg(*named(bought=F.count("*"), spend=F.sum("amount")))
+    described = players.join(payers, "player_id", "left").join(buyers, "player_id", "left")
+    stored = materialize(described.fillna({"player_group": "non_payer"}).drop("player_id"))
+    members, keys = with_segments(stored, race="race"), ["segment", "player_group"]
+
+    counts = dict(n_players=F.count("*"), n_buyers=F.count("spend"), n_purchases=F.sum("bought"))
+    totals = members.groupBy(keys).agg(*named(**counts, mean_spend=F.avg("spend")))
+    always = players.sparkSession.range(1, numPartitions=1).select(F.lit("all"))
+    segments = members.select("segment").union(always).distinct()
+    lines = segments.withColumn("player_group", F.explode(F.lit(["payer", "non_payer"])))
+    filled = lines.join(totals, keys, "left").join(medians(members, "spend", keys), keys, "left")
+    pair = "OVER (PARTITION BY segment ORDER BY player_group)"
+    return filled.fillna(0, list(counts)).selectExpr(
+        *keys,
+        *counts,
+        "try_divide(n_buyers, n_players) AS buyer_share",
+        "try_divide(n_purchases, n_buyers) AS purchases_per_buyer",
+        "mean_spend",
+        "median AS median_spend",
+        f"mean_spend / coalesce(lag(mean_spend) {pair}, lead(mean_spend) {pair}) AS spend_ratio",
+    )
+
+
 def purchase_profile(purchases: DataFrame, amount: str, buyer: str, **segments: str) -> DataFrame:
     """Anomalous purchases and the spread of the others, overall and by each keyword's column.
 

@@ -1,0 +1 @@
+"""What a conference series offers, and how its audiences respond."""

@@ -1,0 +1,29 @@
+"""The conference reports over a data folder that holds ``talks``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.plans.conferences import reports
+from metricloom.plans.conferences.study import run_study
+from metricloom.sources.schemas import TALKS
+from metricloom.sources.scratch import scratch_path
+from metricloom.sources.tables import read_table, table_path
+
+
+def conference_programme_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole conference study and return its conclusions."""
+    output_dir = scratch_path(spark, "conference_programme_study")
+    return run_study(spark, table_path(data_dir, TALKS), output_dir)
+
+
+def talk_audience_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, applause and laughter for every topic and every speaker."""
+    return reports.audience_reactions(_talks(spark, data_dir))
+
+
+def talk_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Talks, views and audience reactions in five-minute bands of length."""
+    return reports.length_distribution(_talks(spark, data_dir))
+
+
+def _talks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.usable_talks(read_table(spark, data_dir, TALKS))

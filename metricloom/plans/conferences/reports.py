@@ -1,0 +1,76 @@
+"""Reports on conference talks: the size of programmes, and what audiences watch and applaud."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from metricloom.functions.aggregates import total
+from metricloom.functions.columns import named
+from metricloom.operators.ordered import with_rank
+from metricloom.operators.quantiles import medians
+from metricloom.operators.reshape import stack_levels, where_present
+
+LENGTH_BAND_MINUTES = 5
+# Talks of this many minutes or more share one band.
+LONGEST_BAND = 60
+
+_COUNTS = ("views", "applause_count", "laughter_count")
+_MEMBER = ["dimension", "member"]
+
+
+def usable_talks(export: DataFrame) -> DataFrame:
+    """All talks with their ``minutes``. Negative counts and lengths up to 0 become unknown."""
+    known = {name: F.when(F.col(name) >= 0, F.col(name)) for name in _COUNTS}
+    seconds = F.col("duration_seconds")
+    return export.withColumns(known | {"minutes": F.when(seconds > 0, seconds / 60)})
+
+
+def length_faults(export: DataFrame) -> DataFrame:
+    """One row: the talks whose length is unusable, by reason."""
+    return export.selectExpr(
+        "count(*) AS n_talks",
+        "count_if(duration_seconds IS NULL) AS n_without_length",
+        "count_if(duration_seconds <= 0) AS n_not_positive",
+    )
+
+
+def programmes(talks: DataFrame) -> DataFrame:
+    """Each conference's first day, talks, distinct speakers and total of known minutes."""
+    figures = named(
+        held_on=F.min("held_on"),
+        n_talks=F.count("*"),
+        n_speakers=F.count_distinct("speaker_id"),
+        minutes=F.sum("minutes"),
+    )
+    return where_present(talks, ["conference_id"]).groupBy("conference_id").agg(*figures)
+
+
+def length_distribution(talks: DataFrame) -> DataFrame:
+    """Talks, views and reactions per band of length, which is named by its ``from_minutes``."""
+    start = F.floor(F.col("minutes") / LENGTH_BAND_MINUTES) * LENGTH_BAND_MINUTES
+    band = F.least(start, F.lit(LONGEST_BAND))
+    bands = where_present(talks, ["minutes"]).groupBy(band.alias("from_minutes"))
+    return bands.agg(*named(n_talks=F.count("*"), mean_views=F.avg("views")), *_reactions())
+
+
+def audience_reactions(talks: DataFrame) -> DataFrame:
+    """Views, applause and laughter for every topic and every speaker, ranked by total views."""
+    roles = talks.withColumnRenamed("speaker_id", "speaker")
+    listed = stack_levels(roles, ["topic", "speaker"], [*_COUNTS, "minutes"], *_MEMBER)
+    sizes = named(n_talks=F.count("*"), total_views=total("views"))
+    totals = where_present(listed, ["member"]).groupBy(_MEMBER).agg(*sizes, *_reactions())
+    members = totals.join(medians(listed, "views", _MEMBER, "median_views"), _MEMBER, "left")
+    in_order = members.select(*totals.columns[:4], "median_views", *totals.columns[4:])
+    return with_rank(in_order, "total_views", ["dimension"], "views_rank")
+
+
+def _reactions() -> list[Column]:
+    """The rate per minute is over the talks that have both counts and a length."""
+    both = F.col("applause_count").cast("long") + F.col("laughter_count")
+    is_complete = both.isNotNull() & F.col("minutes").isNotNull()
+    return named(
+        applause_per_talk=F.avg("applause_count"),
+        laughter_per_talk=F.avg("laughter_count"),
+        reactions_per_minute=(
+            F.sum(F.when(is_complete, both)) / F.sum(F.when(is_complete, F.col("minutes")))
+        ),
+    )

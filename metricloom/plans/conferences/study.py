@@ -1,0 +1,58 @@
+"""The whole conference study, from a talks export to the tables of a dashboard."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.operators.profiling import profile_columns
+from metricloom.operators.quantiles import medians
+from metricloom.operators.reshape import where_present
+from metricloom.plans.conferences import reports
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import TALKS
+from metricloom.sources.tables import ExportReader
+
+# Each leading topic of the conclusions, and the figure in which it leads.
+LEADING_TOPICS = {
+    "most_given_topic": "n_talks",
+    "most_viewed_topic": "total_views",
+    "most_applauded_topic": "applause_per_talk",
+    "funniest_topic": "laughter_per_talk",
+}
+
+
+def run_study(
+    spark: SparkSession, talks_path: str, output_dir: str, export_format: str = "auto"
+) -> DataFrame:
+    """Write the programmes, talk lengths and audience reactions of a series; return conclusions."""
+    exports = ExportReader(spark, export_format)
+    export = exports.read(talks_path, TALKS)
+    talks = reports.usable_talks(export)
+    folder = ReportFolder(spark, output_dir)
+    written = folder.write_all(
+        {
+            "audience_reactions": lambda: reports.audience_reactions(talks),
+            "programmes": lambda: reports.programmes(talks),
+            "length_distribution": lambda: reports.length_distribution(talks),
+            "length_faults": lambda: reports.length_faults(export),
+            "missing_values": lambda: profile_columns({TALKS.name: export}),
+            "unreadable_values": exports.unreadable_values,
+        }
+    )
+
+    def leader(name: str, dimension: str, figure: str, kind: str = "string") -> DataFrame:
+        members = written["audience_reactions"].where(F.col("dimension") == dimension)
+        typed = where_present(members, [figure]).withColumn(name, F.col("member").try_cast(kind))
+        return typed.orderBy(F.desc(figure), name).limit(1).select(name)
+
+    programmes = written["programmes"]
+    return folder.write_conclusions(
+        written["length_faults"].select("n_talks"),
+        programmes.selectExpr("count(*) AS n_conferences"),
+        talks.selectExpr("avg(minutes) AS mean_minutes"),
+        medians(talks, "minutes", [], "median_minutes").drop("n_values"),
+        programmes.selectExpr(
+            "avg(n_speakers) AS speakers_per_conference", "avg(minutes) AS programme_minutes"
+        ),
+        *(leader(name, "topic", figure) for name, figure in LEADING_TOPICS.items()),
+        leader("top_speaker_id", "speaker", "total_views", "bigint"),
+    )

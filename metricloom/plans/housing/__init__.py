@@ -1,0 +1 @@
+"""How fast, when and where homes sell, in a big city and in its region."""

@@ -1,0 +1,34 @@
+"""The property market reports over a data folder that holds ``listings``."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from metricloom.plans.housing import reports
+from metricloom.plans.housing.study import run_study
+from metricloom.sources.schemas import LISTINGS
+from metricloom.sources.scratch import scratch_path
+from metricloom.sources.tables import read_table, table_path
+
+
+def property_market_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole property market study and return each zone's conclusions."""
+    output_dir = scratch_path(spark, "property_market_study")
+    return run_study(spark, table_path(data_dir, LISTINGS), output_dir)
+
+
+def sold_property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What kind of property sells in each locality: its share of sales, speed, price and size."""
+    return reports.sold_property_profile(_listings(spark, data_dir))
+
+
+def property_duration_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, price, area and rooms of each zone's listings by their time on the market."""
+    return reports.duration_segments(_listings(spark, data_dir))
+
+
+def property_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Openings and closings per zone and calendar month, with price per square metre and area."""
+    return reports.seasons(_listings(spark, data_dir))
+
+
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dated_listings(read_table(spark, data_dir, LISTINGS))

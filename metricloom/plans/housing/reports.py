@@ -1,0 +1,95 @@
+"""Reports on advertisements of homes for sale. A listing that was closed counts as sold.
+
+Prices and areas count only where they are positive, and nothing is trimmed.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from metricloom.functions.aggregates import share_within
+from metricloom.functions.columns import named, record
+from metricloom.operators.ordered import with_sequence
+from metricloom.operators.quantiles import medians
+from metricloom.operators.reshape import where_present
+from metricloom.plans.commerce.listings import days_on_market, duration_band
+from metricloom.sources.scratch import materialize
+
+_KIND = ["locality", "property_type", "rooms"]
+
+
+def dated_listings(export: DataFrame) -> DataFrame:
+    """The listings with usable dates, with their ``days``, ``band`` and ``price_m2``."""
+    dated = export.where("opened_on IS NOT NULL AND (closed_on IS NULL OR closed_on >= opened_on)")
+    positive = {name: F.when(F.col(name) > 0, F.col(name)) for name in ("price", "area")}
+    derived = named(days=days_on_market(), band=duration_band(), price_m2=F.expr("price / area"))
+    return dated.withColumns(positive).select("*", *derived)
+
+
+def date_faults(export: DataFrame) -> DataFrame:
+    """One row: the listings that are left out for their dates, by reason."""
+    return export.selectExpr(
+        "count(*) AS n_listings",
+        "count_if(opened_on IS NULL) AS n_without_opening",
+        "count_if(closed_on < opened_on) AS n_closed_before_opening",
+    )
+
+
+def zone_totals(listings: DataFrame) -> DataFrame:
+    """Each zone's listings, how many sold, and the median days that took."""
+    totals = where_present(listings, ["zone"]).groupBy("zone").agg(*_sales())
+    typical = medians(listings, "days", ["zone"], "median_days").drop("n_values")
+    return totals.join(typical, "zone", "left")
+
+
+def duration_segments(listings: DataFrame) -> DataFrame:
+    """Count, price, area and rooms per zone and time on the market, with open listings apart."""
+    means = [F.avg(name).alias(f"mean_{name}") for name in ("price", "price_m2", "area", "rooms")]
+    bands = where_present(listings, ["zone"]).groupBy("zone", "band")
+    segments = bands.agg(F.count("*").alias("n_listings"), *means)
+    return segments.withColumn("share", share_within("n_listings", "zone"))
+
+
+def seasons(listings: DataFrame) -> DataFrame:
+    """Per zone and calendar month, the listings 'opened' and 'closed', with price and area."""
+    months = (record(event=F.lit(n), month=F.month(f"{n}_on")) for n in ("opened", "closed"))
+    events = listings.select("zone", "price_m2", "area", F.inline(F.array(*months)))
+    figures = named(
+        n_listings=F.count("*"), mean_price_m2=F.avg("price_m2"), mean_area=F.avg("area")
+    )
+    return where_present(events, ["zone", "month"]).groupBy("zone", "event", "month").agg(*figures)
+
+
+def locality_ranking(listings: DataFrame) -> DataFrame:
+    """Each zone's localities by the share of listings that sold, then by their number."""
+    places = where_present(listings, ["zone", "locality"]).groupBy("zone", "locality")
+    totals = places.agg(*_sales(), F.avg("days").alias("mean_days"))
+    order = {"by_share": -F.col("sold_share"), "by_size": -F.col("n_listings")}
+    ranked = with_sequence(materialize(totals.withColumns(order)), ["zone"], [*order, "locality"])
+    return ranked.select(*totals.columns, F.col("sequence_no").alias("position"))
+
+
+def sold_property_profile(listings: DataFrame) -> DataFrame:
+    """Per locality, property type and rooms: its share of sales, and the speed, price and size."""
+    kinds = where_present(listings, ["locality"]).fillna({"property_type": "unknown", "rooms": -1})
+    is_sold = F.col("closed_on").isNotNull()
+    sold = kinds.withColumns({n: F.when(is_sold, F.col(n)) for n in ("price", "area", "price_m2")})
+    means = [F.avg(name).alias(f"mean_{name}") for name in ("days", "area", "price_m2")]
+    totals = sold.groupBy(_KIND).agg(*_sales(), *means)
+    best_selling = Window.partitionBy("locality").orderBy(F.desc("n_sold"))
+    return totals.join(medians(sold, "price", _KIND, "median_price"), _KIND, "left").select(
+        *_KIND,
+        "n_listings",
+        "n_sold",
+        "sold_share",
+        share_within("n_sold", "locality").alias("share_of_sales"),
+        F.rank().over(best_selling).alias("sales_rank"),
+        "mean_days",
+        "median_price",
+        "mean_area",
+        "mean_price_m2",
+    )
+
+
+def _sales() -> list[Column]:
+    n_listings, n_sold = F.count("*"), F.count("closed_on")
+    return named(n_listings=n_listings, n_sold=n_sold, sold_share=n_sold / n_listings)

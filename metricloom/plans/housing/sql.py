@@ -1,0 +1,54 @@
+"""What the property market queries return, as DuckDB statements."""
+
+_DATED = """(
+    SELECT *, closed_on - opened_on AS n_days,
+        CASE WHEN closed_on ISNULL THEN 'open' WHEN n_days <= 30 THEN 'month'
+             WHEN n_days <= 90 THEN 'quarter' WHEN n_days <= 180 THEN 'half_year'
+             ELSE 'longer' END AS band,
+        if(price > 0 AND area > 0, price / area, NULL) AS price_m2
+    FROM listings WHERE opened_on <= coalesce(closed_on, opened_on))"""
+
+
+def _commonest(value: str) -> str:
+    return f"""(
+        SELECT {value} AS v FROM dated d WHERE d.zone = z.zone AND v NOTNULL
+        GROUP BY v ORDER BY count(*) DESC, v LIMIT 1)"""
+
+
+PROPERTY_MARKET_STUDY = f"""
+    WITH dated AS {_DATED}
+    SELECT zone, count(*) AS n_listings, count(closed_on) AS n_sold,
+        median(n_days)::DOUBLE AS median_days, {_commonest("nullif(band, 'open')")} AS top_band,
+        avg(price_m2) FILTER (band = 'month') AS quick_price_m2,
+        avg(price_m2) FILTER (band = 'longer') AS slow_price_m2,
+        {_commonest("month(opened_on)")}::INT AS peak_open_month,
+        {_commonest("month(closed_on)")}::INT AS peak_sale_month,
+        (SELECT locality FROM dated d WHERE d.zone = z.zone AND locality NOTNULL GROUP BY locality
+         ORDER BY count(closed_on) / count(*) DESC, count(*) DESC, locality LIMIT 1) AS top_locality
+    FROM dated z WHERE zone NOTNULL GROUP BY zone"""
+
+SOLD_PROPERTY_PROFILE = f"""
+    SELECT locality, kind AS property_type, n_rooms AS rooms, count(*) AS n_listings,
+        count(closed_on) AS n_sold, n_sold / n_listings AS sold_share,
+        n_sold / nullif(sum(n_sold) OVER (PARTITION BY locality), 0) AS share_of_sales,
+        rank() OVER (PARTITION BY locality ORDER BY n_sold DESC)::INT AS sales_rank,
+        avg(n_days) AS mean_days, median(price) FILTER (sold AND price > 0) AS median_price,
+        avg(area) FILTER (sold AND area > 0) AS mean_area,
+        avg(price_m2) FILTER (sold) AS mean_price_m2
+    FROM (SELECT *, coalesce(property_type, 'unknown') AS kind, coalesce(rooms, -1) AS n_rooms,
+              closed_on NOTNULL AS sold
+          FROM {_DATED} WHERE locality NOTNULL)
+    GROUP BY locality, kind, n_rooms"""
+
+PROPERTY_DURATION_SEGMENTS = f"""
+    SELECT zone, band, count(*) AS n_listings, avg(price) FILTER (price > 0) AS mean_price,
+        avg(price_m2) AS mean_price_m2, avg(area) FILTER (area > 0) AS mean_area,
+        avg(rooms) AS mean_rooms, count(*) / sum(count(*)) OVER (PARTITION BY zone) AS share
+    FROM {_DATED} WHERE zone NOTNULL GROUP BY zone, band"""
+
+PROPERTY_SEASONS = " UNION ALL ".join(
+    f"""SELECT zone, '{event}' AS event, month({event}_on)::INT AS "month", count(*) AS n_listings,
+            avg(price_m2) AS mean_price_m2, avg(area) FILTER (area > 0) AS mean_area
+        FROM {_DATED} WHERE zone NOTNULL AND {event}_on NOTNULL GROUP BY ALL"""
+    for event in ("opened", "closed")
+)

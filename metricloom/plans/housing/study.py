@@ -1,0 +1,58 @@
+"""The whole property market study, from a listings export to each zone's conclusions."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.operators.profiling import profile_columns
+from metricloom.plans.housing import reports
+from metricloom.sources.reports import ReportFolder
+from metricloom.sources.schemas import LISTINGS
+from metricloom.sources.tables import ExportReader
+
+
+def run_study(
+    spark: SparkSession, listings_path: str, output_dir: str, export_format: str = "auto"
+) -> DataFrame:
+    """Write the segments, seasons and localities of a property market; return one row per zone."""
+    exports = ExportReader(spark, export_format)
+    export = exports.read(listings_path, LISTINGS)
+    listings = reports.dated_listings(export)
+    folder = ReportFolder(spark, output_dir)
+    written = folder.write_all(
+        {
+            "sold_property_profile": lambda: reports.sold_property_profile(listings),
+            "localities": lambda: reports.locality_ranking(listings),
+            "zones": lambda: reports.zone_totals(listings),
+            "duration_segments": lambda: reports.duration_segments(listings),
+            "seasons": lambda: reports.seasons(listings),
+            "date_faults": lambda: reports.date_faults(export),
+            "missing_values": lambda: profile_columns({LISTINGS.name: export}),
+            "unreadable_values": exports.unreadable_values,
+        }
+    )
+
+    def commonest(column: str, among: str) -> str:
+        return f"min_by({column}, struct(-n_listings, {column})) FILTER (WHERE {among})"
+
+    def per_zone(report: str, **findings: str) -> DataFrame:
+        columns = (F.expr(finding).alias(name) for name, finding in findings.items())
+        return written[report].groupBy("zone").agg(*columns)
+
+    findings = [
+        written["zones"].drop("sold_share"),
+        per_zone(
+            "duration_segments",
+            top_band=commonest("band", among="band != 'open'"),
+            quick_price_m2="max(mean_price_m2) FILTER (WHERE band = 'month')",
+            slow_price_m2="max(mean_price_m2) FILTER (WHERE band = 'longer')",
+        ),
+        per_zone(
+            "seasons",
+            peak_open_month=commonest("month", among="event = 'opened'"),
+            peak_sale_month=commonest("month", among="event = 'closed'"),
+        ),
+        per_zone("localities", top_locality="min_by(locality, position)"),
+    ]
+    return folder.write("conclusions", reduce(lambda a, b: a.join(b, "zone", "left"), findings))

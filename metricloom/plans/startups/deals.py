@@ -1,0 +1,80 @@
+"""Hold a company's funding rounds against its stated totals and against the price it fetched.
+
+Both reports reduce the dump to one row per company and per funding round first, so repeated rows
+change nothing and no join multiplies rows.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from metricloom.functions.aggregates import total
+from metricloom.functions.columns import named
+from metricloom.functions.parsing import parse_date
+from metricloom.operators.distributions import describe
+from metricloom.operators.reshape import where_present
+from metricloom.plans.startups.reports import TOKEN_PRICES
+from metricloom.sources.scratch import materialize
+
+# Totals that differ by no more than this agree.
+TOTAL_TOLERANCE = 0.5
+
+_FUNDING_KEY = ["round_company_id", "funding_round_id"]
+
+
+def funding_reconciliation(dump: DataFrame) -> DataFrame:
+    """For each company id on either side of the dump, whether stated and recorded funding agree."""
+    stated = where_present(dump, ["company_id"]).groupBy("company_id").agg(
+        *named(stated_rounds=F.max("funding_rounds"), stated_total=F.max("funding_total"))
+    )
+    amount = F.expr("max(raised_amount) FILTER (WHERE funding_round_id IS NOT NULL) AS amount")
+    amounts = where_present(dump, ["round_company_id"]).groupBy(_FUNDING_KEY).agg(amount)
+    figures = named(
+        n_rounds=F.count("funding_round_id"),
+        raised_total=total("amount"),
+        n_known=F.count("amount"),
+    )
+    recorded = amounts.groupBy(F.col("round_company_id").alias("company_id")).agg(*figures)
+    both = stated.withColumn("is_listed", F.lit(True)).join(recorded, "company_id", "full")
+    return both.fillna(0, ["n_rounds", "raised_total", "n_known"]).selectExpr(
+        *stated.columns,
+        "n_rounds",
+        "raised_total",
+        f"""CASE WHEN is_listed IS NULL THEN 'no_company'
+            WHEN stated_rounds != n_rounds THEN 'count_differs'
+            WHEN stated_rounds IS NULL OR stated_total IS NULL OR n_known < n_rounds
+                THEN 'incomplete'
+            WHEN abs(stated_total - raised_total) > {TOTAL_TOLERANCE} THEN 'total_differs'
+            ELSE 'agrees' END AS finding""",
+    )
+
+
+def price_by_prior_funding(dump: DataFrame, acquisitions: DataFrame) -> DataFrame:
+    """What buyers paid, by the company's category and its funding rounds before the day of sale.
+
+    Deals need a readable date and a company in the dump. Token prices count as no price.
+    """
+    price = F.when(F.col("price_amount") > max(TOKEN_PRICES), F.col("price_amount"))
+    roles = named(company_id="acquired_company_id", day=parse_date("acquired_at"), price=price)
+    deals = where_present(acquisitions.select(*roles), ["company_id", "day"])
+    category = F.coalesce(F.min("category_code"), F.lit("unknown")).alias("category_code")
+    companies = dump.groupBy("company_id").agg(category)
+    described = _prior_rounds(dump, deals).join(companies, "company_id")
+
+    groups = ["category_code", "prior_rounds"]
+    priced = materialize(deals.join(described, ["company_id", "day"]).select(*groups, "price"))
+    counts = named(n_deals="n_rows", n_priced="n_values")
+    prices = named(mean_price="mean", median_price="median", std_price="std")
+    return describe(priced, ["price"], groups, {"median": 0.5}).select(*groups, *counts, *prices)
+
+
+def _prior_rounds(dump: DataFrame, deals: DataFrame) -> DataFrame:
+    """A running count over each company's days, which the calendar keeps few."""
+    first_day = F.min(parse_date("funded_at")).alias("day")
+    first_days = where_present(dump, _FUNDING_KEY).groupBy(_FUNDING_KEY).agg(first_day)
+    funded = first_days.selectExpr("round_company_id AS company_id", "day", "true AS is_funding")
+    events = where_present(funded, ["day"]).union(deals.selectExpr("company_id", "day", "false"))
+    days = events.groupBy("company_id", "day").agg(
+        *named(n=F.count_if("is_funding"), has_deal=~F.bool_and("is_funding"))
+    )
+    so_far = F.sum("n").over(Window.partitionBy("company_id").orderBy("day"))
+    return days.withColumn("prior_rounds", so_far - F.col("n")).where("has_deal")

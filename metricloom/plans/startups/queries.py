@@ -1,12 +1,12 @@
-"""The start-up reports over a folder with the dump, acquisitions, people and education."""
+"""The start-up reports over a folder with the dump, acquisitions, people, education and funds."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricloom.plans.startups import cleaning, reports, staff
+from metricloom.plans.startups import cleaning, deals, reports, staff
 from metricloom.plans.startups.study import run_study
 from metricloom.sources.csv import unreadable_values
 from metricloom.sources.reports import ReportFolder
-from metricloom.sources.schemas import ACQUISITIONS, COMPANY_ROUNDS, EDUCATION, PEOPLE
+from metricloom.sources.schemas import ACQUISITIONS, COMPANY_ROUNDS, EDUCATION, FUNDS, PEOPLE
 from metricloom.sources.scratch import materialize, scratch_path
 from metricloom.sources.tables import read_table, table_path
 
@@ -108,6 +108,31 @@ def username_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.username_overlap(_dump(spark, data_dir), read_table(spark, data_dir, PEOPLE))
 
 
+def fund_username_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the username can join companies, people and funds: the sizes of all intersections."""
+    return staff.username_overlap_with_funds(*_username_owners(spark, data_dir))
+
+
+def shared_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usernames that companies, people and funds have in common, with ambiguous ones marked."""
+    return staff.shared_usernames(*_username_owners(spark, data_dir))
+
+
+def funding_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each company's stated funding agrees with its recorded funding rounds."""
+    return deals.funding_reconciliation(_dump(spark, data_dir))
+
+
+def acquisition_price_by_prior_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buyers paid, by business category and by the funding rounds raised before the sale."""
+    acquisitions = read_table(spark, data_dir, ACQUISITIONS)
+    return deals.price_by_prior_funding(_dump(spark, data_dir), acquisitions)
+
+
+def _username_owners(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table) for table in (COMPANY_ROUNDS, PEOPLE, FUNDS)]
+
+
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, COMPANY_ROUNDS)
 

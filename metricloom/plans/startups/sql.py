@@ -1,5 +1,7 @@
 """What the start-up queries return, as DuckDB statements."""
 
+from itertools import combinations
+
 from metricloom.functions.sql import percentile_columns, strict_date, summary_columns
 
 STARTUP_COMPANIES_SPLIT = f"""
@@ -164,3 +166,61 @@ STARTUP_FUNDING_STUDY = f"""
         (SELECT upper_fence FROM ({TOKEN_PRICE_DEALS})) AS upper_fence,
         (SELECT category_code FROM ({CATEGORY_FUNDING_SPREAD}) WHERE is_large AND median_rank = 1)
             AS top_category"""
+
+_USERNAMES = {
+    name: f"SELECT DISTINCT network_username FROM {table} WHERE network_username NOTNULL"
+    for name, table in {"companies": "company_rounds", "people": "people", "funds": "funds"}.items()
+}
+
+FUND_USERNAME_OVERLAP = " UNION ALL ".join(
+    f"""SELECT '{"&".join(names)}' AS set_name, count(*) AS n_names,
+            n_names / nullif((SELECT count(*) FROM ({_USERNAMES["companies"]})), 0)
+                AS share_of_companies
+        FROM ({" INTERSECT ".join(_USERNAMES[name] for name in names)})"""
+    for size in (1, 2, 3)
+    for names in combinations(_USERNAMES, size)
+)
+
+SHARED_USERNAMES = """
+    SELECT network_username, c NOTNULL AS in_companies, p NOTNULL AS in_people,
+        f NOTNULL AS in_funds, coalesce(c, 0) AS n_companies, coalesce(p, 0) AS n_people,
+        coalesce(f, 0) AS n_funds, greatest(n_companies, n_people, n_funds) > 1 AS is_ambiguous
+    FROM (SELECT network_username, count(DISTINCT company_id) AS c FROM company_rounds GROUP BY 1)
+    FULL JOIN (SELECT network_username, count(*) AS p FROM people GROUP BY 1)
+        USING (network_username)
+    FULL JOIN (SELECT network_username, count(*) AS f FROM funds GROUP BY 1)
+        USING (network_username)
+    WHERE in_companies::INT + in_people::INT + in_funds::INT >= 2"""
+
+FUNDING_RECONCILIATION = """
+    WITH stated AS (
+        SELECT company_id AS listed_id, max(funding_rounds) AS stated_rounds,
+            max(funding_total) AS stated_total
+        FROM company_rounds WHERE company_id NOTNULL GROUP BY 1),
+    recorded AS (
+        SELECT round_company_id, funding_round_id, max(raised_amount) AS amount
+        FROM company_rounds WHERE round_company_id NOTNULL GROUP BY 1, 2)
+    SELECT coalesce(listed_id, round_company_id) AS company_id, stated_rounds, stated_total,
+        count(funding_round_id) AS n_rounds,
+        coalesce(sum(amount) FILTER (funding_round_id NOTNULL), 0) AS raised_total,
+        CASE WHEN count(listed_id) = 0 THEN 'no_company'
+             WHEN stated_rounds != n_rounds THEN 'count_differs'
+             WHEN stated_rounds + stated_total ISNULL
+                 OR bool_or(funding_round_id NOTNULL AND amount ISNULL) THEN 'incomplete'
+             WHEN abs(stated_total - raised_total) > 0.5 THEN 'total_differs'
+             ELSE 'agrees' END AS finding
+    FROM stated FULL JOIN recorded ON listed_id = round_company_id GROUP BY 1, 2, 3"""
+
+ACQUISITION_PRICE_BY_PRIOR_ROUNDS = f"""
+    SELECT category_code, prior_rounds, count(*) AS n_deals, count(price) AS n_priced,
+        avg(price) AS mean_price, median(price) AS median_price, stddev_samp(price) AS std_price
+    FROM (
+        SELECT category_code, if(price_amount > 1, price_amount, NULL) AS price, (
+            SELECT count(DISTINCT funding_round_id) FROM company_rounds
+            WHERE round_company_id = acquired_company_id
+                AND {strict_date("funded_at")} < {strict_date("acquired_at")}) AS prior_rounds
+        FROM acquisitions JOIN (
+            SELECT company_id AS sold_id, coalesce(min(category_code), 'unknown') AS category_code
+            FROM company_rounds GROUP BY 1) ON sold_id = acquired_company_id
+        WHERE {strict_date("acquired_at")} NOTNULL)
+    GROUP BY category_code, prior_rounds"""

@@ -13,7 +13,7 @@ from metricloom.operators.joins import left_join_many
 from metricloom.operators.profiling import coverage
 from metricloom.operators.quantiles import percentiles
 from metricloom.operators.reshape import MEASURE, exactly_one_row, union_labelled, where_present
-from metricloom.operators.sets import intersection_sizes, key_overlap
+from metricloom.operators.sets import intersection_sizes, key_overlap, shared_keys
 from metricloom.sources.scratch import materialize
 
 SCHOOL_COLUMNS = ("instituition", "graduated_at")
@@ -97,7 +97,16 @@ def username_overlap(dump: DataFrame, people: DataFrame) -> DataFrame:
 def username_overlap_with_funds(dump: DataFrame, people: DataFrame, funds: DataFrame) -> DataFrame:
     """Usernames in every combination of companies, people and funds, against the companies'."""
     owners = {"companies": dump, "people": people, "funds": funds}
-    return key_overlap(_usernames(owners), USERNAME, "owner", list(owners))
+    overlap = key_overlap(_usernames(owners), USERNAME, "owner", list(owners))
+    return overlap.toDF("set_name", "n_names", "share_of_companies")
+
+
+def shared_usernames(dump: DataFrame, people: DataFrame, funds: DataFrame) -> DataFrame:
+    """Usernames in at least two of the tables; ambiguous if any has several owners for one."""
+    companies = dump.withColumnRenamed("company_id", "id")
+    owners = {"companies": companies, "people": people, "funds": funds}
+    shared = shared_keys(owners, USERNAME, "id", at_least=2)
+    return shared.withColumn("is_ambiguous", F.greatest(*(f"n_{name}" for name in owners)) > 1)
 
 
 def _usernames(owners: dict[str, DataFrame]) -> DataFrame:

@@ -17,13 +17,14 @@ TIMESTAMP = T.TimestampNTZType()
 class Table:
     """An export: its name, its columns, and how its CSV form may deviate from them.
 
-    ``optional`` columns may be absent from a file. ``header_overrides`` names the column for a raw
-    header that snake-casing alone would get wrong.
+    ``optional`` columns may be absent from a file, and ``required`` ones need a value in every row.
+    ``header_overrides`` names the column for a raw header that snake-casing alone would get wrong.
     """
 
     name: str
     schema: T.StructType
     optional: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
     header_overrides: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -61,6 +62,7 @@ APP_SESSIONS = Table(
         test_group=TEXT,
     ),
     optional=("test_group",),
+    required=("user_id", "session_id", "session_date", "session_start_ts"),
 )
 
 TICKET_ORDERS = Table(
@@ -80,6 +82,7 @@ TICKET_ORDERS = Table(
         tickets_count=INT,
         total=DOUBLE,
     ),
+    required=("order_id", "user_id", "created_dt_msk", "created_ts_msk", "event_id"),
 )
 
 TICKET_EVENTS = Table(
@@ -96,10 +99,15 @@ TICKET_EVENTS = Table(
         venue_name=TEXT,
         venue_address=TEXT,
     ),
+    required=("event_id",),
 )
 
 # On the day `data`, `nominal` units of the currency `cdx` cost `curs` roubles.
-EXCHANGE_RATES = Table("exchange_rates", schema_of(data=DATE, nominal=INT, curs=DOUBLE, cdx=TEXT))
+EXCHANGE_RATES = Table(
+    "exchange_rates",
+    schema_of(data=DATE, nominal=INT, curs=DOUBLE, cdx=TEXT),
+    required=("data", "nominal", "curs", "cdx"),
+)
 
 COMPANY_ROUNDS = Table(
     "company_rounds",
@@ -141,11 +149,13 @@ ACQUISITIONS = Table(
         price_amount=DOUBLE,
         acquired_at=TEXT,
     ),
+    required=("id",),
 )
 
 PEOPLE = Table(
     "people",
     schema_of(id=LONG, first_name=TEXT, last_name=TEXT, company_id=LONG, network_username=TEXT),
+    required=("id",),
 )
 
 EDUCATION = Table(
@@ -161,6 +171,7 @@ EDUCATION = Table(
     ),
     # The degree columns may come as an export of their own.
     optional=("object_id", "degree_type", "subject"),
+    required=("id",),
 )
 
 DEGREES = Table("degrees", schema_of(id=LONG, object_id=TEXT, degree_type=TEXT, subject=TEXT))
@@ -194,6 +205,7 @@ VENUES = Table(
         chain=INT,
         seats=DOUBLE,
     ),
+    required=("id",),
 )
 
 VENUE_PRICES = Table("venue_prices", schema_of(id=TEXT, price=TEXT, avg_bill=TEXT))
@@ -218,10 +230,44 @@ GAMES = Table(
 READERS = Table(
     "readers",
     schema_of(row_no=LONG, puid=LONG, city=TEXT, hours=DOUBLE),
+    required=("row_no", "puid"),
     # Dataframe tools export the line number as a first column without a header.
     header_overrides={"": "row_no"},
 )
 
+LISTINGS = Table(
+    "listings",
+    schema_of(
+        listing_id=LONG,
+        zone=TEXT,
+        locality=TEXT,
+        property_type=TEXT,
+        rooms=INT,
+        area=DOUBLE,
+        price=DOUBLE,
+        opened_on=DATE,
+        closed_on=DATE,
+    ),
+    required=("listing_id",),
+)
+
+TALKS = Table(
+    "talks",
+    schema_of(
+        talk_id=LONG,
+        conference_id=LONG,
+        held_on=DATE,
+        speaker_id=LONG,
+        speaker_name=TEXT,
+        topic=TEXT,
+        duration_seconds=INT,
+        views=LONG,
+        applause_count=INT,
+        laughter_count=INT,
+    ),
+    required=("talk_id",),
+)
+
 SHOP_ORDERS = Table(
     "orders", schema_of(o_orderkey=LONG, o_custkey=LONG, o_totalprice=DOUBLE, o_orderdate=TIMESTAMP)
 )

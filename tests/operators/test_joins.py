@@ -4,9 +4,9 @@ from datetime import date
 
 import pytest
 
-from metricloom.operators import joins, pinned
+from metricloom.operators import hierarchy, joins, pinned
 from metricloom.operators.hierarchy import find_roots
-from metricloom.operators.sets import key_overlap
+from metricloom.operators.sets import key_overlap, shared_keys
 from tests.support import AS_IF_HUGE, assert_same_rows, configured, frame, plan_of
 
 
@@ -76,6 +76,28 @@ def test_null_is_never_a_shared_key(spark):
     assert_same_rows(overlap, [("a", 2, 1.0), ("b", 1, 0.5), ("a&b", 1, 0.5)])
 
 
+def test_the_keys_of_an_intersection_come_with_their_holders(spark):
+    rows = {"a": [("x", 1), ("x", 1), ("x", 2), ("y", 3), ("", None), (None, 4)]}
+    rows |= {"b": [("x", 5), ("Y", 6), ("", 7), (None, 8)]}
+    sets = {name: frame(spark, "k string, id int", members) for name, members in rows.items()}
+    expected = [("x", True, True, 2, 1), ("", True, True, 0, 1)]
+    assert_same_rows(shared_keys(sets, "k", "id", at_least=2), expected)
+
+
+def test_the_descendants_of_one_owner_are_joined_by_several_tasks(spark, skewed, monkeypatch):
+    plans, store = [], hierarchy.materialize
+
+    def recording(df):
+        df.collect()
+        plans.append(plan_of(df))
+        return store(df)
+
+    monkeypatch.setattr(hierarchy, "materialize", recording)
+    links = skewed.selectExpr("x + 1000 AS child", "k AS parent")
+    assert find_roots(links, "child", "parent").where("root = 7").count() == 27_000
+    assert "skew=true" in plans[1]
+
+
 def test_long_chains_end_at_their_root_and_cycles_are_flagged(spark):
     chain = [(n, n - 1) for n in range(1, 34)]
     cycles = [(100, 101), (101, 102), (102, 100), (200, 200), (103, 100), (104, 103)]
