@@ -7,8 +7,10 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricloom.plans.conferences import study as conferences
 from metricloom.plans.experiment import study as experiment
 from metricloom.plans.games import study as games
+from metricloom.plans.housing import study as housing
 from metricloom.plans.readers import study as readers
 from metricloom.plans.startups import study as startups
 from metricloom.plans.tickets import study as tickets
@@ -16,7 +18,7 @@ from metricloom.plans.venues import study as venues
 from metricloom.session import build_session
 from metricloom.sources.reports import ReportFolder
 from metricloom.sources.schemas import APP_SESSIONS, TICKET_ORDERS
-from metricloom.sources.tables import read_export
+from metricloom.sources.tables import EXPORT_FORMATS, ExportReader
 from metricloom.streaming import loads, orders, sessions
 from metricloom.streaming.runner import StreamJob
 
@@ -29,6 +31,8 @@ SUBJECTS = (
     "metricloom.plans.venues",
     "metricloom.plans.games",
     "metricloom.plans.readers",
+    "metricloom.plans.housing",
+    "metricloom.plans.conferences",
     "metricloom.plans.quality",
     "metricloom.plans.commerce",
     "metricloom.streaming",
@@ -52,16 +56,18 @@ def run_report(spark: SparkSession, name: str, data_dir: str, output_dir: str) -
 
 
 def merge_sessions(
-    spark: SparkSession, extract_path: str, label: str, output_dir: str
+    spark: SparkSession, extract_path: str, label: str, output_dir: str, export_format: str = "auto"
 ) -> DataFrame:
     """Merge a session extract into the stored table, unless its label is already there."""
-    extract = read_export(spark, extract_path, APP_SESSIONS, stage=False)
+    extract = ExportReader(spark, export_format).read(extract_path, APP_SESSIONS)
     return loads.merge_extracts(spark, {label: extract}, output_dir)
 
 
-def refresh_kpis(spark: SparkSession, orders_path: str, label: str, output_dir: str) -> DataFrame:
+def refresh_kpis(
+    spark: SparkSession, orders_path: str, label: str, output_dir: str, export_format: str = "auto"
+) -> DataFrame:
     """Add a load of new orders to the daily KPI table, unless its label is already there."""
-    load = read_export(spark, orders_path, TICKET_ORDERS)
+    load = ExportReader(spark, export_format).read(orders_path, TICKET_ORDERS)
     return loads.refresh_daily_kpis(spark, {label: load}, output_dir)
 
 
@@ -73,6 +79,8 @@ COMMANDS = {
     "venue-study": venues.run_study,
     "game-study": games.run_study,
     "reader-study": readers.run_study,
+    "property-study": housing.run_study,
+    "conference-study": conferences.run_study,
     "merge-sessions": merge_sessions,
     "refresh-kpis": refresh_kpis,
     "track-engagement": sessions.track_engagement,
@@ -92,7 +100,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option = "--" + parameter.name.replace("_", "-")
-            command.add_argument(option, required=parameter.default is parameter.empty)
+            command.add_argument(
+                option,
+                required=parameter.default is parameter.empty,
+                default=parameter.default,
+                choices=EXPORT_FORMATS if parameter.name == "export_format" else None,
+            )
     return parser
 
 

@@ -6,20 +6,27 @@ from pyspark.sql import functions as F
 from metricloom.plans.experiment import reports
 from metricloom.sources.reports import ReportFolder
 from metricloom.sources.schemas import APP_SESSIONS
-from metricloom.sources.tables import read_export
+from metricloom.sources.tables import ExportReader
 
 # The plan that the conclusions quote: all users, and a standardized effect of 0.03.
 PLANNED_CASE = "segment = 'all' AND kind = 'standardized' AND effect_pct = 3"
 
 
-def run_study(spark: SparkSession, history_path: str, test_path: str, output_dir: str) -> DataFrame:
+def run_study(
+    spark: SparkSession,
+    history_path: str,
+    test_path: str,
+    output_dir: str,
+    export_format: str = "auto",
+) -> DataFrame:
     """Write the baseline, the plan, the checks of the split and the readout of an A/B test.
 
     A failed check shows in its report and in the returned conclusions; it does not stop the
     readout. Both paths may name one table that holds the history and the test together.
     """
-    history = reports.history_of(read_export(spark, history_path, APP_SESSIONS))
-    test = read_export(spark, test_path, APP_SESSIONS)
+    exports = ExportReader(spark, export_format)
+    history = reports.history_of(exports.read(history_path, APP_SESSIONS))
+    test = exports.read(test_path, APP_SESSIONS)
 
     folder = ReportFolder(spark, output_dir)
     written = folder.write_all(
@@ -31,6 +38,7 @@ def run_study(spark: SparkSession, history_path: str, test_path: str, output_dir
             "covariate_balance": lambda: reports.covariate_balance(test),
             "traffic_check": lambda: reports.traffic_check(test),
             "readout": lambda: reports.readout(test),
+            "unreadable_values": exports.unreadable_values,
         }
     )
     split = written["split_check"]

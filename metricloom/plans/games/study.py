@@ -7,12 +7,15 @@ from metricloom.plans.games import reports
 from metricloom.plans.games.cleaning import write_clean_games
 from metricloom.sources.reports import ReportFolder
 from metricloom.sources.schemas import GAMES
-from metricloom.sources.tables import read_export
+from metricloom.sources.tables import ExportReader
 
 
-def run_study(spark: SparkSession, games_path: str, output_dir: str) -> DataFrame:
+def run_study(
+    spark: SparkSession, games_path: str, output_dir: str, export_format: str = "auto"
+) -> DataFrame:
     """Clean the game export, band the scores of 2000 to 2013, and return the summary."""
-    export = read_export(spark, games_path, GAMES)
+    exports = ExportReader(spark, export_format)
+    export = exports.read(games_path, GAMES)
     folder = ReportFolder(spark, output_dir)
     banded = reports.banded_games(write_clean_games(export, folder))
     written = folder.write_all(
@@ -20,6 +23,7 @@ def run_study(spark: SparkSession, games_path: str, output_dir: str) -> DataFram
             "missing_values": lambda: profile_columns({GAMES.name: export}),
             "banded_games": lambda: banded,
             "summary": lambda: reports.catalog_summary(banded),
+            "unreadable_values": exports.unreadable_values,
         }
     )
     return written["summary"]

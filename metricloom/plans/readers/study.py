@@ -6,12 +6,15 @@ from metricloom.operators.dedup import duplicate_counts, require_unique
 from metricloom.plans.readers import reports
 from metricloom.sources.reports import ReportFolder
 from metricloom.sources.schemas import READERS
-from metricloom.sources.tables import read_export
+from metricloom.sources.tables import ExportReader
 
 
-def run_study(spark: SparkSession, readers_path: str, output_dir: str) -> DataFrame:
+def run_study(
+    spark: SparkSession, readers_path: str, output_dir: str, export_format: str = "auto"
+) -> DataFrame:
     """Keep one record per reader, write both cities' curves, and return their comparison."""
-    export = read_export(spark, readers_path, READERS)
+    exports = ExportReader(spark, export_format)
+    export = exports.read(readers_path, READERS)
     folder = ReportFolder(spark, output_dir)
     readers = require_unique(folder.write("readers", reports.distinct_readers(export)), ["puid"])
     written = folder.write_all(
@@ -19,6 +22,7 @@ def run_study(spark: SparkSession, readers_path: str, output_dir: str) -> DataFr
             "city_comparison": lambda: reports.compare_cities(readers),
             "density_curves": lambda: reports.density_curves(reports.in_cities(readers)),
             "repeated_readers": lambda: duplicate_counts(export, ["puid"]),
+            "unreadable_values": exports.unreadable_values,
         }
     )
     return written["city_comparison"]

@@ -7,7 +7,7 @@ from metricloom.plans.quality.reports import input_checks
 from metricloom.plans.startups import cleaning, reports, staff
 from metricloom.sources import schemas
 from metricloom.sources.reports import ReportFolder, side_by_side
-from metricloom.sources.tables import LoadedExports, load_exports
+from metricloom.sources.tables import ExportReader, LoadedExports
 
 
 def run_study(
@@ -19,6 +19,7 @@ def run_study(
     output_dir: str,
     degrees_path: str | None = None,
     funds_path: str | None = None,
+    export_format: str = "auto",
 ) -> DataFrame:
     """Normalise the start-up dump, write the checks and funding reports, return the conclusions.
 
@@ -34,15 +35,17 @@ def run_study(
         (schemas.DEGREES, degrees_path),
         (schemas.FUNDS, funds_path),
     ]
-    loaded = load_exports(spark, [(table, path) for table, path in exports if path])
+    reader = ExportReader(spark, export_format)
+    loaded = reader.load_all((table, path) for table, path in exports if path)
     dump, acquisitions = loaded.tables["company_rounds"], loaded.tables["acquisitions"]
 
     folder = ReportFolder(spark, output_dir)
-    checks, (companies, funding), (funding_rounds, years) = side_by_side(
+    checks, (companies, funding), (funding_rounds, years), _ = side_by_side(
         spark,
         lambda: _write_data_checks(loaded, folder),
         lambda: _write_company_reports(dump, acquisitions, folder),
         lambda: _write_yearly_funding(dump, folder),
+        lambda: folder.write("unreadable_values", reader.unreadable_values()),
     )
 
     peak = years.orderBy(F.desc("median_amount"), "funding_year").limit(1)

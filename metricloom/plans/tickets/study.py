@@ -1,7 +1,5 @@
 """The whole ticket study, from raw orders to demand reports and device tests."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.operators.ranking import most_frequent
@@ -10,16 +8,22 @@ from metricloom.plans.tickets import reports
 from metricloom.plans.tickets.cleaning import screen_orders, write_clean_orders
 from metricloom.sources.reports import ReportFolder
 from metricloom.sources.schemas import EXCHANGE_RATES, TICKET_EVENTS, TICKET_ORDERS
-from metricloom.sources.tables import read_export
+from metricloom.sources.tables import ExportReader
 
 
 def run_study(
-    spark: SparkSession, orders_path: str, events_path: str, rates_path: str, output_dir: str
+    spark: SparkSession,
+    orders_path: str,
+    events_path: str,
+    rates_path: str,
+    output_dir: str,
+    export_format: str = "auto",
 ) -> DataFrame:
     """Clean ticket orders, write the demand reports and device tests, return the conclusions."""
-    orders = read_export(spark, orders_path, TICKET_ORDERS)
-    events = read_export(spark, events_path, TICKET_EVENTS)
-    rates = read_export(spark, rates_path, EXCHANGE_RATES)
+    exports = ExportReader(spark, export_format)
+    orders = exports.read(orders_path, TICKET_ORDERS)
+    events = exports.read(events_path, TICKET_EVENTS)
+    rates = exports.read(rates_path, EXCHANGE_RATES)
 
     folder = ReportFolder(spark, output_dir)
     screened = screen_orders(orders)
@@ -28,12 +32,13 @@ def run_study(
     written = folder.write_all(
         {
             "device_hypotheses": lambda: reports.device_hypotheses(autumn, orders),
-            "row_loss": replace(screened, bookings=clean).row_loss,
+            "row_loss": screened.row_loss,
             "seasonal_demand": lambda: reports.seasonal_demand(clean),
             "price_change": lambda: reports.price_change(clean),
             "autumn_activity": lambda: reports.activity(autumn),
             "contribution_shares": lambda: reports.contribution_shares(autumn),
             **input_checks({"orders": orders, "events": events, "rates": rates}),
+            "unreadable_values": exports.unreadable_values,
         }
     )
     boards = folder.write("leaderboards", reports.leaderboards(written["contribution_shares"]))

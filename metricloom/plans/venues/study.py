@@ -12,20 +12,26 @@ from metricloom.plans.venues import ratings, reports
 from metricloom.plans.venues.cleaning import PLACE_KEY, write_clean_venues
 from metricloom.sources.reports import ReportFolder, side_by_side
 from metricloom.sources.schemas import VENUE_PRICES, VENUES
-from metricloom.sources.tables import read_export
+from metricloom.sources.tables import ExportReader
 
 
 def run_study(
-    spark: SparkSession, venues_path: str, prices_path: str, output_dir: str
+    spark: SparkSession,
+    venues_path: str,
+    prices_path: str,
+    output_dir: str,
+    export_format: str = "auto",
 ) -> DataFrame:
     """Clean the venue directory, write the market and rating reports, return the conclusions."""
-    venues = read_export(spark, venues_path, VENUES)
-    prices = read_export(spark, prices_path, VENUE_PRICES)
+    exports = ExportReader(spark, export_format)
+    venues = exports.read(venues_path, VENUES)
+    prices = exports.read(prices_path, VENUE_PRICES)
 
     folder = ReportFolder(spark, output_dir)
     input_checks = {
         "missing_values": lambda: profile_columns({"venues": venues, "prices": prices}),
         "duplicates": lambda: _duplicates(venues),
+        "unreadable_values": exports.unreadable_values,
     }
     clean, _ = side_by_side(
         spark,

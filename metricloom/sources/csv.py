@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +64,25 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder into the table's declared columns, matched by header.
 
-    A field that cannot be read as its type becomes null and keeps its row. Undeclared columns are
-    ignored. Spark cannot split a file whose fields may hold line breaks, so deliver a large export
-    as many files, or pass ``multiline=False`` if it has no such fields.
+    A field that cannot be read as its type becomes null and keeps its row, but a row without one of
+    the table's required values fails the job. So do a broken record and a file with another header.
+    Undeclared columns are ignored. Spark cannot split a file whose fields may hold line breaks, so
+    deliver a large export as many files, or pass ``multiline=False`` if it has no such fields.
     """
-    return _typed(_read_text(spark, path, table, missing_tokens, multiline), table).drop(UNREADABLE)
+    return read_flagged_csv(spark, path, table, missing_tokens, multiline).drop(UNREADABLE)
+
+
+def read_flagged_csv(
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    multiline: bool = True,
+) -> DataFrame:
+    """As :func:`read_csv`, with a column ``unreadable`` that names the fields each row lost."""
+    text = read_csv_text(spark, path, table, missing_tokens, multiline)
+    absent = {name: F.expr("string(NULL)") for name in table.optional if name not in text.columns}
+    return _typed(text.withColumns(absent), table)
 
 
 def ingest_csv(
@@ -82,18 +97,60 @@ def ingest_csv(
 
     The stored table also names those fields in each row, in its ``unreadable`` column.
     """
-    text = _read_text(spark, path, table, missing_tokens, multiline)
     folder = ReportFolder(spark, output_dir)
-    stored = folder.write(table.name, _typed(text, table))
-    folder.write("unreadable_values", _count_unreadable(stored, _to_parse(text, table)))
+    flagged = read_flagged_csv(spark, path, table, missing_tokens, multiline)
+    stored = folder.write(table.name, flagged)
+    folder.write("unreadable_values", count_unreadable(stored, table))
     return stored.drop(UNREADABLE)
 
 
+def count_unreadable(flagged: DataFrame, table: Table) -> DataFrame:
+    """For each typed column, the values that :func:`read_flagged_csv` could not read."""
+    return _count_unreadable(flagged, [f.name for f in table.schema if f.dataType != TEXT])
+
+
 def unreadable_values(df: DataFrame, table: Table) -> DataFrame:
     """For each text column of ``df`` that ``table`` types, count values that do not parse."""
     return _count_unreadable(_typed(df, table), _to_parse(df, table))
 
 
+def read_csv_text(
+    spark: SparkSession,
+    path: str,
+    table: Table | None,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    multiline: bool = True,
+) -> DataFrame:
+    """All columns as text, under snake-case names and with null for missing-value tokens."""
+    options = {**_DIALECT, "multiLine": multiline}
+    unnamed = spark.read.options(**options).csv(path)
+    headers = [header or "" for header in unnamed.first() or (table.columns if table else ())]
+    if not headers:
+        raise ValueError(f"{path} has no header")
+    names = snake_case_names(headers, table.header_overrides if table else {"": "unnamed"})
+    if table:
+        table.require_columns(names, path)
+
+    # Given the raw headers as its schema, Spark checks that every file has those same headers.
+    # It only accepts them if they are non-empty and differ in more than case.
+    checkable = all(headers) and len({header.lower() for header in headers}) == len(headers)
+    if not checkable and len(unnamed.inputFiles()) > 1:
+        _refuse_other_headers(spark, path, headers)
+    layout = schema_of(**dict.fromkeys(headers if checkable else names, TEXT))
+    strictly = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+    reader = spark.read.schema(layout).options(header=True, enforceSchema=not checkable)
+    records = reader.options(**options, **strictly).csv(path).toDF(*names)
+    if multiline:
+        _refuse_open_quotes(spark, path, records)
+
+    # Spark counts a record's fields only if all are needed. This filter needs all and drops none.
+    whole = records.where(f"length(coalesce({', '.join(map(quoted, names))}, '')) >= 0")
+    text = whole.withColumn("_tokens", F.lit(["", *missing_tokens]))
+    return text.selectExpr(
+        *(f"if(array_contains(_tokens, {n}), NULL, {n}) AS {n}" for n in map(quoted, names))
+    )
+
+
 def _to_parse(df: DataFrame, table: Table) -> dict[str, DataType]:
     texts = {field.name for field in df.schema if field.dataType == TEXT}
     return {f.name: f.dataType for f in table.schema if f.name in texts and f.dataType != TEXT}
@@ -112,6 +169,9 @@ def _typed(df: DataFrame, table: Table) -> DataFrame:
         arrays[f"_parsed{number}"] = _parse_all(names, data_type)
         values |= {name: f"_parsed{number}[{place}]" for place, name in enumerate(names)}
     lost = [f"if({quoted(n)} IS NOT NULL AND {values[n]} IS NULL, '{n}', NULL)" for n in types]
+    for name in table.required:
+        fault = f"'{table.name}.{name} needs a value, but has ' || nvl({quoted(name)}, 'none')"
+        values[name] = f"coalesce({values[name]}, raise_error({fault}))"
     return df.withColumns(arrays).selectExpr(
         *(f"{value} AS {quoted(name)}" for name, value in values.items()),
         f"concat_ws(',', {', '.join(lost) or 'NULL'}) AS {UNREADABLE}",
@@ -129,22 +189,30 @@ def _count_unreadable(typed: DataFrame, names: Iterable[str]) -> DataFrame:
     return affected.selectExpr(f"inline(CAST(array({counts}) AS {layout}))")
 
 
-def _read_text(
-    spark: SparkSession, path: str, table: Table, missing_tokens: Sequence[str], multiline: bool
-) -> DataFrame:
-    """The declared columns as text, with missing-value tokens turned into null."""
-    options = {**_DIALECT, "multiLine": multiline}
-    first_record = spark.read.options(**options).csv(path).first()
-    headers = [header or "" for header in first_record or table.columns]
-    names = snake_case_names(headers, table.header_overrides)
-    table.require_columns(names, path)
+def _refuse_other_headers(spark: SparkSession, path: str, headers: Sequence[str]) -> None:
+    """Compare the first record of every file with ``headers``, reading little more than that."""
+    session = spark.newSession()
+    # Files this costly to open get a task each.
+    session.conf.set("spark.sql.files.openCostInBytes", str(2**40))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    layout = schema_of(**{f"field{place}": TEXT for place in range(len(headers))})
+    records = session.read.schema(layout).options(multiLine=True, **_DIALECT).csv(path)
+    listed = records.fillna("").select(F.input_file_name().alias("file"), F.array("*").alias("all"))
+    firsts = listed.mapInArrow(lambda batches: islice(batches, 1), listed.schema)
+    if other := firsts.where(F.col("all") != F.lit(list(headers))).agg(F.min("file")).first()[0]:
+        raise ValueError(f"in {other} the header does not conform to {list(headers)}")
 
-    # Given the raw headers as its schema, Spark checks that every file has those same headers.
-    # It only accepts them if they are non-empty and differ in more than case.
-    checkable = all(headers) and len({header.lower() for header in headers}) == len(headers)
-    layout = schema_of(**dict.fromkeys(headers if checkable else names, TEXT))
-    reader = spark.read.schema(layout).options(header=True, enforceSchema=not checkable, **options)
-    text = reader.csv(path).toDF(*names).withColumn("_tokens", F.lit(["", *missing_tokens]))
-    values = {n: f"if(array_contains(_tokens, {quoted(n)}), NULL, {quoted(n)})" for n in names}
-    values = dict.fromkeys(table.optional, "string(NULL)") | values
-    return text.selectExpr(*(f"{values[name]} AS {quoted(name)}" for name in table.columns))
+
+def _refuse_open_quotes(spark: SparkSession, path: str, records: DataFrame) -> None:
+    """A quote left open in the last column swallows later records and still looks well formed.
+
+    It shows in a file with an odd number of quotes in which a last field holds a line break.
+    """
+    file = F.input_file_name().alias("file")
+    n_quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""").alias("n")
+    counts = spark.read.text(path).select(file, n_quotes).groupBy("file").agg(F.sum("n").alias("n"))
+    odd_files = counts.where("n % 2 = 1")
+    if not odd_files.isEmpty():
+        swollen = records.where(records[-1].contains("\n")).select(file)
+        if broken := swollen.distinct().join(odd_files, "file").first():
+            raise ValueError(f"{broken.file} has a quote that is never closed")

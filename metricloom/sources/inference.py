@@ -1,0 +1,57 @@
+"""Load a CSV export that has no declared schema, with types that every record has a say in."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import named, quoted
+from metricloom.functions.parsing import is_number, is_whole_number
+from metricloom.operators.pinned import pin
+from metricloom.sources.csv import MISSING_TOKENS, read_csv_text
+from metricloom.sources.scratch import materialize
+
+
+class InferredExport(NamedTuple):
+    """The export in its inferred types, and one row per column on how they came about."""
+
+    rows: DataFrame
+    profile: DataFrame
+
+
+def infer_csv(
+    spark: SparkSession,
+    path: str,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    multiline: bool = True,
+) -> InferredExport:
+    """Take snake-case names from the header, and types from all records rather than a sample.
+
+    A column is 'bigint' if all its values are whole numbers that fit, 'double' if all are plain
+    decimal numbers, and 'string' if any is not or if it has none. ``n_non_numeric`` shows how many
+    values keep a column from being numeric.
+    """
+    text = materialize(read_csv_text(spark, path, None, missing_tokens, multiline))
+    fields = text.select(F.posexplode(F.array(*map(quoted, text.columns))).alias("place", "field"))
+    counts = named(
+        n_rows=F.count("*"),
+        n_filled=F.count("field"),
+        n_numbers=F.count_if(is_number("field")),
+        n_whole=F.count_if(is_whole_number("field")),
+    )
+    names = F.posexplode(F.lit(text.columns)).alias("place", "column_name")
+    columns = spark.range(1, numPartitions=1).select(names)
+    counted = columns.join(fields.groupBy("place").agg(*counts), "place", "left").fillna(0)
+    described = counted.selectExpr(
+        "place + 1 AS position",
+        "column_name",
+        """CASE WHEN n_filled = 0 OR n_numbers < n_filled THEN 'string'
+            WHEN n_whole = n_filled THEN 'bigint' ELSE 'double' END AS inferred_type""",
+        "n_rows",
+        "n_rows - n_filled AS n_missing",
+        "n_filled - n_numbers AS n_non_numeric",
+    )
+    profile = pin(described).rows
+    types = profile.select("column_name", "inferred_type").collect()
+    return InferredExport(text.withColumns({n: text[n].cast(kind) for n, kind in types}), profile)

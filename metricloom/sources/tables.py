@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.functions.columns import named, quoted
-from metricloom.sources.csv import read_csv
-from metricloom.sources.schemas import Table
+from metricloom.sources.csv import UNREADABLE, count_unreadable, read_flagged_csv
+from metricloom.sources.files import SharedPath
+from metricloom.sources.schemas import LONG, TEXT, Table, schema_of
 from metricloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+# 'csv-lines' promises that no field holds a line break, which lets many tasks read one file.
+# 'auto' is 'parquet' if the path or the files in it end in '.parquet', and otherwise 'csv'.
+EXPORT_FORMATS = ("auto", "parquet", "csv", "csv-lines")
+
+_UNREADABLE_REPORT = schema_of(table_name=TEXT, path=TEXT, column_name=TEXT, n_unreadable=LONG)
+
 
 @dataclass(frozen=True)
 class LoadedExports:
@@ -26,6 +33,65 @@ class LoadedExports:
     report: DataFrame
 
 
+class ExportReader:
+    """Reads the exports of one job, and keeps count of the CSV values that were unreadable.
+
+    A study scans its inputs many times, so CSV is parsed once into a scratch table. Pass
+    ``stage=False`` when one scan is all that follows.
+    """
+
+    def __init__(self, spark: SparkSession, export_format: str = "auto", stage: bool = True):
+        if export_format not in EXPORT_FORMATS:
+            raise ValueError(f"export_format must be one of {EXPORT_FORMATS}: {export_format!r}")
+        self.spark = spark
+        self.export_format = export_format
+        self.stage = stage
+        self._unreadable = [empty_table(spark, _UNREADABLE_REPORT)]
+
+    def read(self, path: str, table: Table) -> DataFrame:
+        """Read a file or folder into the table's declared columns."""
+        if self._is_parquet(path):
+            table.require_columns(self.spark.read.parquet(path).columns, path)
+            return _read_parquet(self.spark, path, table)
+        multiline = self.export_format != "csv-lines"
+        rows = read_flagged_csv(self.spark, path, table, multiline=multiline)
+        rows = materialize(rows) if self.stage else rows
+        origin = {"table_name": F.lit(table.name), "path": F.lit(path)}
+        self._unreadable.append(count_unreadable(rows, table).withColumns(origin))
+        return rows.drop(UNREADABLE)
+
+    def load_all(self, exports: Iterable[tuple[Table, str]]) -> LoadedExports:
+        """Read each table from its path, going on past absent paths. Other failures are raised."""
+        tables, report = {}, []
+        for table, path in exports:
+            try:
+                rows, loaded = self.read(path, table), F.lit(True)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                logger.warning("export %s is absent from %s", table.name, path)
+                rows, loaded = empty_table(self.spark, table.schema), F.lit(False)
+            tables[table.name] = rows
+            line = named(
+                table_name=F.lit(table.name),
+                loaded=loaded,
+                n_rows=F.when(loaded, F.count("*")),
+                n_columns=F.when(loaded, len(rows.columns)),
+            )
+            report.append(rows.agg(*line))
+        return LoadedExports(tables, reduce(DataFrame.unionByName, report))
+
+    def unreadable_values(self) -> DataFrame:
+        """For each typed column of the CSV read so far, the values that had to become null."""
+        return reduce(DataFrame.unionByName, self._unreadable)
+
+    def _is_parquet(self, path: str) -> bool:
+        if self.export_format != "auto":
+            return self.export_format == "parquet"
+        is_named_so = path.rstrip("/").endswith(".parquet")
+        return is_named_so or SharedPath(self.spark, path).first_data_file().endswith(".parquet")
+
+
 def table_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps a table."""
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
@@ -36,49 +102,12 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return _read_parquet(spark, table_path(data_dir, table), table)
 
 
-def read_export(spark: SparkSession, path: str, table: Table, stage: bool = True) -> DataFrame:
-    """Read a file or folder: as Parquet if its name ends in ``.parquet``, otherwise as CSV.
-
-    A study scans its inputs many times, so CSV is parsed once into a scratch table. Pass
-    ``stage=False`` when one scan is all that follows.
-    """
-    if path.rstrip("/").endswith(".parquet"):
-        table.require_columns(spark.read.parquet(path).columns, path)
-        return _read_parquet(spark, path, table)
-    rows = read_csv(spark, path, table)
-    return materialize(rows) if stage else rows
-
-
-def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    # Spark moves the columns that a table is partitioned by to the end; this puts them back.
-    return spark.read.schema(table.schema).parquet(path).selectExpr(*map(quoted, table.columns))
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer can remove from any plan."""
     nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def load_exports(
-    spark: SparkSession, exports: Iterable[tuple[Table, str]], stage: bool = True
-) -> LoadedExports:
-    """Load each table from its path, going on past absent paths. Any other failure is raised."""
-    tables, report = {}, []
-    for table, path in exports:
-        try:
-            rows, loaded = read_export(spark, path, table, stage), F.lit(True)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            logger.warning("export %s is absent from %s", table.name, path)
-            rows, loaded = empty_table(spark, table.schema), F.lit(False)
-        tables[table.name] = rows
-        line = named(
-            table_name=F.lit(table.name),
-            loaded=loaded,
-            n_rows=F.when(loaded, F.count("*")),
-            n_columns=F.when(loaded, len(rows.columns)),
-        )
-        report.append(rows.agg(*line))
-    return LoadedExports(tables, reduce(DataFrame.unionByName, report))
+def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    # Spark moves the columns that a table is partitioned by to the end; this puts them back.
+    return spark.read.schema(table.schema).parquet(path).selectExpr(*map(quoted, table.columns))

@@ -8,7 +8,7 @@ from metricloom.operators.dedup import group_copies
 from metricloom.plans.tickets.cleaning import BOOKING_KEY, with_events, with_rouble_revenue
 from metricloom.sources import schemas
 from metricloom.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
-from metricloom.sources.tables import read_export
+from metricloom.sources.tables import ExportReader
 from metricloom.streaming.runner import StreamJob, read_arrivals, start_stream, start_upserts
 from metricloom.streaming.totals import RunningTotals
 
@@ -47,8 +47,9 @@ def track_region_revenue(
     interval: str | None = None,
 ) -> StreamJob:
     """Keep each region's daily orders and rouble revenue, and count what cannot be converted."""
-    events = read_export(spark, events_path, schemas.TICKET_EVENTS)
-    rates = read_export(spark, rates_path, schemas.EXCHANGE_RATES)
+    exports = ExportReader(spark)
+    events = exports.read(events_path, schemas.TICKET_EVENTS)
+    rates = exports.read(rates_path, schemas.EXCHANGE_RATES)
     path = f"{output_dir}/region_revenue"
     totals = RunningTotals(spark, path, REGION_REVENUE, [DAY, "region_name"])
     figures = named(

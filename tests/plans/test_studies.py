@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from metricloom import cli
+from metricloom.plans.conferences.sql import CONFERENCE_PROGRAMME_STUDY
 from metricloom.plans.experiment.sql import EXPERIMENT_STUDY
 from metricloom.plans.games.queries import games_sorted_export
 from metricloom.plans.games.sql import GAME_CATALOG_STUDY
+from metricloom.plans.housing.sql import PROPERTY_MARKET_STUDY
 from metricloom.plans.readers.sql import READER_CITY_STUDY
 from metricloom.plans.startups import study as startups
 from metricloom.plans.startups.sql import (
@@ -18,8 +20,9 @@ from metricloom.plans.startups.sql import (
 )
 from metricloom.plans.tickets.sql import BUYER_DEVICE_PIVOT, TICKET_DEMAND_STUDY
 from metricloom.plans.venues.sql import MARKET_CONCLUSIONS
+from metricloom.sources import tables
 from metricloom.streaming.sql import DAILY_ORDER_KPIS, MERGED_SESSIONS
-from tests.support import assert_matches_sql, connect
+from tests.support import assert_matches_sql, configured, connect
 
 # Per command: the export for each input, the table with the outcome, and the statement for it.
 STUDIES = {
@@ -52,6 +55,8 @@ STUDIES = {
         GAME_CATALOG_STUDY,
     ),
     "reader-study": ({"readers": "readers"}, "city_comparison", READER_CITY_STUDY),
+    "property-study": ({"listings": "listings"}, "conclusions", PROPERTY_MARKET_STUDY),
+    "conference-study": ({"talks": "talks"}, "conclusions", CONFERENCE_PROGRAMME_STUDY),
 }
 
 OTHER_TABLES = {
@@ -67,6 +72,10 @@ OTHER_TABLES = {
         measure_summary seats_histogram benchmarks top_chains phik_matrix rating_drivers""",
     "game-study": "missing_values clean_games row_loss banded_games",
     "reader-study": "repeated_readers readers density_curves",
+    "property-study": """missing_values date_faults zones duration_segments seasons localities
+        sold_property_profile""",
+    "conference-study": """missing_values length_faults programmes length_distribution
+        audience_reactions""",
 }
 
 
@@ -85,11 +94,30 @@ def test_study_runs_from_csv_exports(spark, sample_dir, tmp_path, command):
         for name, relation in exports.items()
     ]
     cli.main([command, *options, f"--output-dir={output}"])
-    assert {table.name for table in output.iterdir()} == {outcome, *OTHER_TABLES[command].split()}
+    expected = {outcome, "unreadable_values", *OTHER_TABLES[command].split()}
+    assert {table.name for table in output.iterdir()} == expected
+    assert set(pq.read_table(output / "unreadable_values")["n_unreadable"].to_pylist()) == {0}
     written = spark.read.parquet(str(output / outcome))
     assert_matches_sql(written.drop("strongest_driver"), sample_dir, statement)
 
 
+def test_the_command_line_can_split_one_file_over_tasks(spark, sample_dir, tmp_path, monkeypatch):
+    n_tasks, store = [], tables.materialize
+
+    def counting(df):
+        n_tasks.append(df.rdd.getNumPartitions())
+        return store(df)
+
+    monkeypatch.setattr(tables, "materialize", counting)
+    path, output = export_csv(sample_dir, "readers", tmp_path / "readers.csv"), tmp_path / "out"
+    options = [f"--readers-path={path}", f"--output-dir={output}", "--export-format=csv-lines"]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        cli.main(["reader-study", *options])
+    assert n_tasks[0] > 4
+    written = spark.read.parquet(str(output / "city_comparison"))
+    assert_matches_sql(written, sample_dir, READER_CITY_STUDY)
+
+
 def test_the_startup_study_takes_whichever_exports_arrive(spark, sample_dir, tmp_path):
     relations = {
         "education": "(SELECT id, person_id, instituition, graduated_at FROM education)",
@@ -108,8 +136,8 @@ def test_the_startup_study_takes_whichever_exports_arrive(spark, sample_dir, tmp
     coverage = spark.read.parquet(str(output / "degree_coverage"))
     assert_matches_sql(coverage, sample_dir, DEGREE_JOIN_COVERAGE)
     shared = spark.read.parquet(str(output / "fund_overlap")).where("set_name = 'people&funds'")
-    statement = f"SELECT n_shared AS n_keys FROM ({USERNAME_KEY_OVERLAP})"
-    assert_matches_sql(shared.select("n_keys"), sample_dir, statement)
+    statement = f"SELECT n_shared AS n_names FROM ({USERNAME_KEY_OVERLAP})"
+    assert_matches_sql(shared.select("n_names"), sample_dir, statement)
 
 
 def test_loads_are_accepted_as_csv(spark, sample_dir, tmp_path):

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from metricloom.plans.startups.cleaning import DATED_DUMP
 from metricloom.sources.csv import ingest_csv, read_csv, write_csv
+from metricloom.sources.inference import infer_csv
 from metricloom.sources.schemas import (
     DATE,
     DOUBLE,
@@ -19,8 +20,8 @@ from metricloom.sources.schemas import (
     Table,
     schema_of,
 )
-from metricloom.sources.tables import load_exports
-from tests.support import assert_same_rows, frame
+from metricloom.sources.tables import ExportReader
+from tests.support import assert_same_rows, configured, frame
 
 SALES = Table("sales", schema_of(item_name=TEXT, units=LONG, price=DOUBLE, sold_on=DATE))
 HEADER = "Item  Name,Units,Price,Sold On\n"
@@ -102,7 +103,8 @@ def test_loading_goes_on_past_an_absent_export(spark, export, tmp_path):
         "bare": export(HEADER, "bare.csv"),
         "blank": export("", "blank.csv"),
     }
-    loaded = load_exports(spark, [(replace(SALES, name=n), path) for n, path in paths.items()])
+    exports = [(replace(SALES, name=name), path) for name, path in paths.items()]
+    loaded = ExportReader(spark).load_all(exports)
     expected = [(name, False, None, None) for name in ("absent", "absent_parquet")]
     expected += [("full", True, 2, 4), ("bare", True, 0, 4), ("blank", True, 0, 4)]
     assert_same_rows(loaded.report, expected)
@@ -111,9 +113,71 @@ def test_loading_goes_on_past_an_absent_export(spark, export, tmp_path):
 
 def test_any_other_failure_stops_the_load(spark, export):
     with pytest.raises(ValueError, match="lacks the sales columns"):
-        load_exports(spark, [(SALES, export("something,else\n1,2\n"))])
+        ExportReader(spark).load_all([(SALES, export("something,else\n1,2\n"))])
 
 
 def test_the_wrong_parquet_table_is_refused_too(spark, sample_dir):
     with pytest.raises(ValueError, match="lacks the readers columns"):
-        load_exports(spark, [(READERS, f"{sample_dir}/games.parquet")])
+        ExportReader(spark).load_all([(READERS, f"{sample_dir}/games.parquet")])
+
+
+def test_a_reordered_file_is_refused_even_if_a_header_is_blank(spark, export, tmp_path):
+    for name in ("1", "2"):
+        export(",city,puid,hours\n0,Москва,13,7.5\n", f"parts/{name}.csv")
+    assert read_csv(spark, str(tmp_path / "parts"), READERS).count() == 2
+    export(",city,hours,puid\n0,Москва,7.5,13\n", "parts/3.csv")
+    with pytest.raises(ValueError, match="header does not conform"):
+        read_csv(spark, str(tmp_path / "parts"), READERS)
+
+
+@pytest.mark.parametrize("broken", ['"b,1,2,', 'b,1,2,"2024', "b,1", "b,1,2,,extra"])
+def test_a_broken_record_fails_even_a_bare_count(spark, export, broken):
+    path = export(f"{HEADER}a,1,2,\n{broken}\nc,1,2,\nd,1,2,\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|never closed"):
+        ExportReader(spark, stage=False).load_all([(SALES, path)]).report.collect()
+
+
+def test_a_quote_inside_an_unquoted_field_is_text(spark, export):
+    assert read_csv(spark, export(f'{HEADER}5" nails,1,2,\n'), SALES).first()[0] == '5" nails'
+
+
+def test_a_job_sees_its_unreadable_values_and_stops_at_a_required_one(spark, export):
+    path, reader = export(f'{HEADER}a,1,"10,5",2024-09-01 00:00:00\n'), ExportReader(spark)
+    assert reader.read(path, SALES).collect() == [("a", 1, None, None)]
+    counts = {"units": 0, "price": 1, "sold_on": 1}
+    assert_same_rows(reader.unreadable_values(), [("sales", path, *n) for n in counts.items()])
+    with pytest.raises(Exception, match="sales.sold_on needs a value, but has 2024-09-01 00:00:00"):
+        reader.read(path, replace(SALES, required=("sold_on",)))
+
+
+def test_a_file_of_single_lines_is_read_by_many_tasks(spark, export):
+    path = export(HEADER + "".join(f'"item, {n}",{n},2,\n' for n in range(3000)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        readers = (ExportReader(spark, name, stage=False) for name in ("csv", "csv-lines"))
+        whole, split = (reader.read(path, SALES) for reader in readers)
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+        assert_same_rows(split, whole.collect())
+
+
+@pytest.mark.parametrize("export_format", ["auto", "parquet"])
+def test_a_parquet_folder_may_have_any_name(spark, tmp_path, export_format):
+    rows, path = [("a", 1, 2.0, date(2024, 1, 1))], str(tmp_path / "sales")
+    frame(spark, SALES.schema.toDDL(), rows).write.partitionBy("sold_on").parquet(path)
+    assert ExportReader(spark, export_format).read(path, SALES).collect() == rows
+
+
+def test_the_types_of_an_undeclared_export_follow_from_all_its_records(spark, export):
+    lines = ["Item  No,Big,Price,Score,Note", *["1,1,1,1,"] * 2000, f" -7 ,{2**63},1e2,tbd,NA"]
+    rows, profile = infer_csv(spark, export("\n".join(lines)))
+    expected = [
+        (1, "item_no", "bigint", 2001, 0, 0),
+        (2, "big", "double", 2001, 0, 0),
+        (3, "price", "double", 2001, 0, 0),
+        (4, "score", "string", 2001, 0, 1),
+        (5, "note", "string", 2001, 2001, 0),
+    ]
+    assert_same_rows(profile, expected)
+    assert rows.dtypes == [line[1:3] for line in expected]
+    assert rows.where("item_no < 0").collect() == [(-7, 2.0**63, 100.0, "tbd", None)]
+    with pytest.raises(ValueError, match="collide"):
+        infer_csv(spark, export("Item No,item  no\n1,2\n", "clashing.csv"))
