@@ -58,7 +58,7 @@ def drop_boilerplate(
     text: str = "text",
     with_counts: bool = True,
 ) -> DataFrame:
-    """Remove the :func:`boilerplate_lines` from ``text``, counting ``n_lines_dropped`` of ``n_lines``.
+    """Cut the :func:`boilerplate_lines` from ``text``; add ``n_lines`` and ``n_lines_dropped``.
 
     Lines end at line feeds and are compared by a 64-bit hash, without outer blanks, tabs and
     carriage returns. Blank lines stay, and so do all other lines, in order and unchanged. Every row

@@ -13,8 +13,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """From two columns of linked ids, each ``id`` that is not its component's smallest ``root``."""
     edges = _downwards(links)
     while not _is_stars(edges):
-        both_ways = edges.union(edges.select("root", "id"))
-        larger = _with_lowest(both_ways).where("root > id").selectExpr("root AS id", "lowest AS root")
+        both_ways = _with_lowest(edges.union(edges.select("root", "id")))
+        larger = both_ways.where("root > id").selectExpr("root AS id", "lowest AS root")
         moved = _with_lowest(larger).selectExpr("explode(array(id, root))", "lowest")
         edges = _downwards(moved)
     return edges

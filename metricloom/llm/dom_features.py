@@ -72,8 +72,9 @@ class Forest:
     def markup_labels(self) -> np.ndarray:
         """Whether a node holds main text, as far as the page's own markup tells."""
         in_links = self._link_chars > self.chars / 2
-        is_prose = (self._group[self.parent] == _HEADINGS) | self._on_page(self._article) | ~in_links
-        in_article = np.where(self._on_page(self._article), self._in_article, self._in_densest)
+        is_marked = self._on_page(self._article)
+        is_prose = (self._group[self.parent] == _HEADINGS) | is_marked | ~in_links
+        in_article = np.where(is_marked, self._in_article, self._in_densest)
         return self.below(self.chars * (in_article & ~self._in_furniture & is_prose)) > 0
 
     def shape_features(self) -> np.ndarray:

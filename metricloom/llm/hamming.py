@@ -103,7 +103,8 @@ class _Layout:
     def for_index(cls, n_bits: int, n_rows: int, cell_rows: int) -> "_Layout":
         """Segments of about log2(n_rows) bits, so that a table has about one row per bucket."""
         n_segments = math.ceil(n_bits / max(n_rows.bit_length(), 4))
-        return cls(n_bits, n_segments, min((n_rows // cell_rows).bit_length(), n_bits // n_segments))
+        prefix_bits = min((n_rows // cell_rows).bit_length(), n_bits // n_segments)
+        return cls(n_bits, n_segments, prefix_bits)
 
     def suffix_bits(self, segment: int) -> int:
         return len(range(segment, self.n_bits, self.n_segments)) - self.prefix_bits
@@ -140,7 +141,7 @@ def _build_index(rows: DataFrame, layout: _Layout, cell_rows: int) -> tuple[Data
     entries = materialize(rows.mapInArrow(place, "id long, code binary, segment int, prefix long"))
     parts = F.ceil(F.count("*") / (2 * cell_rows)).cast("int").alias("parts")
     cells = materialize(entries.groupBy(_CELL).agg(parts))
-    crowded = cells.where("parts > 1").toDF(*cells.columns)
+    crowded = cells.where("parts > 1")
     part = F.expr("int(pmod(xxhash64(id), coalesce(parts, 1))) + 1")
     return entries.join(crowded, _CELL, "left").withColumn("part", part).drop("parts"), cells
 
@@ -177,8 +178,8 @@ def _prober(layout: _Layout, steps: range, k: int, skip_own: bool):
             for query_id, code, bound, found in _candidates(layout, steps, codes, queries):
                 distances = np.bitwise_count(codes[found] ^ code).sum(axis=1, dtype=np.int64)
                 kept = (distances <= bound) & ~(skip_own & (ids[found] == query_id))
-                verified = np.column_stack([np.full(len(found), query_id), distances, ids[found]])[kept]
-                hits.append(verified[np.lexsort(verified.T[::-1])[:k]])
+                verified = np.column_stack([np.full(len(found), query_id), distances, ids[found]])
+                hits.append(verified[kept][np.lexsort(verified[kept].T[::-1])[:k]])
         query_ids, distances, neighbours = np.concatenate(hits).T
         columns = [query_ids, distances.astype(np.int32), neighbours]
         return pa.table(columns, ["query_id", "distance", "neighbour_id"])

@@ -101,7 +101,8 @@ def _features(forest: Forest) -> np.ndarray:
 def _examples(pages: pa.RecordBatch, has_truth: bool) -> pa.RecordBatch:
     forest = Forest(pages["html"].to_pylist())
     page_keys = pages["key"].to_numpy()[forest.page]
-    keys = scramble(page_keys + np.arange(len(page_keys)) - forest.roots[forest.page]).view(np.int64)
+    places = np.arange(len(page_keys)) - forest.roots[forest.page]
+    keys = scramble(page_keys + places).view(np.int64)
     if has_truth:
         blocks = [set(text.split(BLOCK_SEPARATOR)) - {""} for text in pages["known"].to_pylist()]
         is_main = [text in blocks[page] for text, page in zip(forest.texts, forest.page)]

@@ -133,7 +133,7 @@ def mix(
 
 
 def _token_sums(members: DataFrame, n_domains: int, n_factors: int, factors) -> np.ndarray:
-    """Tokens per domain, once for each row of document factors that ``factors(posteriors)`` gives."""
+    """Tokens per domain, once for each row of multipliers that ``factors(posteriors)`` gives."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -68,10 +68,10 @@ def nearest_vectors(
 ) -> Neighbours:
     """For each row that ``is_query``, the ``k`` nearest other rows found; all if there are fewer.
 
-    The rows are ``query_id``, ``rank`` from 1, ``neighbour_id`` and the exact ``distance`` in double
-    precision. Ties go to the smaller id. No part is taken by null ids, by vectors that are null,
-    zero or hold a null or non-finite value, or by those of another length than the commonest. A
-    repeated id counts once, with its smallest vector.
+    The rows are ``query_id``, ``rank`` from 1, ``neighbour_id`` and the exact ``distance`` as a
+    double. Ties go to the smaller id. No part is taken by null ids, by vectors that are null, zero
+    or hold a null or non-finite value, or by those of another length than the commonest. A repeated
+    id counts once, with its smallest vector.
     """
     share_package()
     vectors = materialize(_usable(df, is_query, row_id, vector))
@@ -93,12 +93,10 @@ def nearest_vectors(
 
 
 def _usable(df: DataFrame, is_query: Column, row_id: str, vector: str) -> DataFrame:
-    typed = df.select(
-        F.col(row_id).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks")
-    )
+    typed = df.select(F.col(row_id).cast("long"), vector, is_query).toDF("id", "vector", "is_query")
     finite = "forall(vector, x -> coalesce(abs(x) < double('Infinity'), false))"
     usable = typed.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("is_query"))
+    return usable.groupBy("id").agg(F.min("vector"), F.max("is_query")).toDF(*typed.columns)
 
 
 def _positions(vectors: DataFrame, width: int, n_rows: int, search: CurveSearch) -> DataFrame:

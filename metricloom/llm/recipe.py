@@ -33,10 +33,10 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
 
 
 def target_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
-    """Learn the domains from documents with a quality label, and fit rates to the target weights."""
-    known = labels.select("doc_id", "quality").dropna().join(docs.select("doc_id", "lang"), "doc_id")
+    """Learn the domains from documents with a quality label, and fit rates to the targets."""
+    rated = labels.select("doc_id", "quality").dropna()
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang")).alias("domain")
-    domains = known.select("doc_id", domain).dropna()
+    domains = rated.join(docs.select("doc_id", "lang"), "doc_id").select("doc_id", domain).dropna()
     examples = labelled_sample(docs, domains, DOMAIN_EXAMPLES)
     return fit_mixture(docs, fit_domain_model(examples, max_rows=DOMAIN_EXAMPLES), TARGET_WEIGHTS)
 

@@ -45,7 +45,7 @@ class Postings(NamedTuple):
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of ``n_words``-word shingles have this Jaccard ``percent`` or more."""
+    """Texts link if their sets of ``n_words``-word shingles reach this Jaccard ``percent``."""
 
     n_words: int = 5
     percent: int = 75
@@ -82,7 +82,7 @@ class Similarity:
         return np.frexp(np.maximum(sizes - 1, 0))[1].astype(np.int64)[:, None] - [0, 1]
 
     def probes_needed(self, sizes: np.ndarray) -> np.ndarray:
-        """In both bands, one more than the shingles in which a partner can differ; 0 if none can."""
+        """Per band, one more than the shingles in which a partner can differ; 0 if it has none."""
         top_below = (1 << self.bands(sizes)[:, 0]) // 2
         partners = np.column_stack([100 * sizes // self.percent, top_below])
         differing = (100 - self.percent) * (sizes[:, None] + partners) // (100 + self.percent)

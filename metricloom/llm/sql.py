@@ -53,6 +53,7 @@ NEAR_DUPLICATE_GROUPS = r"""
         SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
         GROUP BY ALL HAVING 100 * count(*) >= 75 * (max(a.n_shingles + b.n_shingles) - count(*))),
     reach(doc_id, one) AS (
-        SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reach JOIN links USING (one))
+        SELECT doc_id, doc_id FROM sizes
+        UNION SELECT doc_id, other FROM reach JOIN links USING (one))
     SELECT doc_id, n_shingles, min(one) AS component_id
     FROM sizes JOIN reach USING (doc_id) GROUP BY ALL"""

@@ -28,7 +28,7 @@ _LOOK_BACK = 24
 def count_tokens(
     docs: DataFrame, model: PieceModel, limit: int | None = None, text: str = "text"
 ) -> DataFrame:
-    """Add ``n_bytes``, ``n_tokens`` and, given a ``limit``, ``over_limit``; in one pass, no shuffle.
+    """Add ``n_bytes``, ``n_tokens`` and, given a ``limit``, ``over_limit``, without a shuffle.
 
     Counts leave out begin and end tokens, and the names of special tokens are ordinary text. A null
     or empty text has no tokens. Every row is counted on its own.
@@ -36,7 +36,8 @@ def count_tokens(
     share_package()
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(model))
     n_tokens = map_texts(text, lambda texts: counter.value.count(texts), "long", _PORTION_BYTES)
-    added = {"n_bytes": F.coalesce(F.octet_length(text), F.lit(0)).cast("long"), "n_tokens": n_tokens}
+    n_bytes = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    added = {"n_bytes": n_bytes, "n_tokens": n_tokens}
     return docs.withColumns(added if limit is None else added | {"over_limit": n_tokens > limit})
 
 

@@ -122,7 +122,8 @@ class CountingTransducer:
                 settled[before] = before
             else:
                 allowed = bytes(self._may_follow(before, p) for p in self._pieces[first:last])
-                chosen = self._stand_ins.setdefault((suffix, allowed), "" if all(allowed) else before)
+                simplest = "" if all(allowed) else before
+                chosen = self._stand_ins.setdefault((suffix, allowed), simplest)
                 settled[before] = chosen if any(allowed) else None
         return settled[before]
 
