@@ -36,6 +36,8 @@ CATEGORY_SEEDS = {
 # Likelihood-ratio statistics that a term needs to be fetched, and then to enter a model.
 _SHORTLIST_EVIDENCE = 6.0
 _MODEL_EVIDENCE = 10.83
+# It must also be this many times commoner in the category, which everyday words never are.
+_MIN_LIFT = 3
 _DENSE_SPREAD = 10.0
 _FILTER_SIZE = 2**20
 
@@ -94,11 +96,16 @@ def fit_chain(
     )
     stored = materialize(described)
     vocabulary = _shortlist(stored, len(categories), max_terms)
-    known_terms = F.array_intersect("terms", _int_array(vocabulary))
-    sample = bounded_sample(stored.withColumn("terms", known_terms), "key", max_rows, seed).toArrow()
 
-    hashes, lengths = from_lists(sample["terms"])
-    terms = _presence(expand(lengths)[0], hashes, len(sample), vocabulary)
+    def to_columns(lists: pa.Array) -> pa.Array:
+        hashes, lengths = from_lists(lists)
+        found = _presence(expand(lengths)[0], hashes, len(lists), vocabulary)
+        return to_lists(found.columns.astype(np.int32), np.bincount(found.rows, None, len(lists)))
+
+    listed = stored.withColumn("terms", F.arrow_udf(to_columns, "array<int>")("terms"))
+    sample = bounded_sample(listed, "key", max_rows, seed).toArrow()
+    columns, lengths = from_lists(sample["terms"])
+    terms = Presence(expand(lengths)[0], columns, len(sample), len(vocabulary))
     truths = from_lists(sample["labels"])[0].reshape(len(sample), len(categories))
     fold = sample["key"].to_numpy() % folds
     links, inputs = [], np.ones((len(sample), 1))
@@ -119,7 +126,8 @@ def fit_from_labels(
 ) -> ClassifierChain:
     """A chain of the seeded categories and then 'toxic', from a table with that one label."""
     known = labels.select(doc_id, "toxic").dropna()
-    examples = seeded_categories(labelled_sample(docs, known, max_rows, seed, doc_id, text), text=text)
+    sample = labelled_sample(docs, known, max_rows, seed, doc_id, text)
+    examples = seeded_categories(sample, text=text)
     return fit_chain(examples, [*CATEGORY_SEEDS, "toxic"], max_rows, seed=seed, text=text)
 
 
@@ -195,11 +203,12 @@ def _shortlist(examples: DataFrame, n_categories: int, max_terms: int) -> np.nda
         if rate and rate < 1:
             n, hits = F.count(f"label{place}"), F.sum(f"label{place}")
             surprise = _log_ratio(hits, n * rate) + _log_ratio(n - hits, n * (1 - rate))
-            evidence.append(F.when(hits > n * rate, 2 * surprise))
+            is_telling = hits / rate >= _MIN_LIFT * (n - hits) / (1 - rate)
+            evidence.append(F.when(is_telling, 2 * surprise))
     named_labels = (label.alias(f"label{place}") for place, label in enumerate(labels))
     uses = examples.select(F.explode("terms").alias("term"), *named_labels)
     weighed = uses.groupBy("term").agg(F.greatest(*evidence).alias("evidence"))
-    best = weighed.where(F.col("evidence") >= _SHORTLIST_EVIDENCE).orderBy(F.desc("evidence"), "term")
+    best = weighed.where(f"evidence >= {_SHORTLIST_EVIDENCE}").orderBy(F.desc("evidence"), "term")
     return np.sort(best.limit(max_terms).toArrow()["term"].to_numpy())
 
 
@@ -207,12 +216,8 @@ def _log_ratio(seen: Column, expected: Column) -> Column:
     return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
 
-def _int_array(values: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(values.tolist())), "array<int>")
-
-
 def _fit_link(terms: Presence, inputs: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Fit on the rows whose truth is not NaN. The clearer a term's evidence, the freer its weight."""
+    """Fit on the rows whose truth is not NaN. Clearer evidence leaves a term's weight freer."""
     used = ~np.isnan(truth)
     positive, negative = truth == 1, truth == 0
     seen = np.array([terms.column_sums(positive), terms.column_sums(negative)])
@@ -220,7 +225,7 @@ def _fit_link(terms: Presence, inputs: np.ndarray, truth: np.ndarray) -> np.ndar
     expected = seen.sum(axis=0) * shares
     ratios = np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0)
     evidence = 2 * (seen * np.log(ratios)).sum(axis=0)
-    kept = (evidence >= _MODEL_EVIDENCE) & (seen[0] > expected[0])
+    kept = (evidence >= _MODEL_EVIDENCE) & (seen[0] * shares[1] >= _MIN_LIFT * seen[1] * shares[0])
 
     spread = np.append(np.sqrt(evidence[kept] / _MODEL_EVIDENCE), [_DENSE_SPREAD] * inputs.shape[1])
     weights = np.zeros(terms.n_columns + inputs.shape[1])
