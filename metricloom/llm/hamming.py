@@ -6,24 +6,24 @@ latest, so a query is finished once its steps have covered its k-th verified dis
 doubles the radii of the unfinished queries, but never beyond that distance.
 
 The tables are divided into cells by the leading bits of a segment, and a query travels only to the
-cells within its radius. Copies of a code collapse before the shuffle and crowded cells are split.
+cells within its radius. Crowded cells are split into parts.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName
 from metricloom.llm.arrays import expand, from_lists, offsets_of
-from metricloom.llm.frames import nearest_per_query, ranked_neighbours
 from metricloom.llm.tasks import portions
+from metricloom.llm.top_k import first_copies, meet_in_blocks, nearest_per_query, ranked_neighbours
 from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
@@ -64,31 +64,17 @@ def nearest_codes(
     """
     share_package()
     rows, queries = (_one_code_per_id(side, row_id, code) for side in (rows, queries))
-    # Among copies of a code only the smallest ids can ever be returned.
-    copy = F.row_number().over(Window.partitionBy("code").orderBy("id"))
-    rows = materialize(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+    n_wanted = k + skip_own
+    rows = materialize(first_copies(rows, "code", n_wanted).drop("copy"))
     lengths = rows.groupBy(F.length("code").alias("n_bytes")).count()
-    n_bytes, n_rows = lengths.orderBy(F.desc("count"), "n_bytes").first() or (0, 0)
+    n_bytes, n_rows = lengths.orderBy(F.desc("count"), "n_bytes").first() or (1, 0)
     rows, queries = (side.where(F.length("code") == n_bytes) for side in (rows, queries))
-    pending = queries.selectExpr(
-        "id AS query_id", "code", f"{_NO_HITS} AS nearest", f"{8 * n_bytes} AS bound"
-    )
-    if not n_rows:
-        return ranked_neighbours(pending, "distance")
+    queries = materialize(queries)
 
     layout = _Layout.for_index(8 * n_bytes, n_rows, cell_rows)
-    index, cells = _build_index(rows, layout, cell_rows)
-    finished, steps = pending.limit(0), range(layout.n_segments)
-    while not pending.isEmpty():
-        routed = pending.drop("nearest").mapInArrow(partial(_route, layout, steps), _ROUTED)
-        probes = routed.join(cells, _CELL).withColumn("part", F.expr("explode(sequence(1, parts))"))
-        meetings = index.groupBy(*_CELL, "part").cogroup(probes.groupBy(*_CELL, "part"))
-        hits = meetings.applyInArrow(_prober(layout, steps, k, skip_own), _HITS)
-        updated = materialize(_with_hits(pending, hits, k, layout.n_bits))
-        finished = finished.unionByName(updated.where(F.col("bound") < steps.stop))
-        pending = updated.where(F.col("bound") >= steps.stop)
-        steps = range(steps.stop, 2 * steps.stop)
-    return ranked_neighbours(finished, "distance")
+    distinct = queries.groupBy("code").agg(F.min("id").alias("query_id"))
+    answers = _search(*_build_index(rows, layout, cell_rows), layout, distinct, n_wanted)
+    return ranked_neighbours(queries.join(answers, "code"), k, skip_own)
 
 
 @dataclass(frozen=True)
@@ -122,6 +108,11 @@ class _Layout:
         """The segment distance up to which the table is probed by the end of ``last_step``."""
         return (last_step - segment) // self.n_segments
 
+    def reach(self, steps: range) -> float:
+        """The share of a table's cells that a query visits in these steps, at most."""
+        radii = range(self.radius(0, steps[-1]) + 1)
+        return sum(math.comb(self.prefix_bits, radius) for radius in radii) / 2**self.prefix_bits
+
 
 def _one_code_per_id(df: DataFrame, row_id: str, code: str) -> DataFrame:
     known = df.select(F.col(row_id).cast("long").alias("id"), F.col(code).alias("code"))
@@ -146,6 +137,26 @@ def _build_index(rows: DataFrame, layout: _Layout, cell_rows: int) -> tuple[Data
     return entries.join(crowded, _CELL, "left").withColumn("part", part).drop("parts"), cells
 
 
+def _search(
+    index: DataFrame, cells: DataFrame, layout: _Layout, queries: DataFrame, k: int
+) -> DataFrame:
+    """Each query with its ``nearest``, in passes until its steps have covered its ``bound``."""
+    pending = queries.selectExpr(
+        "query_id", "code", f"{_NO_HITS} AS nearest", f"{layout.n_bits} AS bound"
+    )
+    finished, steps = pending.limit(0), range(layout.n_segments)
+    while n_pending := pending.count():
+        routed = pending.drop("nearest").mapInArrow(partial(_route, layout, steps), _ROUTED)
+        probes = routed.join(cells, _CELL).withColumn("part", F.expr("explode(sequence(1, parts))"))
+        meetings = meet_in_blocks(index, probes, [*_CELL, "part"], n_pending * layout.reach(steps))
+        hits = meetings.applyInArrow(_prober(layout, steps, k), _HITS)
+        updated = materialize(_with_hits(pending, hits, k, layout.n_bits))
+        finished = finished.unionByName(updated.where(F.col("bound") < steps.stop))
+        pending = updated.where(F.col("bound") >= steps.stop)
+        steps = range(steps.stop, 2 * steps.stop)
+    return finished
+
+
 def _in_cells(batch: pa.RecordBatch, segment: int, prefixes: np.ndarray) -> pa.RecordBatch:
     segments = pa.array(np.full(len(batch), segment, np.int32))
     return batch.append_column("segment", segments).append_column("prefix", pa.array(prefixes))
@@ -168,7 +179,7 @@ def _route(layout: _Layout, steps: range, batches: Iterator[pa.RecordBatch]):
                 yield _in_cells(batch.take(query), segment, prefixes[query] ^ flips[flip])
 
 
-def _prober(layout: _Layout, steps: range, k: int, skip_own: bool):
+def _prober(layout: _Layout, steps: range, k: int) -> Callable:
     """A function that probes one cell's table in the given steps and verifies what it finds."""
 
     def probe(cell: pa.Table, queries: pa.Table) -> pa.Table:
@@ -177,9 +188,9 @@ def _prober(layout: _Layout, steps: range, k: int, skip_own: bool):
             ids, codes = cell["id"].to_numpy(), layout.matrix(cell["code"])
             for query_id, code, bound, found in _candidates(layout, steps, codes, queries):
                 distances = np.bitwise_count(codes[found] ^ code).sum(axis=1, dtype=np.int64)
-                kept = (distances <= bound) & ~(skip_own & (ids[found] == query_id))
                 verified = np.column_stack([np.full(len(found), query_id), distances, ids[found]])
-                hits.append(verified[kept][np.lexsort(verified[kept].T[::-1])[:k]])
+                close = verified[distances <= bound]
+                hits.append(close[np.lexsort(close.T[::-1])[:k]])
         query_ids, distances, neighbours = np.concatenate(hits).T
         columns = [query_ids, distances.astype(np.int32), neighbours]
         return pa.table(columns, ["query_id", "distance", "neighbour_id"])
@@ -212,7 +223,7 @@ def _candidates(layout: _Layout, steps: range, codes: np.ndarray, queries: pa.Ta
 def _with_hits(pending: DataFrame, hits: DataFrame, k: int, n_bits: int) -> DataFrame:
     """Merge new hits into each query's best; its ``bound`` is the k-th distance once it has k."""
     known = pending.select("query_id", F.inline("nearest"))
-    best = nearest_per_query(hits.unionByName(known), "distance", k)
+    best = nearest_per_query(hits.unionByName(known), k)
     return (
         pending.select("query_id", "code")
         .join(best, "query_id", "left")

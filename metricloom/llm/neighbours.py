@@ -12,25 +12,29 @@ recall on them.
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metricloom.llm.arrays import from_rows, to_rows
-from metricloom.llm.frames import bounded_sample, nearest_per_query, ranked_neighbours
+from metricloom.llm.frames import bounded_sample
 from metricloom.llm.hilbert import ShiftedCurves
+from metricloom.llm.top_k import first_copies, meet_in_blocks, nearest_per_query, ranked_neighbours
 from metricloom.operators.ordered import with_position
 from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
+from metricloom.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
 
 _HITS = "query_id long, distance double, neighbour_id long"
-_PRODUCT_ROWS = 128
+_RESULT = "query_id long, rank int, neighbour_id long, distance double"
+_PRODUCT_ROWS = 16
 # Bounds the rounding error of a squared distance from a matrix product, relative to the norms.
 _ROUNDING = 1e-12
 
@@ -40,8 +44,8 @@ class CurveSearch:
     """Settings of the search. Only ``fit_rows`` and ``probe_queries`` vectors are ever fetched."""
 
     k: int = 10
-    target_recall: float = 0.97
-    n_curves: int = 12
+    target_recall: float = 0.95
+    n_curves: int = 24
     n_axes: int = 10
     min_window: int = 64
     block_rows: int = 4096
@@ -74,22 +78,27 @@ def nearest_vectors(
     id counts once, with its smallest vector.
     """
     share_package()
-    vectors = materialize(_usable(df, is_query, row_id, vector))
-    lengths = vectors.groupBy(F.size("vector").alias("width")).count()
+    usable, n_wanted = materialize(_usable(df, is_query, row_id, vector)), search.k + 1
+    rows = materialize(first_copies(usable.drop("is_query"), "vector", n_wanted))
+    lengths = rows.groupBy(F.size("vector").alias("width")).count()
     width, n_rows = lengths.orderBy(F.desc("count"), "width").first() or (0, 0)
-    vectors = vectors.where(F.size("vector") == width)
-    if not n_rows:
-        return Neighbours(_exact(vectors, vectors, width, search.k), 0, 1.0)
-
-    positions = materialize(_positions(vectors, width, n_rows, search))
-    probes = bounded_sample(vectors.where("is_query"), "id", search.probe_queries, search.seed)
-    gaps = _gaps(_exact(vectors, probes, width, search.k), positions)
+    rows, queries = rows.where(F.size("vector") == width), usable.where("is_query")
+    distinct = materialize(rows.where("copy = 1").join(queries, "vector", "left_semi"))
+    if not (n_queries := distinct.count()):
+        return Neighbours(empty_table(df.sparkSession, StructType.fromDDL(_RESULT)), 0, 1.0)
+
+    positions = materialize(_positions(rows, width, n_rows, search))
+    probes = bounded_sample(distinct, "id", search.probe_queries, search.seed)
+    gaps = _gaps(materialize(_exact(rows, probes, width, n_wanted)), positions)
     needed = gaps[math.ceil(search.target_recall * len(gaps)) - 1] if len(gaps) else 0
     window = int(max(needed, search.min_window, search.k))
     recall = float((gaps <= window).mean()) if len(gaps) else 1.0
     logger.info("windows of 2 x %d among %d rows give a recall of %.3f", window, n_rows, recall)
-    hits = _search_windows(vectors.join(positions, "id"), width, n_rows, window, search)
-    return Neighbours(_merged(hits, search.k), window, recall)
+
+    meetings = _meet_in_windows(rows, distinct, positions, (n_rows, n_queries), window, search)
+    hits = meetings.applyInArrow(_window_scorer(window, width, n_wanted), _HITS)
+    answers = _as_queries(distinct).join(nearest_per_query(hits, n_wanted), "query_id")
+    return Neighbours(ranked_neighbours(queries.join(answers, "vector"), search.k), window, recall)
 
 
 def _usable(df: DataFrame, is_query: Column, row_id: str, vector: str) -> DataFrame:
@@ -116,57 +125,79 @@ def _positions(vectors: DataFrame, width: int, n_rows: int, search: CurveSearch)
 
 def _exact(vectors: DataFrame, few_queries: DataFrame, width: int, k: int) -> DataFrame:
     """The true neighbours of a bounded set of queries, from one scan of all vectors."""
-    queries = few_queries.toArrow()
+    queries = _as_queries(few_queries).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans = [slice(len(batch))] * len(queries)
+            spans = [slice(0, len(batch))] * len(queries)
             yield from _best_in_spans(batch, queries, spans, width, k).to_batches()
 
-    return _merged(vectors.mapInArrow(scan, _HITS), k)
+    return nearest_per_query(vectors.mapInArrow(scan, _HITS), k)
 
 
-def _gaps(pairs: DataFrame, positions: DataFrame) -> np.ndarray:
+def _gaps(exact: DataFrame, positions: DataFrame) -> np.ndarray:
     """For each true neighbour, how far it is from its query on its best curve, ascending."""
-    placed = pairs.join(positions.toDF("query_id", "own"), "query_id")
-    placed = placed.join(positions.toDF("neighbour_id", "other"), "neighbour_id")
+    pairs = exact.select("query_id", F.inline("nearest")).where("neighbour_id != query_id")
+    # There are at most k + 1 pairs for each of the probe queries.
+    placed = F.broadcast(pairs).join(positions.toDF("query_id", "own"), "query_id")
+    placed = F.broadcast(placed).join(positions.toDF("neighbour_id", "other"), "neighbour_id")
     gaps = placed.selectExpr("array_min(zip_with(own, other, (a, b) -> abs(a - b))) AS gap")
     return np.sort(gaps.toArrow()["gap"].to_numpy())
 
 
-def _search_windows(
-    placed: DataFrame, width: int, n_rows: int, window: int, search: CurveSearch
-) -> DataFrame:
-    """Send each query to the blocks that its windows overlap, and score it there."""
-    on_curves = placed.select("*", F.posexplode("positions").alias("curve", "position"))
-    columns, size = ["curve", "position", "id", "vector"], search.block_rows
-    blocks = on_curves.selectExpr(*columns, f"position DIV {size} AS block")
+def _meet_in_windows(
+    rows: DataFrame,
+    queries: DataFrame,
+    positions: DataFrame,
+    counts: tuple[int, int],
+    window: int,
+    search: CurveSearch,
+) -> PandasCogroupedOps:
+    """Cut each curve into blocks, and send each query to the blocks that its windows overlap."""
+    (n_rows, n_queries), size = counts, search.block_rows
+
+    def on_curves(side: DataFrame) -> DataFrame:
+        places = F.posexplode("positions").alias("curve", "position")
+        return side.join(positions, "id").select("id", "vector", places)
+
     first, last = f"greatest(position - {window}, 0)", f"least(position + {window}, {n_rows - 1})"
-    overlapped = f"explode(sequence({first} DIV {size}, {last} DIV {size})) AS block"
-    queries = on_curves.where("is_query").selectExpr(*columns, overlapped).toDF(*blocks.columns)
+    overlapped = F.expr(f"explode(sequence({first} DIV {size}, {last} DIV {size}))")
+    return meet_in_blocks(
+        on_curves(rows).withColumn("block", F.expr(f"position DIV {size}")),
+        _as_queries(on_curves(queries)).withColumn("block", overlapped),
+        ["curve", "block"],
+        queries_per_block=n_queries * (2 * window + size) / n_rows,
+    )
+
+
+def _window_scorer(window: int, width: int, k: int) -> Callable:
+    """A function that gives each query's ``k`` best in the part of one block within its window."""
 
     def score(block: pa.Table, asked: pa.Table) -> pa.Table:
-        block, centres = block.sort_by("position"), asked["position"].to_numpy()
+        block, asked = block.sort_by("position"), asked.sort_by("position")
+        centres = asked["position"].to_numpy()
         starts, ends = np.searchsorted(block["position"], [centres - window, centres + window + 1])
-        return _best_in_spans(block, asked, list(map(slice, starts, ends)), width, search.k)
+        return _best_in_spans(block, asked, list(map(slice, starts, ends)), width, k)
 
-    meetings = blocks.groupBy("curve", "block").cogroup(queries.groupBy("curve", "block"))
-    return meetings.applyInArrow(score, _HITS)
+    return score
 
 
 def _best_in_spans(rows: pa.Table, queries: pa.Table, spans: list[slice], width: int, k: int):
     """Each query's ``k`` nearest in its span. A matrix product shortlists; differences decide."""
     ids, vectors = rows["id"].to_numpy(), _matrix(rows, width)
-    query_ids, asked = queries["id"].to_numpy(), _matrix(queries, width)
+    query_ids, asked = queries["query_id"].to_numpy(), _matrix(queries, width)
     norms = np.square(vectors).sum(axis=1)
     hits = [(ids[:0], norms[:0], ids[:0])]
     for n, span in enumerate(spans):
         if n % _PRODUCT_ROWS == 0:
-            products = asked[n : n + _PRODUCT_ROWS] @ vectors.T
-        rough = norms[span] - 2 * products[n % _PRODUCT_ROWS, span]
+            # Spans come in order, so one product covers those of the next few queries.
+            start, stop = span.start, spans[n : n + _PRODUCT_ROWS][-1].stop
+            products = asked[n : n + _PRODUCT_ROWS] @ vectors[start:stop].T
+        own_products = products[n % _PRODUCT_ROWS, span.start - start : span.stop - start]
+        rough = norms[span] - 2 * own_products
         error = _ROUNDING * (norms[span] + asked[n] @ asked[n])
         limit = np.partition(rough + error, k)[k] if len(rough) > k else np.inf
-        close = np.flatnonzero(~(rough - error > limit) & (ids[span] != query_ids[n]))
+        close = np.flatnonzero(~(rough - error > limit))
         distances = np.linalg.norm(vectors[span][close] - asked[n], axis=1)
         best = np.lexsort((ids[span][close], distances))[:k]
         hits.append((np.full(len(best), query_ids[n]), distances[best], ids[span][close][best]))
@@ -177,5 +208,5 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     return from_rows(rows["vector"], width).astype(np.float64)
 
 
-def _merged(hits: DataFrame, k: int) -> DataFrame:
-    return ranked_neighbours(nearest_per_query(hits, "distance", k), "distance")
+def _as_queries(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("id", "query_id")

@@ -63,7 +63,7 @@ class TokenCounter:
         return pa.array(totals[np.searchsorted(entries, _entry(firsts[:-1], START))])
 
     def _chunks(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A row of symbols per chunk, and where each text's chunks begin. END fills the last one."""
+        """A row of symbols per chunk, and where each text's chunks begin. END fills the last."""
         prefix = " " if self.model.adds_leading_space else ""
         texts = [text and prefix + text for text in texts]
         firsts = offsets_of([len(text) // self.chunk_length + 1 for text in texts])

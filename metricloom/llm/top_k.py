@@ -1,0 +1,52 @@
+"""What the two nearest-neighbour searches share.
+
+Both first collapse copies. Of equal rows only the few smallest ids can ever be returned, and equal
+queries are searched once. So a value that a third of the table has costs no more than any other.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import functions as F
+
+QUERIES_PER_TASK = 2**16
+
+
+def first_copies(rows: DataFrame, value: str, n_kept: int) -> DataFrame:
+    """Per ``value``, the rows with the ``n_kept`` smallest ids, with their ``copy`` number from 1.
+
+    Each task drops its own surplus before the shuffle.
+    """
+    copy = F.row_number().over(Window.partitionBy(value).orderBy("id"))
+    return rows.withColumn("copy", copy).where(F.col("copy") <= n_kept)
+
+
+def meet_in_blocks(
+    rows: DataFrame, queries: DataFrame, block: Sequence[str], queries_per_block: float
+) -> PandasCogroupedOps:
+    """Bring each block of rows together with its queries, a bounded number of them at a time."""
+    n_turns = max(math.ceil(queries_per_block / QUERIES_PER_TASK), 1)
+    offered = rows.withColumn("turn", F.expr(f"explode(sequence(0, {n_turns - 1}))"))
+    asking = queries.withColumn("turn", F.pmod(F.hash("query_id"), n_turns))
+    # Renaming keeps Spark from confusing the sides if both come from one table.
+    left, right = (side.toDF(*side.columns).groupBy(*block, "turn") for side in (offered, asking))
+    return left.cogroup(right)
+
+
+def nearest_per_query(hits: DataFrame, k: int) -> DataFrame:
+    """Per ``query_id``, a sorted array ``nearest`` of its ``k`` best different hits.
+
+    Hits have a ``distance`` and a ``neighbour_id``, which breaks ties.
+    """
+    order = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
+    best = hits.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= k)
+    nearest = F.sort_array(F.collect_set(F.struct("distance", "neighbour_id")))
+    return best.groupBy("query_id").agg(nearest.alias("nearest"))
+
+
+def ranked_neighbours(queries: DataFrame, k: int, skip_own: bool = True) -> DataFrame:
+    """For each ``id``, the first ``k`` of its ``nearest`` as rows, with their ``rank`` from 1."""
+    others = "filter(nearest, hit -> hit.neighbour_id != id)" if skip_own else "nearest"
+    listed = queries.selectExpr("id AS query_id", f"posexplode(slice({others}, 1, {k:d}))")
+    return listed.selectExpr("query_id", "pos + 1 AS rank", "col.neighbour_id", "col.distance")

@@ -42,10 +42,12 @@ def test_queries_outside_the_probe_sample_reach_the_recall(spark, cluster_distan
     assert len(found) == 2000 and n_true >= 0.92 * 2000
 
 
-def test_copies_are_all_at_distance_zero_and_go_by_id(spark):
+def test_copies_go_by_id_without_widening_the_window(spark):
     table = frame(spark, LAYOUT, [(n, [1e6, 0.1, 0.2]) for n in range(300)])
-    found = nearest_vectors(table, F.col("vec_id").isin(1, 299), CurveSearch(k=2)).rows
-    assert_same_rows(found, [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (299, 1, 0, 0.0), (299, 2, 1, 0.0)])
+    found = nearest_vectors(table, F.col("vec_id").isin(1, 299), CurveSearch(k=2, min_window=1))
+    expected = [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (299, 1, 0, 0.0), (299, 2, 1, 0.0)]
+    assert_same_rows(found.rows, expected)
+    assert found.window == 2
 
 
 def test_odd_vectors_take_no_part_and_a_small_table_is_returned_whole(spark):
