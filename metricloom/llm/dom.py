@@ -43,7 +43,9 @@ _FURNITURE_WORDS = _names(
     " sponsor sponsored subscribe toolbar widget"
 )
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_TAG_START = re.compile(r"<[A-Za-z/!?]")
+_UNFINISHED = re.compile(r"<!--|<[A-Za-z/!?][^>]*\Z")
+# No character has a number of eight digits, and Python refuses to read very long ones.
+_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 N_WORD_BITS = 8
@@ -76,9 +78,9 @@ def parse(html: str) -> list[Node]:
     or line breaks becomes one space.
     """
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    # What is left over is either text or, on a truncated page, an unfinished tag.
-    if not _TAG_START.match(builder.rawdata):
+    builder.feed(_CHARACTER_NUMBER.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
+    # What is left over is either text or, on a truncated page, an unfinished tag or comment.
+    if not _UNFINISHED.match(builder.rawdata):
         builder.close()
     builder.end_block()
     return builder.nodes
@@ -147,6 +149,10 @@ class _TreeBuilder(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data) * self._in_link
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take '<![...>' for a comment, where the base class would raise an error."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         """Make a node of the text since the last border of a block, unless it is blank."""
         if self._parts:

@@ -22,6 +22,8 @@ _HEADINGS = 2
 _DOMINANT_SHARE = 0.6
 # With a title and this share of the page, it outweighs what the markup of its wrappers says.
 _LANDMARK_SHARE = 0.2
+# An element with the title and this share of the page is a wrapper, whatever it is called.
+_WRAPPER_SHARE = 0.9
 
 
 class Forest:
@@ -132,7 +134,8 @@ class Forest:
         is_story = self._has_title & ((self._tags == "article") | is_large)
         is_landmark = self.says_content & ((self._tags == "main") | is_story)
         is_title_block = self._has_title & (self.above(is_landmark) > 0)
-        is_exempt = (self.below(is_landmark) > 0) | is_title_block
+        is_whole_page = self._has_title & (unlinked >= _WRAPPER_SHARE * self._on_page(unlinked))
+        is_exempt = (self.below(is_landmark) > 0) | is_title_block | is_whole_page
         return self.above(self.says_furniture & ~is_exempt) > 0
 
     @cached_property

@@ -70,12 +70,27 @@ def model(spark):
         ('<p hidden>a<p>b<span style="display: none">c</span><button>d</button>e', ["be"]),
         ("<table><tr><td>a<td>b<tr><td><b>c</table>d</b>", ["a", "b", "c", "d"]),
         ("<b><p>a</b>b</p><![if x]><a href", ["ab"]),
+        (f"a<![ b>c<![unknown]>&#{'9' * 5000};&#0000000065;<!-- cut > off", ["ac\ufffdA"]),
     ],
+    ids=["inline", "no text", "loose text", "hidden", "table", "truncated", "declarations"],
 )
 def test_broken_markup_is_cut_into_blocks(html, blocks):
     assert [node.text for node in parse(html) if node.text] == blocks
 
 
+def test_no_jumble_of_markup_breaks_the_parser():
+    rng = random.Random(0)
+    bits = """< > </ <! <![ <? ]]> -- " ' = p div a li td table script / &# 1 ; class ad""".split()
+    for _ in range(5000):
+        nodes = parse("".join(rng.choices([*bits, " ", "\0"], k=25)))
+        assert all(node.parent < number for number, node in enumerate(nodes))
+
+
+def test_a_form_around_the_whole_page_does_not_take_the_article_with_it(model):
+    html, text = make_page(random.Random(5), "bare")
+    assert main_texts([f"<form>{html}</form>"], model).to_pylist() == [text]
+
+
 def test_boosted_trees_learn_an_interaction():
     features = np.random.default_rng(0).uniform(size=(5, 6000)).astype(np.float32)
     truth = (features[0] > 0.3) ^ (features[3] > 0.7)
