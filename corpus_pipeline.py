@@ -39,8 +39,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and their number ``n_tokens``."""
-    ids = recipe.byte_pair_tokenizer(spark).encode("text")
-    return docs.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long")}).drop("text")
+    encoded = docs.withColumn("token_ids", recipe.byte_pair_tokenizer(spark).encode("text"))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn, writing each result to the shared folder as the next one's input."""
+    """Apply the stages in turn, passing each result on as a table in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, DOCUMENTS)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

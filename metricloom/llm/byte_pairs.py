@@ -61,7 +61,7 @@ class BytePairTokenizer:
                 return pa.array([struct.pack(f"<{len(row)}I", *row) for row in ids], pa.binary())
             return pa.array(ids, pa.list_(pa.int32()))
 
-        return map_texts(text, encode_all, "binary" if packed else "array<int>")
+        return map_texts(text, encode_all, "binary" if packed else "array<int>", inline=False)
 
     def decode(self, ids: ColumnOrName, packed: bool = False) -> Column:
         """The bytes that the ids stand for. An id that is null or unknown fails the job."""

@@ -38,11 +38,17 @@ def map_texts(
     function: Callable[[pa.Array], pa.Array],
     result_type: str,
     portion_bytes: int = PORTION_BYTES,
+    inline: bool = True,
 ) -> Column:
-    """Apply ``function``, which gives one value per text, to a column read by ``whole_text``."""
+    """Apply ``function``, which gives one value per text, to a column read by ``whole_text``.
+
+    If another Python function takes the result, Spark copies the call into that one and so runs it
+    twice. ``inline=False`` forbids this.
+    """
     share_package()
 
     def in_portions(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[p]) for p in text_portions(texts, portion_bytes)])
 
-    return F.arrow_udf(in_portions, result_type)(whole_text(text))
+    udf = F.arrow_udf(in_portions, result_type)
+    return (udf if inline else udf.asNondeterministic())(whole_text(text))
