@@ -37,22 +37,22 @@ def duplicate_groups(
 ) -> DataFrame:
     """Per document, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-    Words lie between ASCII white space and A-Z is lower-cased. Shingles are compared by their 64-bit
+    Words lie between ASCII white space and A-Z is lower-cased. Shingles are compared by 64-bit
     hashes. A text with too few words for a shingle is one shingle; a null or blank one has none and
     links with nothing. Rows with a null id are left out, and of rows with the same id the one with
     the greatest text counts.
     """
     share_package()
     identified = _one_row_per_id(docs.dropna(subset=doc_id), doc_id, text)
-    texts = identified.select(F.col(doc_id).cast("long").alias("id"), whole_text(text).alias("text"))
+    texts = identified.select(F.col(doc_id).cast("long"), whole_text(text)).toDF("id", "text")
     summaries = materialize(summarize(texts, similarity))
     index = SegmentIndex.plan(texts, similarity, sizes.bucket_postings)
-    suspects = materialize(summaries.join(index.screen(texts, summaries), "id"))
+    suspects = materialize(index.screen(texts, summaries))
 
-    originals = materialize(suspects.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    firsts = (F.min_by(name, "id").alias(name) for name in suspects.drop("fingerprint").columns)
+    originals = materialize(suspects.groupBy("fingerprint").agg(*firsts))
     own_texts = materialize(filter_by_ids(texts, "id", originals.select("id"), "left_semi"))
-    own_summaries = materialize(suspects.join(originals, "id", "left_semi"))
-    members = materialize(index.canopies(own_texts, own_summaries))
+    members = materialize(index.canopies(own_texts, originals))
     roots = verified_components(members, own_texts, similarity, sizes.tile_texts)
 
     labels = originals.join(roots, "id", "left").selectExpr("fingerprint", "nvl(root, id) AS root")

@@ -11,13 +11,13 @@ answer with the lengths of their lists. They travel as arrays, one row per batch
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from metricloom.functions.draws import uniform_draw
@@ -35,15 +35,16 @@ from metricloom.llm.shingles import DIVISIBLE, FLAG_BITS, GUEST, SHORTENED, Simi
 from metricloom.llm.tasks import text_portions
 
 _SUMMARY = (
-    "id long, size long, fingerprint binary, spread long,"
+    "id long, spread long, size long, fingerprint binary,"
     " bands array<long>, needed array<long>, firsts array<long>, seconds array<long>"
 )
-_POSTINGS = "bucket long, id array<long>, tag array<int>, key array<int>"
-_SHARED = "bucket long, id array<long>, tag array<int>"
+_POSTINGS = "bucket int, id array<long>, tag array<int>, key array<int>"
+_SHARED = "bucket int, id array<long>, tag array<int>"
 _HITS = f"{_SHARED}, n_whole array<int>, n_short array<int>, leader array<long>"
 _MEMBERS = "id long, size long, home long, leader long, grade long, probes boolean"
 
 _BATCH_BYTES = 2**22
+_BUCKETS_PER_TASK = 8
 _SAMPLED_PER_LIST = 16
 _MAX_CROWDED_LISTS = 2**19
 # A text's home is the first leader who heads at least one in so many of its lists.
@@ -67,9 +68,9 @@ def summarize(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(
                 {
                     "id": rows["id"],
+                    "spread": _spread(rows["id"].to_numpy()),
                     "size": sets.sizes,
                     "fingerprint": [blake2b(own, digest_size=16).digest() for own in own_hashes],
-                    "spread": _spread(rows["id"].to_numpy()),
                     "bands": to_rows(similarity.bands(sets.sizes)),
                     "needed": to_rows(similarity.probes_needed(sets.sizes)),
                     **dict(zip(("firsts", "seconds"), map(to_rows, on_offer))),
@@ -108,32 +109,38 @@ class SegmentIndex:
         return cls(similarity, bucket_postings, crowded.sort_by("signature"))
 
     def screen(self, texts: DataFrame, summaries: DataFrame) -> DataFrame:
-        """The ids of the texts that first probes alone cannot show to be without a partner."""
-        return self._consult(texts, summaries, False, _undecided, "id long")
+        """The summaries of the texts that first probes alone cannot show to have no partner."""
+        (n_postings,) = summaries.selectExpr("sum(firsts[0] + firsts[1])").first()
+        return self._consult(texts, summaries, n_postings, False).applyInArrow(_undecided, _SUMMARY)
 
     def canopies(self, texts: DataFrame, summaries: DataFrame) -> DataFrame:
         """Groups such that every linked pair is in one of them, where one of the two ``probes``.
 
-        A canopy unites the lists with the same ``leader``, their smallest id, and the same ``grade``
-        of length. Texts with the same ``home`` are likely to link.
+        A canopy unites the lists that agree in ``leader``, their smallest id, and in ``grade`` of
+        length. One row of each text names its ``home``, which it shares with likely partners.
         """
-        entries = summaries.selectExpr("inline(arrays_zip(bands, needed, firsts, seconds))")
-        short_of_probes = entries.where("needed > firsts + seconds").select("bands").distinct()
-        open_bands = [band for (band,) in short_of_probes.collect()]
+        entries = summaries.selectExpr("size", "inline(arrays_zip(bands, needed, firsts, seconds))")
+        n_postings, open_bands = entries.selectExpr(
+            "sum(if(needed > 0, firsts + size, 0))",
+            "collect_set(if(needed > firsts + seconds, bands, NULL))",
+        ).first()
 
         def allocate(hits: pa.Table, known: pa.Table) -> pa.Table:
             return _allocate(_unpack(hits), known.sort_by("id"), open_bands)
 
-        return self._consult(texts, summaries, True, allocate, _MEMBERS)
+        return self._consult(texts, summaries, n_postings, True).applyInArrow(allocate, _MEMBERS)
 
     def _consult(
-        self, texts: DataFrame, summaries: DataFrame, in_full: bool, decide: Callable, layout: str
-    ) -> DataFrame:
-        """Look up all postings, and let ``decide`` see the hits beside their texts' summaries."""
-        per_text = "firsts[0] + firsts[1]" + (" + size * (1 + sign(needed[1]))" * in_full)
-        (n_postings,) = summaries.selectExpr(f"coalesce(sum({per_text}), 0)").first()
+        self, texts: DataFrame, summaries: DataFrame, n_postings: int | None, in_full: bool
+    ) -> PandasCogroupedOps:
+        """Look up all postings, and bring the hits together with their texts' summaries."""
         n_cores = texts.sparkSession.sparkContext.defaultParallelism
-        n_buckets = max(math.ceil(n_postings / self.bucket_postings), 4 * n_cores)
+        least_buckets = (n_postings or 1) / self.bucket_postings
+        n_tasks = max(math.ceil(least_buckets / _BUCKETS_PER_TASK), 2 * n_cores)
+        n_buckets = n_tasks * math.ceil(least_buckets / n_tasks)
+
+        def task_per_bucket(rows: DataFrame) -> GroupedData:
+            return rows.repartitionById(n_tasks, "bucket").groupBy("bucket")
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, tags, signatures in _postings(batches, self.similarity, in_full):
@@ -144,15 +151,15 @@ class SegmentIndex:
             sent = hits if in_full else {name: hits[name] for name in ("id", "tag")}
             return pa.table(_pack(_spread(hits["id"]) % n_buckets, **sent))
 
-        buckets = texts.mapInArrow(deal, _POSTINGS).groupBy("bucket")
+        buckets = task_per_bucket(texts.mapInArrow(deal, _POSTINGS))
         hits = buckets.applyInArrow(answer, _HITS if in_full else _SHARED)
-        owners = summaries.withColumn("bucket", F.col("spread") % n_buckets).drop("fingerprint")
-        return hits.groupBy("bucket").cogroup(owners.groupBy("bucket")).applyInArrow(decide, layout)
+        owners = summaries.withColumn("bucket", F.expr(f"int(spread % {n_buckets})"))
+        return task_per_bucket(hits).cogroup(task_per_bucket(owners))
 
     def _deal(self, ids: np.ndarray, tags: np.ndarray, signatures: np.ndarray, n_buckets: int):
         """Half of a signature picks the bucket and half is its key; a clash only adds candidates.
 
-        A posting of a crowded list goes by its id instead, with the list's number and a negated tag.
+        A posting of a crowded list goes by its id, with the list's number and a negated tag.
         """
         buckets, keys = (signatures >> 32) % n_buckets, signatures.astype(np.int32)
         if len(known := self.crowded["signature"].to_numpy()):
@@ -200,7 +207,7 @@ def _undecided(hits: pa.Table, summaries: pa.Table) -> pa.Table:
     known = summaries.sort_by("id")
     n_shared = np.bincount(_entries(_unpack(hits), known), minlength=2 * len(known))
     is_open = _per_entry(known, "firsts") - n_shared < _per_entry(known, "needed")
-    return known.select(["id"]).filter(is_open.reshape(-1, 2).any(axis=1))
+    return known.drop_columns("bucket").filter(is_open.reshape(-1, 2).any(axis=1))
 
 
 def _allocate(hits: dict[str, np.ndarray], known: pa.Table, open_bands: list[int]) -> pa.Table:
@@ -209,8 +216,9 @@ def _allocate(hits: dict[str, np.ndarray], known: pa.Table, open_bands: list[int
     Empty subsets are not indexed. If a tiny set falls into so few segments that it cannot place its
     probes, it probes a canopy of its whole band instead.
     """
-    entries, needed, bands = _entries(hits, known), *(_per_entry(known, n) for n in ("needed", "bands"))
-    surplus = _per_entry(known, "firsts") + _per_entry(known, "seconds") - needed
+    entries, bands = _entries(hits, known), _per_entry(known, "bands")
+    on_offer = _per_entry(known, "firsts") + _per_entry(known, "seconds")
+    surplus = on_offer - _per_entry(known, "needed")
     probes, is_open = _cheapest_probes(entries, hits, surplus)
     grades = np.frexp(hits["n_whole"] + hits["n_short"])[1] // 2
     listed = np.array([entries // 2, hits["leader"], grades, probes])[:, is_open[entries]]
@@ -221,11 +229,13 @@ def _allocate(hits: dict[str, np.ndarray], known: pa.Table, open_bands: list[int
     texts, leaders, grades, probes = rows[:, np.lexsort(rows[2::-1])]
     starts, n_lists = runs_of(texts, leaders, grades)
     owners, leaders = texts[starts], leaders[starts]
+    major = np.flatnonzero(_HOME_SHARE * n_lists >= np.bincount(texts)[owners])
+    first_major = major[runs_of(owners[major])[0]]
     homes = known["id"].to_numpy().copy()
-    is_major = _HOME_SHARE * n_lists >= np.bincount(texts)[owners]
-    np.minimum.at(homes, owners[is_major], leaders[is_major])
+    homes[owners[first_major]] = leaders[first_major]
     own = known.select(["id", "size"]).take(owners)
-    added = [homes[owners], leaders, grades[starts], np.add.reduceat(probes, starts) > 0]
+    home = pa.array(homes[owners], mask=np.diff(owners, prepend=-1) == 0)
+    added = [home, leaders, grades[starts], np.add.reduceat(probes, starts) > 0]
     return pa.table([*own.columns, *added], ["id", "size", "home", "leader", "grade", "probes"])
 
 
@@ -268,7 +278,7 @@ def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
     starts, lengths = runs_of(buckets[order])
     lists = {name: to_lists(values[order], lengths) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]], **lists})
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **lists})
 
 
 def _unpack(rows: pa.Table) -> dict[str, np.ndarray]:

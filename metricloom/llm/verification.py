@@ -32,7 +32,7 @@ def verified_components(
     members: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int
 ) -> DataFrame:
     """Each ``id`` that verified links connect to a smaller one, with the smallest as ``root``."""
-    homes = materialize(members.selectExpr("id", "size", "home AS group").distinct())
+    homes = members.where("home IS NOT NULL").selectExpr("id", "size", "home AS group")
     tiles = _tiled(homes, tile_texts)
     # Task n holds tile n and its parent in a binary tree.
     own_and_children = "filter(array(part, 2 * part + 1, 2 * part + 2), n -> n < parts)"
@@ -55,7 +55,7 @@ def _tiled(texts: DataFrame, tile_texts: int) -> DataFrame:
     """Cut each ``group`` into as many ``parts`` as it fills tiles, and give each text its part."""
     parts = F.expr(f"ceil(sum({_places(tile_texts)}) / {tile_texts})").alias("parts")
     sized = texts.join(texts.groupBy("group").agg(parts), "group")
-    return materialize(sized.selectExpr("id", "group", "parts", "pmod(xxhash64(id), parts) AS part"))
+    return materialize(sized.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("size"))
 
 
 def _unsettled(members: DataFrame, tiles: DataFrame, roots: DataFrame) -> DataFrame:
