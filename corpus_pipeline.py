@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from metricloom.llm.mixing import mix
 from metricloom.llm.near_duplicates import drop_near_duplicates
 from metricloom.llm.tables import DOCUMENTS, LABELS, read_corpus_table
 from metricloom.llm.toxicity import drop_toxic, fit_from_labels
-from metricloom.sources.scratch import materialize
+from metricloom.session import build_session
+from metricloom.sources.scratch import materialize, write_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +55,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn, passing each result on as a table in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages in turn, each to the Parquet table that the one before it wrote.
+
+    The tables stay under ``output_dir``, by the names of the stages. Without it they are scratch.
+    """
     docs = read_corpus_table(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        docs = write_table(result, f"{output_dir}/{name}") if output_dir else materialize(result)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="holds documents and labels as Parquet")
+    parser.add_argument("--output-dir", required=True, help="a new folder for each stage's table")
+    options = parser.parse_args()
+    corpus = run(build_session("corpus pipeline"), options.data_dir, options.output_dir)
+    corpus.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()

@@ -142,8 +142,12 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, samp
     assert encoded == [(doc_id, WHOLE.encode_ordinary(text)) for doc_id, text in mixed]
 
 
-def test_the_pipeline_runs_on_odd_and_on_empty_tables(spark, odd_corpus, empty_corpus):
-    runs = (partial(corpus_pipeline.run, spark, folder) for folder in (odd_corpus, empty_corpus))
-    odd, empty = side_by_side(spark, *runs)
+def test_the_pipeline_runs_on_odd_and_on_empty_tables(spark, odd_corpus, empty_corpus, tmp_path):
+    odd, empty = side_by_side(
+        spark,
+        lambda: corpus_pipeline.run(spark, odd_corpus, str(tmp_path)),
+        lambda: corpus_pipeline.run(spark, empty_corpus),
+    )
+    assert {table.name for table in tmp_path.iterdir()} == set(dict(corpus_pipeline.STAGES))
     assert odd.dtypes == empty.dtypes and empty.isEmpty()
     assert odd.where("n_tokens = size(token_ids)").count() == odd.count() > 100
