@@ -63,3 +63,8 @@ def to_rows(matrix: np.ndarray) -> pa.ListArray:
 def from_rows(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The matrix of an Arrow column whose lists all have ``width`` values."""
     return from_lists(lists)[0].reshape(len(lists), width)
+
+
+def to_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    """An Arrow column of structs with these fields."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

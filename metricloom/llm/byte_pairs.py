@@ -13,7 +13,7 @@ cannot have moved a border of the split pattern near it. The window doubles unti
 
 import base64
 import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property, reduce
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -26,8 +26,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName
-from metricloom.llm.arrays import expand, from_lists, offsets_of, to_lists
-from metricloom.llm.tasks import map_texts, portions
+from metricloom.llm.arrays import expand, from_lists, to_lists
+from metricloom.llm.tasks import PORTION_BYTES, map_texts, portions
 from metricloom.session import share_package
 
 # Splits text into contractions, words, numbers, punctuation and white space before any merge.
@@ -37,7 +37,6 @@ _PATTERN_CONTEXT = 16
 
 _LONGEST_WINDOW = 2**14
 _LEAF_TOKENS = 256
-_PORTION_TOKENS = 2**18
 
 
 class BytePairTokenizer:
@@ -67,14 +66,11 @@ class BytePairTokenizer:
         """The bytes that the ids stand for. An id that is null or unknown fails the job."""
         codec = self._codec
 
-        def decode_all(rows: pa.Array) -> pa.Array:
-            values, lengths = _unpack(rows) if packed else from_lists(rows)
-            starts = offsets_of(lengths)
-            decoded = [
-                codec.value.decode(values[starts[part.start] : starts[part.stop]], lengths[part])
-                for part in portions(lengths, _PORTION_TOKENS)
-            ]
-            return pa.concat_arrays(decoded)
+        def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for rows in batches:
+                sizes = pc.binary_length(rows) if packed else rows.value_lengths()
+                for part in portions(sizes.fill_null(0).to_numpy(), PORTION_BYTES):
+                    yield codec.value.decode(*(_unpack if packed else from_lists)(rows[part]))
 
         return F.arrow_udf(decode_all, "binary")(ids)
 

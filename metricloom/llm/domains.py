@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.arrays import from_rows, to_rows
+from metricloom.llm.arrays import from_rows, to_rows, to_structs
 from metricloom.llm.frames import bounded_sample
 from metricloom.llm.linear import fit_softmax, softmax
 from metricloom.llm.tasks import map_texts
@@ -26,15 +26,19 @@ class DomainModel:
     domains: tuple[str, ...]
     weights: np.ndarray
 
+    def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each of a few texts, its number of words and a row of posteriors."""
+        words = spaced_words(texts)
+        # einsum adds in one fixed order, so a text scores the same in every batch.
+        margins = np.einsum("tf,df->td", _features(words, len(texts)), self.weights.T.copy())
+        return np.bincount(words.texts, minlength=len(texts)), softmax(margins)
+
     def describe(self, text: str = "text") -> Column:
         """A struct of the text's ``n_words`` and its ``posteriors``. A null text is empty."""
 
         def describe_all(texts: pa.Array) -> pa.Array:
-            words = spaced_words(texts)
-            # einsum adds in one fixed order, so a text scores the same in every batch.
-            margins = np.einsum("tf,df->td", _features(words, len(texts)), self.weights.T.copy())
-            fields = [np.bincount(words.texts, minlength=len(texts)), to_rows(softmax(margins))]
-            return pa.StructArray.from_arrays(fields, ["n_words", "posteriors"])
+            n_words, posteriors = self.classify(texts)
+            return to_structs(n_words=n_words, posteriors=to_rows(posteriors))
 
         return map_texts(text, describe_all, "struct<n_words long, posteriors array<double>>")
 

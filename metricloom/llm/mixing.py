@@ -10,7 +10,7 @@ and of the few numbers of each step so far, so no per-document state is stored o
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.columns import quoted
 from metricloom.functions.draws import uniform_draw
-from metricloom.llm.arrays import from_rows, to_rows
+from metricloom.llm.arrays import from_rows, to_rows, to_structs
 from metricloom.llm.domains import DomainModel
 from metricloom.llm.frames import element_sums, unused_name
+from metricloom.llm.tasks import map_texts
 from metricloom.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -102,15 +103,14 @@ def with_rates(
     The whole part of a rate is certain and its fraction is drawn from the seed and the id, so rows
     with equal or null ids draw alike. A null or empty text has no tokens, but still a rate.
     """
-    domains = mixture.model.domains
 
-    def add_rate(rows: pa.Array) -> pa.Array:
-        rates, _ = mixture.replay(from_rows(rows.field("posteriors"), len(domains)))
-        return pa.StructArray.from_arrays([*rows.flatten(), rates], ["n", "posteriors", "rate"])
+    def rate_all(texts: pa.Array) -> pa.Array:
+        n_words, posteriors = mixture.model.classify(texts)
+        rates, _ = mixture.replay(posteriors)
+        return to_structs(n=n_words, posteriors=to_rows(posteriors), rate=rates)
 
-    layout = "struct<n long, posteriors array<double>, rate double>"
-    rated = F.arrow_udf(add_rate, layout)(mixture.model.describe(text))
-    names = F.array(*map(F.lit, domains)).cast("array<string>")
+    rated = map_texts(text, rate_all, "struct<n long, posteriors array<double>, rate double>")
+    names = F.array(*map(F.lit, mixture.model.domains)).cast("array<string>")
     draw = uniform_draw(F.lit("mixture"), F.lit(seed), doc_id)
     return docs.withColumns(
         {
@@ -132,7 +132,9 @@ def mix(
     return with_rates(packed, mixture, seed, doc_id, text).select(row, copies).select(f"{row}.*")
 
 
-def _token_sums(members: DataFrame, n_domains: int, n_factors: int, factors) -> np.ndarray:
+def _token_sums(
+    members: DataFrame, n_domains: int, n_factors: int, factors: Callable
+) -> np.ndarray:
     """Tokens per domain, once for each row of multipliers that ``factors(posteriors)`` gives."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,8 +47,10 @@ def map_texts(
     """
     share_package()
 
-    def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[p]) for p in text_portions(texts, portion_bytes)])
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for portion in text_portions(texts, portion_bytes):
+                yield function(texts[portion])
 
     udf = F.arrow_udf(in_portions, result_type)
     return (udf if inline else udf.asNondeterministic())(whole_text(text))

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, plan_of
 
 LONG_TEXT = " ".join(f"word{n % 9973}" for n in range(120_000))
 ODD_TEXTS = (None, "", " \n\t", "one", "one", "Ёж 🦔\0 <s> <|endoftext|>", "x" * 70_000, LONG_TEXT)
@@ -37,3 +37,9 @@ def assert_extras_survive(result: DataFrame, replaced: str = "") -> None:
     row = result.drop("text").first()
     changed = {name for name in CLASHING_NAMES.split() if row[name] != "extra"}
     assert changed == set(replaced.split())
+
+
+def assert_one_pass(result: DataFrame) -> None:
+    """The texts go through Python once and are not shuffled."""
+    plan = plan_of(result)
+    assert plan.count("in_portions(") == 1 and "Exchange" not in plan, plan

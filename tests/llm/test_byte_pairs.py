@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 
 from metricloom.llm.byte_pairs import SPLIT_PATTERN, BytePairTokenizer, TreeCodec, read_ranks
 from metricloom.llm.recipe import RANK_FILE
-from tests.llm.corpus import ODD_TEXTS, documents
-from tests.support import evaluate, plan_of
+from tests.llm.corpus import ODD_TEXTS, assert_one_pass, documents
+from tests.support import evaluate
 
 RANKS = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
 WHOLE = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
@@ -68,7 +68,7 @@ def test_columns_of_odd_texts_make_the_round_trip(spark, packed):
 def test_ids_that_are_both_kept_and_decoded_are_encoded_once(spark):
     tokenizer = BytePairTokenizer(spark, RANKS)
     encoded = documents(spark, ["text"]).select(tokenizer.encode("text").alias("ids"))
-    assert plan_of(encoded.select("ids", tokenizer.decode("ids"))).count("in_portions(") == 1
+    assert_one_pass(encoded.select("ids", tokenizer.decode("ids")))
 
 
 @pytest.mark.parametrize("unknown", [-1, len(RANKS) + 5])

@@ -10,7 +10,7 @@ from metricloom.llm.boosting import fit_boosted_trees
 from metricloom.llm.dom import parse
 from metricloom.llm.dom_features import Forest
 from metricloom.llm.main_text import decode, extract_main_text, fit_extractor, main_texts
-from tests.llm.corpus import assert_extras_survive, prose, with_clashing_columns
+from tests.llm.corpus import assert_extras_survive, assert_one_pass, prose, with_clashing_columns
 from tests.support import frame
 
 LAYOUTS = {
@@ -139,3 +139,4 @@ def test_null_empty_huge_deep_and_repeated_pages(spark, model):
     found = extract_main_text(pages, model)
     assert found.where("text = known AND n_chars = length(known)").count() == len(rows)
     assert_extras_survive(found)
+    assert_one_pass(found)

@@ -11,6 +11,7 @@ from metricloom.llm.mixing import fit_mixture, mix, with_rates
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_extras_survive,
+    assert_one_pass,
     documents,
     prose,
     with_clashing_columns,
@@ -54,6 +55,7 @@ def test_expected_tokens_match_the_targets_and_so_does_the_drawn_mix(corpus, mod
     mixture = fit_mixture(corpus, model, WEIGHTS, size=0.8)
     assert expected_tokens(corpus, mixture) == pytest.approx([0.24, 0.24, 0.32], abs=1e-4)
     mixed = mix(corpus, mixture)
+    assert_one_pass(mixed)
     counts = dict(mixed.groupBy("domain").count().collect())
     assert counts["code"] == pytest.approx(0.24 * 3000, rel=0.08)
     assert_same_rows(mix(corpus.repartition(3), mixture), mixed.collect())

@@ -11,8 +11,14 @@ from hypothesis import strategies as st
 from metricloom.llm import recipe
 from metricloom.llm.piece_model import SPACE, PieceModel, read_piece_model
 from metricloom.llm.token_counts import TokenCounter, count_tokens
-from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, with_clashing_columns
-from tests.support import assert_same_rows, plan_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_extras_survive,
+    assert_one_pass,
+    documents,
+    with_clashing_columns,
+)
+from tests.support import assert_same_rows
 
 MODEL = recipe.piece_model()
 LIBRARY = sentencepiece.SentencePieceProcessor(
@@ -51,7 +57,7 @@ def test_odd_texts_are_counted_in_one_pass(spark):
     expected = [(len(t.encode()), n, n > 1) for t, n in zip(texts, library_counts(texts))]
     assert_same_rows(counted.select("n_bytes", "n_tokens", "over_limit"), expected)
     assert_extras_survive(counted, replaced="n_tokens")
-    assert plan_of(counted).count("in_portions(") == 1 and "Exchange" not in plan_of(counted)
+    assert_one_pass(counted)
 
 
 def test_a_model_of_another_kind_is_refused(tmp_path):

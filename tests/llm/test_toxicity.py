@@ -13,6 +13,7 @@ from tests.llm.corpus import (
     LONG_TEXT,
     ODD_TEXTS,
     assert_extras_survive,
+    assert_one_pass,
     documents,
     prose,
     with_clashing_columns,
@@ -59,6 +60,7 @@ def test_odd_texts_are_clean_and_a_long_text_is_read_to_its_end(spark, chain):
     scored = toxicity.score_toxicity(docs, chain)
     assert scored.where("is_toxic").select("doc_id").collect() == [(len(ODD_TEXTS),)]
     assert_extras_survive(scored, replaced="is_toxic")
+    assert_one_pass(scored)
     kept = toxicity.drop_toxic(docs, chain)
     assert (kept.columns, kept.count()) == (docs.columns, len(ODD_TEXTS))
 
