@@ -63,7 +63,9 @@ def fit_boosted_trees(
     return BoostedTrees(split_features, thresholds, leaves)
 
 
-def _best_splits(bins: np.ndarray, node: np.ndarray, n_nodes: int, moments: tuple):
+def _best_splits(
+    bins: np.ndarray, node: np.ndarray, n_nodes: int, moments: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature and the last bin that goes left."""
     gains, cells = [], node * _N_BINS
     for feature_bins in bins:

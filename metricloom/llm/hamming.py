@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName
-from metricloom.llm.arrays import expand, from_lists, offsets_of
+from metricloom.llm.arrays import expand, from_lists, offsets_of, runs_of
 from metricloom.llm.tasks import portions
 from metricloom.llm.top_k import first_copies, meet_in_blocks, nearest_per_query, ranked_neighbours
 from metricloom.session import share_package
@@ -31,7 +31,7 @@ _CELL = ["segment", "prefix"]
 _ROUTED = "query_id long, code binary, bound int, segment int, prefix long"
 _HITS = "query_id long, distance int, neighbour_id long"
 _NO_HITS = "CAST(array() AS array<struct<distance int, neighbour_id long>>)"
-_ROUTED_ROWS = 2**16
+_PORTION_ROWS = 2**16
 
 
 def sign_code(vector: ColumnOrName) -> Column:
@@ -69,10 +69,9 @@ def nearest_codes(
     lengths = rows.groupBy(F.length("code").alias("n_bytes")).count()
     n_bytes, n_rows = lengths.orderBy(F.desc("count"), "n_bytes").first() or (1, 0)
     rows, queries = (side.where(F.length("code") == n_bytes) for side in (rows, queries))
-    queries = materialize(queries)
 
     layout = _Layout.for_index(8 * n_bytes, n_rows, cell_rows)
-    distinct = queries.groupBy("code").agg(F.min("id").alias("query_id"))
+    distinct = materialize(queries.groupBy("code").agg(F.min("id").alias("query_id")))
     answers = _search(*_build_index(rows, layout, cell_rows), layout, distinct, n_wanted)
     return ranked_neighbours(queries.join(answers, "code"), k, skip_own)
 
@@ -162,7 +161,9 @@ def _in_cells(batch: pa.RecordBatch, segment: int, prefixes: np.ndarray) -> pa.R
     return batch.append_column("segment", segments).append_column("prefix", pa.array(prefixes))
 
 
-def _route(layout: _Layout, steps: range, batches: Iterator[pa.RecordBatch]):
+def _route(
+    layout: _Layout, steps: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Copy each query to the cells whose prefix lies within its radius."""
     widest = layout.radius(0, steps[-1])
     bits = [1 << place for place in range(layout.prefix_bits)]
@@ -173,9 +174,7 @@ def _route(layout: _Layout, steps: range, batches: Iterator[pa.RecordBatch]):
             prefixes = layout.split(codes, segment)[0]
             radii = layout.radius(segment, last_steps)
             n_cells = np.searchsorted(np.bitwise_count(flips), radii, side="right")
-            for portion in portions(n_cells, _ROUTED_ROWS):
-                query, flip = expand(n_cells[portion])
-                query += portion.start
+            for query, flip in _expand_in_portions(n_cells):
                 yield _in_cells(batch.take(query), segment, prefixes[query] ^ flips[flip])
 
 
@@ -183,41 +182,50 @@ def _prober(layout: _Layout, steps: range, k: int) -> Callable:
     """A function that probes one cell's table in the given steps and verifies what it finds."""
 
     def probe(cell: pa.Table, queries: pa.Table) -> pa.Table:
-        hits = [np.empty((0, 3), np.int64)]
-        if len(cell) and len(queries):
-            ids, codes = cell["id"].to_numpy(), layout.matrix(cell["code"])
-            for query_id, code, bound, found in _candidates(layout, steps, codes, queries):
-                distances = np.bitwise_count(codes[found] ^ code).sum(axis=1, dtype=np.int64)
-                verified = np.column_stack([np.full(len(found), query_id), distances, ids[found]])
-                close = verified[distances <= bound]
-                hits.append(close[np.lexsort(close.T[::-1])[:k]])
-        query_ids, distances, neighbours = np.concatenate(hits).T
-        columns = [query_ids, distances.astype(np.int32), neighbours]
+        ids, query_ids = cell["id"].to_numpy(), queries["query_id"].to_numpy()
+        codes, asked = layout.matrix(cell["code"]), layout.matrix(queries["code"])
+        bounds, hits = queries["bound"].to_numpy(), [(ids[:0], np.empty(0, np.int32), ids[:0])]
+        for query, row in _candidates(layout, steps, codes, asked, queries):
+            distance = np.bitwise_count(codes[row] ^ asked[query]).sum(axis=1, dtype=np.int32)
+            close = np.flatnonzero(distance <= bounds[query])
+            in_order = close[np.lexsort((ids[row[close]], distance[close], query[close]))]
+            best = in_order[expand(runs_of(query[in_order])[1])[1] < k]
+            hits.append((query_ids[query[best]], distance[best], ids[row[best]]))
+        columns = list(map(np.concatenate, zip(*hits)))
         return pa.table(columns, ["query_id", "distance", "neighbour_id"])
 
     return probe
 
 
-def _candidates(layout: _Layout, steps: range, codes: np.ndarray, queries: pa.Table):
-    """Each query's id, code and bound, and the rows in the buckets that it has not yet probed."""
+def _candidates(
+    layout: _Layout, steps: range, codes: np.ndarray, asked: np.ndarray, queries: pa.Table
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the numbers of the queries and of the rows in buckets that they newly probe."""
+    if not (len(codes) and len(queries)):
+        return
     segment, prefix = (queries[name][0].as_py() for name in _CELL)
     suffixes, n_buckets = layout.split(codes, segment)[1], 2 ** layout.suffix_bits(segment)
     by_bucket, sizes = np.argsort(suffixes), np.bincount(suffixes, minlength=n_buckets)
     starts = offsets_of(sizes)
-    flips = np.argsort(np.bitwise_count(np.arange(n_buckets)))
-    flipped = np.bitwise_count(flips).astype(np.int64)
 
-    asked, bounds = layout.matrix(queries["code"]), queries["bound"].to_numpy()
+    # Sorted by their number of bits, the flips of a range of radii are a slice.
+    flips = np.argsort(np.bitwise_count(np.arange(n_buckets)))
     own_prefixes, own_suffixes = layout.split(asked, segment)
     spent = np.bitwise_count(own_prefixes ^ prefix).astype(np.int64)
     firsts, lasts = (
-        np.searchsorted(flipped, layout.radius(segment, step) - spent, side="right")
-        for step in (steps.start - 1, np.minimum(bounds, steps[-1]))
+        np.searchsorted(np.bitwise_count(flips), layout.radius(segment, step) - spent, side="right")
+        for step in (steps.start - 1, np.minimum(queries["bound"], steps[-1]))
     )
-    for n, query_id in enumerate(queries["query_id"].to_pylist()):
-        buckets = own_suffixes[n] ^ flips[firsts[n] : lasts[n]]
-        bucket, place = expand(sizes[buckets])
-        yield query_id, asked[n], bounds[n], by_bucket[starts[buckets][bucket] + place]
+    for query, flip in _expand_in_portions(lasts - firsts):
+        buckets = own_suffixes[query] ^ flips[firsts[query] + flip]
+        for probed, place in _expand_in_portions(sizes[buckets]):
+            yield query[probed], by_bucket[starts[buckets[probed]] + place]
+
+
+def _expand_in_portions(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for portion in portions(lengths, _PORTION_ROWS):
+        run, place = expand(lengths[portion])
+        yield run + portion.start, place
 
 
 def _with_hits(pending: DataFrame, hits: DataFrame, k: int, n_bits: int) -> DataFrame:

@@ -61,7 +61,9 @@ def fit_logistic(
     return minimize(loss_and_slope, np.zeros(len(spread)), tolerance=1e-5, max_steps=200) * spread
 
 
-def fit_softmax(features: np.ndarray, classes: np.ndarray, n_classes: int, spread: float):
+def fit_softmax(
+    features: np.ndarray, classes: np.ndarray, n_classes: int, spread: float
+) -> np.ndarray:
     """A column of weights per class, each weight with a normal prior of this standard deviation."""
     truth = np.eye(n_classes)[classes]
     shape = (features.shape[1], n_classes)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import quoted
+from metricloom.functions.columns import named, quoted
 from metricloom.functions.draws import uniform_draw
 from metricloom.llm.arrays import from_rows, to_rows, to_structs
 from metricloom.llm.domains import DomainModel
@@ -60,18 +60,22 @@ def fit_mixture(
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     max_steps: int = 100,
+    tokens: str | None = None,
     text: str = "text",
 ) -> Mixture:
     """Fit rates that give ``size`` times the corpus's tokens, shared out by ``weights``.
 
-    Tokens are the words between white space. Weights are scaled to add up to one over the model's
-    domains, and a domain without one gets 0. If none of them has any, all rates equal ``size``.
-    Targets that no rates can meet within ``tolerance`` of all tokens are approached and logged.
+    ``tokens`` names a column of counts, in which null is 0; without it, words count as tokens.
+    Weights are scaled to add up to one over the model's domains, and a domain without one gets 0.
+    If none of them has any, all rates equal ``size``. Targets that no rates can meet within
+    ``tolerance`` of all tokens are approached and logged.
     """
     if min([size, max_rate, *weights.values()]) < 0:
         raise ValueError("weights, size and max_rate must not be negative")
     n_domains = len(model.domains)
-    members = materialize(docs.select(model.describe(text).alias("row")).select("row.*"))
+    described = model.describe(text)
+    length = F.coalesce(tokens, F.lit(0)) if tokens else described["n_words"]
+    members = materialize(docs.select(*named(n_tokens=length, posteriors=described["posteriors"])))
     overlap = _token_sums(members, n_domains, n_domains, lambda posteriors: posteriors.T)
     n_tokens = overlap.sum()
     shares = np.array([weights.get(domain, 0.0) for domain in model.domains])
@@ -98,7 +102,7 @@ def fit_mixture(
 def with_rates(
     docs: DataFrame, mixture: Mixture, seed: int = 0, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Add ``n_tokens``, ``posteriors`` by domain, ``rate`` and the ``n_copies`` drawn at that rate.
+    """Add the words as ``n_tokens``, ``posteriors`` by domain, ``rate`` and the ``n_copies`` drawn.
 
     The whole part of a rate is certain and its fraction is drawn from the seed and the id, so rows
     with equal or null ids draw alike. A null or empty text has no tokens, but still a rate.
@@ -140,7 +144,7 @@ def _token_sums(
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             posteriors = from_rows(batch["posteriors"], n_domains)
-            sums = (np.array(factors(posteriors)) * batch["n_words"].to_numpy()) @ posteriors
+            sums = (np.array(factors(posteriors)) * batch["n_tokens"].to_numpy()) @ posteriors
             yield pa.record_batch([to_rows(sums.reshape(1, sums.size))], ["sums"])
 
     if not n_domains:

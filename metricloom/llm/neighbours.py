@@ -182,7 +182,9 @@ def _window_scorer(window: int, width: int, k: int) -> Callable:
     return score
 
 
-def _best_in_spans(rows: pa.Table, queries: pa.Table, spans: list[slice], width: int, k: int):
+def _best_in_spans(
+    rows: pa.Table, queries: pa.Table, spans: list[slice], width: int, k: int
+) -> pa.Table:
     """Each query's ``k`` nearest in its span. A matrix product shortlists; differences decide."""
     ids, vectors = rows["id"].to_numpy(), _matrix(rows, width)
     query_ids, asked = queries["query_id"].to_numpy(), _matrix(queries, width)

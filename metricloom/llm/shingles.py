@@ -50,7 +50,7 @@ class Similarity:
     n_words: int = 5
     percent: int = 75
 
-    def __post_init__(self):
+    def __post_init__(self) -> None:
         if self.n_words < 1 or not 60 <= self.percent <= 100:
             raise ValueError("n_words must be at least 1, and percent from 60 to 100")
 

@@ -74,7 +74,7 @@ class TokenCounter:
             flat[start : start + len(text)] = symbols.take(code_points)
         return flat.reshape(-1, self.chunk_length), firsts
 
-    def _state_maps(self, chunks: np.ndarray, firsts: np.ndarray):
+    def _state_maps(self, chunks: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Sorted pairs of chunk and entry state; for each, the pair it leads to and its tokens.
 
         Every chunk first runs from one likely state. Whenever a chunk is left in a state that the

@@ -150,7 +150,9 @@ def drop_toxic(
     return docs.where(F.array_max(_scores(chain, text)) <= threshold)
 
 
-def out_of_fold(terms: Presence, inputs: np.ndarray, truth: np.ndarray, fold: np.ndarray):
+def out_of_fold(
+    terms: Presence, inputs: np.ndarray, truth: np.ndarray, fold: np.ndarray
+) -> np.ndarray:
     """Each row's probability from a link that was fitted without the labels of its fold."""
     chances = np.zeros(len(truth))
     for held_out in (fold == number for number in np.unique(fold)):

@@ -97,10 +97,12 @@ class CountingTransducer:
             for suffix, before, uncounted in state
             if (stand_in := self._stand_in(before, suffix + letter)) is not None
         ]
-        for suffix, before, uncounted in ends:
-            if suffix in self._scores and self._may_follow(before, suffix):
-                break
-        ends.append(("", suffix, uncounted + 1))
+        finished = (
+            ("", suffix, uncounted + 1)
+            for suffix, before, uncounted in ends
+            if suffix in self._scores and self._may_follow(before, suffix)
+        )
+        ends.append(next(finished))
         emitted = min(uncounted for _, _, uncounted in ends)
         counted = [(suffix, before, uncounted - emitted) for suffix, before, uncounted in ends]
         return tuple(map(self._open_ends.setdefault, counted, counted)), emitted

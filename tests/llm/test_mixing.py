@@ -61,6 +61,13 @@ def test_expected_tokens_match_the_targets_and_so_does_the_drawn_mix(corpus, mod
     assert_same_rows(mix(corpus.repartition(3), mixture), mixed.collect())
 
 
+def test_given_token_counts_take_the_place_of_words(corpus, model):
+    counted = corpus.withColumn("pieces", F.expr("if(domain = 'code', 40, nvl2(domain, 10, NULL))"))
+    mixture = fit_mixture(counted, model, WEIGHTS, tokens="pieces")
+    share = "sum(rate * pieces * posteriors['code']) / sum(pieces)"
+    assert with_rates(counted, mixture).selectExpr(share).first()[0] == pytest.approx(0.3, abs=1e-4)
+
+
 def test_rates_stay_within_their_bounds_when_the_first_step_would_leave_them(corpus, model):
     mixture = fit_mixture(corpus, model, {"code": 20, "law": 77, "news": 3}, max_rate=5)
     assert len(mixture.steps) > 1
