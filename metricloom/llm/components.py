@@ -1,37 +1,40 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-A step is an aggregate and a join, so no node's neighbours ever have to fit into one task.
+A step is an aggregate and a join, so no node's neighbours ever have to fit into one task. It turns
+each edge into at most one other, so the first count bounds all later tables.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.llm.frames import BoundedJoins
 from metricloom.sources.scratch import materialize
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """From two columns of linked ids, each ``id`` that is not its component's smallest ``root``."""
     edges = _downwards(links)
+    joins = BoundedJoins(2 * edges.count())
     while not _is_stars(edges):
-        both_ways = _with_lowest(edges.union(edges.select("root", "id")))
+        both_ways = _with_lowest(edges.union(edges.select("root", "id")), joins)
         larger = both_ways.where("root > id").selectExpr("root AS id", "lowest AS root")
-        moved = _with_lowest(larger).selectExpr("explode(array(id, root))", "lowest")
+        moved = _with_lowest(larger, joins).selectExpr("if(root = lowest, id, root)", "lowest")
         edges = _downwards(moved)
-    return edges
+    return edges.distinct()
 
 
 def _downwards(links: DataFrame) -> DataFrame:
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS id", "least(a, b) AS root")
-    return materialize(ordered.where("id != root").distinct())
+    return materialize(ordered.where("id != root"))
 
 
-def _with_lowest(edges: DataFrame) -> DataFrame:
+def _with_lowest(edges: DataFrame, joins: BoundedJoins) -> DataFrame:
     lowest = edges.groupBy("id").agg(F.least(F.min("root"), F.col("id")).alias("lowest"))
-    return edges.join(lowest, "id")
+    return joins.by_group(edges, lowest, "id")
 
 
 def _is_stars(edges: DataFrame) -> bool:
-    """Whether every id that points to a root has no other edge."""
-    ends = edges.selectExpr("stack(2, id, true, root, false) AS (node, points)")
-    is_inner = (F.bool_or("points") & (F.count("*") > 1)).alias("is_inner")
-    return ends.groupBy("node").agg(is_inner).where("is_inner").isEmpty()
+    """Whether every id that points to a root has no other neighbour."""
+    ends = edges.union(edges.select("root", "id")).groupBy("id")
+    is_inner = F.expr("min(root) < id AND min(root) < max(root)").alias("is_inner")
+    return ends.agg(is_inner).where("is_inner").isEmpty()

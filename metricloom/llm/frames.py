@@ -2,14 +2,34 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.draws import uniform_draw
 from metricloom.llm.tasks import whole_text
+from metricloom.operators.pinned import Pinned
 
-BROADCAST_IDS = 1_000_000
+BROADCAST_IDS = 500_000
+
+
+@dataclass(frozen=True)
+class BoundedJoins:
+    """Joins to tables of a few numbers per row that are known to have at most ``n_rows`` rows.
+
+    Up to ``BROADCAST_IDS`` rows are broadcast, which spares the other side a shuffle.
+    """
+
+    n_rows: int
+
+    def side(self, table: DataFrame) -> DataFrame:
+        """The table, ready for a join on a key that is not skewed."""
+        return F.broadcast(table) if self.n_rows <= BROADCAST_IDS else table
+
+    def by_group(self, df: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
+        """Join a summary to the rows of its groups. Beyond the limit, large groups are salted."""
+        return Pinned(summary, is_small=self.n_rows <= BROADCAST_IDS).join_to(df, keys)
 
 
 def unused_name(df: DataFrame, wish: str) -> str:
@@ -50,12 +70,8 @@ def labelled_sample(
 
 
 def filter_by_ids(df: DataFrame, doc_id: str, ids: DataFrame, how: str) -> DataFrame:
-    """A 'left_semi' or 'left_anti' join with a stored table of one integer column.
-
-    Up to ``BROADCAST_IDS`` ids are broadcast, which spares the rows of ``df`` a shuffle.
-    """
-    ids = ids.toDF(doc_id)
-    side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    """A 'left_semi' or 'left_anti' join with a stored table of one integer column."""
+    side = BoundedJoins(ids.count()).side(ids.toDF(doc_id))
     return df.join(side, df[doc_id] == side[doc_id], how)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import quoted
-from metricloom.llm.frames import filter_by_ids
+from metricloom.llm.frames import BoundedJoins, filter_by_ids
 from metricloom.llm.segment_index import SegmentIndex, summarize
 from metricloom.llm.shingles import Similarity
 from metricloom.llm.tasks import whole_text
@@ -24,7 +24,7 @@ from metricloom.sources.scratch import materialize
 class TaskSizes:
     """How much one task holds at a time. These bound memory and do not affect the result."""
 
-    bucket_postings: int = 2**20
+    bucket_postings: int = 2**19
     tile_texts: int = 1024
 
 
@@ -42,22 +42,9 @@ def duplicate_groups(
     links with nothing. Rows with a null id are left out, and of rows with the same id the one with
     the greatest text counts.
     """
-    share_package()
     identified = _one_row_per_id(docs.dropna(subset=doc_id), doc_id, text)
-    texts = identified.select(F.col(doc_id).cast("long"), whole_text(text)).toDF("id", "text")
-    summaries = materialize(summarize(texts, similarity))
-    index = SegmentIndex.plan(texts, similarity, sizes.bucket_postings)
-    suspects = materialize(index.screen(texts, summaries))
-
-    firsts = (F.min_by(name, "id").alias(name) for name in suspects.drop("fingerprint").columns)
-    originals = materialize(suspects.groupBy("fingerprint").agg(*firsts))
-    own_texts = materialize(filter_by_ids(texts, "id", originals.select("id"), "left_semi"))
-    members = materialize(index.canopies(own_texts, originals))
-    roots = verified_components(members, own_texts, similarity, sizes.tile_texts)
-
-    labels = originals.join(roots, "id", "left").selectExpr("fingerprint", "nvl(root, id) AS root")
-    grouped = suspects.join(labels, "fingerprint").select("id", "root")
-    return summaries.join(grouped, "id", "left").select(
+    summaries, surplus = _join(identified.select(doc_id, text), similarity, sizes)
+    return summaries.join(BoundedJoins(surplus.count()).side(surplus), "id", "left").select(
         F.col("id").alias(doc_id),
         F.col("size").alias("n_shingles"),
         F.coalesce("root", "id").alias("component_id"),
@@ -76,12 +63,33 @@ def drop_near_duplicates(
     Documents without words and rows with a null id all stay. A repeated id keeps one row.
     """
     identified = _one_row_per_id(docs.dropna(subset=doc_id), doc_id, text)
-    groups = duplicate_groups(identified.select(doc_id, text), similarity, sizes, doc_id, text)
-    surplus = materialize(groups.where(F.col(doc_id) != F.col("component_id")).select(doc_id))
-    kept = filter_by_ids(identified, doc_id, surplus, "left_anti")
+    _, surplus = _join(identified.select(doc_id, text), similarity, sizes)
+    kept = filter_by_ids(identified, doc_id, surplus.select("id"), "left_anti")
     return kept.union(docs.where(F.col(doc_id).isNull()))
 
 
+def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> tuple[DataFrame, DataFrame]:
+    """From ids and texts: all summaries, and each ``id`` whose group has a smaller ``root``."""
+    share_package()
+    texts = docs.select(docs[0].cast("long").alias("id"), whole_text(docs[1]).alias("text"))
+    summaries = materialize(summarize(texts, similarity))
+    index = SegmentIndex.plan(texts, similarity, sizes.bucket_postings)
+    suspects = materialize(index.screen(texts, summaries))
+
+    joins = BoundedJoins(suspects.count())
+    firsts = suspects.groupBy("fingerprint").agg(F.min("id").alias("original"))
+    copies = materialize(joins.by_group(suspects, firsts, "fingerprint"))
+    originals = copies.where("id = original")
+    own_texts = materialize(filter_by_ids(texts, "id", originals.select("id"), "left_semi"))
+    members = materialize(index.canopies(own_texts, originals))
+    roots = verified_components(members, own_texts, similarity, sizes.tile_texts)
+
+    labels = originals.join(joins.side(roots), "id", "left").select("original", "root")
+    grouped = joins.by_group(copies.select("id", "original"), labels, "original")
+    surplus = grouped.selectExpr("id", "coalesce(root, original) AS root").where("id != root")
+    return summaries, materialize(surplus)
+
+
 def _one_row_per_id(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The ids are checked first, as unique ones spare the texts a shuffle."""
     if docs.groupBy(F.col(doc_id).alias("id")).count().where("count > 1").isEmpty():

@@ -44,7 +44,7 @@ _HITS = f"{_SHARED}, n_whole array<int>, n_short array<int>, leader array<long>"
 _MEMBERS = "id long, size long, home long, leader long, grade long, probes boolean"
 
 _BATCH_BYTES = 2**22
-_BUCKETS_PER_TASK = 8
+_BUCKETS_PER_TASK = 4
 _SAMPLED_PER_LIST = 16
 _MAX_CROWDED_LISTS = 2**19
 # A text's home is the first leader who heads at least one in so many of its lists.
@@ -139,7 +139,7 @@ class SegmentIndex:
         n_tasks = max(math.ceil(least_buckets / _BUCKETS_PER_TASK), 2 * n_cores)
         n_buckets = n_tasks * math.ceil(least_buckets / n_tasks)
 
-        def task_per_bucket(rows: DataFrame) -> GroupedData:
+        def by_bucket(rows: DataFrame) -> GroupedData:
             return rows.repartitionById(n_tasks, "bucket").groupBy("bucket")
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,16 +147,18 @@ class SegmentIndex:
                 yield self._deal(ids, tags if in_full else tags & GUEST, signatures, n_buckets)
 
         def answer(bucket: pa.Table) -> pa.Table:
-            hits = self._hits(**_unpack(bucket))
+            hits = self._hits(_unpack(bucket))
             sent = hits if in_full else {name: hits[name] for name in ("id", "tag")}
             return pa.table(_pack(_spread(hits["id"]) % n_buckets, **sent))
 
-        buckets = task_per_bucket(texts.mapInArrow(deal, _POSTINGS))
+        buckets = by_bucket(texts.mapInArrow(deal, _POSTINGS))
         hits = buckets.applyInArrow(answer, _HITS if in_full else _SHARED)
         owners = summaries.withColumn("bucket", F.expr(f"int(spread % {n_buckets})"))
-        return task_per_bucket(hits).cogroup(task_per_bucket(owners))
+        return by_bucket(hits).cogroup(by_bucket(owners))
 
-    def _deal(self, ids: np.ndarray, tags: np.ndarray, signatures: np.ndarray, n_buckets: int):
+    def _deal(
+        self, ids: np.ndarray, tags: np.ndarray, signatures: np.ndarray, n_buckets: int
+    ) -> pa.RecordBatch:
         """Half of a signature picks the bucket and half is its key; a clash only adds candidates.
 
         A posting of a crowded list goes by its id, with the list's number and a negated tag.
@@ -169,7 +171,7 @@ class SegmentIndex:
             tags[moved] = ~tags[moved]
         return _pack(buckets, id=ids, tag=tags, key=keys)
 
-    def _hits(self, **postings: np.ndarray) -> dict[str, np.ndarray]:
+    def _hits(self, postings: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         """The postings of a bucket that meet another, with their list's make-up and leader."""
         ids, tags, keys = (postings[name] for name in ("id", "tag", "key"))
         crowded, plain = np.flatnonzero(tags < 0), np.flatnonzero(tags >= 0)
@@ -193,7 +195,9 @@ class SegmentIndex:
         }
 
 
-def _postings(batches: Iterator[pa.RecordBatch], similarity: Similarity, with_deletions: bool):
+def _postings(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, with_deletions: bool
+) -> Iterator[tuple[np.ndarray, ...]]:
     """The ids, tags and signatures of the postings of a few megabytes of text at a time."""
     for rows in (b[part] for b in batches for part in text_portions(b["text"], _BATCH_BYTES)):
         parts = []
@@ -239,7 +243,9 @@ def _allocate(hits: dict[str, np.ndarray], known: pa.Table, open_bands: list[int
     return pa.table([*own.columns, *added], ["id", "size", "home", "leader", "grade", "probes"])
 
 
-def _cheapest_probes(entries: np.ndarray, hits: dict[str, np.ndarray], surplus: np.ndarray):
+def _cheapest_probes(
+    entries: np.ndarray, hits: dict[str, np.ndarray], surplus: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Which hits are probed, and which entries need any. Each may skip its dearest ``surplus``."""
     tags, n_whole = hits["tag"], hits["n_whole"]
     is_whole = tags & SHORTENED == 0

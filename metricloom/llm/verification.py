@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.arrays import expand, runs_of
 from metricloom.llm.components import smallest_reachable
+from metricloom.llm.frames import BoundedJoins
 from metricloom.llm.shingles import ShingleSets, Similarity
+from metricloom.llm.tasks import text_portions
 from metricloom.sources.scratch import materialize
 
 _CANOPY = ["leader", "grade"]
@@ -32,81 +34,86 @@ def verified_components(
     members: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int
 ) -> DataFrame:
     """Each ``id`` that verified links connect to a smaller one, with the smallest as ``root``."""
+    joins = BoundedJoins(members.count())
     homes = members.where("home IS NOT NULL").selectExpr("id", "size", "home AS group")
-    tiles = _tiled(homes, tile_texts)
+    tiles = _tiled(homes, tile_texts, joins)
     # Task n holds tile n and its parent in a binary tree.
     own_and_children = "filter(array(part, 2 * part + 1, 2 * part + 2), n -> n < parts)"
-    visits = tiles.selectExpr("id", "group", f"explode({own_and_children}) AS number")
-    tasks = visits.select("id", F.xxhash64("group", "number").alias("task"))
-    roots = smallest_reachable(_links(tasks, texts, similarity))
+    tasks = f"explode(transform({own_and_children}, n -> xxhash64(group, n))) AS task"
+    visits = texts.join(joins.side(tiles), "id").selectExpr(tasks, "id AS component", "text")
+    roots = smallest_reachable(_links(visits, similarity))
 
-    unsettled = materialize(_unsettled(members, tiles, roots))
+    placed = _with_components(members.join(joins.side(tiles), "id"), roots, "id", joins)
+    unsettled = materialize(_unsettled(placed, joins))
     if unsettled.isEmpty():
         return roots
-    tasks = _meetings(unsettled, _tiled(_regrouped(unsettled, tile_texts), tile_texts))
-    return smallest_reachable(roots.union(_links(tasks, texts, similarity)))
+    tiles = _tiled(_regrouped(unsettled, tile_texts, joins), tile_texts, joins)
+    visits = _meetings(unsettled.join(joins.side(tiles), "id"), texts, joins)
+    merged = smallest_reachable(_links(visits, similarity))
+    return merged.union(_with_components(roots, merged, "root", joins).select("id", "component"))
 
 
 def _places(tile_texts: int) -> str:
     return f"least(ceil(size / {_SHINGLES_PER_PLACE}), {tile_texts})"
 
 
-def _tiled(texts: DataFrame, tile_texts: int) -> DataFrame:
+def _tiled(texts: DataFrame, tile_texts: int, joins: BoundedJoins) -> DataFrame:
     """Cut each ``group`` into as many ``parts`` as it fills tiles, and give each text its part."""
     parts = F.expr(f"ceil(sum({_places(tile_texts)}) / {tile_texts})").alias("parts")
-    sized = texts.join(texts.groupBy("group").agg(parts), "group")
-    return materialize(sized.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("size"))
+    sized = joins.by_group(texts, texts.groupBy("group").agg(parts), "group")
+    part = F.pmod(F.xxhash64("id"), "parts").alias("part")
+    return materialize(sized.select("id", "group", "parts", part))
 
 
-def _unsettled(members: DataFrame, tiles: DataFrame, roots: DataFrame) -> DataFrame:
+def _with_components(df: DataFrame, roots: DataFrame, key: str, joins: BoundedJoins) -> DataFrame:
+    """Add the ``component`` of the id in column ``key``: its root if it has one, else itself."""
+    joined = df.join(joins.side(roots.toDF(key, "component")), key, "left")
+    return joined.withColumn("component", F.coalesce("component", key))
+
+
+def _unsettled(members: DataFrame, joins: BoundedJoins) -> DataFrame:
     """The members of the probed canopies that span several tiles and several components."""
-    states = tiles.join(roots, "id", "left").selectExpr(
-        "id", "group", "part", "coalesce(root, id) AS component"
-    )
-    placed = members.join(states, "id")
-    canopies = placed.groupBy(_CANOPY).agg(
+    canopies = members.groupBy(_CANOPY).agg(
         F.count("*").alias("n_members"),
         F.expr(
             "bool_or(probes) AND min(component) < max(component)"
             " AND (min(group) < max(group) OR min(part) < max(part))"
         ).alias("is_open"),
     )
-    kept = placed.join(canopies.where("is_open"), _CANOPY)
+    kept = joins.by_group(members, canopies.where("is_open"), *_CANOPY)
     return kept.select(*_CANOPY, "n_members", "id", "size", "probes", "component")
 
 
-def _regrouped(unsettled: DataFrame, tile_texts: int) -> DataFrame:
+def _regrouped(unsettled: DataFrame, tile_texts: int, joins: BoundedJoins) -> DataFrame:
     """Group texts by their largest canopy. A large component in it is a ``whole`` group itself."""
-    texts = unsettled.groupBy("id", "size", "component").agg(
-        F.expr("max(struct(n_members, leader)).leader").alias("home")
-    )
+    home = F.expr("max(struct(n_members, leader)).leader").alias("home")
+    texts = materialize(unsettled.groupBy("id", "size", "component").agg(home))
     is_large = F.expr(f"2 * sum({_places(tile_texts)}) > {tile_texts}").alias("is_large")
-    sized = texts.join(texts.groupBy("home", "component").agg(is_large), ["home", "component"])
-    group = "struct(home, if(is_large, component, NULL) AS whole) AS group"
-    return materialize(sized.selectExpr("id", "size", group))
+    keys = ["home", "component"]
+    sized = joins.by_group(texts, texts.groupBy(keys).agg(is_large), *keys)
+    return sized.withColumn("group", F.expr("struct(home, if(is_large, component, NULL) AS whole)"))
 
 
-def _meetings(unsettled: DataFrame, tiles: DataFrame) -> DataFrame:
+def _meetings(members: DataFrame, texts: DataFrame, joins: BoundedJoins) -> DataFrame:
     """Send each text to every tile that may hold a candidate of it from another component."""
-    placed = unsettled.join(tiles, "id")
-    present = placed.groupBy(*_CANOPY, "group", "parts").agg(F.bool_or("probes"))
+    present = members.groupBy(*_CANOPY, "group", "parts").agg(F.bool_or("probes"))
     others = present.toDF(*_CANOPY, "other", "other_parts", "other_probes")
-    apart = "coalesce(group.whole != other.whole, true)"
-    wanted = placed.join(others, _CANOPY).where(f"(probes OR other_probes) AND {apart}")
-    visits = (
-        wanted.select("id", "group", "part", "other", "other_parts")
-        .distinct()
-        .selectExpr("*", "explode(sequence(0L, other_parts - 1)) AS other_part")
-    )
+    is_wanted = "(probes OR other_probes) AND coalesce(group.whole != other.whole, true)"
+    wanted = joins.by_group(members, others, *_CANOPY).where(is_wanted)
+    listed = wanted.select("id", "component", "group", "part", "other", "other_parts")
+    # One shuffle by id serves both to drop repeats and to fetch the texts.
+    loaded = listed.repartition("id").distinct().join(texts.hint("merge"), "id")
+    visits = loaded.selectExpr("*", "explode(sequence(0L, other_parts - 1)) AS other_part")
     both_tiles = F.array(F.xxhash64("group", "part"), F.xxhash64("other", "other_part"))
-    return visits.select("id", F.xxhash64(F.sort_array(both_tiles)).alias("task"))
+    return visits.select(F.xxhash64(F.sort_array(both_tiles)).alias("task"), "component", "text")
 
 
-def _links(tasks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect the same texts as all true links within each ``task`` would."""
+def _links(visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """From rows of ``task, component, text``, enough links to connect what links in each task."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        portions = (batch[part] for batch in batches for part in text_portions(batch["text"]))
+        rows = (row for portion in portions for row in zip(*portion.to_pydict().values()))
         links = [np.empty((2, 0), np.int64)]
         for _, task in groupby(rows, itemgetter(0)):
             _, ids, own_texts = zip(*task)
@@ -115,8 +122,7 @@ def _links(tasks: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
                 links.append(np.array([ids, np.take(ids, firsts)]))
         yield pa.record_batch(list(np.concatenate(links, axis=1)), ["id", "root"])
 
-    loaded = tasks.join(texts, "id").select("task", "id", "text")
-    in_order = loaded.repartition("task").sortWithinPartitions("task")
+    in_order = visits.repartition("task").sortWithinPartitions("task")
     return in_order.mapInArrow(verify, "id long, root long")
 
 

@@ -7,7 +7,7 @@ from itertools import combinations, count
 import pyarrow as pa
 import pytest
 
-from metricloom.llm import verification
+from metricloom.llm import frames, verification
 from metricloom.llm.components import smallest_reachable
 from metricloom.llm.near_duplicates import TaskSizes, drop_near_duplicates, duplicate_groups
 from metricloom.llm.segment_index import SegmentIndex, summarize
@@ -72,6 +72,14 @@ def test_families_around_the_threshold(spark, similarity, sizes):
     assert_same_rows(found, brute_force(texts, similarity))
 
 
+def test_tables_too_large_to_broadcast_give_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_IDS", 0)
+    texts = families(random.Random(7), strength=0.06)
+    texts += texts[:1] * 100
+    found = duplicate_groups(documents(spark, texts), sizes=TaskSizes(2000, tile_texts=8))
+    assert_same_rows(found, brute_force(texts))
+
+
 def test_a_pair_exactly_at_the_threshold_links_across_size_bands(spark):
     texts = []
     for size in range(4, 200, 4):
