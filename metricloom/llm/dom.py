@@ -42,6 +42,13 @@ _FURNITURE_WORDS = _names(
     " newsletter notice pager pagination popup promo related replies share sidebar signup social"
     " sponsor sponsored subscribe toolbar widget"
 )
+# Such words also begin names that are written as one, like 'commentlist' or 'relatedposts'.
+_FURNITURE_COMPOUND = re.compile(
+    r"ads[^o]|advert|breadcrumb|comment(?!ary)|cookie|disqus|footer|newsletter|related|share(?!d)"
+    r"|sidebar|sponsor|widget"
+)
+# Names like 'tag-cookies' or 'has-sidebar' give a topic or a state, not what the element is.
+_TOPIC_OR_STATE = re.compile(r"(category|has|no|tag|topic|with|without)[-_]|.*[-_](en|dis)abled")
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _UNFINISHED = re.compile(r"<!--|<[A-Za-z/!?][^>]*\Z")
 # No character has a number of eight digits, and Python refuses to read very long ones.
@@ -88,11 +95,13 @@ def parse(html: str) -> list[Node]:
 
 @lru_cache(maxsize=2**12)
 def _markup(tag: str, description: str) -> Markup:
-    words = {word.lower() for word in _ATTRIBUTE_WORD.findall(description)}
+    roles = " ".join(name for name in description.split() if not _TOPIC_OR_STATE.match(name))
+    words = {word.lower() for word in _ATTRIBUTE_WORD.findall(roles)}
+    names_furniture = bool(words & _FURNITURE_WORDS) or any(map(_FURNITURE_COMPOUND.match, words))
     return Markup(
         tag,
         says_content=tag in _CONTENT_TAGS or bool(words & _CONTENT_WORDS),
-        says_furniture=tag in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS),
+        says_furniture=tag in _FURNITURE_TAGS or names_furniture,
         word_bits=sum({1 << crc32(word.encode()) % N_WORD_BITS for word in words}),
     )
 

@@ -17,9 +17,11 @@ _TAG_GROUPS = (
     ("table", "thead", "tbody", "tr", "td", "th"),
 )
 _GROUP_OF = {tag: number for number, tags in enumerate(_TAG_GROUPS) for tag in tags}
-_HEADINGS = 2
+_PARAGRAPHS, _HEADINGS, _LISTS, _TABLES = range(1, len(_TAG_GROUPS))
 # A marked container is the article only if it holds this share of the prose of the fullest one.
 _DOMINANT_SHARE = 0.6
+# The element around the headline is the article if it has this share of the densest one's prose.
+_HEADED_SHARE = 0.5
 # With a title and this share of the page, it outweighs what the markup of its wrappers says.
 _LANDMARK_SHARE = 0.2
 # An element with the title and this share of the page is a wrapper, whatever it is called.
@@ -147,6 +149,9 @@ class Forest:
         """Of the containers marked as content, an article tag or else the deepest dominant one."""
         prose = self.below(self._prose)
         marked = self.says_content & ~self._in_furniture
+        # An article tag away from the headline, on a page whose headline has prose, is a teaser.
+        headed = marked & self._has_headline & (prose >= _LANDMARK_SHARE * self._on_page(prose))
+        marked &= (self.above(headed) > 0) | ~self._on_page(headed & (self._n_blocks > 1))
         for tag in ("main", "article"):
             tagged = marked & (self._tags == tag)
             marked &= (self.above(tagged) > 0) | ~self._on_page(tagged)
@@ -158,14 +163,47 @@ class Forest:
 
     @cached_property
     def _in_article(self) -> np.ndarray:
-        return self.above(self._article) > 0
+        return self._with_headline(self.above(self._article) > 0)
 
     @cached_property
     def _in_densest(self) -> np.ndarray:
-        """Inside the element whose children and grandchildren are the most prose of the page."""
-        direct = np.bincount(self.parent, self._prose, len(self.parent))
-        score = direct + np.bincount(self.parent, direct * (self.depth > 0), len(self.parent))
-        return self.above((score == self._on_page(score)) & (score > 0)) > 0
+        """Inside the element that holds the most prose side by side, preferably with the headline.
+
+        Prose counts for the nearest ancestor that is more than a wrapper, a list or a data table.
+        """
+        has_body = self.below(np.isin(self._group, [_PARAGRAPHS, _HEADINGS])) > 0
+        passes_on = (self._n_blocks == 1) | (self._group == _PARAGRAPHS)
+        passes_on |= np.isin(self._group, [_LISTS, _TABLES]) & ~has_body
+        passes_on &= self.depth > 0
+        score = self._prose.astype(float)
+        for nodes in reversed(self.levels):
+            np.add.at(score, self.parent[nodes], score[nodes] * passes_on[nodes])
+        score *= ~passes_on
+        headed = self._has_headline & ~passes_on
+        headed &= (self.below(headed) == 1) & (score >= _HEADED_SHARE * self._on_page(score))
+        best = np.where(self._on_page(headed), headed, score == self._on_page(score))
+        return self._with_headline(self.above(best & (score > 0)) > 0)
+
+    @cached_property
+    def _n_blocks(self) -> np.ndarray:
+        return self.below(self.chars > 0)
+
+    @cached_property
+    def _is_headline(self) -> np.ndarray:
+        """The text of an h1, unless it is a site's name in the masthead or a link."""
+        return (self._tags[self.parent] == "h1") & (self._prose > 0)
+
+    @cached_property
+    def _has_headline(self) -> np.ndarray:
+        return self.below(self._is_headline) > 0
+
+    def _with_headline(self, inside: np.ndarray) -> np.ndarray:
+        """To a body without a headline of its own, add the last one that precedes it."""
+        places = np.arange(len(inside))
+        start = -self._on_page(np.where(inside, -places, -len(places)))
+        lacks_one = self._on_page(inside) & ~self._on_page(inside & (self._tags == "h1"))
+        earlier = self._is_headline & lacks_one & (places < start)
+        return inside | earlier & (places == self._on_page(places * earlier))
 
     def _on_page(self, values: np.ndarray) -> np.ndarray:
         """For each node, the greatest value on its page."""

@@ -25,6 +25,23 @@ LAYOUTS = {
     "bare": """<div>{menu}</div><div>{line}</div><div><div><h1>{title}</h1>{body}</div></div>
         <div>{menu}</div><div>{line}</div>""",
 }
+AWKWARD_LAYOUTS = {
+    "headline before the article": """<nav>{menu}</nav>
+        <main><h1>{title}</h1><article>{body}</article></main><footer>{line}</footer>""",
+    "headline beside the content": """<div class="nav">{menu}</div>
+        <div><h1>{title}</h1><div class="content">{body}</div></div><footer>{line}</footer>""",
+    "teasers": """<nav>{menu}</nav><div id="content"><h1>{title}</h1>{body}</div><section>
+        <article><h2><a href=/>{line}</a></h2><p>{line}</article></section>""",
+    "site name as h1": """<div id="header"><h1><a href=/>{line}</a></h1>{menu}</div><div id="main">
+        <div class="post"><h2>{title}</h2>{body}</div><ol class="commentlist"><li>{remark}</ol>""",
+    "compound names": """<article><h1>{title}</h1><div class="adslot">{line}</div>{body}
+        <div class="relatedposts">{menu}</div><div id="commentform">{remark}</div></article>""",
+    "topic names": """<nav>{menu}</nav><article class="post tag-social category-cookies">
+        <h1>{title}</h1><div class="share-enabled">{body}</div></article><footer>{line}</footer>""",
+    "wrapped paragraphs": """<div>{menu}</div><div><h1>{title}</h1>{wrapped_body}</div>
+        <div>{menu}<p>{line}</div>""",
+    "table": """<table><tr><td>{menu}<p>{line}<td><h1>{title}</h1>{body}<tr><td>{line}</table>""",
+}
 
 
 def make_page(rng, layout):
@@ -34,9 +51,10 @@ def make_page(rng, layout):
     title = prose(rng, rng.randrange(2, 8))
     blocks = [sentences(rng.randrange(1, 7)) for _ in range(rng.randrange(2, 8))]
     links = (f'<li><a href="/">{prose(rng, 1)}</a>' for _ in range(rng.randrange(3, 9)))
-    html = LAYOUTS[layout].format(
+    html = (LAYOUTS | AWKWARD_LAYOUTS)[layout].format(
         title=title,
         body="".join(f"<p>{block}" for block in blocks),
+        wrapped_body="".join(f"<div><p>{block}</div>" for block in blocks),
         menu=f"<ul>{''.join(links)}</ul>",
         line=sentences(1),
         remark=sentences(4),
@@ -117,6 +135,12 @@ def test_a_model_of_the_sample_pages_copes_with_richer_layouts(spark, sample_dir
     assert share_right(fitted, layout) >= 0.95
 
 
+def test_held_out_pages_whose_markup_misleads(spark):
+    fitted = fit_extractor(make_pages(spark, AWKWARD_LAYOUTS, n=100))
+    shares = {layout: share_right(fitted, layout) for layout in AWKWARD_LAYOUTS}
+    assert min(shares.values()) >= 0.95, shares
+
+
 def test_known_main_texts_can_be_the_teacher(spark):
     titles = make_pages(spark, ["bare"]).selectExpr("html", "split(known, '\n')[0] AS title")
     html, text = make_page(random.Random(3), "bare")
