@@ -6,11 +6,15 @@ with it, and a doubtful wrapper stays for the sake of the article inside.
 
 Training needs no hand-made labels: many pages mark their article, menus and comments, and that
 markup is the teacher. Some pages are shown with their marks hidden, so the trees learn what an
-article looks like on a page that does not say. Others get marks in new places, so they do not just
-learn the layouts of the sample. Where the true main text of pages is known, it can teach instead.
+article looks like on a page that does not say. Others get marks in new places or a changed layout,
+so they do not just learn the layouts of the sample. Where the true main text of pages is known, it
+can teach instead.
 """
 
+import random
+import re
 from collections.abc import Iterator
+from html import escape
 from itertools import compress, pairwise
 
 import numpy as np
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 
 from metricloom.llm.arrays import from_rows, scramble, to_rows
 from metricloom.llm.boosting import BoostedTrees, fit_boosted_trees
+from metricloom.llm.dom import parse
 from metricloom.llm.dom_features import Forest
 from metricloom.llm.frames import bounded_sample
 from metricloom.llm.tasks import map_texts, text_portions, whole_text
@@ -32,6 +37,9 @@ BLOCK_SEPARATOR = "\n\n"
 _N_LESSONS = 5
 _AS_IT_IS, _MOVED_ARTICLE, _MORE_FURNITURE, _HIDDEN_ARTICLE, _HIDDEN_MARKS = range(_N_LESSONS)
 _MARKED_EVERY = 6
+# Each change of layout is made to this share of the training pages.
+_VARIED_SHARE = 0.3
+_REWRITES = ((r"<p\b[^<]*</p>", r"<div>\g<0></div>"), (r"(</?h)1\b", r"\g<1>2"))
 
 
 def fit_extractor(
@@ -99,7 +107,8 @@ def _features(forest: Forest) -> np.ndarray:
 
 
 def _examples(pages: pa.RecordBatch, has_truth: bool) -> pa.RecordBatch:
-    forest = Forest(pages["html"].to_pylist())
+    sources = pages["html"].to_pylist()
+    forest = Forest(sources if has_truth else map(_varied, sources, pages["key"].to_pylist()))
     page_keys = pages["key"].to_numpy()[forest.page]
     places = np.arange(len(page_keys)) - forest.roots[forest.page]
     keys = scramble(page_keys + places).view(np.int64)
@@ -112,6 +121,19 @@ def _examples(pages: pa.RecordBatch, has_truth: bool) -> pa.RecordBatch:
     return pa.record_batch({"key": keys, "label": labels, "features": to_rows(_features(forest).T)})
 
 
+def _varied(html: str, key: int) -> str:
+    """A training page, perhaps with replies made of its blocks, wrapped paragraphs or no h1."""
+    draw = random.Random(key)
+    if draw.random() < _VARIED_SHARE:
+        blocks = [escape(node.text) for node in parse(html) if node.text and not node.link_chars]
+        replies = (f"<div>{block.split()[0]}<p>{block}</div>" for block in blocks)
+        html += f"<div>{''.join(replies) * draw.randint(1, 3)}</div>"
+    for pattern, replacement in _REWRITES:
+        if draw.random() < _VARIED_SHARE:
+            html = re.sub(pattern, replacement, html, flags=re.IGNORECASE)
+    return html
+
+
 def _lesson(forest: Forest, kinds: np.ndarray, draws: np.ndarray) -> tuple[Forest, np.ndarray]:
     """The pages as the trees get to see them, and the labels that the teacher gives."""
     is_element = (forest.chars == 0) & (forest.depth > 0)

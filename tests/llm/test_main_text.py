@@ -40,6 +40,8 @@ AWKWARD_LAYOUTS = {
         <h1>{title}</h1><div class="share-enabled">{body}</div></article><footer>{line}</footer>""",
     "wrapped paragraphs": """<div>{menu}</div><div><h1>{title}</h1>{wrapped_body}</div>
         <div>{menu}<p>{line}</div>""",
+    "long thread": """<nav>{menu}</nav><article><h1>{title}</h1>{body}</article><div>
+        <div><p>{remark}<p>{remark}</div><div><p>{remark}<p>{remark}</div><p>{remark}</div>""",
     "table": """<table><tr><td>{menu}<p>{line}<td><h1>{title}</h1>{body}<tr><td>{line}</table>""",
 }
 
@@ -129,10 +131,11 @@ def test_held_out_pages_even_of_a_layout_without_telling_markup(model, layout, l
     assert share_right(model, layout) >= least
 
 
-@pytest.mark.parametrize("layout", ["tags", "classes"])
-def test_a_model_of_the_sample_pages_copes_with_richer_layouts(spark, sample_dir, layout):
+def test_a_model_of_the_sample_pages_copes_with_richer_layouts(spark, sample_dir):
     fitted = fit_extractor(spark.read.parquet(f"{sample_dir}/pages.parquet"))
-    assert share_right(fitted, layout) >= 0.95
+    layouts = ["tags", "classes", "long thread", "teasers", "wrapped paragraphs"]
+    shares = {layout: share_right(fitted, layout) for layout in layouts}
+    assert min(shares.values()) >= 0.95, shares
 
 
 def test_held_out_pages_whose_markup_misleads(spark):
