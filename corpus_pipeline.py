@@ -1,48 +1,71 @@
 """From raw documents to a clean, mixed and tokenized training corpus.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents.
+but the last return the columns of the documents. Further columns pass through unchanged, whatever
+their names, and an empty table gives an empty one.
 """
 
 import argparse
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm import recipe
 from metricloom.llm.boilerplate import drop_boilerplate
-from metricloom.llm.mixing import mix
+from metricloom.llm.byte_pairs import RANK_FILE, BytePairTokenizer, read_ranks
+from metricloom.llm.mixing import mix, target_mixture
 from metricloom.llm.near_duplicates import drop_near_duplicates
-from metricloom.llm.tables import DOCUMENTS, LABELS, read_corpus_table
 from metricloom.llm.toxicity import drop_toxic, fit_from_labels
-from metricloom.session import build_session
-from metricloom.sources.scratch import materialize, write_table
+from metricloom.session import DEFAULT_SETTINGS
+from metricloom.sources.scratch import materialize
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier chain, trained on the labelled ones, rejects."""
-    return drop_toxic(docs, fit_from_labels(docs, read_corpus_table(spark, sf_dir, LABELS)))
+    """Drop the documents that a classifier chain, trained on the labelled ones, rejects.
+
+    Each row is judged alone by its whole text, and a null text as an empty one. Null labels are not
+    learnt from, and without any toxic example every document stays.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return drop_toxic(docs, fit_from_labels(docs, labels))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that a source keeps repeating. Every document stays."""
+    """Take out the lines that a source keeps repeating, and bring ``n_chars`` up to date.
+
+    Every document stays, and a repeated row counts as another page. A null text stays null, and a
+    document without a source keeps all its lines.
+    """
     stripped = drop_boilerplate(docs, site="source", with_counts=False)
     return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Documents without words or without an id all stay. Of rows with the same id, the one with the
+    greatest text counts.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents until the domains have their target shares of the tokens."""
-    return mix(docs, recipe.target_mixture(docs, read_corpus_table(spark, sf_dir, LABELS)))
+    """Thin out and repeat documents until the domains have their target shares of the tokens.
+
+    Rows with the same text and an equal or null id get equally many copies. A null or empty text
+    adds no tokens but is drawn like any other. Without usable labels every document stays once.
+    """
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return mix(docs, target_mixture(docs, labels))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number ``n_tokens``."""
-    encoded = docs.withColumn("token_ids", recipe.byte_pair_tokenizer(spark).encode("text"))
+    """Replace each whole text by its ``token_ids`` and their number ``n_tokens``.
+
+    A null or empty text has no ids. Input columns of those two names are replaced.
+    """
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    encoded = docs.withColumn("token_ids", BytePairTokenizer(spark, ranks).encode("text"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
@@ -60,10 +83,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     The tables stay under ``output_dir``, by the names of the stages. Without it they are scratch.
     """
-    docs = read_corpus_table(spark, sf_dir, DOCUMENTS)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        docs = write_table(result, f"{output_dir}/{name}") if output_dir else materialize(result)
+        kept = stage(spark, docs, sf_dir)
+        if output_dir:
+            kept.write.parquet(f"{output_dir}/{name}")
+            docs = spark.read.parquet(f"{output_dir}/{name}")
+        else:
+            docs = materialize(kept)
     return docs
 
 
@@ -72,5 +99,6 @@ if __name__ == "__main__":
     parser.add_argument("--data-dir", required=True, help="holds documents and labels as Parquet")
     parser.add_argument("--output-dir", required=True, help="a new folder for each stage's table")
     options = parser.parse_args()
-    corpus = run(build_session("corpus pipeline"), options.data_dir, options.output_dir)
-    corpus.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+    builder = SparkSession.builder.appName("corpus pipeline").config(map=DEFAULT_SETTINGS)
+    corpus = run(builder.getOrCreate(), options.data_dir, options.output_dir)
+    corpus.agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).show()

@@ -1,7 +1,19 @@
-"""NumPy and Arrow helpers for ragged data: many short runs held in one flat array."""
+"""The array code that the corpus operators run inside Spark tasks, on batches of texts."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from metricloom.functions.columns import ColumnOrName, as_column
+from metricloom.session import share_package
+
+# NumPy and Arrow helpers for ragged data: many short runs held in one flat array.
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -68,3 +80,117 @@ def from_rows(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def to_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """An Arrow column of structs with these fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    """The probabilities that have these log odds."""
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
+# Find and hash the words of many texts at once, without a Python object per word.
+
+_NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_LETTER_OR_DIGIT = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
+_WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
+
+@dataclass(frozen=True)
+class Words:
+    """Words in order, as ranges of ``data``, each with the number of the text that holds it."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    texts: np.ndarray
+
+    def stems(self, n_bytes: int) -> "Words":
+        """The first ``n_bytes`` bytes of each word that has more."""
+        longer = np.flatnonzero(self.lengths > n_bytes)
+        lengths = np.full(len(longer), n_bytes)
+        return Words(self.data, self.starts[longer], lengths, self.texts[longer])
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole word, which is read eight bytes at a time."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+
+        def read(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return scramble(eight_bytes[starts] & _LOW_BYTES[np.minimum(left, 8)])
+
+        hashes = read(self.starts, self.lengths) + self.lengths.astype(np.uint64) * GOLDEN
+        long = np.flatnonzero(self.lengths > 8)
+        n_parts = (self.lengths[long] - 1) // 8
+        word, place = expand(n_parts)
+        skip = 8 * (place + 1)
+        parts = read(self.starts[long][word] + skip, self.lengths[long][word] - skip)
+        placed = scramble(parts + skip.astype(np.uint64))
+        hashes[long] += np.add.reduceat(placed, offsets_of(n_parts)[:-1])
+        return hashes
+
+
+def spaced_words(texts: pa.Array) -> Words:
+    """The runs between ASCII white space, with A-Z lower-cased. Texts must not be null."""
+    return _split(pc.ascii_lower(texts), _NOT_SPACE)
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The lower-cased runs of letters and digits, in any script. Texts must not be null."""
+    spaced = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+    return _split(pc.utf8_lower(spaced), _LETTER_OR_DIGIT)
+
+
+def _split(texts: pa.Array, in_word: np.ndarray) -> Words:
+    nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
+    closed = pc.binary_join_element_wise(texts, nothing, space)
+    bounds = offsets_of(pc.binary_length(closed).to_numpy())
+    data = np.frombuffer(closed.buffers()[2] or b"", np.uint8, bounds[-1])
+    edges = np.flatnonzero(np.diff(in_word.take(data), prepend=False))
+    starts, ends = edges[0::2].copy(), edges[1::2]
+    counts = np.diff(np.searchsorted(starts, bounds))
+    return Words(data, starts, ends - starts, np.repeat(np.arange(len(texts)), counts))
+
+
+# Run array code inside Spark tasks, in portions that keep a worker's memory small.
+
+PORTION_BYTES = 2**19
+PORTION_ROWS = 2**11
+
+
+def whole_text(text: ColumnOrName) -> Column:
+    """The text with null read as empty, and bytes that are not UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(as_column(text)), F.lit(""))
+
+
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows into runs whose sizes add up to about ``limit``. No row is ever split."""
+    starts, _ = runs_of(offsets_of(sizes)[:-1] // limit)
+    return (slice(start, end) for start, end in pairwise([0, *starts[1:].tolist(), len(sizes)]))
+
+
+def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
+    """Runs of texts with about ``limit`` bytes in all, and at most ``PORTION_ROWS`` texts."""
+    return portions(np.maximum(pc.binary_length(texts).to_numpy(), limit // PORTION_ROWS), limit)
+
+
+def map_texts(
+    text: ColumnOrName,
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    portion_bytes: int = PORTION_BYTES,
+    inline: bool = True,
+) -> Column:
+    """Apply ``function``, which gives one value per text, to a column read by ``whole_text``.
+
+    If another Python function takes the result, Spark copies the call into that one and so runs it
+    twice. ``inline=False`` forbids this.
+    """
+    share_package()
+
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for portion in text_portions(texts, portion_bytes):
+                yield function(texts[portion])
+
+    udf = F.arrow_udf(in_portions, result_type)
+    return (udf if inline else udf.asNondeterministic())(whole_text(text))

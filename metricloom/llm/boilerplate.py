@@ -6,7 +6,7 @@ site has fewer of them than its mean number of lines per page divided by ``max_r
 many pages it has. That short list is joined to the pages, which are never taken apart.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName, as_column, quoted
@@ -43,10 +43,17 @@ def boilerplate_lines(
     marked = F.array_union(hashes, F.array(F.lit(None).cast("long")))
     uses = pages.select(as_column(site).alias("site"), F.explode(marked).alias("line_hash"))
     counted = uses.groupBy("site", "line_hash").agg(F.count("*").alias("n_pages"))
-    repeated = materialize(counted.where(f"site IS NOT NULL AND n_pages >= {min_pages:d}"))
-    totals = repeated.where("line_hash IS NULL").selectExpr("site", "n_pages AS site_pages")
-    lines = repeated.where("line_hash IS NOT NULL").join(totals, "site")
-    ratios = lines.selectExpr("site", "line_hash", "n_pages", "n_pages / site_pages AS ratio")
+    repeated = materialize(
+        counted.where(F.col("site").isNotNull() & (F.col("n_pages") >= min_pages))
+    )
+    totals = (
+        repeated.where(F.col("line_hash").isNull())
+        .select("site", F.col("n_pages").alias("site_pages"))
+    )
+    lines = repeated.where(F.col("line_hash").isNotNull()).join(totals, "site")
+    ratios = lines.select(
+        "site", "line_hash", "n_pages", (F.col("n_pages") / F.col("site_pages")).alias("ratio")
+    )
     return ratios.where(F.col("ratio") > max_ratio)
 
 
@@ -105,3 +112,9 @@ def _lists_per_site(lines: DataFrame) -> Pinned:
     row_bytes = F.col("n_bytes") + F.octet_length(F.col("site").cast("string")) + _OVERHEAD_BYTES
     (n_bytes,) = stored.agg(F.sum(row_bytes)).first()
     return Pinned(stored.drop("n_bytes"), is_small=(n_bytes or 0) <= BROADCAST_BYTES)
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that its source, standing for its site, keeps repeating."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return drop_boilerplate(docs.select("doc_id", "source", "text"), site="source")

@@ -12,6 +12,7 @@ cannot have moved a border of the split pattern near it. The window doubles unti
 """
 
 import base64
+import os
 import struct
 from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property, reduce
@@ -22,14 +23,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName
-from metricloom.llm.arrays import expand, from_lists, to_lists
-from metricloom.llm.tasks import PORTION_BYTES, map_texts, portions
+from metricloom.llm.arrays import PORTION_BYTES, expand, from_lists, map_texts, portions, to_lists
 from metricloom.session import share_package
 
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
 # Splits text into contractions, words, numbers, punctuation and white space before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Whether that pattern splits at some place depends on at most four characters on either side.
@@ -200,3 +202,19 @@ def _unpack(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if (n_bytes % 4).any():
         raise ValueError("packed ids take four bytes each")
     return np.frombuffer(filled.buffers()[2] or b"", "<u4", n_bytes.sum() // 4), n_bytes // 4
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of what they decode to."""
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    tokenizer = BytePairTokenizer(spark, ranks)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    encoded = docs.select("doc_id", tokenizer.encode("text", packed=True).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.floor(F.length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(tokenizer.decode("ids", packed=True), 256).alias("decoded_sha256"),
+    )

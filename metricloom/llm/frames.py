@@ -4,11 +4,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.draws import uniform_draw
-from metricloom.llm.tasks import whole_text
+from metricloom.llm.arrays import whole_text
 from metricloom.operators.pinned import Pinned
 
 BROADCAST_IDS = 500_000
@@ -69,12 +69,54 @@ def labelled_sample(
     return texts.groupBy(text).agg(*(F.max(name).alias(name) for name in names))
 
 
-def filter_by_ids(df: DataFrame, doc_id: str, ids: DataFrame, how: str) -> DataFrame:
-    """A 'left_semi' or 'left_anti' join with a stored table of one integer column."""
-    side = BoundedJoins(ids.count()).side(ids.toDF(doc_id))
-    return df.join(side, df[doc_id] == side[doc_id], how)
+# What the two nearest-neighbour searches share.
+#
+# Both first collapse copies. Of equal rows only the few smallest ids can ever be returned, and
+# equal queries are searched once. So a value that a third of the table has costs no more than any
+# other.
 
+QUERIES_PER_TASK = 2**16
 
-def element_sums(values: Column, length: int) -> Sequence[Column]:
-    """Aggregates that add up arrays of this length, element by element."""
-    return [F.coalesce(F.sum(values[place]), F.lit(0.0)) for place in range(length)]
+
+def first_copies(rows: DataFrame, value: str, n_kept: int) -> DataFrame:
+    """Per ``value``, the rows with the ``n_kept`` smallest ids, with their ``copy`` number from 1.
+
+    Each task drops its own surplus before the shuffle.
+    """
+    copy = F.row_number().over(Window.partitionBy(value).orderBy("id"))
+    return rows.withColumn("copy", copy).where(F.col("copy") <= n_kept)
+
+
+def meet_in_blocks(
+    rows: DataFrame, queries: DataFrame, block: Sequence[str], queries_per_block: float
+) -> PandasCogroupedOps:
+    """Bring each block of rows together with its queries, a bounded number of them at a time."""
+    n_turns = max(math.ceil(queries_per_block / QUERIES_PER_TASK), 1)
+    offered = rows.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(n_turns - 1))))
+    asking = queries.withColumn("turn", F.pmod(F.hash("query_id"), n_turns))
+    # Renaming keeps Spark from confusing the sides if both come from one table.
+    left, right = (side.toDF(*side.columns).groupBy(*block, "turn") for side in (offered, asking))
+    return left.cogroup(right)
+
+
+def nearest_per_query(hits: DataFrame, k: int) -> DataFrame:
+    """Per ``query_id``, a sorted array ``nearest`` of its ``k`` best different hits.
+
+    Hits have a ``distance`` and a ``neighbour_id``, which breaks ties.
+    """
+    order = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
+    best = hits.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= k)
+    nearest = F.sort_array(F.collect_set(F.struct("distance", "neighbour_id")))
+    return best.groupBy("query_id").agg(nearest.alias("nearest"))
+
+
+def ranked_neighbours(queries: DataFrame, k: int, skip_own: bool = True) -> DataFrame:
+    """For each ``id``, the first ``k`` of its ``nearest`` as rows, with their ``rank`` from 1."""
+    hits = F.col("nearest")
+    if skip_own:
+        hits = F.filter(hits, lambda hit: hit["neighbour_id"] != F.col("id"))
+    listed = queries.select(
+        F.col("id").alias("query_id"), F.posexplode(F.slice(hits, 1, k)).alias("place", "hit")
+    )
+    rank = (F.col("place") + 1).alias("rank")
+    return listed.select("query_id", rank, "hit.neighbour_id", "hit.distance")

@@ -17,20 +17,19 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName
-from metricloom.llm.arrays import expand, from_lists, offsets_of, runs_of
-from metricloom.llm.tasks import portions
-from metricloom.llm.top_k import first_copies, meet_in_blocks, nearest_per_query, ranked_neighbours
+from metricloom.llm.arrays import expand, from_lists, offsets_of, portions, runs_of
+from metricloom.llm.frames import first_copies, meet_in_blocks, nearest_per_query, ranked_neighbours
 from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
 _CELL = ["segment", "prefix"]
 _ROUTED = "query_id long, code binary, bound int, segment int, prefix long"
 _HITS = "query_id long, distance int, neighbour_id long"
-_NO_HITS = "CAST(array() AS array<struct<distance int, neighbour_id long>>)"
+_HIT_LIST = "array<struct<distance int, neighbour_id long>>"
 _PORTION_ROWS = 2**16
 
 
@@ -115,7 +114,7 @@ class _Layout:
 
 def _one_code_per_id(df: DataFrame, row_id: str, code: str) -> DataFrame:
     known = df.select(F.col(row_id).cast("long").alias("id"), F.col(code).alias("code"))
-    usable = known.where("id IS NOT NULL AND length(code) > 0")
+    usable = known.where(F.col("id").isNotNull() & (F.length("code") > 0))
     return usable.groupBy("id").agg(F.min("code").alias("code"))
 
 
@@ -131,8 +130,8 @@ def _build_index(rows: DataFrame, layout: _Layout, cell_rows: int) -> tuple[Data
     entries = materialize(rows.mapInArrow(place, "id long, code binary, segment int, prefix long"))
     parts = F.ceil(F.count("*") / (2 * cell_rows)).cast("int").alias("parts")
     cells = materialize(entries.groupBy(_CELL).agg(parts))
-    crowded = cells.where("parts > 1")
-    part = F.expr("int(pmod(xxhash64(id), coalesce(parts, 1))) + 1")
+    crowded = cells.where(F.col("parts") > 1)
+    part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).cast("int") + 1
     return entries.join(crowded, _CELL, "left").withColumn("part", part).drop("parts"), cells
 
 
@@ -140,13 +139,17 @@ def _search(
     index: DataFrame, cells: DataFrame, layout: _Layout, queries: DataFrame, k: int
 ) -> DataFrame:
     """Each query with its ``nearest``, in passes until its steps have covered its ``bound``."""
-    pending = queries.selectExpr(
-        "query_id", "code", f"{_NO_HITS} AS nearest", f"{layout.n_bits} AS bound"
+    pending = queries.select(
+        "query_id",
+        "code",
+        F.array().cast(_HIT_LIST).alias("nearest"),
+        F.lit(layout.n_bits).alias("bound"),
     )
     finished, steps = pending.limit(0), range(layout.n_segments)
     while n_pending := pending.count():
         routed = pending.drop("nearest").mapInArrow(partial(_route, layout, steps), _ROUTED)
-        probes = routed.join(cells, _CELL).withColumn("part", F.expr("explode(sequence(1, parts))"))
+        every_part = F.explode(F.sequence(F.lit(1), "parts"))
+        probes = routed.join(cells, _CELL).withColumn("part", every_part)
         meetings = meet_in_blocks(index, probes, [*_CELL, "part"], n_pending * layout.reach(steps))
         hits = meetings.applyInArrow(_prober(layout, steps, k), _HITS)
         updated = materialize(_with_hits(pending, hits, k, layout.n_bits))
@@ -235,6 +238,14 @@ def _with_hits(pending: DataFrame, hits: DataFrame, k: int, n_bits: int) -> Data
     return (
         pending.select("query_id", "code")
         .join(best, "query_id", "left")
-        .withColumn("nearest", F.expr(f"coalesce(nearest, {_NO_HITS})"))
-        .withColumn("bound", F.expr(f"coalesce(get(nearest, {k - 1}).distance, {n_bits})"))
+        .withColumn("nearest", F.coalesce("nearest", F.array().cast(_HIT_LIST)))
+        .withColumn("bound", F.coalesce(F.get("nearest", k - 1)["distance"], F.lit(n_bits)))
     )
+
+
+def nearest_sign_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding, the ten others whose sign bits differ least, found exactly."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    codes = materialize(embeddings.select("vec_id", sign_code("embedding").alias("code")))
+    nearest = nearest_codes(codes, queries=codes.where(F.col("vec_id") % 50 == 0))
+    return nearest.withColumnRenamed("neighbour_id", "vec_id")

@@ -14,23 +14,102 @@ can teach instead.
 import random
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import escape
 from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.arrays import from_rows, scramble, to_rows
-from metricloom.llm.boosting import BoostedTrees, fit_boosted_trees
-from metricloom.llm.dom import parse
-from metricloom.llm.dom_features import Forest
+from metricloom.llm.arrays import (
+    from_rows,
+    map_texts,
+    scramble,
+    sigmoid,
+    text_portions,
+    to_rows,
+    whole_text,
+)
+from metricloom.llm.dom import Forest, parse
 from metricloom.llm.frames import bounded_sample
-from metricloom.llm.tasks import map_texts, text_portions, whole_text
 from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
+# Gradient-boosted trees for a bounded sample, in a form that tasks can apply to arrays.
+#
+# Features are given as one row per feature and one column per example.
+
+_N_BINS = 32
+_LEAF_PENALTY = 1.0
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Complete trees in heap order: node n, from 1, has the children 2n and 2n + 1."""
+
+    split_features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def margins(self, features: np.ndarray) -> np.ndarray:
+        """The log odds of each example."""
+        n_leaves, examples = self.leaves.shape[1], np.arange(features.shape[1])
+        total = np.zeros(len(examples))
+        for splits, thresholds, leaves in zip(self.split_features, self.thresholds, self.leaves):
+            node = np.ones(len(examples), np.int64)
+            for _ in range(n_leaves.bit_length() - 1):
+                values = features.take(splits[node] * len(examples) + examples)
+                node = 2 * node + (values > thresholds[node])
+            total += leaves[node - n_leaves]
+        return total
+
+
+def fit_boosted_trees(
+    features: np.ndarray, truth: np.ndarray, n_trees: int = 24, depth: int = 6, rate: float = 0.4
+) -> BoostedTrees:
+    """Minimise the logistic loss by Newton steps, choosing splits from histograms."""
+    n_leaves, examples = 2**depth, np.arange(len(truth))
+    split_features = np.zeros((n_trees, n_leaves), np.int64)
+    thresholds, leaves = np.zeros((2, n_trees, n_leaves))
+    if not len(truth):
+        return BoostedTrees(split_features, thresholds, leaves)
+
+    edges = np.quantile(features, np.arange(_N_BINS) / (_N_BINS - 1), axis=1, method="lower").T
+    edges[:, -1] = np.inf
+    bins = np.array([np.searchsorted(*pair) for pair in zip(edges, features)], np.uint8)
+    margins = np.zeros(len(truth))
+    for tree in range(n_trees):
+        chances = sigmoid(margins)
+        moments = (truth - chances, chances * (1 - chances))
+        node = np.zeros(len(truth), np.int64)
+        for width in 2 ** np.arange(depth):
+            feature, last_bin = _best_splits(bins, node, width, moments)
+            split_features[tree, width : 2 * width] = feature
+            thresholds[tree, width : 2 * width] = edges[feature, last_bin]
+            node = 2 * node + (bins[feature[node], examples] > last_bin[node])
+        slope, curvature = (np.bincount(node, moment, n_leaves) for moment in moments)
+        leaves[tree] = rate * slope / (curvature + _LEAF_PENALTY)
+        margins += leaves[tree, node]
+    return BoostedTrees(split_features, thresholds, leaves)
+
+
+def _best_splits(
+    bins: np.ndarray, node: np.ndarray, n_nodes: int, moments: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node of a level, the feature and the last bin that goes left."""
+    gains, cells = [], node * _N_BINS
+    for feature_bins in bins:
+        sums = [np.bincount(cells + feature_bins, moment, n_nodes * _N_BINS) for moment in moments]
+        left = np.reshape(sums, (2, n_nodes, _N_BINS)).cumsum(axis=2)
+        right = left[:, :, -1:] - left
+        gains.append(sum(slope**2 / (curve + _LEAF_PENALTY) for slope, curve in (left, right)))
+    return np.divmod(np.concatenate(gains, axis=1).argmax(axis=1), _N_BINS)
+
+
+# Extract the main text of web pages with boosted trees over their DOM nodes.
+
 BLOCK_SEPARATOR = "\n\n"
 
 # The ways in which a training page is shown, and one in how many elements gets an invented mark.
@@ -58,7 +137,7 @@ def fit_extractor(
     share_package()
     known = F.col(known_text) if known_text else F.lit("")
     usable = pages.select(whole_text(html).alias("html"), known.alias("known"))
-    usable = usable.where("html != '' AND known IS NOT NULL")
+    usable = usable.where((F.col("html") != "") & F.col("known").isNotNull())
     # Copies of a page collapse into one hash, so they neither fill the sample nor meet in a task.
     hashed = usable.withColumn("key", F.xxhash64("html", "known"))
     keys = bounded_sample(materialize(hashed.select("key").distinct()), "key", max_pages, seed)
@@ -143,3 +222,9 @@ def _lesson(forest: Forest, kinds: np.ndarray, draws: np.ndarray) -> tuple[Fores
     labels = forest.with_marks(content, furniture).markup_labels()
     shows_article = ~np.isin(kinds, [_HIDDEN_ARTICLE, _HIDDEN_MARKS])
     return forest.with_marks(content & shows_article, furniture & (kinds != _HIDDEN_MARKS)), labels
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its menus, adverts, footers and markup."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_extractor(pages)).drop("html")

@@ -15,19 +15,114 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import named, quoted
+from metricloom.functions.columns import quoted
 from metricloom.functions.draws import uniform_draw
-from metricloom.llm.arrays import from_rows, to_rows, to_structs
-from metricloom.llm.domains import DomainModel
-from metricloom.llm.frames import element_sums, unused_name
-from metricloom.llm.tasks import map_texts
+from metricloom.functions.optimize import minimize
+from metricloom.llm.arrays import Words, from_rows, map_texts, spaced_words, to_rows, to_structs
+from metricloom.llm.frames import bounded_sample, labelled_sample, unused_name
 from metricloom.sources.scratch import materialize
 
+# A softmax classifier that gives each text a posterior over domains.
+
+_WORD_BUCKETS = 512
+_N_FEATURES = _WORD_BUCKETS + 256 + 1
+_WEIGHT_SPREAD = 3.0
+
+
+@dataclass(frozen=True)
+class DomainModel:
+    """One column of weights for each of the sorted domains."""
+
+    domains: tuple[str, ...]
+    weights: np.ndarray
+
+    def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For each of a few texts, its number of words and a row of posteriors."""
+        words = spaced_words(texts)
+        # einsum adds in one fixed order, so a text scores the same in every batch.
+        margins = np.einsum("tf,df->td", _features(words, len(texts)), self.weights.T.copy())
+        return np.bincount(words.texts, minlength=len(texts)), softmax(margins)
+
+    def describe(self, text: str = "text") -> Column:
+        """A struct of the text's ``n_words`` and its ``posteriors``. A null text is empty."""
+
+        def describe_all(texts: pa.Array) -> pa.Array:
+            n_words, posteriors = self.classify(texts)
+            return to_structs(n_words=n_words, posteriors=to_rows(posteriors))
+
+        return map_texts(text, describe_all, "struct<n_words long, posteriors array<double>>")
+
+
+def fit_domain_model(
+    examples: DataFrame,
+    domain: str = "domain",
+    max_rows: int = 4_000,
+    seed: int = 0,
+    text: str = "text",
+) -> DomainModel:
+    """Fit on at most ``max_rows`` labelled texts. Rows with a null domain are left out."""
+    features = map_texts(
+        text, lambda texts: to_rows(_features(spaced_words(texts), len(texts))), "array<double>"
+    )
+    described = examples.dropna(subset=domain).select(
+        F.xxhash64(text).alias("key"),
+        F.col(domain).cast("string").alias("domain"),
+        features.cast("array<float>").alias("features"),
+    )
+    sample = bounded_sample(materialize(described), "key", max_rows, seed).toArrow()
+    domains, classes = np.unique(sample["domain"].to_numpy(), return_inverse=True)
+    matrix = from_rows(sample["features"], _N_FEATURES).astype(np.float64)
+    return DomainModel(tuple(domains), fit_softmax(matrix, classes, len(domains), _WEIGHT_SPREAD))
+
+
+def _features(words: Words, n_texts: int) -> np.ndarray:
+    """Roots of the shares of hashed words and of the bytes that end words, and a constant."""
+    buckets = (words.hashes() % _WORD_BUCKETS).astype(np.int64)
+    endings = words.data[words.starts + words.lengths - 1].astype(np.int64) + _WORD_BUCKETS
+    rows = words.texts * _N_FEATURES
+    cells = np.concatenate([rows + buckets, rows + endings])
+    counts = np.bincount(cells, minlength=n_texts * _N_FEATURES).reshape(n_texts, _N_FEATURES)
+    features = np.sqrt(2 * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
+    features[:, -1] = 1
+    return features
+
+
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """Row by row, probabilities in proportion to the exponentials of the margins."""
+    odds = np.exp(margins - margins.max(axis=1, keepdims=True, initial=-np.inf))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def fit_softmax(
+    features: np.ndarray, classes: np.ndarray, n_classes: int, spread: float
+) -> np.ndarray:
+    """A column of weights per class, each weight with a normal prior of this standard deviation."""
+    truth = np.eye(n_classes)[classes]
+    shape = (features.shape[1], n_classes)
+
+    def loss_and_slope(flat: np.ndarray) -> tuple[float, np.ndarray]:
+        chances = softmax(features @ flat.reshape(shape))
+        loss = -np.log((chances * truth).sum(axis=1) + np.finfo(float).tiny).sum()
+        slope = ((chances - truth).T @ features).T.ravel()
+        return loss + flat @ flat / (2 * spread**2), slope + flat / spread**2
+
+    start = np.zeros(shape).ravel()
+    return minimize(loss_and_slope, start, tolerance=1e-5, max_steps=100).reshape(shape)
+
+
+# Mix a corpus to target domain weights when documents belong to domains only by degree.
+
 logger = logging.getLogger(__name__)
 
+DOMAIN_EXAMPLES = 4_000
+
+# Good prose is a domain per language. The mix favours the smaller languages and thins out junk.
+LOW_QUALITY = "low_quality"
+TARGET_WEIGHTS = {"en": 0.45, "de": 0.19, "fr": 0.19, "es": 0.14, LOW_QUALITY: 0.03}
+
 # Added to the overlap matrix, so that domains which the classifier confuses are not forced apart.
 _RIDGE = 1e-6
 
@@ -75,7 +170,9 @@ def fit_mixture(
     n_domains = len(model.domains)
     described = model.describe(text)
     length = F.coalesce(tokens, F.lit(0)) if tokens else described["n_words"]
-    members = materialize(docs.select(*named(n_tokens=length, posteriors=described["posteriors"])))
+    members = materialize(
+        docs.select(length.alias("n_tokens"), described["posteriors"].alias("posteriors"))
+    )
     overlap = _token_sums(members, n_domains, n_domains, lambda posteriors: posteriors.T)
     n_tokens = overlap.sum()
     shares = np.array([weights.get(domain, 0.0) for domain in model.domains])
@@ -150,5 +247,22 @@ def _token_sums(
     if not n_domains:
         return np.zeros((n_factors, 0))
     partial_sums = members.mapInArrow(add_up, "sums array<double>")
-    totals = partial_sums.agg(*element_sums(F.col("sums"), n_factors * n_domains)).first()
+    cells = [F.sum(F.col("sums")[place]) for place in range(n_factors * n_domains)]
+    totals = partial_sums.agg(*(F.coalesce(cell, F.lit(0.0)) for cell in cells)).first()
     return np.reshape(totals, (n_factors, n_domains))
+
+
+def target_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
+    """Learn the domains from documents with a quality label, and fit rates to the targets."""
+    rated = labels.select("doc_id", "quality").dropna()
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang")).alias("domain")
+    domains = rated.join(docs.select("doc_id", "lang"), "doc_id").select("doc_id", domain).dropna()
+    examples = labelled_sample(docs, domains, DOMAIN_EXAMPLES)
+    return fit_mixture(docs, fit_domain_model(examples, max_rows=DOMAIN_EXAMPLES), TARGET_WEIGHTS)
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's domain posteriors, and the rate and copies that give the target mix."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    mixture = target_mixture(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return with_rates(docs.select("doc_id", "source", "text"), mixture).drop("text")

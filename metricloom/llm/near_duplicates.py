@@ -2,23 +2,624 @@
 
 Most texts resemble no other, and the subsets of their segments prove it. Only the rest, with exact
 copies collapsed, are indexed with their one-deletion neighbourhoods, allocate their probes by cost
-and have their candidates verified. See ``segment_index`` and ``verification`` for the two halves.
+and have their candidates verified.
+
+The module goes from the parts to the whole: shingle sets, the segment index, connected components,
+verification, and last the join that puts them together.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import quoted
-from metricloom.llm.frames import BoundedJoins, filter_by_ids
-from metricloom.llm.segment_index import SegmentIndex, summarize
-from metricloom.llm.shingles import Similarity
-from metricloom.llm.tasks import whole_text
-from metricloom.llm.verification import verified_components
+from metricloom.functions.draws import uniform_draw
+from metricloom.llm.arrays import (
+    GOLDEN,
+    expand,
+    from_lists,
+    from_rows,
+    offsets_of,
+    runs_of,
+    scramble,
+    spaced_words,
+    text_portions,
+    to_lists,
+    to_rows,
+    whole_text,
+)
+from metricloom.llm.frames import BoundedJoins
 from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
+# Sets of word shingles, and their partition into segments by the pigeonhole principle.
+#
+# Sizes fall into bands that double in width, and a pair of sets is looked for in the band of the
+# smaller one. So a set has its home band and, if it is near the lower end, is a guest in the band
+# below. Each band cuts the universe of shingle hashes into its own number of equal segments.
+
+# Segments per shingle in which two similar sets may differ. The surplus leaves probes a choice.
+_SEGMENT_SURPLUS = 1.25
+_MIN_SEGMENTS = 32
+
+# The flags of a posting, which lie below its segment number in its tag.
+SHORTENED, DIVISIBLE, GUEST = 1, 2, 4
+FLAG_BITS = 3
+
+
+class ShingleSets(NamedTuple):
+    """The distinct 64-bit shingle hashes of some texts, ascending within each text."""
+
+    hashes: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def owners(self) -> np.ndarray:
+        """For each hash, the number of its text."""
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+
+class Postings(NamedTuple):
+    """Signatures of the non-empty subsets that texts have in segments, whole or one short."""
+
+    owners: np.ndarray
+    tags: np.ndarray
+    signatures: np.ndarray
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Texts link if their sets of ``n_words``-word shingles reach this Jaccard ``percent``."""
+
+    n_words: int = 5
+    percent: int = 75
+
+    def __post_init__(self) -> None:
+        if self.n_words < 1 or not 60 <= self.percent <= 100:
+            raise ValueError("n_words must be at least 1, and percent from 60 to 100")
+
+    def sets(self, texts: pa.Array) -> ShingleSets:
+        """A text with fewer words than a shingle is one shingle, and one without words has none."""
+        words = spaced_words(texts)
+        counts = np.bincount(words.texts, minlength=len(texts))
+        # Zeros after each text keep shingles from reaching into the next.
+        spaced = np.zeros(len(words.texts) + self.n_words * (len(texts) + 1), np.uint64)
+        spaced[np.arange(len(words.texts)) + self.n_words * words.texts] = words.hashes()
+        rolling = np.zeros(len(spaced) - self.n_words, np.uint64)
+        for place in range(self.n_words):
+            rolling *= GOLDEN
+            rolling += spaced[place : place + len(rolling)]
+        n_shingles = np.maximum(counts - self.n_words + 1, counts > 0)
+        owners, places = expand(n_shingles)
+        hashes = scramble(rolling[offsets_of(counts + self.n_words)[owners] + places])
+        for own in np.split(hashes, offsets_of(n_shingles)[1:]):
+            own.sort()
+        distinct = runs_of(owners, hashes)[0]
+        return ShingleSets(hashes[distinct], np.bincount(owners[distinct], minlength=len(texts)))
+
+    def holds(self, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes, with so many shingles in common, link."""
+        return 100 * shared >= self.percent * (sizes + other_sizes - shared)
+
+    def bands(self, sizes: np.ndarray) -> np.ndarray:
+        """For each size, its home band and the band below."""
+        return np.frexp(np.maximum(sizes - 1, 0))[1].astype(np.int64)[:, None] - [0, 1]
+
+    def probes_needed(self, sizes: np.ndarray) -> np.ndarray:
+        """Per band, one more than the shingles in which a partner can differ; 0 if it has none."""
+        top_below = (1 << self.bands(sizes)[:, 0]) // 2
+        partners = np.column_stack([100 * sizes // self.percent, top_below])
+        differing = (100 - self.percent) * (sizes[:, None] + partners) // (100 + self.percent)
+        takes_part = (partners > 0) & (100 * partners >= self.percent * sizes[:, None])
+        return np.where(takes_part, differing + 1, 0)
+
+    def postings(self, sets: ShingleSets, with_deletions: bool) -> Postings:
+        """A subset's signature is the sum of its hashes, so a deletion is one subtraction."""
+        bands, takes_part = self.bands(sets.sizes), self.probes_needed(sets.sizes) > 0
+        per_shingle = _SEGMENT_SURPLUS * (100 - self.percent) / self.percent
+        n_segments = (per_shingle * 2.0**bands).astype(np.uint64) + _MIN_SEGMENTS
+        all_owners, parts = sets.owners, []
+        for role in (0, 1):
+            present = takes_part[:, role][all_owners]
+            owners, hashes = all_owners[present], sets.hashes[present]
+            segments = (hashes >> 32) * n_segments[:, role][owners] >> 32
+            starts, lengths = runs_of(owners, segments)
+            tags = segments[starts].astype(np.int64) << FLAG_BITS | GUEST * role
+            tags |= DIVISIBLE * (lengths > 1)
+            sums = np.add.reduceat(hashes, starts) + scramble(bands[:, role])[owners[starts]]
+            parts.append((owners[starts], tags, sums))
+            if with_deletions:
+                subset = expand(lengths)[0]
+                gone = np.flatnonzero(lengths[subset] > 1)
+                rest = sums[subset[gone]] - hashes[gone]
+                parts.append((owners[gone], tags[subset[gone]] | SHORTENED, rest))
+        owners, tags, sums = map(np.concatenate, zip(*parts))
+        return Postings(owners, tags.astype(np.int32), scramble(sums).view(np.int64))
+
+
+# Candidates for the Jaccard join from an inverted index of segments (Deng et al., 2015).
+#
+# A set may spend up to two probes on a segment. The first finds every set with the same subset
+# there. The second finds those that differ in one shingle, through the one-deletion neighbourhoods
+# of both sides. A set that escapes all probes differs in at least as many shingles as there were
+# probes, so it is enough to spend one more than a partner can differ in. Each set spends them
+# greedily where the inverted lists are shortest. If all its probes are free, it has no partner and
+# leaves the index.
+#
+# The index is never stored. Postings are dealt by signature to buckets of a bounded size, which
+# answer with the lengths of their lists. They travel as arrays, one row per batch and bucket.
+
+_SUMMARY = (
+    "id long, spread long, size long, fingerprint binary,"
+    " bands array<long>, needed array<long>, firsts array<long>, seconds array<long>"
+)
+_POSTINGS = "bucket int, id array<long>, tag array<int>, key array<int>"
+_SHARED = "bucket int, id array<long>, tag array<int>"
+_HITS = f"{_SHARED}, n_whole array<int>, n_short array<int>, leader array<long>"
+_MEMBERS = "id long, size long, home long, leader long, grade long, probes boolean"
+
+_BATCH_BYTES = 2**22
+_BUCKETS_PER_TASK = 4
+_SAMPLED_PER_LIST = 16
+_MAX_CROWDED_LISTS = 2**19
+# A text's home is the first leader who heads at least one in so many of its lists.
+_HOME_SHARE = 8
+_WHOLE_BAND = -1
+
+
+def summarize(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per text, the size and a digest of its set; and per band, the probes needed and on offer."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in text_portions(batch["text"])):
+            sets = similarity.sets(rows["text"])
+            owners, tags, _ = similarity.postings(sets, with_deletions=False)
+            entries = 2 * owners + (tags & GUEST > 0)
+            own_hashes = np.split(sets.hashes, offsets_of(sets.sizes)[1:])[:-1]
+            on_offer = (
+                np.bincount(some, minlength=2 * len(rows)).reshape(-1, 2)
+                for some in (entries, entries[tags & DIVISIBLE > 0])
+            )
+            yield pa.record_batch(
+                {
+                    "id": rows["id"],
+                    "spread": _spread(rows["id"].to_numpy()),
+                    "size": sets.sizes,
+                    "fingerprint": [blake2b(own, digest_size=16).digest() for own in own_hashes],
+                    "bands": to_rows(similarity.bands(sets.sizes)),
+                    "needed": to_rows(similarity.probes_needed(sets.sizes)),
+                    **dict(zip(("firsts", "seconds"), map(to_rows, on_offer))),
+                }
+            )
+
+    return texts.mapInArrow(describe, _SUMMARY)
+
+
+@dataclass(frozen=True)
+class SegmentIndex:
+    """The index's layout. ``crowded`` has the signature, length and leader of overlong lists."""
+
+    similarity: Similarity
+    bucket_postings: int
+    crowded: pa.Table
+
+    @classmethod
+    def plan(cls, texts: DataFrame, similarity: Similarity, bucket_postings: int) -> "SegmentIndex":
+        """Find, from a sample, the lists that would fill a sixteenth of a bucket or more.
+
+        Their postings are spread over all buckets and answered from this table. That changes
+        where postings go and which probes look cheap, but never the result.
+        """
+        fraction = min(1.0, 16 * _SAMPLED_PER_LIST / bucket_postings)
+
+        def list_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, _, signatures in _postings(batches, similarity, with_deletions=True):
+                yield pa.record_batch({"id": ids, "signature": signatures})
+
+        sample = texts.where(uniform_draw("id") < fraction)
+        lists = sample.mapInArrow(list_postings, "id long, signature long").groupBy("signature")
+        sized = lists.agg((F.count("*") / fraction).alias("length"), F.min("id").alias("leader"))
+        long = sized.where(F.col("length") * fraction >= _SAMPLED_PER_LIST / 2)
+        crowded = long.orderBy(F.desc("length"), "signature").limit(_MAX_CROWDED_LISTS).toArrow()
+        return cls(similarity, bucket_postings, crowded.sort_by("signature"))
+
+    def screen(self, texts: DataFrame, summaries: DataFrame) -> DataFrame:
+        """The summaries of the texts that first probes alone cannot show to have no partner."""
+        (n_postings,) = summaries.agg(F.sum(F.col("firsts")[0] + F.col("firsts")[1])).first()
+        return self._consult(texts, summaries, n_postings, False).applyInArrow(_undecided, _SUMMARY)
+
+    def canopies(self, texts: DataFrame, summaries: DataFrame) -> DataFrame:
+        """Groups such that every linked pair is in one of them, where one of the two ``probes``.
+
+        A canopy unites the lists that agree in ``leader``, their smallest id, and in ``grade`` of
+        length. One row of each text names its ``home``, which it shares with likely partners.
+        """
+        entries = summaries.select(
+            "size", F.inline(F.arrays_zip("bands", "needed", "firsts", "seconds"))
+        )
+        lacks_probes = F.col("needed") > F.col("firsts") + F.col("seconds")
+        n_postings, open_bands = entries.agg(
+            F.sum(F.when(F.col("needed") > 0, F.col("firsts") + F.col("size")).otherwise(0)),
+            F.collect_set(F.when(lacks_probes, F.col("bands"))),
+        ).first()
+
+        def allocate(hits: pa.Table, known: pa.Table) -> pa.Table:
+            return _allocate(_unpack(hits), known.sort_by("id"), open_bands)
+
+        return self._consult(texts, summaries, n_postings, True).applyInArrow(allocate, _MEMBERS)
+
+    def _consult(
+        self, texts: DataFrame, summaries: DataFrame, n_postings: int | None, in_full: bool
+    ) -> PandasCogroupedOps:
+        """Look up all postings, and bring the hits together with their texts' summaries."""
+        n_cores = texts.sparkSession.sparkContext.defaultParallelism
+        least_buckets = (n_postings or 1) / self.bucket_postings
+        n_tasks = max(math.ceil(least_buckets / _BUCKETS_PER_TASK), 2 * n_cores)
+        n_buckets = n_tasks * math.ceil(least_buckets / n_tasks)
+
+        def by_bucket(rows: DataFrame) -> GroupedData:
+            return rows.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, tags, signatures in _postings(batches, self.similarity, in_full):
+                yield self._deal(ids, tags if in_full else tags & GUEST, signatures, n_buckets)
+
+        def answer(bucket: pa.Table) -> pa.Table:
+            hits = self._hits(_unpack(bucket))
+            sent = hits if in_full else {name: hits[name] for name in ("id", "tag")}
+            return pa.table(_pack(_spread(hits["id"]) % n_buckets, **sent))
+
+        buckets = by_bucket(texts.mapInArrow(deal, _POSTINGS))
+        hits = buckets.applyInArrow(answer, _HITS if in_full else _SHARED)
+        owners = summaries.withColumn("bucket", (F.col("spread") % n_buckets).cast("int"))
+        return by_bucket(hits).cogroup(by_bucket(owners))
+
+    def _deal(
+        self, ids: np.ndarray, tags: np.ndarray, signatures: np.ndarray, n_buckets: int
+    ) -> pa.RecordBatch:
+        """Half of a signature picks the bucket and half is its key; a clash only adds candidates.
+
+        A posting of a crowded list goes by its id, with the list's number and a negated tag.
+        """
+        buckets, keys = (signatures >> 32) % n_buckets, signatures.astype(np.int32)
+        if len(known := self.crowded["signature"].to_numpy()):
+            numbers = np.searchsorted(known[:-1], signatures)
+            moved = np.flatnonzero(known[numbers] == signatures)
+            buckets[moved], keys[moved] = _spread(ids[moved]) % n_buckets, numbers[moved]
+            tags[moved] = ~tags[moved]
+        return _pack(buckets, id=ids, tag=tags, key=keys)
+
+    def _hits(self, postings: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+        """The postings of a bucket that meet another, with their list's make-up and leader."""
+        ids, tags, keys = (postings[name] for name in ("id", "tag", "key"))
+        crowded, plain = np.flatnonzero(tags < 0), np.flatnonzero(tags >= 0)
+        by_key = np.sort(keys[plain].astype(np.int64) << 32 | plain) & 0xFFFFFFFF
+        lengths = runs_of(keys[by_key])[1]
+        by_key, lengths = by_key[np.repeat(lengths > 1, lengths)], lengths[lengths > 1]
+        starts, own_list = offsets_of(lengths)[:-1], expand(lengths)[0]
+        n_short = np.add.reduceat(tags[by_key] & SHORTENED, starts)
+        leaders = np.minimum.reduceat(ids[by_key], starts)
+        meets = (n_short < lengths)[own_list]
+        found, own_list = by_key[meets], own_list[meets]
+
+        listed = self.crowded.take(keys[crowded])
+        estimate = np.minimum(listed["length"].to_numpy(), 2**30 - 1)
+        return {
+            "id": np.append(ids[found], ids[crowded]),
+            "tag": np.append(tags[found], ~tags[crowded]),
+            "n_whole": np.append((lengths - n_short)[own_list], estimate).astype(np.int32),
+            "n_short": np.append(n_short[own_list], estimate).astype(np.int32),
+            "leader": np.append(leaders[own_list], listed["leader"].to_numpy()),
+        }
+
+
+def _postings(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, with_deletions: bool
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The ids, tags and signatures of the postings of a few megabytes of text at a time."""
+    for rows in (b[part] for b in batches for part in text_portions(b["text"], _BATCH_BYTES)):
+        parts = []
+        for few in (rows[part] for part in text_portions(rows["text"])):
+            owners, *rest = similarity.postings(similarity.sets(few["text"]), with_deletions)
+            parts.append((few["id"].to_numpy()[owners], *rest))
+        yield tuple(map(np.concatenate, zip(*parts)))
+
+
+def _undecided(hits: pa.Table, summaries: pa.Table) -> pa.Table:
+    known = summaries.sort_by("id")
+    n_shared = np.bincount(_entries(_unpack(hits), known), minlength=2 * len(known))
+    is_open = _per_entry(known, "firsts") - n_shared < _per_entry(known, "needed")
+    return known.drop_columns("bucket").filter(is_open.reshape(-1, 2).any(axis=1))
+
+
+def _allocate(hits: dict[str, np.ndarray], known: pa.Table, open_bands: list[int]) -> pa.Table:
+    """The canopies of the texts whose probes are not all free, and which of them they probe.
+
+    Empty subsets are not indexed. If a tiny set falls into so few segments that it cannot place its
+    probes, it probes a canopy of its whole band instead.
+    """
+    entries, bands = _entries(hits, known), _per_entry(known, "bands")
+    on_offer = _per_entry(known, "firsts") + _per_entry(known, "seconds")
+    surplus = on_offer - _per_entry(known, "needed")
+    probes, is_open = _cheapest_probes(entries, hits, surplus)
+    grades = np.frexp(hits["n_whole"] + hits["n_short"])[1] // 2
+    listed = np.array([entries // 2, hits["leader"], grades, probes])[:, is_open[entries]]
+    rest = np.flatnonzero(is_open & np.isin(bands, open_bands))
+    banded = np.array([rest // 2, bands[rest], np.full(len(rest), _WHOLE_BAND), surplus[rest] < 0])
+
+    rows = np.concatenate([listed, banded], axis=1)
+    texts, leaders, grades, probes = rows[:, np.lexsort(rows[2::-1])]
+    starts, n_lists = runs_of(texts, leaders, grades)
+    owners, leaders = texts[starts], leaders[starts]
+    major = np.flatnonzero(_HOME_SHARE * n_lists >= np.bincount(texts)[owners])
+    first_major = major[runs_of(owners[major])[0]]
+    homes = known["id"].to_numpy().copy()
+    homes[owners[first_major]] = leaders[first_major]
+    own = known.select(["id", "size"]).take(owners)
+    home = pa.array(homes[owners], mask=np.diff(owners, prepend=-1) == 0)
+    added = [home, leaders, grades[starts], np.add.reduceat(probes, starts) > 0]
+    return pa.table([*own.columns, *added], ["id", "size", "home", "leader", "grade", "probes"])
+
+
+def _cheapest_probes(
+    entries: np.ndarray, hits: dict[str, np.ndarray], surplus: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which hits are probed, and which entries need any. Each may skip its dearest ``surplus``."""
+    tags, n_whole = hits["tag"], hits["n_whole"]
+    is_whole = tags & SHORTENED == 0
+    first_cost = np.where(is_whole, n_whole - 1, 0)
+    second_cost = np.where(is_whole, hits["n_short"], n_whole)
+    slots, slot_of = np.unique(entries << 32 | tags >> FLAG_BITS, return_inverse=True)
+    costs = np.array([np.bincount(slot_of, cost, len(slots)) for cost in (first_cost, second_cost)])
+    # A second probe comes after the first, and only where the subset has a shingle to spare.
+    costs[1] = costs.max(axis=0) * (np.bincount(slot_of, tags & DIVISIBLE, len(slots)) > 0)
+
+    steps, priced = np.nonzero(costs)
+    order = np.lexsort((steps, costs[steps, priced], slots[priced] >> 32))
+    n_priced = np.bincount(slots[priced] >> 32, minlength=len(surplus))
+    entry, rank = expand(n_priced)
+    taken = np.zeros(costs.shape, bool)
+    taken[steps[order], priced[order]] = rank < (n_priced - surplus)[entry]
+    probes = taken[0, slot_of] & (first_cost > 0) | taken[1, slot_of] & (second_cost > 0)
+    return probes, n_priced > surplus
+
+
+def _entries(hits: dict[str, np.ndarray], known: pa.Table) -> np.ndarray:
+    """For each hit, the number of its entry. A text has two: at home and as a guest."""
+    return 2 * np.searchsorted(known["id"].to_numpy(), hits["id"]) + (hits["tag"] & GUEST > 0)
+
+
+def _per_entry(known: pa.Table, name: str) -> np.ndarray:
+    return from_rows(known[name], 2).ravel()
+
+
+def _spread(ids: np.ndarray) -> np.ndarray:
+    return (scramble(ids) >> 1).view(np.int64)
+
+
+def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with a list of its values for each column."""
+    order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
+    starts, lengths = runs_of(buckets[order])
+    lists = {name: to_lists(values[order], lengths) for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **lists})
+
+
+def _unpack(rows: pa.Table) -> dict[str, np.ndarray]:
+    return {name: from_lists(rows[name])[0] for name in rows.column_names if name != "bucket"}
+
+
+# Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+#
+# A step is an aggregate and a join, so no node's neighbours ever have to fit into one task. It
+# turns each edge into at most one other, so the first count bounds all later tables.
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """From two columns of linked ids, each ``id`` that is not its component's smallest ``root``."""
+    edges = _downwards(links)
+    joins = BoundedJoins(2 * edges.count())
+    node, root, lowest = F.col("id"), F.col("root"), F.col("lowest")
+    while not _is_stars(edges):
+        both_ways = _with_lowest(edges.union(edges.select(root, node)), joins)
+        large_stars = both_ways.where(root > node).select(root.alias("id"), lowest.alias("root"))
+        moved = F.when(root == lowest, node).otherwise(root)
+        edges = _downwards(_with_lowest(large_stars, joins).select(moved, lowest))
+    return edges.distinct()
+
+
+def _downwards(links: DataFrame) -> DataFrame:
+    ordered = (
+        links.toDF("a", "b")
+        .select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root"))
+    )
+    return materialize(ordered.where(F.col("id") != F.col("root")))
+
+
+def _with_lowest(edges: DataFrame, joins: BoundedJoins) -> DataFrame:
+    lowest = edges.groupBy("id").agg(F.least(F.min("root"), F.col("id")).alias("lowest"))
+    return joins.by_group(edges, lowest, "id")
+
+
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every id that points to a root has no other neighbour."""
+    ends = edges.union(edges.select("root", "id")).groupBy("id")
+    is_inner = ((F.min("root") < F.col("id")) & (F.min("root") < F.max("root"))).alias("is_inner")
+    return ends.agg(is_inner).where(F.col("is_inner")).isEmpty()
+
+
+# Verify the candidates of the Jaccard join exactly, in tiles, without ever listing pairs.
+#
+# Texts are put into tiles of a bounded size. A task intersects the sets of one or two tiles and
+# returns only enough links to connect what is linked. The first pass visits each tile once, joined
+# to one other of the same home, which connects even a huge group of near copies in linear time. The
+# second pass takes whatever candidates are still in different components, so no link is lost.
+
+_CANOPY = ["leader", "grade"]
+# A text takes one place in a tile for every so many shingles.
+_SHINGLES_PER_PLACE = 512
+# Shingles in more than one in so many texts are counted by a matrix product.
+_DENSE_FROM = 32
+_DENSE_CELLS = 2**22
+
+
+def verified_components(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int
+) -> DataFrame:
+    """Each ``id`` that verified links connect to a smaller one, with the smallest as ``root``."""
+    joins = BoundedJoins(members.count())
+    homes = (
+        members.where(F.col("home").isNotNull())
+        .select("id", "size", F.col("home").alias("group"))
+    )
+    tiles = _tiled(homes, tile_texts, joins)
+    # Task n holds tile n and its parent in a binary tree.
+    part = F.col("part")
+    family = F.array(part, 2 * part + 1, 2 * part + 2)
+    own_and_children = F.filter(family, lambda number: number < F.col("parts"))
+    tasks = F.transform(own_and_children, lambda number: F.xxhash64("group", number))
+    visits = (
+        texts.join(joins.side(tiles), "id")
+        .select(F.explode(tasks).alias("task"), F.col("id").alias("component"), "text")
+    )
+    roots = smallest_reachable(_links(visits, similarity))
+
+    placed = _with_components(members.join(joins.side(tiles), "id"), roots, "id", joins)
+    unsettled = materialize(_unsettled(placed, joins))
+    if unsettled.isEmpty():
+        return roots
+    tiles = _tiled(_regrouped(unsettled, tile_texts, joins), tile_texts, joins)
+    visits = _meetings(unsettled.join(joins.side(tiles), "id"), texts, joins)
+    merged = smallest_reachable(_links(visits, similarity))
+    return merged.union(_with_components(roots, merged, "root", joins).select("id", "component"))
+
+
+def _places(tile_texts: int) -> Column:
+    return F.least(F.ceil(F.col("size") / _SHINGLES_PER_PLACE), F.lit(tile_texts))
+
+
+def _tiled(texts: DataFrame, tile_texts: int, joins: BoundedJoins) -> DataFrame:
+    """Cut each ``group`` into as many ``parts`` as it fills tiles, and give each text its part."""
+    parts = F.ceil(F.sum(_places(tile_texts)) / tile_texts).alias("parts")
+    sized = joins.by_group(texts, texts.groupBy("group").agg(parts), "group")
+    part = F.pmod(F.xxhash64("id"), "parts").alias("part")
+    return materialize(sized.select("id", "group", "parts", part))
+
+
+def _with_components(df: DataFrame, roots: DataFrame, key: str, joins: BoundedJoins) -> DataFrame:
+    """Add the ``component`` of the id in column ``key``: its root if it has one, else itself."""
+    joined = df.join(joins.side(roots.toDF(key, "component")), key, "left")
+    return joined.withColumn("component", F.coalesce("component", key))
+
+
+def _unsettled(members: DataFrame, joins: BoundedJoins) -> DataFrame:
+    """The members of the probed canopies that span several tiles and several components."""
+    spans_components = F.min("component") < F.max("component")
+    spans_tiles = (F.min("group") < F.max("group")) | (F.min("part") < F.max("part"))
+    canopies = members.groupBy(_CANOPY).agg(
+        F.count("*").alias("n_members"),
+        (F.bool_or("probes") & spans_components & spans_tiles).alias("is_open"),
+    )
+    kept = joins.by_group(members, canopies.where(F.col("is_open")), *_CANOPY)
+    return kept.select(*_CANOPY, "n_members", "id", "size", "probes", "component")
+
+
+def _regrouped(unsettled: DataFrame, tile_texts: int, joins: BoundedJoins) -> DataFrame:
+    """Group texts by their largest canopy. A large component in it is a ``whole`` group itself."""
+    home = F.max(F.struct("n_members", "leader"))["leader"].alias("home")
+    texts = materialize(unsettled.groupBy("id", "size", "component").agg(home))
+    is_large = (2 * F.sum(_places(tile_texts)) > tile_texts).alias("is_large")
+    keys = ["home", "component"]
+    sized = joins.by_group(texts, texts.groupBy(keys).agg(is_large), *keys)
+    return sized.withColumn(
+        "group", F.struct("home", F.when(F.col("is_large"), F.col("component")).alias("whole"))
+    )
+
+
+def _meetings(members: DataFrame, texts: DataFrame, joins: BoundedJoins) -> DataFrame:
+    """Send each text to every tile that may hold a candidate of it from another component."""
+    present = members.groupBy(*_CANOPY, "group", "parts").agg(F.bool_or("probes"))
+    others = present.toDF(*_CANOPY, "other", "other_parts", "other_probes")
+    is_probed = F.col("probes") | F.col("other_probes")
+    may_differ = F.coalesce(F.col("group.whole") != F.col("other.whole"), F.lit(True))
+    wanted = joins.by_group(members, others, *_CANOPY).where(is_probed & may_differ)
+    listed = wanted.select("id", "component", "group", "part", "other", "other_parts")
+    # One shuffle by id serves both to drop repeats and to fetch the texts.
+    loaded = listed.repartition("id").distinct().join(texts.hint("merge"), "id")
+    visits = loaded.withColumn(
+        "other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1))
+    )
+    both_tiles = F.array(F.xxhash64("group", "part"), F.xxhash64("other", "other_part"))
+    return visits.select(F.xxhash64(F.sort_array(both_tiles)).alias("task"), "component", "text")
+
+
+def _links(visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """From rows of ``task, component, text``, enough links to connect what links in each task."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portions = (batch[part] for batch in batches for part in text_portions(batch["text"]))
+        rows = (row for portion in portions for row in zip(*portion.to_pydict().values()))
+        links = [np.empty((2, 0), np.int64)]
+        for _, task in groupby(rows, itemgetter(0)):
+            _, ids, own_texts = zip(*task)
+            if len(ids) > 1:
+                firsts = _first_connected(similarity.sets(pa.array(own_texts)), similarity)
+                links.append(np.array([ids, np.take(ids, firsts)]))
+        yield pa.record_batch(list(np.concatenate(links, axis=1)), ["id", "root"])
+
+    in_order = visits.repartition("task").sortWithinPartitions("task")
+    return in_order.mapInArrow(verify, "id long, root long")
+
+
+def _first_connected(sets: ShingleSets, similarity: Similarity) -> np.ndarray:
+    """For each set, the number of the first one that links connect it with."""
+    shared, firsts = _intersection_sizes(sets), np.full(len(sets.sizes), -1)
+    for start in range(len(firsts)):
+        if firsts[start] < 0:
+            firsts[start], reached = start, [start]
+            for one in reached:
+                linked = similarity.holds(shared[one].astype(np.int64), sets.sizes[one], sets.sizes)
+                new = np.flatnonzero(linked & (firsts < 0))
+                firsts[new] = start
+                reached.extend(new.tolist())
+    return firsts
+
+
+def _intersection_sizes(sets: ShingleSets) -> np.ndarray:
+    """How many shingles every two different sets share."""
+    n_sets, order = len(sets.sizes), np.argsort(sets.hashes)
+    owners, n_holders = sets.owners[order], runs_of(sets.hashes[order])[1]
+    shingle, place = expand(n_holders)
+    is_common = n_holders > max(1, n_sets // _DENSE_FROM)
+
+    shared = np.zeros((n_sets, n_sets), np.int32)
+    later, distance = np.flatnonzero(~is_common[shingle]), 1
+    while len(later := later[place[later] >= distance]):
+        np.add.at(shared.ravel(), owners[later] * n_sets + owners[later - distance], np.int32(1))
+        distance += 1
+    shared += shared.T
+
+    rows, columns = owners[is_common[shingle]], expand(n_holders[is_common])[0]
+    n_columns, width = int(is_common.sum()), max(_DENSE_CELLS // n_sets, 1)
+    for first in range(0, n_columns, width):
+        span = slice(*np.searchsorted(columns, [first, first + width]))
+        holds = np.zeros((n_sets, min(width, n_columns - first)), np.float32)
+        holds[rows[span], columns[span] - first] = 1
+        shared += (holds @ holds.T).astype(np.int32)
+    return shared
+
+
+# Groups of near duplicates, from an exact Jaccard self-join on word shingles.
+
 
 @dataclass(frozen=True)
 class TaskSizes:
@@ -64,7 +665,8 @@ def drop_near_duplicates(
     """
     identified = _one_row_per_id(docs.dropna(subset=doc_id), doc_id, text)
     _, surplus = _join(identified.select(doc_id, text), similarity, sizes)
-    kept = filter_by_ids(identified, doc_id, surplus.select("id"), "left_anti")
+    dropped = BoundedJoins(surplus.count()).side(surplus.select(F.col("id").alias(doc_id)))
+    kept = identified.join(dropped, identified[doc_id] == dropped[doc_id], "left_anti")
     return kept.union(docs.where(F.col(doc_id).isNull()))
 
 
@@ -79,21 +681,31 @@ def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> tuple[Da
     joins = BoundedJoins(suspects.count())
     firsts = suspects.groupBy("fingerprint").agg(F.min("id").alias("original"))
     copies = materialize(joins.by_group(suspects, firsts, "fingerprint"))
-    originals = copies.where("id = original")
-    own_texts = materialize(filter_by_ids(texts, "id", originals.select("id"), "left_semi"))
+    originals = copies.where(F.col("id") == F.col("original"))
+    original_ids = BoundedJoins(originals.count()).side(originals.select("id"))
+    own_texts = materialize(texts.join(original_ids, "id", "left_semi"))
     members = materialize(index.canopies(own_texts, originals))
     roots = verified_components(members, own_texts, similarity, sizes.tile_texts)
 
     labels = originals.join(joins.side(roots), "id", "left").select("original", "root")
     grouped = joins.by_group(copies.select("id", "original"), labels, "original")
-    surplus = grouped.selectExpr("id", "coalesce(root, original) AS root").where("id != root")
+    surplus = (
+        grouped.select("id", F.coalesce("root", "original").alias("root"))
+        .where(F.col("id") != F.col("root"))
+    )
     return summaries, materialize(surplus)
 
 
 def _one_row_per_id(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """The ids are checked first, as unique ones spare the texts a shuffle."""
-    if docs.groupBy(F.col(doc_id).alias("id")).count().where("count > 1").isEmpty():
+    if docs.groupBy(F.col(doc_id).alias("id")).count().where(F.col("count") > 1).isEmpty():
         return docs
     row = F.struct(*map(quoted, docs.columns))
     chosen = F.max_by(row, F.struct(text, F.xxhash64(F.to_json(row)))).alias("row")
     return materialize(docs.groupBy(F.col(doc_id).alias("id")).agg(chosen).select("row.*"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of five-word shingles, and its group of near duplicates."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return duplicate_groups(docs.select("doc_id", "text"))

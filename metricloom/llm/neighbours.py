@@ -17,19 +17,78 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.llm.arrays import from_rows, to_rows
-from metricloom.llm.frames import bounded_sample
-from metricloom.llm.hilbert import ShiftedCurves
-from metricloom.llm.top_k import first_copies, meet_in_blocks, nearest_per_query, ranked_neighbours
+from metricloom.llm.frames import (
+    bounded_sample,
+    first_copies,
+    meet_in_blocks,
+    nearest_per_query,
+    ranked_neighbours,
+)
 from metricloom.operators.ordered import with_position
 from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 from metricloom.sources.tables import empty_table
 
+# Hilbert curves through random projections of a vector space.
+
+# How far a grid may be shifted along an axis, as a share of the data's range.
+_MAX_SHIFT = 0.25
+
+
+def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
+    """The place of each row of grid coordinates on the curve, by Skilling's (2004) transform."""
+    axes = cells.T.astype(np.int64, order="C")
+    for level in range(bits - 1, 0, -1):
+        lower = (1 << level) - 1
+        for axis in axes:
+            is_set = axis >> level & 1
+            exchanged = (axes[0] ^ axis) & lower * (1 - is_set)
+            axes[0] ^= lower * is_set | exchanged
+            axis ^= exchanged
+    index = np.zeros(len(cells), np.int64)
+    for level in range(bits - 1, -1, -1):
+        for axis in axes:
+            # The interleaved bits are a Gray code, so each is combined with the one before it.
+            index = index << 1 | (index ^ axis >> level) & 1
+    return index
+
+
+@dataclass(frozen=True)
+class ShiftedCurves:
+    """Per curve, a projection to a few standardised axes and a shift of the grid along each."""
+
+    centre: np.ndarray
+    projections: np.ndarray
+    shifts: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_curves: int, n_axes: int, seed: int) -> "ShiftedCurves":
+        """Draw orthogonal directions, and scale them by the typical spread of the sample."""
+        random, centre = np.random.default_rng(seed), np.median(sample, axis=0)
+        n_axes = min(n_axes, sample.shape[1])
+        directions = np.linalg.qr(random.normal(size=(n_curves, sample.shape[1], n_axes))).Q
+        spread = np.quantile(np.abs((sample - centre) @ directions), 0.75, axis=1, keepdims=True)
+        shifts = random.uniform(0, _MAX_SHIFT, (n_curves, n_axes))
+        return cls(centre, directions / np.where(spread > 0, spread, 1), shifts)
+
+    def keys(self, vectors: np.ndarray) -> np.ndarray:
+        """One row per vector and one column per curve."""
+        bits = min(62 // self.shifts.shape[1], 30)
+        keys = []
+        for projection, shift in zip(self.projections, self.shifts):
+            # The squashing fills the grid about evenly and keeps every outlier inside it.
+            unit = 0.5 + 0.5 * np.tanh(np.nan_to_num((vectors - self.centre) @ projection))
+            keys.append(hilbert_index((unit + shift) / (1 + _MAX_SHIFT) * 2**bits, bits))
+        return np.column_stack(keys)
+
+
+# Approximate Euclidean neighbours from windows on several shifted Hilbert curves.
+
 logger = logging.getLogger(__name__)
 
 _HITS = "query_id long, distance double, neighbour_id long"
@@ -82,8 +141,8 @@ def nearest_vectors(
     rows = materialize(first_copies(usable.drop("is_query"), "vector", n_wanted))
     lengths = rows.groupBy(F.size("vector").alias("width")).count()
     width, n_rows = lengths.orderBy(F.desc("count"), "width").first() or (0, 0)
-    rows, queries = rows.where(F.size("vector") == width), usable.where("is_query")
-    distinct = materialize(rows.where("copy = 1").join(queries, "vector", "left_semi"))
+    rows, queries = rows.where(F.size("vector") == width), usable.where(F.col("is_query"))
+    distinct = materialize(rows.where(F.col("copy") == 1).join(queries, "vector", "left_semi"))
     if not (n_queries := distinct.count()):
         return Neighbours(empty_table(df.sparkSession, StructType.fromDDL(_RESULT)), 0, 1.0)
 
@@ -103,8 +162,9 @@ def nearest_vectors(
 
 def _usable(df: DataFrame, is_query: Column, row_id: str, vector: str) -> DataFrame:
     typed = df.select(F.col(row_id).cast("long"), vector, is_query).toDF("id", "vector", "is_query")
-    finite = "forall(vector, x -> coalesce(abs(x) < double('Infinity'), false))"
-    usable = typed.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
+    is_finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+    is_nonzero = F.exists("vector", lambda x: x != 0)
+    usable = typed.where(F.col("id").isNotNull() & is_finite & is_nonzero)
     return usable.groupBy("id").agg(F.min("vector"), F.max("is_query")).toDF(*typed.columns)
 
 
@@ -119,8 +179,9 @@ def _positions(vectors: DataFrame, width: int, n_rows: int, search: CurveSearch)
     keys = F.posexplode(F.arrow_udf(keys_of, "array<long>")("vector")).alias("curve", "key")
     ordered = with_position(materialize(vectors.select("id", keys)), ["curve", "key", "id"])
     # Each curve holds every row once, so sorting the overall positions sorts them by curve.
-    on_curves = f"transform(sort_array(collect_list(position)), p -> (p - 1) % {n_rows})"
-    return ordered.groupBy("id").agg(F.expr(on_curves).alias("positions"))
+    by_curve = F.sort_array(F.collect_list("position"))
+    on_curves = F.transform(by_curve, lambda position: (position - 1) % n_rows)
+    return ordered.groupBy("id").agg(on_curves.alias("positions"))
 
 
 def _exact(vectors: DataFrame, few_queries: DataFrame, width: int, k: int) -> DataFrame:
@@ -137,11 +198,15 @@ def _exact(vectors: DataFrame, few_queries: DataFrame, width: int, k: int) -> Da
 
 def _gaps(exact: DataFrame, positions: DataFrame) -> np.ndarray:
     """For each true neighbour, how far it is from its query on its best curve, ascending."""
-    pairs = exact.select("query_id", F.inline("nearest")).where("neighbour_id != query_id")
+    pairs = (
+        exact.select("query_id", F.inline("nearest"))
+        .where(F.col("neighbour_id") != F.col("query_id"))
+    )
     # There are at most k + 1 pairs for each of the probe queries.
     placed = F.broadcast(pairs).join(positions.toDF("query_id", "own"), "query_id")
     placed = F.broadcast(placed).join(positions.toDF("neighbour_id", "other"), "neighbour_id")
-    gaps = placed.selectExpr("array_min(zip_with(own, other, (a, b) -> abs(a - b))) AS gap")
+    per_curve = F.zip_with("own", "other", lambda own, other: F.abs(own - other))
+    gaps = placed.select(F.array_min(per_curve).alias("gap"))
     return np.sort(gaps.toArrow()["gap"].to_numpy())
 
 
@@ -160,10 +225,11 @@ def _meet_in_windows(
         places = F.posexplode("positions").alias("curve", "position")
         return side.join(positions, "id").select("id", "vector", places)
 
-    first, last = f"greatest(position - {window}, 0)", f"least(position + {window}, {n_rows - 1})"
-    overlapped = F.expr(f"explode(sequence({first} DIV {size}, {last} DIV {size}))")
+    first = F.greatest(F.col("position") - window, F.lit(0))
+    last = F.least(F.col("position") + window, F.lit(n_rows - 1))
+    overlapped = F.explode(F.sequence(F.floor(first / size), F.floor(last / size)))
     return meet_in_blocks(
-        on_curves(rows).withColumn("block", F.expr(f"position DIV {size}")),
+        on_curves(rows).withColumn("block", F.floor(F.col("position") / size)),
         _as_queries(on_curves(queries)).withColumn("block", overlapped),
         ["curve", "block"],
         queries_per_block=n_queries * (2 * window + size) / n_rows,
@@ -212,3 +278,10 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
 
 def _as_queries(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("id", "query_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 100th embedding, the ten nearest others that windows on Hilbert curves find."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    nearest = nearest_vectors(embeddings, is_query=F.col("vec_id") % 100 == 0).rows
+    return nearest.withColumnsRenamed({"neighbour_id": "vec_id", "distance": "score"})

@@ -6,12 +6,12 @@ loader that knows the row count and the seed can go from a row to its shard and
 without any table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import quoted
@@ -19,6 +19,9 @@ from metricloom.llm.arrays import scramble
 from metricloom.llm.frames import unused_name
 from metricloom.operators.ordered import with_position
 from metricloom.session import share_package
+from metricloom.sources.scratch import materialize
+
+N_SHARDS = 8
 
 
 @dataclass(frozen=True)
@@ -76,11 +79,17 @@ def assign_shards(
     packed = df.select(F.struct(*key).alias("key"), row.alias("row"))
     numbered = with_position(packed.withColumn("tie", F.xxhash64(F.to_json("row"))), ["key", "tie"])
     position = unused_name(df, "position")
-    permute = _as_udf(FeistelPermutation(numbered.count(), seed))
+    permutation = FeistelPermutation(numbered.count(), seed)
+    share_package()
+
+    @F.arrow_udf("long")
+    def permute(numbers: pa.Array) -> pa.Array:
+        return pa.array(permutation.forward(numbers.to_numpy()))
+
     shuffled = numbered.select("row.*", permute(F.col("position") - 1).alias(position))
     places = {
-        "shard": F.expr(f"int({position} % {n_shards})"),
-        "slot": F.expr(f"{position} DIV {n_shards}"),
+        "shard": (F.col(position) % n_shards).cast("int"),
+        "slot": F.floor(F.col(position) / n_shards),
     }
     return shuffled.withColumns(places).drop(position)
 
@@ -94,10 +103,16 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.mode("errorifexists").partitionBy("shard").parquet(path)
 
 
-def _as_udf(permutation: FeistelPermutation) -> Callable:
-    share_package()
-
-    def permute(numbers: pa.Array) -> pa.Array:
-        return pa.array(permutation.forward(numbers.to_numpy()))
-
-    return F.arrow_udf(permute, "long")
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot after a reproducible shuffle into shards of equal length."""
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    digests = spark.read.parquet(f"{data_dir}/documents.parquet").select(
+        "doc_id", (F.length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")
+    )
+    return assign_shards(materialize(digests), N_SHARDS).select(
+        *digests.columns,
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -6,20 +6,247 @@ which it is left and the tokens that it emits. A prefix scan composes the maps o
 logarithmically many steps, so one huge text is counted as fast as many small ones.
 """
 
+import math
+import os
+import struct
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.arrays import offsets_of
-from metricloom.llm.piece_model import PieceModel
-from metricloom.llm.tasks import map_texts
-from metricloom.llm.transducer import END, START, CountingTransducer
+from metricloom.llm.arrays import GOLDEN, map_texts, offsets_of
 from metricloom.session import share_package
 
+# Read the parts of a SentencePiece BPE model file that decide how text is cut into tokens.
+
+# How the format writes a space.
+SPACE = "▁"
+
+# Field numbers and enumeration values of the format's protocol buffer.
+_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_TEXT, _SCORE, _KIND = 1, 2, 3
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
+_CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
+_NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
+_BPE = 2
+
+
+@dataclass(frozen=True)
+class PieceModel:
+    """Pieces with their scores, of which higher ones merge first."""
+
+    scores: dict[str, float]
+    adds_leading_space: bool = True
+
+
+def read_piece_model(path: str) -> PieceModel:
+    """Load a local BPE model with byte fallback. Models that rewrite their input are refused."""
+    fields = list(_fields(Path(path).read_bytes()))
+    pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
+    trainer, normalizer = (dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALIZER))
+    unsupported = {
+        "a model type other than BPE": trainer.get(_MODEL_TYPE) != _BPE,
+        "no byte fallback": not trainer.get(_BYTE_FALLBACK),
+        "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
+        "normalization rules": normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZE_SPACES, 1),
+        "unescaped spaces": not normalizer.get(_ESCAPE_SPACES, 1),
+        "reserved pieces": any(piece.get(_KIND) in (_USER_DEFINED, _UNUSED) for piece in pieces),
+    }
+    if found := [feature for feature, is_present in unsupported.items() if is_present]:
+        raise ValueError(f"{path} is not supported, as it has {' and '.join(found)}")
+    scores = {
+        piece[_TEXT].decode(): struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0]
+        for piece in pieces
+        if piece.get(_KIND, _NORMAL) == _NORMAL
+    }
+    return PieceModel(scores, bool(normalizer.get(_DUMMY_PREFIX, 1)))
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and the value of each field: an integer for a varint, otherwise its bytes."""
+    place = 0
+    while place < len(message):
+        tag, place = _varint(message, place)
+        number, wire_type = divmod(tag, 8)
+        if wire_type == 0:
+            value, place = _varint(message, place)
+        else:
+            size = {1: 8, 5: 4}.get(wire_type)
+            if size is None:
+                size, place = _varint(message, place)
+            value, place = message[place : place + size], place + size
+        yield number, value
+
+
+def _varint(message: bytes, place: int) -> tuple[int, int]:
+    end = next(i for i in range(place, len(message)) if message[i] < 128) + 1
+    return sum((byte & 127) << 7 * n for n, byte in enumerate(message[place:end])), end
+
+
+# Compile a BPE vocabulary into a deterministic transducer that emits token counts.
+#
+# A run of tokens is the BPE of its text exactly if no two neighbours would merge differently on
+# their own. So the last token of a text is the one piece that ends there and may follow the last
+# token before it. A state therefore lists the open ends of the text: each suffix that could still
+# grow into a piece, the token before it, and how many tokens before it are not yet counted. A
+# transition emits the tokens that all open ends agree on.
+#
+# The whole machine is far larger than the part that a corpus visits, so a transition is compiled
+# when it is first needed and looked up in a table from then on.
+
+START = 0
+# The symbol for the end of a text. Symbols 1 to 4 are unknown characters of so many bytes.
+END = 0
+_N_BREAKS = 5
+
+_TABLE_BITS = 21
+_COUNT_BITS = 16
+_COMPARED_PIECES = 64
+
+OpenEnd = tuple[str, str, int]
+_NO_TEXT: tuple[OpenEnd, ...] = (("", "", 0),)
+
+
+class CountingTransducer:
+    """Steps many lanes of text at once. ``symbols`` gives the input symbol of each code point."""
+
+    def __init__(self, model: PieceModel):
+        self._scores = model.scores
+        self._prefixes = {p[:n] for p in model.scores for n in range(1, len(p) + 1)}
+        self._pieces = sorted(model.scores)
+        self._letter_pairs = {p[n : n + 2] for p in model.scores for n in range(len(p) - 1)}
+        letters = sorted({letter for piece in model.scores for letter in piece})
+        if SPACE not in letters or any(letter not in model.scores for letter in letters):
+            raise ValueError("the space and every character of a piece must be pieces themselves")
+        self._letters = [""] * _N_BREAKS + letters
+        utf8_limits = [0, 0x80, 0x800, 0x10000, 0x110000]
+        kind = np.min_scalar_type(len(self._letters))
+        self.symbols = np.repeat(np.arange(1, _N_BREAKS, dtype=kind), np.diff(utf8_limits))
+        self.symbols[[ord(letter) for letter in letters]] = range(_N_BREAKS, len(self._letters))
+        self.symbols[ord(" ")] = self.symbols[ord(SPACE)]
+        self._histories: dict[str, list[tuple[float, str, str]]] = {}
+        self.forget()
+
+    @property
+    def n_transitions(self) -> int:
+        """How many transitions have been compiled."""
+        return len(self._transitions)
+
+    def forget(self) -> None:
+        """Drop the compiled transitions to free memory. All state numbers but START expire."""
+        self._states = [_NO_TEXT]
+        self._numbers = {_NO_TEXT: START}
+        self._open_ends: dict[OpenEnd, OpenEnd] = {}
+        self._settled: dict[str, dict[str, str | None]] = {}
+        self._stand_ins: dict[tuple[str, bytes], str] = {}
+        self._transitions: dict[int, int] = {}
+        self._table = np.full((2**_TABLE_BITS, 2), -1, np.int64)
+
+    def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each lane, the next state and the number of tokens that the transition emits."""
+        keys = states * len(self._letters) + symbols
+        slots = (keys.view(np.uint64) * GOLDEN >> 64 - _TABLE_BITS).view(np.int64)
+        held, moves = self._table.take(slots, axis=0).T
+        missed = np.flatnonzero(held != keys)
+        if len(missed):
+            moves[missed] = [self._move(key) for key in keys[missed].tolist()]
+            self._table[slots[missed]] = np.column_stack([keys[missed], moves[missed]])
+        return moves >> _COUNT_BITS, moves & 2**_COUNT_BITS - 1
+
+    def _move(self, key: int) -> int:
+        move = self._transitions.get(key)
+        if move is None:
+            number, symbol = divmod(key, len(self._letters))
+            state, emitted = self._compile(self._states[number], symbol)
+            number = self._numbers.setdefault(state, len(self._states))
+            if number == len(self._states):
+                self._states.append(state)
+            move = self._transitions[key] = number << _COUNT_BITS | emitted
+        return move
+
+    def _compile(self, state: tuple[OpenEnd, ...], symbol: int) -> tuple[tuple[OpenEnd, ...], int]:
+        if symbol < _N_BREAKS:
+            return _NO_TEXT, state[-1][2] + symbol
+        letter = self._letters[symbol]
+        ends = [
+            (suffix + letter, stand_in, uncounted)
+            for suffix, before, uncounted in state
+            if (stand_in := self._stand_in(before, suffix + letter)) is not None
+        ]
+        finished = (
+            ("", suffix, uncounted + 1)
+            for suffix, before, uncounted in ends
+            if suffix in self._scores and self._may_follow(before, suffix)
+        )
+        ends.append(next(finished))
+        emitted = min(uncounted for _, _, uncounted in ends)
+        counted = [(suffix, before, uncounted - emitted) for suffix, before, uncounted in ends]
+        return tuple(map(self._open_ends.setdefault, counted, counted)), emitted
+
+    def _stand_in(self, before: str, suffix: str) -> str | None:
+        """One token for all that let ``suffix`` grow into the same pieces; None if there are none.
+
+        This merges equivalent states, which makes the machine many times smaller.
+        """
+        if suffix not in self._prefixes:
+            return None
+        if before[-1:] + suffix[0] not in self._letter_pairs:
+            return ""
+        settled = self._settled.setdefault(suffix, {})
+        if before not in settled:
+            first = bisect_left(self._pieces, suffix)
+            last = bisect_right(self._pieces, suffix, key=lambda piece: piece[: len(suffix)])
+            if last - first > _COMPARED_PIECES:
+                settled[before] = before
+            else:
+                allowed = bytes(self._may_follow(before, p) for p in self._pieces[first:last])
+                simplest = "" if all(allowed) else before
+                chosen = self._stand_ins.setdefault((suffix, allowed), simplest)
+                settled[before] = chosen if any(allowed) else None
+        return settled[before]
+
+    def _may_follow(self, left: str, right: str) -> bool:
+        """Replay the merges inside both pieces in order, watching for one across their border."""
+        rights = self._history(right)
+        if rights[-1][1] != right or not left:
+            return rights[-1][1] == right
+        lefts, i, j = self._history(left), 0, 0
+        while True:
+            (left_score, _, last), (right_score, first, _) = lefts[i], rights[j]
+            across = self._scores.get(last + first)
+            if across is not None and across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == -math.inf:
+                return True
+            i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
+
+    def _history(self, piece: str) -> list[tuple[float, str, str]]:
+        """Before each merge inside the piece, and at the end: its score and the outer parts."""
+        history = self._histories.get(piece)
+        if history is None:
+            history, parts = self._histories.setdefault(piece, []), list(piece)
+            while True:
+                scores = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+                best = max(scores, default=-math.inf)
+                history.append((best, parts[0], parts[-1]))
+                if best == -math.inf:
+                    break
+                place = scores.index(best)
+                parts[place : place + 2] = [parts[place] + parts[place + 1]]
+        return history
+
+
+# Exact token counts from a finite-state transducer, without building any token.
+
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+
 _PORTION_BYTES = 2**21
 # The characters before a chunk from which its entry state is guessed. Wrong guesses only cost time.
 _LOOK_BACK = 24
@@ -121,3 +348,12 @@ def _scan(successors: np.ndarray, emitted: np.ndarray) -> np.ndarray:
         emitted[going] += emitted[following]
         successors[going] = successors[following]
     return emitted
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's bytes and tokens, and whether it overflows a model's context."""
+    model_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return count_tokens(docs, read_piece_model(model_path), CONTEXT_TOKENS).drop("text")

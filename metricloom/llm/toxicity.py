@@ -15,16 +15,71 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.arrays import expand, from_lists, runs_of, to_lists, to_rows
+from metricloom.functions.optimize import minimize
+from metricloom.llm.arrays import (
+    expand,
+    from_lists,
+    map_texts,
+    plain_words,
+    runs_of,
+    sigmoid,
+    to_lists,
+    to_rows,
+)
 from metricloom.llm.frames import bounded_sample, labelled_sample
-from metricloom.llm.linear import Presence, fit_logistic, sigmoid
-from metricloom.llm.tasks import map_texts
-from metricloom.llm.words import plain_words
 from metricloom.sources.scratch import materialize
 
+# Logistic regression on the sparse terms of the bounded training sample.
+
+
+@dataclass(frozen=True)
+class Presence:
+    """A sparse matrix of zeros and ones, given by the row and the column of each one."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    n_rows: int
+    n_columns: int
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """For each row, the total weight of its columns."""
+        return np.bincount(self.rows, weights[self.columns], self.n_rows)
+
+    def column_sums(self, weights: np.ndarray) -> np.ndarray:
+        """For each column, the total weight of its rows."""
+        return np.bincount(self.columns, weights[self.rows], self.n_columns)
+
+    def with_columns(self, kept: np.ndarray) -> "Presence":
+        """The matrix of the columns that the mask keeps."""
+        ones, numbers = kept[self.columns], np.cumsum(kept) - 1
+        return Presence(self.rows[ones], numbers[self.columns[ones]], self.n_rows, int(kept.sum()))
+
+
+def fit_logistic(
+    sparse: Presence, dense: np.ndarray, truth: np.ndarray, used: np.ndarray, spread: np.ndarray
+) -> np.ndarray:
+    """Weights for the sparse and then the dense columns, fitted on the rows that are ``used``.
+
+    ``spread`` is the standard deviation of each weight's normal prior.
+    """
+    split = sparse.n_columns
+
+    def loss_and_slope(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = scaled * spread
+        margins = sparse.times(weights[:split]) + dense @ weights[split:]
+        errors = used * (sigmoid(margins) - truth)
+        slope = np.concatenate([sparse.column_sums(errors), errors @ dense])
+        loss = (used * (np.logaddexp(0, margins) - truth * margins)).sum()
+        return loss + scaled @ scaled / 2, slope * spread + scaled
+
+    return minimize(loss_and_slope, np.zeros(len(spread)), tolerance=1e-5, max_steps=200) * spread
+
+
+# Toxicity scores from a classifier chain.
+
 STEM_BYTES = (4, 5, 6, 7)
 
 # Words whose presence tells what kind of toxicity a text that is labelled toxic has.
@@ -210,7 +265,10 @@ def _shortlist(examples: DataFrame, n_categories: int, max_terms: int) -> np.nda
     named_labels = (label.alias(f"label{place}") for place, label in enumerate(labels))
     uses = examples.select(F.explode("terms").alias("term"), *named_labels)
     weighed = uses.groupBy("term").agg(F.greatest(*evidence).alias("evidence"))
-    best = weighed.where(f"evidence >= {_SHORTLIST_EVIDENCE}").orderBy(F.desc("evidence"), "term")
+    best = (
+        weighed.where(F.col("evidence") >= _SHORTLIST_EVIDENCE)
+        .orderBy(F.desc("evidence"), "term")
+    )
     return np.sort(best.limit(max_terms).toArrow()["term"].to_numpy())
 
 
@@ -239,3 +297,10 @@ def _fit_link(terms: Presence, inputs: np.ndarray, truth: np.ndarray) -> np.ndar
 def _predict(weights: np.ndarray, terms: Presence, inputs: np.ndarray) -> np.ndarray:
     split = terms.n_columns
     return sigmoid(terms.times(weights[:split]) + (inputs * weights[split:]).sum(axis=1))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of each kind of toxicity, and whether it is rejected."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    chain = fit_from_labels(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return score_toxicity(docs, chain).drop("text")

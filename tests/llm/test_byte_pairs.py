@@ -9,8 +9,13 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from metricloom.llm.byte_pairs import SPLIT_PATTERN, BytePairTokenizer, TreeCodec, read_ranks
-from metricloom.llm.recipe import RANK_FILE
+from metricloom.llm.byte_pairs import (
+    RANK_FILE,
+    SPLIT_PATTERN,
+    BytePairTokenizer,
+    TreeCodec,
+    read_ranks,
+)
 from tests.llm.corpus import ODD_TEXTS, assert_one_pass, documents
 from tests.support import evaluate
 

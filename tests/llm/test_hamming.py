@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from metricloom.llm import top_k
+from metricloom.llm import frames
 from metricloom.llm.hamming import nearest_codes, sign_code
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, evaluate, frame
@@ -24,7 +24,7 @@ def brute_force(rows, queries, k, skip_own=True):
 
 @pytest.mark.parametrize(("n_bytes", "cell_rows"), [(2, 2**14), (8, 64), (13, 200)])
 def test_random_clustered_and_copied_codes(spark, monkeypatch, n_bytes, cell_rows):
-    monkeypatch.setattr(top_k, "QUERIES_PER_TASK", 10)
+    monkeypatch.setattr(frames, "QUERIES_PER_TASK", 10)
     rng = random.Random(n_bytes)
     hot = rng.getrandbits(8 * n_bytes)
     kinds = [lambda: hot, lambda: hot ^ rng.getrandbits(10), lambda: rng.getrandbits(8 * n_bytes)]

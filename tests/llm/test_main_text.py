@@ -6,10 +6,14 @@ from itertools import product
 import numpy as np
 import pytest
 
-from metricloom.llm.boosting import fit_boosted_trees
-from metricloom.llm.dom import parse
-from metricloom.llm.dom_features import Forest
-from metricloom.llm.main_text import decode, extract_main_text, fit_extractor, main_texts
+from metricloom.llm.dom import Forest, parse
+from metricloom.llm.main_text import (
+    decode,
+    extract_main_text,
+    fit_boosted_trees,
+    fit_extractor,
+    main_texts,
+)
 from tests.llm.corpus import assert_extras_survive, assert_one_pass, prose, with_clashing_columns
 from tests.support import frame
 

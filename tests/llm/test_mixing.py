@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.llm.domains import fit_domain_model
-from metricloom.llm.mixing import fit_mixture, mix, with_rates
+from metricloom.llm.mixing import fit_domain_model, fit_mixture, mix, with_rates
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_extras_survive,

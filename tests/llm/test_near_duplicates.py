@@ -7,11 +7,16 @@ from itertools import combinations, count
 import pyarrow as pa
 import pytest
 
-from metricloom.llm import frames, verification
-from metricloom.llm.components import smallest_reachable
-from metricloom.llm.near_duplicates import TaskSizes, drop_near_duplicates, duplicate_groups
-from metricloom.llm.segment_index import SegmentIndex, summarize
-from metricloom.llm.shingles import Similarity
+from metricloom.llm import frames, near_duplicates
+from metricloom.llm.near_duplicates import (
+    SegmentIndex,
+    Similarity,
+    TaskSizes,
+    drop_near_duplicates,
+    duplicate_groups,
+    smallest_reachable,
+    summarize,
+)
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -111,13 +116,13 @@ def test_second_probes_get_around_a_passage_that_all_texts_share(spark):
 
 
 def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypatch):
-    shipped, verify = [], verification._links
+    shipped, verify = [], near_duplicates._links
 
     def counting(tasks, *others):
         shipped.append(tasks.count())
         return verify(tasks, *others)
 
-    monkeypatch.setattr(verification, "_links", counting)
+    monkeypatch.setattr(near_duplicates, "_links", counting)
     original = prose(random.Random(4), 100)
     docs = documents(spark, [f"{original} own{n}" for n in range(3000)])
     found = duplicate_groups(docs, sizes=TaskSizes(bucket_postings=20_000, tile_texts=50))

@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.llm.hilbert import hilbert_index
-from metricloom.llm.neighbours import CurveSearch, nearest_vectors
+from metricloom.llm.neighbours import CurveSearch, hilbert_index, nearest_vectors
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame
 

@@ -12,7 +12,17 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from metricloom.llm import queries, recipe, sql
+from metricloom.llm import sql
+from metricloom.llm.boilerplate import documents_without_boilerplate
+from metricloom.llm.byte_pairs import byte_pair_round_trip
+from metricloom.llm.hamming import nearest_sign_codes
+from metricloom.llm.main_text import page_main_texts
+from metricloom.llm.mixing import TARGET_WEIGHTS, mixture_rates
+from metricloom.llm.near_duplicates import near_duplicate_groups
+from metricloom.llm.neighbours import nearest_embeddings
+from metricloom.llm.sharding import document_shards
+from metricloom.llm.token_counts import document_token_counts
+from metricloom.llm.toxicity import document_toxicity
 from metricloom.sources.reports import side_by_side
 from metricloom.sources.scratch import materialize
 from tests.llm.corpus import with_clashing_columns
@@ -41,14 +51,14 @@ def results(spark, folders):
 
 
 @pytest.mark.parametrize(
-    "name", ["nearest_sign_codes", "documents_without_boilerplate", "near_duplicate_groups"]
+    "query", [nearest_sign_codes, documents_without_boilerplate, near_duplicate_groups]
 )
-def test_query_matches_its_statement(spark, folders, name):
-    check_query(spark, getattr(queries, name), getattr(sql, name.upper()), *folders)
+def test_query_matches_its_statement(spark, folders, query):
+    check_query(spark, query, getattr(sql, query.__name__.upper()), *folders)
 
 
 def test_document_toxicity(results, sample_dir):
-    for folder, rows in results(queries.document_toxicity):
+    for folder, rows in results(document_toxicity):
         assert_same_rows([row[:1] for row in rows], select(folder, "SELECT doc_id FROM documents"))
         labels = dict(select(folder, "SELECT doc_id, toxic FROM labels WHERE toxic NOTNULL"))
         wrong = [row for row in rows if row.is_toxic != labels.get(row.doc_id, row.is_toxic)]
@@ -58,7 +68,7 @@ def test_document_toxicity(results, sample_dir):
 
 
 def test_document_shards(results):
-    for folder, rows in results(queries.document_shards):
+    for folder, rows in results(document_shards):
         data = [(doc_id, text.encode()) for doc_id, text in select(folder, TEXTS)]
         digests = [(doc_id, len(text) + 1, crc32(text), "rows") for doc_id, text in data]
         assert_same_rows([r[:4] for r in rows], digests)
@@ -71,18 +81,18 @@ def test_byte_pair_round_trip(results):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         return doc_id, len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest()
 
-    for folder, rows in results(queries.byte_pair_round_trip):
+    for folder, rows in results(byte_pair_round_trip):
         assert_same_rows(rows, [digests(*row) for row in select(folder, TEXTS)])
 
 
 def test_document_token_counts(results):
-    for folder, rows in results(queries.document_token_counts):
+    for folder, rows in results(document_token_counts):
         counts = [(n, len(t.encode()), len(LIBRARY.encode(t))) for n, t in select(folder, TEXTS)]
         assert_same_rows(rows, [(*row, row[-1] > 4096) for row in counts])
 
 
 def test_nearest_embeddings(results):
-    for folder, rows in results(queries.nearest_embeddings):
+    for folder, rows in results(nearest_embeddings):
         usable = "SELECT DISTINCT vec_id, embedding FROM embeddings WHERE vec_id < 1000 ORDER BY 1"
         vectors = np.array([vector for _, vector in select(folder, usable)])
         asked = range(0, len(vectors), 100)
@@ -94,13 +104,13 @@ def test_nearest_embeddings(results):
 
 
 def test_mixture_rates(results, sample_dir):
-    for folder, rows in results(queries.mixture_rates):
+    for folder, rows in results(mixture_rates):
         assert len(rows) == len(select(folder, TEXTS))
         assert all(0 <= row.rate <= 4 and abs(row.n_copies - row.rate) < 1 for row in rows)
         # Among the odd rows one text holds most of the tokens, which puts the targets out of reach.
         if folder == sample_dir:
             total = sum(row.n_tokens for row in rows)
-            for domain, weight in recipe.TARGET_WEIGHTS.items():
+            for domain, weight in TARGET_WEIGHTS.items():
                 tokens = sum(row.rate * row.n_tokens * row.posteriors[domain] for row in rows)
                 assert tokens == pytest.approx(weight * total, abs=1e-4 * total)
 
@@ -111,7 +121,7 @@ def test_page_main_texts(results):
         blocks = (re.sub("<[^>]*>", " ", block) for block in inner.split("<p>"))
         return "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
 
-    for folder, rows in results(queries.page_main_texts):
+    for folder, rows in results(page_main_texts):
         assert_same_rows([r[:2] for r in rows], select(folder, "SELECT page_id, url FROM pages"))
         assert all(row.n_chars == len(row.text) for row in rows)
         pages = select(folder, "SELECT page_id, html FROM pages WHERE url NOTNULL")

@@ -8,9 +8,14 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from metricloom.llm import recipe
-from metricloom.llm.piece_model import SPACE, PieceModel, read_piece_model
-from metricloom.llm.token_counts import TokenCounter, count_tokens
+from metricloom.llm.token_counts import (
+    PIECE_MODEL_FILE,
+    SPACE,
+    PieceModel,
+    TokenCounter,
+    count_tokens,
+    read_piece_model,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_extras_survive,
@@ -20,9 +25,9 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows
 
-MODEL = recipe.piece_model()
+MODEL = read_piece_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 LIBRARY = sentencepiece.SentencePieceProcessor(
-    model_file=os.path.join(os.environ["TOKENIZER_DIR"], recipe.PIECE_MODEL_FILE)
+    model_file=os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
 )
 TINY_CHUNKS = TokenCounter(MODEL, chunk_length=3, max_transitions=20_000)
 

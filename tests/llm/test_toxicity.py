@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricloom.llm import toxicity
-from metricloom.llm.linear import Presence
-from metricloom.llm.tables import DOCUMENTS, LABELS, read_corpus_table
+from metricloom.llm.toxicity import Presence
 from tests.llm.corpus import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -72,7 +71,8 @@ def test_without_toxic_examples_nothing_is_rejected(spark, rows):
 
 
 def test_held_out_documents_are_judged_right(spark, sample_dir):
-    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in (DOCUMENTS, LABELS))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     fitted = toxicity.fit_from_labels(docs, labels.where("doc_id % 3 > 0"))
     judged = toxicity.score_toxicity(docs, fitted).join(labels.where("doc_id % 3 = 0"), "doc_id")
     rejected = dict(judged.groupBy("toxic").agg(F.avg(F.col("is_toxic").cast("int"))).collect())
