@@ -3,20 +3,22 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricloom.plans.conferences import study as conferences
-from metricloom.plans.experiment import study as experiment
-from metricloom.plans.games import study as games
-from metricloom.plans.housing import study as housing
-from metricloom.plans.readers import study as readers
-from metricloom.plans.startups import study as startups
-from metricloom.plans.tickets import study as tickets
-from metricloom.plans.venues import study as venues
-from metricloom.session import build_session
-from metricloom.sources.reports import ReportFolder
+from metricloom.plans import (
+    commerce,
+    conferences,
+    experiment,
+    games,
+    housing,
+    quality,
+    readers,
+    startups,
+    tickets,
+    venues,
+)
+from metricloom.session import DEFAULT_SETTINGS
 from metricloom.sources.schemas import APP_SESSIONS, TICKET_ORDERS
 from metricloom.sources.tables import EXPORT_FORMATS, ExportReader
 from metricloom.streaming import loads, orders, sessions
@@ -25,34 +27,35 @@ from metricloom.streaming.runner import StreamJob
 Query = Callable[[SparkSession, str], DataFrame]
 
 SUBJECTS = (
-    "metricloom.plans.experiment",
-    "metricloom.plans.tickets",
-    "metricloom.plans.startups",
-    "metricloom.plans.venues",
-    "metricloom.plans.games",
-    "metricloom.plans.readers",
-    "metricloom.plans.housing",
-    "metricloom.plans.conferences",
-    "metricloom.plans.quality",
-    "metricloom.plans.commerce",
-    "metricloom.streaming",
+    experiment,
+    tickets,
+    startups,
+    venues,
+    games,
+    readers,
+    housing,
+    conferences,
+    quality,
+    commerce,
+    sessions,
+    orders,
 )
 
 
 def available_reports() -> dict[str, Query]:
-    """The public functions of every subject's ``queries`` module, by name."""
-    modules = [import_module(f"{subject}.queries") for subject in SUBJECTS]
+    """By name, the jobs of every subject that take just a session and a data folder."""
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: job
+        for subject in SUBJECTS
+        for name, job in inspect.getmembers(subject, inspect.isfunction)
+        if list(inspect.signature(job).parameters) == ["spark", "data_dir"]
     }
 
 
 def run_report(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
     """Run one report over a folder of Parquet tables and write its result."""
-    return ReportFolder(spark, output_dir).write(name, available_reports()[name](spark, data_dir))
+    available_reports()[name](spark, data_dir).write.parquet(f"{output_dir}/{name}")
+    return spark.read.parquet(f"{output_dir}/{name}")
 
 
 def merge_sessions(
@@ -120,7 +123,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if command == "report" and arguments["name"] not in available_reports():
         parser.error(f"unknown report {arguments['name']!r}; see 'metricloom list'")
-    result = COMMANDS[command](build_session(f"metricloom {command}"), **arguments)
+    builder = SparkSession.builder.appName(f"metricloom {command}").config(map=DEFAULT_SETTINGS)
+    result = COMMANDS[command](builder.getOrCreate(), **arguments)
     (result.finish() if isinstance(result, StreamJob) else result).show(truncate=40)
 
 

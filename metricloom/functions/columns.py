@@ -1,8 +1,16 @@
-"""Helpers shared by all column expressions."""
+"""Column expressions that the reports share: aggregates, flags, bands, dates and orders."""
 
-from pyspark.sql import Column
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import and_, or_
+
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+# Referring to columns.
+
 ColumnOrName = Column | str
 
 
@@ -21,11 +29,153 @@ def as_measure(column: ColumnOrName) -> Column:
     return F.nanvl(as_column(column).cast("double"), F.lit(None))
 
 
-def record(**fields: ColumnOrName) -> Column:
-    """A struct with the given field names."""
-    return F.struct(*named(**fields))
+# Aggregate and window expressions with the conventions that the reports share.
+
+
+def steady_mean(column: ColumnOrName) -> Column:
+    """Mean that returns a constant sample's value exactly, free of rounding error."""
+    lowest = F.min(column)
+    return F.when(lowest == F.max(column), lowest).otherwise(F.avg(column))
+
+
+def sample_variance(column: ColumnOrName) -> Column:
+    """Sample variance: null below two values, and exactly 0 for a constant sample.
+
+    Merging partial results can leave a constant sample with a variance around 1e-32, which a
+    test statistic would then divide by.
+    """
+    return F.var_samp(column) * (F.min(column) < F.max(column)).cast("int")
+
+
+def sample_std(column: ColumnOrName) -> Column:
+    """Square root of :func:`sample_variance`."""
+    return F.sqrt(sample_variance(column))
+
+
+def share_within(measure: ColumnOrName, *within: str) -> Column:
+    """Each row's part of the sum over the rows that agree in ``within``; null if that sum is 0.
+
+    A window, so meant for aggregated rows such as the levels of a dimension, not for detail rows.
+    """
+    return F.try_divide(measure, F.sum(measure).over(Window.partitionBy(*within)))
+
+
+# Flags that are 1 or 0 and never null, so that their mean is a rate over all rows.
+
+
+def threshold_flag(column: ColumnOrName, at_least: float) -> Column:
+    """1 where the value reaches the threshold."""
+    return F.when(as_column(column) >= at_least, 1).otherwise(0)
+
+
+def equals_flag(column: ColumnOrName, value: object) -> Column:
+    """1 where the whole value equals ``value``."""
+    return as_column(column).eqNullSafe(value).cast("int")
+
+
+def all_present(names: Sequence[str]) -> Column:
+    """Condition: all the named columns have a value. Unlike ``dropna``, it reaches the scan."""
+    return reduce(and_, (F.col(quoted(name)).isNotNull() for name in names), F.lit(True))
+
+
+def any_present(columns: Sequence[ColumnOrName]) -> Column:
+    """Condition: at least one of the columns has a value."""
+    return reduce(or_, (as_column(column).isNotNull() for column in columns))
+
+
+def all_missing_flag(columns: Sequence[ColumnOrName]) -> Column:
+    """1 where none of the columns has a value."""
+    return (~any_present(columns)).cast("int")
+
+
+# Turn numbers into labelled bands.
+
+
+def score_band(
+    score: ColumnOrName, edges: Sequence[float], labels: Sequence[str], default: str | None = None
+) -> Column:
+    """Band a score between rising ``edges``.
+
+    A band holds its lower edge, and the last one its upper edge too. A missing or out-of-range
+    score gets ``default``.
+    """
+    highest_first = reversed(list(zip(labels, pairwise(edges), strict=True)))
+    return size_band(score, dict(highest_first), default)
+
+
+def size_band(
+    size: ColumnOrName, ranges: Mapping[str, tuple[float, float]], default: str | None = None
+) -> Column:
+    """The label of the first range that holds ``size``, ends included, or else ``default``."""
+    size = as_column(size)
+    labels = [F.when(size.between(low, high), label) for label, (low, high) in ranges.items()]
+    return F.coalesce(*labels, F.lit(default))
+
+
+# Calendar labels. A missing date gives a missing label.
+
+SEASONS = ("winter", "spring", "summer", "autumn")
+GRAINS = ("day", "week", "month")
+
+
+def season(date: ColumnOrName, labels: Sequence[str] = SEASONS) -> Column:
+    """Meteorological season; the first label covers December to February."""
+    return F.get(F.lit(list(labels)), (F.month(date) % 12 / 3).cast("int"))
+
+
+def day_type(date: ColumnOrName, weekday: str = "weekday", weekend: str = "weekend") -> Column:
+    """Tell Monday to Friday from Saturday and Sunday."""
+    is_weekend = F.weekday(date) >= 5
+    return F.when(is_weekend, weekend).when(~is_weekend, weekday)
+
+
+def period_start(date: ColumnOrName, grain: str) -> Column:
+    """First date of the day, week (from Monday), month, quarter or year that holds ``date``."""
+    if grain not in (*GRAINS, "quarter", "year"):
+        raise ValueError(f"unknown grain {grain!r}")
+    day = as_column(date).cast("date")
+    return day if grain == "day" else F.trunc(day, grain)
+
+
+def periods(date: ColumnOrName, grains: Sequence[str] = GRAINS) -> Column:
+    """Generator that repeats a row for each grain, adding ``grain`` and ``period_start``."""
+    starts = [
+        F.struct(F.lit(g).alias("grain"), period_start(date, g).alias("period_start"))
+        for g in grains
+    ]
+    return F.inline(F.array(*starts))
+
+
+# Expressions that carry an order: composite sort keys and cells of the number line.
+
+# Cells per doubling of a value. The number line has about four million coarse cells, a coarse
+# cell two million fine ones, and a fine cell at most three million doubles. So no step down this
+# ladder has more than a few million rows to put in order, whatever the data.
+COARSE_CELLS = 2**10
+FINE_CELLS = 2**31
+
+# Lifts the logarithm of the smallest double, about -744, above zero.
+_LOG_OFFSET = 750
+
+
+def sort_key(*columns: str) -> Column:
+    """One never-null value that orders rows by the columns in turn, ascending with nulls last.
+
+    It is a struct that holds each column under its own name.
+    """
+    fields = []
+    for name in columns:
+        value = F.col(quoted(name))
+        fields += [value.isNull().alias(f"_no_{name}"), value.alias(name)]
+    return F.struct(*fields)
+
 
+def magnitude_cell(name: str, cells_per_doubling: int) -> Column:
+    """Number of the logarithmic cell that holds the value; it never falls as the value rises.
 
-def named(**columns: ColumnOrName) -> list[Column]:
-    """Alias each column with its keyword, for use in ``select`` and ``agg``."""
-    return [as_column(column).alias(name) for name, column in columns.items()]
+    The cells do not depend on the data, so they need no sampling pass and come out the same when
+    a lost task runs again.
+    """
+    value = F.col(quoted(name))
+    cell = F.floor((F.log(F.abs(value)) + _LOG_OFFSET) * (cells_per_doubling / math.log(2)))
+    return F.when(value == 0, 0).otherwise(F.signum(value).cast("bigint") * cell)

@@ -16,8 +16,9 @@ from metricloom.functions.columns import ColumnOrName, quoted
 
 def row_hash(names: Sequence[str], seed: int) -> Column:
     """Seeded 64-bit hash of the columns that also tells which of them are null."""
-    parts = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, names))
-    return F.expr(f"xxhash64({seed:d}L, {parts})")
+    columns = [F.col(quoted(name)) for name in names]
+    parts = [part for column in columns for part in (column, column.isNull())]
+    return F.xxhash64(F.lit(seed).cast("bigint"), *parts)
 
 
 def uniform_draw(*identity: ColumnOrName) -> Column:
@@ -29,8 +30,8 @@ def poisson_draw(uniform: str, mean: float) -> Column:
     """Turn the uniform draw in the named column into a Poisson count with the given mean."""
     counts = range(math.ceil(mean + 9 * math.sqrt(mean)) + 10)
     chances = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in counts)
-    steps = " ".join(
-        f"WHEN {quoted(uniform)} < {reach!r}D THEN {k}"
-        for k, reach in enumerate(accumulate(chances))
-    )
-    return F.expr(f"CASE {steps} ELSE {len(counts)} END")
+    reaches, draw = list(accumulate(chances)), F.col(quoted(uniform))
+    count = F.when(draw < reaches[0], 0)
+    for k in counts[1:]:
+        count = count.when(draw < reaches[k], k)
+    return count.otherwise(len(counts))

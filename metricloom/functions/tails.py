@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import ColumnOrName, as_column, record
+from metricloom.functions.columns import ColumnOrName, as_column
 
 # Terms of the continued fraction, besides some for the root of the smaller degrees of freedom.
 _FRACTION_TERMS = 200
@@ -43,7 +43,12 @@ def f_tail(f: ColumnOrName, df_between: ColumnOrName, df_within: ColumnOrName) -
         )
 
     # As the element of an array, each argument is computed once however often it is used.
-    arguments = record(a=a, b=b, odds=odds, log_beta=_special("Beta", "logBeta", a, b))
+    arguments = F.struct(
+        a.alias("a"),
+        b.alias("b"),
+        odds.alias("odds"),
+        _special("Beta", "logBeta", a, b).alias("log_beta"),
+    )
     return F.when(odds >= 0, F.transform(F.array(arguments), tail)[0])
 
 

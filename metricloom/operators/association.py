@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import as_measure, quoted
+from metricloom.functions.columns import as_measure
 from metricloom.functions.phik import phik
 from metricloom.operators.ranking import top_k
-from metricloom.operators.reshape import where_present
 from metricloom.sources.scratch import materialize
 
 BINS = 10
@@ -47,7 +46,9 @@ def rank_associations(counts: DataFrame, target: str) -> DataFrame:
     """Rank the other columns of a :func:`level_counts` table by their phi-k with ``target``."""
     pairs = [(feature, target) for feature in _features(counts) if feature != target]
     ranked = top_k(phik_pairs(counts, pairs), [F.desc_nulls_last("phik"), "col_a"], len(pairs))
-    return ranked.selectExpr("col_a AS feature", "position AS feature_rank", "phik")
+    return ranked.select(
+        F.col("col_a").alias("feature"), F.col("position").alias("feature_rank"), "phik"
+    )
 
 
 def phik_pairs(counts: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -56,21 +57,25 @@ def phik_pairs(counts: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
     Both statistics are null if either column has fewer than two levels. The columns are meant to
     be categories or bins: on one that is unique per row, phi-k says nothing.
     """
-    entries = ", ".join(
-        f"{no}, levels.{quoted(a)}, levels.{quoted(b)}" for no, (a, b) in enumerate(pairs)
-    )
-    stacked = counts.selectExpr(WEIGHT, f"stack({len(pairs)}, {entries}) AS (pair_no, a, b)")
-    cells = where_present(stacked, ["a", "b"]).groupBy("pair_no", "a", "b").agg(
-        F.sum(WEIGHT).alias("seen")
+    levels = F.col("levels")
+    entries = [
+        F.struct(F.lit(no).alias("pair_no"), levels[a].alias("a"), levels[b].alias("b"))
+        for no, (a, b) in enumerate(pairs)
+    ]
+    cells = (
+        counts.select(WEIGHT, F.inline(F.array(*entries)))
+        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+        .groupBy("pair_no", "a", "b")
+        .agg(F.sum(WEIGHT).alias("seen"))
+        .withColumn("b_total", F.sum("seen").over(Window.partitionBy("pair_no", "b")))
     )
-    rows = cells.selectExpr("*", "sum(seen) OVER (PARTITION BY pair_no, b) AS b_total")
-    tables = _chi_square(rows)
+    tables = _chi_square(cells)
 
     one_row = counts.sparkSession.range(1, numPartitions=1)
     listed = one_row.select(F.posexplode(F.lit([list(p) for p in pairs])).alias("pair_no", "names"))
     report = listed.join(tables, "pair_no", "left").fillna(0, ["n", "r", "k"])
-    return report.selectExpr(
-        "names[0] AS col_a", "names[1] AS col_b", "n", "r", "k", "chi2"
+    return report.select(
+        F.col("names")[0].alias("col_a"), F.col("names")[1].alias("col_b"), "n", "r", "k", "chi2"
     ).withColumn("phik", phik("chi2", "n", "r", "k"))
 
 
@@ -80,18 +85,19 @@ def _chi_square(cells: DataFrame) -> DataFrame:
     That form needs only the occupied cells. A column's cells hold shares of it that add up to 1,
     so adding all the shares counts the columns.
     """
+    share = F.col("seen") / F.col("b_total")
     rows = cells.groupBy("pair_no", "a").agg(
-        F.expr("sum(seen) AS a_total"),
-        F.expr("sum(seen / b_total) AS column_shares"),
-        F.expr("sum(seen / b_total * seen) / sum(seen) AS concentration"),
+        F.sum("seen").alias("a_total"),
+        F.sum(share).alias("column_shares"),
+        (F.sum(share * F.col("seen")) / F.sum("seen")).alias("concentration"),
     )
     tables = rows.groupBy("pair_no").agg(
-        F.expr("sum(a_total) AS n"),
-        F.expr("int(count(*)) AS r"),
-        F.expr("int(rint(sum(column_shares))) AS k"),
-        F.expr("greatest(sum(concentration) - 1, 0) AS excess"),
+        F.sum("a_total").alias("n"),
+        F.count("*").cast("int").alias("r"),
+        F.rint(F.sum("column_shares")).cast("int").alias("k"),
+        F.greatest(F.sum("concentration") - 1, F.lit(0)).alias("excess"),
     )
-    return tables.selectExpr("*", "if(least(r, k) > 1, n * excess, NULL) AS chi2")
+    return tables.withColumn("chi2", F.when(F.least("r", "k") > 1, F.col("n") * F.col("excess")))
 
 
 def _features(counts: DataFrame) -> list[str]:

@@ -3,18 +3,15 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from metricloom.functions.aggregates import steady_mean
-from metricloom.functions.columns import as_measure, quoted
-from metricloom.functions.flags import any_present
+from metricloom.functions.columns import all_present, any_present, as_measure, quoted, steady_mean
 from metricloom.functions.parsing import ISO_SPELLINGS, parse_date, parse_moment, parse_number
 from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import quantiles
-from metricloom.operators.reshape import where_present
 from metricloom.sources.csv import snake_case_names
-from metricloom.sources.reports import ReportFolder
 
 
 class Trimmed(NamedTuple):
@@ -65,16 +62,19 @@ def parse_moments(
         "parsed_ts",
         F.col("parsed_ts").cast("date").alias("parsed_date"),
     )
-    if strict and (bad := parsed.where("status = 'malformed'").select(column).first()):
+    if strict and (bad := parsed.where(F.col("status") == "malformed").select(column).first()):
         raise ValueError(f"{column} holds {bad[0]!r}, which is not spelled as {list(spellings)}")
     return parsed
 
 
-def write_parsed_moments(parsed: DataFrame, folder: ReportFolder) -> DataFrame:
+def write_parsed_moments(parsed: DataFrame, output_dir: str) -> DataFrame:
     """Write the result of :func:`parse_moments`, its malformed rows and their number."""
-    stored = folder.write("parsed", parsed)
-    malformed = folder.write("malformed_rows", stored.where("status = 'malformed'"))
-    folder.write("malformed_count", malformed.selectExpr("count(*) AS n_malformed"))
+    spark = parsed.sparkSession
+    parsed.write.parquet(f"{output_dir}/parsed")
+    stored = spark.read.parquet(f"{output_dir}/parsed")
+    stored.where(F.col("status") == "malformed").write.parquet(f"{output_dir}/malformed_rows")
+    malformed = spark.read.parquet(f"{output_dir}/malformed_rows")
+    malformed.agg(F.count("*").alias("n_malformed")).write.parquet(f"{output_dir}/malformed_count")
     return stored
 
 
@@ -84,10 +84,10 @@ def impute_group_mean(df: DataFrame, columns: Sequence[str], by: Sequence[str])
     A gap stays if the row has a null key or its group has no value.
     """
     means = [steady_mean(as_measure(name)).alias(f"_mean_{name}") for name in columns]
-    group_means = pin(where_present(df, by).groupBy(*by).agg(*means))
+    group_means = pin(df.where(all_present(by)).groupBy(*by).agg(*means))
     filled = {name: F.coalesce(as_measure(name), f"_mean_{name}") for name in columns}
     joined = group_means.join_to(df, by, "left")
-    return joined.withColumns(filled).selectExpr(*map(quoted, df.columns))
+    return joined.withColumns(filled).select(*map(quoted, df.columns))
 
 
 def trim_percentile(
@@ -104,7 +104,8 @@ def trim_percentile(
     bounds = pin(quantiles(df, [column], {"bound": level}, by))
     value = F.col(column)
     if by:
-        limits, bound = bounds.select(*map(quoted, by), "bound AS _bound"), F.col("_bound")
+        limits = bounds.select(*map(quoted, by), F.col("bound").alias("_bound"))
+        bound = F.col("_bound")
     else:
         # As a literal, the one bound can be pushed down to the file scan.
         overall = bounds.rows.first()
@@ -116,7 +117,7 @@ def trim_percentile(
         return bounded.withColumn(name, F.coalesce(is_usual, F.lit(False))).drop("_bound")
 
     kept = (limits.join_to(df, by) if limits else df).where(is_usual)
-    return Trimmed(kept.selectExpr(*map(quoted, df.columns)), bounds.rows, mark)
+    return Trimmed(kept.select(*map(quoted, df.columns)), bounds.rows, mark)
 
 
 def entity_side(dump: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -129,3 +130,53 @@ def split_entities(
 ) -> Entities:
     """Undo a one-to-many join: each distinct parent once, and every child row as it came."""
     return Entities(entity_side(dump, parent_columns).distinct(), entity_side(dump, child_columns))
+
+
+# Find and apply the narrowest numeric type that holds each column.
+
+# For each integer type, the width in bits of the next narrower one.
+_NARROWER_BITS = {"bigint": 32, "int": 16, "smallint": 8}
+
+FLOAT_TOLERANCE = 0.0005
+
+
+def narrowest_types(
+    df: DataFrame, columns: Sequence[str], tolerance: float = FLOAT_TOLERANCE
+) -> DataFrame:
+    """Per column: ``n_values``, its extremes and its ``target_type``, all from one scan.
+
+    A fractional column fits 'float' if 32 bits move no value by more than ``tolerance``.
+    """
+    findings = []
+    for name in columns:
+        whole = isinstance(df.schema[name].dataType, IntegralType)
+        value = F.col(name) if whole else as_measure(name)
+        target = _integer_type(value) if whole else _fraction_type(value, tolerance)
+        findings.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count(value).alias("n_values"),
+                F.min(value).cast("double").alias("minimum"),
+                F.max(value).cast("double").alias("maximum"),
+                target.alias("target_type"),
+            )
+        )
+    return df.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
+def downcast(df: DataFrame, types: DataFrame) -> DataFrame:
+    """Cast columns as found by :func:`narrowest_types`, which has one row per column."""
+    targets = types.select("column_name", "target_type").collect()
+    return df.withColumns({name: F.col(name).cast(target) for name, target in targets})
+
+
+def _integer_type(value: Column) -> Column:
+    # The complement maps -128 to 127, so one comparison covers both ends of a signed range.
+    magnitude = F.greatest(F.max(value), F.bitwise_not(F.min(value)))
+    needed = [F.when(magnitude >= 2 ** (bits - 1), name) for name, bits in _NARROWER_BITS.items()]
+    return F.coalesce(*needed, F.lit("tinyint"))
+
+
+def _fraction_type(value: Column, tolerance: float) -> Column:
+    worst_shift = F.max(F.abs(value.cast("float").cast("double") - value))
+    return F.when(worst_shift > tolerance, "double").otherwise("float")

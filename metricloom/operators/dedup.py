@@ -4,7 +4,8 @@ Everything but :func:`surplus_rows` is a plain aggregate, so copies collapse bef
 however many there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -32,14 +33,14 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: ColumnOrName) -> Da
     """Per key, keep the row with the smallest ``order_by``.
 
     ``order_by`` must never be null and should tell a key's rows apart; build it with
-    :func:`metricloom.functions.ordering.sort_key` from several or nullable columns.
+    :func:`metricloom.functions.columns.sort_key` from several or nullable columns.
     """
-    others = [quoted(name) for name in df.columns if name not in keys]
+    others = [name for name in df.columns if name not in keys]
     if not others:
         return df.distinct()
-    firsts = [F.expr(f"min_by({name}, _order) AS {name}") for name in others]
+    firsts = [F.min_by(quoted(name), "_order").alias(name) for name in others]
     ranked = df.withColumn("_order", as_column(order_by))
-    return group_copies(ranked, keys).agg(*firsts).selectExpr(*map(quoted, df.columns))
+    return group_copies(ranked, keys).agg(*firsts).select(*map(quoted, df.columns))
 
 
 def dedup_ignoring(df: DataFrame, row_id: str) -> DataFrame:
@@ -55,14 +56,23 @@ def dedup_normalized(df: DataFrame, keys: Sequence[str], order_by: ColumnOrName)
 def duplicate_counts(df: DataFrame, keys: Sequence[ColumnOrName] | None = None) -> DataFrame:
     """One row: ``n_rows, n_keys, n_repeated_keys, n_surplus``. The default key is the whole row."""
     copies = df.groupBy(*(keys or map(quoted, df.columns))).agg(F.count("*").alias("_copies"))
-    return copies.selectExpr(
-        "coalesce(sum(_copies), 0) AS n_rows",
-        "count(*) AS n_keys",
-        "count_if(_copies > 1) AS n_repeated_keys",
-        "coalesce(sum(_copies - 1), 0) AS n_surplus",
+    return copies.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("n_rows"),
+        F.count("*").alias("n_keys"),
+        F.count_if(F.col("_copies") > 1).alias("n_repeated_keys"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("n_surplus"),
     )
 
 
+def repeated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each table, how many rows repeat in every column."""
+    labelled = [
+        duplicate_counts(df).select(F.lit(name).alias("table_name"), "*")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def surplus_rows(df: DataFrame, keys: Sequence[ColumnOrName], row_id: str) -> DataFrame:
     """The rows beyond the first of each key, with ``kept_id`` and their ``copy_no`` from 2.
 
@@ -70,10 +80,10 @@ def surplus_rows(df: DataFrame, keys: Sequence[ColumnOrName], row_id: str) -> Da
     """
     key_columns = {f"_key{place}": as_column(key) for place, key in enumerate(keys)}
     keyed = df.withColumns(key_columns).withColumn("_hash", F.xxhash64(*key_columns))
-    repeated = keyed.groupBy("_hash").count().where("count > 1")
+    repeated = keyed.groupBy("_hash").count().where(F.col("count") > 1)
     suspects = materialize(keyed.join(repeated, "_hash", "left_semi").drop("_hash"))
     walked = with_sequence(suspects, list(key_columns), [row_id])
-    return walked.where("sequence_no > 1").select(
+    return walked.where(F.col("sequence_no") > 1).select(
         *df.columns,
         F.col("first_row")[row_id].alias("kept_id"),
         F.col("sequence_no").alias("copy_no"),
@@ -82,7 +92,9 @@ def surplus_rows(df: DataFrame, keys: Sequence[ColumnOrName], row_id: str) -> Da
 
 def require_unique(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Raise :class:`DuplicateKeyError` if any key occurs twice; otherwise return ``df``."""
-    repeated = df.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1").first()
+    repeated = (
+        df.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1).first()
+    )
     if repeated:
         raise DuplicateKeyError(f"{list(keys)} must be unique, but found {repeated.asDict()}")
     return df

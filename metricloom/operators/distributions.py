@@ -10,11 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.aggregates import sample_std
-from metricloom.functions.columns import named
+from metricloom.functions.columns import sample_std
 from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import QUARTILES, Levels, quantiles
-from metricloom.operators.reshape import COPIES, MEASURE, VALUE, stack_measures, where_present
+from metricloom.operators.reshape import COPIES, MEASURE, VALUE, stack_measures
 
 # Density sums are expanded around boxes a quarter of a bandwidth wide. Twelve terms then leave an
 # error below 1e-15 of the kernel's peak, and beyond twelve bandwidths the kernel is below 1e-31.
@@ -28,15 +27,18 @@ def describe(
 ) -> DataFrame:
     """Row and value counts, mean, sample standard deviation, extremes and exact quantiles."""
     keys = [*by, MEASURE]
-    figures = named(
-        n_rows=F.count("*"),
-        n_values=F.count(VALUE),
-        mean=F.avg(VALUE),
-        std=sample_std(VALUE),
-        minimum=F.min(VALUE),
-        maximum=F.max(VALUE),
+    moments = (
+        stack_measures(df, measures, by)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(VALUE).alias("n_values"),
+            F.avg(VALUE).alias("mean"),
+            sample_std(VALUE).alias("std"),
+            F.min(VALUE).alias("minimum"),
+            F.max(VALUE).alias("maximum"),
+        )
     )
-    moments = stack_measures(df, measures, by).groupBy(*keys).agg(*figures)
     summary = moments.join(quantiles(df, measures, levels, by).drop("n_values"), keys, "left")
     return summary.select(*keys, "n_rows", "n_values", "mean", "std", "minimum", *levels, "maximum")
 
@@ -60,12 +62,12 @@ def box_stats(
     value, margin = F.col(VALUE), (F.col("p75") - F.col("p25")) * reach
     below, above = value < F.col("p25") - margin - slack, value > F.col("p75") + margin + slack
     inside = F.when(~below & ~above, value)
-    figures = named(
-        whisker_low=F.min(inside),
-        whisker_high=F.max(inside),
-        n_below=F.count_if(below),
-        n_above=F.count_if(above),
-    )
+    figures = [
+        F.min(inside).alias("whisker_low"),
+        F.max(inside).alias("whisker_high"),
+        F.count_if(below).alias("n_below"),
+        F.count_if(above).alias("n_above"),
+    ]
     return _extend(summary, stack_measures(df, measures, by), by, figures)
 
 
@@ -90,8 +92,9 @@ def iqr_fences(
             "upper_fence": F.col("p75") + margin,
         }
     )
-    kept = F.expr(f"100 * sum(if({VALUE} < upper_fence, {COPIES}, 0)) / first(n_values)")
-    return _extend(fences, stack_measures(df, measures, by, weight), by, named(kept_pct=kept))
+    n_kept = F.sum(F.when(F.col(VALUE) < F.col("upper_fence"), F.col(COPIES)).otherwise(0))
+    kept = 100 * n_kept / F.first("n_values")
+    return _extend(fences, stack_measures(df, measures, by, weight), by, [kept.alias("kept_pct")])
 
 
 def histogram(
@@ -107,19 +110,20 @@ def histogram(
     a range of width 1. With a ``span``, all groups share its bins and other values are left out.
     """
     keys = [*by, MEASURE]
-    values = where_present(stack_measures(df, measures, by), [VALUE])
+    values = stack_measures(df, measures, by).where(F.col(VALUE).isNotNull())
     padding = F.when(F.min(VALUE) == F.max(VALUE), 0.5).otherwise(0.0)
     low, high = map(F.lit, span) if span else (F.min(VALUE) - padding, F.max(VALUE) + padding)
-    spans = pin(values.groupBy(*keys).agg(*named(_low=low, _high=high)))
+    spans = pin(values.groupBy(*keys).agg(low.alias("_low"), high.alias("_high")))
 
-    own_bin = f"int(least({bins - 1}, floor({bins} * ({VALUE} - _low) / (_high - _low))))"
-    inside = spans.join_to(values, keys).where(f"{VALUE} BETWEEN _low AND _high")
-    filled = inside.selectExpr("*", f"{own_bin} AS bin_no")
+    value, start, width = F.col(VALUE), F.col("_low"), F.col("_high") - F.col("_low")
+    own_bin = F.least(F.lit(bins - 1), F.floor(bins * (value - start) / width)).cast("int")
+    inside = spans.join_to(values, keys).where(value.between(start, F.col("_high")))
+    filled = inside.withColumn("bin_no", own_bin)
     empty = _numbered(spans.rows, "bin_no", bins).withColumn(COPIES, F.lit(0))
     counts = filled.drop(VALUE).unionByName(empty).groupBy(*keys, "_low", "_high", "bin_no")
     return counts.agg(
-        F.expr(f"_low + bin_no * (_high - _low) / {bins} AS lower_edge"),
-        F.expr(f"_low + (bin_no + 1) * (_high - _low) / {bins} AS upper_edge"),
+        (start + F.col("bin_no") * width / bins).alias("lower_edge"),
+        (start + (F.col("bin_no") + 1) * width / bins).alias("upper_edge"),
         F.sum(COPIES).alias("n_values"),
     ).drop("_low", "_high")
 
@@ -143,21 +147,27 @@ def density_curves(
     if points < 2:
         raise ValueError("a density curve needs at least two points")
     keys = [*by, MEASURE]
-    values = where_present(stack_measures(df, measures, by), [VALUE])
+    values = stack_measures(df, measures, by).where(F.col(VALUE).isNotNull())
     bandwidth = sample_std(VALUE) * F.pow(F.count("*"), -0.2)
     start = F.greatest(F.min(VALUE) - 3 * bandwidth, F.lit(float(clip[0])))
     end = F.least(F.max(VALUE) + 3 * bandwidth, F.lit(float(clip[1])))
-    shape = named(
-        _n=F.count("*"), bandwidth=bandwidth, _start=start, _step=(end - start) / (points - 1)
+    shape = [
+        F.count("*").alias("_n"),
+        bandwidth.alias("bandwidth"),
+        start.alias("_start"),
+        ((end - start) / (points - 1)).alias("_step"),
+    ]
+    grids = pin(
+        values.groupBy(*keys).agg(*shape).where((F.col("bandwidth") > 0) & (F.col("_step") > 0))
     )
-    grids = pin(values.groupBy(*keys).agg(*shape).where("bandwidth > 0 AND _step > 0"))
 
     masses = _kernel_masses(grids.join_to(values, keys), grids.rows.columns, points)
     empty = _numbered(grids.rows, "point_no", points).withColumn("_mass", F.lit(0.0))
     curves = masses.unionByName(empty).groupBy(*grids.rows.columns, "point_no")
+    scale = F.col("_n") * F.col("bandwidth") * math.sqrt(2 * math.pi)
     return curves.agg(
-        F.expr("_start + point_no * _step AS x"),
-        F.expr("sum(_mass) / (_n * bandwidth * sqrt(2 * pi())) AS density"),
+        (F.col("_start") + F.col("point_no") * F.col("_step")).alias("x"),
+        (F.sum("_mass") / scale).alias("density"),
     ).select(*keys, "point_no", "x", "bandwidth", "density")
 
 
@@ -167,30 +177,35 @@ def _kernel_masses(values: DataFrame, grid: Sequence[str], points: int) -> DataF
     In units of the bandwidth, a value at ``t`` from its box's centre adds to a point at ``d``
     ``exp(-(d - t)^2 / 2) = exp(-d^2 / 2) * sum over k of d^k / k! * t^k * exp(-t^2 / 2)``.
     """
-    placed = values.selectExpr(
-        "*",
-        f"({VALUE} - _start) / bandwidth AS _at",
-        f"rint(_at * {_BOXES_PER_BANDWIDTH}) / {_BOXES_PER_BANDWIDTH} AS _centre",
-        "_at - _centre AS _t",
-        "exp(-_t * _t / 2) AS _weight",
-        f"greatest(0, ceil((_centre - {_KERNEL_REACH}) * bandwidth / _step)) AS _first",
-        f"least({points - 1}, floor((_centre + {_KERNEL_REACH}) * bandwidth / _step)) AS _last",
-    )
-    sums = [F.expr(f"sum(_weight{' * _t' * k}) AS _sum{k}") for k in range(_SERIES_TERMS)]
-    boxes = placed.where("_first <= _last").groupBy(*grid, "_centre", "_first", "_last").agg(*sums)
-    series = " + ".join(
-        f"_sum{k} * pow(_d, {k}) / {math.factorial(k)}" for k in range(_SERIES_TERMS)
+    bandwidth, step = F.col("bandwidth"), F.col("_step")
+    at, centre, t, d = F.col("_at"), F.col("_centre"), F.col("_t"), F.col("_d")
+    first = F.greatest(F.lit(0), F.ceil((centre - _KERNEL_REACH) * bandwidth / step))
+    last = F.least(F.lit(points - 1), F.floor((centre + _KERNEL_REACH) * bandwidth / step))
+    sums, term = [], F.col("_weight")
+    for k in range(_SERIES_TERMS):
+        sums.append(F.sum(term).alias(f"_sum{k}"))
+        term = term * t
+    boxes = (
+        values.withColumn("_at", (F.col(VALUE) - F.col("_start")) / bandwidth)
+        .withColumn("_centre", F.rint(at * _BOXES_PER_BANDWIDTH) / _BOXES_PER_BANDWIDTH)
+        .withColumns({"_t": at - centre, "_first": first, "_last": last})
+        .withColumn("_weight", F.exp(-t * t / 2))
+        .where(F.col("_first") <= F.col("_last"))
+        .groupBy(*grid, "_centre", "_first", "_last")
+        .agg(*sums)
     )
+    in_reach = F.sequence(F.col("_first").cast("int"), F.col("_last").cast("int"))
+    series = sum(F.col(f"_sum{k}") * d**k / math.factorial(k) for k in range(_SERIES_TERMS))
     return (
-        boxes.selectExpr("*", "explode(sequence(int(_first), int(_last))) AS point_no")
-        .selectExpr("*", "point_no * _step / bandwidth - _centre AS _d")
-        .select(*grid, "point_no", F.expr(f"exp(-_d * _d / 2) * ({series}) AS _mass"))
+        boxes.withColumn("point_no", F.explode(in_reach))
+        .withColumn("_d", F.col("point_no") * step / bandwidth - centre)
+        .select(*grid, "point_no", (F.exp(-d * d / 2) * series).alias("_mass"))
     )
 
 
 def _numbered(groups: DataFrame, name: str, count: int) -> DataFrame:
     """Repeat each group for all its bins or points, so that those without data still appear."""
-    return groups.withColumn(name, F.expr(f"explode(sequence(0, {count - 1}))"))
+    return groups.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
 
 
 def _extend(

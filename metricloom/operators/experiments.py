@@ -7,9 +7,9 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import ColumnOrName, as_column, named, record
+from metricloom.functions.columns import ColumnOrName, all_present, as_column
 from metricloom.functions.tails import normal_tail, t_two_sided
-from metricloom.operators.reshape import stack_levels, where_present
+from metricloom.operators.reshape import stack_levels
 from metricloom.operators.significance import (
     ALPHA,
     NO_VARIATION,
@@ -37,7 +37,7 @@ class Arms:
 
     def enrolled(self, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The rows that are in one of the two arms and in a segment."""
-        return where_present(df, by).where(F.col(self.column).isin(*self.labels))
+        return df.where(all_present(by)).where(F.col(self.column).isin(*self.labels))
 
 
 def plan_experiment(
@@ -58,32 +58,41 @@ def plan_experiment(
     ``users_per_arm`` sizes arm A; arm B takes ``ratio`` times as many. An effect that no rate can
     show gives nulls.
     """
-    days = where_present(history, by).groupBy(*by, date).agg(
-        *named(_rows=F.count("*"), _hits=F.sum(success), _users=F.count_distinct(user))
+    days = (
+        history.where(all_present(by))
+        .groupBy(*by, date)
+        .agg(
+            F.count("*").alias("_rows"),
+            F.sum(success).alias("_hits"),
+            F.count_distinct(user).alias("_users"),
+        )
     )
     segments = days.groupBy(*by).agg(
-        F.expr("sum(_hits) / sum(_rows) AS baseline"), F.expr("avg(_users) AS daily_users")
+        (F.sum("_hits") / F.sum("_rows")).alias("baseline"), F.avg("_users").alias("daily_users")
     )
     effects = segments.withColumn("effect_pct", F.explode(F.lit(list(effects_pct))))
-    readings = effects.selectExpr(
-        "*",
-        f"""stack(3,
-            'standardized', effect_pct / 100,
-            'absolute', {_cohen_h("baseline + effect_pct / 100")},
-            'relative', {_cohen_h("baseline * (1 + effect_pct / 100)")}
-        ) AS (kind, _h)""",
-    )
+    effect, baseline = F.col("effect_pct") / 100, F.col("baseline")
+    sizes = {
+        "standardized": effect,
+        "absolute": _cohen_h(baseline, baseline + effect),
+        "relative": _cohen_h(baseline, baseline * (1 + effect)),
+    }
+    kinds = [F.struct(F.lit(kind).alias("kind"), h.alias("_h")) for kind, h in sizes.items()]
+    readings = effects.select("*", F.inline(F.array(*kinds)))
     z_sum = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
     n_raw = (1 + 1 / ratio) * F.pow(F.try_divide(F.lit(z_sum), "_h"), 2)
     users, traffic = F.ceil(n_raw), F.col("daily_users")
-    figures = named(
-        n_raw=n_raw,
-        users_per_arm=users,
-        daily_users=traffic,
-        days_one_arm=F.ceil(F.try_divide(users, traffic)),
-        days_both_arms=F.ceil(F.try_divide((1 + ratio) * users, traffic)),
+    return readings.select(
+        *by,
+        "kind",
+        "effect_pct",
+        "baseline",
+        n_raw.alias("n_raw"),
+        users.alias("users_per_arm"),
+        traffic.alias("daily_users"),
+        F.ceil(F.try_divide(users, traffic)).alias("days_one_arm"),
+        F.ceil(F.try_divide((1 + ratio) * users, traffic)).alias("days_both_arms"),
     )
-    return readings.select(*by, "kind", "effect_pct", "baseline", *figures)
 
 
 def arm_split(df: DataFrame, arms: Arms, user: str, by: Sequence[str] = ()) -> DataFrame:
@@ -91,12 +100,12 @@ def arm_split(df: DataFrame, arms: Arms, user: str, by: Sequence[str] = ()) -> D
     seen = [F.bool_or(in_arm).alias(f"_in_{side}") for side, in_arm in arms.sides().items()]
     users = arms.enrolled(df, [*by, user]).groupBy(*by, user).agg(*seen)
     sizes = users.groupBy(*by).agg(
-        F.expr("count_if(_in_a) AS users_a"),
-        F.expr("count_if(_in_b) AS users_b"),
-        F.expr("count_if(_in_a AND _in_b) AS users_in_both"),
+        F.count_if("_in_a").alias("users_a"),
+        F.count_if("_in_b").alias("users_b"),
+        F.count_if(F.col("_in_a") & F.col("_in_b")).alias("users_in_both"),
     )
-    return sizes.selectExpr(
-        "*", "try_divide(100 * abs(users_a - users_b), users_a) AS imbalance_pct"
+    return sizes.withColumn(
+        "imbalance_pct", F.try_divide(100 * F.abs(F.col("users_a") - F.col("users_b")), "users_a")
     )
 
 
@@ -107,8 +116,10 @@ def covariate_balance(
     mix = [*by, arms.column, "covariate"]
     rows = arms.enrolled(df, by)
     levels = stack_levels(rows, covariates, [*by, arms.column, user], "covariate", "level")
-    counts = where_present(levels, ["level"]).groupBy(*mix, "level").agg(
-        *named(n_rows=F.count("*"), n_users=F.count_distinct(user))
+    counts = (
+        levels.where(F.col("level").isNotNull())
+        .groupBy(*mix, "level")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct(user).alias("n_users"))
     )
     arm_rows = F.sum("n_rows").over(Window.partitionBy(*mix))
     return counts.withColumn("pct", 100 * F.col("n_rows") / arm_rows)
@@ -134,23 +145,30 @@ def traffic_check(
     levene = moments.withColumn("_levene", t_statistic("_spread", True)).withColumns(
         {"levene_w": F.pow("_levene.t", 2), "levene_p": t_two_sided("_levene.t", "_levene.df")}
     )
-    chosen = F.when(F.col("levene_p") > alpha, t_statistic("_traffic", True)).when(
-        F.expr("least(_traffic.n_a, _traffic.n_b) > 1"), t_statistic("_traffic", False)
+    chosen = (
+        F.when(F.col("levene_p") > alpha, t_statistic("_traffic", True))
+        .when(F.least("_traffic.n_a", "_traffic.n_b") > 1, t_statistic("_traffic", False))
     )
-    days = named(days_a="_traffic.n_a", days_b="_traffic.n_b")
     report = levene.withColumn("_test", chosen).select(
-        *by, *days, "_traffic.mean_a", "_traffic.mean_b", "levene_w", "levene_p", "_test.*"
+        *by,
+        F.col("_traffic.n_a").alias("days_a"),
+        F.col("_traffic.n_b").alias("days_b"),
+        "_traffic.mean_a",
+        "_traffic.mean_b",
+        "levene_w",
+        "levene_p",
+        "_test.*",
     )
     return with_verdict(report, t_two_sided("t", "df"), alpha)
 
 
 def arm_counts(arms: Arms, success: ColumnOrName) -> list[Column]:
     """Aggregates ``n_a, good_a, n_b, good_b``: each arm's rows, and those whose flag is 1."""
-    counts = {}
+    counts = []
     for side, in_arm in arms.sides().items():
-        counts[f"n_{side}"] = F.count_if(in_arm)
-        counts[f"good_{side}"] = F.count_if(in_arm & (as_column(success) == 1))
-    return named(**counts)
+        counts.append(F.count_if(in_arm).alias(f"n_{side}"))
+        counts.append(F.count_if(in_arm & (as_column(success) == 1)).alias(f"good_{side}"))
+    return counts
 
 
 def compare_rates(counts: DataFrame) -> DataFrame:
@@ -158,16 +176,17 @@ def compare_rates(counts: DataFrame) -> DataFrame:
 
     ``z`` is for A minus B, as in the other tests, so its sign is opposite to the lift's.
     """
-    return counts.selectExpr(
-        "*",
-        "try_divide(good_a, n_a) AS rate_a",
-        "try_divide(good_b, n_b) AS rate_b",
-        "rate_b - rate_a AS lift",
-        "CASE WHEN lift > 0 THEN 'B' WHEN lift < 0 THEN 'A' WHEN lift = 0 THEN 'tie' END AS leader",
-        "try_divide(good_a + good_b, n_a + n_b) AS _pooled",
-        "_pooled * (1 - _pooled) * (try_divide(1, n_a) + try_divide(1, n_b)) AS _noise",
-        "try_divide(rate_a - rate_b, sqrt(_noise)) AS z",
-    ).drop("_pooled", "_noise")
+    n_a, good_a, n_b, good_b = F.col("n_a"), F.col("good_a"), F.col("n_b"), F.col("good_b")
+    rate_a, rate_b, lift = F.col("rate_a"), F.col("rate_b"), F.col("lift")
+    pooled = F.try_divide(good_a + good_b, n_a + n_b)
+    noise = pooled * (1 - pooled) * (F.try_divide(F.lit(1), n_a) + F.try_divide(F.lit(1), n_b))
+    return (
+        counts.withColumn("rate_a", F.try_divide(good_a, n_a))
+        .withColumn("rate_b", F.try_divide(good_b, n_b))
+        .withColumn("lift", rate_b - rate_a)
+        .withColumn("leader", F.when(lift > 0, "B").when(lift < 0, "A").when(lift == 0, "tie"))
+        .withColumn("z", F.try_divide(rate_a - rate_b, F.sqrt(noise)))
+    )
 
 
 def proportion_test(
@@ -196,11 +215,17 @@ def user_level_test(
     users by the delta method (Deng, Knoblich and Lu, 2018).
     """
     users = arms.enrolled(df, [*by, user]).groupBy(*by, user).agg(*arm_counts(arms, success))
-    per_arm = {f"_{side}": _rate_over_users(f"n_{side}", f"good_{side}") for side in arms.sides()}
-    summary = users.where("n_a = 0 OR n_b = 0").groupBy(*by).agg(*named(**per_arm))
-    lift, error = F.expr("_b.rate - _a.rate"), F.expr("sqrt(_a.variance + _b.variance)")
-    sizes = named(users_a="_a.users", users_b="_b.users", rate_a="_a.rate", rate_b="_b.rate")
-    outcome = named(lift=lift, std_error=error, z=F.try_divide(-lift, error))
+    per_arm = [_rate_over_users(f"n_{side}", f"good_{side}").alias(f"_{side}") for side in "ab"]
+    summary = users.where((F.col("n_a") == 0) | (F.col("n_b") == 0)).groupBy(*by).agg(*per_arm)
+    lift = F.col("_b.rate") - F.col("_a.rate")
+    error = F.sqrt(F.col("_a.variance") + F.col("_b.variance"))
+    sizes = [
+        F.col("_a.users").alias("users_a"),
+        F.col("_b.users").alias("users_b"),
+        F.col("_a.rate").alias("rate_a"),
+        F.col("_b.rate").alias("rate_b"),
+    ]
+    outcome = [lift.alias("lift"), error.alias("std_error"), F.try_divide(-lift, error).alias("z")]
     return with_verdict(summary.select(*by, *sizes, *outcome), 2 * normal_tail(F.abs("z")), alpha)
 
 
@@ -210,9 +235,9 @@ def _rate_over_users(rows_column: str, good_column: str) -> Column:
     users, rate = F.count(rows), F.sum(good) / F.sum(rows)
     spread = F.var_samp(good) - 2 * rate * F.covar_samp(good, rows) + rate**2 * F.var_samp(rows)
     variance = F.when(spread < NO_VARIATION, 0).otherwise(spread) * users / F.sum(rows) ** 2
-    return record(users=users, rate=rate, variance=variance)
+    return F.struct(users.alias("users"), rate.alias("rate"), variance.alias("variance"))
 
 
-def _cohen_h(target: str) -> str:
-    shift = f"2 * asin(sqrt({target})) - 2 * asin(sqrt(baseline))"
-    return f"if({target} >= 0 AND {target} <= 1, {shift}, NULL)"
+def _cohen_h(baseline: Column, target: Column) -> Column:
+    shift = 2 * F.asin(F.sqrt(target)) - 2 * F.asin(F.sqrt(baseline))
+    return F.when(target.between(0, 1), shift)

@@ -1,16 +1,19 @@
-"""Joins and checks of join keys.
+"""Joins, checks of join keys, overlaps between sets of keys, and chains of parent links.
 
 A side is broadcast only if its measured size allows. Otherwise both are shuffled, and adaptive
 execution splits the partitions of hot keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import named
+from metricloom.functions.columns import quoted
 from metricloom.operators.pinned import pin
+from metricloom.sources.scratch import materialize
 
 
 def left_join_many(
@@ -80,18 +83,119 @@ def aligned_ratio(
 
 def audit_join_keys(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
     """Predict a left join from key counts alone: gaps, unmatched rows and the resulting size."""
-    tagged = left.select(*named(key=left_on, on_left=F.lit(True))).unionByName(
-        right.select(*named(key=right_on, on_left=F.lit(False))).where("key IS NOT NULL")
+    left_keys = left.select(F.col(left_on).alias("key"), F.lit(True).alias("on_left"))
+    right_keys = right.select(F.col(right_on).alias("key"), F.lit(False).alias("on_left"))
+    tagged = left_keys.unionByName(right_keys.where(F.col("key").isNotNull()))
+    keys = (
+        tagged.groupBy("key")
+        .agg(F.count_if("on_left").alias("n_left"), F.count_if(~F.col("on_left")).alias("n_right"))
     )
-    keys = tagged.groupBy("key").agg(
-        F.expr("count_if(on_left) AS n_left"), F.expr("count_if(NOT on_left) AS n_right")
-    )
-    return keys.selectExpr(
-        "sum(n_left) AS left_rows",
-        "sum(n_left) FILTER (WHERE key IS NULL) AS left_null",
-        "sum(n_left) FILTER (WHERE n_right = 0) AS left_unmatched",
-        "count(key) FILTER (WHERE n_left > 0) AS left_keys",
-        "count_if(n_right > 0) AS right_keys",
-        "count_if(n_left > 0 AND n_right > 0) AS shared_keys",
-        "sum(n_left * greatest(n_right, 1)) AS joined_rows",
+    return keys.agg(
+        F.sum("n_left").alias("left_rows"),
+        F.sum(F.when(F.col("key").isNull(), F.col("n_left"))).alias("left_null"),
+        F.sum(F.when(F.col("n_right") == 0, F.col("n_left"))).alias("left_unmatched"),
+        F.count(F.when(F.col("n_left") > 0, F.col("key"))).alias("left_keys"),
+        F.count_if(F.col("n_right") > 0).alias("right_keys"),
+        F.count_if((F.col("n_left") > 0) & (F.col("n_right") > 0)).alias("shared_keys"),
+        F.sum(F.col("n_left") * F.greatest("n_right", F.lit(1))).alias("joined_rows"),
     ).fillna(0)
+
+
+# Exact overlaps between a few sets of keys.
+
+
+def intersection_sizes(members: DataFrame, key: str, label: str, sets: Sequence[str]) -> DataFrame:
+    """One row with the number of distinct non-null keys in every combination of ``sets``.
+
+    A row of ``members`` puts its ``key`` into the set named by its ``label``. The columns are
+    named 'a', 'b', 'a&b' and so on. One shuffle by key answers all of them, without a join.
+    """
+    bits = {name: 1 << place for place, name in enumerate(sets)}
+    bit = F.coalesce(*(F.when(F.col(label) == name, value) for name, value in bits.items()))
+    listed = members.where(F.col(key).isNotNull()).where(F.col(label).isin(*sets))
+    memberships = listed.groupBy(key).agg(F.bit_or(bit).alias("_sets"))
+    masks = {
+        "&".join(chosen): sum(bits[name] for name in chosen)
+        for size in range(1, len(sets) + 1)
+        for chosen in combinations(sets, size)
+    }
+    sizes = [
+        F.count_if(F.col("_sets").bitwiseAND(mask) == mask).alias(name)
+        for name, mask in masks.items()
+    ]
+    return memberships.agg(*sizes)
+
+
+def key_overlap(members: DataFrame, key: str, label: str, sets: Sequence[str]) -> DataFrame:
+    """:func:`intersection_sizes` as rows, each also as a share of the first set."""
+    sizes = intersection_sizes(members, key, label, sets)
+    with_base = sizes.withColumn("_base", F.col(quoted(sets[0])))
+    rows = with_base.unpivot("_base", [quoted(c) for c in sizes.columns], "set_name", "n_keys")
+    return rows.select("set_name", "n_keys", F.try_divide("n_keys", "_base").alias("share_of_base"))
+
+
+def shared_keys(sets: Mapping[str, DataFrame], key: str, holder: str, at_least: int) -> DataFrame:
+    """The non-null keys that occur in ``at_least`` of the named tables.
+
+    ``in_<name>`` says whether a table has the key, and ``n_<name>`` counts its distinct non-null
+    ``holder`` values there. Asking for all the tables gives their intersection.
+    """
+    labelled = [df.select(F.lit(name).alias("_set"), key, holder) for name, df in sets.items()]
+    members = reduce(DataFrame.unionByName, labelled)
+    listed = members.where(F.col(key).isNotNull()).distinct()
+    is_in = {name: F.col("_set") == name for name in sets}
+    flags = [F.bool_or(is_in[name]).alias(f"in_{name}") for name in sets]
+    counts = [F.count(F.when(is_in[name], F.col(holder))).alias(f"n_{name}") for name in sets]
+    n_sets = sum(F.col(quoted(f"in_{name}")).cast("int") for name in sets)
+    return listed.groupBy(key).agg(*flags, *counts).where(n_sets >= at_least)
+
+
+# Follow parent links to their end.
+
+
+def find_roots(links: DataFrame, child: str, parent: str) -> DataFrame:
+    """For links with one non-null parent per child, add each child's ``root`` and ``depth``.
+
+    Both are null, and ``reaches_cycle`` is true, where the chain never ends.
+
+    Every pass jumps to the ancestor's own furthest known ancestor, so a chain of a million links
+    takes twenty passes. A pass finishes all chains up to twice the length of those before. Chain
+    lengths have no gaps, so once a pass finishes none, all that remain run into cycles.
+    """
+    start = [
+        F.col(child).alias("node"),
+        F.col(parent).alias("parent"),
+        F.col(parent).alias("ancestor"),
+        F.lit(1).cast("bigint").alias("depth"),
+    ]
+    climbing = materialize(links.select(*start, F.lit(False).alias("done")))
+    finished = []
+    while True:
+        stepped = materialize(_jump(climbing, reduce(DataFrame.unionByName, [climbing, *finished])))
+        arrived, climbing = stepped.where(F.col("done")), stepped.where(~F.col("done"))
+        if arrived.isEmpty():
+            break
+        finished.append(arrived)
+    return reduce(DataFrame.unionByName, [climbing, *finished]).select(
+        F.col("node").alias(child),
+        F.col("parent").alias(parent),
+        F.when(F.col("done"), F.col("ancestor")).alias("root"),
+        F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"),
+        (~F.col("done")).alias("reaches_cycle"),
+    )
+
+
+def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
+    onward = known.select(
+        F.col("node").alias("ancestor"),
+        F.col("ancestor").alias("further"),
+        F.col("depth").alias("extra"),
+        F.col("done").alias("at_root"),
+    )
+    return climbing.join(onward, "ancestor", "left").select(
+        "node",
+        "parent",
+        F.coalesce("further", "ancestor").alias("ancestor"),
+        (F.col("depth") + F.coalesce("extra", F.lit(0))).alias("depth"),
+        F.coalesce("at_root", F.lit(True)).alias("done"),
+    )

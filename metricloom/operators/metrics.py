@@ -5,21 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.aggregates import share_within
-from metricloom.functions.columns import as_measure, named
-from metricloom.functions.dates import period_start
+from metricloom.functions.columns import all_present, as_measure, period_start, share_within
 from metricloom.operators.ordered import with_position
 from metricloom.operators.pinned import pin
-from metricloom.operators.reshape import where_present
 
 
 def kpi_table(orders: DataFrame, by: Sequence[str], user: str, **more: Column) -> DataFrame:
     """Orders, exact distinct users and orders per user, followed by any further aggregates."""
     n_orders, n_users = F.count("*"), F.count_distinct(user)
-    figures = named(
-        n_orders=n_orders, n_users=n_users, orders_per_user=F.try_divide(n_orders, n_users), **more
+    return (
+        orders.where(all_present(by))
+        .groupBy(*by)
+        .agg(
+            n_orders.alias("n_orders"),
+            n_users.alias("n_users"),
+            F.try_divide(n_orders, n_users).alias("orders_per_user"),
+            *(column.alias(name) for name, column in more.items()),
+        )
     )
-    return where_present(orders, by).groupBy(*by).agg(*figures)
 
 
 def period_change(
@@ -27,12 +30,12 @@ def period_change(
 ) -> DataFrame:
     """The measure's mean in two periods, and its change from ``base`` to ``other`` in percent."""
     before, after = (F.avg(F.when(F.col(period) == p, as_measure(measure))) for p in (base, other))
-    figures = {
-        f"{base}_mean": before,
-        f"{other}_mean": after,
-        "change_pct": F.try_divide(100 * (after - before), before),
-    }
-    return where_present(df, by).groupBy(*by).agg(*named(**figures))
+    figures = [
+        before.alias(f"{base}_mean"),
+        after.alias(f"{other}_mean"),
+        F.try_divide(100 * (after - before), before).alias("change_pct"),
+    ]
+    return df.where(all_present(by)).groupBy(*by).agg(*figures)
 
 
 def share_of_total(summary: DataFrame, measure: str, name: str = "share") -> DataFrame:
@@ -42,8 +45,11 @@ def share_of_total(summary: DataFrame, measure: str, name: str = "share") -> Dat
 
 def subgroup_shares(df: DataFrame, by: Sequence[str], subgroup: str) -> DataFrame:
     """Rows per subgroup and their ``share`` of the group, which also counts rows without one."""
-    counts = where_present(df, by).groupBy(*by, subgroup).agg(F.count("*").alias("n_rows"))
-    return where_present(counts.withColumn("share", share_within("n_rows", *by)), [subgroup])
+    counts = df.where(all_present(by)).groupBy(*by, subgroup).agg(F.count("*").alias("n_rows"))
+    return (
+        counts.withColumn("share", share_within("n_rows", *by))
+        .where(F.col(subgroup).isNotNull())
+    )
 
 
 def mean_vs_overall(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
@@ -52,22 +58,25 @@ def mean_vs_overall(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame
     ``overall_mean`` weighs every value alike, in a group or not; ``mean_of_groups`` every group.
     """
     value = as_measure(measure)
-    means = df.groupBy(*by).agg(*named(n_values=F.count(value), mean=F.avg(value)))
-    everything = pin(means.where("n_values > 0")).rows
-    groups = where_present(everything, by)
+    means = df.groupBy(*by).agg(F.count(value).alias("n_values"), F.avg(value).alias("mean"))
+    everything = pin(means.where(F.col("n_values") > 0)).rows
+    groups = everything.where(all_present(by))
     return groups.withColumns(
         {
-            "overall_mean": everything.selectExpr("sum(n_values * mean) / sum(n_values)").scalar(),
-            "mean_of_groups": groups.selectExpr("avg(mean)").scalar(),
+            "overall_mean": everything.agg(
+                F.sum(F.col("n_values") * F.col("mean")) / F.sum("n_values")
+            ).scalar(),
+            "mean_of_groups": groups.agg(F.avg("mean")).scalar(),
         }
     )
 
 
 def popularity(purchases: DataFrame, item: str, buyer: str) -> DataFrame:
     """Rank all items by purchases, with their share of all purchases and of all buyers."""
-    purchases = where_present(purchases, [item])
-    counts = purchases.groupBy(item).agg(
-        *named(n_purchases=F.count("*"), n_buyers=F.count_distinct(buyer))
+    purchases = purchases.where(F.col(item).isNotNull())
+    counts = (
+        purchases.groupBy(item)
+        .agg(F.count("*").alias("n_purchases"), F.count_distinct(buyer).alias("n_buyers"))
     )
     ranked = with_position(counts, [F.desc("n_purchases"), item])
     all_buyers = purchases.agg(F.count_distinct(buyer)).scalar()
@@ -85,10 +94,16 @@ def retention_cohorts(orders: DataFrame, user: str, date: str, by: Sequence[str]
     """How many of each month's new users are active ``months_since`` calendar months later."""
     # A user's set of months is bounded by the calendar, however many orders they have.
     months = F.collect_set(period_start(date, "month")).alias("_months")
-    users = where_present(orders, [*by, user, date]).groupBy(*by, user).agg(months)
-    visits = users.select(*by, *named(cohort_month=F.array_min("_months")), F.explode("_months"))
-    months_since = F.expr("int(months_between(col, cohort_month)) AS months_since")
+    users = orders.where(all_present([*by, user, date])).groupBy(*by, user).agg(months)
+    visits = users.select(*by, F.array_min("_months").alias("cohort_month"), F.explode("_months"))
+    months_since = F.months_between("col", "cohort_month").cast("int").alias("months_since")
     active = visits.groupBy(*by, "cohort_month", months_since).agg(F.count("*").alias("n_active"))
     size = F.max("n_active").over(Window.partitionBy(*by, "cohort_month"))
-    figures = named(cohort_size=size, n_active="n_active", retention=F.col("n_active") / size)
-    return active.select(*by, "cohort_month", "months_since", *figures)
+    return active.select(
+        *by,
+        "cohort_month",
+        "months_since",
+        size.alias("cohort_size"),
+        "n_active",
+        (F.col("n_active") / size).alias("retention"),
+    )

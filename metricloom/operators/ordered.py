@@ -13,10 +13,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import ColumnOrName, named, quoted
+from metricloom.functions.columns import ColumnOrName, quoted
 from metricloom.functions.draws import uniform_draw
 from metricloom.operators.pinned import pin
-from metricloom.sources.scratch import checkpoint
+from metricloom.sources.scratch import shared_folder
 
 # The stored bytes of input that one slice takes at most.
 SLICE_BYTES = 64 * 2**20
@@ -34,18 +34,17 @@ def with_position(
 
     The result's partitions are in that order, so writing it gives files that are too.
     """
+    shared_folder(df.sparkSession)
     # Spark samples the ranges anew for every action, so they are stored before they are used.
     # Sorting last by input partition lets even identical rows spread over slices.
-    sliced = checkpoint(
+    sliced = (
         df.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(slice_count(df), *order_by, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order_by)
-        .selectExpr(
-            "*",
-            "spark_partition_id() AS _slice",
-            f"monotonically_increasing_id() % {_ROWS_PER_SLICE} AS _row",
-        )
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id() % _ROWS_PER_SLICE)
+        .checkpoint()
     )
     sizes = dict(sliced.groupBy("_slice").count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
@@ -59,7 +58,7 @@ def with_rank(df: DataFrame, measure: str, by: Sequence[str], name: str = "rank"
     ties = pin(numbered.groupBy(*by, measure).agg(F.min("_place").alias("_tie")))
     groups = pin(ties.rows.groupBy(*by).agg(F.min("_tie").alias("_top")))
     placed = groups.join_to(ties.join_to(numbered, [*by, measure]), by)
-    return placed.selectExpr(*map(quoted, df.columns), f"_tie - _top + 1 AS {quoted(name)}")
+    return placed.select(*map(quoted, df.columns), (F.col("_tie") - F.col("_top") + 1).alias(name))
 
 
 def with_sequence(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -75,32 +74,40 @@ def with_sequence(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     parted = _in_parts(keyed, n_slices * _PARTS_PER_SLICE)
 
     # One record per part of a key that was cut, so the size is bounded by the number of slices.
-    ends = named(n=F.count("*"), first=F.min_by(row, "_order"), last=F.max_by(row, "_order"))
-    earlier = "OVER (PARTITION BY _key ORDER BY _part)"
-    carried = parted.where("_cuts IS NOT NULL").groupBy("_key", "_part").agg(*ends).selectExpr(
-        "_key",
-        "_part",
-        f"sum(n) {earlier} - n AS _rows_before",
-        f"first(first) {earlier} AS _first_before",
-        f"lag(last) {earlier} AS _last_before",
+    earlier = Window.partitionBy("_key").orderBy("_part")
+    carried = (
+        parted.where(F.col("_cuts").isNotNull())
+        .groupBy("_key", "_part")
+        .agg(
+            F.count("*").alias("n"),
+            F.min_by(row, "_order").alias("first"),
+            F.max_by(row, "_order").alias("last"),
+        )
+        .select(
+            "_key",
+            "_part",
+            (F.sum("n").over(earlier) - F.col("n")).alias("_rows_before"),
+            F.first("first").over(earlier).alias("_first_before"),
+            F.lag("last").over(earlier).alias("_last_before"),
+        )
     )
 
     # The parts of a key are dealt to the slices in turn, where hashing could pile them up.
     own_slice = F.pmod(F.pmod(F.hash(*keys), n_slices) + F.col("_part"), n_slices)
     dealt = parted.select(*df.columns, "_part", own_slice.alias("_slice"))
     in_part = Window.partitionBy(*keys, "_part", "_slice").orderBy(*order_by)
-    local = named(
-        _key=F.struct(*keys),
-        _number=F.row_number().over(in_part),
-        _first=F.first(row).over(in_part.rowsBetween(Window.unboundedPreceding, 0)),
-        _previous=F.lag(row).over(in_part),
+    walked = dealt.repartitionById(n_slices, "_slice").select(
+        "*",
+        F.struct(*keys).alias("_key"),
+        F.row_number().over(in_part).alias("_number"),
+        F.first(row).over(in_part.rowsBetween(Window.unboundedPreceding, 0)).alias("_first"),
+        F.lag(row).over(in_part).alias("_previous"),
     )
-    walked = dealt.repartitionById(n_slices, "_slice").select("*", *local)
-    return walked.join(F.broadcast(carried), ["_key", "_part"], "left").selectExpr(
+    return walked.join(F.broadcast(carried), ["_key", "_part"], "left").select(
         *map(quoted, df.columns),
-        "_number + coalesce(_rows_before, 0L) AS sequence_no",
-        "coalesce(_first_before, _first) AS first_row",
-        "coalesce(_previous, _last_before) AS previous_row",
+        (F.col("_number") + F.coalesce("_rows_before", F.lit(0))).alias("sequence_no"),
+        F.coalesce("_first_before", "_first").alias("first_row"),
+        F.coalesce("_previous", "_last_before").alias("previous_row"),
     )
 
 
@@ -133,7 +140,8 @@ def _in_parts(keyed: DataFrame, n_parts: int) -> DataFrame:
     about_n_parts = picked.where(F.col("_no") % _SAMPLED_PER_PART == 0).groupBy("_key")
     cuts = about_n_parts.agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     parted = keyed.join(F.broadcast(cuts), "_key", "left").withColumn("_part", F.lit(0))
+    part = F.col("_part")
     for step in (2**power for power in range(n_parts.bit_length(), -1, -1)):
-        is_beyond = f"get(_cuts, _part + {step - 1}) < _order"
-        parted = parted.withColumn("_part", F.expr(f"_part + if({is_beyond}, {step}, 0)"))
+        is_beyond = F.get("_cuts", part + (step - 1)) < F.col("_order")
+        parted = parted.withColumn("_part", part + F.when(is_beyond, step).otherwise(0))
     return parted

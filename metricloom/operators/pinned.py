@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.sources.scratch import materialize
@@ -20,9 +20,9 @@ class Pinned:
     rows: DataFrame
     is_small: bool
 
-    def select(self, *expressions: str) -> "Pinned":
+    def select(self, *columns: Column | str) -> "Pinned":
         """The same summary with other columns."""
-        return Pinned(self.rows.selectExpr(*expressions), self.is_small)
+        return Pinned(self.rows.select(*columns), self.is_small)
 
     def join_to(self, details: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the summary's columns to ``details``, by an 'inner' or a 'left' join.

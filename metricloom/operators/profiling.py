@@ -2,13 +2,13 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import named, quoted
-from metricloom.functions.flags import any_present
-from metricloom.operators.reshape import stack_levels, union_all, union_labelled, where_present
+from metricloom.functions.columns import all_present, any_present, quoted
+from metricloom.operators.reshape import stack_levels
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -16,33 +16,39 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     ``null_rank`` orders a table's columns from the one with most gaps; ties go by position.
     """
-    totals = union_labelled({name: _filled_counts(df) for name, df in tables.items()}, "table_name")
-    emptiest_first = "sort_array(transform(filled, (n_filled, place) -> struct(n_filled, place)))"
-    ranked = totals.selectExpr(
+    totals = []
+    for name, df in tables.items():
+        filled = F.array(*(F.count(quoted(column)) for column in df.columns))
+        totals.append(
+            df.agg(
+                F.lit(name).alias("table_name"),
+                F.count("*").alias("n_rows"),
+                filled.alias("filled"),
+                F.lit(json.dumps(df.dtypes)).alias("layout"),
+            )
+        )
+    entries = F.transform("filled", lambda n, place: F.struct(n.alias("n"), place.alias("place")))
+    ranked = reduce(DataFrame.unionByName, totals).select(
         "table_name",
         "n_rows",
-        "from_json(layout, 'array<array<string>>') AS layout",
-        f"posexplode({emptiest_first}) AS (rank, entry)",
+        F.from_json("layout", "array<array<string>>").alias("layout"),
+        F.posexplode(F.sort_array(entries)).alias("rank", "entry"),
     )
-    return ranked.selectExpr(
+    place, n_filled = F.col("entry.place"), F.col("entry.n")
+    n_null = F.col("n_rows") - n_filled
+    return ranked.select(
         "table_name",
-        "layout[entry.place][0] AS column_name",
-        "entry.place + 1 AS position",
-        "layout[entry.place][1] AS data_type",
+        F.col("layout")[place][0].alias("column_name"),
+        (place + 1).alias("position"),
+        F.col("layout")[place][1].alias("data_type"),
         "n_rows",
-        "entry.n_filled AS n_filled",
-        "n_rows - entry.n_filled AS n_null",
-        "try_divide(n_rows - entry.n_filled, n_rows) AS null_share",
-        "rank + 1 AS null_rank",
+        n_filled.alias("n_filled"),
+        n_null.alias("n_null"),
+        F.try_divide(n_null, "n_rows").alias("null_share"),
+        (F.col("rank") + 1).alias("null_rank"),
     )
 
 
-def _filled_counts(df: DataFrame) -> DataFrame:
-    counts = ", ".join(f"count({quoted(name)})" for name in df.columns)
-    layout = F.lit(json.dumps(df.dtypes))
-    return df.agg(*named(n_rows=F.count("*"), filled=F.expr(f"array({counts})"), layout=layout))
-
-
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every distinct value of each column, null included, with its count.
 
@@ -66,14 +72,16 @@ def coverage(
     known = {name: F.count_if(any_present(columns)) for name, columns in column_sets.items()}
     counts = [n.alias(f"n_with_{name}") for name, n in known.items()]
     shares = [F.try_divide(n, F.count("*")).alias(f"{name}_share") for name, n in known.items()]
-    return where_present(df, by).groupBy(*by).agg(F.count("*").alias("n_rows"), *counts, *shares)
+    return (
+        df.where(all_present(by)).groupBy(*by).agg(F.count("*").alias("n_rows"), *counts, *shares)
+    )
 
 
 def row_loss(stages: Mapping[str, DataFrame]) -> DataFrame:
     """The :func:`loss_report` of successive tables, each of which is counted on its own."""
-    tagged = union_all(df.selectExpr(f"{no} AS stage_no") for no, df in enumerate(stages.values()))
-    sizes = (f"count_if(stage_no = {no}) AS {quoted(name)}" for no, name in enumerate(stages))
-    return loss_report(tagged.selectExpr(*sizes))
+    tagged = [df.select(F.lit(no).alias("stage_no")) for no, df in enumerate(stages.values())]
+    sizes = [F.count_if(F.col("stage_no") == no).alias(name) for no, name in enumerate(stages)]
+    return loss_report(reduce(DataFrame.unionByName, tagged).agg(*sizes))
 
 
 def loss_report(counts: DataFrame) -> DataFrame:
@@ -82,11 +90,13 @@ def loss_report(counts: DataFrame) -> DataFrame:
     ``counts`` is one row with a column for each successive stage, so one scan can count them all.
     """
     counted = counts.select(F.array(*map(quoted, counts.columns)).alias("sizes"))
-    figures = named(
-        stage=F.get(F.lit(counts.columns), "stage_no"),
-        n_rows="n_rows",
-        n_removed=F.expr("sizes[greatest(stage_no - 1, 0)] - n_rows"),
-        lost_pct=F.expr("bround(try_divide(100 * (sizes[0] - n_rows), sizes[0]), 2)"),
+    sizes, n_rows = F.col("sizes"), F.col("n_rows")
+    per_stage = counted.select(sizes, F.posexplode(sizes).alias("stage_no", "n_rows"))
+    before = sizes[F.greatest(F.col("stage_no") - 1, F.lit(0))]
+    return per_stage.select(
+        "stage_no",
+        F.get(F.lit(counts.columns), "stage_no").alias("stage"),
+        n_rows,
+        (before - n_rows).alias("n_removed"),
+        F.bround(F.try_divide(100 * (sizes[0] - n_rows), sizes[0]), 2).alias("lost_pct"),
     )
-    per_stage = counted.selectExpr("sizes", "posexplode(sizes) AS (stage_no, n_rows)")
-    return per_stage.select("stage_no", *figures)

@@ -8,14 +8,15 @@ data more than three.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import quoted
-from metricloom.functions.ordering import COARSE_CELLS, FINE_CELLS, magnitude_cell
+from metricloom.functions.columns import COARSE_CELLS, FINE_CELLS, magnitude_cell, quoted
 from metricloom.operators.pinned import Pinned, pin
-from metricloom.operators.reshape import COPIES, MEASURE, VALUE, stack_measures, where_present
+from metricloom.operators.reshape import COPIES, MEASURE, VALUE, stack_measures
 
 Levels = Mapping[str, float]
 
@@ -47,11 +48,12 @@ def quantiles(
     if not levels or not all(0 <= level <= 1 for level in levels.values()):
         raise ValueError(f"need quantile levels between 0 and 1, got {dict(levels)}")
     keys = [*by, MEASURE]
-    positions = {name: f"(n_values - 1) * {float(level)!r}D" for name, level in levels.items()}
-    holds_wanted_rank = " OR ".join(
-        f"(_below <= ceil({at}) AND _below + _rows > floor({at}))" for at in positions.values()
+    positions = {name: (F.col("n_values") - 1) * float(level) for name, level in levels.items()}
+    first, beyond = F.col("_below"), F.col("_below") + F.col("_rows")
+    holds_wanted_rank = reduce(
+        or_, ((first <= F.ceil(at)) & (beyond > F.floor(at)) for at in positions.values())
     )
-    values = where_present(stack_measures(df, measures, by, weight), [VALUE])
+    values = stack_measures(df, measures, by, weight).where(F.col(VALUE).isNotNull())
 
     cell = magnitude_cell(VALUE, COARSE_CELLS)
     cells = pin(_count_cells(values, keys, cell).where(holds_wanted_rank))
@@ -71,17 +73,19 @@ def medians(df: DataFrame, measure: str, by: Sequence[str], name: str = "median"
 
 
 def _tally(rows: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
-    extent = [f"sum({COPIES}) AS _rows", f"min({VALUE}) AS _low", f"max({VALUE}) AS _high"]
-    return rows.groupBy(*keys, cell.alias("_cell")).agg(*map(F.expr, extent))
+    return (
+        rows.groupBy(*keys, cell.alias("_cell"))
+        .agg(F.sum(COPIES).alias("_rows"), F.min(VALUE).alias("_low"), F.max(VALUE).alias("_high"))
+    )
 
 
 def _count_cells(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
     """Every occupied cell, with the size of its group and the number of values below it."""
-    group = f"PARTITION BY {', '.join(map(quoted, keys))}"
-    return _tally(values, keys, cell).selectExpr(
+    group = Window.partitionBy(*map(quoted, keys))
+    return _tally(values, keys, cell).select(
         "*",
-        f"sum(_rows) OVER ({group}) AS n_values",
-        f"sum(_rows) OVER ({group} ORDER BY _cell) - _rows AS _below",
+        F.sum("_rows").over(group).alias("n_values"),
+        (F.sum("_rows").over(group.orderBy("_cell")) - F.col("_rows")).alias("_below"),
     )
 
 
@@ -90,22 +94,28 @@ def _split_cells(
 ) -> DataFrame:
     """Replace ``cells``, which were cut by ``parent``, with their parts as cut by ``child``."""
     names = [quoted(key) for key in keys]
-    parents = cells.select(*names, "n_values", "_cell AS _parent", "_below AS _before")
+    parents = cells.select(
+        *names, "n_values", F.col("_cell").alias("_parent"), F.col("_below").alias("_before")
+    )
     inside = parents.join_to(values.withColumn("_parent", parent), [*keys, "_parent"])
     parts = _tally(inside, [*keys, "n_values", "_parent", "_before"], child)
-    running = f"sum(_rows) OVER (PARTITION BY {', '.join(names)}, _parent ORDER BY _cell)"
+    running = F.sum("_rows").over(Window.partitionBy(*names, "_parent").orderBy("_cell"))
     # One shuffle by group serves both this window and the closing aggregate.
-    return parts.repartition(*keys).selectExpr("*", f"_before + {running} - _rows AS _below")
+    return (
+        parts.repartition(*keys)
+        .withColumn("_below", F.col("_before") + running - F.col("_rows"))
+    )
 
 
 def _any_mixed(cells: Pinned, more_rows_than: int = 0) -> bool:
-    return not cells.rows.where(f"_low < _high AND _rows > {more_rows_than}").isEmpty()
+    is_mixed = F.col("_low") < F.col("_high")
+    return not cells.rows.where(is_mixed & (F.col("_rows") > more_rows_than)).isEmpty()
 
 
-def _interpolate(position: str) -> Column:
+def _interpolate(position: Column) -> Column:
     lower, upper = (
-        f"min(if(_below + _rows > {nearest}({position}), _low, NULL))"
-        for nearest in ("floor", "ceil")
+        F.min(F.when(F.col("_below") + F.col("_rows") > rank, F.col("_low")))
+        for rank in (F.floor(position), F.ceil(position))
     )
-    fraction = f"({position} - floor({position}))"
-    return F.expr(f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {fraction})")
+    fraction = position - F.floor(position)
+    return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * fraction)

@@ -1,32 +1,27 @@
 """Top-k reports. Each task forwards only its own best rows, so nothing is sorted in full."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import ColumnOrName
-from metricloom.operators.reshape import (
-    MEASURE,
-    VALUE,
-    stack_measures,
-    union_labelled,
-    where_present,
-)
+from metricloom.functions.columns import ColumnOrName, all_present
+from metricloom.operators.reshape import MEASURE, VALUE, stack_measures
 
 
 def top_k(
     df: DataFrame, order_by: Sequence[ColumnOrName], k: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """The first ``k`` rows in the given order, per group if any, with their ``position`` from 1."""
-    candidates = where_present(df, by) if by else df.orderBy(*order_by).limit(k)
+    candidates = df.where(all_present(by)) if by else df.orderBy(*order_by).limit(k)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order_by))
     return candidates.withColumn("position", position).where(F.col("position") <= k)
 
 
 def most_frequent(df: DataFrame, key: str, k: int, count: str = "n_rows") -> DataFrame:
     """The ``k`` most frequent non-null values of ``key``; ties go to the smaller value."""
-    counts = where_present(df, [key]).groupBy(key).agg(F.count("*").alias(count))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(count))
     return top_k(counts, [F.desc(count), key], k)
 
 
@@ -42,15 +37,17 @@ def head_and_tail(df: DataFrame, order_by: Sequence[str], n: int) -> DataFrame:
         "head": top_k(df, [F.asc_nulls_last(column) for column in order_by], n),
         "tail": top_k(df, [F.desc_nulls_first(column) for column in order_by], n),
     }
-    return union_labelled(edges, "edge").select("edge", "position", *df.columns)
+    labelled = [part.select(F.lit(name).alias("edge"), "*") for name, part in edges.items()]
+    return reduce(DataFrame.unionByName, labelled).select("edge", "position", *df.columns)
 
 
 def leaderboards(
     df: DataFrame, member: str, metrics: Sequence[str], k: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``k`` leading members under each metric; ties go to the smaller member."""
-    scores = stack_measures(df, metrics, [*by, member]).withColumnsRenamed(
-        {MEASURE: "metric", VALUE: "metric_value"}
+    scores = (
+        stack_measures(df, metrics, [*by, member])
+        .withColumnsRenamed({MEASURE: "metric", VALUE: "metric_value"})
     )
     leaders = top_k(scores, [F.desc("metric_value"), member], k, [*by, "metric"])
     return leaders.select(*by, "metric", "position", member, "metric_value")

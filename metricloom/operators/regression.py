@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import as_measure, named, quoted
+from metricloom.functions.columns import all_present, as_measure, quoted
 from metricloom.functions.optimize import minimize
 from metricloom.operators.ordered import with_position
 from metricloom.operators.pinned import Pinned, pin
-from metricloom.operators.reshape import where_present
 from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
@@ -93,7 +92,7 @@ def fit_logistic(
 
 def _fit(model: Model, df: DataFrame, label: str, penalty: float) -> Model:
     examples = materialize(_examples(df, label, model))
-    (mean,) = examples.selectExpr("sum(_labels) / sum(_rows)").first()
+    (mean,) = examples.agg(F.sum("_labels") / F.sum("_rows")).first()
     if mean is None or model.logistic and not 0 < mean < 1:
         return model
 
@@ -102,7 +101,7 @@ def _fit(model: Model, df: DataFrame, label: str, penalty: float) -> Model:
     terms = F.explode(F.array(*map(_level, model.categorical)).cast("array<string>"))
     uses = examples.select(terms.alias("term"), "_rows").groupBy("term").sum("_rows")
     ranked = with_position(uses.toDF("term", "n"), [F.desc("n"), "term"])
-    numbers = pin(ranked.selectExpr("term", f"position + {n_plain - 1} AS number"))
+    numbers = pin(ranked.select("term", (F.col("position") + (n_plain - 1)).alias("number")))
     joined, levels = _look_up(examples, model.categorical, numbers, "number")
     encoded = joined.select(
         F.array(*map(F.lit, range(n_plain)), *levels).cast("array<long>").alias("terms"),
@@ -124,10 +123,13 @@ def _fit(model: Model, df: DataFrame, label: str, penalty: float) -> Model:
 def _examples(df: DataFrame, label: str, model: Model) -> DataFrame:
     """Collapse rows with equal features into their number and the sum of their labels."""
     numbers = [label, *model.numeric]
-    complete = where_present(df.withColumns({c: as_measure(c) for c in numbers}), numbers)
+    complete = df.withColumns({c: as_measure(c) for c in numbers}).where(all_present(numbers))
     features = map(quoted, [*model.categorical, *model.numeric])
-    examples = complete.groupBy(*features).agg(*named(_rows=F.count("*"), _labels=F.sum(label)))
-    return examples.where("_rows > 0")
+    examples = (
+        complete.groupBy(*features)
+        .agg(F.count("*").alias("_rows"), F.sum(label).alias("_labels"))
+    )
+    return examples.where(F.col("_rows") > 0)
 
 
 def _values(model: Model) -> list[Column]:
@@ -145,7 +147,7 @@ def _look_up(
     """Join one ``column`` of ``levels`` for each categorical column; also return the new names."""
     added = [f"_{column}{place}" for place in range(len(categorical))]
     for name, alias in zip(categorical, added):
-        table = levels.select("term AS _term", f"{column} AS {alias}")
+        table = levels.select(F.col("term").alias("_term"), F.col(column).alias(alias))
         df = table.join_to(df.withColumn("_term", _level(name)), ["_term"], "left").drop("_term")
     return df, added
 

@@ -7,12 +7,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.aggregates import steady_mean
-from metricloom.functions.columns import ColumnOrName, as_measure, named, quoted
+from metricloom.functions.columns import ColumnOrName, all_present, as_measure, quoted, steady_mean
 from metricloom.functions.draws import poisson_draw, row_hash, uniform_draw
 from metricloom.operators.experiments import Arms, arm_counts, compare_rates
 from metricloom.operators.ranking import top_k
-from metricloom.operators.reshape import where_present
 
 SEED = 42
 
@@ -29,14 +27,16 @@ def sample_rows(df: DataFrame, n: int, seed: int = SEED) -> DataFrame:
     """
     hashed = df.withColumn("_hash", row_hash(df.columns, seed))
     distinct = hashed.groupBy("_hash").agg(F.count("*").alias("_copies"))
-    candidates = distinct.selectExpr("*", f"explode(sequence(1L, least(_copies, {n:d}))) AS _copy")
+    candidates = distinct.withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(n))))
+    )
 
     def after_next_gap(waited: Column, copy: Column) -> Column:
         return waited - F.log(uniform_draw("_hash", copy)) / (F.col("_copies") - copy + 1)
 
-    arrival = F.aggregate(F.expr("sequence(1L, _copy)"), F.lit(0.0), after_next_gap)
+    arrival = F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), after_next_gap)
     drawn = top_k(candidates.withColumn("_arrival", arrival), ["_arrival", "_hash"], n)
-    at_most_n_rows = F.broadcast(drawn.selectExpr("_hash", "position AS draw_no"))
+    at_most_n_rows = F.broadcast(drawn.select("_hash", F.col("position").alias("draw_no")))
     row = F.min(F.struct(*map(quoted, df.columns))).alias("row")
     copies = hashed.join(at_most_n_rows, "_hash")
     return copies.groupBy("draw_no").agg(row).select("draw_no", "row.*")
@@ -57,25 +57,29 @@ def resampled_means(
     total first and dealing it out to the samples is the same, and spares all the zero counts.
     """
     values = df.select(*by, as_measure(measure).alias("_x"), row_hash([row_id], seed).alias("_id"))
-    population = where_present(values, [*by, "_x"]).withColumn("_u", uniform_draw("_id"))
+    population = values.where(all_present([*by, "_x"])).withColumn("_u", uniform_draw("_id"))
     # Draw 0 of each row goes to sample 0, which is thereby the whole population.
     draws = population.withColumn(
         "_draw", F.explode(F.sequence(F.lit(0), poisson_draw("_u", replicates * fraction)))
     )
-    sample_no = F.expr(f"if(_draw = 0, 0, 1 + int(pmod(xxhash64(_id, _draw), {replicates:d})))")
-    samples = draws.groupBy(*by, sample_no.alias("_no")).agg(
-        *named(n=F.count("*"), mean=steady_mean("_x"))
+    dealt_to = 1 + F.pmod(F.xxhash64("_id", "_draw"), replicates).cast("int")
+    sample_no = F.when(F.col("_draw") == 0, 0).otherwise(dealt_to)
+    samples = (
+        draws.groupBy(*by, sample_no.alias("_no"))
+        .agg(F.count("*").alias("n"), steady_mean("_x").alias("mean"))
     )
-    by_number = F.expr("map_from_entries(collect_list(struct(_no, struct(n, mean)))) AS _samples")
-    numbered = samples.groupBy(*by).agg(by_number).selectExpr(
-        "*", f"explode(sequence(1, {replicates:d})) AS replicate"
+    by_number = F.map_from_entries(F.collect_list(F.struct("_no", F.struct("n", "mean"))))
+    numbered = (
+        samples.groupBy(*by)
+        .agg(by_number.alias("_samples"))
+        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     )
-    return numbered.selectExpr(
+    return numbered.select(
         *map(quoted, by),
         "replicate",
-        "coalesce(_samples[replicate].n, 0) AS n_drawn",
-        "_samples[replicate].mean AS sample_mean",
-        "_samples[0].mean AS full_mean",
+        F.coalesce(F.col("_samples")[F.col("replicate")]["n"], F.lit(0)).alias("n_drawn"),
+        F.col("_samples")[F.col("replicate")]["mean"].alias("sample_mean"),
+        F.col("_samples")[0]["mean"].alias("full_mean"),
     )
 
 
@@ -109,12 +113,19 @@ def bootstrap_lift(
     weights = observed_then_resampled("_users", row_hash(counts, seed))
     weighted = profiles.select("*", F.posexplode(weights).alias("_no", "_weight"))
     resamples = weighted.groupBy(*by, "_no").agg(
-        F.sum("_weight").alias("_users"), *(F.expr(f"sum(_weight * {c}) AS {c}") for c in counts)
+        F.sum("_weight").alias("_users"),
+        *(F.sum(F.col("_weight") * F.col(c)).alias(c) for c in counts),
     )
-    summary = compare_rates(resamples).groupBy(*by).agg(
-        F.expr("coalesce(max(_users) FILTER (WHERE _no = 0), 0) AS n_users"),
-        F.expr("max(lift) FILTER (WHERE _no = 0) AS lift"),
-        F.expr("stddev_samp(lift) FILTER (WHERE _no > 0) AS std_error"),
+    summary = (
+        compare_rates(resamples)
+        .groupBy(*by)
+        .agg(
+            F.coalesce(
+                F.max(F.when(F.col("_no") == 0, F.col("_users"))), F.lit(0)
+            ).alias("n_users"),
+            F.max(F.when(F.col("_no") == 0, F.col("lift"))).alias("lift"),
+            F.stddev_samp(F.when(F.col("_no") > 0, F.col("lift"))).alias("std_error"),
+        )
     )
     lift, margin = F.col("lift"), _INTERVAL_REACH * F.col("std_error")
     return summary.withColumns({"ci_low": lift - margin, "ci_high": lift + margin})

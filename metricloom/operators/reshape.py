@@ -1,43 +1,23 @@
 """Move between wide and long layouts, and complete results that must have fixed rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import as_measure, quoted
+from metricloom.functions.columns import all_present, as_measure, quoted
 
 MEASURE = "measure"
 VALUE = "_value"
 COPIES = "_copies"
 
 
-def where_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep rows with a value in all ``columns``. Unlike ``dropna``, this reaches the file scan."""
-    return df.where(" AND ".join(f"{quoted(c)} IS NOT NULL" for c in columns)) if columns else df
-
-
-def where_on_days(df: DataFrame, column: str, days: Sequence[date]) -> DataFrame:
-    """Keep the rows of the listed days, with a filter that reaches the file scan."""
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return df.where(f"{quoted(column)} IN ({listed})" if days else "false")
-
-
 def days_of(df: DataFrame, column: str) -> list[date]:
     """The distinct dates in a column, in order. The calendar keeps this list short."""
-    return sorted(day for (day,) in where_present(df, [column]).select(column).distinct().collect())
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate frames by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Concatenate frames, with each one's name in a new first column."""
-    return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
+    return sorted(
+        day for (day,) in df.where(F.col(column).isNotNull()).select(column).distinct().collect()
+    )
 
 
 def stack_measures(
@@ -48,7 +28,10 @@ def stack_measures(
     :data:`COPIES` is the number of observations that the row stands for: its ``weight``, or 1.
     """
     copies = (F.col(weight) if weight else F.lit(1)).alias(COPIES)
-    numbers = where_present(df, by).select(*by, copies, *(as_measure(m).alias(m) for m in measures))
+    numbers = (
+        df.where(all_present(by))
+        .select(*by, copies, *(as_measure(m).alias(m) for m in measures))
+    )
     return numbers.unpivot([*by, COPIES], list(measures), MEASURE, VALUE)
 
 
@@ -56,16 +39,16 @@ def stack_levels(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str], name: str, value: str
 ) -> DataFrame:
     """One row per input row and column, with the column's ``name`` and its ``value`` as text."""
-    columns = [quoted(column) for column in columns]
-    texts = df.selectExpr(*map(quoted, keep), *(f"string({c}) AS {c}" for c in columns))
-    return texts.unpivot(list(keep), columns, name, value)
+    texts = [F.col(quoted(column)).cast("string").alias(column) for column in columns]
+    wide = df.select(*map(quoted, keep), *texts)
+    return wide.unpivot(list(keep), [quoted(column) for column in columns], name, value)
 
 
 def with_segments(df: DataFrame, **dimensions: str) -> DataFrame:
     """Repeat each row for ``segment`` 'all' and for 'keyword=value' of each non-null dimension."""
     labels = [F.concat(F.lit(f"{name}="), column) for name, column in dimensions.items()]
     segments = df.withColumn("segment", F.explode(F.array(F.lit("all"), *labels)))
-    return where_present(segments, ["segment"])
+    return segments.where(F.col("segment").isNotNull())
 
 
 def pivot_wide(
@@ -77,7 +60,7 @@ def pivot_wide(
     fill: float | None = None,
 ) -> DataFrame:
     """Cross-table with a column per listed value. An absent cell is null, or ``fill`` if given."""
-    wide = where_present(df, index).groupBy(*index).pivot(column, list(values)).agg(aggregate)
+    wide = df.where(all_present(index)).groupBy(*index).pivot(column, list(values)).agg(aggregate)
     return wide if fill is None else wide.fillna(fill, [quoted(str(value)) for value in values])
 
 
@@ -92,5 +75,5 @@ def complete_rows(
 
 def exactly_one_row(summary: DataFrame, zeros: Sequence[str] = ()) -> DataFrame:
     """Pass a one-row summary through, or give a row of nulls and ``zeros`` if it is empty."""
-    cells = [f"first({name}) AS {name}" for name in map(quoted, summary.columns)]
-    return summary.selectExpr(*cells).fillna(0, list(zeros))
+    cells = [F.first(quoted(name)).alias(name) for name in summary.columns]
+    return summary.agg(*cells).fillna(0, list(zeros))

@@ -9,14 +9,20 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.aggregates import sample_variance
-from metricloom.functions.columns import as_measure, named, quoted, record
-from metricloom.functions.ordering import COARSE_CELLS, FINE_CELLS, magnitude_cell
+from metricloom.functions.columns import (
+    COARSE_CELLS,
+    FINE_CELLS,
+    all_present,
+    as_measure,
+    magnitude_cell,
+    quoted,
+    sample_variance,
+)
 from metricloom.functions.tails import f_tail, normal_tail, t_two_sided
 from metricloom.operators.ordered import with_position
 from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import medians
-from metricloom.operators.reshape import MEASURE, VALUE, stack_measures, where_present
+from metricloom.operators.reshape import MEASURE, VALUE, stack_measures
 
 ALPHA = 0.05
 
@@ -46,33 +52,33 @@ def control_false_discoveries(tests: DataFrame, rate: float = ALPHA) -> DataFram
 
 def two_sample_moments(group: str, value: str, samples: tuple[object, object]) -> Column:
     """Aggregate to a struct of both samples' sizes, means and variances: ``n_a`` to ``var_b``."""
-    fields = {}
+    fields = []
     for side, label in zip("ab", samples):
         sample = F.when(F.col(group) == label, as_measure(value))
-        fields[f"n_{side}"] = F.count(sample)
-        fields[f"mean_{side}"] = F.avg(sample)
-        fields[f"var_{side}"] = sample_variance(sample)
-    return record(**fields)
+        fields.append(F.count(sample).alias(f"n_{side}"))
+        fields.append(F.avg(sample).alias(f"mean_{side}"))
+        fields.append(sample_variance(sample).alias(f"var_{side}"))
+    return F.struct(*fields)
 
 
 def t_statistic(moments: str, equal_variances: bool) -> Column:
     """Struct of ``test_used, t, df`` for A minus B, from a :func:`two_sample_moments` column."""
-    n_a, mean_a, var_a, n_b, mean_b, var_b = (
-        f"{quoted(moments)}.{figure}_{side}" for side in "ab" for figure in ("n", "mean", "var")
-    )
+    samples = F.col(quoted(moments))
+    n_a, mean_a, var_a = samples["n_a"], samples["mean_a"], samples["var_a"]
+    n_b, mean_b, var_b = samples["n_b"], samples["mean_b"], samples["var_b"]
     if equal_variances:
-        name, df = "student", f"double({n_a} + {n_b} - 2)"
-        pooled = f"(({n_a} - 1) * {var_a} + ({n_b} - 1) * {var_b}) / {df}"
-        noise = f"{pooled} * (1 / {n_a} + 1 / {n_b})"
+        name, df = "student", (n_a + n_b - 2).cast("double")
+        pooled = ((n_a - 1) * var_a + (n_b - 1) * var_b) / df
+        noise = pooled * (1 / n_a + 1 / n_b)
     else:
-        part_a, part_b = f"{var_a} / {n_a}", f"{var_b} / {n_b}"
-        name, noise = "welch", f"{part_a} + {part_b}"
-        df = f"pow({noise}, 2) / (pow({part_a}, 2) / ({n_a} - 1) + pow({part_b}, 2) / ({n_b} - 1))"
-    defined = f"{var_a} + {var_b} > 0"
-    return F.expr(
-        f"struct('{name}' AS test_used,"
-        f" if({defined}, ({mean_a} - {mean_b}) / sqrt({noise}), NULL) AS t,"
-        f" if({defined}, {df}, NULL) AS df)"
+        part_a, part_b = var_a / n_a, var_b / n_b
+        name, noise = "welch", part_a + part_b
+        df = noise**2 / (part_a**2 / (n_a - 1) + part_b**2 / (n_b - 1))
+    is_defined = var_a + var_b > 0
+    return F.struct(
+        F.lit(name).alias("test_used"),
+        F.when(is_defined, (mean_a - mean_b) / F.sqrt(noise)).alias("t"),
+        F.when(is_defined, df).alias("df"),
     )
 
 
@@ -85,7 +91,7 @@ def t_tests(
     alpha: float = ALPHA,
 ) -> DataFrame:
     """Two-sided Student and Welch tests of equal means, as two rows per segment."""
-    rows = where_present(df, [*by, value]).where(F.col(group).isin(*samples))
+    rows = df.where(all_present([*by, value])).where(F.col(group).isin(*samples))
     moments = rows.groupBy(*by).agg(two_sample_moments(group, value, samples).alias("_m"))
     both = F.inline(F.array(t_statistic("_m", True), t_statistic("_m", False)))
     tests = moments.select(*by, "_m.*", both)
@@ -102,25 +108,31 @@ def levene_test(
     1974), which tolerates skewed data.
     """
     keys = [*by, group]
-    rows = where_present(df.select(*keys, as_measure(value).alias("_x")), [*keys, "_x"])
+    rows = df.select(*keys, as_measure(value).alias("_x")).where(all_present([*keys, "_x"]))
     centred = pin(medians(rows, "_x", keys, "_median")).join_to(rows, keys)
-    distance = F.expr("abs(_x - _median)")
+    distance = F.abs(F.col("_x") - F.col("_median"))
     groups = centred.groupBy(*keys).agg(
-        *named(_n=F.count("*"), _mean=F.avg(distance), _variance=sample_variance(distance))
+        F.count("*").alias("_n"),
+        F.avg(distance).alias("_mean"),
+        sample_variance(distance).alias("_variance"),
     )
     segment = Window.partitionBy(*by)
-    grand_mean = F.expr("sum(_n * _mean)").over(segment) / F.sum("_n").over(segment)
-    sums = groups.withColumn("_grand", grand_mean).groupBy(*by).agg(
-        F.expr("coalesce(sum(_n), 0) AS n_values"),
-        F.expr("count(*) AS n_groups"),
-        F.expr("sum(_n * pow(_mean - _grand, 2)) AS _between"),
-        F.expr("sum((_n - 1) * _variance) AS _within"),
-    )
-    statistic = F.expr(
-        f"if(n_groups > 1 AND _within >= {NO_VARIATION}D,"
-        " _between / (n_groups - 1) / (_within / (n_values - n_groups)), NULL) AS levene_w"
+    grand_mean = F.sum(F.col("_n") * F.col("_mean")).over(segment) / F.sum("_n").over(segment)
+    sums = (
+        groups.withColumn("_grand", grand_mean)
+        .groupBy(*by)
+        .agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("n_values"),
+            F.count("*").alias("n_groups"),
+            F.sum(F.col("_n") * F.pow(F.col("_mean") - F.col("_grand"), 2)).alias("_between"),
+            F.sum((F.col("_n") - 1) * F.col("_variance")).alias("_within"),
+        )
     )
-    p_value = f_tail("levene_w", F.expr("n_groups - 1"), F.expr("n_values - n_groups"))
+    df_between, df_within = F.col("n_groups") - 1, F.col("n_values") - F.col("n_groups")
+    is_defined = (df_between > 0) & (F.col("_within") >= NO_VARIATION)
+    ratio = F.col("_between") / df_between / (F.col("_within") / df_within)
+    statistic = F.when(is_defined, ratio).alias("levene_w")
+    p_value = f_tail("levene_w", df_between, df_within)
     return with_verdict(sums.select(*by, "n_values", "n_groups", statistic), p_value, alpha)
 
 
@@ -144,29 +156,42 @@ def mann_whitney(
     """
     keys = [*by, MEASURE]
     values = stack_measures(df.where(F.col(group).isin(*samples)), measures, [*by, group])
-    runs = where_present(values, [VALUE]).groupBy(*keys, VALUE).agg(
-        F.count_if(F.col(group) == samples[0]).alias("n_a"),
-        F.count_if(F.col(group) == samples[1]).alias("n_b"),
-        *map(F.expr, ["0D AS _lead", "pow(count(*), 3) AS _tie_cubes", "1L AS _distinct"]),
+    runs = (
+        values.where(F.col(VALUE).isNotNull())
+        .groupBy(*keys, VALUE)
+        .agg(
+            F.count_if(F.col(group) == samples[0]).alias("n_a"),
+            F.count_if(F.col(group) == samples[1]).alias("n_b"),
+            F.lit(0.0).alias("_lead"),
+            F.pow(F.count("*"), 3).alias("_tie_cubes"),
+            F.lit(1).cast("bigint").alias("_distinct"),
+        )
     )
     for resolution in (FINE_CELLS, COARSE_CELLS):
         in_cells = runs.withColumn("_cell", magnitude_cell(VALUE, resolution))
         runs = _merge_runs(in_cells, [*keys, "_cell"])
-    scores = _merge_runs(runs, keys).selectExpr(
+    pairs, lead = F.col("n_a").cast("double") * F.col("n_b"), F.col("_lead")
+    n = (F.col("n_a") + F.col("n_b")).cast("double")
+    variance = pairs * (F.pow(n, 3) - F.col("_tie_cubes")) / (12 * n * (n - 1))
+    spread = F.when((pairs > 0) & (F.col("_distinct") > 1), F.sqrt(variance))
+    scores = _merge_runs(runs, keys).select(
         "*",
-        "double(n_a) * n_b AS _pairs",
-        "double(n_a + n_b) AS _n",
-        "if(_pairs > 0 AND _distinct > 1,"
-        " sqrt(_pairs * (pow(_n, 3) - _tie_cubes) / (12 * _n * (_n - 1))), NULL) AS _spread",
-        "_pairs / 2 + _lead AS u",
-        "try_divide(_lead - 0.5D, _spread) AS z_greater",
-        "try_divide(-_lead - 0.5D, _spread) AS z_less",
+        (pairs / 2 + lead).alias("u"),
+        F.try_divide(lead - 0.5, spread).alias("z_greater"),
+        F.try_divide(-lead - 0.5, spread).alias("z_less"),
     )
-    tails = named(p_greater=normal_tail("z_greater"), p_less=normal_tail("z_less"))
-    one_sided = scores.select(*keys, "n_a", "n_b", "u", "z_greater", "z_less", *tails)
-    tests = one_sided.selectExpr(
-        "*", "if(p_less IS NULL, NULL, least(1D, 2 * p_greater, 2 * p_less)) AS p_two_sided"
+    one_sided = scores.select(
+        *keys,
+        "n_a",
+        "n_b",
+        "u",
+        "z_greater",
+        "z_less",
+        normal_tail("z_greater").alias("p_greater"),
+        normal_tail("z_less").alias("p_less"),
     )
+    doubled = F.least(F.lit(1.0), 2 * F.col("p_greater"), 2 * F.col("p_less"))
+    tests = one_sided.withColumn("p_two_sided", F.when(F.col("p_less").isNotNull(), doubled))
     return with_verdict(tests, F.col(f"p_{alternative}"), alpha)
 
 
@@ -176,11 +201,16 @@ def _merge_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``_lead`` is half the surplus of pairs that the first sample wins within a run. Merging adds
     the pairs between each run and all lower ones.
     """
-    lower = (
-        f"OVER (PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {VALUE}"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    in_order = Window.partitionBy(*map(quoted, keys)).orderBy(VALUE)
+    lower = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    won = F.col("n_a").cast("double") * F.sum("n_b").over(lower)
+    lost = F.col("n_b").cast("double") * F.sum("n_a").over(lower)
+    return (
+        runs.withColumn("_surplus", won - lost)
+        .groupBy(*keys)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_a", "n_b", "_tie_cubes", "_distinct")),
+            F.min(VALUE).alias(VALUE),
+            F.sum(F.col("_lead") + F.coalesce("_surplus", F.lit(0)) / 2).alias("_lead"),
+        )
     )
-    surplus = f"double(n_a) * sum(n_b) {lower} - double(n_b) * sum(n_a) {lower} AS _surplus"
-    sums = [f"sum({name}) AS {name}" for name in ("n_a", "n_b", "_tie_cubes", "_distinct")]
-    sums += [f"min({VALUE}) AS {VALUE}", "sum(_lead + coalesce(_surplus, 0) / 2) AS _lead"]
-    return runs.selectExpr("*", surplus).groupBy(*keys).agg(*map(F.expr, sums))

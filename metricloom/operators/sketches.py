@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import as_measure, named, quoted
-from metricloom.functions.dates import GRAINS, periods
+from metricloom.functions.columns import GRAINS, all_present, as_measure, periods, quoted
 from metricloom.operators.ordered import with_position
-from metricloom.operators.reshape import where_present
 
 # 2^14 registers estimate a distinct count to about 0.8%, in at most 16 KB.
 HLL_BITS = 14
@@ -21,15 +19,19 @@ RANK_ERROR = 0.0001
 def daily_user_sketches(df: DataFrame, date: str, user: str) -> DataFrame:
     """One row per ``day``: its ``n_rows`` and a HyperLogLog ``sketch`` of its users."""
     hashed = F.when(F.col(user).isNotNull(), F.xxhash64(user))
-    figures = named(n_rows=F.count("*"), sketch=F.hll_sketch_agg(hashed, HLL_BITS))
-    return where_present(df, [date]).groupBy(F.col(date).cast("date").alias("day")).agg(*figures)
+    return (
+        df.where(F.col(date).isNotNull())
+        .groupBy(F.col(date).cast("date").alias("day"))
+        .agg(F.count("*").alias("n_rows"), F.hll_sketch_agg(hashed, HLL_BITS).alias("sketch"))
+    )
 
 
 def active_users(sketches: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Distinct users per period and for 'all' time, from :func:`daily_user_sketches` alone."""
-    figures = named(
-        n_rows=F.sum("n_rows"), approx_users=F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    )
+    figures = [
+        F.sum("n_rows").alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"),
+    ]
     in_periods = sketches.select("*", periods("day", grains))
     overall = sketches.groupBy(F.lit("all").alias("grain"))
     return in_periods.groupBy("grain", "period_start").agg(*figures).unionByName(
@@ -45,11 +47,12 @@ def approx_percentiles(
     rank_error: float = RANK_ERROR,
 ) -> DataFrame:
     """Percentiles from one scan: each ``estimate`` is a value within ``rank_error`` of its rank."""
-    values = where_present(df.select(*by, as_measure(measure).alias("_x")), [*by, "_x"])
+    values = df.select(*by, as_measure(measure).alias("_x")).where(all_present([*by, "_x"]))
     estimates = F.percentile_approx("_x", [n / 100 for n in numbers], round(1 / rank_error))
-    groups = values.groupBy(*by).agg(*named(n_values=F.count("*"), estimate=estimates))
-    pairs = groups.withColumn("percentile_no", F.lit(list(numbers))).selectExpr(
-        *map(quoted, by), "n_values", "inline(arrays_zip(percentile_no, estimate))"
+    groups = values.groupBy(*by).agg(F.count("*").alias("n_values"), estimates.alias("estimate"))
+    pairs = (
+        groups.withColumn("percentile_no", F.lit(list(numbers)))
+        .select(*map(quoted, by), "n_values", F.inline(F.arrays_zip("percentile_no", "estimate")))
     )
     return pairs.select(*by, "percentile_no", "n_values", "estimate")
 
@@ -61,15 +64,31 @@ def approx_overlaps(members: DataFrame, label: str, key: str) -> DataFrame:
     into blocks. A task intersects two blocks, so a sketch travels once per block, not per pair.
     """
     sketch = F.theta_sketch_agg(F.xxhash64(key), THETA_BITS).alias("sketch")
-    sets = where_present(members, [label, key]).groupBy(F.col(label).alias("name")).agg(sketch)
-    packed = "collect_list(struct(position, name, sketch, theta_sketch_estimate(sketch) AS size))"
-    block = F.expr(f"(position - 1) DIV {BLOCK_SKETCHES}")
-    blocks = with_position(sets, ["name"]).groupBy(block).agg(F.expr(packed))
-    wanted = blocks.toDF("no_b", "later").selectExpr("later", "explode(sequence(0L, no_b)) AS no_a")
-    shared = "theta_sketch_estimate(theta_intersection(a.sketch, b.sketch))"
-    pair = f"""struct(a.name AS set_a, b.name AS set_b, a.size AS size_a, b.size AS size_b,
-        least({shared}, a.size, b.size) AS shared)"""
-    with_earlier = f"transform(filter(earlier, a -> a.position < b.position), a -> {pair})"
+    sets = (
+        members.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+        .groupBy(F.col(label).alias("name"))
+        .agg(sketch)
+    )
+    entry = F.struct("position", "name", "sketch", F.theta_sketch_estimate("sketch").alias("size"))
+    block = F.floor((F.col("position") - 1) / BLOCK_SKETCHES)
+    blocks = with_position(sets, ["name"]).groupBy(block).agg(F.collect_list(entry))
+    up_to_own = F.explode(F.sequence(F.lit(0), "no_b")).alias("no_a")
+    wanted = blocks.toDF("no_b", "later").select("later", up_to_own)
+
+    def overlap(a: Column, b: Column) -> Column:
+        shared = F.theta_sketch_estimate(F.theta_intersection(a["sketch"], b["sketch"]))
+        return F.struct(
+            a["name"].alias("set_a"),
+            b["name"].alias("set_b"),
+            a["size"].alias("size_a"),
+            b["size"].alias("size_b"),
+            F.least(shared, a["size"], b["size"]).alias("shared"),
+        )
+
+    def with_earlier(b: Column) -> Column:
+        earlier = F.filter("earlier", lambda a: a["position"] < b["position"])
+        return F.transform(earlier, lambda a: overlap(a, b))
+
     # Spark takes a sketch for 100 bytes and would broadcast any number of them unless told not to.
     meetings = wanted.join(blocks.toDF("no_a", "earlier").hint("shuffle_hash"), "no_a")
-    return meetings.selectExpr(f"inline(flatten(transform(later, b -> {with_earlier})))")
+    return meetings.select(F.inline(F.flatten(F.transform("later", with_earlier))))

@@ -1,9 +1,8 @@
-"""The analyses, one package per subject, composed from the operators.
+"""The analyses, one module per subject.
 
-Each package has the same parts:
+A module first has its cleaning steps and reports, as functions from DataFrames to a DataFrame. Then
+comes ``run_study``, where there is one: the whole analysis from input paths to an output folder.
+Last are the single reports as jobs of ``(spark, data_dir)`` over a folder of tables.
 
-* ``reports``, ``cleaning`` and the like: functions from DataFrames to a DataFrame;
-* ``queries``: the same reports as functions of ``(spark, data_dir)`` over a folder of tables;
-* ``study``: where there is one, the whole analysis from input paths to an output folder;
-* ``sql``: plain DuckDB statements of what the queries return, which the tests compare them with.
+``<subject>_sql`` states in DuckDB's SQL what those jobs return, and the tests compare the two.
 """

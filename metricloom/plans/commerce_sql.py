@@ -1,7 +1,7 @@
 """What the business queries return, as DuckDB statements."""
 
 from metricloom.functions.sql import without_nan
-from metricloom.plans.tickets.sql import BOOKING
+from metricloom.plans.tickets_sql import BOOKING
 
 PURCHASE_PROFILE = """
     SELECT segment, count(*) AS n_purchases, count(*) - count(amount) AS n_anomalous,

@@ -1,6 +1,6 @@
 """What the data quality queries return, as DuckDB statements."""
 
-from metricloom.plans.tickets.sql import BOOKING
+from metricloom.plans.tickets_sql import BOOKING
 from metricloom.sources.schemas import STUDY_INPUTS
 
 

@@ -1,11 +1,11 @@
-"""The Spark session used by the command line and the tests."""
+"""Settings for a Spark session, and how its Python workers find this package."""
 
 import os
-from collections.abc import Mapping
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+# The library works in any session; these settings only add speed.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,12 +18,6 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The library works in any session; these defaults only add speed."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
-
-
 def share_package() -> None:
     """Let Python workers on this machine import the package from where the application did.
 

@@ -4,15 +4,17 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from metricloom.functions.columns import quoted
-from metricloom.functions.parsing import parse_as
-from metricloom.sources.reports import ReportFolder
+from metricloom.functions.parsing import is_number, is_whole_number, parse_as
+from metricloom.operators.pinned import pin
 from metricloom.sources.schemas import TEXT, Table, schema_of
+from metricloom.sources.scratch import materialize
 
 # Fields that mean a missing value, as an empty field always does.
 MISSING_TOKENS = ("NA", "N/A", "NaN", "null")
@@ -81,7 +83,9 @@ def read_flagged_csv(
 ) -> DataFrame:
     """As :func:`read_csv`, with a column ``unreadable`` that names the fields each row lost."""
     text = read_csv_text(spark, path, table, missing_tokens, multiline)
-    absent = {name: F.expr("string(NULL)") for name in table.optional if name not in text.columns}
+    absent = {
+        name: F.lit(None).cast("string") for name in table.optional if name not in text.columns
+    }
     return _typed(text.withColumns(absent), table)
 
 
@@ -97,10 +101,10 @@ def ingest_csv(
 
     The stored table also names those fields in each row, in its ``unreadable`` column.
     """
-    folder = ReportFolder(spark, output_dir)
     flagged = read_flagged_csv(spark, path, table, missing_tokens, multiline)
-    stored = folder.write(table.name, flagged)
-    folder.write("unreadable_values", count_unreadable(stored, table))
+    flagged.write.parquet(f"{output_dir}/{table.name}")
+    stored = spark.read.parquet(f"{output_dir}/{table.name}")
+    count_unreadable(stored, table).write.parquet(f"{output_dir}/unreadable_values")
     return stored.drop(UNREADABLE)
 
 
@@ -144,11 +148,10 @@ def read_csv_text(
         _refuse_open_quotes(spark, path, records)
 
     # Spark counts a record's fields only if all are needed. This filter needs all and drops none.
-    whole = records.where(f"length(coalesce({', '.join(map(quoted, names))}, '')) >= 0")
-    text = whole.withColumn("_tokens", F.lit(["", *missing_tokens]))
-    return text.selectExpr(
-        *(f"if(array_contains(_tokens, {n}), NULL, {n}) AS {n}" for n in map(quoted, names))
-    )
+    fields = [F.col(quoted(name)) for name in names]
+    whole = records.where(F.length(F.coalesce(*fields, F.lit(""))) >= 0)
+    tokens = ["", *missing_tokens]
+    return whole.select(*(F.when(~field.isin(tokens), field) for field in fields)).toDF(*names)
 
 
 def _to_parse(df: DataFrame, table: Table) -> dict[str, DataType]:
@@ -163,18 +166,20 @@ def _typed(df: DataFrame, table: Table) -> DataFrame:
     turn into a method too long for the JVM to compile.
     """
     types = _to_parse(df, table)
-    arrays, values = {}, {name: quoted(name) for name in table.columns}
+    given = {name: F.col(quoted(name)) for name in table.columns}
+    arrays, values = {}, dict(given)
     for number, data_type in enumerate(dict.fromkeys(types.values())):
         names = [name for name in types if types[name] == data_type]
         arrays[f"_parsed{number}"] = _parse_all(names, data_type)
-        values |= {name: f"_parsed{number}[{place}]" for place, name in enumerate(names)}
-    lost = [f"if({quoted(n)} IS NOT NULL AND {values[n]} IS NULL, '{n}', NULL)" for n in types]
+        values |= {name: F.col(f"_parsed{number}")[place] for place, name in enumerate(names)}
+    lost = [F.when(given[name].isNotNull() & values[name].isNull(), name) for name in types]
     for name in table.required:
-        fault = f"'{table.name}.{name} needs a value, but has ' || nvl({quoted(name)}, 'none')"
-        values[name] = f"coalesce({values[name]}, raise_error({fault}))"
-    return df.withColumns(arrays).selectExpr(
-        *(f"{value} AS {quoted(name)}" for name, value in values.items()),
-        f"concat_ws(',', {', '.join(lost) or 'NULL'}) AS {UNREADABLE}",
+        found = F.coalesce(given[name].cast("string"), F.lit("none"))
+        fault = F.concat(F.lit(f"{table.name}.{name} needs a value, but has "), found)
+        values[name] = F.coalesce(values[name], F.raise_error(fault))
+    return df.withColumns(arrays).select(
+        *(value.alias(name) for name, value in values.items()),
+        F.concat_ws(",", *lost).alias(UNREADABLE),
     )
 
 
@@ -183,10 +188,18 @@ def _parse_all(names: Sequence[str], data_type: DataType) -> Column:
 
 
 def _count_unreadable(typed: DataFrame, names: Iterable[str]) -> DataFrame:
-    counts = ", ".join(f"('{n}', count_if(find_in_set('{n}', {UNREADABLE}) > 0))" for n in names)
-    layout = "array<struct<column_name string, n_unreadable bigint>>"
+    lost = F.split(UNREADABLE, ",")
+    counts = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(F.array_contains(lost, name)).alias("n_unreadable"),
+        )
+        for name in names
+    ]
+    # The cast gives the array its fields even if no column is typed.
+    listed = F.array(*counts).cast("array<struct<column_name string, n_unreadable bigint>>")
     affected = typed.where(F.col(UNREADABLE) != "")
-    return affected.selectExpr(f"inline(CAST(array({counts}) AS {layout}))")
+    return affected.agg(listed.alias("counts")).select(F.inline("counts"))
 
 
 def _refuse_other_headers(spark: SparkSession, path: str, headers: Sequence[str]) -> None:
@@ -209,10 +222,59 @@ def _refuse_open_quotes(spark: SparkSession, path: str, records: DataFrame) -> N
     It shows in a file with an odd number of quotes in which a last field holds a line break.
     """
     file = F.input_file_name().alias("file")
-    n_quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""").alias("n")
+    n_quotes = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("n")
     counts = spark.read.text(path).select(file, n_quotes).groupBy("file").agg(F.sum("n").alias("n"))
-    odd_files = counts.where("n % 2 = 1")
+    odd_files = counts.where(F.col("n") % 2 == 1)
     if not odd_files.isEmpty():
         swollen = records.where(records[-1].contains("\n")).select(file)
         if broken := swollen.distinct().join(odd_files, "file").first():
             raise ValueError(f"{broken.file} has a quote that is never closed")
+
+
+# Load a CSV export that has no declared schema, with types that every record has a say in.
+
+
+class InferredExport(NamedTuple):
+    """The export in its inferred types, and one row per column on how they came about."""
+
+    rows: DataFrame
+    profile: DataFrame
+
+
+def infer_csv(
+    spark: SparkSession,
+    path: str,
+    missing_tokens: Sequence[str] = MISSING_TOKENS,
+    multiline: bool = True,
+) -> InferredExport:
+    """Take snake-case names from the header, and types from all records rather than a sample.
+
+    A column is 'bigint' if all its values are whole numbers that fit, 'double' if all are plain
+    decimal numbers, and 'string' if any is not or if it has none. ``n_non_numeric`` shows how many
+    values keep a column from being numeric.
+    """
+    text = materialize(read_csv_text(spark, path, None, missing_tokens, multiline))
+    fields = text.select(F.posexplode(F.array(*map(quoted, text.columns))).alias("place", "field"))
+    counts = [
+        F.count("*").alias("n_rows"),
+        F.count("field").alias("n_filled"),
+        F.count_if(is_number("field")).alias("n_numbers"),
+        F.count_if(is_whole_number("field")).alias("n_whole"),
+    ]
+    names = F.posexplode(F.lit(text.columns)).alias("place", "column_name")
+    columns = spark.range(1, numPartitions=1).select(names)
+    counted = columns.join(fields.groupBy("place").agg(*counts), "place", "left").fillna(0)
+    described = counted.select(
+        (F.col("place") + 1).alias("position"),
+        "column_name",
+        F.when((F.col("n_filled") == 0) | (F.col("n_numbers") < F.col("n_filled")), "string")
+        .when(F.col("n_whole") == F.col("n_filled"), "bigint")
+        .otherwise("double")
+        .alias("inferred_type"),
+        "n_rows",
+        (F.col("n_rows") - F.col("n_filled")).alias("n_missing"),
+        (F.col("n_filled") - F.col("n_numbers")).alias("n_non_numeric"),
+    )
+    profile = pin(described).rows
+    types = profile.select("column_name", "inferred_type").collect()
+    return InferredExport(text.withColumns({n: text[n].cast(kind) for n, kind in types}), profile)

@@ -1,4 +1,4 @@
-"""The output folder of a job: one Parquet table per report."""
+"""Compute the independent reports of a study at the same time, and gather their findings."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,12 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.sources.scratch import scratch_path, write_table
-
 PARALLEL_STEPS = 8
 
-ReportBuilders = Mapping[str, Callable[[], DataFrame]]
-
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps to Spark at the same time, and return their results in order.
@@ -27,33 +23,25 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in pending]
 
 
-class ReportFolder:
-    """Writes named tables under one path. It never replaces a table: give each run a new folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+def write_reports(
+    spark: SparkSession, output_dir: str, builders: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
+    """Build and write one Parquet table per name side by side, and return the stored tables.
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "ReportFolder":
-        """A new folder in the shared scratch space, for callers that only want the result."""
-        return cls(spark, scratch_path(spark, purpose))
-
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write one table and return a reader of it."""
-        return write_table(df, f"{self.path}/{name}")
+    An existing table is never replaced, so give each run a new folder.
+    """
 
-    def write_all(self, builders: ReportBuilders) -> dict[str, DataFrame]:
-        """Build and write independent tables side by side, and return their readers."""
+    def build_and_write(name: str) -> DataFrame:
+        report = builders[name]()
+        report.write.parquet(f"{output_dir}/{name}")
+        return spark.read.schema(report.schema).parquet(f"{output_dir}/{name}")
 
-        def build_and_write(name: str) -> DataFrame:
-            return self.write(name, builders[name]())
+    steps = (partial(build_and_write, name) for name in builders)
+    return dict(zip(builders, side_by_side(spark, *steps)))
 
-        steps = (partial(build_and_write, name) for name in builders)
-        return dict(zip(builders, side_by_side(self.spark, *steps)))
 
-    def write_conclusions(self, *findings: DataFrame) -> DataFrame:
-        """Write one row with the columns of several one-row frames; an empty frame gives nulls."""
-        parts = {f"part{no}": df.select(F.struct("*")).scalar() for no, df in enumerate(findings)}
-        row = self.spark.range(1, numPartitions=1).withColumns(parts)
-        return self.write("conclusions", row.select(*(f"{part}.*" for part in parts)))
+def gather_findings(*findings: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row frames; an empty frame gives nulls."""
+    parts = {f"part{no}": df.select(F.struct("*")).scalar() for no, df in enumerate(findings)}
+    row = findings[0].sparkSession.range(1, numPartitions=1).withColumns(parts)
+    return row.select(*(f"{part}.*" for part in parts))

@@ -11,7 +11,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints.
+    """The folder that the cluster names for checkpoints, which this call makes Spark use.
 
     Only a session that runs on one machine falls back to a temporary folder.
     """
@@ -31,12 +31,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/metricloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a reader of it. An existing path is never replaced."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table, for rows that several passes will read.
 
@@ -44,12 +38,6 @@ def materialize(df: DataFrame) -> DataFrame:
     The table's folder, which this call creates, is removed when the application ends.
     """
     path = scratch_path(df.sparkSession, "stage")
-    table = write_table(df, path)
+    df.write.parquet(path)
     SharedPath(df.sparkSession, path).remove_at_exit()
-    return table
-
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, keeping its partitions and the order of rows within them."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return df.sparkSession.read.schema(df.schema).parquet(path)

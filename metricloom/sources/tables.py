@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricloom.functions.columns import named, quoted
+from metricloom.functions.columns import quoted
 from metricloom.sources.csv import UNREADABLE, count_unreadable, read_flagged_csv
 from metricloom.sources.files import SharedPath
 from metricloom.sources.schemas import LONG, TEXT, Table, schema_of
@@ -52,7 +52,12 @@ class ExportReader:
         """Read a file or folder into the table's declared columns."""
         if self._is_parquet(path):
             table.require_columns(self.spark.read.parquet(path).columns, path)
-            return _read_parquet(self.spark, path, table)
+            # Spark moves partition columns to the end; this puts them back.
+            return (
+                self.spark.read.schema(table.schema)
+                .parquet(path)
+                .select(*map(quoted, table.columns))
+            )
         multiline = self.export_format != "csv-lines"
         rows = read_flagged_csv(self.spark, path, table, multiline=multiline)
         rows = materialize(rows) if self.stage else rows
@@ -72,12 +77,12 @@ class ExportReader:
                 logger.warning("export %s is absent from %s", table.name, path)
                 rows, loaded = empty_table(self.spark, table.schema), F.lit(False)
             tables[table.name] = rows
-            line = named(
-                table_name=F.lit(table.name),
-                loaded=loaded,
-                n_rows=F.when(loaded, F.count("*")),
-                n_columns=F.when(loaded, len(rows.columns)),
-            )
+            line = [
+                F.lit(table.name).alias("table_name"),
+                loaded.alias("loaded"),
+                F.when(loaded, F.count("*")).alias("n_rows"),
+                F.when(loaded, len(rows.columns)).alias("n_columns"),
+            ]
             report.append(rows.agg(*line))
         return LoadedExports(tables, reduce(DataFrame.unionByName, report))
 
@@ -92,22 +97,7 @@ class ExportReader:
         return is_named_so or SharedPath(self.spark, path).first_data_file().endswith(".parquet")
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a data folder keeps a table."""
-    return f"{data_dir.rstrip('/')}/{table.name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table from a data folder, trusting it to have the declared columns."""
-    return _read_parquet(spark, table_path(data_dir, table), table)
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer can remove from any plan."""
-    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
-    return spark.range(1).selectExpr(*nulls).limit(0)
-
-
-def _read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    # Spark moves the columns that a table is partitioned by to the end; this puts them back.
-    return spark.read.schema(table.schema).parquet(path).selectExpr(*map(quoted, table.columns))
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)

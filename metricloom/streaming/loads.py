@@ -5,9 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import named
-from metricloom.functions.ordering import sort_key
-from metricloom.operators.reshape import complete_rows, days_of, where_on_days
+from metricloom.functions.columns import sort_key
+from metricloom.operators.reshape import complete_rows, days_of
 from metricloom.sources.schemas import APP_SESSIONS, DATE, DOUBLE, LONG, TEXT, schema_of
 from metricloom.sources.versioned import AppendTable, KeyedTable
 from metricloom.streaming.totals import DailyMembers, RunningTotals
@@ -37,13 +36,13 @@ class SessionStore:
         columns = APP_SESSIONS.columns
         stored = self._rivals_of(extract).select(*columns, F.lit(False).alias("arriving"))
         candidates = stored.union(extract.select(*columns, F.lit(True)))
-        reversed_pages = candidates.withColumn("fewer_pages", F.expr("-bigint(page_counter)"))
+        reversed_pages = candidates.withColumn("fewer_pages", -F.col("page_counter").cast("bigint"))
         # On a full tie the stored row wins, so that merging the same rows again changes nothing.
         sessions = reversed_pages.groupBy("session_id").agg(
             F.min(sort_key("fewer_pages", *columns, "arriving")).alias("best"),
             F.when(F.bool_and("arriving"), "inserted").otherwise("replaced").alias("action"),
         )
-        changes = sessions.where("best.arriving").select("best.*", "action")
+        changes = sessions.where(F.col("best.arriving")).select("best.*", "action")
         by_day = changes.withColumn("extract", F.lit(label)).sortWithinPartitions("session_date")
         self._table.append(by_day, label)
 
@@ -58,8 +57,8 @@ class SessionStore:
         if pending := merged[logged:]:
             changes = self._table.read_batches(*pending)
             counts = changes.groupBy("extract").agg(
-                F.expr("count_if(action = 'inserted') AS n_inserted"),
-                F.expr("count_if(action = 'replaced') AS n_replaced"),
+                F.count_if(F.col("action") == "inserted").alias("n_inserted"),
+                F.count_if(F.col("action") == "replaced").alias("n_replaced"),
             )
             lines = complete_rows(counts, "extract", pending, ["n_inserted", "n_replaced"])
             self._log.append(lines, pending[-1])
@@ -75,7 +74,7 @@ class SessionStore:
         """
         stored = self._table.read_versions()
         again = stored.join(extract.select("session_id").distinct(), "session_id", "left_semi")
-        return where_on_days(stored, "session_date", days_of(again, "session_date"))
+        return stored.where(F.col("session_date").isin(days_of(again, "session_date")))
 
 
 class DailyOrderKpis:
@@ -94,7 +93,9 @@ class DailyOrderKpis:
     def apply(self, orders: DataFrame, label: str) -> None:
         """Add a load of new orders to the days that it touches, unless it is already done."""
         new_buyers = self._buyers.count_new(orders, {"n_users": F.col("user_id")}, label)
-        sold = orders.select("created_dt_msk", *named(n_orders=F.lit(1), n_tickets="tickets_count"))
+        sold = orders.select(
+            "created_dt_msk", F.lit(1).alias("n_orders"), F.col("tickets_count").alias("n_tickets")
+        )
         self._totals.add(sold.unionByName(new_buyers, allowMissingColumns=True), label)
 
     def read(self) -> DataFrame:

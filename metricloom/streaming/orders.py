@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import named
 from metricloom.operators.dedup import group_copies
-from metricloom.plans.tickets.cleaning import BOOKING_KEY, with_events, with_rouble_revenue
+from metricloom.plans.tickets import BOOKING_KEY, with_events, with_rouble_revenue
 from metricloom.sources import schemas
-from metricloom.sources.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
+from metricloom.sources.schemas import (
+    DATE,
+    DOUBLE,
+    EXCHANGE_RATES,
+    LONG,
+    TEXT,
+    TICKET_EVENTS,
+    TICKET_ORDERS,
+    schema_of,
+)
+from metricloom.sources.scratch import scratch_path
 from metricloom.sources.tables import ExportReader
 from metricloom.streaming.runner import StreamJob, read_arrivals, start_stream, start_upserts
 from metricloom.streaming.totals import RunningTotals
@@ -27,13 +36,12 @@ def track_bookings(
     Dropping duplicates from the stream would keep whichever copy came first. An aggregate gives
     the same row in any order of arrival, and corrects it when an earlier order comes late.
     """
-    kept = named(
-        order_id=F.min("order_id"),
-        service_name=F.min_by("service_name", "order_id"),
-        n_copies=F.count("*"),
-    )
     orders = read_arrivals(spark, orders_path, schemas.TICKET_ORDERS)
-    bookings = group_copies(orders, BOOKING_KEY).agg(*kept)
+    bookings = group_copies(orders, BOOKING_KEY).agg(
+        F.min("order_id").alias("order_id"),
+        F.min_by("service_name", "order_id").alias("service_name"),
+        F.count("*").alias("n_copies"),
+    )
     rows = bookings.select("order_id", *BOOKING_KEY, "service_name", "n_copies")
     return start_upserts(rows, BOOKING_KEY, f"{output_dir}/bookings", interval)
 
@@ -52,11 +60,11 @@ def track_region_revenue(
     rates = exports.read(rates_path, schemas.EXCHANGE_RATES)
     path = f"{output_dir}/region_revenue"
     totals = RunningTotals(spark, path, REGION_REVENUE, [DAY, "region_name"])
-    figures = named(
-        n_orders=F.count("*"),
-        n_unconverted=F.count_if(F.col("revenue_rub").isNull()),
-        revenue_rub=F.sum("revenue_rub"),
-    )
+    figures = [
+        F.count("*").alias("n_orders"),
+        F.count_if(F.col("revenue_rub").isNull()).alias("n_unconverted"),
+        F.sum("revenue_rub").alias("revenue_rub"),
+    ]
 
     def commit(batch: DataFrame, label: str) -> None:
         # Summing per event first leaves one row a day of even the best-selling one to be joined.
@@ -66,3 +74,21 @@ def track_region_revenue(
     orders = read_arrivals(spark, orders_path, schemas.TICKET_ORDERS)
     needed = orders.select(DAY, "event_id", "currency_code", "revenue", "tickets_count")
     return start_stream(needed, commit, totals.table, interval)
+
+
+# The same streams, run over everything in a data folder until they have caught up.
+
+
+def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booking once, however far apart its copies arrive."""
+    output_dir = scratch_path(spark, "stream_order_dedup")
+    return track_bookings(spark, f"{data_dir}/ticket_orders.parquet", output_dir).finish()
+
+
+def stream_region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily orders and rouble revenue of each region."""
+    inputs = (
+        f"{data_dir}/{t.name}.parquet" for t in (TICKET_ORDERS, TICKET_EVENTS, EXCHANGE_RATES)
+    )
+    output_dir = scratch_path(spark, "stream_region_revenue")
+    return track_region_revenue(spark, *inputs, output_dir).finish()

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.columns import named
 from metricloom.operators.experiments import arm_counts, compare_rates
-from metricloom.operators.reshape import where_present
-from metricloom.plans.experiment.reports import ARMS, good_session
+from metricloom.plans.experiment import ARMS, good_session
 from metricloom.sources.schemas import APP_SESSIONS, DATE, DOUBLE, LONG, schema_of
+from metricloom.sources.scratch import scratch_path
 from metricloom.sources.versioned import KeyedTable
 from metricloom.streaming.runner import StreamJob, read_arrivals, start_stream, start_upserts
 from metricloom.streaming.totals import DailyMembers, RunningTotals
@@ -76,11 +75,33 @@ def alert_on_arm_overlap(
     spark: SparkSession, sessions_path: str, output_dir: str, interval: str | None = None
 ) -> StreamJob:
     """Keep an alert for every user seen in both arms, written by the batch that reveals it."""
-    firsts = {
-        f"first_{side}_ts": F.min(F.when(in_arm, F.col("session_start_ts")))
+    firsts = [
+        F.min(F.when(in_arm, F.col("session_start_ts"))).alias(f"first_{side}_ts")
         for side, in_arm in ARMS.sides().items()
-    }
+    ]
     sessions = ARMS.enrolled(read_arrivals(spark, sessions_path, APP_SESSIONS))
-    users = sessions.groupBy("user_id").agg(*named(**firsts))
-    alerts = where_present(users, list(firsts)).withColumn("crossed_ts", F.greatest(*firsts))
+    users = sessions.groupBy("user_id").agg(*firsts)
+    in_both = users.where(F.col("first_a_ts").isNotNull() & F.col("first_b_ts").isNotNull())
+    alerts = in_both.withColumn("crossed_ts", F.greatest("first_a_ts", "first_b_ts"))
     return start_upserts(alerts, ["user_id"], f"{output_dir}/alerts", interval)
+
+
+# The same streams, run over everything in a data folder until they have caught up.
+
+
+def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily users, registered users and good sessions, with late and repeated rows allowed for."""
+    output_dir = scratch_path(spark, "stream_daily_engagement")
+    return track_engagement(spark, f"{data_dir}/app_sessions.parquet", output_dir).finish()
+
+
+def stream_experiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative arm sizes, rates, lift and z for every day of the experiment so far."""
+    output_dir = scratch_path(spark, "stream_experiment_monitor")
+    return monitor_experiment(spark, f"{data_dir}/app_sessions.parquet", output_dir).finish()
+
+
+def stream_arm_overlap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every user who has turned up in both arms."""
+    output_dir = scratch_path(spark, "stream_arm_overlap_alerts")
+    return alert_on_arm_overlap(spark, f"{data_dir}/app_sessions.parquet", output_dir).finish()

@@ -1,7 +1,7 @@
 """What the incremental tables hold once they have caught up, as DuckDB statements."""
 
-from metricloom.plans.experiment.sql import ENROLLED, RATE_COLUMNS
-from metricloom.plans.tickets.sql import BOOKING, EVENTS_AND_RATES, ROUBLES
+from metricloom.plans.experiment_sql import ENROLLED, RATE_COLUMNS
+from metricloom.plans.tickets_sql import BOOKING, EVENTS_AND_RATES, ROUBLES
 
 STREAM_DAILY_ENGAGEMENT = """
     SELECT session_date, count(DISTINCT user_id) AS n_users,

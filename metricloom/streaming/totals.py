@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from metricloom.functions.aggregates import total
-from metricloom.functions.columns import named
-from metricloom.operators.reshape import days_of, stack_levels, where_on_days, where_present
+from metricloom.operators.reshape import days_of, stack_levels
 from metricloom.sources.schemas import DATE, TEXT, schema_of
 from metricloom.sources.versioned import AppendTable, KeyedTable
 
@@ -30,7 +28,11 @@ class RunningTotals:
     ):
         self.table = KeyedTable(spark, path, schema, key)
         self._ratios = {name: F.try_divide(*parts) for name, parts in (ratios or {}).items()}
-        self._sums = [total(n).alias(n) for n in schema.names if n not in (*key, *self._ratios)]
+        self._sums = [
+            F.coalesce(F.sum(n), F.lit(0)).alias(n)
+            for n in schema.names
+            if n not in (*key, *self._ratios)
+        ]
 
     def add(self, increments: DataFrame, label: str) -> None:
         """Add rows of key and figures, unless this label was added before. Absent figures are 0."""
@@ -41,7 +43,7 @@ class RunningTotals:
             .groupBy(*self.table.key)
             .agg(*self._sums, F.bool_or("_touched").alias("_touched"))
         )
-        self.table.append(summed.where("_touched").withColumns(self._ratios), label)
+        self.table.append(summed.where(F.col("_touched")).withColumns(self._ratios), label)
 
 
 class DailyMembers:
@@ -62,17 +64,20 @@ class DailyMembers:
         ``members`` maps each figure to the id that it counts, null where a row does not count.
         Calling this again with the same batch and label returns the same increments.
         """
-        ids = where_present(batch, [self.day]).select(self.day, *named(**members))
+        ids = (
+            batch.where(F.col(self.day).isNotNull())
+            .select(self.day, *(column.alias(name) for name, column in members.items()))
+        )
         days = days_of(ids, self.day)
         entry = f"{days[0]}_{days[-1]}_{label}" if days else label
         if days:
             listed = stack_levels(ids, list(members), [self.day], "figure", "member")
-            arriving = where_present(listed, ["member"]).distinct()
+            arriving = listed.where(F.col("member").isNotNull()).distinct()
             new = arriving.join(self._seen_on(days), arriving.columns, "left_anti")
             # Sorted files let later batches skip the days they do not need.
             self._seen.append(new.sortWithinPartitions(self.day), entry)
-        ones = {name: (F.col("figure") == name).cast("bigint") for name in members}
-        return self._seen.read_batches(entry).select(self.day, *named(**ones))
+        ones = [(F.col("figure") == name).cast("bigint").alias(name) for name in members]
+        return self._seen.read_batches(entry).select(self.day, *ones)
 
     def _seen_on(self, days: list[date]) -> DataFrame:
         def holds_any(entry: str) -> bool:
@@ -80,4 +85,4 @@ class DailyMembers:
             return any(first <= day <= last for day in days)
 
         candidates = self._seen.read_batches(*filter(holds_any, self._seen.labels))
-        return where_on_days(candidates, self.day, days)
+        return candidates.where(F.col(self.day).isin(days))

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from metricloom.session import build_session
+from metricloom.session import DEFAULT_SETTINGS
 
 # Per table: whether its first column is unique, and the columns that are never null.
 GUARANTEES = {
@@ -54,7 +54,8 @@ def spark() -> SparkSession:
         # Tests run much code briefly, so the JVM's optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    return build_session("metricloom tests", settings)
+    builder = SparkSession.builder.appName("metricloom tests")
+    return builder.config(map=DEFAULT_SETTINGS | settings).getOrCreate()
 
 
 @pytest.fixture(scope="session")

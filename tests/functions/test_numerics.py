@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from metricloom.functions import draws, ordering, tails
+from metricloom.functions import columns, draws, tails
 from tests.support import evaluate, frame
 
 STATISTICS = [0.0, 1e-4, 0.3, 1.0, 1.96, 4.0, 30.0]
@@ -63,16 +63,16 @@ def test_f_tail_with_equal_degrees_is_a_half_at_one_and_zero_at_infinity(spark):
 @given(st.lists(st.floats(allow_nan=False), min_size=30, max_size=100))
 def test_cells_keep_the_order_of_any_doubles(spark, values):
     rising = sorted(values + [math.nextafter(v, 0) for v in values] + [-math.inf, 5e-324, math.inf])
-    for resolution in (ordering.COARSE_CELLS, ordering.FINE_CELLS):
+    for resolution in (columns.COARSE_CELLS, columns.FINE_CELLS):
         rows = frame(spark, "x double", zip(rising))
-        cells = rows.select(ordering.magnitude_cell("x", resolution)).collect()
+        cells = rows.select(columns.magnitude_cell("x", resolution)).collect()
         assert cells == sorted(cells)
 
 
 def test_sort_key_puts_nulls_last_in_every_column(spark):
     in_order = [(1, "a"), (1, "b"), (1, None), (2, "a"), (None, "a"), (None, None)]
     rows = frame(spark, "n int, s string", reversed(in_order))
-    assert rows.orderBy(ordering.sort_key("n", "s")).collect() == in_order
+    assert rows.orderBy(columns.sort_key("n", "s")).collect() == in_order
 
 
 @pytest.mark.parametrize("mean", [0.05, 1, 40])

@@ -4,9 +4,9 @@ import math
 
 import pytest
 
-from metricloom.functions.ordering import sort_key
+from metricloom.functions.columns import sort_key
 from metricloom.operators import cleaning, dedup, pinned, profiling
-from metricloom.operators.downcast import downcast, narrowest_types
+from metricloom.operators.cleaning import downcast, narrowest_types
 from tests.support import assert_same_rows, frame
 
 

@@ -4,9 +4,8 @@ from datetime import date
 
 import pytest
 
-from metricloom.operators import hierarchy, joins, pinned
-from metricloom.operators.hierarchy import find_roots
-from metricloom.operators.sets import key_overlap, shared_keys
+from metricloom.operators import joins, pinned
+from metricloom.operators.joins import find_roots, key_overlap, shared_keys
 from tests.support import AS_IF_HUGE, assert_same_rows, configured, frame, plan_of
 
 
@@ -85,14 +84,14 @@ def test_the_keys_of_an_intersection_come_with_their_holders(spark):
 
 
 def test_the_descendants_of_one_owner_are_joined_by_several_tasks(spark, skewed, monkeypatch):
-    plans, store = [], hierarchy.materialize
+    plans, store = [], joins.materialize
 
     def recording(df):
         df.collect()
         plans.append(plan_of(df))
         return store(df)
 
-    monkeypatch.setattr(hierarchy, "materialize", recording)
+    monkeypatch.setattr(joins, "materialize", recording)
     links = skewed.selectExpr("x + 1000 AS child", "k AS parent")
     assert find_roots(links, "child", "parent").where("root = 7").count() == 27_000
     assert "skew=true" in plans[1]

@@ -6,7 +6,6 @@ import pytest
 
 from metricloom.functions.parsing import ISO_SPELLINGS, parse_moment
 from metricloom.operators.cleaning import parse_moments, write_parsed_moments
-from metricloom.sources.reports import ReportFolder
 from tests.support import assert_maps, assert_same_rows, configured, frame
 
 SPELLINGS = [*ISO_SPELLINGS, "dd.MM.yyyy HH:mm", "MM/dd/yyyy", "dd/MM/yyyy"]
@@ -32,7 +31,7 @@ def test_only_whole_real_moments_are_read_whatever_the_zone(spark):
 
 def test_lenient_parsing_sets_malformed_rows_aside(spark, tmp_path):
     rows = frame(spark, "placed string", zip(["2024-09-01", None, "soon"]))
-    parsed = write_parsed_moments(parse_moments(rows, "placed"), ReportFolder(spark, str(tmp_path)))
+    parsed = write_parsed_moments(parse_moments(rows, "placed"), str(tmp_path))
     moment, malformed = datetime(2024, 9, 1), ("soon", "malformed", None, None)
     sound = [("2024-09-01", "parsed", moment, moment.date()), (None, "missing", None, None)]
     assert_same_rows(parsed, [*sound, malformed])

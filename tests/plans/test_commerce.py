@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from metricloom.plans.commerce import finances, listings, purchases, talks
+from metricloom.plans import commerce, conferences, housing
 from tests.support import assert_same_rows, frame
 
 NEW_YEAR = date(2024, 1, 1)
@@ -43,38 +43,38 @@ def test_listings_are_banded_by_their_days_on_the_market(offers):
         ("north", "open", 1, 0.25, 500, 500),
         ("south", "longer", 1, 1, 700, 700),
     ]
-    assert_same_rows(listings.listing_segments(offers), expected)
+    assert_same_rows(housing.listing_segments(offers), expected)
 
 
 def test_months_with_equal_counts_share_a_rank(offers):
     quiet = [(month, 0, 0, 2, 5) for month in (3, 5, *range(7, 13))]
     expected = [(1, 6, 2, 1, 1), *((month, 0, 1, 2, 2) for month in (2, 4, 6)), *quiet]
-    assert_same_rows(listings.listing_seasonality(offers), expected)
+    assert_same_rows(housing.listing_seasonality(offers), expected)
 
 
 def test_prices_count_in_the_month_of_opening_and_of_closing(offers):
     expected = [(1, 400, 200), (2, None, None), (4, None, None), (6, None, 700)]
-    assert_same_rows(listings.price_seasonality(offers), expected)
+    assert_same_rows(housing.price_seasonality(offers), expected)
 
 
 def test_localities_are_ranked_by_the_share_sold(offers):
     expected = [("south", 1, 1, 1, 181, 1), ("north", 4, 3, 0.75, 61 / 3, 2)]
-    assert_same_rows(listings.sell_through(offers), expected)
+    assert_same_rows(housing.sell_through(offers), expected)
 
 
 def test_a_player_pays_once_however_many_purchases_they_make(game):
     expected = [("all", 4, 3, 0.75), ("race=elf", 2, 1, 0.5), ("race=orc", 1, 1, 1)]
-    assert_same_rows(purchases.payer_share(*game), expected)
+    assert_same_rows(commerce.payer_share(*game), expected)
 
 
 def test_free_purchases_do_not_count_as_spending(game):
     expected = [("elf", 2, 1, 2, 20, 40), ("orc", 1, 0, None, None, None)]
-    assert_same_rows(purchases.spending_by_race(*game), expected)
+    assert_same_rows(commerce.spending_by_race(*game), expected)
 
 
 def test_a_topic_spans_its_ids_and_speakers_tie_by_number(spark):
     given = [(1, 10, 20.0, 1), (1, 9, None, 2), (2, 10, 10.0, 2), (2, 9, 6.0, 3), (3, None, 4.0, 3)]
-    summary = talks.talk_summary(
+    summary = conferences.talk_summary(
         frame(spark, "conference int, speaker int, minutes double, topic_id int", given),
         frame(spark, "topic_id int, topic string", [(1, "space"), (2, "space"), (3, "art")]),
         k=1,
@@ -104,4 +104,4 @@ def test_profit_is_income_less_expense_per_period(spark):
         (NEW_YEAR, "expense", "rent", 30, 1, 80, 30, 50),
         (april, "expense", "rent", 0, None, 0, 0, 0),
     ]
-    assert_same_rows(finances.income_expense(ledger, "quarter"), expected)
+    assert_same_rows(commerce.income_expense(ledger, "quarter"), expected)

@@ -8,16 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from metricloom.plans.experiment import queries as experiment
-from metricloom.plans.experiment.sql import ENROLLED, RATE_COLUMNS
-from metricloom.plans.games import queries as games
-from metricloom.plans.readers import queries as readers
-from metricloom.plans.readers.sql import DISTINCT_READERS
-from metricloom.plans.startups import queries as startups
-from metricloom.plans.startups.sql import STARTUP_COMPANIES_SPLIT
-from metricloom.plans.tickets import queries as tickets
-from metricloom.plans.venues import queries as venues
-from metricloom.plans.venues.sql import MARKET_CONCLUSIONS, VENUES_CLEAN
+from metricloom.plans import experiment, games, readers, startups, tickets, venues
+from metricloom.plans.experiment_sql import ENROLLED, RATE_COLUMNS
+from metricloom.plans.readers_sql import DISTINCT_READERS
+from metricloom.plans.startups_sql import STARTUP_COMPANIES_SPLIT
+from metricloom.plans.venues_sql import MARKET_CONCLUSIONS, VENUES_CLEAN
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, connect, select
 

@@ -5,12 +5,8 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from metricloom.plans.commerce import customer_base, purchases
-from metricloom.plans.conferences import reports as conferences
-from metricloom.plans.housing import reports as housing
-from metricloom.plans.startups import deals
-from metricloom.plans.tickets import cleaning as tickets
-from metricloom.plans.venues.cleaning import clean_venues
+from metricloom.plans import commerce, conferences, housing, startups, tickets
+from metricloom.plans.venues import clean_venues
 from metricloom.sources import schemas
 from tests.support import assert_same_rows, frame
 
@@ -32,7 +28,7 @@ def test_unknown_revenue_is_not_zero_in_any_panel_of_the_dashboard(spark):
         ("Almaty", "tenge", APRIL, "mobile", "Arena", None, None),
     ]
     layout = "city string, customer string, day date, device string, venue string"
-    rows = customer_base.dashboard(frame(spark, f"{layout}, amount double, revenue double", orders))
+    rows = commerce.dashboard(frame(spark, f"{layout}, amount double, revenue double", orders))
     cells = {row[:5]: row.value for row in rows.collect()}
     expected = {
         ("daily_activity", "Omsk", JANUARY, None): {"n_orders": 2, "n_users": 2},
@@ -63,7 +59,7 @@ def test_unknown_revenue_is_not_zero_in_any_panel_of_the_dashboard(spark):
 def test_payers_are_compared_with_the_others_even_where_a_group_is_empty(spark):
     players = frame(spark, "player_id int, race string", [(1, "elf"), (2, None), (3, None)])
     bought = [(1, 10.0), (1, 30.0), (2, 8.0), (3, 0.0), (3, math.nan), (99, 5.0)]
-    compared = purchases.payer_activity(
+    compared = commerce.payer_activity(
         players,
         frame(spark, "player_id int", zip([1, 1, None])),
         frame(spark, "player_id int, amount double", bought),
@@ -123,7 +119,7 @@ def test_every_finding_of_the_funding_reconciliation(spark):
         (4, 1, 5, 1, 6, "total_differs"),
         (5, None, None, 0, 0, "no_company"),
     ]
-    assert_same_rows(deals.funding_reconciliation(dump), expected)
+    assert_same_rows(startups.reconcile_funding(dump), expected)
 
 
 def test_only_funding_before_the_day_of_a_sale_counts(spark):
@@ -134,7 +130,7 @@ def test_only_funding_before_the_day_of_a_sale_counts(spark):
     sold += [(1, "2012", 99.0), (2, "2012-01-01", 99.0)]
     sales = table(spark, schemas.ACQUISITIONS, "acquired_company_id acquired_at price_amount", sold)
     expected = [("unknown", 1, 2, 1, 10, 10, None), ("unknown", 2, 1, 0, None, None, None)]
-    assert_same_rows(deals.price_by_prior_funding(dump, sales), expected)
+    assert_same_rows(startups.price_by_prior_funding(dump, sales), expected)
 
 
 def test_only_sold_homes_with_sound_figures_describe_what_sells(spark):
@@ -150,7 +146,7 @@ def test_only_sold_homes_with_sound_figures_describe_what_sells(spark):
         ("Луга", "дом", -1, 3, 2, 2 / 3, 1, 1, 20, 200, 10, 10),
         ("Луга", "unknown", -1, 1, 0, 0, 0, 2, None, None, None, None),
     ]
-    assert_same_rows(housing.sold_property_profile(listings), expected)
+    assert_same_rows(housing.sales_by_kind(listings), expected)
 
 
 def test_each_unknown_reaction_is_skipped_on_its_own(spark):

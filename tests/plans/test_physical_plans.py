@@ -5,8 +5,7 @@ import re
 import pytest
 
 from metricloom.cli import available_reports
-from metricloom.plans.commerce import talks
-from metricloom.plans.tickets import cleaning, reports
+from metricloom.plans import conferences, tickets
 from tests.support import AS_IF_HUGE, configured, frame, plan_of
 
 REPORTS = available_reports()
@@ -60,7 +59,7 @@ def test_the_orders_of_a_best_selling_event_are_joined_by_several_tasks(spark):
     )
     events = spark.range(5000).selectExpr("id AS event_id", "string(id % 9) AS region_name")
     with configured(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": "32"}):
-        shares = reports.contribution_shares(cleaning.with_events(orders, events))
+        shares = tickets.contribution_shares(tickets.with_events(orders, events))
         assert sum(row.n_orders for row in shares.collect()) == 2 * 90_000
     assert "skew=true" in plan_of(shares)
 
@@ -73,5 +72,7 @@ def test_a_talk_summary_needs_one_more_scan_once_its_leaders_are_counted(spark,
     given = spark.read.parquet(f"{sample_dir}/talks.parquet").selectExpr(
         "conference_id conference", "speaker_id speaker", "views minutes", "topic topic_id"
     )
-    summary = talks.talk_summary(given, frame(spark, "topic_id string, topic string", [("a", "b")]))
+    summary = conferences.talk_summary(
+        given, frame(spark, "topic_id string, topic string", [("a", "b")])
+    )
     assert len(re.findall(r"Location: .*talks\.parquet", plan_of(summary, "formatted"))) == 1

@@ -5,14 +5,20 @@ from importlib import import_module
 
 import pytest
 
-from metricloom.cli import available_reports
+from metricloom.cli import Query, available_reports
 from tests.support import check_query
 
 REPORTS = available_reports()
-STATEMENTS = {
-    name: getattr(import_module(query.__module__.replace(".queries", ".sql")), name.upper(), None)
-    for name, query in REPORTS.items()
-}
+
+
+def statement_of(query: Query) -> str | None:
+    """The DuckDB statement that lies beside the query, if it has one."""
+    is_stream = query.__module__.startswith("metricloom.streaming")
+    module = "metricloom.streaming.sql" if is_stream else f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None)
+
+
+STATEMENTS = {name: statement_of(query) for name, query in REPORTS.items()}
 
 
 @pytest.fixture(scope="module")

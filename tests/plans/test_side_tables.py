@@ -4,23 +4,22 @@ import pytest
 
 from metricloom.cli import available_reports
 from metricloom.functions.sql import row_loss
-from metricloom.plans.games.sql import GAMES_CLEANING_ROW_LOSS
-from metricloom.plans.startups.sql import (
+from metricloom.plans.games_sql import GAMES_CLEANING_ROW_LOSS
+from metricloom.plans.startups_sql import (
     STARTUP_COMPANIES_SPLIT,
     STARTUP_ROUNDS_SPLIT,
     STARTUP_UNREADABLE_DATES,
 )
-from metricloom.plans.tickets.sql import TICKET_TRIM_BOUNDS
-from metricloom.sources import reports
+from metricloom.plans.tickets_sql import TICKET_TRIM_BOUNDS
 from tests.support import assert_matches_sql, assert_same_rows, select
 
 
 @pytest.fixture
 def written_by(spark, hostile_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(reports, "scratch_path", lambda *_: str(tmp_path))
-
     def run(query: str) -> dict:
-        available_reports()[query](spark, hostile_dir)
+        job = available_reports()[query]
+        monkeypatch.setattr(f"{job.__module__}.scratch_path", lambda *_: str(tmp_path))
+        job(spark, hostile_dir)
         return {table.name: spark.read.parquet(str(table)) for table in tmp_path.iterdir()}
 
     return run

@@ -6,20 +6,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from metricloom import cli
-from metricloom.plans.conferences.sql import CONFERENCE_PROGRAMME_STUDY
-from metricloom.plans.experiment.sql import EXPERIMENT_STUDY
-from metricloom.plans.games.queries import games_sorted_export
-from metricloom.plans.games.sql import GAME_CATALOG_STUDY
-from metricloom.plans.housing.sql import PROPERTY_MARKET_STUDY
-from metricloom.plans.readers.sql import READER_CITY_STUDY
-from metricloom.plans.startups import study as startups
-from metricloom.plans.startups.sql import (
+from metricloom.plans import startups
+from metricloom.plans.conferences_sql import CONFERENCE_PROGRAMME_STUDY
+from metricloom.plans.experiment_sql import EXPERIMENT_STUDY
+from metricloom.plans.games import games_sorted_export
+from metricloom.plans.games_sql import GAME_CATALOG_STUDY
+from metricloom.plans.housing_sql import PROPERTY_MARKET_STUDY
+from metricloom.plans.readers_sql import READER_CITY_STUDY
+from metricloom.plans.startups_sql import (
     DEGREE_JOIN_COVERAGE,
     STARTUP_FUNDING_STUDY,
     USERNAME_KEY_OVERLAP,
 )
-from metricloom.plans.tickets.sql import BUYER_DEVICE_PIVOT, TICKET_DEMAND_STUDY
-from metricloom.plans.venues.sql import MARKET_CONCLUSIONS
+from metricloom.plans.tickets_sql import BUYER_DEVICE_PIVOT, TICKET_DEMAND_STUDY
+from metricloom.plans.venues_sql import MARKET_CONCLUSIONS
 from metricloom.sources import tables
 from metricloom.streaming.sql import DAILY_ORDER_KPIS, MERGED_SESSIONS
 from tests.support import assert_matches_sql, configured, connect

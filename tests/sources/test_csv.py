@@ -7,9 +7,8 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from metricloom.plans.startups.cleaning import DATED_DUMP
-from metricloom.sources.csv import ingest_csv, read_csv, write_csv
-from metricloom.sources.inference import infer_csv
+from metricloom.plans.startups import DATED_DUMP
+from metricloom.sources.csv import infer_csv, ingest_csv, read_csv, write_csv
 from metricloom.sources.schemas import (
     DATE,
     DOUBLE,

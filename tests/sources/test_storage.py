@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from metricloom.sources import scratch
-from metricloom.sources.reports import ReportFolder, side_by_side
+from metricloom.sources.reports import side_by_side, write_reports
 from metricloom.sources.schemas import INT, TEXT, schema_of
 from metricloom.sources.versioned import AppendTable, KeyedTable, read_current
 from tests.support import assert_same_rows, frame, plan_of
@@ -37,10 +37,9 @@ def test_only_a_local_session_may_use_a_temporary_folder():
 
 
 def test_a_report_is_never_overwritten(spark, tmp_path):
-    folder = ReportFolder(spark, str(tmp_path))
-    first = folder.write("report", spark.range(1))
+    first = write_reports(spark, str(tmp_path), {"report": lambda: spark.range(1)})["report"]
     with pytest.raises(AnalysisException, match="already exists"):
-        folder.write_all({"report": lambda: spark.range(5)})
+        write_reports(spark, str(tmp_path), {"report": lambda: spark.range(5)})
     assert first.collect() == [(0,)]
 
 
