@@ -223,7 +223,8 @@ def page_depth_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_active_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every historical session of the user who has the most, to see how sessions are logged."""
     sessions = spark.read.schema(APP_SESSIONS.schema).parquet(f"{data_dir}/app_sessions.parquet")
-    history = history_of(sessions)
+    # Spark moves partition columns to the end; selecting puts them back.
+    history = history_of(sessions.select(APP_SESSIONS.columns))
     return rows_of_most_frequent(history, "user_id", 1).drop("position")
 
 

@@ -376,7 +376,7 @@ def ticket_orders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = spark.read.schema(EXCHANGE_RATES.schema).parquet(f"{data_dir}/exchange_rates.parquet")
     return write_clean_orders(
         screen_orders(orders.select(TICKET_ORDERS.columns)),
-        events,
+        events.select(TICKET_EVENTS.columns),
         rates,
         scratch_path(spark, "ticket_orders_clean"),
     )
