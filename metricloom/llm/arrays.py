@@ -67,6 +67,15 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return lists.flatten().to_numpy(zero_copy_only=False), lengths
 
 
+def from_packed(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The flat ids and the lengths of a column of little-endian 32-bit ids; null is empty."""
+    filled = pa.concat_arrays([rows.fill_null(b"")])
+    n_bytes = pc.binary_length(filled).to_numpy().astype(np.int64)
+    if (n_bytes % 4).any():
+        raise ValueError("packed ids take four bytes each")
+    return np.frombuffer(filled.buffers()[2] or b"", "<u4", n_bytes.sum() // 4), n_bytes // 4
+
+
 def to_rows(matrix: np.ndarray) -> pa.ListArray:
     """An Arrow column with one list for each row of the matrix."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
@@ -91,6 +100,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 _NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _LETTER_OR_DIGIT = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
+_LETTER = np.array([byte > 127 or bytes([byte]).isalpha() for byte in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
@@ -140,6 +150,13 @@ def plain_words(texts: pa.Array) -> Words:
     return _split(pc.utf8_lower(spaced), _LETTER_OR_DIGIT)
 
 
+def letter_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Runs of A-Z, lower-cased, and of all non-ASCII characters; and the text that holds each."""
+    words = _split(pc.ascii_lower(texts), _LETTER)
+    buffers = offsets_of(words.lengths).astype(np.int32), words.data[_LETTER.take(words.data)]
+    return pa.StringArray.from_buffers(len(words.texts), *map(pa.py_buffer, buffers)), words.texts
+
+
 def _split(texts: pa.Array, in_word: np.ndarray) -> Words:
     nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
     closed = pc.binary_join_element_wise(texts, nothing, space)
@@ -194,3 +211,21 @@ def map_texts(
 
     udf = F.arrow_udf(in_portions, result_type)
     return (udf if inline else udf.asNondeterministic())(whole_text(text))
+
+
+def map_ids(
+    ids: ColumnOrName,
+    function: Callable[[np.ndarray, np.ndarray], pa.Array],
+    result_type: str,
+    packed: bool,
+) -> Column:
+    """Apply ``function`` to the flat token ids of a few rows and the number that each row has."""
+    share_package()
+
+    def in_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            sizes = pc.binary_length(rows) if packed else rows.value_lengths()
+            for part in portions(sizes.fill_null(0).to_numpy(), PORTION_BYTES):
+                yield function(*(from_packed if packed else from_lists)(rows[part]))
+
+    return F.arrow_udf(in_runs, result_type)(ids)

@@ -14,7 +14,7 @@ cannot have moved a border of the split pattern near it. The window doubles unti
 import base64
 import os
 import struct
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property, reduce
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import ColumnOrName
-from metricloom.llm.arrays import PORTION_BYTES, expand, from_lists, map_texts, portions, to_lists
+from metricloom.llm.arrays import expand, map_ids, map_texts, to_lists
 from metricloom.session import share_package
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -67,14 +67,7 @@ class BytePairTokenizer:
     def decode(self, ids: ColumnOrName, packed: bool = False) -> Column:
         """The bytes that the ids stand for. An id that is null or unknown fails the job."""
         codec = self._codec
-
-        def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for rows in batches:
-                sizes = pc.binary_length(rows) if packed else rows.value_lengths()
-                for part in portions(sizes.fill_null(0).to_numpy(), PORTION_BYTES):
-                    yield codec.value.decode(*(_unpack if packed else from_lists)(rows[part]))
-
-        return F.arrow_udf(decode_all, "binary")(ids)
+        return map_ids(ids, lambda *runs: codec.value.decode(*runs), "binary", packed)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -195,15 +188,6 @@ def _character_start(data: bytes, place: int) -> int:
     return place
 
 
-def _unpack(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The flat ids and the lengths of a column of packed ids."""
-    filled = pa.concat_arrays([rows.fill_null(b"")])
-    n_bytes = pc.binary_length(filled).to_numpy().astype(np.int64)
-    if (n_bytes % 4).any():
-        raise ValueError("packed ids take four bytes each")
-    return np.frombuffer(filled.buffers()[2] or b"", "<u4", n_bytes.sum() // 4), n_bytes // 4
-
-
 def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -57,3 +57,37 @@ NEAR_DUPLICATE_GROUPS = r"""
         UNION SELECT doc_id, other FROM reach JOIN links USING (one))
     SELECT doc_id, n_shingles, min(one) AS component_id
     FROM sizes JOIN reach USING (doc_id) GROUP BY ALL"""
+
+SOURCE_DIVERGENCE = r"""
+    WITH docs AS (
+        SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang,
+            coalesce(source, '') AS source, regexp_extract_all(
+                translate(coalesce(text, ''),
+                          'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+        FROM documents),
+    uses AS (SELECT doc, lang, source, unnest(terms) AS term FROM docs),
+    kept AS (
+        SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 10),
+    overall AS (
+        SELECT lang, term, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang) AS q
+        FROM kept),
+    sources AS (SELECT DISTINCT lang, source FROM docs),
+    shares AS (
+        SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+        FROM (SELECT lang, source, term, q, count(doc) AS n
+              FROM sources JOIN overall USING (lang) LEFT JOIN uses USING (lang, source, term)
+              GROUP BY ALL)),
+    scored AS (
+        SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+            coalesce(sum((x.p - y.p) * (x.p - y.p) // (x.p + y.p)), 0) AS score
+        FROM sources a JOIN sources b ON a.lang = b.lang AND a.source != b.source
+        LEFT JOIN shares x ON (x.lang, x.source) = (a.lang, a.source)
+        LEFT JOIN shares y ON (y.lang, y.source, y.term) = (b.lang, b.source, x.term)
+        GROUP BY ALL
+        UNION ALL
+        SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+        FROM shares WHERE n > 0 AND p > q)
+    SELECT lang, source, part, item, score::BIGINT AS "value",
+        row_number() OVER (PARTITION BY lang, source, part ORDER BY score DESC, item)::INT AS "rank"
+    FROM scored QUALIFY part = 'pair' OR "rank" <= 10"""

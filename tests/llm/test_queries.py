@@ -15,6 +15,7 @@ import corpus_pipeline
 from metricloom.llm import sql
 from metricloom.llm.boilerplate import documents_without_boilerplate
 from metricloom.llm.byte_pairs import byte_pair_round_trip
+from metricloom.llm.divergence import source_divergence
 from metricloom.llm.hamming import nearest_sign_codes
 from metricloom.llm.main_text import page_main_texts
 from metricloom.llm.mixing import TARGET_WEIGHTS, mixture_rates
@@ -23,12 +24,14 @@ from metricloom.llm.neighbours import nearest_embeddings
 from metricloom.llm.sharding import document_shards
 from metricloom.llm.token_counts import document_token_counts
 from metricloom.llm.toxicity import document_toxicity
+from metricloom.llm.word_pairs import word_pair_round_trip
 from metricloom.sources.reports import side_by_side
 from metricloom.sources.scratch import materialize
 from tests.llm.corpus import with_clashing_columns
 from tests.llm.test_byte_pairs import WHOLE
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_token_counts import LIBRARY
+from tests.llm.test_word_pairs import library_decoding, library_ids
 from tests.support import assert_same_rows, check_query, select
 
 TEXTS = "SELECT doc_id, coalesce(text, '') FROM documents"
@@ -51,7 +54,8 @@ def results(spark, folders):
 
 
 @pytest.mark.parametrize(
-    "query", [nearest_sign_codes, documents_without_boilerplate, near_duplicate_groups]
+    "query",
+    [nearest_sign_codes, documents_without_boilerplate, near_duplicate_groups, source_divergence],
 )
 def test_query_matches_its_statement(spark, folders, query):
     check_query(spark, query, getattr(sql, query.__name__.upper()), *folders)
@@ -85,6 +89,16 @@ def test_byte_pair_round_trip(results):
         assert_same_rows(rows, [digests(*row) for row in select(folder, TEXTS)])
 
 
+def test_word_pair_round_trip(results):
+    def digests(doc_id, text):
+        ids = library_ids(text)
+        packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library_decoding(ids).encode()
+        return doc_id, len(ids), sha256(packed).hexdigest(), sha256(decoded).hexdigest()
+
+    for folder, rows in results(word_pair_round_trip):
+        assert_same_rows(rows, [digests(*row) for row in select(folder, TEXTS)])
+
+
 def test_document_token_counts(results):
     for folder, rows in results(document_token_counts):
         counts = [(n, len(t.encode()), len(LIBRARY.encode(t))) for n, t in select(folder, TEXTS)]
