@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import quoted
+from metricloom.operators.ordered import PARTS_PER_SLICE, SAMPLED_PER_PART, slice_count
 from metricloom.operators.pinned import pin
 from metricloom.sources.scratch import materialize
 
@@ -37,6 +38,38 @@ def left_join_many(
     return left.join(right, same_key).unionByName(unmatched, allowMissingColumns=True)
 
 
+def salted_join(
+    details: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An 'inner' or 'left' join to a table of any size with few rows per key.
+
+    A sample of ``details`` finds the keys that would overfill a task. Only their rows of
+    ``summary`` are copied, each as often as its key needs. The sample never affects the result.
+    """
+    n_sampled = slice_count(details) * PARTS_PER_SLICE * SAMPLED_PER_PART
+    sample = details.sample(min(n_sampled / max(details.count(), 1), 1.0), seed=0)
+    n_salts = F.ceil(F.count("*") / SAMPLED_PER_PART).cast("int").alias("_n_salts")
+    hot = pin(sample.groupBy(*map(quoted, on)).agg(n_salts).where(F.col("_n_salts") > 1))
+    # Null keys match nothing, but a left join still moves their rows.
+    key = F.struct(*map(quoted, on)).alias("_hot_key")
+    salted, copied = (
+        hot.select(key, "_n_salts").join_to(df.select("*", key), ["_hot_key"], "left")
+        for df in (details, summary)
+    )
+    n_salts, helpers = F.coalesce("_n_salts", F.lit(1)), ("_hot_key", "_n_salts")
+    salted = salted.withColumn("_salt", F.spark_partition_id() % n_salts).drop(*helpers)
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(*helpers)
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def require_other_names(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns that a join on ``keys`` adds from the right. None may be on the left too."""
+    added = [name for name in right.columns if name not in keys]
+    if clashing := set(added) & set(left.columns):
+        raise ValueError(f"both tables have {sorted(clashing)}; rename them on one side")
+    return added
+
+
 def convert_currency(
     df: DataFrame, rates: DataFrame, amount: str, currency: str, date: str, base: str, into: str
 ) -> DataFrame:

@@ -20,11 +20,11 @@ from metricloom.sources.scratch import shared_folder
 
 # The stored bytes of input that one slice takes at most.
 SLICE_BYTES = 64 * 2**20
+PARTS_PER_SLICE = 4
+SAMPLED_PER_PART = 16
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROWS_PER_SLICE = 2**33
-_PARTS_PER_SLICE = 4
-_SAMPLED_PER_PART = 16
 
 
 def with_position(
@@ -71,7 +71,7 @@ def with_sequence(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     n_slices = slice_count(df)
     row = F.struct(*(name for name in df.columns if name not in keys))
     keyed = df.withColumns({"_key": F.struct(*keys), "_order": F.struct(*order_by)})
-    parted = _in_parts(keyed, n_slices * _PARTS_PER_SLICE)
+    parted = _in_parts(keyed, n_slices * PARTS_PER_SLICE)
 
     # One record per part of a key that was cut, so the size is bounded by the number of slices.
     earlier = Window.partitionBy("_key").orderBy("_part")
@@ -127,21 +127,25 @@ def slice_count(df: DataFrame) -> int:
     return max(math.ceil(n_bytes / SLICE_BYTES), at_least)
 
 
+def with_part(rows: DataFrame, n_parts: int) -> DataFrame:
+    """Add ``_part``: how many of the sorted ``_cuts`` lie before ``_order``, by binary search."""
+    parted, part = rows.withColumn("_part", F.lit(0)), F.col("_part")
+    for step in (2**power for power in range(n_parts.bit_length(), -1, -1)):
+        is_beyond = F.get("_cuts", part + (step - 1)) < F.col("_order")
+        parted = parted.withColumn("_part", part + F.when(is_beyond, step).otherwise(0))
+    return parted
+
+
 def _in_parts(keyed: DataFrame, n_parts: int) -> DataFrame:
     """Cut each key that holds over one in ``n_parts`` of the rows into ranges of about that size.
 
     Adds the key's ``_cuts``, null for a smaller key, and the row's ``_part``. The cuts come from a
     sample that a hash picks, so every scan and every retry agrees on them.
     """
-    fraction = n_parts * _SAMPLED_PER_PART / max(keyed.count(), 1)
+    fraction = n_parts * SAMPLED_PER_PART / max(keyed.count(), 1)
     sample = keyed.where(uniform_draw("_key", "_order") < fraction)
     number = F.row_number().over(Window.partitionBy("_key").orderBy("_order"))
     picked = sample.select("_key", "_order").distinct().withColumn("_no", number)
-    about_n_parts = picked.where(F.col("_no") % _SAMPLED_PER_PART == 0).groupBy("_key")
+    about_n_parts = picked.where(F.col("_no") % SAMPLED_PER_PART == 0).groupBy("_key")
     cuts = about_n_parts.agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
-    parted = keyed.join(F.broadcast(cuts), "_key", "left").withColumn("_part", F.lit(0))
-    part = F.col("_part")
-    for step in (2**power for power in range(n_parts.bit_length(), -1, -1)):
-        is_beyond = F.get("_cuts", part + (step - 1)) < F.col("_order")
-        parted = parted.withColumn("_part", part + F.when(is_beyond, step).otherwise(0))
-    return parted
+    return with_part(keyed.join(F.broadcast(cuts), "_key", "left"), n_parts)

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,6 +75,17 @@ def plan_of(df: DataFrame, mode: str = "simple") -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the fullest partition has."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def for_each(spark: SparkSession, check: Callable, cases: Iterable) -> None:
+    """Run a check on all cases at once, as a small one leaves most cores idle."""
+    side_by_side(spark, *(partial(check, case) for case in cases))
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
@@ -100,7 +112,7 @@ def check_query(
         plan = plan_of(result)
         assert not [node for node in UNSCALABLE_NODES if node in plan], plan
 
-    side_by_side(spark, *(partial(check, folder) for folder in folders))
+    for_each(spark, check, folders)
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
