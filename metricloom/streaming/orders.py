@@ -1,4 +1,6 @@
-"""Keep bookings and regional revenue current as ticket orders arrive."""
+"""Keep bookings, regional revenue and hourly totals current as ticket orders arrive."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,10 @@ from metricloom.sources.scratch import scratch_path
 from metricloom.sources.tables import ExportReader
 from metricloom.streaming.runner import StreamJob, read_arrivals, start_stream, start_upserts
 from metricloom.streaming.totals import RunningTotals
+from metricloom.streaming.windows import START, ClosingWindows, Windowing
 
 DAY = "created_dt_msk"
+GRACE_HOURS = 24
 
 REGION_REVENUE = schema_of(
     created_dt_msk=DATE, region_name=TEXT, n_orders=LONG, n_unconverted=LONG, revenue_rub=DOUBLE
@@ -76,6 +80,37 @@ def track_region_revenue(
     return start_stream(needed, commit, totals.table, interval)
 
 
+class HourlyOrders(ClosingWindows):
+    """Orders, tickets and revenue per hour and currency, in the tables of one output folder."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, grace_hours: float = GRACE_HOURS):
+        windowing = Windowing(
+            time="created_ts_msk",
+            length=timedelta(hours=1),
+            grace=timedelta(hours=grace_hours),
+            keys={"currency_code": F.coalesce("currency_code", F.lit("unknown"))},
+            sums={"n_tickets": F.col("tickets_count"), "revenue": F.col("revenue")},
+        )
+        super().__init__(spark, f"{output_dir}/hourly_orders", TICKET_ORDERS.schema, windowing)
+
+    def read(self) -> DataFrame:
+        """Every hour's published or running totals together with its corrections."""
+        return super().read().withColumnsRenamed({START: "hour_start", "n_rows": "n_orders"})
+
+
+def track_hourly_orders(
+    spark: SparkSession,
+    orders_path: str,
+    output_dir: str,
+    grace_hours: float = GRACE_HOURS,
+    interval: str | None = None,
+) -> StreamJob:
+    """Publish each hour's totals once its grace is over, and book later orders as corrections."""
+    hours = HourlyOrders(spark, output_dir, grace_hours)
+    orders = read_arrivals(spark, orders_path, TICKET_ORDERS)
+    return start_stream(orders, hours.apply, hours, interval)
+
+
 # The same streams, run over everything in a data folder until they have caught up.
 
 

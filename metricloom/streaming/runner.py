@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,12 +28,23 @@ _STATE_ON_DISK = {
 _SETTINGS_LOCK = Lock()
 
 
+class Destination(Protocol):
+    """Where a stream keeps its result, which knows the batches that it includes."""
+
+    path: str
+
+    @property
+    def labels(self) -> list[str]: ...
+
+    def read(self) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A running stream and the table that it keeps current."""
 
     query: StreamingQuery
-    table: KeyedTable
+    table: Destination
 
     def finish(self) -> DataFrame:
         """Wait for the stream to end, and return the table's rows."""
@@ -54,7 +66,7 @@ def read_arrivals(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def start_stream(
     stream: DataFrame,
     commit: Callable[[DataFrame, str], None],
-    table: KeyedTable,
+    table: Destination,
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamJob:

@@ -45,3 +45,9 @@ DAILY_ORDER_KPIS = """
     SELECT created_dt_msk, count(*) AS n_orders, count(DISTINCT user_id) AS n_users,
         n_orders / n_users AS orders_per_user, coalesce(sum(tickets_count), 0)::BIGINT AS n_tickets
     FROM ticket_orders GROUP BY created_dt_msk"""
+
+HOURLY_ORDER_TOTALS = """
+    SELECT date_trunc('hour', created_ts_msk) AS hour_start,
+        coalesce(currency_code, 'unknown') AS currency_code, count(*) AS n_orders,
+        coalesce(sum(tickets_count), 0)::BIGINT AS n_tickets, coalesce(sum(revenue), 0) AS revenue
+    FROM ticket_orders GROUP BY 1, 2"""
