@@ -18,8 +18,9 @@ from metricloom.functions.columns import (
     quoted,
     sample_variance,
 )
+from metricloom.functions.rank_sums import exact_tails
 from metricloom.functions.tails import f_tail, normal_tail, t_two_sided
-from metricloom.operators.ordered import with_position
+from metricloom.operators.ordered import slice_count, with_position
 from metricloom.operators.pinned import pin
 from metricloom.operators.quantiles import medians
 from metricloom.operators.reshape import MEASURE, VALUE, stack_measures
@@ -144,15 +145,16 @@ def mann_whitney(
     by: Sequence[str] = (),
     alternative: Alternative = "two_sided",
     alpha: float = ALPHA,
+    method: Literal["normal", "exact"] = "normal",
 ) -> DataFrame:
-    """Rank test of two samples, in its normal form with tie and continuity corrections.
+    """Rank test of two samples.
 
-    ``u`` counts the pairs in which the first sample's value is greater, ties as half. The z-scores
-    and p-values of all alternatives are returned; ``p_value`` and ``reject`` follow the chosen one.
+    ``u`` counts the pairs in which the first sample's value is greater, ties as half. The p-values
+    of all alternatives are returned; ``p_value`` and ``reject`` follow the chosen one.
 
-    No global ranks are needed. Pairs are counted among the values of each fine cell of the number
-    line, then among the fine cells of each coarse cell, then among the coarse cells, so every
-    window stays small however large the samples are.
+    The 'normal' method has tie and continuity corrections, adds z-scores and suits samples of any
+    size above a few dozen. The 'exact' one weighs all ways to split the pooled values. It suits any
+    number of segments of up to a few hundred values each. The sizes never switch the method.
     """
     keys = [*by, MEASURE]
     values = stack_measures(df.where(F.col(group).isin(*samples)), measures, [*by, group])
@@ -167,6 +169,37 @@ def mann_whitney(
             F.lit(1).cast("bigint").alias("_distinct"),
         )
     )
+    one_sided = {"normal": _normal_rank_tails, "exact": _exact_rank_tails}[method](runs, keys)
+    doubled = F.least(F.lit(1.0), 2 * F.col("p_greater"), 2 * F.col("p_less"))
+    tests = one_sided.withColumn("p_two_sided", F.when(F.col("p_less").isNotNull(), doubled))
+    # An exact p-value can equal alpha, and rounding error must not tip it over.
+    return with_verdict(tests, F.col(f"p_{alternative}"), alpha - 1e-12 * (method == "exact"))
+
+
+def _exact_rank_tails(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A segment shrinks to one row with its counts per distinct value, and these are dealt out."""
+    lower = Window.partitionBy(*map(quoted, keys)).orderBy(VALUE)
+    beaten = F.sum("n_b").over(lower) - F.col("n_b") / 2
+    segments = (
+        runs.repartition(slice_count(runs), *keys)
+        .withColumn("u", F.col("n_a") * beaten)
+        .groupBy(*keys)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_a", "n_b", "u")),
+            F.sort_array(F.collect_list(F.struct(VALUE, "n_a", "n_b"))).alias("_runs"),
+        )
+    )
+    tested = segments.withColumn("_tails", exact_tails("_runs.n_a", "_runs.n_b"))
+    return tested.select(*keys, "n_a", "n_b", "u", "_tails.*")
+
+
+def _normal_rank_tails(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """No global ranks are needed.
+
+    Pairs are counted among the values of each fine cell of the number line, then among the fine
+    cells of each coarse cell, then among the coarse cells, so every window stays small however
+    large the samples are.
+    """
     for resolution in (FINE_CELLS, COARSE_CELLS):
         in_cells = runs.withColumn("_cell", magnitude_cell(VALUE, resolution))
         runs = _merge_runs(in_cells, [*keys, "_cell"])
@@ -180,7 +213,7 @@ def mann_whitney(
         F.try_divide(lead - 0.5, spread).alias("z_greater"),
         F.try_divide(-lead - 0.5, spread).alias("z_less"),
     )
-    one_sided = scores.select(
+    return scores.select(
         *keys,
         "n_a",
         "n_b",
@@ -190,9 +223,6 @@ def mann_whitney(
         normal_tail("z_greater").alias("p_greater"),
         normal_tail("z_less").alias("p_less"),
     )
-    doubled = F.least(F.lit(1.0), 2 * F.col("p_greater"), 2 * F.col("p_less"))
-    tests = one_sided.withColumn("p_two_sided", F.when(F.col("p_less").isNotNull(), doubled))
-    return with_verdict(tests, F.col(f"p_{alternative}"), alpha)
 
 
 def _merge_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
