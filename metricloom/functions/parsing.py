@@ -5,7 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    TimestampNTZType,
+)
 
 from metricloom.functions.columns import ColumnOrName, as_column
 
@@ -77,8 +84,13 @@ def parse_moment(text: ColumnOrName, spellings: Sequence[str] = ISO_SPELLINGS) -
     return F.coalesce(*readings)
 
 
-def parse_as(text: ColumnOrName, data_type: DataType) -> Column:
-    """Read text as ``data_type`` with the strictest reader available for that type."""
+def parse_as(text: ColumnOrName, data_type: DataType, spellings: Sequence[str] = ()) -> Column:
+    """Read text as ``data_type`` with the strictest reader available for that type.
+
+    Dates and moments without a zone may also have one of the ``spellings``.
+    """
+    if spellings and isinstance(data_type, DateType | TimestampNTZType):
+        return F.coalesce(parse_moment(text, spellings).cast(data_type), parse_as(text, data_type))
     if isinstance(data_type, StringType):
         return as_column(text)
     if isinstance(data_type, IntegralType):

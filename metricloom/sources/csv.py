@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from metricloom.functions.columns import quoted
-from metricloom.functions.parsing import is_number, is_whole_number, parse_as
+from metricloom.functions.parsing import is_number, is_whole_number, parse_as, parse_moment
 from metricloom.operators.pinned import pin
+from metricloom.sources.quoting import check_quoting
 from metricloom.sources.schemas import TEXT, Table, schema_of
 from metricloom.sources.scratch import materialize
 
@@ -38,13 +39,13 @@ _FULL_TIMES = {
 def snake_case_names(
     headers: Sequence[str], overrides: Mapping[str, str] | None = None
 ) -> list[str]:
-    """Lower-case the headers and join their words with underscores.
+    """Lower-case the headers, and turn each run of spaces into one underscore.
 
     ``overrides`` gives the name for an exact raw header. Headers that end up with the same name
     are refused, because picking either would silently mix up two columns.
     """
     overrides = overrides or {}
-    names = [overrides.get(h) or "_".join(re.findall(r"[^\W_]+", h.lower())) for h in headers]
+    names = [overrides.get(h) or re.sub(" +", "_", h.lower()) for h in headers]
     uses = Counter(names)
     clashing = [header for header, name in zip(headers, names) if uses[name] > 1]
     if clashing:
@@ -54,7 +55,10 @@ def snake_case_names(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of headed CSV files in the dialect that :func:`read_csv` reads."""
-    df.write.mode("errorifexists").options(header=True, **_DIALECT, **_FULL_TIMES).csv(path)
+    # Spark would leave out the empty line that stands for a null in a table of one column.
+    nulls = {"nullValue": '""'} if len(df.columns) == 1 else {}
+    options = {"header": True, **_DIALECT, **_FULL_TIMES, **nulls}
+    df.write.mode("errorifexists").options(**options).csv(path)
 
 
 def read_csv(
@@ -124,14 +128,15 @@ def read_csv_text(
     table: Table | None,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     multiline: bool = True,
+    overrides: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """All columns as text, under snake-case names and with null for missing-value tokens."""
-    options = {**_DIALECT, "multiLine": multiline}
-    unnamed = spark.read.options(**options).csv(path)
+    unnamed = spark.read.options(**_DIALECT, multiLine=multiline).csv(path)
     headers = [header or "" for header in unnamed.first() or (table.columns if table else ())]
     if not headers:
         raise ValueError(f"{path} has no header")
-    names = snake_case_names(headers, table.header_overrides if table else {"": "unnamed"})
+    declared = table.header_overrides if table else {"": "unnamed"}
+    names = snake_case_names(headers, {**declared, **(overrides or {})})
     if table:
         table.require_columns(names, path)
 
@@ -143,9 +148,11 @@ def read_csv_text(
     layout = schema_of(**dict.fromkeys(headers if checkable else names, TEXT))
     strictly = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
     reader = spark.read.schema(layout).options(header=True, enforceSchema=not checkable)
-    records = reader.options(**options, **strictly).csv(path).toDF(*names)
-    if multiline:
-        _refuse_open_quotes(spark, path, records)
+    records = reader.options(**_DIALECT, **strictly, multiLine=multiline).csv(path).toDF(*names)
+    n_empty_lines = check_quoting(spark, path, multiline)
+    if len(names) == 1:
+        # Spark skips empty lines, but here each is a record whose only field is empty.
+        records = records.union(spark.range(n_empty_lines).select(F.lit(None).cast(TEXT)))
 
     # Spark counts a record's fields only if all are needed. This filter needs all and drops none.
     fields = [F.col(quoted(name)) for name in names]
@@ -170,7 +177,7 @@ def _typed(df: DataFrame, table: Table) -> DataFrame:
     arrays, values = {}, dict(given)
     for number, data_type in enumerate(dict.fromkeys(types.values())):
         names = [name for name in types if types[name] == data_type]
-        arrays[f"_parsed{number}"] = _parse_all(names, data_type)
+        arrays[f"_parsed{number}"] = _parse_all(names, data_type, table.date_spellings)
         values |= {name: F.col(f"_parsed{number}")[place] for place, name in enumerate(names)}
     lost = [F.when(given[name].isNotNull() & values[name].isNull(), name) for name in types]
     for name in table.required:
@@ -183,8 +190,9 @@ def _typed(df: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _parse_all(names: Sequence[str], data_type: DataType) -> Column:
-    return F.transform(F.array(*names), lambda text: parse_as(text, data_type))
+def _parse_all(names: Sequence[str], data_type: DataType, spellings: Sequence[str]) -> Column:
+    texts = F.array(*map(quoted, names))
+    return F.transform(texts, lambda text: parse_as(text, data_type, spellings))
 
 
 def _count_unreadable(typed: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -216,21 +224,6 @@ def _refuse_other_headers(spark: SparkSession, path: str, headers: Sequence[str]
         raise ValueError(f"in {other} the header does not conform to {list(headers)}")
 
 
-def _refuse_open_quotes(spark: SparkSession, path: str, records: DataFrame) -> None:
-    """A quote left open in the last column swallows later records and still looks well formed.
-
-    It shows in a file with an odd number of quotes in which a last field holds a line break.
-    """
-    file = F.input_file_name().alias("file")
-    n_quotes = (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("n")
-    counts = spark.read.text(path).select(file, n_quotes).groupBy("file").agg(F.sum("n").alias("n"))
-    odd_files = counts.where(F.col("n") % 2 == 1)
-    if not odd_files.isEmpty():
-        swollen = records.where(records[-1].contains("\n")).select(file)
-        if broken := swollen.distinct().join(odd_files, "file").first():
-            raise ValueError(f"{broken.file} has a quote that is never closed")
-
-
 # Load a CSV export that has no declared schema, with types that every record has a say in.
 
 
@@ -246,20 +239,26 @@ def infer_csv(
     path: str,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     multiline: bool = True,
+    overrides: Mapping[str, str] | None = None,
+    date_spellings: Sequence[str] = (),
 ) -> InferredExport:
     """Take snake-case names from the header, and types from all records rather than a sample.
 
     A column is 'bigint' if all its values are whole numbers that fit, 'double' if all are plain
     decimal numbers, and 'string' if any is not or if it has none. ``n_non_numeric`` shows how many
-    values keep a column from being numeric.
+    values keep a column from being numeric. If all values have one of the ``date_spellings``, it is
+    'timestamp_ntz', or 'date' if all are at midnight. ``overrides`` names exact raw headers.
     """
-    text = materialize(read_csv_text(spark, path, None, missing_tokens, multiline))
+    text = materialize(read_csv_text(spark, path, None, missing_tokens, multiline, overrides))
+    moment = parse_moment("field", date_spellings) if date_spellings else F.lit(None)
     fields = text.select(F.posexplode(F.array(*map(quoted, text.columns))).alias("place", "field"))
     counts = [
         F.count("*").alias("n_rows"),
         F.count("field").alias("n_filled"),
         F.count_if(is_number("field")).alias("n_numbers"),
         F.count_if(is_whole_number("field")).alias("n_whole"),
+        F.count(moment).alias("n_moments"),
+        F.count_if(moment == moment.cast("date")).alias("n_dates"),
     ]
     names = F.posexplode(F.lit(text.columns)).alias("place", "column_name")
     columns = spark.range(1, numPartitions=1).select(names)
@@ -267,7 +266,10 @@ def infer_csv(
     described = counted.select(
         (F.col("place") + 1).alias("position"),
         "column_name",
-        F.when((F.col("n_filled") == 0) | (F.col("n_numbers") < F.col("n_filled")), "string")
+        F.when(F.col("n_filled") == 0, "string")
+        .when(F.col("n_dates") == F.col("n_filled"), "date")
+        .when(F.col("n_moments") == F.col("n_filled"), "timestamp_ntz")
+        .when(F.col("n_numbers") < F.col("n_filled"), "string")
         .when(F.col("n_whole") == F.col("n_filled"), "bigint")
         .otherwise("double")
         .alias("inferred_type"),
@@ -276,5 +278,10 @@ def infer_csv(
         (F.col("n_filled") - F.col("n_numbers")).alias("n_non_numeric"),
     )
     profile = pin(described).rows
+
+    def typed(name: str, kind: str) -> Column:
+        field, is_moment = F.col(quoted(name)), kind in ("date", "timestamp_ntz")
+        return (parse_moment(field, date_spellings) if is_moment else field).cast(kind)
+
     types = profile.select("column_name", "inferred_type").collect()
-    return InferredExport(text.withColumns({n: text[n].cast(kind) for n, kind in types}), profile)
+    return InferredExport(text.withColumns({n: typed(n, kind) for n, kind in types}), profile)

@@ -19,6 +19,8 @@ class Table:
 
     ``optional`` columns may be absent from a file, and ``required`` ones need a value in every row.
     ``header_overrides`` names the column for a raw header that snake-casing alone would get wrong.
+    ``date_spellings``, such as 'dd.MM.yyyy HH:mm', are accepted besides the ISO form; a date column
+    then drops the time of day.
     """
 
     name: str
@@ -26,6 +28,7 @@ class Table:
     optional: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     header_overrides: Mapping[str, str] = field(default_factory=dict)
+    date_spellings: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -272,6 +275,34 @@ SHOP_ORDERS = Table(
     "orders", schema_of(o_orderkey=LONG, o_custkey=LONG, o_totalprice=DOUBLE, o_orderdate=TIMESTAMP)
 )
 
+# Order lines, orders, customers, their nations and regions, and the parts on sale.
+SHOP_EXPORTS = (
+    Table(
+        "lineitem",
+        schema_of(l_orderkey=LONG, l_partkey=LONG, l_extendedprice=DOUBLE, l_discount=DOUBLE),
+    ),
+    SHOP_ORDERS,
+    Table("customer", schema_of(c_custkey=LONG, c_nationkey=INT), required=("c_custkey",)),
+    Table("nation", schema_of(n_nationkey=INT, n_regionkey=INT), required=("n_nationkey",)),
+    Table("region", schema_of(r_regionkey=INT, r_name=TEXT), required=("r_regionkey",)),
+    Table("part", schema_of(p_partkey=LONG, p_type=TEXT), required=("p_partkey",)),
+)
+
+EVENTS = Table(
+    "events",
+    schema_of(event_id=LONG, ts=TIMESTAMP, user_id=LONG, event_type=TEXT),
+    required=("event_id",),
+)
+
+PLAYERS = Table("players", schema_of(player_id=LONG, race=TEXT), required=("player_id",))
+PAYMENTS = Table("payments", schema_of(player_id=LONG))
+PURCHASES = Table(
+    "purchases",
+    schema_of(purchase_id=LONG, player_id=LONG, amount=DOUBLE),
+    required=("purchase_id",),
+)
+PURCHASE_ITEMS = Table("purchase_items", schema_of(purchase_id=LONG, item_id=LONG))
+
 STUDY_INPUTS = (
     TICKET_ORDERS,
     TICKET_EVENTS,

@@ -1,8 +1,8 @@
 """Load the declared tables from Parquet or CSV."""
 
 import logging
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.functions.columns import quoted
-from metricloom.sources.csv import UNREADABLE, count_unreadable, read_flagged_csv
+from metricloom.sources.csv import UNREADABLE, count_unreadable, infer_csv, read_flagged_csv
 from metricloom.sources.files import SharedPath
 from metricloom.sources.schemas import LONG, TEXT, Table, schema_of
 from metricloom.sources.scratch import materialize
@@ -37,15 +37,26 @@ class ExportReader:
     """Reads the exports of one job, and keeps count of the CSV values that were unreadable.
 
     A study scans its inputs many times, so CSV is parsed once into a scratch table. Pass
-    ``stage=False`` when one scan is all that follows.
+    ``stage=False`` when one scan is all that follows. ``header_overrides`` and ``date_spellings``
+    add to those that a :class:`Table` declares.
     """
 
-    def __init__(self, spark: SparkSession, export_format: str = "auto", stage: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        export_format: str = "auto",
+        stage: bool = True,
+        header_overrides: Mapping[str, str] | None = None,
+        date_spellings: Sequence[str] = (),
+    ):
         if export_format not in EXPORT_FORMATS:
             raise ValueError(f"export_format must be one of {EXPORT_FORMATS}: {export_format!r}")
         self.spark = spark
         self.export_format = export_format
         self.stage = stage
+        self.header_overrides = dict(header_overrides or {})
+        self.date_spellings = tuple(date_spellings)
+        self._multiline = export_format != "csv-lines"
         self._unreadable = [empty_table(spark, _UNREADABLE_REPORT)]
 
     def read(self, path: str, table: Table) -> DataFrame:
@@ -58,13 +69,24 @@ class ExportReader:
                 .parquet(path)
                 .select(*map(quoted, table.columns))
             )
-        multiline = self.export_format != "csv-lines"
-        rows = read_flagged_csv(self.spark, path, table, multiline=multiline)
+        table = replace(
+            table,
+            header_overrides={**table.header_overrides, **self.header_overrides},
+            date_spellings=table.date_spellings + self.date_spellings,
+        )
+        rows = read_flagged_csv(self.spark, path, table, multiline=self._multiline)
         rows = materialize(rows) if self.stage else rows
         origin = {"table_name": F.lit(table.name), "path": F.lit(path)}
         self._unreadable.append(count_unreadable(rows, table).withColumns(origin))
         return rows.drop(UNREADABLE)
 
+    def read_undeclared(self, path: str) -> DataFrame:
+        """Read an export with the columns that it has, and for CSV the types that they suggest."""
+        if self._is_parquet(path):
+            return self.spark.read.parquet(path)
+        hints = {"overrides": self.header_overrides, "date_spellings": self.date_spellings}
+        return infer_csv(self.spark, path, multiline=self._multiline, **hints).rows
+
     def load_all(self, exports: Iterable[tuple[Table, str]]) -> LoadedExports:
         """Read each table from its path, going on past absent paths. Other failures are raised."""
         tables, report = {}, []

@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, frame
 
 
 def test_columns_are_renamed_to_snake_case(spark):
-    untidy = spark.range(1).select("id", "id", "id").toDF("Year  of Release", "co.ID", "co id")
+    untidy = spark.range(1).select("id", "id", "id").toDF("Year  of Release", "co  ID", "co id")
     with pytest.raises(ValueError, match="collide"):
         cleaning.snake_case_columns(untidy)
     tidy = cleaning.snake_case_columns(untidy, {"co id": "other_id"})

@@ -20,7 +20,7 @@ from metricloom.sources.schemas import (
     schema_of,
 )
 from metricloom.sources.tables import ExportReader
-from tests.support import assert_same_rows, configured, frame
+from tests.support import assert_same_rows, configured, for_each, frame
 
 SALES = Table("sales", schema_of(item_name=TEXT, units=LONG, price=DOUBLE, sold_on=DATE))
 HEADER = "Item  Name,Units,Price,Sold On\n"
@@ -136,6 +136,58 @@ def test_a_broken_record_fails_even_a_bare_count(spark, export, broken):
         ExportReader(spark, stage=False).load_all([(SALES, path)]).report.collect()
 
 
+NOTES = Table("notes", schema_of(item=TEXT, note=TEXT))
+OPEN_QUOTES = [
+    'a,5" disk\nb,"never closed\nc,x\nd,y\n',
+    'a,"never closed\nb,5" disk\nc,x\n',
+    'a,"never closed\nb,"neither\nc,x\n',
+    'a,"fine\n""too"""\nb,"ends in a doubled quote""\n',
+    'a,x\nb,"last record',
+]
+
+
+def test_an_open_quote_stops_the_job_whatever_other_quotes_the_file_has(spark, export):
+    def check(number):
+        path = export(f"item,note\n{OPEN_QUOTES[number]}", f"{number}.csv")
+        for multiline in (True, False):
+            with pytest.raises(ValueError, match="never closed"):
+                read_csv(spark, path, NOTES, multiline=multiline).collect()
+
+    for_each(spark, check, range(len(OPEN_QUOTES)))
+
+
+def test_quotes_are_followed_from_one_task_s_lines_to_the_next(spark, export):
+    text = "item,note\n" + 'a,5" disk\nb,"two\n\n""lines"",\n"\n' * 1001
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
+        notes = read_csv(spark, export(text), NOTES).groupBy("note").count()
+        assert_same_rows(notes, [('5" disk', 1001), ('two\n\n"lines",\n', 1001)])
+        with pytest.raises(ValueError, match="never closed"):
+            read_csv(spark, export(f'{text}c,"open\nd,x\n', "broken.csv"), NOTES)
+
+
+def test_a_file_of_one_column_keeps_its_empty_records(spark, export, tmp_path):
+    names, expected = Table("names", schema_of(name=TEXT)), [("a",), (None,), ("b\n\nc",)]
+    rows = read_csv(spark, export('name\na\n\n"b\n\nc"\n'), names)
+    assert_same_rows(rows, expected)
+    write_csv(rows, str(tmp_path / "again"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "again"), names), expected)
+
+
+def test_headers_keep_their_punctuation_and_take_overrides(spark, export):
+    path = export("Growth,Growth %,Price ($),No.  1,company  ID,company  id\n1,2,3.5,x,4,5\n")
+    rows, _ = infer_csv(spark, path, overrides={"company  id": "round_company_id"})
+    names = ["growth", "growth_%", "price_($)", "no._1", "company_id", "round_company_id"]
+    assert (rows.columns, rows.collect()) == (names, [(1, 2, 3.5, "x", 4, 5)])
+
+
+def test_dates_may_have_the_spellings_that_the_caller_allows(spark, export):
+    written = ["2024-09-01", "2024-09-01 23:59:59", "01.09.2024", "09/01/2024"]
+    path = export(HEADER + "".join(f"a,1,2,{text}\n" for text in written))
+    reader = ExportReader(spark, date_spellings=["yyyy-MM-dd HH:mm:ss", "dd.MM.yyyy"])
+    days = [row.sold_on for row in reader.read(path, SALES).collect()]
+    assert days == [date(2024, 9, 1)] * 3 + [None]
+
+
 def test_a_quote_inside_an_unquoted_field_is_text(spark, export):
     assert read_csv(spark, export(f'{HEADER}5" nails,1,2,\n'), SALES).first()[0] == '5" nails'
 
