@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +13,11 @@ from metricloom.plans import (
     experiment,
     games,
     housing,
+    journeys,
+    monetization,
     quality,
     readers,
+    shop,
     startups,
     tickets,
     venues,
@@ -37,6 +41,8 @@ SUBJECTS = (
     conferences,
     quality,
     commerce,
+    journeys,
+    shop,
     sessions,
     orders,
 )
@@ -84,6 +90,11 @@ COMMANDS = {
     "reader-study": readers.run_study,
     "property-study": housing.run_study,
     "conference-study": conferences.run_study,
+    "journey-study": journeys.run_study,
+    "monetization-study": monetization.run_study,
+    "shop-study": shop.run_study,
+    "drop-order-copies": tickets.drop_order_copies,
+    "diff-sessions": quality.diff_session_extracts,
     "merge-sessions": merge_sessions,
     "refresh-kpis": refresh_kpis,
     "track-engagement": sessions.track_engagement,
@@ -91,6 +102,15 @@ COMMANDS = {
     "alert-on-arm-overlap": sessions.alert_on_arm_overlap,
     "track-bookings": orders.track_bookings,
     "track-region-revenue": orders.track_region_revenue,
+    "track-hourly-orders": orders.track_hourly_orders,
+}
+
+# How a parameter that is not text is given on the command line.
+_OPTION_KINDS = {
+    bool: {"action": "store_true"},
+    float: {"type": float},
+    Sequence[str]: {"nargs": "+"},
+    Mapping[str, str] | None: {"type": json.loads, "metavar": "JSON"},
 }
 
 
@@ -103,11 +123,11 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option = "--" + parameter.name.replace("_", "-")
+            kind = _OPTION_KINDS.get(parameter.annotation, {})
+            choices = {"choices": EXPORT_FORMATS} if parameter.name == "export_format" else {}
+            required = parameter.default is parameter.empty
             command.add_argument(
-                option,
-                required=parameter.default is parameter.empty,
-                default=parameter.default,
-                choices=EXPORT_FORMATS if parameter.name == "export_format" else None,
+                option, required=required, default=parameter.default, **kind, **choices
             )
     return parser
 

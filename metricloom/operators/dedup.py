@@ -43,9 +43,15 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: ColumnOrName) -> Da
     return group_copies(ranked, keys).agg(*firsts).select(*map(quoted, df.columns))
 
 
-def dedup_ignoring(df: DataFrame, row_id: str) -> DataFrame:
-    """Among rows equal in everything but their id, keep the one with the smallest id."""
-    return keep_first(df, [name for name in df.columns if name != row_id], row_id)
+def dedup_ignoring(df: DataFrame, row_id: str, count_as: str | None = None) -> DataFrame:
+    """Among rows equal in everything but their id, keep the one with the smallest id.
+
+    ``count_as`` names a further column for the number of rows that each kept one stands for.
+    """
+    copies = group_copies(df, [name for name in df.columns if name != row_id])
+    kept = copies.agg(F.min(quoted(row_id)).alias(row_id), F.count("*").alias("_copies"))
+    counts = [F.col("_copies").alias(count_as)] if count_as else []
+    return kept.select(*map(quoted, df.columns), *counts)
 
 
 def dedup_normalized(df: DataFrame, keys: Sequence[str], order_by: ColumnOrName) -> DataFrame:

@@ -1,5 +1,7 @@
 """What a conference series offers, and how its audiences respond."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,6 @@ from metricloom.sources.tables import ExportReader
 # Reports on conference talks: the size of programmes, and what audiences watch and applaud.
 
 LENGTH_BAND_MINUTES = 5
-# Talks of this many minutes or more share one band.
-LONGEST_BAND = 60
 
 _COUNTS = ("views", "applause_count", "laughter_count")
 _MEMBER = ["dimension", "member"]
@@ -57,8 +57,7 @@ def programme_sizes(talks: DataFrame) -> DataFrame:
 def length_distribution(talks: DataFrame) -> DataFrame:
     """Talks, views and reactions per band of length, which is named by its ``from_minutes``."""
     start = F.floor(F.col("minutes") / LENGTH_BAND_MINUTES) * LENGTH_BAND_MINUTES
-    band = F.least(start, F.lit(LONGEST_BAND))
-    bands = talks.where(F.col("minutes").isNotNull()).groupBy(band.alias("from_minutes"))
+    bands = talks.where(F.col("minutes").isNotNull()).groupBy(start.alias("from_minutes"))
     return bands.agg(
         F.count("*").alias("n_talks"), F.avg("views").alias("mean_views"), *_reactions()
     )
@@ -170,10 +169,14 @@ LEADING_TOPICS = {
 
 
 def run_study(
-    spark: SparkSession, talks_path: str, output_dir: str, export_format: str = "auto"
+    spark: SparkSession,
+    talks_path: str,
+    output_dir: str,
+    export_format: str = "auto",
+    date_spellings: Sequence[str] = (),
 ) -> DataFrame:
     """Write the programmes, talk lengths and audience reactions of a series; return conclusions."""
-    exports = ExportReader(spark, export_format)
+    exports = ExportReader(spark, export_format, date_spellings=date_spellings)
     export = exports.read(talks_path, TALKS)
     talks = usable_talks(export)
     outputs = {

@@ -18,7 +18,7 @@ TALK_AUDIENCE_REACTIONS = f"""
     WHERE member NOTNULL GROUP BY dimension, member"""
 
 TALK_LENGTH_DISTRIBUTION = f"""
-    SELECT least(duration_seconds // 300 * 5, 60)::BIGINT AS from_minutes, count(*) AS n_talks,
+    SELECT (duration_seconds // 300 * 5)::BIGINT AS from_minutes, count(*) AS n_talks,
         avg(views) FILTER (views >= 0) AS mean_views, {_REACTIONS}
     FROM talks WHERE duration_seconds > 0 GROUP BY from_minutes"""
 

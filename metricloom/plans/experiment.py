@@ -13,7 +13,8 @@ from metricloom.operators.ordered import with_sequence
 from metricloom.operators.ranking import rows_of_most_frequent
 from metricloom.operators.resampling import bootstrap_lift
 from metricloom.operators.reshape import complete_rows, with_segments
-from metricloom.operators.significance import control_false_discoveries, t_tests
+from metricloom.operators.significance import control_false_discoveries, mann_whitney, t_tests
+from metricloom.operators.timelines import rolling_distinct
 from metricloom.sources.reports import gather_findings, write_reports
 from metricloom.sources.schemas import APP_SESSIONS
 from metricloom.sources.scratch import materialize, scratch_path
@@ -28,6 +29,7 @@ GOOD_SESSION_PAGES = 4
 ARMS = experiments.Arms("test_group", "A", "B")
 EFFECTS_PCT = (1, 3, 5)
 COVARIATES = ("device", "region")
+ACTIVITY_WINDOWS = {"users_1d": 1, "users_7d": 7, "users_28d": 28}
 FIRST_DAY, WHOLE_TEST = "first_day", "whole_test"
 
 
@@ -62,6 +64,13 @@ def engagement_by_day(sessions: DataFrame) -> DataFrame:
     )
 
 
+def rolling_activity(sessions: DataFrame) -> DataFrame:
+    """For every day, the users of the last 1, 7 and 28 days, and the day's share of the last."""
+    days = sessions.withColumnRenamed("session_date", "activity_date")
+    active = rolling_distinct(days, "user_id", "activity_date", ACTIVITY_WINDOWS)
+    return active.withColumn("stickiness", F.try_divide("users_1d", "users_28d"))
+
+
 def page_depths(sessions: DataFrame) -> DataFrame:
     """Sessions by the number of pages viewed, as counts and shares."""
     depths = sessions.where(F.col("page_counter").isNotNull()).groupBy("page_counter")
@@ -118,6 +127,18 @@ def segment_readout(sessions: DataFrame, by: Sequence[str] = ("region", "device"
     return tests.drop("good_a", "good_b", "leader")
 
 
+def daily_rank_tests(sessions: DataFrame, by: Sequence[str] = ("region", "device")) -> DataFrame:
+    """In each segment, an exact rank test of B's daily shares of good sessions against A's.
+
+    Days are the units here, and a test has too few of them for the normal approximation.
+    """
+    days = ARMS.enrolled(sessions).groupBy(*by, ARMS.column, "session_date")
+    rates = days.agg(F.avg(good_session()).alias("good_rate"))
+    tests = mann_whitney(rates, ARMS.column, ["good_rate"], ARMS.labels[::-1], by, method="exact")
+    sizes = F.col("n_b").alias("days_a"), F.col("n_a").alias("days_b")
+    return tests.select(*by, *sizes, "u", "p_greater", "p_less", "p_two_sided", "reject")
+
+
 def user_level_readout(sessions: DataFrame) -> DataFrame:
     """The readout without its optimistic assumptions, to see whether the verdict survives.
 
@@ -153,13 +174,14 @@ def run_study(
     test_path: str,
     output_dir: str,
     export_format: str = "auto",
+    date_spellings: Sequence[str] = (),
 ) -> DataFrame:
     """Write the baseline, the plan, the checks of the split and the readout of an A/B test.
 
     A failed check shows in its report and in the returned conclusions; it does not stop the
     readout. Both paths may name one table that holds the history and the test together.
     """
-    exports = ExportReader(spark, export_format)
+    exports = ExportReader(spark, export_format, date_spellings=date_spellings)
     history = history_of(exports.read(history_path, APP_SESSIONS))
     test = exports.read(test_path, APP_SESSIONS)
 
@@ -292,3 +314,15 @@ def page_depth_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student and Welch tests of pages per session between the arms, in every region."""
     sessions = spark.read.schema(APP_SESSIONS.schema).parquet(f"{data_dir}/app_sessions.parquet")
     return t_tests(sessions, ARMS.column, "page_counter", ARMS.labels, by=["region"])
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact active users of the last 1, 7 and 28 days for every day, with the app's stickiness."""
+    sessions = spark.read.schema(APP_SESSIONS.schema).parquet(f"{data_dir}/app_sessions.parquet")
+    return rolling_activity(sessions)
+
+
+def experiment_exact_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rank tests of the arms' daily good-session rates, for every region and device."""
+    sessions = spark.read.schema(APP_SESSIONS.schema).parquet(f"{data_dir}/app_sessions.parquet")
+    return daily_rank_tests(sessions)

@@ -171,3 +171,14 @@ EXPERIMENT_STUDY = f"""
         (SELECT p_value FROM ({EXPERIMENT_TRAFFIC_CHECK})) AS traffic_p,
         rate_a, rate_b, lift, p_value, if(p_value < 0.05, leader, 'none') AS verdict
     FROM ({EXPERIMENT_READOUT})"""
+
+ROLLING_ACTIVE_USERS = """
+    SELECT activity_date,
+        count(DISTINCT user_id) FILTER (session_date = activity_date) AS users_1d,
+        count(DISTINCT user_id) FILTER (activity_date - session_date < 7) AS users_7d,
+        count(DISTINCT user_id) AS users_28d, users_1d / nullif(users_28d, 0) AS stickiness
+    FROM (SELECT unnest(generate_series(min(session_date), max(session_date), INTERVAL 1 DAY))::DATE
+              AS activity_date
+          FROM app_sessions)
+    LEFT JOIN app_sessions ON session_date BETWEEN activity_date - 27 AND activity_date
+    GROUP BY activity_date"""

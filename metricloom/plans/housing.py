@@ -1,14 +1,19 @@
 """How fast, when and where homes sell, in a big city and in its region."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import as_measure, share_within, size_band
 from metricloom.operators.distributions import describe
+from metricloom.operators.intervals import Span, interval_totals
 from metricloom.operators.ordered import with_position, with_sequence
 from metricloom.operators.profiling import profile_columns
 from metricloom.operators.quantiles import medians
 from metricloom.operators.reshape import pivot_wide
+from metricloom.operators.running import Total
+from metricloom.operators.timelines import survival_curves
 from metricloom.sources.reports import write_reports
 from metricloom.sources.schemas import LISTINGS
 from metricloom.sources.scratch import materialize, scratch_path
@@ -201,6 +206,45 @@ def sales_by_kind(listings: DataFrame) -> DataFrame:
     )
 
 
+def open_competition(listings: DataFrame) -> DataFrame:
+    """For each listing, the others of its locality that were open on the day it was published."""
+    located, price = listings.where(F.col("locality").isNotNull()), F.col("price")
+    own = {
+        "n_rivals": F.lit(1),
+        "n_priced": price.isNotNull().cast("int"),
+        "rival_prices": F.coalesce(price, F.lit(0)),
+    }
+    totals = {name: Total("sum", part) for name, part in own.items()}
+    on_market = Span("opened_on", "closed_on")
+    counted = interval_totals(located, "opened_on", located, on_market, ["locality"], **totals)
+    # A listing is open on its own first day, but is not its own rival.
+    rivals = counted.withColumns({name: F.col(name) - part for name, part in own.items()})
+    mean_price = F.try_divide("rival_prices", "n_priced")
+    return rivals.select(
+        "listing_id",
+        "locality",
+        "opened_on",
+        "n_rivals",
+        "n_priced",
+        mean_price.alias("mean_rival_price"),
+        F.try_divide(price, mean_price).alias("price_ratio"),
+    )
+
+
+def time_to_sale(listings: DataFrame) -> DataFrame:
+    """Per zone and number of rooms, the share of homes still unsold after each number of days.
+
+    An open listing counts for as long as it has been watched: until the last date in the data.
+    Leaving such listings out, as a mean of the days to a sale does, makes a market look faster.
+    """
+    zoned = listings.where(F.col("zone").isNotNull()).fillna({"rooms": -1})
+    cut_off = zoned.agg(F.max(F.greatest("opened_on", "closed_on"))).scalar()
+    watched = zoned.withColumn("days", F.datediff(F.coalesce("closed_on", cut_off), "opened_on"))
+    curves = survival_curves(watched, "days", F.col("closed_on").isNotNull(), ["zone", "rooms"])
+    names = {"n_ended": "n_sold", "survival": "unsold_share", "median": "median_days"}
+    return curves.withColumnsRenamed(names)
+
+
 def _sales() -> list[Column]:
     n_listings, n_sold = F.count("*"), F.count("closed_on")
     return [
@@ -214,10 +258,14 @@ def _sales() -> list[Column]:
 
 
 def run_study(
-    spark: SparkSession, listings_path: str, output_dir: str, export_format: str = "auto"
+    spark: SparkSession,
+    listings_path: str,
+    output_dir: str,
+    export_format: str = "auto",
+    date_spellings: Sequence[str] = (),
 ) -> DataFrame:
     """Write the segments, seasons and localities of a property market; return one row per zone."""
-    exports = ExportReader(spark, export_format)
+    exports = ExportReader(spark, export_format, date_spellings=date_spellings)
     export = exports.read(listings_path, LISTINGS)
     listings = dated_listings(export)
     outputs = {
@@ -287,3 +335,15 @@ def property_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     export = spark.read.schema(LISTINGS.schema).parquet(f"{data_dir}/listings.parquet")
     listings = dated_listings(export)
     return seasons(listings)
+
+
+def listing_open_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number and mean price of the rivals that each listing met on its first day."""
+    export = spark.read.schema(LISTINGS.schema).parquet(f"{data_dir}/listings.parquet")
+    return open_competition(dated_listings(export))
+
+
+def listing_time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of homes still unsold after any number of days, per zone and size."""
+    export = spark.read.schema(LISTINGS.schema).parquet(f"{data_dir}/listings.parquet")
+    return time_to_sale(dated_listings(export)).drop("std_error")

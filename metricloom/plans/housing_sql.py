@@ -52,3 +52,29 @@ PROPERTY_SEASONS = " UNION ALL ".join(
         FROM {_DATED} WHERE zone NOTNULL AND {event}_on NOTNULL GROUP BY ALL"""
     for event in ("opened", "closed")
 )
+
+LISTING_OPEN_COMPETITION = f"""
+    SELECT own.listing_id, own.locality, own.opened_on, count(rival.listing_id) AS n_rivals,
+        count(*) FILTER (rival.price > 0) AS n_priced,
+        avg(rival.price) FILTER (rival.price > 0) AS mean_rival_price,
+        if(own.price > 0, own.price / mean_rival_price, NULL) AS price_ratio
+    FROM {_DATED} own LEFT JOIN {_DATED} rival
+        ON rival.locality = own.locality AND rival.listing_id != own.listing_id
+        AND own.opened_on BETWEEN rival.opened_on AND coalesce(rival.closed_on, own.opened_on)
+    WHERE own.locality NOTNULL GROUP BY own.listing_id, own.locality, own.opened_on, own.price"""
+
+LISTING_TIME_TO_SALE = f"""
+    WITH watched AS (
+        SELECT zone, coalesce(rooms, -1) AS rooms, closed_on NOTNULL AS sold,
+            coalesce(closed_on, max(coalesce(closed_on, opened_on)) OVER ()) - opened_on AS lasted
+        FROM {_DATED} WHERE zone NOTNULL),
+    curves AS (
+        SELECT zone, rooms, "days", count(*) AS n_at_risk,
+            count(*) FILTER (sold AND lasted = "days") AS n_sold,
+            product(1 - n_sold / n_at_risk) OVER (PARTITION BY zone, rooms ORDER BY "days")
+                AS unsold_share
+        FROM (SELECT DISTINCT zone, rooms, lasted::INT AS "days" FROM watched WHERE sold)
+        JOIN watched USING (zone, rooms) WHERE lasted >= "days" GROUP BY zone, rooms, "days")
+    SELECT *, min("days") FILTER (unsold_share <= 0.5 + 1e-9) OVER (PARTITION BY zone, rooms)
+        AS median_days
+    FROM curves"""

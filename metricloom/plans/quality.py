@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from metricloom.operators.cleaning import downcast, narrowest_types
 from metricloom.operators.dedup import duplicate_counts
+from metricloom.operators.differences import change_counts, table_diff
 from metricloom.operators.joins import audit_join_keys
 from metricloom.operators.profiling import profile_columns, value_counts
 from metricloom.operators.ranking import head_and_tail
 from metricloom.plans.tickets import BOOKING_KEY
 from metricloom.plans.venues import PLACE_KEY
+from metricloom.sources.reports import write_reports
 from metricloom.sources.schemas import (
     ACQUISITIONS,
+    APP_SESSIONS,
     COMPANY_ROUNDS,
     EDUCATION,
     GAMES,
@@ -26,6 +29,7 @@ from metricloom.sources.schemas import (
     VENUES,
 )
 from metricloom.sources.scratch import scratch_path
+from metricloom.sources.tables import ExportReader
 
 PREVIEW_ROWS = 5
 PREVIEW_COLUMNS = 5
@@ -121,3 +125,18 @@ def orders_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = spark.read.schema(TICKET_ORDERS.schema).parquet(f"{data_dir}/ticket_orders.parquet")
     shown = orders.select(*TICKET_ORDERS.columns[:PREVIEW_COLUMNS])
     return head_and_tail(shown, ["created_ts_msk", "order_id"], PREVIEW_ROWS)
+
+
+def diff_session_extracts(
+    spark: SparkSession, old_path: str, new_path: str, output_dir: str, export_format: str = "auto"
+) -> DataFrame:
+    """Write the session rows that were added, removed, changed or recounted between extracts."""
+    exports = ExportReader(spark, export_format)
+    old, new = (exports.read(path, APP_SESSIONS) for path in (old_path, new_path))
+    outputs = {
+        "differences": lambda: table_diff(old, new, key=["session_id"]),
+        "unreadable_values": exports.unreadable_values,
+    }
+    differences = write_reports(spark, output_dir, outputs)["differences"]
+    change_counts(differences).write.parquet(f"{output_dir}/change_counts")
+    return differences

@@ -1,6 +1,8 @@
 """Demand for event tickets: cleaning two-currency orders, seasonality, partners and devices."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.columns import day_type, season, share_within
 from metricloom.operators import ranking, sketches
+from metricloom.operators.as_of import AsOf, as_of_lookup
 from metricloom.operators.cleaning import trim_percentile
-from metricloom.operators.dedup import keep_first, repeated_rows
+from metricloom.operators.dedup import dedup_ignoring, keep_first, repeated_rows
 from metricloom.operators.distributions import box_stats, describe
+from metricloom.operators.frequent import heavy_hitters
 from metricloom.operators.joins import clip_to_span, convert_currency, key_overlap
 from metricloom.operators.metrics import kpi_table, period_change
 from metricloom.operators.ordered import with_sequence
@@ -19,6 +23,7 @@ from metricloom.operators.quantiles import percentiles
 from metricloom.operators.ranking import most_frequent
 from metricloom.operators.reshape import complete_rows, pivot_wide, stack_levels
 from metricloom.operators.significance import mann_whitney
+from metricloom.operators.timelines import rolling_distinct
 from metricloom.sources.reports import gather_findings, write_reports
 from metricloom.sources.schemas import EXCHANGE_RATES, TICKET_EVENTS, TICKET_ORDERS
 from metricloom.sources.scratch import materialize, scratch_path
@@ -119,6 +124,30 @@ def with_rouble_revenue(orders: DataFrame, rates: DataFrame) -> DataFrame:
     return converted.withColumn("one_ticket_revenue_rub", per_ticket)
 
 
+def with_latest_rate(
+    orders: DataFrame, rates: DataFrame, max_age: timedelta | None = None
+) -> DataFrame:
+    """Add revenue in roubles at the latest rate known on the order's day, and that rate's age.
+
+    Unlike :func:`with_rouble_revenue`, this also converts on days without a rate of their own. A
+    later rate is never used, and neither is one older than ``max_age``, if that is given.
+    """
+    quotes = rates.where(F.col("cdx") != BASE_CURRENCY).select(
+        F.col("cdx").alias("currency_code"),
+        F.col("data").alias("rate_date"),
+        F.try_divide("curs", "nominal").alias("unit_rate"),
+    )
+    match = AsOf("created_dt_msk", "rate_date", by=["currency_code"], tolerance=max_age)
+    factor = F.when(F.col("currency_code") == BASE_CURRENCY, 1).otherwise(F.col("unit_rate"))
+    return as_of_lookup(orders, quotes, match).select(
+        *orders.columns,
+        "rate_date",
+        F.datediff("created_dt_msk", "rate_date").alias("rate_age_days"),
+        "unit_rate",
+        (F.col("revenue") * factor).alias("revenue_rub"),
+    )
+
+
 def with_calendar(orders: DataFrame) -> DataFrame:
     """Add the month number and the season of the order's date."""
     return orders.withColumns(
@@ -151,6 +180,7 @@ DEVICES = ("mobile", "desktop")
 DEMAND_DIMENSIONS = ("month", "event_type_main", DEVICE, "age_limit")
 CONTRIBUTION_METRICS = ("n_events", "n_orders", "revenue_rub")
 LEADERBOARD_SIZE = 5
+RESELLER_SHARE = 0.001
 
 # The audiences whose overlap is studied, by the event type as the catalogue spells it.
 AUDIENCES = {"концерты": "concert", "театр": "theatre", "спорт": "sport"}
@@ -277,6 +307,13 @@ def audience_overlap(raw_orders: DataFrame, events: DataFrame) -> DataFrame:
     return overlap.withColumnRenamed("n_keys", "n_buyers")
 
 
+def resellers(raw_orders: DataFrame, share: float = RESELLER_SHARE) -> DataFrame:
+    """The buyers, and the pairs of a buyer and an event, behind over ``share`` of all orders."""
+    buyer = F.col("user_id")
+    members = {"buyer": buyer, "buyer_event": F.concat(buyer, F.lit(":"), "event_id")}
+    return heavy_hitters(raw_orders, members, share).withColumnRenamed("n_rows", "n_orders")
+
+
 def _on_main_devices(orders: DataFrame) -> DataFrame:
     return orders.where(F.col(DEVICE).isin(*DEVICES))
 
@@ -291,9 +328,10 @@ def run_study(
     rates_path: str,
     output_dir: str,
     export_format: str = "auto",
+    date_spellings: Sequence[str] = (),
 ) -> DataFrame:
     """Clean ticket orders, write the demand reports and device tests, return the conclusions."""
-    exports = ExportReader(spark, export_format)
+    exports = ExportReader(spark, export_format, date_spellings=date_spellings)
     orders = exports.read(orders_path, TICKET_ORDERS)
     events = exports.read(events_path, TICKET_EVENTS)
     rates = exports.read(rates_path, EXCHANGE_RATES)
@@ -350,6 +388,37 @@ def run_study(
     return spark.read.parquet(f"{output_dir}/conclusions")
 
 
+def drop_order_copies(
+    spark: SparkSession,
+    orders_path: str,
+    output_dir: str,
+    export_format: str = "auto",
+    undeclared: bool = False,
+    header_overrides: Mapping[str, str] | None = None,
+    date_spellings: Sequence[str] = (),
+) -> DataFrame:
+    """Write an order export without the orders that repeat another in everything but their id.
+
+    An ``undeclared`` export keeps whatever columns it has, of which one must be ``order_id``.
+    """
+    exports = ExportReader(
+        spark, export_format, header_overrides=header_overrides, date_spellings=date_spellings
+    )
+    if undeclared:
+        orders = exports.read_undeclared(orders_path)
+    else:
+        orders = exports.read(orders_path, TICKET_ORDERS)
+    outputs = {
+        "orders": lambda: dedup_ignoring(orders, "order_id", count_as="n_copies"),
+        "unreadable_values": exports.unreadable_values,
+    }
+    kept = write_reports(spark, output_dir, outputs)["orders"]
+    n_read, n_kept = F.coalesce(F.sum("n_copies"), F.lit(0)), F.count("*")
+    row_loss = kept.agg(n_read, n_kept, n_read - n_kept).toDF("n_read", "n_kept", "n_dropped")
+    row_loss.write.parquet(f"{output_dir}/row_loss")
+    return kept
+
+
 # The ticket reports over a folder with `ticket_orders`, `ticket_events` and their rates.
 
 PERCENTILE_NUMBERS = (25, 50, 75, 95, 99)
@@ -538,5 +607,32 @@ def approx_partner_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFram
     return overlaps.toDF("partner_a", "partner_b", "buyers_a", "buyers_b", "shared_buyers")
 
 
+def orders_as_of_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's revenue in roubles at the latest rate known on its day, and that rate's age."""
+    orders = spark.read.schema(TICKET_ORDERS.schema).parquet(f"{data_dir}/ticket_orders.parquet")
+    rates = spark.read.schema(EXCHANGE_RATES.schema).parquet(f"{data_dir}/exchange_rates.parquet")
+    amounts = orders.select("order_id", "created_dt_msk", "currency_code", "revenue")
+    return with_latest_rate(amounts, rates)
+
+
+def order_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely resellers: the buyers and buyer-event pairs behind over 0.1% of all orders."""
+    orders = spark.read.schema(TICKET_ORDERS.schema).parquet(f"{data_dir}/ticket_orders.parquet")
+    return resellers(orders)
+
+
+def orders_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that remain when those equal in everything but their id count once."""
+    output_dir = scratch_path(spark, "orders_without_copies")
+    return drop_order_copies(spark, f"{data_dir}/ticket_orders.parquet", output_dir)
+
+
+def partner_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, each ticket partner's exact buyers of the last 7, 30 and 90 days."""
+    orders = spark.read.schema(TICKET_ORDERS.schema).parquet(f"{data_dir}/ticket_orders.parquet")
+    windows = {f"buyers_{n_days}d": n_days for n_days in (7, 30, 90)}
+    return rolling_distinct(orders, "user_id", "created_dt_msk", windows, by=["service_name"])
+
+
 def _boxes(orders: DataFrame) -> DataFrame:
     return box_stats(orders, ["revenue", "tickets_count"], ["currency_code"], slack=FENCE_SLACK)

@@ -221,3 +221,34 @@ PARTNER_RANK_TESTS = f"""
     SELECT *, CASE WHEN p_less IS NOT NULL THEN least(1, 2 * p_greater, 2 * p_less) END
         AS p_two_sided, p_two_sided < 0.05 AS reject
     FROM tails"""
+
+ORDERS_AS_OF_RATE = """
+    SELECT order_id, created_dt_msk, currency_code, revenue, data AS rate_date,
+        (created_dt_msk - data)::INT AS rate_age_days, curs / nullif(nominal, 0) AS unit_rate,
+        if(currency_code = 'rub', revenue, revenue * unit_rate) AS revenue_rub
+    FROM ticket_orders ASOF LEFT JOIN (FROM exchange_rates WHERE cdx != 'rub')
+        ON cdx = currency_code AND created_dt_msk >= data"""
+
+ORDER_HEAVY_HITTERS = """
+    SELECT dimension, member, count(*) AS n_orders, n_orders / n_all AS share
+    FROM (SELECT unnest(['buyer', 'buyer_event']) AS dimension,
+              unnest([user_id, user_id || ':' || event_id]) AS member,
+              (SELECT count(*) FROM ticket_orders) AS n_all
+          FROM ticket_orders)
+    GROUP BY dimension, member, n_all HAVING 1000 * n_orders > n_all"""
+
+ORDERS_WITHOUT_COPIES = """
+    SELECT min(order_id) AS order_id, * EXCLUDE (order_id), count(*) AS n_copies
+    FROM ticket_orders GROUP BY ALL"""
+
+PARTNER_ROLLING_BUYERS = """
+    SELECT service_name, today AS created_dt_msk,
+        count(DISTINCT user_id) FILTER (today - o.created_dt_msk < 7) AS buyers_7d,
+        count(DISTINCT user_id) FILTER (today - o.created_dt_msk < 30) AS buyers_30d,
+        count(DISTINCT user_id) FILTER (today - o.created_dt_msk < 90) AS buyers_90d
+    FROM (SELECT service_name, unnest(generate_series(min(created_dt_msk),
+              (SELECT max(created_dt_msk) FROM ticket_orders WHERE service_name NOTNULL),
+              INTERVAL 1 DAY))::DATE AS today
+          FROM ticket_orders GROUP BY service_name)
+    JOIN ticket_orders o USING (service_name)
+    WHERE o.created_dt_msk <= today GROUP BY service_name, today"""

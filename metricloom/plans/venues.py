@@ -23,6 +23,7 @@ from metricloom.operators.ranking import most_frequent, top_k
 from metricloom.operators.regression import Model, fit_linear
 from metricloom.operators.reshape import MEASURE, pivot_wide, stack_levels
 from metricloom.operators.significance import levene_test
+from metricloom.operators.spelling import distinct_spellings, edit_links, spelling_groups
 from metricloom.sources.reports import gather_findings, side_by_side, write_reports
 from metricloom.sources.schemas import VENUE_PRICES, VENUES
 from metricloom.sources.scratch import materialize, scratch_path
@@ -481,3 +482,28 @@ def venue_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = scratch_path(spark, "venue_rating_model")
     model.to_frame(spark).write.parquet(f"{output_dir}/weights")
     return expected_ratings(venues, model)
+
+
+# Entries that describe one venue in slightly different spellings.
+
+SPELLED = ("name", "address")
+MAX_EDITS = 2
+
+
+def as_spelled(venues: DataFrame) -> DataFrame:
+    """Lower-cased names and addresses, and the ``digits`` that tell neighbouring houses apart."""
+    digits = F.regexp_replace("address", "[^0-9]+", "").alias("digits")
+    return venues.select("id", *(F.lower(name).alias(name) for name in SPELLED), digits)
+
+
+def venue_misspelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the entries whose name and address are at most two edits apart, house numbers equal."""
+    venues = spark.read.schema(VENUES.schema).parquet(f"{data_dir}/venues.parquet")
+    return spelling_groups(as_spelled(venues), "id", SPELLED, MAX_EDITS, by=["digits"])
+
+
+def venue_misspelling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For an editor to review: each two spellings of a venue that are one or two edits apart."""
+    venues = spark.read.schema(VENUES.schema).parquet(f"{data_dir}/venues.parquet")
+    spellings = distinct_spellings(as_spelled(venues), "id", SPELLED, by=["digits"])
+    return edit_links(spellings, "id", SPELLED, MAX_EDITS, by=["digits"])

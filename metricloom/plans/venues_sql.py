@@ -141,3 +141,36 @@ MARKET_CONCLUSIONS = f"""
         (SELECT item FROM ({VENUE_BENCHMARKS}) WHERE benchmark = 'mean_bill'
          ORDER BY figure DESC, item LIMIT 1) AS dearest_district
     FROM clean"""
+
+# DuckDB measures edits in bytes. So each pair's characters are first numbered, in one byte each.
+_SPELLING_LINKS = """(
+    WITH entries AS (
+        SELECT id, string_split(lower(name), '') AS name,
+            string_split(lower(address), '') AS address,
+            regexp_replace(address, '[^0-9]', '', 'g') AS digits
+        FROM venues WHERE name NOTNULL AND address NOTNULL),
+    pairs AS (
+        SELECT a.id AS id_a, b.id AS id_b, [a.name, b.name, a.address, b.address] AS texts,
+            list_distinct(flatten(texts)) AS letters
+        FROM entries a JOIN entries b USING (digits)
+        WHERE a.id != b.id
+            AND abs(len(a.name) - len(b.name)) + abs(len(a.address) - len(b.address)) <= 2),
+    recoded AS (
+        SELECT id_a, id_b, list_transform(texts, lambda text: array_to_string(list_transform(
+            text, lambda c: if(c = '', '', chr(list_position(letters, c)))), '')) AS t
+        FROM pairs)
+    SELECT id_a, id_b, (levenshtein(t[1], t[2]) + levenshtein(t[3], t[4]))::INT AS distance
+    FROM recoded WHERE distance <= 2)"""
+
+VENUE_MISSPELLING_GROUPS = f"""
+    WITH RECURSIVE links AS MATERIALIZED {_SPELLING_LINKS},
+    reach(id, id_a) AS (
+        SELECT id, id FROM venues UNION SELECT id, id_b FROM reach JOIN links USING (id_a))
+    SELECT id, min(id_a) AS group_id, count(*) AS group_size,
+        (SELECT count(*) FROM links WHERE links.id_a = id) AS n_links
+    FROM reach GROUP BY id"""
+
+VENUE_MISSPELLING_PAIRS = f"""
+    WITH links AS MATERIALIZED {_SPELLING_LINKS},
+    copies AS (SELECT id_b FROM links WHERE distance = 0 AND id_a < id_b)
+    FROM links WHERE id_a < id_b AND id_a NOT IN (FROM copies) AND id_b NOT IN (FROM copies)"""

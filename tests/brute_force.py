@@ -1,6 +1,8 @@
 """Slow and obvious versions of the statistics that SQL cannot state."""
 
 import math
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -59,3 +61,16 @@ def logistic(score: np.ndarray) -> np.ndarray:
 
 def _penalty(x: np.ndarray) -> np.ndarray:
     return np.diag([0.0] + [1.0] * (x.shape[1] - 1))
+
+
+def exact_rank_test(first: list, second: list) -> tuple[float, Fraction, Fraction]:
+    """U and its two tails, by counting the subsets of the doubled mid-ranks with each sum."""
+    pooled, size = first + second, len(first)
+    ranks = [sum(2 * (y < x) + (y == x) for y in pooled) + 1 for x in pooled]
+    subsets = Counter({(0, 0): 1})
+    for rank in ranks:
+        subsets.update({(k + 1, total + rank): n for (k, total), n in subsets.items() if k < size})
+    seen, n_ways = sum(ranks[:size]), math.comb(len(pooled), size)
+    higher = sum(n for (k, total), n in subsets.items() if k == size and total >= seen)
+    lower = sum(n for (k, total), n in subsets.items() if k == size and total <= seen)
+    return (seen - size * (size + 1)) / 2, Fraction(higher, n_ways), Fraction(lower, n_ways)

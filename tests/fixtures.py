@@ -30,6 +30,8 @@ GUARANTEES = {
     "listings": (True, "listing_id"),
     "talks": (True, "talk_id"),
     "customer": (True, "c_custkey"),
+    "nation": (True, "n_nationkey"),
+    "region": (True, "r_regionkey"),
     "part": (True, "p_partkey"),
     "orders": (True, "o_orderkey"),
     "lineitem": (False, "l_orderkey"),

@@ -1,7 +1,8 @@
 """Queries that SQL cannot state, against brute force or against the bounds that they promise."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 
 from metricloom.plans import experiment, games, readers, startups, tickets, venues
-from metricloom.plans.experiment_sql import ENROLLED, RATE_COLUMNS
+from metricloom.plans.experiment_sql import ENROLLED, GOOD, RATE_COLUMNS
 from metricloom.plans.readers_sql import DISTINCT_READERS
 from metricloom.plans.startups_sql import STARTUP_COMPANIES_SPLIT
 from metricloom.plans.venues_sql import MARKET_CONCLUSIONS, VENUES_CLEAN
@@ -39,6 +40,21 @@ def binned_venues(data_dir: str) -> pd.DataFrame:
     return rows
 
 
+def test_experiment_exact_rank_tests(spark, data_dir):
+    days = f"""SELECT region, device, test_group, sum({GOOD}), count(*) FROM {ENROLLED}
+        WHERE region NOTNULL AND device NOTNULL GROUP BY region, device, test_group, session_date"""
+    samples, expected = defaultdict(lambda: {"A": [], "B": []}), []
+    for region, device, arm, n_good, n_rows in select(data_dir, days):
+        samples[region, device][arm].append(Fraction(n_good, n_rows))
+    for segment, arms in samples.items():
+        u, *tails = brute_force.exact_rank_test(arms["B"], arms["A"])
+        doubled = min(2 * min(tails), 1)
+        outcome = [*map(float, (*tails, doubled)), doubled < Fraction(1, 20)]
+        sizes = len(arms["A"]), len(arms["B"])
+        expected.append((*segment, *sizes, u, *(outcome if all(sizes) else [None] * 4)))
+    assert_same_rows(experiment.experiment_exact_rank_tests(spark, data_dir), expected)
+
+
 def test_venue_phik_matrix(spark, data_dir):
     rows = binned_venues(data_dir)
     found = sorted(venues.venue_phik_matrix(spark, data_dir).collect())

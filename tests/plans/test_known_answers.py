@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from metricloom.plans import commerce, conferences, housing, startups, tickets
+from metricloom.plans import commerce, conferences, housing, shop, startups, tickets
 from metricloom.plans.venues import clean_venues
 from metricloom.sources import schemas
 from tests.support import assert_same_rows, frame
@@ -160,3 +160,52 @@ def test_each_unknown_reaction_is_skipped_on_its_own(spark):
         ("speaker", "3", 1, 0, None, 1, 1, None, 3),
     ]
     assert_same_rows(conferences.audience_reactions(talks), expected)
+
+
+def test_every_length_of_talk_has_its_own_five_minute_band(spark):
+    talks = table(spark, schemas.TALKS, "duration_seconds", zip([299, 300, 3600, 148 * 60, 0]))
+    bands = conferences.length_distribution(conferences.usable_talks(talks))
+    assert_same_rows(bands.select("from_minutes", "n_talks"), [(0, 1), (5, 1), (60, 1), (145, 1)])
+
+
+def test_listings_by_time_on_the_market_by_month_and_by_their_rivals(spark):
+    rows = [
+        (1, "city", "Omsk", 100.0, 10.0, 1, JANUARY, JANUARY + timedelta(30)),
+        (2, "city", "Omsk", 300.0, 20.0, 3, JANUARY, FEBRUARY),
+        (3, "city", "Omsk", -1.0, 40.0, None, FEBRUARY, APRIL),
+        (4, "city", "Tara", 500.0, 0.0, 2, APRIL, None),
+        (5, "city", "Omsk", 900.0, 9.0, 2, FEBRUARY, JANUARY),
+    ]
+    columns = "listing_id zone locality price area rooms opened_on closed_on"
+    listings = housing.dated_listings(table(spark, schemas.LISTINGS, columns, rows))
+    segments = [
+        ("month", 1, 100, 10, 10, 1, 0.25),
+        ("quarter", 2, 300, 15, 30, 3, 0.5),
+        ("open", 1, 500, None, None, 2, 0.25),
+    ]
+    assert_same_rows(housing.duration_segments(listings).drop("zone"), segments)
+    months = [("opened", 1, 2, 12.5, 15), ("opened", 2, 1, None, 40), ("opened", 4, 1, None, None)]
+    months += [("closed", 1, 1, 10, 10), ("closed", 2, 1, 15, 20), ("closed", 4, 1, None, 40)]
+    assert_same_rows(housing.seasons(listings).drop("zone"), months)
+    rivals = [(1, 1, 1, 300, 1 / 3), (2, 1, 1, 100, 3), (3, 1, 1, 300, None), (4, 0, 0, None, None)]
+    assert_same_rows(housing.open_competition(listings).drop("locality", "opened_on"), rivals)
+
+
+def test_an_order_takes_the_latest_earlier_rate_and_never_a_later_one(spark):
+    quotes = [(FEBRUARY, 100, 20.0, "kzt"), (APRIL + timedelta(1), 10, 3.0, "kzt")]
+    rates = frame(spark, schemas.EXCHANGE_RATES.schema.toDDL(), quotes)
+    placed = [(JANUARY, "kzt"), (FEBRUARY, "kzt"), (APRIL, "kzt"), (APRIL, "rub"), (APRIL, "KZT")]
+    layout = "order_id long, created_dt_msk date, currency_code string, revenue double"
+    orders = frame(spark, layout, [(n, *order, 50.0) for n, order in enumerate(placed)])
+    converted = sorted(tickets.with_latest_rate(orders, rates).collect())
+    expected = [(None, None), (0, 10), (60, 10), (None, 50), (None, None)]
+    assert [(row.rate_age_days, row.revenue_rub) for row in converted] == expected
+
+
+def test_a_dashboard_whose_regions_do_not_add_up_is_refused(spark):
+    layout = "category string, month_start date, revenue double, magnitude double"
+    bought = frame(spark, layout, [(None, APRIL, 10.0, 30.0), ("tea", APRIL, 10.0, 30.0)])
+    cells = [("total", APRIL, 10.0), ("region", APRIL, 4.0), ("region", APRIL, 5.99)]
+    dashboard = frame(spark, "breakdown string, month_start date, revenue double", cells)
+    with pytest.raises(shop.TotalsMismatchError, match="region"):
+        shop.require_totals(dashboard, bought)

@@ -7,6 +7,7 @@ import pytest
 
 from metricloom import cli
 from metricloom.plans import startups
+from metricloom.plans import journeys_sql
 from metricloom.plans.conferences_sql import CONFERENCE_PROGRAMME_STUDY
 from metricloom.plans.experiment_sql import EXPERIMENT_STUDY
 from metricloom.plans.games import games_sorted_export
@@ -18,11 +19,15 @@ from metricloom.plans.startups_sql import (
     STARTUP_FUNDING_STUDY,
     USERNAME_KEY_OVERLAP,
 )
-from metricloom.plans.tickets_sql import BUYER_DEVICE_PIVOT, TICKET_DEMAND_STUDY
+from metricloom.plans.tickets_sql import (
+    BUYER_DEVICE_PIVOT,
+    ORDERS_WITHOUT_COPIES,
+    TICKET_DEMAND_STUDY,
+)
 from metricloom.plans.venues_sql import MARKET_CONCLUSIONS
 from metricloom.sources import tables
 from metricloom.streaming.sql import DAILY_ORDER_KPIS, MERGED_SESSIONS
-from tests.support import assert_matches_sql, configured, connect
+from tests.support import assert_matches_sql, assert_same_rows, configured, connect, select
 
 # Per command: the export for each input, the table with the outcome, and the statement for it.
 STUDIES = {
@@ -101,6 +106,36 @@ def test_study_runs_from_csv_exports(spark, sample_dir, tmp_path, command):
     assert_matches_sql(written.drop("strongest_driver"), sample_dir, statement)
 
 
+@pytest.mark.parametrize("schema_option", [[], ["--undeclared"]])
+def test_copies_are_dropped_from_an_untidy_order_export(spark, sample_dir, tmp_path, schema_option):
+    untidy = """(
+        SELECT order_id AS "Order No.", * EXCLUDE (order_id) REPLACE (
+            strftime(created_dt_msk, '%d.%m.%Y 00:00:00') AS created_dt_msk,
+            strftime(created_ts_msk, '%d.%m.%Y %H:%M:%S') AS created_ts_msk)
+        FROM ticket_orders)"""
+    path, output = export_csv(sample_dir, untidy, tmp_path / "orders.csv"), tmp_path / "out"
+    hints = ['--header-overrides={"Order No.": "order_id"}', "--date-spellings=dd.MM.yyyy HH:mm:ss"]
+    folders = [f"--orders-path={path}", f"--output-dir={output}"]
+    cli.main(["drop-order-copies", *folders, *hints, *schema_option])
+    expected = select(sample_dir, ORDERS_WITHOUT_COPIES)
+    assert_same_rows(spark.read.parquet(str(output / "orders")), expected)
+    (loss,) = pq.read_table(output / "row_loss").to_pylist()
+    assert loss["n_dropped"] == sum(row[-1] - 1 for row in expected) > 0
+
+
+def test_the_journey_study_runs_from_a_csv_export(spark, sample_dir, tmp_path):
+    path, output = export_csv(sample_dir, "events", tmp_path / "events.csv"), tmp_path / "out"
+    cli.main(["journey-study", f"--events-path={path}", f"--output-dir={output}"])
+    expected = f"""
+        SELECT count(*) AS n_sessions, avg(duration_seconds) AS mean_seconds,
+            (SELECT sum(n_users) FILTER (stage_no = 4) / sum(n_users) FILTER (stage_no = 1)
+             FROM ({journeys_sql.SIGNUP_CONVERSION_FUNNEL})) AS conversion,
+            (SELECT count(touch_id) / count(*) FROM ({journeys_sql.PURCHASE_ATTRIBUTION}))
+                AS attributed_share
+        FROM ({journeys_sql.EVENT_SESSIONS})"""
+    assert_matches_sql(spark.read.parquet(str(output / "conclusions")), sample_dir, expected)
+
+
 def test_the_command_line_can_split_one_file_over_tasks(spark, sample_dir, tmp_path, monkeypatch):
     n_tasks, store = [], tables.materialize
 
