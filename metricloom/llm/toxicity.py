@@ -133,7 +133,6 @@ def fit_chain(
     examples: DataFrame,
     categories: Sequence[str],
     max_rows: int = 20_000,
-    max_terms: int = 20_000,
     folds: int = 4,
     seed: int = 0,
     text: str = "text",
@@ -141,7 +140,8 @@ def fit_chain(
     """Fit one link per category, in order, on at most ``max_rows`` labelled texts.
 
     ``categories`` name boolean or 0/1 columns. A row whose label is null is left out of that link
-    only. Equal texts share a fold. A link without any positive example rejects nothing.
+    only. Equal texts share a fold. A link without any positive example rejects nothing. The
+    vocabulary has every term of those texts that is clearly commoner in some category.
     """
     labels = F.array(*(F.col(name).cast("boolean").cast("double") for name in categories))
     described = examples.select(
@@ -150,7 +150,8 @@ def fit_chain(
         map_texts(text, _term_lists, "array<int>").alias("terms"),
     )
     stored = materialize(described)
-    vocabulary = _shortlist(stored, len(categories), max_terms)
+    chosen = F.broadcast(bounded_sample(stored.select("key"), "key", max_rows, seed))
+    vocabulary = _shortlist(stored.join(chosen, "key", "left_semi"), len(categories))
 
     def to_columns(lists: pa.Array) -> pa.Array:
         hashes, lengths = from_lists(lists)
@@ -191,7 +192,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``p_<category>`` for each link, and ``is_toxic`` if any of them exceeds ``threshold``.
 
-    Every row is scored on its own, so repeated rows agree. A null text is scored as an empty one.
+    Every row is scored on its own and by its whole text, so repeated rows agree. A null text is
+    scored as an empty one. A probability that ties with the threshold does not exceed it.
     """
     scores = _scores(chain, text)
     added = {f"p_{name}": scores[place] for place, name in enumerate(chain.categories)}
@@ -251,8 +253,8 @@ def _presence(rows: np.ndarray, hashes: np.ndarray, n_rows: int, known: np.ndarr
     return Presence(rows[found], columns[found], n_rows, len(known))
 
 
-def _shortlist(examples: DataFrame, n_categories: int, max_terms: int) -> np.ndarray:
-    """The terms that are most clearly commoner in some category than outside it, sorted."""
+def _shortlist(examples: DataFrame, n_categories: int) -> np.ndarray:
+    """All terms that are clearly commoner in some category than outside it, sorted."""
     labels = [F.col("labels")[place] for place in range(n_categories)]
     rates = examples.agg(*map(F.avg, labels)).first()
     evidence = [F.lit(0.0), F.lit(0.0)]
@@ -265,11 +267,8 @@ def _shortlist(examples: DataFrame, n_categories: int, max_terms: int) -> np.nda
     named_labels = (label.alias(f"label{place}") for place, label in enumerate(labels))
     uses = examples.select(F.explode("terms").alias("term"), *named_labels)
     weighed = uses.groupBy("term").agg(F.greatest(*evidence).alias("evidence"))
-    best = (
-        weighed.where(F.col("evidence") >= _SHORTLIST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-    )
-    return np.sort(best.limit(max_terms).toArrow()["term"].to_numpy())
+    telling = weighed.where(F.col("evidence") >= _SHORTLIST_EVIDENCE)
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _log_ratio(seen: Column, expected: Column) -> Column:

@@ -1,12 +1,16 @@
 """The classifier chain, on made-up rude texts and on held-out labels."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from metricloom.llm import toxicity
+from metricloom.llm.arrays import plain_words
 from metricloom.llm.toxicity import Presence
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -17,7 +21,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 LAYOUT = "text string, rude int, menacing int, severe int"
 
@@ -70,6 +74,53 @@ def test_without_toxic_examples_nothing_is_rejected(spark, rows):
     assert toxicity.drop_toxic(documents(spark, ["grobnik", None]), blank).count() == 2
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    rude = " ".join(f"z{n:x}" for n in range(25_000))
+    rows = [(f"{rude} {n}", 1, 0, 0) for n in range(8)]
+    rows += [(f"calm {n}", 0, 0, 0) for n in range(40)]
+    assert len(toxicity.fit_chain(frame(spark, LAYOUT, rows), ["rude"]).vocabulary) >= 25_000
+
+
+def test_probabilities_equal_a_plain_walk_along_the_chain(spark, chain):
+    def even_hash(word):
+        (term,) = plain_words(pa.array([word])).hashes().astype(np.int32)
+        return int(term) & ~1
+
+    texts = ["w1 w2", "Grobnik, grobniks!", "zarpa w7 zarpa", "zarpa GROBNIK12 w3", ""]
+    columns, expected = {int(term): n for n, term in enumerate(chain.vocabulary)}, []
+    for doc_id, text in enumerate(texts):
+        words = re.findall(r"\w+", text.lower())
+        uses = Counter(words + [w[:n] for w in words for n in toxicity.STEM_BYTES if len(w) > n])
+        terms = {even_hash(w) + again for w, n in uses.items() for again in range(min(n, 2))}
+        inputs = [1.0]
+        for link in chain.links:
+            margin = sum(link[columns[term]] for term in terms & columns.keys())
+            inputs.append(1 / (1 + np.exp(-margin - link[len(columns) :] @ inputs)))
+        expected.append((doc_id, text, *inputs[1:], max(inputs[1:]) > 0.5))
+    assert_same_rows(toxicity.score_toxicity(documents(spark, texts), chain), expected)
+
+
+def test_the_weights_of_a_link_are_those_that_newton_s_method_finds():
+    rng = np.random.default_rng(1)
+    matrix = np.column_stack([rng.random((300, 5)) < 0.3, np.ones(300)])
+    truth, spread = rng.random(300) < 0.1 + 0.6 * matrix[:, 0], np.arange(1.0, 7.0)
+    weights = np.zeros(6)
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-matrix @ weights))
+        curvature = matrix.T * chances * (1 - chances) @ matrix + np.diag(spread**-2)
+        weights -= np.linalg.solve(curvature, (chances - truth) @ matrix + weights / spread**2)
+    terms = Presence(*np.nonzero(matrix[:, :5]), 300, 5)
+    fitted = toxicity.fit_logistic(terms, matrix[:, 5:], truth, np.ones(300), spread)
+    assert fitted == pytest.approx(weights, abs=0.01)
+
+
+def test_a_probability_that_ties_with_the_threshold_keeps_its_document(spark, chain):
+    docs = documents(spark, ["zarpa"])
+    highest = max(toxicity.score_toxicity(docs, chain).first()[2:-1])
+    kept = [toxicity.drop_toxic(docs, chain, at).count() for at in (highest, highest - 1e-9)]
+    assert kept == [1, 0]
+
+
 def test_held_out_documents_are_judged_right(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
