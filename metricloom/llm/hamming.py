@@ -59,19 +59,21 @@ def nearest_codes(
     Returns ``query_id``, ``rank`` from 1, ``neighbour_id`` and ``distance``. Ties go to the smaller
     id. With ``skip_own``, a query does not find the row that has its id. On both sides a null id or
     a null or empty code takes no part, and a repeated id counts once, with its smallest code. Codes
-    of another length than the commonest take no part either.
+    of each length are searched among themselves.
     """
     share_package()
     rows, queries = (_one_code_per_id(side, row_id, code) for side in (rows, queries))
-    n_wanted = k + skip_own
+    n_wanted, length = k + skip_own, F.length("code").alias("n_bytes")
     rows = materialize(first_copies(rows, "code", n_wanted).drop("copy"))
-    lengths = rows.groupBy(F.length("code").alias("n_bytes")).count()
-    n_bytes, n_rows = lengths.orderBy(F.desc("count"), "n_bytes").first() or (1, 0)
-    rows, queries = (side.where(F.length("code") == n_bytes) for side in (rows, queries))
-
-    layout = _Layout.for_index(8 * n_bytes, n_rows, cell_rows)
     distinct = materialize(queries.groupBy("code").agg(F.min("id").alias("query_id")))
-    answers = _search(*_build_index(rows, layout, cell_rows), layout, distinct, n_wanted)
+    sizes = rows.groupBy(length).count().join(distinct.select(length).distinct(), "n_bytes")
+
+    answers = _unanswered(distinct, 0).limit(0)
+    for n_bytes, n_rows in sizes.collect():
+        codes, asked = (side.where(F.length("code") == n_bytes) for side in (rows, distinct))
+        layout = _Layout.for_index(8 * n_bytes, n_rows, cell_rows)
+        index = _build_index(codes, layout, cell_rows)
+        answers = answers.unionByName(_search(*index, layout, asked, n_wanted))
     return ranked_neighbours(queries.join(answers, "code"), k, skip_own)
 
 
@@ -139,12 +141,7 @@ def _search(
     index: DataFrame, cells: DataFrame, layout: _Layout, queries: DataFrame, k: int
 ) -> DataFrame:
     """Each query with its ``nearest``, in passes until its steps have covered its ``bound``."""
-    pending = queries.select(
-        "query_id",
-        "code",
-        F.array().cast(_HIT_LIST).alias("nearest"),
-        F.lit(layout.n_bits).alias("bound"),
-    )
+    pending = _unanswered(queries, layout.n_bits)
     finished, steps = pending.limit(0), range(layout.n_segments)
     while n_pending := pending.count():
         routed = pending.drop("nearest").mapInArrow(partial(_route, layout, steps), _ROUTED)
@@ -159,6 +156,11 @@ def _search(
     return finished
 
 
+def _unanswered(queries: DataFrame, n_bits: int) -> DataFrame:
+    nothing = F.array().cast(_HIT_LIST).alias("nearest")
+    return queries.select("query_id", "code", nothing, F.lit(n_bits).alias("bound"))
+
+
 def _in_cells(batch: pa.RecordBatch, segment: int, prefixes: np.ndarray) -> pa.RecordBatch:
     segments = pa.array(np.full(len(batch), segment, np.int32))
     return batch.append_column("segment", segments).append_column("prefix", pa.array(prefixes))

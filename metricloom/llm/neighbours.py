@@ -14,6 +14,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +116,10 @@ class CurveSearch:
 
 @dataclass(frozen=True)
 class Neighbours:
-    """The result, the rows read on each side of a query per curve, and the probes' recall."""
+    """The result, the rows read on each side of a query per curve, and the probes' recall.
+
+    If vectors have several lengths, these are the widest window and the lowest recall.
+    """
 
     rows: DataFrame
     window: int
@@ -132,20 +136,38 @@ def nearest_vectors(
     """For each row that ``is_query``, the ``k`` nearest other rows found; all if there are fewer.
 
     The rows are ``query_id``, ``rank`` from 1, ``neighbour_id`` and the exact ``distance`` as a
-    double. Ties go to the smaller id. No part is taken by null ids, by vectors that are null, zero
-    or hold a null or non-finite value, or by those of another length than the commonest. A repeated
-    id counts once, with its smallest vector.
+    double. Ties go to the smaller id. No part is taken by null ids, or by vectors that are null,
+    zero or hold a null or non-finite value. Vectors of each length are searched among themselves.
+    A repeated id counts once, with its smallest vector.
     """
     share_package()
-    usable, n_wanted = materialize(_usable(df, is_query, row_id, vector)), search.k + 1
-    rows = materialize(first_copies(usable.drop("is_query"), "vector", n_wanted))
-    lengths = rows.groupBy(F.size("vector").alias("width")).count()
-    width, n_rows = lengths.orderBy(F.desc("count"), "width").first() or (0, 0)
-    rows, queries = rows.where(F.size("vector") == width), usable.where(F.col("is_query"))
-    distinct = materialize(rows.where(F.col("copy") == 1).join(queries, "vector", "left_semi"))
-    if not (n_queries := distinct.count()):
-        return Neighbours(empty_table(df.sparkSession, StructType.fromDDL(_RESULT)), 0, 1.0)
+    usable = materialize(_usable(df, is_query, row_id, vector))
+    rows = materialize(first_copies(usable.drop("is_query"), "vector", search.k + 1))
+    queries, length = usable.where(F.col("is_query")), F.size("vector")
+    asked = queries.select("vector").distinct()
+    distinct = materialize(rows.where(F.col("copy") == 1).join(asked, "vector", "left_semi"))
+    n_rows, n_queries = (dict(side.groupBy(length).count().collect()) for side in (rows, distinct))
+
+    found = [Neighbours(empty_table(df.sparkSession, StructType.fromDDL(_RESULT)), 0, 1.0)]
+    for width in (width for width in n_queries if n_rows[width] > 1):
+        sides = (side.where(length == width) for side in (rows, queries, distinct))
+        found.append(_search_one_length(*sides, width, (n_rows[width], n_queries[width]), search))
+    return Neighbours(
+        reduce(DataFrame.unionByName, (part.rows for part in found)),
+        max(part.window for part in found),
+        min(part.recall for part in found),
+    )
 
+
+def _search_one_length(
+    rows: DataFrame,
+    queries: DataFrame,
+    distinct: DataFrame,
+    width: int,
+    counts: tuple[int, int],
+    search: CurveSearch,
+) -> Neighbours:
+    (n_rows, _), n_wanted = counts, search.k + 1
     positions = materialize(_positions(rows, width, n_rows, search))
     probes = bounded_sample(distinct, "id", search.probe_queries, search.seed)
     gaps = _gaps(materialize(_exact(rows, probes, width, n_wanted)), positions)
@@ -154,7 +176,7 @@ def nearest_vectors(
     recall = float((gaps <= window).mean()) if len(gaps) else 1.0
     logger.info("windows of 2 x %d among %d rows give a recall of %.3f", window, n_rows, recall)
 
-    meetings = _meet_in_windows(rows, distinct, positions, (n_rows, n_queries), window, search)
+    meetings = _meet_in_windows(rows, distinct, positions, counts, window, search)
     hits = meetings.applyInArrow(_window_scorer(window, width, n_wanted), _HITS)
     answers = _as_queries(distinct).join(nearest_per_query(hits, n_wanted), "query_id")
     return Neighbours(ranked_neighbours(queries.join(answers, "vector"), search.k), window, recall)

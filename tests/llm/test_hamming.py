@@ -17,7 +17,7 @@ def brute_force(rows, queries, k, skip_own=True):
         found = sorted(
             ((int.from_bytes(query) ^ int.from_bytes(code)).bit_count(), row_id)
             for row_id, code in rows
-            if not (skip_own and row_id == query_id)
+            if len(code) == len(query) and not (skip_own and row_id == query_id)
         )
         yield from ((query_id, rank, n, d) for rank, (d, n) in enumerate(found[:k], 1))
 
@@ -38,8 +38,8 @@ def test_random_clustered_and_copied_codes(spark, monkeypatch, n_bytes, cell_row
 
 @pytest.mark.parametrize("skip_own", [True, False])
 def test_odd_rows_take_no_part_and_a_small_table_is_returned_whole(spark, skip_own):
-    usable = [(1, b"\x00"), (2, b"\xff"), (3, b"\x0f")]
-    odd = [(1, b"\x00"), (3, b"\xf0"), (4, None), (5, b""), (None, b"\x00"), (6, b"\x00\x00")]
+    usable = [(1, b"\x00"), (2, b"\xff"), (3, b"\x0f"), (6, b"\x00\x00"), (7, b"\x00\x01")]
+    odd = [(1, b"\x00"), (3, b"\xf0"), (4, None), (5, b""), (None, b"\x00")]
     table = with_clashing_columns(frame(spark, LAYOUT, usable + odd))
     found = nearest_codes(table, table, skip_own=skip_own)
     assert_same_rows(found, brute_force(usable, usable, 10, skip_own))

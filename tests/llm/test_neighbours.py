@@ -59,3 +59,9 @@ def test_odd_vectors_take_no_part_and_a_small_table_is_returned_whole(spark):
 @pytest.mark.parametrize("is_query", [True, False])
 def test_a_lone_vector_has_no_neighbours(spark, is_query):
     assert nearest_vectors(frame(spark, LAYOUT, [(1, [2.0])]), F.lit(is_query)).rows.isEmpty()
+
+
+def test_a_query_of_a_rare_length_is_answered_among_vectors_of_that_length(spark):
+    rows = [(n, [float(n), 1.0]) for n in range(1, 40)] + [(0, [1.0]), (50, [3.0]), (60, [-2.0])]
+    found = nearest_vectors(frame(spark, LAYOUT, rows), F.col("vec_id") <= 1, CurveSearch(k=2))
+    assert_same_rows(found.rows, [(0, 1, 50, 2), (0, 2, 60, 3), (1, 1, 2, 1), (1, 2, 3, 2)])
