@@ -8,20 +8,21 @@ Why a window is enough: a run of tokens is the BPE of its bytes exactly if every
 it are the BPE of theirs, because the first merge across any border would also happen in that pair
 alone. So if the window has a token in common with the old encoding, the old tokens beyond it and
 the new ones within it form a valid run. That token must lie far enough from both cuts that they
-cannot have moved a border of the split pattern near it. The window doubles until each side has one.
+cannot have moved a border of the split pattern near it. The window grows until each side has one.
 """
 
 import base64
 import os
 import struct
 from collections.abc import Callable, Mapping
-from functools import cached_property, reduce
-from itertools import accumulate, pairwise
+from functools import cache, cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +38,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Whether that pattern splits at some place depends on at most four characters on either side.
 _PATTERN_CONTEXT = 16
 
-_LONGEST_WINDOW = 2**14
+_WINDOW_GROWTH = 8
+# A match of the pattern so long that tiktoken's own search for it could overflow its stack.
+_LONG_BLANK = regex.compile(r"((?<!\s)\s{32768,}(?!\S))")
 _LEAF_TOKENS = 256
 
 
 class BytePairTokenizer:
     """Column functions that encode and decode whole texts, in one pass without a shuffle.
 
-    A null text is empty and null ids decode to nothing. No string is a special token. Ids come as
-    ``array<int>`` or, if ``packed``, as the little-endian 32-bit integers that data loaders map.
+    A null text is empty and null ids decode to nothing. Repeated rows get the same ids, and copies
+    that lie side by side are encoded once. No string is a special token. Ids come as ``array<int>``
+    or, if ``packed``, as the little-endian 32-bit integers that data loaders map.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int], leaf_bytes: int = 2048):
@@ -57,19 +61,41 @@ class BytePairTokenizer:
         codec = self._codec
 
         def encode_all(texts: pa.Array) -> pa.Array:
-            ids = [codec.value.encode(data) for data in texts.cast(pa.large_binary()).to_pylist()]
+            coded = texts.cast(pa.large_binary()).dictionary_encode()
+            ids = list(map(codec.value.encode, coded.dictionary.to_pylist()))
             if packed:
-                return pa.array([struct.pack(f"<{len(row)}I", *row) for row in ids], pa.binary())
-            return pa.array(ids, pa.list_(pa.int32()))
+                ids = [struct.pack(f"<{len(row)}I", *row) for row in ids]
+            distinct = pa.array(ids, pa.binary() if packed else pa.list_(pa.int32()))
+            return distinct.take(coded.indices)
 
         return map_texts(text, encode_all, "binary" if packed else "array<int>", inline=False)
 
+    def counter(self) -> Callable[[pa.Array], np.ndarray]:
+        """For code that already has texts in a task: a function that counts their tokens."""
+        codec = self._codec
+
+        def count(texts: pa.Array) -> np.ndarray:
+            data = texts.cast(pa.large_binary()).to_pylist()
+            return np.array([len(codec.value.encode(text)) for text in data], np.int64)
+
+        return count
+
     def decode(self, ids: ColumnOrName, packed: bool = False) -> Column:
         """The bytes that the ids stand for. An id that is null or unknown fails the job."""
         codec = self._codec
         return map_ids(ids, lambda *runs: codec.value.decode(*runs), "binary", packed)
 
 
+@cache
+def standard_tokenizer(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairTokenizer:
+    """The tokenizer of ``RANK_FILE`` in the folder, by default the one named by TOKENIZER_DIR.
+
+    A session gets it once, so that its workers hold the vocabulary once for all their jobs.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+    return BytePairTokenizer(spark, read_ranks(path))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Load a local rank file, whose lines each hold a token in Base64 and its rank."""
     with open(path, "rb") as lines:
@@ -122,15 +148,13 @@ class TreeCodec:
         """Encode a short stretch directly."""
         return Encoded(data, self._leaves.encode_ordinary(data.decode()))
 
-    def join(
-        self, left: Encoded, right: Encoded, encode: Callable[[bytes], Encoded] | None = None
-    ) -> Encoded:
+    def join(self, left: Encoded, right: Encoded) -> Encoded:
         """The encoding of both stretches together."""
-        reach = self._margin + 2 * _PATTERN_CONTEXT
+        back = ahead = self._margin + 2 * _PATTERN_CONTEXT
         while True:
-            before = left.data[_character_start(left.data, len(left.data) - reach) :]
-            after = right.data[: _character_start(right.data, reach)]
-            window = (encode or self._window)(before + after).ids
+            before = left.data[_character_start(left.data, len(left.data) - back) :]
+            after = right.data[: _character_start(right.data, ahead)]
+            window = self._window(before + after)
             leftwards, rightwards = left.ids[: -len(before) - 1 : -1], right.ids[: len(after)]
             head = self._splice(leftwards, window[::-1], len(left.data), before, after)
             tail = self._splice(rightwards, window, len(right.data), after, before)
@@ -140,25 +164,37 @@ class TreeCodec:
                 ids += window[head_dropped : len(window) - tail_dropped]
                 ids += right.ids[right_replaced:]
                 return Encoded(left.data + right.data, ids)
-            reach *= 2
+            back *= 1 if head else _WINDOW_GROWTH
+            ahead *= 1 if tail else _WINDOW_GROWTH
 
     @cached_property
     def _leaves(self) -> tiktoken.Encoding:
+        return self._encoding(SPLIT_PATTERN)
+
+    @cached_property
+    def _blanks(self) -> tiktoken.Encoding:
+        return self._encoding(r"\s+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding(
-            "leaves", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            "leaves", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
         )
 
     def _reduce(self, data: bytes) -> Encoded:
+        """Halve by whole leaves. In a long run of one character, most seams then settle at once."""
         if len(data) <= self._leaf_bytes:
             return self.leaf(data)
-        seam = _character_start(data, len(data) // 2)
+        n_leaves = -(-len(data) // self._leaf_bytes)
+        seam = _character_start(data, n_leaves // 2 * self._leaf_bytes)
         return self.join(self._reduce(data[:seam]), self._reduce(data[seam:]))
 
-    def _window(self, data: bytes) -> Encoded:
-        """In a long run of one character no seam settles, so such a window is folded in parts."""
-        cuts = [_character_start(data, place) for place in range(0, len(data) + 1, _LONGEST_WINDOW)]
-        parts = (self.leaf(data[start:end]) for start, end in pairwise([*cuts, len(data)]))
-        return reduce(lambda done, part: self.join(done, part, self.leaf), parts)
+    def _window(self, data: bytes) -> list[int]:
+        if len(data) <= self._leaf_bytes:
+            return self.leaf(data).ids
+        ids = []
+        for number, part in enumerate(_LONG_BLANK.split(data.decode())):
+            ids += (self._blanks if number % 2 else self._leaves).encode_ordinary(part)
+        return ids
 
     def _splice(
         self, old: list[int], window: list[int], n_bytes: int, near: bytes, far: bytes
@@ -192,8 +228,7 @@ def byte_pair_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    tokenizer = BytePairTokenizer(spark, ranks)
+    tokenizer = standard_tokenizer(spark, tokenizer_dir)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     encoded = docs.select("doc_id", tokenizer.encode("text", packed=True).alias("ids"))
     return encoded.select(

@@ -52,6 +52,21 @@ def test_a_seam_in_a_long_run_moves_all_tokens_after_it(unit):
     assert TreeCodec(RANKS, leaf_bytes=1001).encode(text.encode()) == WHOLE.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("unit", ["a", "漢", "abc"])
+def test_a_run_of_megabytes_is_encoded_only_a_few_times_over(monkeypatch, unit):
+    codec, text, sizes = TreeCodec(RANKS, leaf_bytes=2048), "x" + unit * 700_000, []
+    window = codec._window
+    monkeypatch.setattr(codec, "_window", lambda data: sizes.append(len(data)) or window(data))
+    assert codec.encode(text.encode()) == WHOLE.encode_ordinary(text)
+    assert sum(sizes) < 10 * len(text.encode())
+
+
+def test_more_white_space_than_the_library_can_split_makes_the_round_trip():
+    codec, data = TreeCodec(RANKS, leaf_bytes=2048), b"x" + b" " * 2_500_000 + b"y"
+    ids = np.array(codec.encode(data))
+    assert codec.decode(ids, np.array([len(ids)])).to_pylist() == [data]
+
+
 def test_a_word_that_no_merges_build_still_gets_its_own_id():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b" " + b"q" * 40: 256}
     codec, word = TreeCodec(ranks, leaf_bytes=8), b" " + b"q" * 40
