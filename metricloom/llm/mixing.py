@@ -1,15 +1,17 @@
 """Mix a corpus to target domain weights when documents belong to domains only by degree.
 
 A document with t tokens, posteriors p and sampling rate r brings ``r * t * p`` tokens to the
-domains. Projected gradient descent finds rates from 0 to ``max_rate`` whose totals are closest to
-the targets in the least-squares sense. Residuals are weighed by the inverse of the domains' overlap
+domains. Projected gradient descent finds the nonnegative rates whose totals are closest to the
+targets in the least-squares sense. Residuals are weighed by the inverse of the domains' overlap
 matrix, so a full step is exact unless it hits a bound.
 
-Each iteration is one distributed sum over a narrow table. A rate is a function of the posteriors
-and of the few numbers of each step so far, so no per-document state is stored or joined back.
+Texts are classified once, and each iteration is one distributed sum over the stored posteriors. A
+rate is a function of those and of the few numbers of each step so far, so no per-document state is
+rewritten or joined back.
 """
 
 import logging
+import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -22,11 +24,15 @@ from metricloom.functions.columns import quoted
 from metricloom.functions.draws import uniform_draw
 from metricloom.functions.optimize import minimize
 from metricloom.llm.arrays import Words, from_rows, map_texts, spaced_words, to_rows, to_structs
+from metricloom.llm.byte_pairs import BytePairTokenizer, standard_tokenizer
 from metricloom.llm.frames import bounded_sample, labelled_sample, unused_name
 from metricloom.sources.scratch import materialize
 
 # A softmax classifier that gives each text a posterior over domains.
 
+# Gives the number of tokens in each of a few texts.
+Counter = Callable[[pa.Array], np.ndarray]
+
 _WORD_BUCKETS = 512
 _N_FEATURES = _WORD_BUCKETS + 256 + 1
 _WEIGHT_SPREAD = 3.0
@@ -46,14 +52,18 @@ class DomainModel:
         margins = np.einsum("tf,df->td", _features(words, len(texts)), self.weights.T.copy())
         return np.bincount(words.texts, minlength=len(texts)), softmax(margins)
 
-    def describe(self, text: str = "text") -> Column:
-        """A struct of the text's ``n_words`` and its ``posteriors``. A null text is empty."""
+    def describe(self, text: str = "text", count: Counter | None = None) -> Column:
+        """A struct of the text's ``posteriors`` and ``n_tokens``: its words, unless ``count`` says.
+
+        A null text is empty.
+        """
 
         def describe_all(texts: pa.Array) -> pa.Array:
             n_words, posteriors = self.classify(texts)
-            return to_structs(n_words=n_words, posteriors=to_rows(posteriors))
+            n_tokens = count(texts) if count else n_words
+            return to_structs(n_tokens=n_tokens, posteriors=to_rows(posteriors))
 
-        return map_texts(text, describe_all, "struct<n_words long, posteriors array<double>>")
+        return map_texts(text, describe_all, "struct<n_tokens long, posteriors array<double>>")
 
 
 def fit_domain_model(
@@ -127,17 +137,30 @@ TARGET_WEIGHTS = {"en": 0.45, "de": 0.19, "fr": 0.19, "es": 0.14, LOW_QUALITY: 0
 _RIDGE = 1e-6
 
 
+@dataclass(frozen=True)
+class Classified:
+    """Stored documents. The column named ``membership`` holds ``n_tokens`` and ``posteriors``."""
+
+    rows: DataFrame
+    membership: str
+    domains: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates, as the steps that lead to them; and per domain, tokens wanted and expected."""
 
-    model: DomainModel
     start_rate: float
     max_rate: float
     wanted: np.ndarray
     expected: np.ndarray
     steps: tuple[np.ndarray, ...] = ()
 
+    @property
+    def miss(self) -> float:
+        """The widest gap between expected and wanted tokens, as a share of all that are wanted."""
+        return float(np.abs(self.expected - self.wanted).max(initial=0) / max(self.wanted.sum(), 1))
+
     def replay(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's rate after all steps, and the point ahead of it where the next step starts."""
         rates = ahead = np.full(len(posteriors), min(self.start_rate, self.max_rate), float)
@@ -147,90 +170,108 @@ class Mixture:
         return rates, ahead
 
 
-def fit_mixture(
+def classify(
     docs: DataFrame,
     model: DomainModel,
+    tokens: str | Counter | None = None,
+    keep_text: bool = True,
+    text: str = "text",
+) -> Classified:
+    """Give every row its posteriors, from its whole text however long, and store the result.
+
+    ``tokens`` counts the tokens of texts, or names a column of counts in which null is 0. Without
+    it, words count as tokens. If only the rates are wanted, ``keep_text=False`` stores no texts.
+    """
+    if isinstance(tokens, str):
+        given = F.coalesce(quoted(tokens), F.lit(0)).cast("long")
+        membership = model.describe(text).withField("n_tokens", given)
+    else:
+        membership = model.describe(text, tokens)
+    name = unused_name(docs, "membership")
+    rows = docs.withColumn(name, membership)
+    return Classified(materialize(rows if keep_text else rows.drop(text)), name, model.domains)
+
+
+def fit_mixture(
+    corpus: Classified,
     weights: Mapping[str, float],
     size: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-4,
-    max_steps: int = 100,
-    tokens: str | None = None,
-    text: str = "text",
+    max_steps: float = math.inf,
 ) -> Mixture:
     """Fit rates that give ``size`` times the corpus's tokens, shared out by ``weights``.
 
-    ``tokens`` names a column of counts, in which null is 0; without it, words count as tokens.
-    Weights are scaled to add up to one over the model's domains, and a domain without one gets 0.
-    If none of them has any, all rates equal ``size``. Targets that no rates can meet within
-    ``tolerance`` of all tokens are approached and logged.
+    A domain without a weight keeps the share that it has; give it 0 to drop it. The others divide
+    the rest in proportion to their weights, and weights of unknown domains are ignored. The descent
+    ends when the targets are met within ``tolerance``, or when it no longer moves because no rates
+    can meet them. Then the result's ``miss`` says by how much. Rates and steps have no upper bound
+    unless one is given.
     """
-    if min([size, max_rate, *weights.values()]) < 0:
-        raise ValueError("weights, size and max_rate must not be negative")
-    n_domains = len(model.domains)
-    described = model.describe(text)
-    length = F.coalesce(tokens, F.lit(0)) if tokens else described["n_words"]
-    members = materialize(
-        docs.select(length.alias("n_tokens"), described["posteriors"].alias("posteriors"))
-    )
+    if min([size, max_rate, *weights.values()]) < 0 or tolerance <= 0:
+        raise ValueError("weights, size and max_rate must not be negative, and tolerance not 0")
+    members, n_domains = corpus.rows.select(f"{corpus.membership}.*"), len(corpus.domains)
     overlap = _token_sums(members, n_domains, n_domains, lambda posteriors: posteriors.T)
-    n_tokens = overlap.sum()
-    shares = np.array([weights.get(domain, 0.0) for domain in model.domains])
-    natural = size * overlap.sum(axis=0)
-    if not (n_tokens and shares.sum()):
-        return Mixture(model, size, max_rate, natural, natural)
+    n_tokens, natural = overlap.sum(), overlap.sum(axis=0)
+    is_listed = np.array([domain in weights for domain in corpus.domains], bool)
+    shares = np.array([weights.get(domain, 0.0) for domain in corpus.domains])
+    divided = natural[is_listed].sum() * shares / (shares.sum() or 1)
+    ahead = min(size, max_rate) * natural
+    mixture = Mixture(size, max_rate, size * np.where(is_listed, divided, natural), ahead)
 
-    mixture = Mixture(model, size, max_rate, size * n_tokens * shares / shares.sum(), natural)
     overlap += _RIDGE * n_tokens * np.eye(n_domains)
-    ahead = min(size, max_rate) / size * natural if size else natural
-    for _ in range(max_steps):
+    while mixture.miss > tolerance and len(mixture.steps) < max_steps:
         step = np.linalg.solve(overlap, ahead - mixture.wanted)
         mixture, before = replace(mixture, steps=(*mixture.steps, step)), mixture.expected
         expected, ahead = _token_sums(members, n_domains, 2, mixture.replay)
         mixture = replace(mixture, expected=expected)
-        if np.abs(expected - mixture.wanted).max() <= tolerance * size * n_tokens:
-            return mixture
         if np.abs(expected - before).max() <= tolerance * size * n_tokens / 100:
             break
-    logger.warning("%s get %s tokens, not %s", model.domains, mixture.expected, mixture.wanted)
+    if mixture.miss > tolerance:
+        logger.warning("%s get %s tokens, not %s", corpus.domains, mixture.expected, mixture.wanted)
     return mixture
 
 
 def with_rates(
-    docs: DataFrame, mixture: Mixture, seed: int = 0, doc_id: str = "doc_id", text: str = "text"
+    corpus: Classified, mixture: Mixture, seed: int = 0, doc_id: str = "doc_id"
 ) -> DataFrame:
-    """Add the words as ``n_tokens``, ``posteriors`` by domain, ``rate`` and the ``n_copies`` drawn.
+    """Add ``n_tokens``, ``posteriors`` by domain, the ``rate`` and the ``n_copies`` drawn.
 
     The whole part of a rate is certain and its fraction is drawn from the seed and the id, so rows
-    with equal or null ids draw alike. A null or empty text has no tokens, but still a rate.
+    with equal or null ids draw alike. A null or empty text has no tokens, but still a rate. Every
+    row also has the mixture's ``target_miss``.
     """
+    membership = F.col(corpus.membership)
+    names = F.array(*map(F.lit, corpus.domains)).cast("array<string>")
+    rate = _rate(corpus, mixture)
+    added = {
+        "n_tokens": membership["n_tokens"],
+        "posteriors": F.map_from_arrays(names, membership["posteriors"]),
+        "rate": rate,
+        "n_copies": _copies(rate, seed, doc_id),
+        "target_miss": F.lit(mixture.miss),
+    }
+    return corpus.rows.withColumns(added).drop(corpus.membership)
+
+
+def mix(corpus: Classified, mixture: Mixture, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
+    """Each row, with its columns unchanged, as many times as :func:`with_rates` draws it."""
+    columns = [quoted(name) for name in corpus.rows.columns if name != corpus.membership]
+    copies = F.array_repeat(F.lit(0), _copies(_rate(corpus, mixture), seed, doc_id))
+    return corpus.rows.select(*columns, F.explode(copies).alias(corpus.membership)).select(columns)
 
-    def rate_all(texts: pa.Array) -> pa.Array:
-        n_words, posteriors = mixture.model.classify(texts)
-        rates, _ = mixture.replay(posteriors)
-        return to_structs(n=n_words, posteriors=to_rows(posteriors), rate=rates)
-
-    rated = map_texts(text, rate_all, "struct<n long, posteriors array<double>, rate double>")
-    names = F.array(*map(F.lit, mixture.model.domains)).cast("array<string>")
-    draw = uniform_draw(F.lit("mixture"), F.lit(seed), doc_id)
-    return docs.withColumns(
-        {
-            "n_tokens": rated["n"],
-            "posteriors": F.map_from_arrays(names, rated["posteriors"]),
-            "rate": rated["rate"],
-            "n_copies": F.floor(rated["rate"] + draw).cast("int"),
-        }
-    )
 
+def _rate(corpus: Classified, mixture: Mixture) -> Column:
+    n_domains = len(corpus.domains)
 
-def mix(
-    docs: DataFrame, mixture: Mixture, seed: int = 0, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Each row, with its columns unchanged, as many times as :func:`with_rates` draws it."""
-    row = unused_name(docs, "row")
-    packed = docs.select(doc_id, text, F.struct(*map(quoted, docs.columns)).alias(row))
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("n_copies")))
-    return with_rates(packed, mixture, seed, doc_id, text).select(row, copies).select(f"{row}.*")
+    def rates(posteriors: pa.Array) -> pa.Array:
+        return pa.array(mixture.replay(from_rows(posteriors, n_domains))[0])
+
+    return F.arrow_udf(rates, "double")(F.col(corpus.membership)["posteriors"])
+
+
+def _copies(rate: Column, seed: int, doc_id: str) -> Column:
+    return F.floor(rate + uniform_draw(F.lit("mixture"), F.lit(seed), doc_id)).cast("int")
 
 
 def _token_sums(
@@ -252,17 +293,22 @@ def _token_sums(
     return np.reshape(totals, (n_factors, n_domains))
 
 
-def target_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
-    """Learn the domains from documents with a quality label, and fit rates to the targets."""
+def by_language_and_quality(
+    docs: DataFrame, labels: DataFrame, tokenizer: BytePairTokenizer, keep_text: bool = True
+) -> Classified:
+    """Learn the domains from documents with a quality label, and count the tokenizer's tokens."""
     rated = labels.select("doc_id", "quality").dropna()
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang")).alias("domain")
     domains = rated.join(docs.select("doc_id", "lang"), "doc_id").select("doc_id", domain).dropna()
     examples = labelled_sample(docs, domains, DOMAIN_EXAMPLES)
-    return fit_mixture(docs, fit_domain_model(examples, max_rows=DOMAIN_EXAMPLES), TARGET_WEIGHTS)
+    model = fit_domain_model(examples, max_rows=DOMAIN_EXAMPLES)
+    return classify(docs, model, tokenizer.counter(), keep_text)
 
 
 def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's domain posteriors, and the rate and copies that give the target mix."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    mixture = target_mixture(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return with_rates(docs.select("doc_id", "source", "text"), mixture).drop("text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    needed = docs.select("doc_id", "source", "lang", "text")
+    corpus = by_language_and_quality(needed, labels, standard_tokenizer(spark), keep_text=False)
+    return with_rates(corpus, fit_mixture(corpus, TARGET_WEIGHTS)).drop("lang")

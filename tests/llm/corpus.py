@@ -13,7 +13,7 @@ ODD_TEXTS = (None, "", " \n\t", "one", "one", "Ёж 🦔\0 <s> <|endoftext|>", "
 
 # Names that the operators use for results or for their own work.
 CLASHING_NAMES = """id row key tie position site lines lists page size count shard slot rate draw
-    is_toxic n_tokens n_lines kept_lines fingerprint distance vector _salt _slice a.b"""
+    is_toxic n_tokens n_lines kept_lines fingerprint distance vector membership _salt _slice a.b"""
 
 
 def prose(rng: random.Random, n_words: int, prefix: str = "w", vocabulary: int = 5000) -> str:

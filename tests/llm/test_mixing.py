@@ -6,16 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.llm.mixing import fit_domain_model, fit_mixture, mix, with_rates
+from metricloom.llm.mixing import classify, fit_domain_model, fit_mixture, mix, with_rates
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_extras_survive,
-    assert_one_pass,
     documents,
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 WEIGHTS = {"code": 3, "law": 3, "news": 4}
 
@@ -37,11 +36,22 @@ def model(corpus):
     return fit_domain_model(corpus.where("doc_id < 1000"), max_rows=400)
 
 
-def expected_tokens(corpus, mixture):
-    rated = with_rates(corpus, mixture).toPandas()
-    posteriors = np.array([[row[d] for d in mixture.model.domains] for row in rated["posteriors"]])
+@pytest.fixture(scope="module")
+def classified(corpus, model):
+    return classify(corpus, model)
+
+
+def rated_arrays(classified, mixture):
+    rated = with_rates(classified, mixture).toPandas()
+    posteriors = np.array([[row[d] for d in classified.domains] for row in rated["posteriors"]])
     assert rated["rate"].between(0, mixture.max_rate).all()
-    return (rated["rate"] * rated["n_tokens"]) @ posteriors / rated["n_tokens"].sum()
+    assert (rated["target_miss"] == mixture.miss).all()
+    return rated["rate"].to_numpy(), rated["n_tokens"].to_numpy(), posteriors
+
+
+def expected_tokens(classified, mixture):
+    rates, n_tokens, posteriors = rated_arrays(classified, mixture)
+    return (rates * n_tokens) @ posteriors / n_tokens.sum()
 
 
 def test_held_out_texts_get_their_domain_and_mixed_ones_a_share_of_two(corpus, model):
@@ -50,48 +60,70 @@ def test_held_out_texts_get_their_domain_and_mixed_ones_a_share_of_two(corpus, m
     assert found == pytest.approx({"law": 1, "news": 0, "code": 0, None: 0.4}, abs=0.15)
 
 
-def test_expected_tokens_match_the_targets_and_so_does_the_drawn_mix(corpus, model):
-    mixture = fit_mixture(corpus, model, WEIGHTS, size=0.8)
-    assert expected_tokens(corpus, mixture) == pytest.approx([0.24, 0.24, 0.32], abs=1e-4)
-    mixed = mix(corpus, mixture)
-    assert_one_pass(mixed)
+def test_expected_tokens_match_the_targets_and_so_does_the_drawn_mix(corpus, model, classified):
+    mixture = fit_mixture(classified, WEIGHTS, size=0.8)
+    assert expected_tokens(classified, mixture) == pytest.approx([0.24, 0.24, 0.32], abs=1e-4)
+    mixed = mix(classified, mixture)
+    assert "in_portions" not in plan_of(mixed) and "Exchange" not in plan_of(mixed)
     counts = dict(mixed.groupBy("domain").count().collect())
     assert counts["code"] == pytest.approx(0.24 * 3000, rel=0.08)
-    assert_same_rows(mix(corpus.repartition(3), mixture), mixed.collect())
+    assert_same_rows(mix(classify(corpus.repartition(3), model), mixture), mixed.collect())
+
+
+def test_rates_are_the_closed_form_ones_while_no_bound_is_hit(classified):
+    rates, n_tokens, posteriors = rated_arrays(classified, fit_mixture(classified, WEIGHTS))
+    missing = np.array([0.3, 0.3, 0.4]) * n_tokens.sum() - n_tokens @ posteriors
+    change = np.linalg.pinv(np.sqrt(n_tokens) * posteriors.T) @ missing / np.sqrt(n_tokens)
+    assert rates == pytest.approx(1 + change, abs=1e-3)
 
 
 def test_given_token_counts_take_the_place_of_words(corpus, model):
     counted = corpus.withColumn("pieces", F.expr("if(domain = 'code', 40, nvl2(domain, 10, NULL))"))
-    mixture = fit_mixture(counted, model, WEIGHTS, tokens="pieces")
+    classified = classify(counted, model, tokens="pieces")
+    rated = with_rates(classified, fit_mixture(classified, WEIGHTS))
     share = "sum(rate * pieces * posteriors['code']) / sum(pieces)"
-    assert with_rates(counted, mixture).selectExpr(share).first()[0] == pytest.approx(0.3, abs=1e-4)
+    assert rated.selectExpr(share).first()[0] == pytest.approx(0.3, abs=1e-4)
+
+
+def test_a_rare_domain_is_repeated_as_often_as_its_target_needs(classified):
+    mixture = fit_mixture(classified, {"code": 8, "law": 1, "news": 1})
+    assert expected_tokens(classified, mixture) == pytest.approx([0.8, 0.1, 0.1], abs=1e-4)
+    assert rated_arrays(classified, mixture)[0].max() > 7
+
+
+def test_a_domain_without_a_weight_keeps_its_share(classified):
+    code, law, news = expected_tokens(classified, fit_mixture(classified, {}))
+    shares = expected_tokens(classified, fit_mixture(classified, {"code": 1, "news": 1}))
+    assert shares == pytest.approx([(code + news) / 2, law, (code + news) / 2], abs=1e-4)
 
 
-def test_rates_stay_within_their_bounds_when_the_first_step_would_leave_them(corpus, model):
-    mixture = fit_mixture(corpus, model, {"code": 20, "law": 77, "news": 3}, max_rate=5)
+def test_rates_stay_within_their_bounds_when_the_first_step_would_leave_them(classified):
+    mixture = fit_mixture(classified, {"code": 20, "law": 77, "news": 3}, max_rate=5)
     assert len(mixture.steps) > 1
-    assert expected_tokens(corpus, mixture) == pytest.approx([0.2, 0.77, 0.03], abs=1e-3)
+    assert expected_tokens(classified, mixture) == pytest.approx([0.2, 0.77, 0.03], abs=1e-3)
 
 
-def test_a_target_out_of_reach_is_approached_and_reported(corpus, model, caplog):
-    mixture = fit_mixture(corpus, model, {"code": 1, "unheard_of": 1}, max_rate=2, max_steps=10)
-    assert expected_tokens(corpus, mixture) == pytest.approx([0.2, 0, 0], abs=0.03)
-    assert "tokens, not" in caplog.text
+def test_a_target_out_of_reach_is_approached_and_reported(classified, caplog):
+    weights = {"code": 1, "law": 0, "news": 0, "unheard_of": 1}
+    mixture = fit_mixture(classified, weights, max_rate=2, max_steps=10)
+    assert expected_tokens(classified, mixture) == pytest.approx([0.2, 0, 0], abs=0.03)
+    assert mixture.miss == pytest.approx(0.8, abs=0.03) and "tokens, not" in caplog.text
 
 
-def test_odd_texts_get_a_rate_and_repeated_rows_draw_alike(spark, corpus, model):
+def test_odd_texts_get_a_rate_and_repeated_rows_draw_alike(spark, model, classified):
     docs = documents(spark, ODD_TEXTS).withColumn("doc_id", F.nullif("doc_id", F.lit(3)))
-    docs, mixture = with_clashing_columns(docs.union(docs)), fit_mixture(corpus, model, WEIGHTS)
-    rated = with_rates(docs, mixture)
+    odd = classify(with_clashing_columns(docs.union(docs)), model)
+    mixture = fit_mixture(classified, WEIGHTS)
+    rated = with_rates(odd, mixture)
     assert_extras_survive(rated, replaced="rate n_tokens")
     drawn = rated.select("doc_id", "n_tokens", "rate", "n_copies").distinct().collect()
     assert sorted(row.n_tokens for row in drawn) == [0, 0, 0, 1, 1, 1, 4, 120_000]
     assert all(abs(row.n_copies - row.rate) < 1 for row in drawn)
-    mixed = mix(docs, mixture)
+    mixed = mix(odd, mixture)
     assert mixed.count() == 2 * sum(row.n_copies for row in drawn)
     assert_extras_survive(mixed)
 
 
 def test_without_labels_the_corpus_stays_as_it_is(corpus):
-    mixture = fit_mixture(corpus, fit_domain_model(corpus.where("domain IS NULL")), WEIGHTS)
-    assert_same_rows(mix(corpus, mixture), corpus.collect())
+    classified = classify(corpus, fit_domain_model(corpus.where("domain IS NULL")))
+    assert_same_rows(mix(classified, fit_mixture(classified, WEIGHTS)), corpus.collect())

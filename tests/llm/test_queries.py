@@ -27,7 +27,7 @@ from metricloom.llm.toxicity import document_toxicity
 from metricloom.llm.word_pairs import word_pair_round_trip
 from metricloom.sources.reports import side_by_side
 from metricloom.sources.scratch import materialize
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.llm.test_byte_pairs import WHOLE
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_token_counts import LIBRARY
@@ -120,7 +120,9 @@ def test_nearest_embeddings(results):
 def test_mixture_rates(results, sample_dir):
     for folder, rows in results(mixture_rates):
         assert len(rows) == len(select(folder, TEXTS))
-        assert all(0 <= row.rate <= 4 and abs(row.n_copies - row.rate) < 1 for row in rows)
+        assert all(0 <= row.rate and abs(row.n_copies - row.rate) < 1 for row in rows)
+        counts = [(n, len(WHOLE.encode_ordinary(text))) for n, text in select(folder, TEXTS)]
+        assert_same_rows([(row.doc_id, row.n_tokens) for row in rows], counts)
         # Among the odd rows one text holds most of the tokens, which puts the targets out of reach.
         if folder == sample_dir:
             total = sum(row.n_tokens for row in rows)
@@ -175,3 +177,19 @@ def test_the_pipeline_runs_on_odd_and_on_empty_tables(spark, odd_corpus, empty_c
     assert {table.name for table in tmp_path.iterdir()} == set(dict(corpus_pipeline.STAGES))
     assert odd.dtypes == empty.dtypes and empty.isEmpty()
     assert odd.where("n_tokens = size(token_ids)").count() == odd.count() > 100
+
+    def odd_rows(stage):
+        table = spark.read.parquet(str(tmp_path / stage))
+        return table.where("doc_id >= 1000 OR doc_id IS NULL").collect()
+
+    texts = dict(enumerate(ODD_TEXTS, 1000)) | {None: None}
+    for stage in ("toxicity", "line_dedup"):
+        assert_same_rows([row[:2] for row in odd_rows(stage)], texts.items())
+    del texts[1000 + ODD_TEXTS.index("one") + 1]
+    assert_same_rows([row[:2] for row in odd_rows("jaccard_join")], texts.items())
+    distinct = spark.read.parquet(str(tmp_path / "jaccard_join")).select("doc_id")
+    assert distinct.count() == distinct.distinct().count()
+    mixed = [row[:2] for row in odd_rows("mixing")]
+    assert mixed and set(mixed) <= set(texts.items())
+    encoded = [(row.doc_id, row.token_ids) for row in odd_rows("byte_pair_encoding")]
+    assert_same_rows(encoded, [(n, WHOLE.encode_ordinary(text or "")) for n, text in mixed])
