@@ -36,7 +36,8 @@ def boilerplate_lines(
     """The lines on more than ``max_ratio`` of a site's pages, and on at least ``min_pages``.
 
     Returns ``site``, ``line_hash``, ``n_pages`` and ``ratio``. Every row is a page, also a repeated
-    one or one without text. A line counts once per page.
+    one or one without text. A line counts once per page, and a text of any length with all its
+    lines. A line that is exactly on the ratio stays.
     """
     hashes = F.array_distinct(F.transform(_lines(F.coalesce(text, F.lit(""))), _line_hash))
     # Blank lines hash to null. Giving each page one null makes that count the site's page total.

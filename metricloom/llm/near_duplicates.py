@@ -641,7 +641,8 @@ def duplicate_groups(
     Words lie between ASCII white space and A-Z is lower-cased. Shingles are compared by 64-bit
     hashes. A text with too few words for a shingle is one shingle; a null or blank one has none and
     links with nothing. Rows with a null id are left out, and of rows with the same id the one with
-    the greatest text counts.
+    the greatest text counts. Texts of any length are compared whole, and a pair that is exactly on
+    the threshold links.
     """
     identified = _one_row_per_id(docs.dropna(subset=doc_id), doc_id, text)
     summaries, surplus = _join(identified.select(doc_id, text), similarity, sizes)

@@ -1,6 +1,8 @@
 """Boilerplate is judged site by site, and everything else stays as it was."""
 
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -66,3 +68,15 @@ def test_the_host_is_taken_from_any_url(spark):
         None: None,
     }
     assert_maps(spark, "string", host_of, cases)
+
+
+def test_random_pages_of_a_large_site_and_of_small_ones_match_a_plain_count(spark):
+    rng, pages = random.Random(1), []
+    for site in rng.choices("abcd", [8, 4, 2, 1], k=400):
+        pages.append((site, [f"line {int(rng.paretovariate(0.6))}" for _ in range(6)]))
+    sizes = Counter(site for site, _ in pages)
+    uses = Counter((site, line) for site, lines in pages for line in set(lines))
+    dropped = {key for key, n in uses.items() if n >= 3 and n / sizes[key[0]] > 0.1}
+    expected = [(s, "\n".join(x for x in lines if (s, x) not in dropped)) for s, lines in pages]
+    table = frame(spark, "host string, text string", [(s, "\n".join(x)) for s, x in pages])
+    assert_same_rows(drop_boilerplate(table, "host", 0.1, with_counts=False), expected)

@@ -17,6 +17,26 @@ def test_the_permutation_is_one_to_one_and_can_be_undone(size):
     assert sorted(positions) == list(permutation.backward(positions)) == list(numbers)
 
 
+@pytest.mark.parametrize("size", [1, 17, 1003])
+def test_the_permutation_equals_a_plain_network_that_walks_its_cycles(size):
+    def split_mix(x):
+        x = (x + 0x9E3779B97F4A7C15) % 2**64
+        x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        x = (x ^ x >> 27) * 0x94D049BB133111EB % 2**64
+        return x ^ x >> 31
+
+    def position(number):
+        side = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+        left, right = divmod(number, side)
+        for turn in range(8):
+            key = split_mix(split_mix(5) + turn)
+            left, right = right, left ^ split_mix(right ^ key) % side
+        return right * side + left if right * side + left < size else position(right * side + left)
+
+    found = FeistelPermutation(size, seed=5).forward(np.arange(size))
+    assert found.tolist() == [position(number) for number in range(size)]
+
+
 def test_neighbouring_rows_scatter_evenly_over_a_huge_table():
     permutation = FeistelPermutation(10**15)
     positions = permutation.forward(np.arange(20_000))
