@@ -1,19 +1,22 @@
 """From raw documents to a clean, mixed and tokenized training corpus.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents. Further columns pass through unchanged, whatever
-their names, and an empty table gives an empty one.
+but the last return the columns of the documents. Further columns pass through unchanged, except
+that the last stage replaces any named ``token_ids`` or ``n_tokens``. Every stage reads whole texts,
+however long, and an empty table gives an empty one.
 """
 
 import argparse
-import os
+import json
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.llm.boilerplate import drop_boilerplate
-from metricloom.llm.byte_pairs import RANK_FILE, BytePairTokenizer, read_ranks
-from metricloom.llm.mixing import mix, target_mixture
+from metricloom.llm.byte_pairs import standard_tokenizer
+from metricloom.llm.mixing import TARGET_WEIGHTS, by_language_and_quality, fit_mixture, mix
 from metricloom.llm.near_duplicates import drop_near_duplicates
 from metricloom.llm.toxicity import drop_toxic, fit_from_labels
 from metricloom.session import DEFAULT_SETTINGS
@@ -34,7 +37,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Take out the lines that a source keeps repeating, and bring ``n_chars`` up to date.
 
     Every document stays, and a repeated row counts as another page. A null text stays null, and a
-    document without a source keeps all its lines.
+    document without a source keeps all its lines. A very long text is stripped to its end.
     """
     stripped = drop_boilerplate(docs, site="source", with_counts=False)
     return stripped.withColumn("n_chars", F.length("text").cast("long"))
@@ -44,28 +47,32 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies.
 
     Documents without words or without an id all stay. Of rows with the same id, the one with the
-    greatest text counts.
+    greatest text counts. Very long texts are compared whole.
     """
     return drop_near_duplicates(docs)
 
 
-def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out and repeat documents until the domains have their target shares of the tokens.
+def mix_domains(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Mapping[str, float] = TARGET_WEIGHTS
+) -> DataFrame:
+    """Thin out and repeat documents until the domains have their ``weights`` in delivered tokens.
 
-    Rows with the same text and an equal or null id get equally many copies. A null or empty text
-    adds no tokens but is drawn like any other. Without usable labels every document stays once.
+    A domain is a language or low quality, and one without a weight keeps its share. Rows with the
+    same text and an equal or null id get equally many copies. A very long text counts with all its
+    tokens; a null or empty one adds none but is drawn like any other. Without usable labels every
+    document stays once.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return mix(docs, target_mixture(docs, labels))
+    corpus = by_language_and_quality(docs, labels, standard_tokenizer(spark))
+    return mix(corpus, fit_mixture(corpus, weights))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each whole text by its ``token_ids`` and their number ``n_tokens``.
 
-    A null or empty text has no ids. Input columns of those two names are replaced.
+    A null or empty text has no ids. Repeated rows all stay, with the same ids.
     """
-    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoded = docs.withColumn("token_ids", BytePairTokenizer(spark, ranks).encode("text"))
+    encoded = docs.withColumn("token_ids", standard_tokenizer(spark).encode("text"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
@@ -78,13 +85,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    weights: Mapping[str, float] = TARGET_WEIGHTS,
+) -> DataFrame:
     """Apply the stages in turn, each to the Parquet table that the one before it wrote.
 
     The tables stay under ``output_dir``, by the names of the stages. Without it they are scratch.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+    stages = dict(STAGES) | {"mixing": partial(mix_domains, weights=weights)}
+    for name, stage in stages.items():
         kept = stage(spark, docs, sf_dir)
         if output_dir:
             kept.write.parquet(f"{output_dir}/{name}")
@@ -98,7 +111,8 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--data-dir", required=True, help="holds documents and labels as Parquet")
     parser.add_argument("--output-dir", required=True, help="a new folder for each stage's table")
+    parser.add_argument("--weights", type=json.loads, default=TARGET_WEIGHTS, help="JSON by domain")
     options = parser.parse_args()
     builder = SparkSession.builder.appName("corpus pipeline").config(map=DEFAULT_SETTINGS)
-    corpus = run(builder.getOrCreate(), options.data_dir, options.output_dir)
+    corpus = run(builder.getOrCreate(), options.data_dir, options.output_dir, options.weights)
     corpus.agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")).show()
