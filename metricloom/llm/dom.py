@@ -1,12 +1,10 @@
 """Turn HTML, however broken, into a flat tree of elements and the blocks of text in them."""
 
 import re
-from collections.abc import Iterable
-from copy import copy
-from functools import cached_property, lru_cache
+from collections.abc import Iterable, Mapping
+from functools import cache, cached_property, lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 
@@ -38,40 +36,31 @@ _ENDED_BY = {
     "tr": (_names("tr"), _names("table")),
 }
 
-# Tags, and words in class, id and role, with which authors mark the article and what surrounds it.
-_CONTENT_TAGS = _names("article main")
-_CONTENT_WORDS = _names("article content entry main post story")
-_FURNITURE_TAGS = _names("aside dialog footer form header menu nav")
-_FURNITURE_WORDS = _names(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo related replies share sidebar signup social"
-    " sponsor sponsored subscribe toolbar widget"
-)
-# Such words also begin names that are written as one, like 'commentlist' or 'relatedposts'.
-_FURNITURE_COMPOUND = re.compile(
-    r"ads[^o]|advert|breadcrumb|comment(?!ary)|cookie|disqus|footer|newsletter|related|share(?!d)"
-    r"|sidebar|sponsor|widget"
-)
-# Names like 'tag-cookies' or 'has-sidebar' give a topic or a state, not what the element is.
-_TOPIC_OR_STATE = re.compile(r"(category|has|no|tag|topic|with|without)[-_]|.*[-_](en|dis)abled")
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _UNFINISHED = re.compile(r"<!--|<[A-Za-z/!?][^>]*\Z")
 # No character has a number of eight digits, and Python refuses to read very long ones.
 _CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-N_WORD_BITS = 8
 TEXT = "#text"
+# Names are often written as one, like 'commentlist', so a word's beginnings are tokens too.
+_STEM_LETTERS = (3, 6)
 
 
 class Markup(NamedTuple):
-    """An element's tag, what its markup says about it, and a hash bit for each attribute word."""
+    """An element's tag, and the words in its class, id and role.
+
+    A block of text has the words of an inline element that encloses all of it.
+    """
 
     tag: str
-    says_content: bool = False
-    says_furniture: bool = False
-    word_bits: int = 0
+    words: tuple[str, ...] = ()
+    has_class: bool = False
+
+    def tokens(self, shape: int) -> tuple[list[str], ...]:
+        """Its tag, its words, their stems, and its words as they occur in nodes of this shape."""
+        stems = [f"{word[:size]}*" for word in self.words for size in _STEM_LETTERS]
+        return [f"<{self.tag}>"], list(self.words), stems, [f"{w}/{shape}" for w in self.words]
 
 
 class Node(NamedTuple):
@@ -100,22 +89,15 @@ def parse(html: str) -> list[Node]:
 
 
 @lru_cache(maxsize=2**12)
-def _markup(tag: str, description: str) -> Markup:
-    roles = " ".join(name for name in description.split() if not _TOPIC_OR_STATE.match(name))
-    words = {word.lower() for word in _ATTRIBUTE_WORD.findall(roles)}
-    names_furniture = bool(words & _FURNITURE_WORDS) or any(map(_FURNITURE_COMPOUND.match, words))
-    return Markup(
-        tag,
-        says_content=tag in _CONTENT_TAGS or bool(words & _CONTENT_WORDS),
-        says_furniture=tag in _FURNITURE_TAGS or names_furniture,
-        word_bits=sum({1 << crc32(word.encode()) % N_WORD_BITS for word in words}),
-    )
+def _markup(tag: str, description: str, has_class: bool) -> Markup:
+    return Markup(tag, tuple(map(str.lower, _ATTRIBUTE_WORD.findall(description))), has_class)
 
 
 class _Open(NamedTuple):
     tag: str
     node: int
     is_hidden: bool
+    inline_names: str = ""
 
 
 class _TreeBuilder(HTMLParser):
@@ -127,6 +109,7 @@ class _TreeBuilder(HTMLParser):
         self._stack = [_Open("html", 0, False)]
         self._places: dict[str, list[int]] = {}
         self._parts: list[str] = []
+        self._inline_names: set[str] = set()
         self._in_link, self._link_chars = False, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -138,19 +121,20 @@ class _TreeBuilder(HTMLParser):
             return
         values = {name: value or "" for name, value in attrs}
         description = " ".join(values[key] for key in ("class", "id", "role") if key in values)
-        markup = _markup(tag, description)
         hides = "hidden" in values or "style" in values and _HIDING_STYLE.search(values["style"])
         self._in_link |= tag == "a" and "href" in values
         if tag not in _INLINE and tag not in _NOT_TEXT:
             self._end_implied(tag)
-        _, node, is_hidden = self._stack[-1]
+        _, node, is_hidden, inline_names = self._stack[-1]
         is_hidden = bool(is_hidden or hides or tag in _NOT_TEXT)
-        if not is_hidden and (tag not in _INLINE or markup.says_furniture):
+        inline_names = (description or inline_names) if tag in _INLINE else ""
+        if not is_hidden and tag not in _INLINE:
             self.end_block()
+            markup = _markup(tag, description, "class" in values)
             self.nodes.append(Node(node, self.nodes[node].depth + 1, markup))
             node = len(self.nodes) - 1
         self._places.setdefault(tag, []).append(len(self._stack))
-        self._stack.append(_Open(tag, node, is_hidden))
+        self._stack.append(_Open(tag, node, is_hidden, inline_names))
 
     def handle_endtag(self, tag: str) -> None:
         self._in_link &= tag != "a"
@@ -163,6 +147,8 @@ class _TreeBuilder(HTMLParser):
         if not self._stack[-1].is_hidden:
             self._parts.append(data)
             self._link_chars += len(data) * self._in_link
+            if not data.isspace():
+                self._inline_names.add(self._stack[-1].inline_names)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Browsers take '<![...>' for a comment, where the base class would raise an error."""
@@ -174,8 +160,9 @@ class _TreeBuilder(HTMLParser):
             if text := " ".join("".join(self._parts).split()):
                 parent, linked = self._stack[-1].node, min(self._link_chars, len(text))
                 depth = self.nodes[parent].depth + 1
-                self.nodes.append(Node(parent, depth, _markup(TEXT, ""), text, linked))
-            self._parts, self._link_chars = [], 0
+                names = min(self._inline_names) if len(self._inline_names) == 1 else ""
+                self.nodes.append(Node(parent, depth, _markup(TEXT, names, False), text, linked))
+            self._parts, self._inline_names, self._link_chars = [], set(), 0
 
     def _place_of(self, tag: str) -> int:
         places = self._places.get(tag)
@@ -203,21 +190,19 @@ class _TreeBuilder(HTMLParser):
 
 _TAG_GROUPS = (
     (TEXT,),
-    ("p", "blockquote", "pre"),
+    ("p",),
     ("h1", "h2", "h3", "h4", "h5", "h6"),
-    ("ul", "ol", "li", "dl", "dt", "dd"),
-    ("table", "thead", "tbody", "tr", "td", "th"),
+    ("pre", "blockquote", "figure", "figcaption"),
+    ("ul", "ol", "dl"),
+    ("li", "dt", "dd"),
+    ("table", "thead", "tbody", "tfoot", "tr", "th", "caption"),
+    ("article",),
+    ("main",),
+    ("header",),
+    ("section",),
 )
 _GROUP_OF = {tag: number for number, tags in enumerate(_TAG_GROUPS) for tag in tags}
-_PARAGRAPHS, _HEADINGS, _LISTS, _TABLES = range(1, len(_TAG_GROUPS))
-# A marked container is the article only if it holds this share of the prose of the fullest one.
-_DOMINANT_SHARE = 0.6
-# The element around the headline is the article if it has this share of the densest one's prose.
-_HEADED_SHARE = 0.5
-# With a title and this share of the page, it outweighs what the markup of its wrappers says.
-_LANDMARK_SHARE = 0.2
-# An element with the title and this share of the page is a wrapper, whatever it is called.
-_WRAPPER_SHARE = 0.9
+_SHORT_CHARS = 60
 
 
 class Forest:
@@ -225,178 +210,119 @@ class Forest:
 
     def __init__(self, pages: Iterable[str]):
         trees = [parse(html) for html in pages]
-        parents, depths, markups, self.texts, link_chars = zip(*(n for t in trees for n in t))
-        tags, says_content, says_furniture, word_bits = zip(*markups)
+        parents, depths, self._markups, self.texts, links = zip(*(n for t in trees for n in t))
         sizes = [len(tree) for tree in trees]
         self.page, self.roots = expand(sizes)[0], offsets_of(sizes)[:-1]
         self.parent = np.maximum(parents, 0) + self.roots[self.page]
         self.depth = np.array(depths)
         self.chars = np.array(list(map(len, self.texts)))
-        self._link_chars = np.array(link_chars)
-        self._tags = np.array(tags, object)
-        self._group = np.array([_GROUP_OF.get(tag, -1) for tag in tags])
-        self.says_content, self.says_furniture = np.array([says_content, says_furniture])
-        self._word_bits = np.array(word_bits)
+        self._link_chars = np.array(links)
+        self._is_h1 = np.array([markup.tag == "h1" for markup in self._markups])
+        self._group = np.array([_GROUP_OF.get(markup.tag, -1) for markup in self._markups])
         by_depth = np.argsort(self.depth, kind="stable")
         self.levels = np.split(by_depth, runs_of(self.depth[by_depth])[0])[2:]
 
-    def with_marks(self, says_content: np.ndarray, says_furniture: np.ndarray) -> "Forest":
-        """The same trees, as if their authors had marked these nodes instead."""
-        other = copy(self)
-        for name, member in vars(Forest).items():
-            if isinstance(member, cached_property):
-                vars(other).pop(name, None)
-        other.says_content, other.says_furniture = says_content, says_furniture
-        is_unchanged = (says_content == self.says_content) & (says_furniture == self.says_furniture)
-        other._word_bits = self._word_bits * is_unchanged
-        return other
-
-    def below(self, values: np.ndarray) -> np.ndarray:
-        """For each node, the sum over its subtree."""
-        sums = values.astype(float)
+    def below(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        """For each node, the values of its subtree combined."""
+        totals = values.astype(float)
         for nodes in reversed(self.levels):
-            np.add.at(sums, self.parent[nodes], sums[nodes])
-        return sums
+            combine.at(totals, self.parent[nodes], totals[nodes])
+        return totals
 
-    def above(self, values: np.ndarray) -> np.ndarray:
-        """For each node, the sum over itself and its ancestors."""
-        sums = values.astype(float)
+    def above(self, values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        """For each node, its own value combined with those of its ancestors."""
+        totals = values.astype(float)
         for nodes in self.levels:
-            sums[nodes] += sums[self.parent[nodes]]
-        return sums
-
-    def markup_labels(self) -> np.ndarray:
-        """Whether a node holds main text, as far as the page's own markup tells."""
-        in_links = self._link_chars > self.chars / 2
-        is_marked = self._on_page(self._article)
-        is_prose = (self._group[self.parent] == _HEADINGS) | is_marked | ~in_links
-        in_article = np.where(is_marked, self._in_article, self._in_densest)
-        return self.below(self.chars * (in_article & ~self._in_furniture & is_prose)) > 0
-
-    def shape_features(self) -> np.ndarray:
-        """Density, depth, sibling and tag features, which do not rely on telling markup."""
-        parent, root = self.parent, self.roots[self.page]
-        chars, n_nodes = self.below(self.chars), self.below(np.ones(len(parent)))
-        link_share = self.below(self._link_chars) / np.maximum(chars, 1)
-        sentences = self.below(np.array([text.count(". ") for text in self.texts]))
-        is_child = self.depth > 0
-        siblings = np.bincount(parent, is_child, len(parent))[parent]
-        by_parent = np.lexsort((is_child, parent))
-        place = np.empty(len(parent))
-        place[by_parent] = expand(runs_of(parent[by_parent], is_child[by_parent])[1])[1]
-        chars_before = np.cumsum(self.chars) - self.chars
-        own = [
-            chars,
-            chars / n_nodes,
-            chars / np.maximum(chars[root], 1),
-            link_share,
-            sentences,
-            siblings,
-            place / np.maximum(siblings - 1, 1),
-            chars * siblings / np.maximum(chars[parent], 1),
-            *(self._group == number for number in range(len(_TAG_GROUPS))),
-        ]
-        offset = (chars_before - chars_before[root]) / np.maximum(chars[root], 1)
-        context = [self.depth, offset, self._in_densest, self.below(self._in_densest) > 0]
-        context += [self._has_title | (self.above(self._tags == "h1") > 0), self._has_title[parent]]
-        return np.array([*own, *(values[parent] for values in own), *context], np.float32)
-
-    def markup_features(self) -> np.ndarray:
-        """What tags and attribute words say about the node, its ancestors and its subtree."""
-        clean = self.chars * ~self._in_furniture
+            totals[nodes] = combine(totals[nodes], totals[self.parent[nodes]])
+        return totals
+
+    def best_sibling(self, *merits: np.ndarray) -> np.ndarray:
+        """Each node's sibling, or itself, with the greatest merits in turn; the first on a tie."""
+        family = 2 * self.parent + (self.depth > 0)
+        order = np.lexsort((*(-merit for merit in reversed(merits)), family))
+        starts, n_children = runs_of(family[order])
+        best = np.empty_like(order)
+        best[order] = np.repeat(order[starts], n_children)
+        return best
+
+    def tokens(self, node: int) -> list[str]:
+        """All tokens of a node's markup."""
+        return [token for kind in self._markups[node].tokens(self._shapes[node]) for token in kind]
+
+    def features(self, token_odds: Mapping[str, float]) -> np.ndarray:
+        """One row per feature: the node's own, its parent's, its leading siblings', its place.
+
+        Tags and attribute words enter through ``token_odds``, which are learnt from examples.
+        """
+        parent, places = self.parent, np.arange(len(self.parent))
+        names, content = self._name_features(token_odds), self._content_features()
+        prose, headline, has_article = content[:3]
+        siblings = np.bincount(parent, self.depth > 0, len(parent))[parent]
+        paragraphs = np.bincount(parent, self._is("p"), len(parent))
+        in_article, worst_name = self.above(self._is("article")), np.minimum(names[0], names[1])
+        beside_headline = self.below(paragraphs * (headline > 1), np.maximum)
+        summary = [*names[:3], self._group, *content[:6], paragraphs, beside_headline]
+        # The sibling with the headline is usually the article or its head; the fullest, its body.
+        headed = self.best_sibling(headline, has_article, prose)
+        fullest = self.best_sibling(np.log1p(prose) + np.minimum(worst_name, 0))
+        before = np.cumsum(self.chars - self._link_chars) - (self.chars - self._link_chars)
         features = [
-            self.says_content,
-            self.says_furniture,
-            self._in_furniture,
-            self._in_article,
-            self._on_page(self._article),
-            self.below(clean * self._in_article),
-            1 - self.below(clean) / np.maximum(self.below(self.chars), 1),
-            *(self._word_bits >> bit & 1 for bit in range(N_WORD_BITS)),
+            *names,
+            *content,
+            *(self._group == number for number in range(len(_TAG_GROUPS))),
+            paragraphs,
+            *(values[other] for other in (parent, headed, fullest) for values in summary),
+            *(np.sign(places - other) for other in (headed, fullest)),
+            *((prose + 1) / (prose[other] + 1) for other in (parent, headed, fullest)),
+            (prose[parent] + 1) / (prose[self.roots[self.page]] + 1),
+            (before - before[parent]) / (prose[parent] + 1),
+            headline - headline[parent],
+            in_article[parent],
+            siblings,
+            self.depth,
         ]
         return np.array(features, np.float32)
 
-    @cached_property
-    def _has_title(self) -> np.ndarray:
-        return self.below(self._tags == "h1") > 0
-
-    @cached_property
-    def _in_furniture(self) -> np.ndarray:
-        """Inside a menu, a footer or the like. A wrapper of the page's article does not count."""
-        unlinked = self.below(self.chars - self._link_chars)
-        is_large = ~self.says_furniture & (unlinked >= _LANDMARK_SHARE * self._on_page(unlinked))
-        is_story = self._has_title & ((self._tags == "article") | is_large)
-        is_landmark = self.says_content & ((self._tags == "main") | is_story)
-        is_title_block = self._has_title & (self.above(is_landmark) > 0)
-        is_whole_page = self._has_title & (unlinked >= _WRAPPER_SHARE * self._on_page(unlinked))
-        is_exempt = (self.below(is_landmark) > 0) | is_title_block | is_whole_page
-        return self.above(self.says_furniture & ~is_exempt) > 0
-
-    @cached_property
-    def _prose(self) -> np.ndarray:
-        return (self.chars - self._link_chars) * ~self._in_furniture
-
-    @cached_property
-    def _article(self) -> np.ndarray:
-        """Of the containers marked as content, an article tag or else the deepest dominant one."""
-        prose = self.below(self._prose)
-        marked = self.says_content & ~self._in_furniture
-        # An article tag away from the headline, on a page whose headline has prose, is a teaser.
-        headed = marked & self._has_headline & (prose >= _LANDMARK_SHARE * self._on_page(prose))
-        marked &= (self.above(headed) > 0) | ~self._on_page(headed & (self._n_blocks > 1))
-        for tag in ("main", "article"):
-            tagged = marked & (self._tags == tag)
-            marked &= (self.above(tagged) > 0) | ~self._on_page(tagged)
-        marked = np.where(self._on_page(tagged), tagged, marked)
-        dominant = marked & (prose >= _DOMINANT_SHARE * self._on_page(prose * marked))
-        titled = dominant & self._has_title
-        dominant = np.where(self._on_page(titled), titled, dominant)
-        return dominant & (self.below(dominant) == 1)
-
-    @cached_property
-    def _in_article(self) -> np.ndarray:
-        return self._with_headline(self.above(self._article) > 0)
-
-    @cached_property
-    def _in_densest(self) -> np.ndarray:
-        """Inside the element that holds the most prose side by side, preferably with the headline.
-
-        Prose counts for the nearest ancestor that is more than a wrapper, a list or a data table.
-        """
-        has_body = self.below(np.isin(self._group, [_PARAGRAPHS, _HEADINGS])) > 0
-        passes_on = (self._n_blocks == 1) | (self._group == _PARAGRAPHS)
-        passes_on |= np.isin(self._group, [_LISTS, _TABLES]) & ~has_body
-        passes_on &= self.depth > 0
-        score = self._prose.astype(float)
-        for nodes in reversed(self.levels):
-            np.add.at(score, self.parent[nodes], score[nodes] * passes_on[nodes])
-        score *= ~passes_on
-        headed = self._has_headline & ~passes_on
-        headed &= (self.below(headed) == 1) & (score >= _HEADED_SHARE * self._on_page(score))
-        best = np.where(self._on_page(headed), headed, score == self._on_page(score))
-        return self._with_headline(self.above(best & (score > 0)) > 0)
-
-    @cached_property
-    def _n_blocks(self) -> np.ndarray:
-        return self.below(self.chars > 0)
+    def _name_features(self, token_odds: Mapping[str, float]) -> np.ndarray:
+        @cache
+        def describe(markup: Markup, shape: int) -> tuple[float, ...]:
+            (tag,), *kinds = ([token_odds.get(t, 0) for t in kind] for kind in markup.tokens(shape))
+            extremes = (end(odds, default=0) for odds in kinds for end in (min, max))
+            return tag, *extremes, len(markup.words), kinds[0].count(0), markup.has_class
+
+        return np.array(list(map(describe, self._markups, self._shapes))).T
+
+    def _content_features(self) -> list[np.ndarray]:
+        """What a subtree holds. Its headline is the better, the higher its rank and less linked."""
+        chars, prose = self._sizes
+        n_blocks, in_heading = self.below(self.chars > 0), self._is("h1")[self.parent]
+        is_unlinked = 2 * self._link_chars < self.chars
+        rank = in_heading * is_unlinked * (1 + self._is_h1[self.parent])
+        headline_depths = np.where(self._is_h1, self.depth, np.inf)
+        return [
+            prose,
+            self.below(rank, np.maximum),
+            self.below(self._is("article") | self._is("main"), np.maximum),
+            n_blocks,
+            self.below(self.chars * self._is("p")[self.parent]) / (chars + 1),
+            np.minimum(self.below(headline_depths, np.minimum) - self.depth, 9),
+            1 - (prose + 1) / (chars + 1),
+            self.below(self.chars * in_heading) / (chars + 1),
+            chars / self.below(np.ones(len(chars))),
+            self.below(self.chars, np.maximum),
+        ]
 
     @cached_property
-    def _is_headline(self) -> np.ndarray:
-        """The text of an h1, unless it is a site's name in the masthead or a link."""
-        return (self._tags[self.parent] == "h1") & (self._prose > 0)
+    def _sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The characters in each subtree: all of them, and those outside links."""
+        return self.below(self.chars), self.below(self.chars - self._link_chars)
 
     @cached_property
-    def _has_headline(self) -> np.ndarray:
-        return self.below(self._is_headline) > 0
-
-    def _with_headline(self, inside: np.ndarray) -> np.ndarray:
-        """To a body without a headline of its own, add the last one that precedes it."""
-        places = np.arange(len(inside))
-        start = -self._on_page(np.where(inside, -places, -len(places)))
-        lacks_one = self._on_page(inside) & ~self._on_page(inside & (self._tags == "h1"))
-        earlier = self._is_headline & lacks_one & (places < start)
-        return inside | earlier & (places == self._on_page(places * earlier))
-
-    def _on_page(self, values: np.ndarray) -> np.ndarray:
-        """For each node, the greatest value on its page."""
-        return np.maximum.reduceat(values, self.roots)[self.page]
+    def _shapes(self) -> list[int]:
+        """A rough kind for each node: a heading, part of a table, links, a few words, or prose."""
+        chars, prose = self._sizes
+        kinds = [self._is("h1"), self._is("table"), 4 * prose < 3 * chars, prose < _SHORT_CHARS]
+        return np.select(kinds, range(len(kinds)), len(kinds)).tolist()
+
+    def _is(self, tag: str) -> np.ndarray:
+        return self._group == _GROUP_OF[tag]

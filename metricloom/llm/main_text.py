@@ -1,21 +1,17 @@
 """Extract the main text of web pages with boosted trees over their DOM nodes.
 
-The trees give each node the log odds that it holds main text. Decoding then finds the most likely
-choice in which no node is kept without its parent, so a stray paragraph in a dropped sidebar goes
-with it, and a doubtful wrapper stays for the sake of the article inside.
-
-Training needs no hand-made labels: many pages mark their article, menus and comments, and that
-markup is the teacher. Some pages are shown with their marks hidden, so the trees learn what an
-article looks like on a page that does not say. Others get marks in new places or a changed layout,
-so they do not just learn the layouts of the sample. Where the true main text of pages is known, it
-can teach instead.
+The trees give each node the log odds that it holds main text if its parent does. They see how dense
+its subtree is, how deep it lies, how it compares with its siblings, and the odds that were learnt
+for its tag and attribute tokens. Decoding makes these votes consistent: no node is kept without its
+parent, so a paragraph in a dropped sidebar goes with it, and no element without any of its content.
+
+Training needs no hand-made labels and no rules. Words from a sample of the pages are set into
+thousands of random layouts, in which the main text is known. Where the true main text of real pages
+is known, it can teach instead.
 """
 
-import random
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from html import escape
 from itertools import compress, pairwise
 
 import numpy as np
@@ -34,6 +30,7 @@ from metricloom.llm.arrays import (
 )
 from metricloom.llm.dom import Forest, parse
 from metricloom.llm.frames import bounded_sample
+from metricloom.llm.layouts import PageWriter
 from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
@@ -43,6 +40,8 @@ from metricloom.sources.scratch import materialize
 
 _N_BINS = 32
 _LEAF_PENALTY = 1.0
+# Examples that are predicted this closely have no say in where to split.
+_SETTLED = 0.005
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,7 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    features: np.ndarray, truth: np.ndarray, n_trees: int = 24, depth: int = 6, rate: float = 0.4
+    features: np.ndarray, truth: np.ndarray, n_trees: int = 60, depth: int = 6, rate: float = 0.4
 ) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps, choosing splits from histograms."""
     n_leaves, examples = 2**depth, np.arange(len(truth))
@@ -84,8 +83,10 @@ def fit_boosted_trees(
         chances = sigmoid(margins)
         moments = (truth - chances, chances * (1 - chances))
         node = np.zeros(len(truth), np.int64)
+        heard = np.flatnonzero(np.abs(moments[0]) > _SETTLED)
+        heard_bins, heard_moments = bins[:, heard].copy(), tuple(m[heard] for m in moments)
         for width in 2 ** np.arange(depth):
-            feature, last_bin = _best_splits(bins, node, width, moments)
+            feature, last_bin = _best_splits(heard_bins, node[heard], width, heard_moments)
             split_features[tree, width : 2 * width] = feature
             thresholds[tree, width : 2 * width] = edges[feature, last_bin]
             node = 2 * node + (bins[feature[node], examples] > last_bin[node])
@@ -112,27 +113,35 @@ def _best_splits(
 
 BLOCK_SEPARATOR = "\n\n"
 
-# The ways in which a training page is shown, and one in how many elements gets an invented mark.
-_N_LESSONS = 5
-_AS_IT_IS, _MOVED_ARTICLE, _MORE_FURNITURE, _HIDDEN_ARTICLE, _HIDDEN_MARKS = range(_N_LESSONS)
-_MARKED_EVERY = 6
-# Each change of layout is made to this share of the training pages.
-_VARIED_SHARE = 0.3
-_REWRITES = ((r"<p\b[^<]*</p>", r"<div>\g<0></div>"), (r"(</?h)1\b", r"\g<1>2"))
+_LESSONS = "key long, html string, known string"
+_EXAMPLES = "key long, label boolean, features array<float>"
+# A rarer token is unknown, which is something that the trees must learn to handle too.
+_MIN_TOKEN_USES = 8
+# Of the texts that fill their element alone, and so share its fate, one in so many is an example.
+_LONE_TEXTS = 8
+
+
+@dataclass(frozen=True)
+class Extractor:
+    """For each token of markup, the log odds that a node with it is kept; and the trees."""
+
+    token_odds: Mapping[str, float]
+    trees: BoostedTrees
 
 
 def fit_extractor(
     pages: DataFrame,
     known_text: str | None = None,
     max_pages: int = 1_000,
-    max_nodes: int = 40_000,
+    n_layouts: int = 3_000,
+    max_nodes: int = 60_000,
     seed: int = 0,
     html: str = "html",
-) -> BoostedTrees:
-    """Fit on at most ``max_nodes`` nodes from at most ``max_pages`` whole pages.
+) -> Extractor:
+    """Fit on at most ``max_nodes`` nodes of ``n_layouts`` pages, made from ``max_pages`` real ones.
 
-    ``known_text`` names a column with the true main text, whose blocks then are the labels; rows
-    where it is null are left out. A model that was fitted on no pages keeps nothing.
+    ``known_text`` names a column with the true main text. Then the real pages are learnt from as
+    they are, but for those where it is null. A model that was fitted on no pages keeps nothing.
     """
     share_package()
     known = F.col(known_text) if known_text else F.lit("")
@@ -141,87 +150,99 @@ def fit_extractor(
     # Copies of a page collapse into one hash, so they neither fill the sample nor meet in a task.
     hashed = usable.withColumn("key", F.xxhash64("html", "known"))
     keys = bounded_sample(materialize(hashed.select("key").distinct()), "key", max_pages, seed)
-    chosen = hashed.join(F.broadcast(keys), "key").distinct()
+    lessons = materialize(hashed.join(F.broadcast(keys), "key").distinct())
+    if not known_text:
+        lessons = materialize(_in_random_layouts(lessons, n_layouts, seed))
+    token_odds = _token_odds(lessons)
 
     def to_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in text_portions(batch["html"]):
-                yield _examples(batch[portion], has_truth=known_text is not None)
+        for forest, nodes, labels, node_keys in _choices(batches):
+            features = to_rows(forest.features(token_odds)[:, nodes].T)
+            yield pa.record_batch({"key": node_keys, "label": labels, "features": features})
 
-    examples = chosen.mapInArrow(to_examples, "key long, label boolean, features array<float>")
-    sample = bounded_sample(materialize(examples), "key", max_nodes, seed).toArrow()
-    features = from_rows(sample["features"], len(_features(Forest([""]))))
-    return fit_boosted_trees(features.T.copy(), sample["label"].to_numpy())
+    examples = materialize(lessons.mapInArrow(to_examples, _EXAMPLES))
+    chosen = F.broadcast(bounded_sample(examples.select("key"), "key", max_nodes, seed))
+    sample = examples.join(chosen, "key", "left_semi").toArrow().sort_by("key")
+    features = from_rows(sample["features"], len(Forest([""]).features({})))
+    return Extractor(token_odds, fit_boosted_trees(features.T.copy(), sample["label"].to_numpy()))
 
 
-def extract_main_text(pages: DataFrame, model: BoostedTrees, html: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, model: Extractor, html: str = "html") -> DataFrame:
     """Add ``text`` and its ``n_chars``, in one pass over whole pages without a shuffle.
 
     The text is the kept blocks in page order, joined by two line feeds. It is empty if the HTML is
-    null or has no main text. Every row is handled on its own.
+    null or has no main text. Every row is handled on its own, however long, so repeated rows agree.
     """
     text = map_texts(html, lambda batch: main_texts(batch.to_pylist(), model), "string")
     return pages.withColumns({"text": text, "n_chars": F.length(text).cast("long")})
 
 
-def main_texts(pages: list[str], model: BoostedTrees) -> pa.Array:
+def main_texts(pages: list[str], model: Extractor) -> pa.Array:
     """The main text of each of a few pages."""
     forest = Forest(pages)
-    kept = (decode(forest, model.margins(_features(forest))) & (forest.chars > 0)).tolist()
+    margins = model.trees.margins(forest.features(model.token_odds))
+    kept = (decode(forest, margins) & (forest.chars > 0)).tolist()
     spans = pairwise([*forest.roots.tolist(), len(kept)])
     texts = [BLOCK_SEPARATOR.join(compress(forest.texts[a:b], kept[a:b])) for a, b in spans]
     return pa.array(texts, pa.string())
 
 
 def decode(forest: Forest, margins: np.ndarray) -> np.ndarray:
-    """The nodes to keep: the greatest sum of log odds that keeps no node without its parent."""
-    gain = margins.copy()
-    for nodes in reversed(forest.levels):
-        np.add.at(gain, forest.parent[nodes], np.maximum(gain[nodes], 0))
-    return forest.above(gain <= 0) == 0
-
+    """The nodes to keep, such that each has a kept parent and, unless it is text, a kept child.
 
-def _features(forest: Forest) -> np.ndarray:
-    return np.concatenate([forest.markup_features(), forest.shape_features()])
+    Going up, an element whose children all vote against loses the log odds of the least unwilling.
+    Going down, a kept element keeps the children that are still in favour, or else that one. Even
+    odds count as against, and of children that tie the first is taken.
+    """
+    gain = np.where(forest.below(forest.chars) > 0, margins, -np.inf)
+    best_child = np.where(forest.chars > 0, 0, -np.inf)
+    for nodes in [*reversed(forest.levels), forest.roots]:
+        gain[nodes] += np.minimum(best_child[nodes], 0)
+        np.maximum.at(best_child, forest.parent[nodes], gain[nodes])
+    is_needed = (forest.best_sibling(gain) == np.arange(len(gain))) & (forest.depth > 0)
+    return forest.above((gain <= 0) & ~is_needed) == 0
 
 
-def _examples(pages: pa.RecordBatch, has_truth: bool) -> pa.RecordBatch:
-    sources = pages["html"].to_pylist()
-    forest = Forest(sources if has_truth else map(_varied, sources, pages["key"].to_pylist()))
-    page_keys = pages["key"].to_numpy()[forest.page]
-    places = np.arange(len(page_keys)) - forest.roots[forest.page]
-    keys = scramble(page_keys + places).view(np.int64)
-    if has_truth:
+def _in_random_layouts(pages: DataFrame, n_layouts: int, seed: int) -> DataFrame:
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for html, keys in zip(batch["html"].to_pylist(), batch["keys"].to_pylist()):
+                words = " ".join(node.text for node in parse(html)).split()
+                writers = [PageWriter(words, key) for key in keys]
+                written = [writer.page() for writer in writers]
+                known = [BLOCK_SEPARATOR.join(writer.main_blocks) for writer in writers]
+                yield pa.record_batch({"key": keys, "html": written, "known": known})
+
+    numbers = F.sequence(F.lit(1), F.lit(-(-n_layouts // max(pages.count(), 1))))
+    keys = F.transform(numbers, lambda number: F.xxhash64(F.lit(seed), "key", number))
+    spread = pages.repartition(pages.sparkSession.sparkContext.defaultParallelism)
+    return spread.select("html", keys.alias("keys")).mapInArrow(compose, _LESSONS)
+
+
+def _token_odds(lessons: DataFrame) -> dict[str, float]:
+    def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for forest, nodes, labels, _ in _choices(batches):
+            yield pa.record_batch({"tokens": list(map(forest.tokens, nodes)), "label": labels})
+
+    uses = lessons.mapInArrow(list_tokens, "tokens array<string>, label boolean")
+    odds = F.log((F.count_if("label") + 1) / (F.count_if(~F.col("label")) + 1))
+    tokens = uses.select(F.explode("tokens").alias("token"), "label").groupBy("token")
+    common = tokens.agg(F.when(F.count("*") >= _MIN_TOKEN_USES, odds).alias("odds")).dropna()
+    return dict(common.collect())
+
+
+def _choices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For a few lessons at a time: their forest, the nodes under kept parents, labels and keys."""
+    for pages in (batch[part] for batch in batches for part in text_portions(batch["html"])):
+        forest = Forest(pages["html"].to_pylist())
         blocks = [set(text.split(BLOCK_SEPARATOR)) - {""} for text in pages["known"].to_pylist()]
         is_main = [text in blocks[page] for text, page in zip(forest.texts, forest.page)]
-        labels = forest.below(np.array(is_main)) > 0
-    else:
-        forest, labels = _lesson(forest, kinds=page_keys % _N_LESSONS, draws=keys % _MARKED_EVERY)
-    return pa.record_batch({"key": keys, "label": labels, "features": to_rows(_features(forest).T)})
-
-
-def _varied(html: str, key: int) -> str:
-    """A training page, perhaps with replies made of its blocks, wrapped paragraphs or no h1."""
-    draw = random.Random(key)
-    if draw.random() < _VARIED_SHARE:
-        blocks = [escape(node.text) for node in parse(html) if node.text and not node.link_chars]
-        replies = (f"<div>{block.split()[0]}<p>{block}</div>" for block in blocks)
-        html += f"<div>{''.join(replies) * draw.randint(1, 3)}</div>"
-    for pattern, replacement in _REWRITES:
-        if draw.random() < _VARIED_SHARE:
-            html = re.sub(pattern, replacement, html, flags=re.IGNORECASE)
-    return html
-
-
-def _lesson(forest: Forest, kinds: np.ndarray, draws: np.ndarray) -> tuple[Forest, np.ndarray]:
-    """The pages as the trees get to see them, and the labels that the teacher gives."""
-    is_element = (forest.chars == 0) & (forest.depth > 0)
-    content = np.where(kinds == _MOVED_ARTICLE, is_element & (draws == 0), forest.says_content)
-    added = is_element & (draws == 1) & np.isin(kinds, [_MORE_FURNITURE, _HIDDEN_ARTICLE])
-    furniture = forest.says_furniture & (kinds != _MOVED_ARTICLE) | added
-    labels = forest.with_marks(content, furniture).markup_labels()
-    shows_article = ~np.isin(kinds, [_HIDDEN_ARTICLE, _HIDDEN_MARKS])
-    return forest.with_marks(content & shows_article, furniture & (kinds != _HIDDEN_MARKS)), labels
+        labels, chars = forest.below(np.array(is_main)) > 0, forest.below(forest.chars)
+        places = np.arange(len(labels)) - forest.roots[forest.page]
+        keys = scramble(pages["key"].to_numpy()[forest.page] + places).view(np.int64)
+        is_telling = (forest.chars < chars[forest.parent]) | (keys % _LONE_TEXTS == 0)
+        nodes = np.flatnonzero(labels[forest.parent] & (chars > 0) & is_telling | (places == 0))
+        yield forest, nodes, labels[nodes], keys[nodes]
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Parsing, boosted trees and decoding, on pages that are made up for the tests."""
 
 import random
-from itertools import product
 
 import numpy as np
 import pytest
@@ -46,8 +45,19 @@ AWKWARD_LAYOUTS = {
         <div>{menu}<p>{line}</div>""",
     "long thread": """<nav>{menu}</nav><article><h1>{title}</h1>{body}</article><div>
         <div><p>{remark}<p>{remark}</div><div><p>{remark}<p>{remark}</div><p>{remark}</div>""",
+    "inline advert": """<nav>{menu}</nav><article><h1>{title}</h1><span class="ad">{line}</span>
+        {body}</article><div role="contentinfo">{line}</div>""",
     "table": """<table><tr><td>{menu}<p>{line}<td><h1>{title}</h1>{body}<tr><td>{line}</table>""",
 }
+# Parts of an article whose markup has words that elsewhere name what surrounds one.
+MISLEADING_PARTS = [
+    ('<section id="social-history"><h2>{0}</h2><p>{1}</p></section>', "{0}\n\n{1}"),
+    ('<h2 id="related-work">{0}</h2>', "{0}"),
+    ("<section><header><h2>{0}</h2></header><p>{1}</p></section>", "{0}\n\n{1}"),
+    ('<table><tr class="header"><th>{0}</th></tr><tr><td>{1}</td></tr></table>', "{0}\n\n{1}"),
+    ('<pre><code>{1} <span class="hljs-comment"># {0}</span></code></pre>', "{1} # {0}"),
+    ('<p>{0} <span class="share-price">$12</span> {1}</p>', "{0} $12 {1}"),
+]
 
 
 def make_page(rng, layout):
@@ -85,6 +95,11 @@ def model(spark):
     return fit_extractor(make_pages(spark, ["tags", "classes"]))
 
 
+@pytest.fixture(scope="module")
+def sample_model(spark, sample_dir):
+    return fit_extractor(spark.read.parquet(f"{sample_dir}/pages.parquet"))
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
@@ -122,12 +137,25 @@ def test_boosted_trees_learn_an_interaction():
     assert np.mean((trees.margins(features[:, 4000:]) > 0) == truth[4000:]) > 0.95
 
 
-def test_decoding_finds_the_best_choice_without_orphans():
-    forest, rng = Forest(["<div><p>a<p>b</div><ul><li>c</ul>d"]), np.random.default_rng(1)
-    choices = np.array(list(product([False, True], repeat=len(forest.parent))))
-    allowed = choices[(choices <= choices[:, forest.parent]).all(axis=1)]
-    for margins in rng.normal(size=(50, len(forest.parent))):
-        assert list(decode(forest, margins)) == list(allowed[(allowed @ margins).argmax()])
+def test_decoding_equals_a_plain_recursion_and_leaves_no_orphan_or_empty_element():
+    forest, rng = Forest(["<div><p>a<p>b<p></div><ul><li>c</ul>d"]), np.random.default_rng(1)
+    nodes = range(len(forest.parent))
+    children = [[n for n in nodes[1:] if forest.parent[n] == node] for node in nodes]
+
+    def gain(node):
+        best = 0 if forest.chars[node] else max(map(gain, children[node]), default=-np.inf)
+        return margins[node] + min(best, 0)
+
+    def chosen(node):
+        kept = [n for n in children[node] if gain(n) > 0 or n == max(children[node], key=gain)]
+        return {node}.union(*map(chosen, kept))
+
+    # Whole numbers make many ties.
+    for margins in rng.integers(-2, 4, (300, len(nodes))).astype(float):
+        kept = set(np.flatnonzero(decode(forest, margins)))
+        assert kept == (chosen(0) if gain(0) > 0 else set())
+        assert all(forest.parent[n] in kept for n in kept)
+        assert all(forest.chars[n] or kept.intersection(children[n]) for n in kept)
 
 
 @pytest.mark.parametrize(("layout", "least"), [("tags", 1), ("classes", 1), ("bare", 0.9)])
@@ -135,19 +163,27 @@ def test_held_out_pages_even_of_a_layout_without_telling_markup(model, layout, l
     assert share_right(model, layout) >= least
 
 
-def test_a_model_of_the_sample_pages_copes_with_richer_layouts(spark, sample_dir):
-    fitted = fit_extractor(spark.read.parquet(f"{sample_dir}/pages.parquet"))
+def test_a_model_of_the_sample_pages_copes_with_richer_layouts(sample_model):
     layouts = ["tags", "classes", "long thread", "teasers", "wrapped paragraphs"]
-    shares = {layout: share_right(fitted, layout) for layout in layouts}
+    shares = {layout: share_right(sample_model, layout) for layout in layouts}
     assert min(shares.values()) >= 0.95, shares
 
 
-def test_held_out_pages_whose_markup_misleads(spark):
-    fitted = fit_extractor(make_pages(spark, AWKWARD_LAYOUTS, n=100))
-    shares = {layout: share_right(fitted, layout) for layout in AWKWARD_LAYOUTS}
+def test_held_out_pages_whose_markup_misleads(model):
+    shares = {layout: share_right(model, layout) for layout in AWKWARD_LAYOUTS}
     assert min(shares.values()) >= 0.95, shares
 
 
+@pytest.mark.parametrize(("part", "text"), MISLEADING_PARTS)
+def test_no_part_of_an_article_is_lost_for_its_name(sample_model, part, text):
+    rng = random.Random(3)
+    page = f"""<nav><a href=/>Home</a></nav><article><h1>{{2}}</h1><p>{{3}}</p>{part}<p>{{4}}</p>
+        </article><div class="social"><a href=/>Share</a></div><footer>{{2}}</footer>"""
+    fillings = [[prose(rng, n) for n in (3, 30, 5, 40, 20)] for _ in range(20)]
+    found = main_texts([page.format(*words) for words in fillings], sample_model).to_pylist()
+    assert found == ["\n\n".join(["{2}", "{3}", text, "{4}"]).format(*words) for words in fillings]
+
+
 def test_known_main_texts_can_be_the_teacher(spark):
     titles = make_pages(spark, ["bare"]).selectExpr("html", "split(known, '\n')[0] AS title")
     html, text = make_page(random.Random(3), "bare")
