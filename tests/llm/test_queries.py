@@ -171,7 +171,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, samp
 def test_the_pipeline_runs_on_odd_and_on_empty_tables(spark, odd_corpus, empty_corpus, tmp_path):
     odd, empty = side_by_side(
         spark,
-        lambda: corpus_pipeline.run(spark, odd_corpus, str(tmp_path)),
+        lambda: corpus_pipeline.run(spark, odd_corpus, str(tmp_path), weights={}),
         lambda: corpus_pipeline.run(spark, empty_corpus),
     )
     assert {table.name for table in tmp_path.iterdir()} == set(dict(corpus_pipeline.STAGES))
@@ -186,10 +186,16 @@ def test_the_pipeline_runs_on_odd_and_on_empty_tables(spark, odd_corpus, empty_c
     for stage in ("toxicity", "line_dedup"):
         assert_same_rows([row[:2] for row in odd_rows(stage)], texts.items())
     del texts[1000 + ODD_TEXTS.index("one") + 1]
-    assert_same_rows([row[:2] for row in odd_rows("jaccard_join")], texts.items())
-    distinct = spark.read.parquet(str(tmp_path / "jaccard_join")).select("doc_id")
-    assert distinct.count() == distinct.distinct().count()
-    mixed = [row[:2] for row in odd_rows("mixing")]
-    assert mixed and set(mixed) <= set(texts.items())
-    encoded = [(row.doc_id, row.token_ids) for row in odd_rows("byte_pair_encoding")]
-    assert_same_rows(encoded, [(n, WHOLE.encode_ordinary(text or "")) for n, text in mixed])
+    # Without weights every domain keeps its share, so mixing keeps each row once.
+    for stage in ("jaccard_join", "mixing"):
+        assert_same_rows([row[:2] for row in odd_rows(stage)], texts.items())
+    assert odd.count() == odd.select("doc_id").distinct().count()
+    encoded = {row.doc_id: row.token_ids for row in odd_rows("byte_pair_encoding")}
+    assert encoded == {n: WHOLE.encode_ordinary(text or "") for n, text in texts.items()}
+
+
+def test_a_language_without_a_weight_survives_the_mixing_stage(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").replace("es", "it", "lang")
+    mixed = corpus_pipeline.mix_domains(spark, docs, sample_dir)
+    before, after = (table.where("lang = 'it'").count() for table in (docs, mixed))
+    assert after == pytest.approx(before, rel=0.2)
