@@ -30,6 +30,7 @@ _TILE = ["lang", "slice", "low_block", "high_block"]
 _USES = "lang string, source string, term string, n_uses long, n_docs long"
 _SUMS = "lang string, source string, item string, value long"
 _PORTION_BYTES = 2**21
+_BITMAP_WORDS = 2**19
 
 
 @dataclass(frozen=True)
@@ -92,14 +93,35 @@ def collapse_copies(
 ) -> DataFrame:
     """Each distinct ``text`` of a ``lang`` once, with its ``copies``: how many each source has.
 
-    Copies collapse within each task before the shuffle, and are told apart by their SHA-256.
+    A text that is certain to have no copy stays where it is. The others collapse within each task
+    before they are shuffled, and are told apart by their SHA-256.
     """
     named = docs.select(*map(whole_text, (lang, source, text))).toDF(*_GROUP, "text")
-    keyed, key = named.withColumn("digest", F.unhex(F.sha2("text", 256))), ["digest", "lang"]
+    flagged, key = _with_repeat_flag(named), ["digest", "lang"]
+    once = F.array(F.struct("source", F.lit(1).cast("long").alias("n"))).alias("copies")
+    single = flagged.where(~F.col("may_repeat")).select("lang", "text", once)
+
+    keyed = flagged.where(F.col("may_repeat")).withColumn("digest", F.unhex(F.sha2("text", 256)))
     per_source = keyed.groupBy(*key, "source").agg(F.count("*").alias("n"))
     copies = per_source.groupBy(key).agg(F.collect_list(F.struct("source", "n")).alias("copies"))
-    texts = keyed.drop("source").dropDuplicates(key)
-    return texts.join(copies.hint("merge"), key).drop("digest")
+    texts = keyed.select(*key, "text").dropDuplicates(key)
+    return single.unionByName(texts.join(copies.hint("merge"), key).drop("digest"))
+
+
+def _with_repeat_flag(named: DataFrame) -> DataFrame:
+    """Add ``may_repeat``, from a bitmap of fixed size in which the hashes of all copies are set.
+
+    The more groups of copies there are, the more single texts are flagged along with them.
+    """
+    code = F.col("code")
+    hashed = named.withColumn("code", F.xxhash64("lang", "text"))
+    word = F.pmod(F.shiftright(code, 6), _BITMAP_WORDS).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(code, 64).cast("int"))
+    repeated = hashed.groupBy(code).count().where(F.col("count") > 1)
+    bitmap = materialize(repeated.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    looked_up = hashed.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return looked_up.select(*named.columns, is_set.alias("may_repeat"))
 
 
 def term_uses(distinct: DataFrame) -> DataFrame:

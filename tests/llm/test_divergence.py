@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from metricloom.llm import divergence
 from metricloom.llm.divergence import Audit, audit_sources, collapse_copies
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.support import assert_same_rows, frame
@@ -61,7 +62,9 @@ def test_any_tiling_gives_the_values_of_a_plain_count(spark, rows, audit):
     assert_same_rows(audit_sources(frame(spark, LAYOUT, rows), audit), brute_force(rows, audit))
 
 
-def test_copies_leave_one_text_per_language_with_each_source_s_number(spark, rows):
+@pytest.mark.parametrize("n_words", [1, 2**19])
+def test_copies_leave_one_text_with_each_source_s_number(spark, rows, monkeypatch, n_words):
+    monkeypatch.setattr(divergence, "_BITMAP_WORDS", n_words)
     collapsed = collapse_copies(frame(spark, LAYOUT, rows)).collect()
     assert len(collapsed) == len({row[:2] for row in rows})
     found = {(r.text, r.lang, source): n for r in collapsed for source, n in r.copies}
