@@ -8,7 +8,7 @@ the same state only one can commit.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +105,7 @@ class KeyedTable(AppendTable):
     A batch costs only its own rows, and reading merges the batches. Every ``compact_every``
     batches, if they together outweigh what they were added to, the current rows are written as a
     snapshot from which later reads start. So a large table is rewritten only as it doubles.
+    ``arrange`` deals the rows of each batch and snapshot to its files.
     """
 
     def __init__(
@@ -114,16 +115,18 @@ class KeyedTable(AppendTable):
         schema: StructType,
         key: Sequence[str],
         compact_every: int = 20,
+        arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         # Parquet keeps column metadata, which lets read_current find the key again.
         fields = [StructField(f.name, f.dataType, True, {_IS_KEY: f.name in key}) for f in schema]
         super().__init__(spark, path, StructType(fields))
         self.key = list(key)
         self.compact_every = compact_every
+        self.arrange = arrange
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Insert or replace ``rows``, which hold each key once, and leave other keys alone."""
-        super().append(rows, label)
+        super().append(self.arrange(rows), label)
         base, *changes = self._live_commits()
         is_due = changes and len(changes) % self.compact_every == 0
         if is_due and self._log.size(changes) >= self._log.size([base]):
@@ -131,7 +134,7 @@ class KeyedTable(AppendTable):
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole content, unless this label is already committed."""
-        self._commit(rows, label, is_snapshot=True)
+        self._commit(self.arrange(rows), label, is_snapshot=True)
 
     def read(self) -> DataFrame:
         """The current row of every key. Only the changes are merged; the base is just filtered."""

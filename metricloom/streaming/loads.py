@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import sort_key
+from metricloom.operators.membership import KeyFilter
 from metricloom.operators.reshape import complete_rows, days_of
 from metricloom.sources.schemas import APP_SESSIONS, DATE, DOUBLE, LONG, TEXT, schema_of
 from metricloom.sources.versioned import AppendTable, KeyedTable
@@ -22,11 +23,16 @@ class SessionStore:
 
     A session that is exported again has only gained pages, so the row with the most is the
     current one. Remaining ties go by the row's values, so the order of merging does not matter.
+
+    Each file holds one range of the hashes of the ids, in the order of the days. So a correction of
+    a few sessions reads a few files, and an extract of a few days reads the rest for its ids only.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        with_origin = APP_SESSIONS.with_columns(extract=TEXT, action=TEXT).schema
-        self._table = KeyedTable(spark, f"{path}/sessions", with_origin, ["session_id"])
+        stored = APP_SESSIONS.with_columns(extract=TEXT, action=TEXT, id_hash=LONG).schema
+        self._table = KeyedTable(
+            spark, f"{path}/sessions", stored, ["session_id"], arrange=_by_id_hash
+        )
         self._log = AppendTable(spark, f"{path}/merge_log", MERGE_LOG)
 
     def merge(self, extract: DataFrame, label: str) -> None:
@@ -43,8 +49,7 @@ class SessionStore:
             F.when(F.bool_and("arriving"), "inserted").otherwise("replaced").alias("action"),
         )
         changes = sessions.where(F.col("best.arriving")).select("best.*", "action")
-        by_day = changes.withColumn("extract", F.lit(label)).sortWithinPartitions("session_date")
-        self._table.append(by_day, label)
+        self._table.append(changes.withColumn("extract", F.lit(label)), label)
 
     def read(self) -> DataFrame:
         """The current row of every session."""
@@ -68,15 +73,22 @@ class SessionStore:
         return self._log.read()
 
     def _rivals_of(self, extract: DataFrame) -> DataFrame:
-        """The stored rows of those days on which any session of the extract is stored.
+        """The stored rows of the extract's sessions, and a few others.
 
-        Comparing ids first spares moving the whole history for an extract of a few days.
+        The history is filtered where it lies instead of being shuffled. Whole rows are read only
+        for the days on which a session of the extract is stored.
         """
-        stored = self._table.read_versions()
+        arriving = KeyFilter.of(extract, F.xxhash64("session_id"))
+        stored = arriving.narrow(self._table.read_versions(), F.col("id_hash"))
         again = stored.join(extract.select("session_id").distinct(), "session_id", "left_semi")
         return stored.where(F.col("session_date").isin(days_of(again, "session_date")))
 
 
+def _by_id_hash(sessions: DataFrame) -> DataFrame:
+    hashed = sessions.withColumn("id_hash", F.xxhash64("session_id"))
+    return hashed.repartitionByRange("id_hash").sortWithinPartitions("session_date", "id_hash")
+
+
 class DailyOrderKpis:
     """Orders, exact distinct buyers and tickets per day, corrected when late orders come in."""
 

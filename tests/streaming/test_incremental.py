@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -143,3 +144,26 @@ def test_extracts_merge_in_any_order_and_any_number_of_times(spark, hostile_dir,
     assert sorted(line.extract for line in log) == sorted([*parts, *more])
     assert sum(line.n_inserted for line in log) == merged.count()
     assert_same_rows([line for line in log if line[0] in more], [("again", 0, 0), ("longer", 0, 2)])
+
+
+def test_a_correction_reads_only_the_file_that_can_hold_its_session(spark, hostile_dir, tmp_path):
+    everything = spark.read.parquet(f"{hostile_dir}/app_sessions.parquet")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        loads.merge_extracts(spark, {"history": everything}, str(tmp_path))
+    needed, *others = sorted(tmp_path.glob("sessions/*/*.parquet"))
+    assert len(others) == 7
+    # The ids in all other files are corrupted for the test, so that reading one would fail.
+    for path in others:
+        ids_start = pq.read_metadata(path).row_group(0).column(1).data_page_offset
+        with path.open("r+b") as file:
+            file.seek(ids_start)
+            file.write(b"\xff" * 32)
+
+    session_id = pq.read_table(needed)["session_id"][0].as_py()
+    correction = everything.where(everything.session_id == session_id).fillna(0, "page_counter")
+    store = loads.SessionStore(spark, str(tmp_path))
+    store.merge(correction.withColumn("page_counter", correction.page_counter + 1), "correction")
+    stored = pq.read_table(max(tmp_path.glob("sessions/0*")), columns=["session_id", "action"])
+    assert stored.to_pylist() == [{"session_id": session_id, "action": "replaced"}]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.read().collect()
