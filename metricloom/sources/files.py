@@ -47,6 +47,11 @@ class SharedPath:
             stream.write(text.encode())
         return not self._files.exists(self._path) and self._files.rename(draft, self._path)
 
+    def remove(self) -> None:
+        """Delete the path now. Only for a folder that this run created."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
     def remove_at_exit(self) -> None:
         """Delete the path when the application ends. Only for a folder that this run created."""
         self._files.deleteOnExit(self._path)

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from metricloom.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WORKING_TABLES: ContextVar[list[SharedPath] | None] = ContextVar("working_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, which this call makes Spark use.
@@ -31,13 +36,33 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/metricloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute ``df`` once into a scratch table, for rows that several passes will read.
 
     Later passes read only the columns they need, and Spark plans joins from the table's true size.
-    The table's folder, which this call creates, is removed when the application ends.
+    The table's folder, which this call creates, is removed when the application ends. Unless it is
+    ``lasting``, it goes sooner, with the block of :func:`working_tables` that it is made in.
     """
     path = scratch_path(df.sparkSession, "stage")
     df.write.parquet(path)
-    SharedPath(df.sparkSession, path).remove_at_exit()
+    folder, made = SharedPath(df.sparkSession, path), _WORKING_TABLES.get()
+    folder.remove_at_exit()
+    if made is not None and not lasting:
+        made.append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Free the scratch tables that this thread makes within the block, when the block ends.
+
+    A long job then holds those of one step at a time. The step must store its result in the block.
+    """
+    made: list[SharedPath] = []
+    token = _WORKING_TABLES.set(made)
+    try:
+        yield
+    finally:
+        _WORKING_TABLES.reset(token)
+        for folder in made:
+            folder.remove()

@@ -1,5 +1,6 @@
 """Scratch space, report folders and versioned tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -102,3 +103,17 @@ def test_reading_shuffles_the_changes_but_not_the_base(spark, tmp_path):
 def test_a_table_without_commits_cannot_be_read_by_path(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_current(spark, str(tmp_path))
+
+
+def test_a_block_frees_its_own_working_tables_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.working_tables():
+        working = scratch.materialize(earlier.where("id > 0"))
+        with pytest.raises(ZeroDivisionError), scratch.working_tables():
+            inner = scratch.materialize(working)
+            raise ZeroDivisionError
+        result = scratch.materialize(working.where("id < 2"), lasting=True)
+    tables = (earlier, working, inner, result)
+    exists = [Path.from_uri(table.inputFiles()[0]).exists() for table in tables]
+    assert exists == [True, False, False, True]
+    assert_same_rows(result, [(1,)])
