@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.columns import (
@@ -145,15 +145,40 @@ def profile_purchases(purchases: DataFrame, amount: str, buyer: str, **segments:
 def sales_by_period(
     orders: DataFrame, date: str, customer: str, amount: str, grains: Sequence[str] = GRAINS
 ) -> DataFrame:
-    """Orders, active customers and revenue in every day, week and month that has orders."""
-    in_periods = (
-        orders.where(F.col(date).isNotNull())
-        .select(customer, as_measure(amount).alias("amount"), periods(date, grains))
+    """Orders, active customers and revenue in every day, week and month that has orders.
+
+    Orders are not repeated for each grain. Totals are rolled up from days, and customers are
+    counted from the set of each one's days, which the calendar keeps small.
+    """
+    dated = orders.select(period_start(date, "day"), customer, as_measure(amount))
+    dated = dated.toDF("day", "customer", "amount").dropna(subset="day")
+    daily = dated.groupBy("day").agg(
+        F.count("*").alias("n"), F.sum("amount").alias("sum"), F.count("amount").alias("n_known")
+    )
+    totals = daily.select(periods("day", grains), "n", "sum", "n_known")
+
+    def distinct_periods(grain: str) -> Column:
+        starts = F.array_distinct(F.transform("days", lambda day: period_start(day, grain)))
+        return F.struct(F.lit(grain).alias("grain"), starts.alias("starts"))
+
+    active = (
+        dated.where(F.col("customer").isNotNull())
+        .groupBy("customer")
+        .agg(F.collect_set("day").alias("days"))
+        .select(F.inline(F.array(*map(distinct_periods, grains))))
+        .select("grain", F.explode("starts").alias("period_start"), F.lit(True).alias("is_active"))
     )
-    money = {"revenue": F.coalesce(F.sum("amount"), F.lit(0)), "mean_order": F.avg("amount")}
+    n_orders, n_customers = F.sum("n"), F.count("is_active")
     return (
-        kpi_table(in_periods, ["grain", "period_start"], customer, **money)
-        .withColumnsRenamed({"n_users": "n_customers", "orders_per_user": "orders_per_customer"})
+        totals.unionByName(active, allowMissingColumns=True)
+        .groupBy("grain", "period_start")
+        .agg(
+            n_orders.alias("n_orders"),
+            n_customers.alias("n_customers"),
+            F.try_divide(n_orders, n_customers).alias("orders_per_customer"),
+            F.coalesce(F.sum("sum"), F.lit(0)).alias("revenue"),
+            F.try_divide(F.sum("sum"), F.sum("n_known")).alias("mean_order"),
+        )
     )
 
 
