@@ -28,6 +28,7 @@ from metricloom.llm.arrays import (
     expand,
     from_lists,
     from_rows,
+    map_texts,
     offsets_of,
     runs_of,
     scramble,
@@ -38,6 +39,7 @@ from metricloom.llm.arrays import (
     whole_text,
 )
 from metricloom.llm.frames import BoundedJoins
+from metricloom.llm.parcels import bundle_links, bundle_meetings, shareable_shingles
 from metricloom.session import share_package
 from metricloom.sources.scratch import materialize
 
@@ -110,6 +112,10 @@ class Similarity:
         """Whether sets of these sizes, with so many shingles in common, link."""
         return 100 * shared >= self.percent * (sizes + other_sizes - shared)
 
+    def needed_overlap(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        """The fewest shingles that sets of these sizes must have in common to link."""
+        return -(-self.percent * (sizes + other_sizes) // (100 + self.percent))
+
     def bands(self, sizes: np.ndarray) -> np.ndarray:
         """For each size, its home band and the band below."""
         return np.frexp(np.maximum(sizes - 1, 0))[1].astype(np.int64)[:, None] - [0, 1]
@@ -463,6 +469,11 @@ def _is_stars(edges: DataFrame) -> bool:
 # returns only enough links to connect what is linked. The first pass visits each tile once, joined
 # to one other of the same home, which connects even a huge group of near copies in linear time. The
 # second pass takes whatever candidates are still in different components, so no link is lost.
+#
+# Those are mostly near misses, such as the pages of one template. So the second pass first takes
+# out the shingles that only one text has. A text with too few left for any partner is done. One
+# with too few for a partner of its own size is aloof, and two aloof texts cannot link: the smaller
+# has too few for the larger. They never meet. The remaining candidates travel in packed parcels.
 
 _CANOPY = ["leader", "grade"]
 # A text takes one place in a tile for every so many shingles.
@@ -472,8 +483,17 @@ _DENSE_FROM = 32
 _DENSE_CELLS = 2**22
 
 
+@dataclass(frozen=True)
+class TaskSizes:
+    """How much one task holds at a time. These bound memory and do not affect the result."""
+
+    bucket_postings: int = 2**19
+    tile_texts: int = 1024
+    bundle_bytes: int = 2**22
+
+
 def verified_components(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int
+    members: DataFrame, texts: DataFrame, similarity: Similarity, sizes: TaskSizes
 ) -> DataFrame:
     """Each ``id`` that verified links connect to a smaller one, with the smallest as ``root``."""
     joins = BoundedJoins(members.count())
@@ -481,7 +501,7 @@ def verified_components(
         members.where(F.col("home").isNotNull())
         .select("id", "size", F.col("home").alias("group"))
     )
-    tiles = _tiled(homes, tile_texts, joins)
+    tiles = _tiled(homes, sizes.tile_texts, joins)
     # Task n holds tile n and its parent in a binary tree.
     part = F.col("part")
     family = F.array(part, 2 * part + 1, 2 * part + 2)
@@ -497,12 +517,33 @@ def verified_components(
     unsettled = materialize(_unsettled(placed, joins))
     if unsettled.isEmpty():
         return roots
-    tiles = _tiled(_regrouped(unsettled, tile_texts, joins), tile_texts, joins)
-    visits = _meetings(unsettled.join(joins.side(tiles), "id"), texts, joins)
-    merged = smallest_reachable(_links(visits, similarity))
+    merged = smallest_reachable(_remaining_links(unsettled, texts, similarity, sizes, joins))
     return merged.union(_with_components(roots, merged, "root", joins).select("id", "component"))
 
 
+def _remaining_links(
+    unsettled: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    sizes: TaskSizes,
+    joins: BoundedJoins,
+) -> DataFrame:
+    """The second pass: links between the components of the unsettled canopies."""
+
+    def shingle(portion: pa.Array) -> pa.Array:
+        hashes, lengths = similarity.sets(portion)
+        return to_lists(hashes.view(np.int64), lengths)
+
+    own_texts = texts.join(joins.side(unsettled.select("id").distinct()), "id", "left_semi")
+    shingled = own_texts.select("id", map_texts("text", shingle, "array<long>").alias("shingles"))
+    sets = materialize(shareable_shingles(shingled))
+    counts = sets.select("id", F.size("shingles").cast("long").alias("n_shareable"))
+    grouped = _regrouped(unsettled, counts, similarity, sizes.tile_texts, joins)
+    members = unsettled.join(joins.side(_tiled(grouped, sizes.tile_texts, joins)), "id")
+    meetings = bundle_meetings(_visitors(members, sets, joins), sizes.bundle_bytes)
+    return bundle_links(meetings, similarity.needed_overlap)
+
+
 def _places(tile_texts: int) -> Column:
     return F.least(F.ceil(F.col("size") / _SHINGLES_PER_PLACE), F.lit(tile_texts))
 
@@ -533,33 +574,43 @@ def _unsettled(members: DataFrame, joins: BoundedJoins) -> DataFrame:
     return kept.select(*_CANOPY, "n_members", "id", "size", "probes", "component")
 
 
-def _regrouped(unsettled: DataFrame, tile_texts: int, joins: BoundedJoins) -> DataFrame:
-    """Group texts by their largest canopy. A large component in it is a ``whole`` group itself."""
+def _regrouped(
+    unsettled: DataFrame,
+    counts: DataFrame,
+    similarity: Similarity,
+    tile_texts: int,
+    joins: BoundedJoins,
+) -> DataFrame:
+    """Group the texts that can still link by their largest canopy, the ``aloof`` ones apart.
+
+    A large component in such a group is a ``whole`` group itself.
+    """
     home = F.max(F.struct("n_members", "leader"))["leader"].alias("home")
-    texts = materialize(unsettled.groupBy("id", "size", "component").agg(home))
+    homed = unsettled.groupBy("id", "size", "component").agg(home).join(joins.side(counts), "id")
+    size, n_shareable = F.col("size"), F.col("n_shareable")
+    texts = materialize(
+        homed.where(similarity.holds(n_shareable, size, n_shareable))
+        .withColumn("aloof", ~similarity.holds(n_shareable, size, size))
+    )
     is_large = (2 * F.sum(_places(tile_texts)) > tile_texts).alias("is_large")
     keys = ["home", "component"]
     sized = joins.by_group(texts, texts.groupBy(keys).agg(is_large), *keys)
-    return sized.withColumn(
-        "group", F.struct("home", F.when(F.col("is_large"), F.col("component")).alias("whole"))
-    )
+    whole = F.when(F.col("is_large"), F.col("component")).alias("whole")
+    return sized.withColumn("group", F.struct("home", "aloof", whole))
 
 
-def _meetings(members: DataFrame, texts: DataFrame, joins: BoundedJoins) -> DataFrame:
-    """Send each text to every tile that may hold a candidate of it from another component."""
-    present = members.groupBy(*_CANOPY, "group", "parts").agg(F.bool_or("probes"))
-    others = present.toDF(*_CANOPY, "other", "other_parts", "other_probes")
+def _visitors(members: DataFrame, sets: DataFrame, joins: BoundedJoins) -> DataFrame:
+    """Each text's shingles, once for every group that may hold a partner from another component."""
+    present = members.groupBy(*_CANOPY, "group").agg(F.bool_or("probes"))
+    others = present.toDF(*_CANOPY, "other", "other_probes")
     is_probed = F.col("probes") | F.col("other_probes")
     may_differ = F.coalesce(F.col("group.whole") != F.col("other.whole"), F.lit(True))
-    wanted = joins.by_group(members, others, *_CANOPY).where(is_probed & may_differ)
-    listed = wanted.select("id", "component", "group", "part", "other", "other_parts")
-    # One shuffle by id serves both to drop repeats and to fetch the texts.
-    loaded = listed.repartition("id").distinct().join(texts.hint("merge"), "id")
-    visits = loaded.withColumn(
-        "other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1))
-    )
-    both_tiles = F.array(F.xxhash64("group", "part"), F.xxhash64("other", "other_part"))
-    return visits.select(F.xxhash64(F.sort_array(both_tiles)).alias("task"), "component", "text")
+    may_link = ~(F.col("group.aloof") & F.col("other.aloof"))
+    wanted = joins.by_group(members, others, *_CANOPY).where(is_probed & may_differ & may_link)
+    route = F.xxhash64("group").alias("own"), F.xxhash64("other").alias("other")
+    listed = wanted.select("id", "component", "size", "part", *route)
+    # One shuffle by id serves both to drop repeats and to fetch the shingles.
+    return listed.repartition("id").distinct().join(sets.hint("merge"), "id")
 
 
 def _links(visits: DataFrame, similarity: Similarity) -> DataFrame:
@@ -621,14 +672,6 @@ def _intersection_sizes(sets: ShingleSets) -> np.ndarray:
 # Groups of near duplicates, from an exact Jaccard self-join on word shingles.
 
 
-@dataclass(frozen=True)
-class TaskSizes:
-    """How much one task holds at a time. These bound memory and do not affect the result."""
-
-    bucket_postings: int = 2**19
-    tile_texts: int = 1024
-
-
 def duplicate_groups(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -686,7 +729,7 @@ def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes) -> tuple[Da
     original_ids = BoundedJoins(originals.count()).side(originals.select("id"))
     own_texts = materialize(texts.join(original_ids, "id", "left_semi"))
     members = materialize(index.canopies(own_texts, originals))
-    roots = verified_components(members, own_texts, similarity, sizes.tile_texts)
+    roots = verified_components(members, own_texts, similarity, sizes)
 
     labels = originals.join(joins.side(roots), "id", "left").select("original", "root")
     grouped = joins.by_group(copies.select("id", "original"), labels, "original")

@@ -68,6 +68,7 @@ def families(rng, strength):
         (Similarity(), TaskSizes(bucket_postings=500, tile_texts=8)),
         (Similarity(n_words=1, percent=60), TaskSizes(tile_texts=2)),
         (Similarity(n_words=2, percent=90), TaskSizes(tile_texts=16)),
+        (Similarity(), TaskSizes(tile_texts=5, bundle_bytes=4000)),
     ],
 )
 def test_families_around_the_threshold(spark, similarity, sizes):
@@ -130,6 +131,49 @@ def test_a_large_group_of_near_copies_is_verified_in_linear_work(spark, monkeypa
     assert sum(shipped) <= 2.1 * 3000
 
 
+def templated(rng, n_texts, n_changed):
+    """Pages of one 200-word template, each with a few words of its own in random places."""
+    template, texts = prose(rng, 200).split(), []
+    for page in range(n_texts):
+        own = {place: f"own{page}x{place}" for place in rng.sample(range(200), n_changed)}
+        texts.append(" ".join(own.get(place, word) for place, word in enumerate(template)))
+    return texts
+
+
+@pytest.fixture
+def packed_texts(monkeypatch):
+    """Gathers how many texts each second pass sends to its meetings."""
+    sent, verify = [], near_duplicates.bundle_links
+
+    def counting(meetings, *others):
+        sent.append(meetings.selectExpr("sum(size(components))").first()[0] or 0)
+        return verify(meetings, *others)
+
+    monkeypatch.setattr(near_duplicates, "bundle_links", counting)
+    return sent
+
+
+def test_near_misses_of_many_tiles_travel_once_and_lose_no_link(spark, packed_texts):
+    texts = templated(random.Random(6), 500, n_changed=4)
+    expected = brute_force(texts)
+    assert 20 < len({label for _, _, label in expected}) < 480
+    found = duplicate_groups(documents(spark, texts), sizes=TaskSizes(tile_texts=32))
+    assert_same_rows(found, expected)
+    assert 0 < sum(packed_texts) <= 4 * len(texts)
+
+
+def test_pages_with_too_much_of_their_own_meet_only_those_with_less(spark, packed_texts):
+    template = prose(random.Random(8), 160)
+    texts = [template + "".join(f" own{page}x{n}" for n in range(28)) for page in range(600)]
+    sizes = TaskSizes(tile_texts=16, bundle_bytes=1)
+    found = duplicate_groups(documents(spark, texts), sizes=sizes)
+    assert found.where("doc_id != component_id").isEmpty() and packed_texts == [0]
+
+    found = duplicate_groups(documents(spark, [*texts, template]), sizes=sizes)
+    assert found.select("component_id").distinct().collect() == [(0,)]
+    assert sum(packed_texts) <= 1.2 * len(texts)
+
+
 def test_odd_rows_are_kept_and_copies_go(spark):
     rows = [*enumerate([*ODD_TEXTS, "", "ONE\n", LONG_TEXT.upper()]), (3, "one"), (5, "Ё")]
     docs = frame(spark, "doc_id long, text string", [*rows, (None, "one"), (None, "one")])
