@@ -20,7 +20,7 @@ from metricloom.llm.mixing import TARGET_WEIGHTS, by_language_and_quality, fit_m
 from metricloom.llm.near_duplicates import drop_near_duplicates
 from metricloom.llm.toxicity import drop_toxic, fit_from_labels
 from metricloom.session import DEFAULT_SETTINGS
-from metricloom.sources.scratch import materialize
+from metricloom.sources.scratch import materialize, working_tables
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -94,16 +94,18 @@ def run(
     """Apply the stages in turn, each to the Parquet table that the one before it wrote.
 
     The tables stay under ``output_dir``, by the names of the stages. Without it they are scratch.
+    A stage's working tables are freed as soon as its result is written.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     stages = dict(STAGES) | {"mixing": partial(mix_domains, weights=weights)}
     for name, stage in stages.items():
-        kept = stage(spark, docs, sf_dir)
-        if output_dir:
-            kept.write.parquet(f"{output_dir}/{name}")
-            docs = spark.read.parquet(f"{output_dir}/{name}")
-        else:
-            docs = materialize(kept)
+        with working_tables():
+            kept = stage(spark, docs, sf_dir)
+            if output_dir:
+                kept.write.parquet(f"{output_dir}/{name}")
+                docs = spark.read.parquet(f"{output_dir}/{name}")
+            else:
+                docs = materialize(kept, lasting=True)
     return docs
 
 
