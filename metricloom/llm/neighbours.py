@@ -1,8 +1,12 @@
 """Approximate Euclidean neighbours from windows on several shifted Hilbert curves.
 
 Every vector gets a key on each curve. Spark range-partitions and numbers the keys, without the
-vectors. A query's candidates are the rows within a window of its own position on any curve. They
-are scored block by block, and the best of all blocks and curves are merged by exact distance.
+vectors. A query's candidates are the rows within a window of its own position on any curve.
+
+Only codes of one byte per component travel to the blocks of the curves. A code knows how far it is
+from its vector, so it bounds each distance from both sides, and a candidate is dropped only when k
+others are certainly nearer. The rest are merged over all curves and reranked once, on the original
+vectors. A block whose rows lie too close together for their codes is scored from the vectors.
 
 How wide a window must be depends on the data: narrow for clustered vectors, a large part of the
 table for vectors without structure. So the width is measured rather than assumed. A bounded sample
@@ -18,12 +22,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metricloom.llm.arrays import from_rows, to_rows
 from metricloom.llm.frames import (
+    BoundedJoins,
     bounded_sample,
     first_copies,
     meet_in_blocks,
@@ -88,20 +93,74 @@ class ShiftedCurves:
         return np.column_stack(keys)
 
 
+# Codes of one byte per component, which bound the distances to their vectors.
+
+# Bounds the rounding error of a squared distance from a matrix product, relative to the norms.
+_ROUNDING = 1e-12
+
+
+@dataclass(frozen=True)
+class ByteCodes:
+    """A vector's offset from the centre in whole ``steps``, with the length of the ``error``."""
+
+    centre: np.ndarray
+
+    @property
+    def layout(self) -> np.dtype:
+        """The bytes of one code."""
+        return np.dtype([("step", "<f4"), ("error", "<f4"), ("steps", "i1", self.centre.shape)])
+
+    @np.errstate(all="ignore")
+    def encode(self, vectors: np.ndarray) -> pa.Array:
+        """One code per row. A vector beyond the range of a float has an infinite error."""
+        offsets, codes = vectors - self.centre, np.zeros(len(vectors), self.layout)
+        step = (np.abs(offsets).max(axis=1) / 127).astype(np.float32)
+        codes["step"] = np.where(np.isfinite(step), step, 0)
+        codes["steps"] = np.nan_to_num(offsets / step[:, None]).round().clip(-127, 127)
+        error = np.linalg.norm(offsets - self._offsets(codes), axis=1).astype(np.float32)
+        codes["error"] = np.nextafter(error, np.float32(np.inf))
+        return pa.array(codes.view(f"V{codes.itemsize}").tolist(), pa.binary())
+
+    def decode(self, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets that codes stand for, and how far each may be from the true one."""
+        codes = np.frombuffer(b"".join(column.to_pylist()), self.layout)
+        return self._offsets(codes), codes["error"].astype(np.float64)
+
+    @np.errstate(all="ignore")
+    def bounds(
+        self, queries: np.ndarray, offsets: np.ndarray, errors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest distance from each query to each of the decoded rows."""
+        asked = queries - self.centre
+        norms = np.square(asked).sum(axis=1)[:, None] + np.square(offsets).sum(axis=1)
+        rough = np.sqrt(np.maximum(norms - 2 * asked @ offsets.T, 0))
+        margin = errors + np.sqrt(_ROUNDING * norms)
+        return np.fmax(rough - margin, 0), np.fmin(rough + margin, np.inf)
+
+    @staticmethod
+    def _offsets(codes: np.ndarray) -> np.ndarray:
+        return codes["steps"] * codes["step"].astype(np.float64)[:, None]
+
+
 # Approximate Euclidean neighbours from windows on several shifted Hilbert curves.
 
 logger = logging.getLogger(__name__)
 
 _HITS = "query_id long, distance double, neighbour_id long"
 _RESULT = "query_id long, rank int, neighbour_id long, distance double"
+_BOUNDED = "query_id long, neighbour_id long, lower double, upper double"
+_SCREENED = f"{_BOUNDED}, curve int, block long, position long"
+_BLOCK = ["curve", "block"]
 _PRODUCT_ROWS = 16
-# Bounds the rounding error of a squared distance from a matrix product, relative to the norms.
-_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class CurveSearch:
-    """Settings of the search. Only ``fit_rows`` and ``probe_queries`` vectors are ever fetched."""
+    """Settings of the search. Only ``fit_rows`` and ``probe_queries`` vectors are ever fetched.
+
+    A query that codes leave with over ``max_undecided`` rows of a block, beyond its ``k``, meets
+    that block's vectors instead. That changes the route and never the result.
+    """
 
     k: int = 10
     target_recall: float = 0.95
@@ -112,6 +171,7 @@ class CurveSearch:
     fit_rows: int = 2048
     probe_queries: int = 256
     seed: int = 0
+    max_undecided: int = 64
 
 
 @dataclass(frozen=True)
@@ -168,7 +228,9 @@ def _search_one_length(
     search: CurveSearch,
 ) -> Neighbours:
     (n_rows, _), n_wanted = counts, search.k + 1
-    positions = materialize(_positions(rows, width, n_rows, search))
+    sample = bounded_sample(rows, "id", search.fit_rows, search.seed).toArrow()
+    curves = ShiftedCurves.fit(_matrix(sample, width), search.n_curves, search.n_axes, search.seed)
+    positions = materialize(_positions(rows, curves, n_rows))
     probes = bounded_sample(distinct, "id", search.probe_queries, search.seed)
     gaps = _gaps(materialize(_exact(rows, probes, width, n_wanted)), positions)
     needed = gaps[math.ceil(search.target_recall * len(gaps)) - 1] if len(gaps) else 0
@@ -176,8 +238,8 @@ def _search_one_length(
     recall = float((gaps <= window).mean()) if len(gaps) else 1.0
     logger.info("windows of 2 x %d among %d rows give a recall of %.3f", window, n_rows, recall)
 
-    meetings = _meet_in_windows(rows, distinct, positions, counts, window, search)
-    hits = meetings.applyInArrow(_window_scorer(window, width, n_wanted), _HITS)
+    windows = _Windows(positions, ByteCodes(curves.centre), counts, window, search)
+    hits = _reranked(_merged(windows.candidates(rows, distinct), n_wanted), rows, distinct, width)
     answers = _as_queries(distinct).join(nearest_per_query(hits, n_wanted), "query_id")
     return Neighbours(ranked_neighbours(queries.join(answers, "vector"), search.k), window, recall)
 
@@ -190,13 +252,11 @@ def _usable(df: DataFrame, is_query: Column, row_id: str, vector: str) -> DataFr
     return usable.groupBy("id").agg(F.min("vector"), F.max("is_query")).toDF(*typed.columns)
 
 
-def _positions(vectors: DataFrame, width: int, n_rows: int, search: CurveSearch) -> DataFrame:
+def _positions(vectors: DataFrame, curves: ShiftedCurves, n_rows: int) -> DataFrame:
     """For each id, its ``positions`` from 0 on all curves. Ids order equal keys, however many."""
-    sample = bounded_sample(vectors, "id", search.fit_rows, search.seed).toArrow()
-    curves = ShiftedCurves.fit(_matrix(sample, width), search.n_curves, search.n_axes, search.seed)
 
     def keys_of(batch: pa.Array) -> pa.Array:
-        return to_rows(curves.keys(from_rows(batch, width)))
+        return to_rows(curves.keys(from_rows(batch, len(curves.centre))))
 
     keys = F.posexplode(F.arrow_udf(keys_of, "array<long>")("vector")).alias("curve", "key")
     ordered = with_position(materialize(vectors.select("id", keys)), ["curve", "key", "id"])
@@ -232,42 +292,111 @@ def _gaps(exact: DataFrame, positions: DataFrame) -> np.ndarray:
     return np.sort(gaps.toArrow()["gap"].to_numpy())
 
 
-def _meet_in_windows(
-    rows: DataFrame,
-    queries: DataFrame,
-    positions: DataFrame,
-    counts: tuple[int, int],
-    window: int,
-    search: CurveSearch,
-) -> PandasCogroupedOps:
-    """Cut each curve into blocks, and send each query to the blocks that its windows overlap."""
-    (n_rows, n_queries), size = counts, search.block_rows
-
-    def on_curves(side: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class _Windows:
+    """The curves cut into blocks, with a window of ``reach`` rows on each side of every query."""
+
+    positions: DataFrame
+    codes: ByteCodes
+    counts: tuple[int, int]
+    reach: int
+    search: CurveSearch
+
+    def candidates(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
+        """The rows that may be among the best of a window, with bounds on their distance."""
+        (n_rows, n_queries), size = self.counts, self.search.block_rows
+        codes, reach, search, width = self.codes, self.reach, self.search, len(self.codes.centre)
+        per_block = n_queries * (2 * reach + size) / n_rows
+
+        def encode(batch: pa.Array) -> pa.Array:
+            return codes.encode(from_rows(batch, width))
+
+        def screen(block: pa.Table, asked: pa.Table) -> pa.Table:
+            return _screen(*_in_order(block, asked, reach), codes, search)
+
+        def score(block: pa.Table, asked: pa.Table) -> pa.Table:
+            return _best_in_spans(*_in_order(block, asked, reach), width, search.k + 1)
+
+        first = F.greatest(F.col("position") - reach, F.lit(0))
+        last = F.least(F.col("position") + reach, F.lit(n_rows - 1))
+        overlapped = F.explode(F.sequence(F.floor(first / size), F.floor(last / size)))
+        asking = _as_queries(self._on_curves(queries)).withColumn("block", overlapped)
+        coded = self._on_curves(rows.withColumn("vector", F.arrow_udf(encode, "binary")("vector")))
+        meetings = meet_in_blocks(coded, asking, _BLOCK, per_block)
+        screened = materialize(meetings.applyInArrow(screen, _SCREENED))
+
+        bounded = screened.dropna(subset="neighbour_id").drop(*_BLOCK, "position")
+        blurred = screened.where(F.col("neighbour_id").isNull())
+        if not (n_blurred := blurred.count()):
+            return bounded
+        blocks = BoundedJoins(n_blurred).side(blurred.select(_BLOCK).distinct())
+        whole = self._on_curves(rows).join(blocks, _BLOCK, "left_semi")
+        again = blurred.select("query_id", *_BLOCK, "position")
+        again = again.join(_as_queries(queries).select("query_id", "vector"), "query_id")
+        scored = meet_in_blocks(whole, again, _BLOCK, per_block).applyInArrow(score, _HITS)
+        return bounded.union(scored.select("query_id", "neighbour_id", "distance", "distance"))
+
+    def _on_curves(self, rows: DataFrame) -> DataFrame:
         places = F.posexplode("positions").alias("curve", "position")
-        return side.join(positions, "id").select("id", "vector", places)
-
-    first = F.greatest(F.col("position") - window, F.lit(0))
-    last = F.least(F.col("position") + window, F.lit(n_rows - 1))
-    overlapped = F.explode(F.sequence(F.floor(first / size), F.floor(last / size)))
-    return meet_in_blocks(
-        on_curves(rows).withColumn("block", F.floor(F.col("position") / size)),
-        _as_queries(on_curves(queries)).withColumn("block", overlapped),
-        ["curve", "block"],
-        queries_per_block=n_queries * (2 * window + size) / n_rows,
+        placed = rows.join(self.positions, "id").select("id", "vector", places)
+        return placed.withColumn("block", F.floor(F.col("position") / self.search.block_rows))
+
+
+def _in_order(block: pa.Table, asked: pa.Table, reach: int) -> tuple[pa.Table, pa.Table, list]:
+    """Both sides by position, and for each query the span of the block within its window."""
+    block, asked = block.sort_by("position"), asked.sort_by("position")
+    centres = asked["position"].to_numpy()
+    starts, ends = np.searchsorted(block["position"], [centres - reach, centres + reach + 1])
+    return block, asked, list(map(slice, starts, ends))
+
+
+def _screen(
+    block: pa.Table, asked: pa.Table, spans: list[slice], codes: ByteCodes, search: CurveSearch
+) -> pa.Table:
+    """The rows of each span that codes cannot rule out; if too many, one row without neighbour."""
+    offsets, errors = codes.decode(block["vector"])
+    queries, k = _matrix(asked, len(codes.centre)), search.k
+    found = [(np.arange(0), np.arange(0), errors[:0], errors[:0])]
+    for n, span in enumerate(spans):
+        if n % _PRODUCT_ROWS == 0:
+            near = slice(span.start, spans[n : n + _PRODUCT_ROWS][-1].stop)
+            bounds = codes.bounds(queries[n : n + _PRODUCT_ROWS], offsets[near], errors[near])
+        own = n % _PRODUCT_ROWS, slice(span.start - near.start, span.stop - near.start)
+        lower, upper = (bound[own] for bound in bounds)
+        # One more than k are wanted, as the query finds itself.
+        close = np.flatnonzero(lower <= (np.partition(upper, k)[k] if len(upper) > k else np.inf))
+        places = span.start + close
+        if len(close) > k + search.max_undecided:
+            close, places = close[:1], np.array([-1])
+        found.append((np.full(len(close), n), places, lower[close], upper[close]))
+    askers, places, lower, upper = map(np.concatenate, zip(*found))
+    query_ids, *where = asked.select(["query_id", *_BLOCK, "position"]).take(askers).columns
+    neighbours = block["id"].take(pa.array(places, mask=places < 0))
+    names = ["query_id", "neighbour_id", "lower", "upper", *_BLOCK, "position"]
+    return pa.table([query_ids, neighbours, lower, upper, *where], names)
+
+
+def _merged(candidates: DataFrame, k: int) -> DataFrame:
+    """Each pair once, unless ``k`` other candidates of its query are certainly nearer."""
+    pairs = candidates.groupBy("query_id", "neighbour_id").agg(
+        F.max("lower").alias("lower"), F.min("upper").alias("upper")
     )
+    kth = F.nth_value("upper", k).over(Window.partitionBy("query_id").orderBy("upper"))
+    may_be_near = F.col("lower") <= F.coalesce(kth, F.lit(math.inf))
+    return pairs.withColumn("stays", may_be_near).where("stays").select("query_id", "neighbour_id")
 
 
-def _window_scorer(window: int, width: int, k: int) -> Callable:
-    """A function that gives each query's ``k`` best in the part of one block within its window."""
+def _reranked(pairs: DataFrame, rows: DataFrame, queries: DataFrame, width: int) -> DataFrame:
+    """The exact ``distance`` of each pair, from its original vectors."""
 
-    def score(block: pa.Table, asked: pa.Table) -> pa.Table:
-        block, asked = block.sort_by("position"), asked.sort_by("position")
-        centres = asked["position"].to_numpy()
-        starts, ends = np.searchsorted(block["position"], [centres - window, centres + window + 1])
-        return _best_in_spans(block, asked, list(map(slice, starts, ends)), width, k)
+    def between(own: pa.Array, other: pa.Array) -> pa.Array:
+        differences = from_rows(other, width).astype(np.float64) - from_rows(own, width)
+        return pa.array(np.linalg.norm(differences, axis=1))
 
-    return score
+    found = pairs.join(rows.select("id", "vector").toDF("neighbour_id", "other"), "neighbour_id")
+    both = found.join(queries.select("id", "vector").toDF("query_id", "own"), "query_id")
+    distance = F.arrow_udf(between, "double")("own", "other").alias("distance")
+    return both.select("query_id", distance, "neighbour_id")
 
 
 def _best_in_spans(

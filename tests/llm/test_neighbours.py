@@ -4,10 +4,11 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.llm.neighbours import CurveSearch, hilbert_index, nearest_vectors
+from metricloom.llm.neighbours import ByteCodes, CurveSearch, hilbert_index, nearest_vectors
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -65,3 +66,30 @@ def test_a_query_of_a_rare_length_is_answered_among_vectors_of_that_length(spark
     rows = [(n, [float(n), 1.0]) for n in range(1, 40)] + [(0, [1.0]), (50, [3.0]), (60, [-2.0])]
     found = nearest_vectors(frame(spark, LAYOUT, rows), F.col("vec_id") <= 1, CurveSearch(k=2))
     assert_same_rows(found.rows, [(0, 1, 50, 2), (0, 2, 60, 3), (1, 1, 2, 1), (1, 2, 3, 2)])
+
+
+@pytest.mark.parametrize("scale", [0, 1e-60, 1e-41, 1, 1e30, 1e60, 1e150])
+@pytest.mark.parametrize("width", [1, 48])
+def test_codes_bound_every_distance(scale, width):
+    rng = np.random.default_rng(width)
+    vectors, queries = scale * rng.standard_t(3, size=(2, 60, width))
+    codes = ByteCodes(np.median(vectors, axis=0))
+    lower, upper = codes.bounds(queries, *codes.decode(pa.chunked_array([codes.encode(vectors)])))
+    distances = np.linalg.norm(queries[:, None] - vectors, axis=2)
+    assert (lower <= distances).all() and (distances <= upper).all()
+    assert scale != 1 or np.median((upper - lower) / distances) < 0.05
+
+
+def test_codes_lose_nothing_in_a_window_even_where_rows_are_too_close_for_them(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(900, 16))
+    vectors[:300] = 3 * vectors[0] + 1e-6 * vectors[:300]
+    search = CurveSearch(n_curves=3, min_window=900, block_rows=200)
+    table = frame(spark, LAYOUT, enumerate(vectors.tolist()))
+    expected = []
+    for query in range(0, 900, 20):
+        distances = np.linalg.norm(vectors - vectors[query], axis=1)
+        nearest = distances.argsort()[1:11].tolist()
+        expected += [(query, rank, row) for rank, row in enumerate(nearest, 1)]
+    found = nearest_vectors(table, F.col("vec_id") % 20 == 0, search).rows
+    assert_same_rows(found.drop("distance"), expected)
