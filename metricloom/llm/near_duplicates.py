@@ -470,10 +470,11 @@ def _is_stars(edges: DataFrame) -> bool:
 # to one other of the same home, which connects even a huge group of near copies in linear time. The
 # second pass takes whatever candidates are still in different components, so no link is lost.
 #
-# Those are mostly near misses, such as the pages of one template. So the second pass first takes
-# out the shingles that only one text has. A text with too few left for any partner is done. One
-# with too few for a partner of its own size is aloof, and two aloof texts cannot link: the smaller
-# has too few for the larger. They never meet. The remaining candidates travel in packed parcels.
+# While groups span few tiles, texts go to those tiles as they are. Large groups of near misses,
+# such as the pages of one template, would make that quadratic. Then the shingles that only one text
+# has are taken out first. A text with too few left for any partner is done. One with too few for a
+# partner of its own size is aloof, and two aloof texts never meet, as the smaller has too few for
+# the larger. The remaining candidates travel in packed parcels. Both ways find the same links.
 
 _CANOPY = ["leader", "grade"]
 # A text takes one place in a tile for every so many shingles.
@@ -481,6 +482,8 @@ _SHINGLES_PER_PLACE = 512
 # Shingles in more than one in so many texts are counted by a matrix product.
 _DENSE_FROM = 32
 _DENSE_CELLS = 2**22
+# Texts are packed if they would, on average, visit more than so many tiles of a group.
+_MAX_VISITS = 3
 
 
 @dataclass(frozen=True)
@@ -529,6 +532,19 @@ def _remaining_links(
     joins: BoundedJoins,
 ) -> DataFrame:
     """The second pass: links between the components of the unsettled canopies."""
+    home = F.max(F.struct("n_members", "leader"))["leader"].alias("home")
+    homed = unsettled.groupBy("id", "size", "component").agg(home)
+    size, n_shareable = F.col("size"), F.col("n_shareable")
+
+    def calls_of(candidates: DataFrame, aloof: Column) -> DataFrame:
+        grouped = _regrouped(candidates.withColumn("aloof", aloof), sizes.tile_texts, joins)
+        tiles = joins.side(_tiled(grouped, sizes.tile_texts, joins))
+        return _calls(unsettled.join(tiles, "id"), joins)
+
+    calls = materialize(calls_of(homed, aloof=F.lit(False)))
+    (mean_visits,) = calls.agg(F.try_divide(F.sum(size * calls.other_parts), F.sum(size))).first()
+    if (mean_visits or 0) <= _MAX_VISITS:
+        return _links(_meetings(calls, texts), similarity)
 
     def shingle(portion: pa.Array) -> pa.Array:
         hashes, lengths = similarity.sets(portion)
@@ -538,9 +554,13 @@ def _remaining_links(
     shingled = own_texts.select("id", map_texts("text", shingle, "array<long>").alias("shingles"))
     sets = materialize(shareable_shingles(shingled))
     counts = sets.select("id", F.size("shingles").cast("long").alias("n_shareable"))
-    grouped = _regrouped(unsettled, counts, similarity, sizes.tile_texts, joins)
-    members = unsettled.join(joins.side(_tiled(grouped, sizes.tile_texts, joins)), "id")
-    meetings = bundle_meetings(_visitors(members, sets, joins), sizes.bundle_bytes)
+    able = homed.join(joins.side(counts), "id").where(
+        similarity.holds(n_shareable, size, n_shareable)
+    )
+    calls = calls_of(able, aloof=~similarity.holds(n_shareable, size, size))
+    route = F.xxhash64("group").alias("own"), F.xxhash64("other").alias("other")
+    listed = calls.select("id", "component", "size", "part", *route)
+    meetings = bundle_meetings(listed.join(sets.hint("merge"), "id"), sizes.bundle_bytes)
     return bundle_links(meetings, similarity.needed_overlap)
 
 
@@ -574,24 +594,12 @@ def _unsettled(members: DataFrame, joins: BoundedJoins) -> DataFrame:
     return kept.select(*_CANOPY, "n_members", "id", "size", "probes", "component")
 
 
-def _regrouped(
-    unsettled: DataFrame,
-    counts: DataFrame,
-    similarity: Similarity,
-    tile_texts: int,
-    joins: BoundedJoins,
-) -> DataFrame:
-    """Group the texts that can still link by their largest canopy, the ``aloof`` ones apart.
+def _regrouped(homed: DataFrame, tile_texts: int, joins: BoundedJoins) -> DataFrame:
+    """Group texts by their largest canopy, the ``aloof`` ones apart.
 
     A large component in such a group is a ``whole`` group itself.
     """
-    home = F.max(F.struct("n_members", "leader"))["leader"].alias("home")
-    homed = unsettled.groupBy("id", "size", "component").agg(home).join(joins.side(counts), "id")
-    size, n_shareable = F.col("size"), F.col("n_shareable")
-    texts = materialize(
-        homed.where(similarity.holds(n_shareable, size, n_shareable))
-        .withColumn("aloof", ~similarity.holds(n_shareable, size, size))
-    )
+    texts = materialize(homed)
     is_large = (2 * F.sum(_places(tile_texts)) > tile_texts).alias("is_large")
     keys = ["home", "component"]
     sized = joins.by_group(texts, texts.groupBy(keys).agg(is_large), *keys)
@@ -599,18 +607,25 @@ def _regrouped(
     return sized.withColumn("group", F.struct("home", "aloof", whole))
 
 
-def _visitors(members: DataFrame, sets: DataFrame, joins: BoundedJoins) -> DataFrame:
-    """Each text's shingles, once for every group that may hold a partner from another component."""
-    present = members.groupBy(*_CANOPY, "group").agg(F.bool_or("probes"))
-    others = present.toDF(*_CANOPY, "other", "other_probes")
+def _calls(members: DataFrame, joins: BoundedJoins) -> DataFrame:
+    """Each text once for every ``other`` group that may hold a partner from another component."""
+    present = members.groupBy(*_CANOPY, "group", "parts").agg(F.bool_or("probes"))
+    others = present.toDF(*_CANOPY, "other", "other_parts", "other_probes")
     is_probed = F.col("probes") | F.col("other_probes")
     may_differ = F.coalesce(F.col("group.whole") != F.col("other.whole"), F.lit(True))
     may_link = ~(F.col("group.aloof") & F.col("other.aloof"))
     wanted = joins.by_group(members, others, *_CANOPY).where(is_probed & may_differ & may_link)
-    route = F.xxhash64("group").alias("own"), F.xxhash64("other").alias("other")
-    listed = wanted.select("id", "component", "size", "part", *route)
-    # One shuffle by id serves both to drop repeats and to fetch the shingles.
-    return listed.repartition("id").distinct().join(sets.hint("merge"), "id")
+    listed = wanted.select("id", "component", "size", "group", "part", "other", "other_parts")
+    return listed.distinct()
+
+
+def _meetings(calls: DataFrame, texts: DataFrame) -> DataFrame:
+    """Send each text to every tile of the groups that it calls on."""
+    visits = calls.join(texts.hint("merge"), "id").withColumn(
+        "other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1))
+    )
+    both_tiles = F.array(F.xxhash64("group", "part"), F.xxhash64("other", "other_part"))
+    return visits.select(F.xxhash64(F.sort_array(both_tiles)).alias("task"), "component", "text")
 
 
 def _links(visits: DataFrame, similarity: Similarity) -> DataFrame:
