@@ -46,8 +46,10 @@ def with_running(
     n_parts = n_slices * PARTS_PER_SLICE
     has_value = any_present([total.value for total in totals.values()])
     turn = F.when(has_value, -1).otherwise(F.spark_partition_id()).alias("_turn")
+    # Spark would fold a constant key away, and then join to the cuts by a nested loop.
+    zero = F.lit(0) if keys else F.least(F.spark_partition_id(), F.lit(0))
     placing = {
-        "_key": F.struct(F.lit(0).alias("_all"), *keys),
+        "_key": F.struct(zero.alias("_all"), *keys),
         "_order": F.struct(*map(quoted, order_by), turn),
     }
     fraction = min(n_parts * SAMPLED_PER_PART / max(df.count(), 1), 1.0)
