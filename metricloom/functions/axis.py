@@ -31,6 +31,18 @@ def ticks(df: DataFrame, name: str) -> Column:
     raise TypeError(f"{name} must hold dates, timestamps or whole numbers")
 
 
+def value_at(df: DataFrame, name: str, place: Column) -> Column:
+    """The value of the named column's type that has this place; the inverse of :func:`ticks`."""
+    data_type = df.schema[name].dataType
+    if isinstance(data_type, T.TimestampNTZType):
+        return moment_at(place)
+    if isinstance(data_type, T.TimestampType):
+        return F.timestamp_micros(place)
+    if isinstance(data_type, T.DateType):
+        return F.date_from_unix_date(place.cast("int"))
+    return place.cast(data_type)
+
+
 def n_ticks(df: DataFrame, name: str, length: Length) -> int:
     """The whole ticks of the named column's axis that fit into ``length``."""
     data_type = df.schema[name].dataType

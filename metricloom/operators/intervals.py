@@ -64,7 +64,7 @@ def overlap_join(
     Then the one that starts later starts inside the other. That makes two joins of points, and of
     equal starts only the left one counts as later.
     """
-    left, right = left.where(_is_proper(left_span)), right.where(_is_proper(right_span))
+    left, right = left.where(is_proper(left_span)), right.where(is_proper(right_span))
     left_later = interval_join(left, left_span.start, right, right_span, by)
     right_later = interval_join(right, right_span.start, left, left_span, by)
     starts_differ = F.col(quoted(left_span.start)) != F.col(quoted(right_span.start))
@@ -129,7 +129,8 @@ def _extent(placed: DataFrame) -> tuple[int, int]:
     return first or 0, last or 0
 
 
-def _is_proper(span: Span) -> Column:
+def is_proper(span: Span) -> Column:
+    """Whether an interval holds any point."""
     start, end = (F.col(quoted(name)) for name in span)
     return start.isNotNull() & (end.isNull() | (end >= start))
 
@@ -142,5 +143,5 @@ def _clipped(
         "_from": F.greatest(ticks(intervals, span.start), F.lit(first)),
         "_to": F.least(ticks(intervals, span.end), F.lit(last)),
     }
-    keyed = intervals.where(all_present(by) & _is_proper(span))
+    keyed = intervals.where(all_present(by) & is_proper(span))
     return keyed.withColumns(ends).where(F.col("_from") <= F.col("_to"))

@@ -1,6 +1,7 @@
 """How fast, when and where homes sell, in a big city and in its region."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from metricloom.operators.profiling import profile_columns
 from metricloom.operators.quantiles import medians
 from metricloom.operators.reshape import pivot_wide
 from metricloom.operators.running import Total
+from metricloom.operators.sweeps import merge_intervals
 from metricloom.operators.timelines import survival_curves
 from metricloom.sources.reports import write_reports
 from metricloom.sources.schemas import LISTINGS
@@ -231,6 +233,19 @@ def open_competition(listings: DataFrame) -> DataFrame:
     )
 
 
+def supply_spells(listings: DataFrame) -> DataFrame:
+    """Per locality and number of rooms, each run of days on all of which some home was on offer.
+
+    Between two spells a buyer found nothing. A spell with a listing that is still open has no last
+    day. Listings without a locality, rooms or an opening date, or closed before it, are left out.
+    """
+    cheapest = Total("min", F.when(F.col("price") > 0, F.col("price")))
+    on_market, next_day = Span("opened_on", "closed_on"), timedelta(days=1)
+    market = ["locality", "rooms"]
+    spells = merge_intervals(listings, on_market, market, next_day, lowest_price=cheapest)
+    return spells.toDF(*market, "spell_no", "first_day", "last_day", "n_listings", "lowest_price")
+
+
 def time_to_sale(listings: DataFrame) -> DataFrame:
     """Per zone and number of rooms, the share of homes still unsold after each number of days.
 
@@ -347,3 +362,9 @@ def listing_time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of homes still unsold after any number of days, per zone and size."""
     export = spark.read.schema(LISTINGS.schema).parquet(f"{data_dir}/listings.parquet")
     return time_to_sale(dated_listings(export)).drop("std_error")
+
+
+def listing_supply_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unbroken spells in which each locality had a home of each size on offer."""
+    export = spark.read.schema(LISTINGS.schema).parquet(f"{data_dir}/listings.parquet")
+    return supply_spells(export)

@@ -78,3 +78,21 @@ LISTING_TIME_TO_SALE = f"""
     SELECT *, min("days") FILTER (unsold_share <= 0.5 + 1e-9) OVER (PARTITION BY zone, rooms)
         AS median_days
     FROM curves"""
+
+LISTING_SUPPLY_SPELLS = """
+    WITH offers AS (
+        SELECT *, coalesce(closed_on, 'infinity'::DATE) AS until FROM listings
+        WHERE locality NOTNULL AND rooms NOTNULL AND opened_on <= until),
+    marked AS (
+        SELECT *, coalesce(opened_on - 1 > max(until) OVER (
+            PARTITION BY locality, rooms ORDER BY opened_on, listing_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+        FROM offers),
+    numbered AS (
+        SELECT *, sum(opens) OVER (PARTITION BY locality, rooms ORDER BY opened_on)::BIGINT
+            AS spell_no
+        FROM marked)
+    SELECT locality, rooms, spell_no, min(opened_on) AS first_day,
+        nullif(max(until), 'infinity'::DATE) AS last_day, count(*) AS n_listings,
+        min(price) FILTER (price > 0) AS lowest_price
+    FROM numbered GROUP BY ALL"""

@@ -12,6 +12,7 @@ from metricloom.operators.as_of import AsOf, as_of_join
 from metricloom.operators.intervals import Span, interval_join, overlap_join
 from metricloom.operators.quantiles import medians
 from metricloom.operators.running import Total
+from metricloom.operators.sweeps import peak_load
 from metricloom.operators.timelines import funnel, sessionize
 from metricloom.sources.reports import gather_findings, write_reports
 from metricloom.sources.schemas import EVENTS
@@ -33,12 +34,17 @@ ATTRIBUTION_WINDOW = timedelta(days=1)
 ERROR_GAP = timedelta(seconds=30)
 
 
-def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each user's visits, which a pause of more than ``gap`` ends, with their length and counts."""
-    counts = {
+def visit_counts() -> dict[str, Total]:
+    """What is counted in a visit besides its events."""
+    return {
         name: Total("sum", _is(kind).cast("long"))
         for name, kind in (("n_views", "view"), ("n_purchases", "purchase"))
     }
+
+
+def sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each user's visits, which a pause of more than ``gap`` ends, with their length and counts."""
+    counts = visit_counts()
     visits = sessionize(events, ["user_id"], "ts", gap, **counts)
     duration = elapsed(*SESSION).alias("duration_seconds")
     return visits.select("user_id", "session_number", *SESSION, duration, "n_events", *counts)
@@ -107,6 +113,12 @@ def incidents(events: DataFrame, visits: DataFrame, gap: timedelta = ERROR_GAP)
     )
 
 
+def hourly_load(visits: DataFrame) -> DataFrame:
+    """For every hour, the visits that began, and how many were under way at most and on average."""
+    load = peak_load(visits, SESSION, timedelta(hours=1))
+    return load.withColumnRenamed("period_start", "hour_start")
+
+
 def _is(kind: str) -> Column:
     return F.col("event_type").eqNullSafe(kind)
 
@@ -184,3 +196,8 @@ def error_burst_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of errors across all users, with the sessions that were under way during each."""
     events = spark.read.schema(EVENTS.schema).parquet(f"{data_dir}/events.parquet")
     return incidents(events, materialize(sessions(events)))
+
+
+def hourly_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most sessions that ran at once in every hour, when that was, and the hour's mean."""
+    return hourly_load(event_sessions(spark, data_dir))

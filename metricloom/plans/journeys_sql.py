@@ -65,3 +65,25 @@ ERROR_BURST_IMPACT = f"""
     FROM (SELECT run AS incident_no, min(ts) AS started, max(ts) AS ended, count(*) AS n_errors
           FROM {_in_runs(_ERRORS, "", "30 SECONDS")} GROUP BY run)
     JOIN ({EVENT_SESSIONS}) ON session_start <= ended AND session_end >= started GROUP BY ALL"""
+
+HOURLY_SESSION_LOAD = f"""
+    WITH visits AS ({EVENT_SESSIONS}),
+    moments AS (
+        SELECT unnest(generate_series(
+            date_trunc('hour', min(session_start)), max(session_end), INTERVAL 1 HOUR)) AS moment
+        FROM visits UNION SELECT session_start FROM visits),
+    levels AS (
+        SELECT moment::TIMESTAMP AS moment, count(session_start) AS n_open,
+            count(*) FILTER (session_start = moment) AS n_new
+        FROM moments LEFT JOIN visits ON moment BETWEEN session_start AND session_end GROUP BY 1),
+    peaks AS (
+        SELECT date_trunc('hour', moment) AS hour_start, sum(n_new)::BIGINT AS n_started,
+            max(n_open) AS peak, first(moment ORDER BY n_open DESC, moment) AS peak_at
+        FROM levels GROUP BY 1)
+    SELECT peaks.*, coalesce(sum(
+            least(epoch_us(session_end) + 1, epoch_us(hour_start + INTERVAL 1 HOUR))
+            - epoch_us(greatest(session_start, hour_start))) FILTER (user_id NOTNULL), 0) / 3600e6
+        AS mean_open
+    FROM peaks LEFT JOIN visits
+        ON session_end >= hour_start AND session_start < hour_start + INTERVAL 1 HOUR
+    GROUP BY ALL"""
