@@ -25,7 +25,7 @@ from metricloom.plans import (
 from metricloom.session import DEFAULT_SETTINGS
 from metricloom.sources.schemas import APP_SESSIONS, TICKET_ORDERS
 from metricloom.sources.tables import EXPORT_FORMATS, ExportReader
-from metricloom.streaming import loads, orders, sessions
+from metricloom.streaming import loads, orders, sessions, visits
 from metricloom.streaming.runner import StreamJob
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -45,6 +45,7 @@ SUBJECTS = (
     shop,
     sessions,
     orders,
+    visits,
 )
 
 
@@ -103,6 +104,7 @@ COMMANDS = {
     "track-bookings": orders.track_bookings,
     "track-region-revenue": orders.track_region_revenue,
     "track-hourly-orders": orders.track_hourly_orders,
+    "track-visits": visits.track_visits,
 }
 
 # How a parameter that is not text is given on the command line.

@@ -1,6 +1,7 @@
 """What the incremental tables hold once they have caught up, as DuckDB statements."""
 
 from metricloom.plans.experiment_sql import ENROLLED, RATE_COLUMNS
+from metricloom.plans.journeys_sql import EVENT_SESSIONS
 from metricloom.plans.tickets_sql import BOOKING, EVENTS_AND_RATES, ROUBLES
 
 STREAM_DAILY_ENGAGEMENT = """
@@ -51,3 +52,5 @@ HOURLY_ORDER_TOTALS = """
         coalesce(currency_code, 'unknown') AS currency_code, count(*) AS n_orders,
         coalesce(sum(tickets_count), 0)::BIGINT AS n_tickets, coalesce(sum(revenue), 0) AS revenue
     FROM ticket_orders GROUP BY 1, 2"""
+
+STREAM_EVENT_SESSIONS = EVENT_SESSIONS

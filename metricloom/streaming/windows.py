@@ -95,8 +95,9 @@ class ClosingWindows:
         arrived = pin(windowing.totals(batch, F.max(windowing.time).alias("_latest"))).rows
         last = self._progress.read_batches(*self.labels[-1:])
         watermark = arrived.agg((F.max("_latest") - windowing.grace).alias(windowing.time))
-        was_closed = _constant(last.agg(F.max("closed_before")))
-        now_closed = _constant(watermark.select(F.greatest(windowing.start(watermark), was_closed)))
+        was_closed = constant_moment(last.agg(F.max("closed_before")))
+        moved = F.greatest(windowing.start(watermark), was_closed)
+        now_closed = constant_moment(watermark.select(moved))
 
         def lies_before(window_start: Column, bound: Column) -> Column:
             return F.coalesce(window_start < bound, window_start.isNull())
@@ -139,7 +140,7 @@ class ClosingWindows:
         return self._windowing.merged(timely, late)
 
 
-def _constant(moment: DataFrame) -> Column:
+def constant_moment(moment: DataFrame) -> Column:
     """The only value of a table. As text, a moment without a zone is the same in any session."""
     (text,) = moment.toDF("moment").select(F.col("moment").cast("string")).first()
     return F.lit(text).cast(TIMESTAMP)
