@@ -22,8 +22,10 @@ from metricloom.operators.profiling import loss_report, profile_columns
 from metricloom.operators.quantiles import percentiles
 from metricloom.operators.ranking import most_frequent
 from metricloom.operators.reshape import complete_rows, pivot_wide, stack_levels
+from metricloom.operators.running import Total
 from metricloom.operators.significance import mann_whitney
 from metricloom.operators.timelines import rolling_distinct
+from metricloom.operators.trailing import with_trailing
 from metricloom.sources.reports import gather_findings, write_reports
 from metricloom.sources.schemas import EXCHANGE_RATES, TICKET_EVENTS, TICKET_ORDERS
 from metricloom.sources.scratch import materialize, scratch_path
@@ -307,6 +309,22 @@ def audience_overlap(raw_orders: DataFrame, events: DataFrame) -> DataFrame:
     return overlap.withColumnRenamed("n_keys", "n_buyers")
 
 
+def buying_velocity(orders: DataFrame, window: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Every order with what its buyer booked in the ``window`` up to it, that order included.
+
+    A reseller shows here from their first busy day, long before their share of all orders does.
+    """
+    return with_trailing(
+        orders.select("order_id", "user_id", "created_ts_msk", "tickets_count"),
+        ["user_id"],
+        "created_ts_msk",
+        window,
+        recent_orders=Total("sum", F.lit(1)),
+        recent_tickets=Total("sum", "tickets_count"),
+        largest_recent_order=Total("max", "tickets_count"),
+    )
+
+
 def resellers(raw_orders: DataFrame, share: float = RESELLER_SHARE) -> DataFrame:
     """The buyers, and the pairs of a buyer and an event, behind over ``share`` of all orders."""
     buyer = F.col("user_id")
@@ -636,3 +654,9 @@ def partner_rolling_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _boxes(orders: DataFrame) -> DataFrame:
     return box_stats(orders, ["revenue", "tickets_count"], ["currency_code"], slack=FENCE_SLACK)
+
+
+def order_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with its buyer's orders, tickets and largest order of the last 24 hours."""
+    orders = spark.read.schema(TICKET_ORDERS.schema).parquet(f"{data_dir}/ticket_orders.parquet")
+    return buying_velocity(orders)

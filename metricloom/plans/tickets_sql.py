@@ -252,3 +252,11 @@ PARTNER_ROLLING_BUYERS = """
           FROM ticket_orders GROUP BY service_name)
     JOIN ticket_orders o USING (service_name)
     WHERE o.created_dt_msk <= today GROUP BY service_name, today"""
+
+ORDER_VELOCITY = """
+    SELECT order_id, user_id, created_ts_msk, tickets_count, count(*) OVER recent AS recent_orders,
+        sum(tickets_count) OVER recent::BIGINT AS recent_tickets,
+        max(tickets_count) OVER recent AS largest_recent_order
+    FROM ticket_orders
+    WINDOW recent AS (PARTITION BY user_id ORDER BY epoch_us(created_ts_msk)
+                      RANGE BETWEEN 86400000000 - 1 PRECEDING AND CURRENT ROW)"""
